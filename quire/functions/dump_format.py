@@ -24,7 +24,7 @@ FIELD_END = "\x1e"
 SUBFIELD_START = "\x1f"
 
 # Possessive repeats run as loops, so a record with thousands of fields cannot overflow the stack.
-_RECORD = rf"\A(?:{TAG}(?:/[0-9]{{2,3}})? (?:\x1f{CODE}[^\x1e\x1f]*+)++\x1e)++\z"
+_RECORD = rf"\A(?:{TAG}(?:/[0-9]{{2,3}})? (?:\x1f{CODE}[^\x1e\x1f]*)++\x1e)++\z"
 
 
 def _up_to_value(tag: str, code: str) -> str:

@@ -22,7 +22,7 @@ _MIN_CATEGORY_ROWS = 3
 _PRIOR_ROWS = 3.0
 # Errors above this, on the logarithmic scale, count linearly and no longer squared.
 _OUTLIER_ERROR = 0.25
-_REWEIGHTINGS = 2
+_REWEIGHTINGS = 1
 
 
 def split_of(label: Column) -> Column:

@@ -47,8 +47,8 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are about to be filtered on.
 
-    After ``withColumn``, the optimizer copies the expression into each filter that uses it, so it
-    runs several times per row. A one-row generator gives the same columns and runs it once.
+    After ``withColumn``, the optimizer copies the expression into each filter that uses it and
+    moves that to the scan. A one-row generator gives the same columns, computed once and in place.
     """
     row = F.struct(*[column.alias(name) for name, column in columns.items()])
     return df.select("*", F.inline(F.array(row)))

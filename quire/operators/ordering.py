@@ -2,105 +2,119 @@
 
 A window over a whole collection would send it through one task. These operators cut the sort
 order into ranges of similar size instead, run the window inside each range, and correct it with a
-summary of the ranges before. The cuts come from a sample, but they are fixed in the plan as a
-literal, so results are exact and a retried task sees the same ranges.
+summary of the ranges before. The cuts come from a sample, but they only affect the balance: results
+are exact, and since the cuts are literals in the plan, a retried task sees the same ranges.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.functions.logic import any_of
-from quire.operators.joins import lookup
 from quire.sources.scratch import stage
 
 # Session setting: the number of rows below which a range is not worth a task of its own.
 MIN_RANGE_ROWS_SETTING = "spark.quire.minRangeRows"
-MIN_RANGE_ROWS = 60_000
+MIN_RANGE_ROWS = 30_000
 MAX_RANGE_ROWS = 2_000_000
 MAX_RANGES = 20_000
 SAMPLES_PER_RANGE = 60
 
 
-@dataclass(frozen=True)
-class _Ranges:
-    """A sort order cut into ``count`` ranges.
-
-    A row may go to any range from ``first`` to ``last`` without breaking the order. The two differ
-    only for a key that lies on a cut, and a frequent key lies on many.
-    """
-
-    count: int
-    first: Column
-    last: Column
-
-    def distribute(self, df: DataFrame) -> DataFrame:
-        """One partition per value of the ``_range`` column, in that order."""
-        return df.coalesce(1) if self.count == 1 else df.repartitionById(self.count, "_range")
-
-
 def _range_count(spark: SparkSession, rows: int) -> int:
-    worthwhile = math.ceil(rows / int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(MIN_RANGE_ROWS))))
+    worthwhile = rows // int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(MIN_RANGE_ROWS)))
     wanted = max(2 * spark.sparkContext.defaultParallelism, math.ceil(rows / MAX_RANGE_ROWS))
     return max(1, min(worthwhile, wanted, MAX_RANGES))
 
 
-def _count_leading(cuts: Column, size: int, holds: Callable[[Column], Column]) -> Column:
-    """Binary search: the number of leading elements of ``cuts`` for which the test holds."""
-    steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda n, step: F.when(holds(F.try_element_at(cuts, n + step)), n + step).otherwise(n),
+def _sample_cuts(keys: DataFrame, rows: int, count: int) -> list[str]:
+    """The keys, as JSON, that cut a sample of bounded size into ``count`` equal parts."""
+    sample = keys.sample(fraction=min(1.0, SAMPLES_PER_RANGE * count / rows), seed=0)
+    ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
+    cuts = F.transform(
+        F.sequence(F.lit(1), F.lit(count - 1)),
+        lambda i: F.to_json(F.get("keys", (i / count * F.size("keys")).cast("int"))),
     )
+    return ordered.select(cuts).first()[0]
+
 
+def _cut_into_ranges(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """Add the ``_first`` and ``_last`` range that each row may go to; also give their number.
 
-def _cut_into_ranges(df: DataFrame, keys: Sequence[str]) -> _Ranges:
+    The two differ only for a key that lies on a cut, and a frequent key lies on many.
+    """
     rows = df.count()
     count = _range_count(df.sparkSession, rows)
+    ranged = df.selectExpr("*", "0 AS _first", "0 AS _last")
     if count == 1:
-        return _Ranges(1, F.lit(0), F.lit(0))
-
-    key = F.struct(*keys)
-    fraction = min(1.0, SAMPLES_PER_RANGE * count / rows)
-    sample = df.select(key.alias("key")).sample(fraction=fraction, seed=0)
-    quantiles = F.transform(
-        F.sequence(F.lit(1), F.lit(count - 1)),
-        lambda i: F.get("keys", (i / count * F.size("keys")).cast("int")),
-    )
-    ordered = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    (cuts_json,) = ordered.select(F.to_json(quantiles)).first()
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), T.ArrayType(sample.schema["key"].dataType)))
-    return _Ranges(
-        count,
-        first=_count_leading(cuts, count - 1, lambda cut: cut < key),
-        last=_count_leading(cuts, count - 1, lambda cut: cut <= key),
-    )
+        return ranged, count
+
+    key_table = df.select(*keys)
+    cuts = _sample_cuts(key_table, rows, count)
+    key, first, last = F.struct(*keys), F.col("_first"), F.col("_last")
+    # A binary search with one projection per bit, so that it stays inside generated code.
+    for bit in reversed(range(len(cuts).bit_length())):
+        step = 1 << bit
+        level = ",".join(cuts[step - 1 :: 2 * step])
+        pivots = F.from_json(F.lit(f"[{level}]"), T.ArrayType(key_table.schema))
+        below = F.get(pivots, F.shiftright(first, bit + 1)) < key
+        up_to = F.get(pivots, F.shiftright(last, bit + 1)) <= key
+        ranged = ranged.withColumns(
+            {
+                "_first": first + F.when(below, step).otherwise(0),
+                "_last": last + F.when(up_to, step).otherwise(0),
+            }
+        )
+    return ranged, count
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _one_partition_per_range(df: DataFrame, count: int) -> DataFrame:
+    return df.coalesce(1) if count == 1 else df.repartitionById(count, "_range")
 
 
-def _add_earlier_bands(ranked: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add to the sums within each band the ``totals`` of its group's earlier bands.
+def _carried_in(
+    rows: DataFrame,
+    by: Sequence[str],
+    part: str,
+    summary: Mapping[str, Column],
+    combine: Callable[[dict, dict], dict],
+) -> Column:
+    """For a row, the ``summary`` of its group's earlier parts as a struct; null if there are none.
 
-    ``totals`` has one row per group and band, so its window holds at most one row per band.
-    Groups are contiguous in the sort order, which means that only the first group of a band has
-    anything before it: the broadcast has at most one row per band, whatever the data.
+    Groups are contiguous in the sort order, so only the last group of a part can go on in the next.
+    One small row per part is therefore all that is fetched, and there are fewer than
+    ``2 * MAX_RANGES`` parts, whatever the data.
     """
-    names = [name for name in totals.columns if name not in (*by, "_band")]
-    bands = Window.partitionBy(*by).orderBy("_band")
-    sums = F.struct(*[F.sum(name).over(_before(bands)).alias(name) for name in names])
-    earlier = totals.select(*by, "_band", sums.alias("_earlier")).where("_earlier.position > 0")
-    added = {name: F.col(name) + F.coalesce(f"_earlier.{name}", F.lit(0)) for name in names}
-    return lookup(ranked, F.broadcast(earlier), [*by, "_band"]).withColumns(added).drop("_earlier")
+    group = F.struct(*by)
+    values = F.struct(*[aggregate.alias(name) for name, aggregate in summary.items()])
+    ends = (
+        rows.groupBy(part, *by)
+        .agg(values.alias("values"))
+        .groupBy(part)
+        .agg(F.max(F.struct(group.alias("group"), "values")).alias("end"))
+    )
+    found = {i: json.loads(text) for i, text in ends.select(part, F.to_json("end")).collect()}
+
+    carried = [None]
+    for index in range(max(found, default=-1) + 1):
+        before, end = carried[-1], found.get(index)
+        if before and end and before["group"] == end["group"]:
+            end["values"] = combine(before["values"], end["values"])
+        carried.append(end or before)
+    literal = F.from_json(F.lit(json.dumps(carried)), T.ArrayType(ends.schema["end"].dataType))
+    entry = F.get(literal, F.least(part, F.lit(len(carried) - 1)))
+    return F.when(entry["group"] == group, entry["values"])
+
+
+def _add_up(one: dict, other: dict) -> dict:
+    return {name: one.get(name, 0) + other.get(name, 0) for name in one | other}
 
 
 def with_position(
@@ -112,7 +126,7 @@ def with_position(
     """Sort the rows and add ``position``: 1 plus the number of earlier rows in the group.
 
     ``order`` ascends, nulls first, and ties share a position. ``totals_before`` maps the names of
-    further new columns to the column that each sums over the earlier rows; it needs an order
+    further new columns to the integer column that each sums over the earlier rows; it needs an order
     without ties. Like ``orderBy``, the result is sorted across its partitions.
 
     The input is staged at once, because it is read more than once.
@@ -120,32 +134,24 @@ def with_position(
     totals = totals_before or {}
     keys = [key if isinstance(key, str) else f"_order{i}" for i, key in enumerate(order)]
     derived = {name: key for name, key in zip(keys, order) if not isinstance(key, str)}
-    staged = stage(df.withColumns(derived))
-    ranges = _cut_into_ranges(staged, [*by, *keys])
+    ranged, count = _cut_into_ranges(stage(df.withColumns(derived)), [*by, *keys])
 
     # A band is either the keys between two cuts or the one key on a cut. The rows of such a key all
     # have the same position, so they are dealt over its ranges by their place in the staged files.
-    first, last = F.col("_first"), F.col("_last")
-    salt = F.hash("_metadata.file_name", "_metadata.row_index")
-    banded = (
-        staged.withColumns({"_first": ranges.first, "_last": ranges.last})
-        .withColumns({"_band": first + last, "_range": first + F.pmod(salt, last - first + 1)})
-        .drop("_first", "_last")
+    banded = ranged.selectExpr(
+        "* EXCEPT (_first, _last)",
+        "_first + _last AS _band",
+        "_first + pmod(hash(_metadata.file_name, _metadata.row_index), _last - _first + 1) AS _range",
     )
-
     window = Window.partitionBy(*by, "_band", "_range").orderBy(*keys)
-    sums = {
-        name: F.coalesce(F.sum(source).over(_before(window)), F.lit(0))
-        for name, source in totals.items()
-    }
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    sums = {n: F.coalesce(F.sum(source).over(before), F.lit(0)) for n, source in totals.items()}
     position = F.rank().over(window).cast("long")
-    ranked = ranges.distribute(banded).withColumns({"position": position, **sums})
-    if ranges.count > 1:
-        band_totals = banded.groupBy(*by, "_band").agg(
-            F.count("*").alias("position"),
-            *[F.sum(source).alias(name) for name, source in totals.items()],
-        )
-        ranked = _add_earlier_bands(ranked, band_totals, by)
+    ranked = _one_partition_per_range(banded, count).withColumns({"position": position, **sums})
+    if count > 1:
+        summary = {"position": F.count("*"), **{n: F.sum(source) for n, source in totals.items()}}
+        earlier = _carried_in(banded, by, "_band", summary, _add_up)
+        ranked = ranked.withColumns({n: F.col(n) + F.coalesce(earlier[n], F.lit(0)) for n in summary})
     return ranked.drop("_band", "_range", *derived)
 
 
@@ -157,35 +163,16 @@ def carry_forward(
     ``order`` must be unique within a group. The input is read more than once, so it should be a
     stored table or a cheap projection of one.
     """
-    ranges = _cut_into_ranges(df, [*by, order])
-    ranged = df.withColumn("_range", ranges.first)
+    ranged, count = _cut_into_ranges(df, [*by, order])
+    ranged = ranged.withColumnRenamed("_first", "_range").drop("_last")
     window = Window.partitionBy(*by, "_range").orderBy(order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = ranges.distribute(ranged).withColumns(
+    filled = _one_partition_per_range(ranged, count).withColumns(
         {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
     )
-    if ranges.count == 1:
-        return filled.drop("_range")
-
-    # What a range inherits is the last value of all ranges before it, if that is of the same group.
-    # This table, its window and its broadcast have exactly one row per range.
-    group = F.struct(*by)
-    placed = {
-        name: F.when(F.isnotnull(name), F.struct(group.alias("group"), order, F.col(name).alias("value")))
-        for name in columns
-    }
-    every_range = df.sparkSession.range(ranges.count, numPartitions=1).selectExpr("int(id) AS _range")
-    earlier = _before(Window.orderBy("_range"))
-    inherited = (
-        ranged.where(any_of(map(F.isnotnull, columns)))
-        .unionByName(every_range, allowMissingColumns=True)
-        .groupBy("_range")
-        .agg(*[F.max(value).alias(name) for name, value in placed.items()])
-        .select("_range", *[F.max(name).over(earlier).alias(f"_last_{name}") for name in columns])
-    )
-    lasts = {name: F.col(f"_last_{name}") for name in columns}
-    completed = {
-        name: F.coalesce(name, F.when(last["group"] == group, last["value"]))
-        for name, last in lasts.items()
-    }
-    return filled.join(F.broadcast(inherited), "_range", "left").withColumns(completed).select(*df.columns)
+    if count > 1:
+        valued = ranged.where(any_of(map(F.isnotnull, columns)))
+        summary = {n: F.max_by(n, F.when(F.isnotnull(n), F.col(order))) for n in columns}
+        earlier = _carried_in(valued, by, "_range", summary, operator.or_)
+        filled = filled.withColumns({name: F.coalesce(name, earlier[name]) for name in columns})
+    return filled.drop("_range")

@@ -67,19 +67,24 @@ def route(records: DataFrame, collections: Sequence[Collection] = COLLECTIONS) -
     ]
     taken = F.filter(F.array(*routes), lambda r: r["for_titles"] | r["for_copies"])
     return (
-        records.withColumns({flag: test.on_record() for test, flag in flags.items()})
+        records.withColumn("_tested", keep_fields(sorted(routing_tags(collections))))
+        .withColumns({flag: test.on_record("_tested") for test, flag in flags.items()})
         .select("*", F.inline(taken))
-        .drop(*flags.values())
+        .drop("_tested", *flags.values())
     )
 
 
 def with_title_columns(
     routed: DataFrame, collections: Sequence[Collection] = COLLECTIONS
 ) -> DataFrame:
-    """Add the columns of the title export, with repeated values joined by ``|``."""
+    """The columns of the title export in place of ``fields``; repeats are joined by ``|``."""
     columns = merged_columns(TITLE_FIELDS)
     has_year = F.col("collection").isin([c.key for c in collections if c.has_year])
-    return routed.withColumns({**columns, "jahr": F.when(has_year, columns["jahr"])})
+    return (
+        routed.withColumn("fields", keep_fields(sorted(TITLE_TAGS)))
+        .withColumns({**columns, "jahr": F.when(has_year, columns["jahr"])})
+        .drop("fields")
+    )
 
 
 def with_copy_text(routed: DataFrame) -> DataFrame:
@@ -90,8 +95,7 @@ def with_copy_text(routed: DataFrame) -> DataFrame:
 
 def export_records(records: DataFrame, collections: Sequence[Collection] = COLLECTIONS) -> DataFrame:
     """Routed records with both their title columns and their copy text in place of ``fields``."""
-    routed = route(records, collections)
-    return with_copy_text(with_title_columns(routed, collections)).drop("fields")
+    return with_title_columns(with_copy_text(route(records, collections)), collections)
 
 
 def title_export(exported: DataFrame) -> DataFrame:

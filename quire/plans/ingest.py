@@ -30,19 +30,28 @@ def _is_held(marks: Sequence[Mark]) -> Column:
     return any_of(mark.found_in(_text()) for mark in marks)
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are well-formed records."""
-    return lines.where(reject_reason(_text()).isNull())
+def _lines_where(lines: DataFrame, condition: Column) -> DataFrame:
+    return compute_once(lines, _kept=condition).where("_kept").drop("_kept")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The other lines, unchanged, each with its ``reason``."""
-    return lines.withColumn("reason", reject_reason(_text())).where(F.isnotnull("reason"))
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are well-formed records."""
+    return _lines_where(lines, reject_reason(_text()).isNull())
 
 
 def held_lines(lines: DataFrame, marks: Sequence[Mark] = HOLDING_MARKS) -> DataFrame:
     """The valid lines that have one of the marks. Only lines with a mark are validated."""
-    return valid_lines(lines.where(_is_held(marks)))
+    return _lines_where(lines, _is_held(marks) & reject_reason(_text()).isNull())
+
+
+def held_records(records: DataFrame, marks: Sequence[Mark] = HOLDING_MARKS) -> DataFrame:
+    """The nested records that have one of the marks."""
+    return records.where(any_of(mark.as_field_test().on_record() for mark in marks))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The malformed lines, unchanged, each with its ``reason``."""
+    return compute_once(lines, reason=reject_reason(_text())).where(F.isnotnull("reason"))
 
 
 def with_record_id(valid: DataFrame) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.logic import is_true
+from quire.operators.columns import empty_to_null, union_by_name
 from quire.operators.groups import greatest_per_key
-from quire.operators.joins import full_lookup
-from quire.plans.lists import extract_side, list_side, merged_columns
+from quire.operators.joins import lookup, unmatched
+from quire.plans.lists import merged_columns
 from quire.presets import DEFAULT_PROJECT, Project
 from quire.schemas import CATALOGUE_COLUMNS, LIST_KEY
 from quire.sources.files import Location
+from quire.sources.scratch import stage, store
 
 # The shelfmark comes first, because it decides between extract rows with the same key.
 _EXTRACT_COLUMNS = ("signatur_a", *[name for name in CATALOGUE_COLUMNS if name != "signatur_a"])
@@ -32,41 +34,48 @@ def replay_months(
     Collections without any extract are left out.
     """
     spark = project_list.sparkSession
-    months = sorted(extract_rows.groupBy("snapshot_date").agg(F.collect_set("collection")).collect())
-    extracted = sorted({name for _, collections in months for name in collections})
-    lists = list_side(project_list.where(F.col("collection").isin(extracted))).drop("listed")
+    by_date = extract_rows.groupBy("snapshot_date").agg(F.collect_set("collection"))
+    months = dict(sorted(by_date.collect()))
+    extracted = sorted(set().union(*months.values()))
+    lists = empty_to_null(project_list.where(F.col("collection").isin(extracted)).drop("position"))
     lists = lists.selectExpr("*", "date(NULL) AS added_on", "bigint(NULL) AS digi_changes")
 
-    merged = merged_columns(project=project)
-    resuming = True
-    for day, collections in months:
-        folder = Location(spark, root) / day.isoformat()
-        resuming = resuming and (folder / _FINISHED).exists()
-        if not resuming:
-            extract = extract_rows.where(F.col("snapshot_date") == day)
-            result = _merge_month(lists, extract, day, collections, merged)
-            result.write.mode("overwrite").parquet(folder.path)
-            (folder / _FINISHED).touch()
-        lists = spark.read.schema(lists.schema).parquet(folder.path)
+    def folder(day: date) -> Location:
+        return Location(spark, root) / day.isoformat()
+
+    finished = list(takewhile(lambda day: (folder(day) / _FINISHED).exists(), months))
+    pending = list(months)[len(finished) :]
+    if finished:
+        lists = spark.read.parquet(folder(finished[-1]).path)
+    if not pending:
+        return lists
+
+    copies = _one_row_per_key(extract_rows.where(F.col("snapshot_date") >= pending[0]))
+    first_dates = copies.groupBy(*LIST_KEY).agg(F.min("snapshot_date").alias("added_on"))
+    newcomers = stage(unmatched(first_dates, lists, LIST_KEY))
+    merged = _merge_with_history(project)
+    for day in pending:
+        is_due = is_true(F.col("collection").isin(sorted(months[day])))
+        due = union_by_name([lists.where(is_due), newcomers.where(F.col("added_on") == day)])
+        extract = copies.where(F.col("snapshot_date") == day).drop("snapshot_date")
+        updated = lookup(due, extract, LIST_KEY).withColumns(merged).drop("extract")
+        if len(months[day]) < len(extracted):
+            updated = union_by_name([updated, lists.where(~is_due)])
+        lists = store(updated, folder(day).path)
+        (folder(day) / _FINISHED).touch()
     return lists
 
 
-def _merge_month(
-    lists: DataFrame,
-    extract: DataFrame,
-    day: date,
-    collections: Sequence[str],
-    merged: Mapping[str, Column],
-) -> DataFrame:
-    """The lists after one date. Those of collections that miss the date stay as they are."""
-    is_due = is_true(F.col("collection").isin(collections))
-    copies = greatest_per_key(extract_side(extract, _EXTRACT_COLUMNS), LIST_KEY)
-    # digi_changes is null until a row's first merge, which therefore never counts.
+def _one_row_per_key(extract_rows: DataFrame) -> DataFrame:
+    """The extract side of all months, reduced in one pass and staged by date."""
+    key = [*LIST_KEY, "snapshot_date"]
+    copies = greatest_per_key(empty_to_null(extract_rows.select(*key, *_EXTRACT_COLUMNS)), key)
+    packed = copies.select(*key, F.struct(*_EXTRACT_COLUMNS).alias("extract"))
+    return stage(packed, partition_by="snapshot_date")
+
+
+def _merge_with_history(project: Project) -> dict[str, Column]:
+    merged = merged_columns(project=project)
+    # The count is null until a row's first merge, which therefore never counts.
     changes = F.col("digi_changes") + (merged["digi"] != F.col("digi")).cast("long")
-    history = {
-        "added_on": F.when(F.col("listed"), F.col("added_on")).otherwise(F.lit(day)),
-        "digi_changes": F.coalesce(changes, F.lit(0)),
-    }
-    pairs = full_lookup(lists.where(is_due).withColumn("listed", F.lit(True)), copies, LIST_KEY)
-    updated = pairs.withColumns({**merged, **history}).drop("listed", "extract")
-    return updated.unionByName(lists.where(~is_due))
+    return {**merged, "digi_changes": F.coalesce(changes, F.lit(0))}

@@ -5,23 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.dump_format import parse_fields
-from quire.functions.records import normalize_fields
+from quire.functions.dump_format import FIELD_END, SUBFIELD_START, parse_fields
+from quire.functions.text import nfc
 from quire.operators.columns import compute_once
 from quire.operators.groups import last_per_key
-from quire.plans.ingest import parse_records, rejected_lines, valid_lines, with_record_id
+from quire.plans.ingest import rejected_lines, valid_lines, with_record_id
 from quire.sources.versions import VersionedTable
 
 
-def _digests(fields: Column) -> Column:
-    """Each tagged field as its tag and a 64-bit hash of its content."""
+def _digest(tag: Column, text: Column) -> Column:
+    return F.struct(tag.alias("tag"), F.xxhash64(nfc(text)).alias("content"))
 
-    def digest(field: Column) -> Column:
-        # The hash skips nulls, so the number of subfields has to be part of it.
-        content = F.xxhash64(field["occurrence"], F.size(field["subfields"]), field["subfields"])
-        return F.struct(field["tag"].alias("tag"), content.alias("content"))
 
-    return F.transform(F.filter(fields, lambda field: field["tag"].isNotNull()), digest)
+def _delivered_digests(line: Column) -> Column:
+    """Each field of a dump line as its tag and a 64-bit hash of its text, without parsing it."""
+    texts = F.array_remove(F.split(line.cast("string"), FIELD_END), "")
+    return F.transform(texts, lambda text: _digest(F.substring(text, 1, 4), text))
+
+
+def _stored_digests() -> Column:
+    """The same for the tagged fields of a stored record."""
+
+    def text_of(field: Column) -> Column:
+        # A subfield that no dump line could hold gets a text that none can have.
+        def piece(subfield: Column) -> Column:
+            code, value = subfield["code"], subfield["value"]
+            possible = (F.octet_length(code) == 1) & ~value.contains(SUBFIELD_START)
+            return F.when(possible, F.concat(code, value)).otherwise(FIELD_END)
+
+        head = F.concat(F.concat_ws("/", field["tag"], field["occurrence"]), F.lit(" "))
+        return F.concat_ws(SUBFIELD_START, head, F.transform(field["subfields"], piece))
+
+    digests = F.zip_with("fields.tag", F.transform("fields", text_of), _digest)
+    return F.filter(digests, lambda digest: digest["tag"].isNotNull())
 
 
 def compare_with_dump(stored: DataFrame, dump_lines: DataFrame) -> DataFrame:
@@ -31,9 +47,9 @@ def compare_with_dump(stored: DataFrame, dump_lines: DataFrame) -> DataFrame:
     order of fields with different tags. Only the hashes of fields are shuffled.
     """
     old, new = F.col("old"), F.col("new")
-    before = stored.select("idn", _digests(normalize_fields()).alias("old"))
-    delivered = parse_records(valid_lines(dump_lines)).select(
-        "idn", "line_no", _digests(F.col("fields")).alias("new")
+    before = stored.select("idn", _stored_digests().alias("old"))
+    delivered = with_record_id(valid_lines(dump_lines)).select(
+        "idn", "line_no", _delivered_digests(F.col("line")).alias("new")
     )
 
     def differs(tag: Column) -> Column:

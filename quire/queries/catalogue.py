@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.dump_format import format_record
 from quire.functions.logic import Filled, OneOf, StartsWith
 from quire.functions.records import (
     field_matches,
@@ -16,11 +17,12 @@ from quire.functions.records import (
 from quire.operators.columns import union_by_name
 from quire.operators.selection import Selector
 from quire.plans import exports
+from quire.plans.ingest import held_records
 from quire.presets import CURRENT_SHELFMARK, MUSEUM_LIBRARY
 from quire.queries import inputs
 from quire.reports import catalogue
 from quire.reports.links import EDITION_TAGS, TARGET
-from quire.sources.lines import write_plain_records
+from quire.sources.lines import write_dump, write_plain_records
 from quire.sources.scratch import stage
 from quire.sources.tables import read_table
 
@@ -38,11 +40,11 @@ def route_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_collection_titles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write each collection's titles as a CSV table, and return the tables as written."""
-    folder = f"{inputs.output_folder(spark, output)}/titles"
-    titles = exports.with_title_columns(_routed(spark, data_dir, exports.TITLE_TAGS))
-    exports.write_title_tables(exports.title_export(titles), folder)
-    return exports.read_title_tables(spark, folder)
+    """Write each collection's titles as a CSV table, and return the rows of all tables."""
+    routed = _routed(spark, data_dir, exports.TITLE_TAGS)
+    titles = stage(exports.title_export(exports.with_title_columns(routed)))
+    exports.write_title_tables(titles, f"{inputs.output_folder(spark, output)}/titles")
+    return titles
 
 
 def export_collection_copies(
@@ -57,6 +59,14 @@ def export_collection_copies(
     )
 
 
+def export_held_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the museum's part of the stored catalogue as a gzip dump for other PICA+ tools."""
+    held = held_records(read_table(spark, data_dir, "catalog_records"))
+    lines = stage(held.select("idn", format_record().alias("line")))
+    write_dump(lines, f"{inputs.output_folder(spark, output)}/held_records")
+    return lines
+
+
 def search_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved searches over the catalogue in one scan."""
     tests = {

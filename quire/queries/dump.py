@@ -17,7 +17,7 @@ from quire.sources.tables import read_table
 def prepare_subset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reduce the dump to the records that the museum holds, and store them for later stages."""
     folder = f"{inputs.output_folder(spark, output)}/dump"
-    ingest.write_subset(read_table(spark, data_dir, "dump_lines"), folder)
+    ingest.write_subset(inputs.dump(spark, data_dir), folder)
     subset = ingest.read_sorted_lines(spark, folder, ingest.SUBSET)
     return subset.selectExpr("idn", "string(line) AS record")
 
@@ -25,7 +25,7 @@ def prepare_subset(spark: SparkSession, data_dir: str, output: str | None = None
 def ingest_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the dump as nested records, and list every subfield that was stored."""
     folder = f"{inputs.output_folder(spark, output)}/catalogue"
-    records = ingest.ingest(read_table(spark, data_dir, "dump_lines"), folder)
+    records = ingest.ingest(inputs.dump(spark, data_dir), folder)
     return ingest.subfield_rows(records).select(
         "line_no", "pos", "sub_pos", "idn", "tag", "occurrence", "institution", "code", "value"
     )
@@ -33,7 +33,7 @@ def ingest_dump(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def dump_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the malformed lines of the dump with their bytes, and tell what is wrong with each."""
-    rejects = ingest.rejected_lines(read_table(spark, data_dir, "dump_lines"))
+    rejects = ingest.rejected_lines(inputs.dump(spark, data_dir))
     stored = store(rejects, f"{inputs.output_folder(spark, output)}/rejects")
     return stored.selectExpr("line_no", "reason", "bigint(octet_length(line)) AS byte_count")
 
@@ -41,7 +41,7 @@ def dump_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
 def dump_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the dump adds to, withdraws from or changes in the stored catalogue."""
     stored = read_table(spark, data_dir, "catalog_records")
-    return compare_with_dump(stored, read_table(spark, data_dir, "dump_lines"))
+    return compare_with_dump(stored, inputs.dump(spark, data_dir))
 
 
 def merge_dump_into_store(
@@ -49,7 +49,7 @@ def merge_dump_into_store(
 ) -> DataFrame:
     """Upsert the dump into the stored catalogue, and tell what became of each record."""
     merged = merge_dump(
-        read_table(spark, data_dir, "dump_lines"),
+        inputs.dump(spark, data_dir),
         f"{inputs.output_folder(spark, output)}/store",
         initial=read_table(spark, data_dir, "catalog_records"),
     )
@@ -64,5 +64,5 @@ def merge_dump_into_store(
 
 def approx_subfield_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different values each tag and subfield of the dump has."""
-    lines = ingest.valid_lines(read_table(spark, data_dir, "dump_lines"))
+    lines = ingest.valid_lines(inputs.dump(spark, data_dir))
     return subfield_cardinality(ingest.parse_records(lines))

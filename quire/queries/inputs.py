@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.plans.archive import latest_extract
 from quire.plans.blocklist import parse_blocklist
+from quire.sources.lines import read_dump
 from quire.sources.scratch import scratch_path
-from quire.sources.tables import read_table
+from quire.sources.tables import read_table, table_path
 
 # A fixed default keeps the results of the ready-made queries repeatable.
 RUN_TIME = datetime(2024, 4, 8, 9, 30)
@@ -21,6 +22,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_path(spark, "output")
 
 
+def dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the dump."""
+    return read_dump(spark, table_path(data_dir, "dump_lines"))
+
+
 def blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocked ids."""
     return parse_blocklist(read_table(spark, data_dir, "blocklist_lines"))

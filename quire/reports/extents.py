@@ -12,8 +12,10 @@ from quire.functions.extents import NUMERAL_AS_WORD, number_total, page_count, r
 from quire.functions.logic import Lacks, all_of, is_true
 from quire.functions.shelfmarks import shelf_key, volume_shelfmark
 from quire.operators.columns import compute_once, move_columns
+from quire.operators.joins import match
 from quire.operators.ordering import with_position
 from quire.rules import Rule
+from quire.sources.scratch import stage
 
 # Fragments and the records of composite volumes are not books to be scanned.
 WHOLE_BOOKS = (Rule("fragment", "signatur_a", Lacks("Frag")), Rule("composite", "bbg", Lacks("Qd")))
@@ -146,9 +148,13 @@ def shared_volumes(extract: DataFrame) -> DataFrame:
 def page_quantiles(
     extract_rows: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of the positive page counts per collection and date, within 0.1 % in rank."""
+    """Percentiles of the positive page counts per collection and date, within 0.1 % in rank.
+
+    The same statements return every month, so each is read once and joined back.
+    """
+    counted = match(extract_rows, stage(_counted(distinct_extents(extract_rows))), ["umfang"])
     fractions = [percent / 100 for percent in percents]
-    groups = _counted(extract_rows).groupBy("collection", "snapshot_date").agg(
+    groups = counted.groupBy("collection", "snapshot_date").agg(
         F.count("*").alias("row_count"),
         F.percentile_approx("normpages", fractions, accuracy=1000).alias("quantiles"),
     )

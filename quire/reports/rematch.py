@@ -40,7 +40,7 @@ def _typo_keys(rows: DataFrame) -> DataFrame:
         return F.xxhash64(F.overlay(akz, F.lit(""), place, 1))
 
     variants = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(akz) + 1), without_character))
-    keys = rows.select(*LIST_KEY).dropna(subset=["akz", "idn"]).distinct()
+    keys = rows.select(*LIST_KEY).where("idn IS NOT NULL AND trim(akz) != ''").distinct()
     return keys.withColumn("variant", F.explode(variants))
 
 

@@ -13,6 +13,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every key they have seen, so their state belongs on disk, not on the heap.

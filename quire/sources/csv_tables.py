@@ -11,18 +11,24 @@ import io
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from urllib.parse import unquote
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.operators.columns import quoted, union_by_name
 from quire.sources.files import Location
-from quire.sources.scratch import cached
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+_CSV_FILE = re.compile(r"([^._].*)\.csv(?:\.gz)?")
 _HEADER_BYTES = 1 << 16
 _HEADER = re.compile(r'((?:[^"\r\n]|"[^"]*")*)(\r\n|\r|\n|\Z)')
 
@@ -33,7 +39,7 @@ _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def _writer(df: DataFrame, mode: str) -> DataFrameWriter:
-    options = {**_DIALECT, **_KEEP_SPACES, "emptyValue": "", "partitionOverwriteMode": "static"}
+    options = {**_DIALECT, "emptyValue": "", "partitionOverwriteMode": "static"}
     return df.write.mode(mode).options(**options)
 
 
@@ -55,31 +61,52 @@ def read_csv(
     that the table lacks is null, and so is a cell that does not fit its type. With
     ``keep_others``, undeclared columns follow as text.
     """
-    found, line_end = _read_header(Location(spark, path))
-    own_names = {header: name for name, header in (headers or {}).items()}
-    cells = {own_names.get(header, header): f"_c{i}" for i, header in enumerate(found)}
-    raw = (
-        spark.read.schema(", ".join(f"_c{i} string" for i in range(max(1, len(found)))))
-        .options(**_DIALECT, **_KEEP_SPACES, multiLine=True, lineSep=line_end)
-        .csv(path)
-    )
-    types = {field.name: field.dataType.simpleString() for field in schema}
-    if keep_others:
-        types |= {name: "string" for name in cells if name not in types}
-    return raw.selectExpr(
-        *[f"try_cast({cells.get(n, 'NULL')} AS {kind}) AS {quoted(n)}" for n, kind in types.items()]
-    )
+    header = _read_header(Location(spark, path))
+    return _typed(header.reader(spark).csv(path), header, schema, headers or {}, keep_others)
 
 
-def _read_header(table: Location) -> tuple[list[str], str]:
+@dataclass(frozen=True)
+class _Header:
     """The headers of a table, which may hold line breaks, and the line end that follows them."""
+
+    names: tuple[str, ...] = ()
+    line_end: str = "\n"
+
+    def reader(self, spark: SparkSession, *more_columns: str) -> DataFrameReader:
+        """A reader that gives the cells as text in the columns ``_c0``, ``_c1`` and so on."""
+        cells = [f"_c{index}" for index in range(max(1, len(self.names)))]
+        reader = spark.read.schema(", ".join(f"{name} string" for name in (*cells, *more_columns)))
+        return reader.options(**_DIALECT, multiLine=True, lineSep=self.line_end)
+
+
+def _read_header(table: Location) -> _Header:
     file = table.data_file()
     if file is None:
-        return [], "\n"
-    header = _HEADER.match(file.head(_HEADER_BYTES).decode("utf-8-sig", errors="replace"))
-    if header is None:
+        return _Header()
+    found = _HEADER.match(file.head(_HEADER_BYTES).decode("utf-8-sig", errors="replace"))
+    if found is None:
         raise ValueError(f"{file.path} does not start with a CSV header")
-    return next(csv.reader(io.StringIO(header[1], newline="")), []), header[2] or "\n"
+    names = next(csv.reader(io.StringIO(found[1], newline="")), [])
+    return _Header(tuple(names), found[2] or "\n")
+
+
+def _typed(
+    raw: DataFrame,
+    header: _Header,
+    schema: T.StructType,
+    headers: Mapping[str, str],
+    keep_others: bool,
+) -> DataFrame:
+    own_names = {text: name for name, text in headers.items()}
+    sources = {own_names.get(text, text): f"_c{index}" for index, text in enumerate(header.names)}
+    if "collection" in raw.columns:
+        sources["collection"] = "collection"
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    if keep_others:
+        types |= {name: "string" for name in sources if name and name not in types}
+    return raw.selectExpr(
+        *[f"try_cast({sources.get(n, 'NULL')} AS {kind}) AS {quoted(n)}" for n, kind in types.items()]
+    )
 
 
 def _folder_name(collection: str) -> str:
@@ -87,13 +114,6 @@ def _folder_name(collection: str) -> str:
     return _FOLDER_PREFIX + (escaped or _EMPTY_VALUE)
 
 
-def _collection_name(entry: str) -> str:
-    if not entry.startswith(_FOLDER_PREFIX):
-        return entry.removesuffix(".gz").removesuffix(".csv")
-    value = entry.removeprefix(_FOLDER_PREFIX)
-    return "" if value == _EMPTY_VALUE else unquote(value)
-
-
 def write_collection_tables(
     df: DataFrame,
     folder: str,
@@ -102,25 +122,19 @@ def write_collection_tables(
 ) -> None:
     """Write one table per collection, replacing the folder's earlier tables.
 
-    The named ``collections`` get a table even if they have no rows. ``without`` tells which
-    columns a collection's table leaves out. Rows with a ``position`` are written in that order.
+    The named ``collections`` get a table even if they have no rows. Rows with a ``position`` are
+    written in that order. ``without`` tells which columns a collection's table leaves out; the
+    rows are then read once per distinct layout, so they should come from a stored table.
     """
-
-    def write(rows: DataFrame, mode: str) -> None:
+    layouts = defaultdict(list)
+    if without:
+        for (collection,) in df.select("collection").distinct().collect():
+            layouts[tuple(without(collection))].append(collection)
+    tables = [df.where(F.col("collection").isin(names)).drop(*cut) for cut, names in layouts.items()]
+    for index, rows in enumerate(tables or [df]):
         if "position" in rows.columns:
             rows = rows.sortWithinPartitions("collection", "position")
-        _writer(rows, mode).partitionBy("collection").csv(folder)
-
-    if without is None:
-        write(df, "overwrite")
-    else:
-        with cached(df):
-            layouts = defaultdict(list)
-            for (collection,) in df.select("collection").distinct().collect():
-                layouts[tuple(without(collection))].append(collection)
-            tables = [df.where(df["collection"].isin(c)).drop(*cut) for cut, c in layouts.items()]
-            for index, rows in enumerate(tables or [df]):
-                write(rows, "append" if index else "overwrite")
+        _writer(rows, "append" if index else "overwrite").partitionBy("collection").csv(folder)
 
     root = Location(df.sparkSession, folder)
     written = set(root.names())
@@ -145,11 +159,22 @@ def read_collection_tables(
     root = Location(spark, folder)
     if not root.exists():
         raise FileNotFoundError(folder)
-    tables = [
-        read_csv(spark, (root / entry).path, schema, headers, keep_others).withColumn(
-            "collection", F.lit(_collection_name(entry))
-        )
-        for entry in root.names()
-        if entry.startswith(_FOLDER_PREFIX) or entry.endswith((".csv", ".csv.gz"))
-    ]
-    return union_by_name(tables) if tables else spark.createDataFrame([], schema)
+
+    # Table folders with the same header share one scan.
+    folders: dict[_Header, list[str]] = defaultdict(list)
+    scans: list[tuple[DataFrame, _Header]] = []
+    for name in root.names():
+        table = root / name
+        if name.startswith(_FOLDER_PREFIX):
+            folders[_read_header(table)].append(table.path)
+        elif file_name := _CSV_FILE.fullmatch(name):
+            header = _read_header(table)
+            raw = header.reader(spark).csv(table.path)
+            scans.append((raw.withColumn("collection", F.lit(file_name[1])), header))
+    for header, paths in folders.items():
+        raw = header.reader(spark, "collection").option("basePath", folder).csv(paths)
+        scans.append((raw.fillna("", "collection"), header))
+
+    if not scans:
+        return spark.createDataFrame([], schema)
+    return union_by_name(_typed(*scan, schema, headers or {}, keep_others) for scan in scans)

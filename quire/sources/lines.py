@@ -14,13 +14,14 @@ from quire.functions import plain_format
 from quire.functions.records import ID_CODE, ID_TAG, first_value
 from quire.operators.joins import lookup
 from quire.operators.ordering import with_position
+from quire.operators.partitions import spread
 from quire.sources.files import Location
 from quire.sources.scratch import stage
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """The dump, one record per line. Lines stay bytes, since some are not valid UTF-8."""
-    return _read_lines(spark, path, schemas.DUMP_LINES)
+    return spread(_read_lines(spark, path, schemas.DUMP_LINES), "line_no")
 
 
 def read_blocklist_lines(spark: SparkSession, path: str) -> DataFrame:

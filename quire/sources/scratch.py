@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.sources.files import Location
 
+# Staged tables are short-lived: make them quick to write, and splittable even if one task wrote all.
+_STAGE_OPTIONS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -42,22 +48,20 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Unlike a checkpoint, a staged table can be read column by column, and Spark knows its true
     size when it decides whether a join may broadcast it.
     """
-    return store(df, scratch_path(df.sparkSession, "stage"))
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the actions in the block. Their lineage stays."""
-    if df.is_cached:
-        yield df
-        return
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.options(**_STAGE_OPTIONS).parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute the rows once, keeping their partitions and order, which staging does not."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_path(df.sparkSession, "checkpoints"))
+    return df.checkpoint()

@@ -9,7 +9,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame
 
 from quire.sources.files import Location
-from quire.sources.scratch import cached
+from quire.sources.scratch import checkpoint
 
 LATEST = "latest"
 _DATED_FOLDER = "[0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
@@ -37,10 +37,10 @@ def publish(
 
     Repeating an older date leaves ``latest`` alone.
     """
-    with cached(df):
-        write(df, dated_folder(root, run_date))
-        if run_stamp(run_date) == max(Location(df.sparkSession, root).matching(_DATED_FOLDER)):
-            write(df, f"{root}/{LATEST}")
+    rows = checkpoint(df)
+    write(rows, dated_folder(root, run_date))
+    if run_stamp(run_date) == max(Location(df.sparkSession, root).matching(_DATED_FOLDER)):
+        write(rows, f"{root}/{LATEST}")
 
 
 def refuse_to_replace(source: DataFrame, *folders: str) -> None:

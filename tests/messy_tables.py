@@ -31,7 +31,7 @@ EXTENT_PIECES = [
 ]
 NUMBERS = ["0", " 0", "0.0", "110", "45", "1.5", "-2", "1,5", "max 60", "3\n", "1e2"]
 POOLS = {
-    "akz": ["L-1", "L-2", "L-12", "L-21", "l-1", "L -2", "L-", "Ä-1", "Ä-1", " "],
+    "akz": ["L-1", "L-2", "L-12", "L-21", "l-1", "L -2", "L-", "L", "Ä-1", "Ä-1", " "],
     "bbg": ["Aal"] * 6 + ["Abvz"] * 4 + ["Hal", "Hfl", "Pa", "Aaqc", "Qd", "Oa", "Oal"],
     "jahr": ["1700", "1785", "1786", "1830", "17XX", "[178x]", "ca. 1700", "[]", "1700\n", "9" * 10],
     "standort": ["DBSM/M", "DBSM/M", "DBSM/M", "DBSM/DA", "dbsm"],
