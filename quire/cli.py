@@ -1,4 +1,4 @@
-"""The command line: the monthly run, and any ready-made query by name."""
+"""The command line: the monthly run, its lists as sheets, and any ready-made query by name."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from quire.plans.lists import MergePolicy
 from quire.plans.monthly import run_month
 from quire.queries.index import all_queries
 from quire.session import build_session
+from quire.sources.files import Location
+from quire.sources.lists import read_lists, write_sheets
 
 
 def _monthly(arguments: argparse.Namespace) -> None:
@@ -27,6 +29,14 @@ def _monthly(arguments: argparse.Namespace) -> None:
     lists.groupBy("collection", "digi").count().orderBy("collection", "digi").show()
 
 
+def _sheets(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    if Location(spark, arguments.output).exists():
+        raise SystemExit(f"{arguments.output} exists and may hold edited sheets; name a new folder")
+    lists = read_lists(spark, arguments.lists)
+    write_sheets(lists.orderBy("collection", "position"), arguments.output)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
     given = {"output": arguments.output, "run_date": arguments.run_date}
@@ -62,6 +72,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     monthly.set_defaults(run=_monthly)
 
+    sheets = commands.add_parser("sheets", help="write merged lists as CSV sheets for editing")
+    sheets.add_argument("--lists", required=True, help="the lists of a run, such as lists/latest")
+    sheets.add_argument("--output", required=True, help="a new folder for the sheets")
+    sheets.set_defaults(run=_sheets)
+
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.add_argument("name", choices=list(all_queries()), metavar="name")
     query.add_argument("--data", required=True, help="the folder with the Parquet tables")

@@ -1,4 +1,4 @@
-"""The dump form of a PICA+ record: one line, in which 0x1E ends a field and 0x1F opens a subfield."""
+"""The dump form of a PICA+ record: a line in which 0x1E ends a field and 0x1F opens a subfield."""
 
 from __future__ import annotations
 

@@ -45,7 +45,8 @@ def _roman_sum(numerals: Column) -> Column:
     def add(state: Column, value: Column) -> Column:
         previous = state["previous"]
         taken_back = F.when(previous < value, previous * 2).otherwise(0)
-        return F.struct((state["total"] + value - taken_back).alias("total"), value.alias("previous"))
+        total = state["total"] + value - taken_back
+        return F.struct(total.alias("total"), value.alias("previous"))
 
     values = F.transform(_matches(numerals, "."), lambda symbol: worth[symbol])
     return F.aggregate(values, F.expr("struct(0L AS total, 0L AS previous)"), add)["total"]
@@ -53,7 +54,7 @@ def _roman_sum(numerals: Column) -> Column:
 
 def _sum_of_numbers(phrase: Column, numeral: str) -> Column:
     arabic = F.aggregate(
-        _matches(phrase, "[0-9]+"), _zero(), lambda total, run: F.try_add(total, run.try_cast("long"))
+        _matches(phrase, "[0-9]+"), _zero(), lambda total, n: F.try_add(total, n.try_cast("long"))
     )
     return F.try_add(arabic, _roman_sum(F.array_join(_matches(phrase, numeral), " ")))
 

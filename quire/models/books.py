@@ -28,6 +28,10 @@ def _thickness() -> Column:
     return log_ratio(F.col("thickness_cm"), typical=2.0, spread=40.0)
 
 
+def _binding() -> Column:
+    return match_key(F.col("binding_type"))
+
+
 def _labelled(rows: DataFrame, name: str, label: Column) -> DataFrame:
     return rows.withColumn(name, label).withColumn("split", split_of(F.col(name)))
 
@@ -46,7 +50,7 @@ def estimate_pages(project_list: DataFrame, extract: DataFrame) -> DataFrame:
         known="known_pages",
         output="predicted_pages",
         numbers=[_thickness(), _thickness() ** 2, _height()],
-        categories=[F.col("collection"), match_key(F.col("binding_type"))],
+        categories=[F.col("collection"), _binding()],
     )
     return predicted.select("row_no", "split", "known_pages", "predicted_pages")
 
@@ -62,7 +66,7 @@ def score_restoration_need(project_list: DataFrame) -> DataFrame:
         known="needs_work",
         output="score",
         numbers=[_height(), _thickness(), cell_number(F.col("opening_angle")) < 60],
-        categories=[F.col("collection"), match_key(F.col("damage")), match_key(F.col("binding_type"))],
+        categories=[F.col("collection"), match_key(F.col("damage")), _binding()],
     )
     return scored.select("row_no", "split", "needs_work", "score")
 

@@ -24,6 +24,8 @@ _PRIOR_ROWS = 3.0
 _OUTLIER_ERROR = 0.25
 _REWEIGHTINGS = 1
 
+Features = Sequence[Column]
+
 
 def split_of(label: Column) -> Column:
     """``unknown`` without a label; else ``test`` for every fifth row number, and ``train``."""
@@ -43,7 +45,7 @@ class _Design:
     """
 
     def __init__(
-        self, rows: DataFrame, label: Column, numbers: Sequence[Column], categories: Sequence[Column]
+        self, rows: DataFrame, label: Column, numbers: Features, categories: Features
     ) -> None:
         tagged = [F.concat(F.lit(f"{index}:"), value) for index, value in enumerate(categories)]
         prepared = {
@@ -53,7 +55,8 @@ class _Design:
         }
         staged = stage(rows.withColumns(prepared))
         train = staged.where("split = 'train'")
-        self.size, self.low, self.high = train.agg(F.count("*"), F.min("label"), F.max("label")).first()
+        labels = train.agg(F.count("*"), F.min("label"), F.max("label"))
+        self.size, self.low, self.high = labels.first()
 
         known = F.lit(_frequent_categories(train)).cast("array<string>")
         inputs = F.concat(
@@ -81,7 +84,7 @@ def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Col
 
 
 def predict_quantity(
-    rows: DataFrame, known: str, output: str, numbers: Sequence[Column], categories: Sequence[Column]
+    rows: DataFrame, known: str, output: str, numbers: Features, categories: Features
 ) -> DataFrame:
     """Learn a positive quantity from the train rows and add its prediction to all rows.
 
@@ -103,7 +106,7 @@ def predict_quantity(
 
 
 def predict_probability(
-    rows: DataFrame, known: str, output: str, numbers: Sequence[Column], categories: Sequence[Column]
+    rows: DataFrame, known: str, output: str, numbers: Features, categories: Features
 ) -> DataFrame:
     """Learn a boolean from the train rows and add the probability that it is true."""
     design = _Design(rows, F.col(known), numbers, categories)

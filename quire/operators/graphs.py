@@ -17,6 +17,8 @@ from quire.sources.scratch import stage
 
 # Jumps per pass. They share one shuffle of the table of paths and multiply its reach by four.
 _JUMPS = 3
+_SHALLOW_PASSES = 4
+_STRIDES_PER_EDGE = 8
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -49,38 +51,51 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         open_before = still_open
 
 
+def _step_back(paths: DataFrame, routes: DataFrame) -> DataFrame:
+    """The routes to a source that result from putting a path in front of a known route."""
+    return match(paths, routes.selectExpr("node AS root", "route"), ["root"]).selectExpr(
+        "node", "struct(route.distance + depth AS distance, route.source AS source) AS route"
+    )
+
+
+def _doubled(paths: DataFrame, limit: int) -> DataFrame:
+    """All ways to take two paths in a row; the paths themselves if that exceeds ``limit`` rows."""
+    onward = paths.selectExpr("node AS root", "root AS further", "depth AS more")
+    (rows,) = match(paths, onward.groupBy("root").count(), ["root"]).agg(F.sum("count")).first()
+    if (rows or 0) > limit:
+        return paths
+    joined = match(paths, onward, ["root"]).groupBy("node", F.col("further").alias("root"))
+    return stage(joined.agg(F.expr("min(depth + more) AS depth")))
+
+
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each node from which edges lead to a source: the ``distance`` and that ``source``.
 
     ``sources`` has one ``node`` per row. Among equally near sources the least wins. Runs of nodes
-    with a single way on are collapsed first, so only forks add passes to the search.
+    with a single way on are collapsed first, and the search then goes from fork to fork. If it
+    turns out to be deep, its stride doubles for as long as that does not multiply the paths.
     """
     edges = edges.where("node != target").select("node", "target").distinct()
     edges = unmatched(edges, sources, ["node"])
     edges = stage(lookup(edges, edges.groupBy("node").agg(F.count("*").alias("ways")), ["node"]))
 
     runs = follow_pointers(edges.where("ways = 1")).where("root IS NOT NULL")
-    forks = stage(
-        lookup(edges.where("ways > 1"), runs.withColumnRenamed("node", "target"), ["target"])
-        .selectExpr("node", "coalesce(root, target) AS root", "1 + coalesce(depth, 0) AS depth")
+    forks = lookup(edges.where("ways > 1"), runs.withColumnRenamed("node", "target"), ["target"])
+    strides = stage(
+        forks.selectExpr("node", "nvl(root, target) AS root", "1 + nvl(depth, 0) AS depth")
     )
 
-    def step_back(paths: DataFrame, routes: DataFrame) -> DataFrame:
-        return match(paths, routes.selectExpr("node AS root", "route"), ["root"]).selectExpr(
-            "node", "struct(route.distance + depth AS distance, route.source AS source) AS route"
-        )
-
     best = sources.selectExpr("node", "struct(0L AS distance, node AS source) AS route")
-    frontier = best
-    while not frontier.isEmpty():
-        offers = union_by_name([best.withColumn("known", F.col("route")), step_back(forks, frontier)])
-        merged = offers.groupBy("node").agg(
-            F.min("route").alias("route"),
-            (~F.min("route").eqNullSafe(F.min("known"))).alias("improved"),
-        )
-        merged = stage(merged)
-        best, frontier = merged.drop("improved"), merged.where("improved")
-    return best.unionByName(step_back(runs, best)).select("node", "route.*")
+    for passes in itertools.count(1):
+        offers = union_by_name([best.selectExpr("*", "route AS known"), _step_back(strides, best)])
+        improved = F.expr("min(route) IS DISTINCT FROM min(known) AS improved")
+        merged = stage(offers.groupBy("node").agg(F.min("route").alias("route"), improved))
+        best = merged.drop("improved")
+        if merged.where("improved").isEmpty():
+            break
+        if passes >= _SHALLOW_PASSES:
+            strides = _doubled(strides, limit=_STRIDES_PER_EDGE * edges.count())
+    return best.unionByName(_step_back(runs, best)).select("node", "route.*")
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -27,6 +27,8 @@ MAX_RANGE_ROWS = 2_000_000
 MAX_RANGES = 20_000
 SAMPLES_PER_RANGE = 60
 
+_ROW_HASH = "hash(_metadata.file_name, _metadata.row_index)"
+
 
 def _range_count(spark: SparkSession, rows: int) -> int:
     worthwhile = rows // int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(MIN_RANGE_ROWS)))
@@ -126,7 +128,7 @@ def with_position(
     """Sort the rows and add ``position``: 1 plus the number of earlier rows in the group.
 
     ``order`` ascends, nulls first, and ties share a position. ``totals_before`` maps the names of
-    further new columns to the integer column that each sums over the earlier rows; it needs an order
+    further columns to the integer column that each sums over the earlier rows; it needs an order
     without ties. Like ``orderBy``, the result is sorted across its partitions.
 
     The input is staged at once, because it is read more than once.
@@ -141,7 +143,7 @@ def with_position(
     banded = ranged.selectExpr(
         "* EXCEPT (_first, _last)",
         "_first + _last AS _band",
-        "_first + pmod(hash(_metadata.file_name, _metadata.row_index), _last - _first + 1) AS _range",
+        f"_first + pmod({_ROW_HASH}, _last - _first + 1) AS _range",
     )
     window = Window.partitionBy(*by, "_band", "_range").orderBy(*keys)
     before = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -151,7 +153,7 @@ def with_position(
     if count > 1:
         summary = {"position": F.count("*"), **{n: F.sum(source) for n, source in totals.items()}}
         earlier = _carried_in(banded, by, "_band", summary, _add_up)
-        ranked = ranked.withColumns({n: F.col(n) + F.coalesce(earlier[n], F.lit(0)) for n in summary})
+        ranked = ranked.withColumns({n: F.col(n) + F.nvl(earlier[n], F.lit(0)) for n in summary})
     return ranked.drop("_band", "_range", *derived)
 
 

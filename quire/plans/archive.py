@@ -97,7 +97,8 @@ class ExtractArchive:
             F.count_distinct("idn").alias("title_count"),
             F.sum(F.length(F.concat_ws("", "titel", "stuecktitel"))).alias("text_length"),
         )
-        return lookup(dated, self.latest().groupBy(*key).agg(F.count("*").alias("latest_rows")), key)
+        latest = self.latest().groupBy(*key).agg(F.count("*").alias("latest_rows"))
+        return lookup(dated, latest, key)
 
     def _write(self, rows: DataFrame, folder: str, overwrite: str, *partitions: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)

@@ -91,20 +91,18 @@ def pivot_copies(lines: DataFrame, record: Sequence[str], order: str) -> DataFra
         F.when(tag == t, F.array_join(line_values(line, code), _SEPARATOR)).alias(name)
         for t, code, name in sources
     ]
+    joined = [
+        f"if(array_contains(lines.tag, '{t}'), "
+        f"btrim(array_join(lines.{name}, '{_SEPARATOR}'), '{_SEPARATOR}'), NULL) AS {name}"
+        for t, _, name in sources
+    ]
     copy = [*record, "einrichtung", "exemplar"]
     return (
         lines.withColumns({"tag": line_tag(line), "exemplar": line_occurrence(line)})
         .where(tag.isin(*COPY_FIELDS) & F.isnotnull("exemplar") & ~former)
         .groupBy(*copy)
         .agg(F.sort_array(F.collect_list(F.struct(order, tag, *cells)), asc=False).alias("lines"))
-        .selectExpr(
-            *copy,
-            *[
-                f"CASE WHEN array_contains(lines.tag, '{t}') "
-                f"THEN btrim(array_join(lines.{name}, '{_SEPARATOR}'), '{_SEPARATOR}') END AS {name}"
-                for t, _, name in sources
-            ],
-        )
+        .selectExpr(*copy, *joined)
     )
 
 

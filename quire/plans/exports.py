@@ -9,7 +9,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quire import schemas
 from quire.functions.plain_format import format_field
@@ -38,7 +37,7 @@ TITLE_FIELDS = (
     Selector("039B", {"9": "f4241"}),
     Selector("036H", {"9": "f4105_9", "g": "f4105_g"}),
 )
-TITLE_EXPORT = T.StructType([field for field in schemas.TITLE_ROWS if field.name != "row_no"])
+TITLE_COLUMNS = tuple(name for name in schemas.TITLE_ROWS.names if name != "row_no")
 TITLE_TAGS = frozenset(selector.tag for selector in TITLE_FIELDS)
 COPY_TAGS = frozenset({ID_TAG, INSTITUTION_TAG, *COPY_FIELDS})
 FORMER_SHELFMARK = subfield_equals("209A", "x", *FORMER_SHELFMARKS)
@@ -93,14 +92,16 @@ def with_copy_text(routed: DataFrame) -> DataFrame:
     return routed.withColumn("lines", F.transform(kept, format_field))
 
 
-def export_records(records: DataFrame, collections: Sequence[Collection] = COLLECTIONS) -> DataFrame:
+def export_records(
+    records: DataFrame, collections: Sequence[Collection] = COLLECTIONS
+) -> DataFrame:
     """Routed records with both their title columns and their copy text in place of ``fields``."""
     return with_title_columns(with_copy_text(route(records, collections)), collections)
 
 
 def title_export(exported: DataFrame) -> DataFrame:
     """The rows and columns of the title tables."""
-    return exported.where("for_titles").select(*TITLE_EXPORT.names)
+    return exported.where("for_titles").select(*TITLE_COLUMNS)
 
 
 def copy_export(exported: DataFrame) -> DataFrame:
@@ -121,8 +122,10 @@ def write_title_tables(
     )
 
 
-def read_title_tables(
-    spark: SparkSession, folder: str, schema: T.StructType = TITLE_EXPORT
-) -> DataFrame:
-    """Read the title tables of all collections as one."""
-    return read_collection_tables(spark, folder, schema)
+def read_title_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the title tables of all collections as title rows.
+
+    In a table without ``row_no``, rows are numbered in the order of their file.
+    """
+    rows = read_collection_tables(spark, folder, schemas.TITLE_ROWS)
+    return rows.withColumn("row_no", F.coalesce("row_no", F.monotonically_increasing_id()))

@@ -94,7 +94,9 @@ def write_subset(lines: DataFrame, folder: str, marks: Sequence[Mark] = HOLDING_
     _by_destination(sort_lines(lines, marks)).parquet(folder)
 
 
-def read_sorted_lines(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def read_sorted_lines(
+    spark: SparkSession, folder: str, destination: str | None = None
+) -> DataFrame:
     """The stored result of ``sort_lines``, or only its subset or its rejects."""
     lines = spark.read.schema(_SORTED_LINES).parquet(folder)
     return lines.where(F.col("destination") == destination) if destination else lines

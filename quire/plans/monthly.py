@@ -64,7 +64,8 @@ def run_month(
 
     def build_extracts() -> None:
         blocked = parse_blocklist(read_blocklist_lines(spark, blocklist))
-        extract = extracts.extract_from_records(spark.read.parquet(records_folder), blocked, project)
+        exported = spark.read.parquet(records_folder)
+        extract = extracts.extract_from_records(exported, blocked, project)
         extracts.publish_extract(extract, f"{output}/extracts", run_date, project.rules)
 
     def merge_lists() -> None:

@@ -18,7 +18,7 @@ def load_title_files(spark: SparkSession, data_dir: str, output: str | None = No
     """Write the title rows as one CSV table per collection and load them with their schema."""
     folder = f"{inputs.output_folder(spark, output)}/title_files"
     write_title_tables(read_table(spark, data_dir, "title_rows"), folder)
-    return read_title_tables(spark, folder, schemas.TITLE_ROWS)
+    return read_title_tables(spark, folder)
 
 
 def _not_recorded(collection: str) -> list[str]:

@@ -60,7 +60,9 @@ def onboard_lists(spark: SparkSession, data_dir: str, output: str | None = None)
     return annotations.onboard(project_list, notes, extract, inputs.output_folder(spark, output))
 
 
-def replay_monthly_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replay_monthly_lists(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Catch the lists up over all stored months, and tell how each row fared."""
     final = replay_months(
         read_table(spark, data_dir, "project_list"),

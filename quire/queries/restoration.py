@@ -18,7 +18,9 @@ def valuation_list(spark: SparkSession, data_dir: str, output: str | None = None
     return store(books, f"{inputs.output_folder(spark, output)}/valuation_list")
 
 
-def restoration_priority(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def restoration_priority(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the valuation sheet with the books flagged that are due for restoration."""
     flagged = restoration.flag_due_books(
         read_table(spark, data_dir, "valuation_sheet"),

@@ -25,7 +25,7 @@ def _failed_tests(rules: RuleSet) -> Column:
     """The reasons against a candidate, in order. A missing title hides those about the title."""
     titled = passes(rules, "no_title")
     failed = {reason: ~passes(rules, reason) for reason in _reasons(rules)}
-    return names_where({r: titled & test if r in TITLE_REASONS else test for r, test in failed.items()})
+    return names_where(failed | {reason: titled & failed[reason] for reason in TITLE_REASONS})
 
 
 def first_reasons(candidates: DataFrame, rules: RuleSet) -> DataFrame:

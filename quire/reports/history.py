@@ -55,7 +55,8 @@ def overlap(extract: DataFrame) -> DataFrame:
 
     def per_set(*key: str) -> DataFrame:
         members = F.sort_array(F.collect_set("collection")).alias("members")
-        return extract.groupBy(*key).agg(members).where("size(members) > 1").groupBy("members").count()
+        shared = extract.groupBy(*key).agg(members).where("size(members) > 1")
+        return shared.groupBy("members").count()
 
     sets = per_set("idn").selectExpr("members", "count AS titles", "0L AS copies").unionByName(
         per_set(*COPY_KEY).selectExpr("members", "0L AS titles", "count AS copies")

@@ -83,7 +83,7 @@ def bound_with_works(records: DataFrame) -> DataFrame:
 
 def link_targets(records: DataFrame) -> DataFrame:
     """Every link with its target's type and title, and whether the target links back."""
-    by_tag = [part for tag in (*PART_OF_TAGS, *EDITION_TAGS) for part in (F.lit(tag), _targets(tag))]
+    by_tag = [part for tag in PART_OF_TAGS + EDITION_TAGS for part in (F.lit(tag), _targets(tag))]
     links = stage(
         records.select("idn", F.explode(F.create_map(*by_tag)).alias("tag", "targets")).select(
             "idn", "tag", F.explode("targets").alias("target_idn")
@@ -92,7 +92,8 @@ def link_targets(records: DataFrame) -> DataFrame:
     back_links = links.where("idn != target_idn").selectExpr(
         "target_idn AS idn", "tag", "idn AS target_idn", "true AS mutual"
     )
-    summary = F.struct(first_value("002@", "0").alias("bbg"), first_value("021A", "a").alias("title"))
+    record_type, title = first_value("002@", "0"), first_value("021A", "a")
+    summary = F.struct(record_type.alias("bbg"), title.alias("title"))
     targets = records.select(F.col("idn").alias("target_idn"), summary.alias("target"))
     target = F.col("target")
     status = F.when(F.expr("idn = target_idn"), "self").when(target.isNull(), "missing")
@@ -108,7 +109,8 @@ def link_targets(records: DataFrame) -> DataFrame:
 def outermost_volumes(records: DataFrame) -> DataFrame:
     """For each dependent work, the volume or unit at the end of its part-of links."""
     parent = F.coalesce(*[first_value(tag, TARGET) for tag in PART_OF_TAGS])
-    parents = stage(compute_once(records, target=parent).selectExpr("idn AS node", "target").dropna())
+    pointers = compute_once(records, target=parent).selectExpr("idn AS node", "target")
+    parents = stage(pointers.where(F.isnotnull("target")))
     paths = _with_record_flag(parents.join(follow_pointers(parents), "node"), records, "root")
     return paths.selectExpr(
         "node AS idn",
@@ -150,5 +152,5 @@ def with_online_version(extract: DataFrame, records: DataFrame, blocklist: DataF
         .groupBy("idn")
         .agg(F.array_join(F.sort_array(F.collect_list("target")), "|").alias("online_ids"))
     )
-    copies = extract.select(*COPY_KEY).distinct().groupBy("idn").agg(F.count("*").alias("copy_count"))
-    return titles.join(copies, "idn")
+    copies = extract.select(*COPY_KEY).distinct()
+    return titles.join(copies.groupBy("idn").agg(F.count("*").alias("copy_count")), "idn")

@@ -110,7 +110,7 @@ def side_by_side(project_list: DataFrame, extract: DataFrame) -> DataFrame:
 
 
 def merge_preview(project_list: DataFrame, extract: DataFrame) -> DataFrame:
-    """How many rows a merge would add, match or leave alone, and how their ``digi`` would change."""
+    """The rows that a merge would add, match or leave alone, by their old and new ``digi``."""
     key_and_shelfmark = [*LIST_KEY, "signatur_a"]
     copies = empty_to_null(extract.select(*key_and_shelfmark))
     per_shelfmark = copies.groupBy(*key_and_shelfmark).agg(F.count("*").alias("unchanged"))
@@ -118,6 +118,7 @@ def merge_preview(project_list: DataFrame, extract: DataFrame) -> DataFrame:
     listed = lookup(lists.list_side(project_list), per_shelfmark, key_and_shelfmark)
 
     is_new, in_extract = F.isnull("listed"), F.isnotnull("partners")
+    outcome = F.when(is_new, "new").when(in_extract, "matched").otherwise("list_only")
     changes = (
         F.when(is_new, 0)
         .when(in_extract, F.expr("partners - coalesce(unchanged, 0)"))
@@ -127,7 +128,7 @@ def merge_preview(project_list: DataFrame, extract: DataFrame) -> DataFrame:
         full_lookup(listed, per_key, LIST_KEY)
         .groupBy(
             "collection",
-            F.when(is_new, "new").when(in_extract, "matched").otherwise("list_only").alias("outcome"),
+            outcome.alias("outcome"),
             F.col("digi").alias("old_digi"),
             lists.to_be_digitised(in_extract).alias("new_digi"),
         )

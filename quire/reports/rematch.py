@@ -39,7 +39,8 @@ def _typo_keys(rows: DataFrame) -> DataFrame:
     def without_character(place: Column) -> Column:
         return F.xxhash64(F.overlay(akz, F.lit(""), place, 1))
 
-    variants = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(akz) + 1), without_character))
+    places = F.sequence(F.lit(1), F.length(akz) + 1)
+    variants = F.array_distinct(F.transform(places, without_character))
     keys = rows.select(*LIST_KEY).where("idn IS NOT NULL AND trim(akz) != ''").distinct()
     return keys.withColumn("variant", F.explode(variants))
 
@@ -52,7 +53,8 @@ def propose_matches(project_list: DataFrame, extract: DataFrame) -> DataFrame:
     """
     listed = empty_to_null(project_list.selectExpr("row_no", *LIST_KEY, "signatur AS shelfmark"))
     copies = empty_to_null(extract.selectExpr(*LIST_KEY, "signatur_a AS shelfmark"))
-    lost, spare = stage(unmatched(listed, copies, LIST_KEY)), stage(unmatched(copies, listed, LIST_KEY))
+    lost = stage(unmatched(listed, copies, LIST_KEY))
+    spare = stage(unmatched(copies, listed, LIST_KEY))
 
     exact = match(
         _exact_keys(lost, "row_no"),
@@ -68,7 +70,8 @@ def propose_matches(project_list: DataFrame, extract: DataFrame) -> DataFrame:
         .where(F.levenshtein("typed", "akz", 1) == 1)
         .select("collection", "idn", "typed", "akz", F.lit(REASONS.index("typo")).alias("rank"))
     )
-    mistyped = match(lost.withColumnRenamed("akz", "typed"), corrections, ["collection", "idn", "typed"])
+    as_typed = lost.withColumnRenamed("akz", "typed")
+    mistyped = match(as_typed, corrections, ["collection", "idn", "typed"])
 
     candidate = ["row_no", "idn", "akz", "collection"]
     return (

@@ -8,61 +8,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.dump_format import Mark
-from quire.functions.logic import any_of, is_true
-from quire.functions.records import first_value, subfield_equals, subfield_exists, values
+from quire.functions.logic import any_of
+from quire.functions.records import first_value, subfield_equals, values
 from quire.functions.text import match_key, nfc
-from quire.operators.joins import lookup, mark_matches
+from quire.operators.joins import lookup, mark_matches, matched
 from quire.presets import HOLDING_MARKS, PARENT_LIBRARY
 from quire.reports.links import IS_ONLINE, REPRODUCTION, TARGET
+from quire.sources.scratch import stage
 
 # The share of words that two titles need in common to pass as the same work.
 SAME_WORK = 0.5
 
+_LINK = ("idn", "reproduction_idn")
+_WORD = r"[\p{L}\p{N}]+"
 
-def _profile(marks: Sequence[Mark]) -> Column:
-    """What a record tells about the copy behind it."""
+
+def _profiles(records: DataFrame, marks: Sequence[Mark]) -> DataFrame:
+    """What each record tells about the copy behind it, and the reproductions it links to."""
     held = [mark.as_field_test() for mark in marks] + [subfield_equals("247C", "9", PARENT_LIBRARY)]
-    return F.struct(
-        IS_ONLINE.on_record().alias("online"),
-        any_of(test.on_record() for test in held).alias("held"),
+    return records.select(
+        "idn",
+        IS_ONLINE.on_record().alias("is_online"),
+        any_of(test.on_record() for test in held).alias("is_ours"),
         first_value("021A", "a").alias("title"),
-        F.concat(values("209A", "a"), values("209C", "a")).alias("copy_marks"),
+        values(["209A", "209C"], "a").alias("copy_marks"),
+        F.array_distinct(values(REPRODUCTION, TARGET)).alias("reproductions"),
     )
 
 
-def _word_overlap(one: Column, other: Column) -> Column:
+def _by_copy_mark(profiles: DataFrame, *kept: Column | str) -> DataFrame:
+    """The rows once for each of their shelfmarks and accession numbers, cleaned."""
+    marks = profiles.select(*kept, F.explode("copy_marks").alias("mark"))
+    return marks.withColumn("mark", match_key(F.col("mark"))).where(F.isnotnull("mark"))
+
+
+def _word_overlap(*titles: str) -> Column:
     """The share of all words of two titles that both have; null if there are none."""
-    words = [F.regexp_extract_all(F.lower(nfc(t)), F.lit(r"[\p{L}\p{N}]+"), 0) for t in (one, other)]
-    return F.try_divide(F.array_size(F.array_intersect(*words)), F.array_size(F.array_union(*words)))
+    words = [F.regexp_extract_all(F.lower(nfc(F.col(t))), F.lit(_WORD), 0) for t in titles]
+    shared, together = F.array_intersect(*words), F.array_union(*words)
+    return F.try_divide(F.array_size(shared), F.array_size(together))
+
+
+def _evidence(records: DataFrame, marks: Sequence[Mark]) -> DataFrame:
+    profiles = stage(_profiles(records, marks))
+    links = profiles.withColumn("reproduction_idn", F.explode("reproductions"))
+    targets = profiles.withColumnRenamed("idn", "reproduction_idn")
+    named = matched(
+        _by_copy_mark(links, *_LINK),
+        _by_copy_mark(targets.where("is_online"), "reproduction_idn"),
+        ["reproduction_idn", "mark"],
+    )
+    pairs = lookup(
+        links.selectExpr(*_LINK, "is_ours AS title_is_ours", "title AS own_title"),
+        targets.select("reproduction_idn", "is_online", "is_ours", "title"),
+        ["reproduction_idn"],
+    )
+    compared = (
+        pairs.withColumnRenamed("is_ours", "reproduction_is_ours")
+        .withColumn("title_similarity", _word_overlap("own_title", "title"))
+        .drop("own_title", "title")
+    )
+    return mark_matches(compared, named, _LINK, "names_our_copy")
 
 
 def judge_reproductions(
     records: DataFrame, blocklist: DataFrame, marks: Sequence[Mark] = HOLDING_MARKS
 ) -> DataFrame:
-    """One row per title and linked reproduction, with the evidence, a ``verdict`` and its ``reason``.
+    """One row per title and linked reproduction: the evidence, a ``verdict`` and its ``reason``.
 
     The verdict is ``block`` for an online reproduction that bears one of our copy's shelfmarks or
     accession numbers, or that we hold under a like title. It is ``keep`` if the title is not ours
     or the reproduction is not online. Everything else is ``check``, because blocking a title by
     mistake means that the book is never scanned.
     """
-    links = records.where(subfield_exists(REPRODUCTION, TARGET).on_record()).select(
-        "idn", _profile(marks).alias("own"), F.array_distinct(values(REPRODUCTION, TARGET)).alias("ids")
-    )
-    targets = records.select(F.col("idn").alias("reproduction_idn"), _profile(marks).alias("other"))
-    pairs = lookup(links.withColumn("reproduction_idn", F.explode_outer("ids")), targets, ["reproduction_idn"])
-
-    own, other = F.col("own"), F.col("other")
-    shared = F.arrays_overlap(*[F.transform(side["copy_marks"], match_key) for side in (own, other)])
-    evidence = pairs.select(
-        "idn",
-        "reproduction_idn",
-        own["held"].alias("title_is_ours"),
-        other["online"].alias("is_online"),
-        other["held"].alias("reproduction_is_ours"),
-        is_true(shared).alias("names_our_copy"),
-        _word_overlap(own["title"], other["title"]).alias("title_similarity"),
-    )
     ours, alike = F.col("reproduction_is_ours"), F.col("title_similarity") >= SAME_WORK
     findings = [
         (~F.col("title_is_ours"), "keep", "title_not_ours"),
@@ -74,6 +92,6 @@ def judge_reproductions(
         (ours, "check", "our_edition_under_other_title"),
         (F.lit(True), "check", "source_unknown"),
     ]
-    first_finding = F.coalesce(*[F.when(holds, F.lit(found)) for holds, *found in findings])
-    judged = evidence.withColumns({"verdict": first_finding[0], "reason": first_finding[1]})
+    first = F.coalesce(*[F.when(holds, F.lit(finding)) for holds, *finding in findings])
+    judged = _evidence(records, marks).withColumns({"verdict": first[0], "reason": first[1]})
     return mark_matches(judged, blocklist, ["idn"], "already_blocked")

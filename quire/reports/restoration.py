@@ -16,7 +16,8 @@ _BOOK = ("akz", "idn")
 def with_catalogue_data(restoration: DataFrame, extract: DataFrame) -> DataFrame:
     """The books to restore, once for each extract row that describes them, or once without."""
     books = empty_to_null(restoration.select(*_BOOK, "signatur"), _BOOK)
-    return left_match(books, empty_to_null(extract.selectExpr(*schemas.EXTRACT.names), _BOOK), _BOOK)
+    copies = empty_to_null(extract.selectExpr(*schemas.EXTRACT.names), _BOOK)
+    return left_match(books, copies, _BOOK)
 
 
 def flag_due_books(valuation: DataFrame, restoration: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rules that decide which copies are digitised. A rule set is plain data, one list per collection."""
+"""Rules that decide which copies are digitised. A rule set is plain data: a list per collection."""
 
 from __future__ import annotations
 

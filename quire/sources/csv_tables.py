@@ -105,7 +105,7 @@ def _typed(
     if keep_others:
         types |= {name: "string" for name in sources if name and name not in types}
     return raw.selectExpr(
-        *[f"try_cast({sources.get(n, 'NULL')} AS {kind}) AS {quoted(n)}" for n, kind in types.items()]
+        *[f"try_cast({sources.get(n, 'NULL')} AS {t}) AS {quoted(n)}" for n, t in types.items()]
     )
 
 
@@ -130,7 +130,7 @@ def write_collection_tables(
     if without:
         for (collection,) in df.select("collection").distinct().collect():
             layouts[tuple(without(collection))].append(collection)
-    tables = [df.where(F.col("collection").isin(names)).drop(*cut) for cut, names in layouts.items()]
+    tables = [df.where(df["collection"].isin(names)).drop(*cut) for cut, names in layouts.items()]
     for index, rows in enumerate(tables or [df]):
         if "position" in rows.columns:
             rows = rows.sortWithinPartitions("collection", "position")

@@ -35,8 +35,11 @@ def read_copy_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if Location(spark, path).holds_parquet():
+    source = Location(spark, path)
+    if source.holds_parquet():
         return spark.read.schema(schema).parquet(path)
+    if source.exists() and source.data_file() is None:
+        return spark.createDataFrame([], schema)
     from_folders = [field for field in schema if field.name not in ("line_no", "line")]
     text_schema = T.StructType([T.StructField("line", T.StringType()), *from_folders])
     text = spark.read.schema(text_schema).text(path, lineSep="\n")

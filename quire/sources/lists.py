@@ -49,6 +49,9 @@ def write_lists(project_list: DataFrame, folder: str) -> None:
         .partitionBy(_FOLDER_COLUMN)
         .parquet(folder)
     )
+    # A partitioned write of no rows leaves no file, and the columns would be lost.
+    if Location(project_list.sparkSession, folder).data_file() is None:
+        project_list.limit(0).write.mode("append").parquet(folder)
 
 
 def read_lists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

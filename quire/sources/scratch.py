@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.sources.files import Location
 
-# Staged tables are short-lived: make them quick to write, and splittable even if one task wrote all.
+# Staged tables are short-lived: make them quick to write, and splittable even as a single file.
 _STAGE_OPTIONS = {
     "parquet.block.size": 8 << 20,
     "parquet.enable.dictionary": False,

@@ -41,5 +41,6 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Make small data take the paths of large data: many ranges, and no automatic broadcast."""
-    with settings(spark, {MIN_RANGE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    changed = {MIN_RANGE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, changed):
         yield

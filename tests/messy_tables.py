@@ -16,12 +16,12 @@ IDS = [f"{number:08d}{'X' if number % 7 == 0 else number % 10}" for number in ra
 COLLECTIONS = ["böm", "böink", "ii", "iii", "iv", "iv", "schreibmeister", "a/b: c%"]
 DATES = [date(2023, month, 5) for month in (1, 2, 4, 5)]
 TEXTS = [
-    *("Chronik", "Bücher", "̈ first", "𝔄" * 160, "Teil : ", " : ", " outer spaces "),
+    *("Chronik", "Bu\u0308cher", "\u0308 first", "𝔄" * 160, "Teil : ", " : ", " outer spaces "),
     *('say "no"', "a,b", "back\\slash\\", "#hash", "two\nlines", "cr\r\nlf", "; x ;", "5 $a 6"),
 ]
 SHELFMARKS = [
-    *("Bö M 3", "Bö M 12", "Boe M 4", "Bö Ink 7", "Bö Ink 7 (Angeb. 1)", "Bö M 3 angeb. 2"),
-    *("II 5", "II 30,2", "II\t5", "II7", "III 100", "III 9", "III 30,13", "IIÍ 2"),
+    *("Bö M 3", "Bo\u0308 M 12", "Boe M 4", "Bö Ink 7", "Bö Ink 7 (Angeb. 1)", "Bö M 3 angeb. 2"),
+    *("II 5", "II 30,2", "II\t5", "II7", "III 100", "III 9", "III 30,13", "III\u0301 2"),
     *("IV", "IV 9", "IV 09", "IV 9a", "IV 9 b", "IV 9, 2", "IV 10", "IV 114, 13a", "iv 9", "12"),
     *("IV " + "9" * 45, "IV 9 ( ANGEB. 3)", " IV 9", "(angeb."),
 ]
@@ -30,10 +30,12 @@ EXTENT_PIECES = [
     *("S. 10-25", "S 30 - 8", "120 [i.e. 122] S.", "IV, das heißt", "[5]-[9]3", "1234567890 S."),
 ]
 NUMBERS = ["0", " 0", "0.0", "110", "45", "1.5", "-2", "1,5", "max 60", "3\n", "1e2"]
+UNREADABLE_YEARS = ["ca. 1700", "[]", "1700\n", "9" * 10]
+TYPED = {"int": [0, 1700, 1785, 1786], "double": [0.0, -1.0, 2.5, 30.0], "boolean": [True, False]}
 POOLS = {
-    "akz": ["L-1", "L-2", "L-12", "L-21", "l-1", "L -2", "L-", "L", "Ä-1", "Ä-1", " "],
+    "akz": ["L-1", "L-2", "L-12", "L-21", "l-1", "L -2", "L-", "L", "Ä-1", "A\u0308-1", " "],
     "bbg": ["Aal"] * 6 + ["Abvz"] * 4 + ["Hal", "Hfl", "Pa", "Aaqc", "Qd", "Oa", "Oal"],
-    "jahr": ["1700", "1785", "1786", "1830", "17XX", "[178x]", "ca. 1700", "[]", "1700\n", "9" * 10],
+    "jahr": ["1700", "1785", "1786", "1830", "17XX", "[178x]", *UNREADABLE_YEARS],
     "standort": ["DBSM/M", "DBSM/M", "DBSM/M", "DBSM/DA", "dbsm"],
     "ausleihcode": ["i", "i", "g", "e", "E", "ge"],
     "bibliothek": ["009030115", "009033645", "009033645", "0090336450"],
@@ -103,8 +105,7 @@ class MessyTables:
             return None
         if column in LINK_COLUMNS:
             return self.random.choice(["", "|", " , "]).join([self.value("idn"), self.value("idn")])
-        choices = {"int": [0, 1700, 1785, 1786], "double": [0.0, -1.0, 2.5, 30.0], "boolean": [True, False]}
-        return self.random.choice(choices[kind]) if kind in choices else self.value(column)
+        return self.random.choice(TYPED[kind]) if kind in TYPED else self.value(column)
 
     def row(self, name: str, **given) -> dict:
         columns = [(item.name, item.dataType.simpleString()) for item in TABLES[name]]
@@ -131,7 +132,8 @@ class MessyTables:
         fields = [field("003@", f"0{idn}"), *self.some_fields(TITLE_FIELDS)]
         for _ in range(self.random.randint(0, 3)):
             if self.chance(0.85):
-                fields.append(field("101@", self.random.choice("aaaab") + self.value("einrichtung")))
+                code = self.random.choice("aaaab")
+                fields.append(field("101@", code + self.value("einrichtung")))
             for suffix in self.random.sample(["/01", "/02", "/100", ""], self.random.randint(1, 3)):
                 fields += self.some_fields(COPY_FIELDS, suffix)
             if self.chance(0.04):
@@ -185,7 +187,8 @@ class MessyTables:
         order = [name for name, text in texts.items() for _ in text]
         self.random.shuffle(order)
         remaining = {name: iter(text) for name, text in texts.items()}
-        return self.numbered([{"collection": c, "line": next(remaining[c])} for c in order], "line_no")
+        rows = [{"collection": name, "line": next(remaining[name])} for name in order]
+        return self.numbered(rows, "line_no")
 
     def blocklist_lines(self) -> list[dict]:
         forms = ["{}", " {}\t\r", "{} # why", "# {}", "{} no mark", ""]

@@ -41,7 +41,8 @@ def test_subfield_cardinality(spark, data_dir):
 
 
 def test_holdings_counts(spark, data_dir):
-    statement = """SELECT collection, concat(year(snapshot_date), '-Q', quarter(snapshot_date)) AS q,
+    statement = """
+        SELECT collection, concat(year(snapshot_date), '-Q', quarter(snapshot_date)) AS q,
             count(*), count(DISTINCT idn), count(DISTINCT (idn, einrichtung, exemplar))
         FROM extract_rows GROUP BY CUBE (collection, q)"""
     estimated = history.approx_holdings_counts(spark, data_dir).collect()
@@ -64,7 +65,7 @@ def test_page_quantiles(spark, data_dir):
     statement = f"""SELECT collection, snapshot_date, list(normpages ORDER BY normpages)
         FROM extract_rows JOIN ({defining_sql("page_counts")}) USING (umfang)
         WHERE normpages > 0 GROUP BY ALL"""
-    groups = {(collection, day): pages for collection, day, pages in run_sql(data_dir, statement)[1]}
+    groups = {(name, day): pages for name, day, pages in run_sql(data_dir, statement)[1]}
     result = extents.approx_page_quantiles(spark, data_dir).collect()
     assert len(result) == 6 * len(groups)
     for collection, day, percent, count, pages in result:
@@ -85,9 +86,11 @@ def test_quantities_halve_the_error_of_the_median_on_held_out_rows(spark, data_r
 
 
 def test_held_out_books_in_need_of_restoration_score_higher(spark, data_root):
-    rows = estimates.predict_restoration_need(spark, f"{data_root}/sf0.1").where("split = 'test'").collect()
+    scored = estimates.predict_restoration_need(spark, f"{data_root}/sf0.1")
+    rows = scored.where("split = 'test'").collect()
     sound = sorted(row["score"] for row in rows if not row["needs_work"])
-    assert mean(bisect_left(sound, row["score"]) / len(sound) for row in rows if row["needs_work"]) > 0.82
+    damaged = [row["score"] for row in rows if row["needs_work"]]
+    assert mean(bisect_left(sound, score) / len(sound) for score in damaged) > 0.82
 
 
 @pytest.mark.parametrize(
@@ -100,7 +103,8 @@ def test_held_out_books_in_need_of_restoration_score_higher(spark, data_root):
 )
 def test_every_messy_row_gets_a_usable_prediction(spark, messy_dir, query, source, lowest, highest):
     rows = query(spark, messy_dir).collect()
-    assert_same_rows([row[:1] for row in rows], run_sql(messy_dir, f"SELECT row_no FROM {source}")[1])
+    _, row_numbers = run_sql(messy_dir, f"SELECT row_no FROM {source}")
+    assert_same_rows([row[:1] for row in rows], row_numbers)
     for row_no, split, known, predicted in rows:
         assert split == ("unknown" if known is None else "train" if row_no % 5 else "test")
         assert lowest <= predicted <= highest
@@ -110,12 +114,13 @@ def test_scores_depend_neither_on_held_out_labels_nor_on_impossible_measures(spa
     draw = random.Random(0)
     heights = [None, math.nan, math.inf, 0.0, -3.0]
     rows = [
-        {"row_no": n, "damage": damage, "restoration_hours": hours, "height_cm": draw.choice(heights)}
+        dict(row_no=n, damage=damage, restoration_hours=hours, height_cm=draw.choice(heights))
         for n in range(100)
         for damage, hours in [draw.choice([("torn", "2"), ("torn", "0"), (None, "0")])]
     ]
     inspected = table(spark, schemas.PROJECT_LIST, *rows)
-    relabelled = inspected.withColumn("restoration_hours", F.expr("if(row_no % 5 = 0, '9', restoration_hours)"))
+    other_hours = F.expr("if(row_no % 5 = 0, '9', restoration_hours)")
+    relabelled = inspected.withColumn("restoration_hours", other_hours)
 
     scores = books.score_restoration_need(inspected).select("row_no", "score")
 
@@ -136,7 +141,7 @@ def test_verdicts_on_reproductions(spark):
     shelved, titled = field("209A/01", "aIV 9, 2"), field("021A", "aDie Bücher der Natur")
     reproductions = {
         "names_our_copy": ("block", [online, field("209A/01", "aiv 9,2")]),
-        "our_edition_of_same_work": ("block", [online, ours, field("021A", "aBücher der Natur")]),
+        "our_edition_of_same_work": ("block", [online, ours, field("021A", "aBu\u0308cher Natur")]),
         "our_edition_under_other_title": ("check", [online, ours, field("021A", "aSammlung")]),
         "source_unknown": ("check", [online, titled]),
         "not_online": ("keep", [ours, titled, shelved]),
@@ -161,4 +166,5 @@ def test_verdicts_on_reproductions(spark):
 def test_misread_numerals(spark):
     statements = ["XII, 340 S.", "XII, 340 S.", "12 und 4 Bl.", "XII 340 S.", "", None]
     rows = table(spark, schemas.EXTRACT, *[{"umfang": statement} for statement in statements])
-    assert_same_rows(numeral_misreadings(rows), [("XII, 340 S.", 2, 340, 352), ("12 und 4 Bl.", 1, 1032, 32)])
+    expected = [("XII, 340 S.", 2, 340, 352), ("12 und 4 Bl.", 1, 1032, 32)]
+    assert_same_rows(numeral_misreadings(rows), expected)

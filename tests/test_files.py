@@ -35,7 +35,7 @@ def csv_rows(folder: Path) -> list[list[str]]:
 
 
 def test_csv_keeps_every_short_text_of_awkward_characters(spark, tmp_path):
-    letters = ["a", " ", '"', ",", "\\", "\n", "\r", "#", "\t", "﻿", "\x00"]
+    letters = ["a", " ", '"', ",", "\\", "\n", "\r", "#", "\t", "\ufeff", "\x00"]
     texts = ["".join(t) for size in (1, 2, 3) for t in itertools.product(letters, repeat=size)]
     rows = [(text, index, text) for index, text in enumerate(texts)]
     df = spark.createDataFrame(rows, "first string, n int, last string")
@@ -80,7 +80,7 @@ def test_any_text_can_name_a_collection(spark, tmp_path):
 
 
 def test_sheets_saved_by_a_spreadsheet_program(spark, tmp_path):
-    header = '﻿IDN,"Rest.-\nAufwand gesamt\n(in Std.)",Mat. no.,height_cm,AKZ\r\n'
+    header = '\ufeffIDN,"Rest.-\nAufwand gesamt\n(in Std.)",Mat. no.,height_cm,AKZ\r\n'
     (tmp_path / "böm.csv").write_bytes(f'{header}0012X,"1,5",7,tall,L-1\r\n'.encode())
     (tmp_path / "iv.csv.gz").write_bytes(gzip.compress(b"AKZ,IDN\nL-2,0034\n"))
 
@@ -97,7 +97,7 @@ def test_dump_files_keep_their_bytes_and_line_numbers(spark, tmp_path):
     first, second = [b"a\r", b"", b"\xff\x1e"], [b"x" * 5_000, b"last"]
     (tmp_path / "1.dat.gz").write_bytes(gzip.compress(b"\n".join(first) + b"\n"))
     (tmp_path / "2.dat.gz").write_bytes(gzip.compress(b"\n".join(second)))
-    read = [(number, bytes(line)) for number, line in lines.read_dump(spark, str(tmp_path)).collect()]
+    read = [(n, bytes(line)) for n, line in lines.read_dump(spark, str(tmp_path)).collect()]
     assert sorted(read) == list(enumerate(first + second, start=1))
 
 
@@ -151,7 +151,7 @@ def test_repeating_an_older_date_leaves_latest_alone(spark, tmp_path):
 
 def test_replacing_an_archived_date_with_fewer_or_no_rows(spark, tmp_path):
     days = [date(2023, month, 1) for month in (1, 2, 3)]
-    rows = [{"collection": c, "idn": "1", "snapshot_date": day} for day in days for c in ("ii", "iv")]
+    rows = [{"collection": c, "idn": "1", "snapshot_date": d} for d in days for c in ("ii", "iv")]
     archive = ExtractArchive(spark, str(tmp_path))
     archive.add(table(spark, schemas.EXTRACT_ROWS, *rows))
 
@@ -167,7 +167,7 @@ def test_replacing_an_archived_date_with_fewer_or_no_rows(spark, tmp_path):
 
 def test_the_latest_extract_of_very_many_collections(spark):
     rows = spark.range(300).selectExpr(
-        "string(id DIV 3) AS collection", "date_add(DATE '2023-01-01', int(id)) AS snapshot_date", "id"
+        "string(id DIV 3) AS collection", "date_from_unix_date(int(id)) AS snapshot_date", "id"
     )
     assert_same_rows(latest_extract(rows).select("id"), zip(range(2, 300, 3)))
 

@@ -68,7 +68,7 @@ def test_roman_values(spark):
 
 
 def test_shelf_order_of_known_shelfmarks(spark):
-    ordered = ["", "12", "II 5", "III 100", "IV", "IV 9", "IV 9 b", "IV 9, 2", "IV 9a", "IV 10", "iv 1"]
+    ordered = "|12|II 5|III 100|IV|IV 9|IV 9 b|IV 9, 2|IV 9a|IV 10|iv 1".split("|")
     keys = evaluate(spark, shelfmarks.shelf_key, ordered)
     assert keys == sorted(set(keys))
 
@@ -78,8 +78,9 @@ def test_shelf_key_orders_like_runs_of_text_and_numbers(spark):
         return [int(run) if i % 2 else run for i, run in enumerate(re.split("([0-9]+)", shelfmark))]
 
     draw = random.Random(0)
-    pieces = ["0", "00", "1", "9", "9" * 40, "a", " ", "!", "#", "\x00", "\x01", "ö", "٣", "𝔄", "\n"]
-    marks = sorted({"".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in range(900)}, key=runs)
+    pieces = ["00", "9" * 40, *"019a !#\x00\x01ö\u0663𝔄\n"]
+    drawn = ["".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in range(900)]
+    marks = sorted(drawn, key=runs)
     keys = evaluate(spark, shelfmarks.shelf_key, marks)
     for i in range(1, len(marks)):
         assert keys[i - 1] <= keys[i]
@@ -87,13 +88,14 @@ def test_shelf_key_orders_like_runs_of_text_and_numbers(spark):
 
 
 def test_years(spark):
-    both = {"17XX": 1700, None: 0, "": 0, "ca. 1700": None, "1700 ": None, "9" * 10: None, "[]": None}
+    unreadable = dict.fromkeys(["ca. 1700", "1700 ", "9" * 10, "[]"])
+    both = {"17XX": 1700, None: 0, "": 0, **unreadable}
     check(spark, numbers.normalize_year, {**both, "[178x]": None})
     check(spark, lambda year: numbers.normalize_year(year, lenient=True), {**both, "[178x]": 1780})
 
 
 def test_numbers_in_list_cells(spark):
-    expected = {" 0": 0, "0.0": 0, "-1.5": -1.5, "1,5": None, "max 60": None, "1e2": None, "3\n": None}
+    expected = {" 0": 0, "0.0": 0, "-1.5": -1.5, **dict.fromkeys(["1,5", "max 60", "1e2", "3\n"])}
     check(spark, numbers.cell_number, expected)
 
 
@@ -104,7 +106,7 @@ def test_amounts(spark):
 
 def test_nfc_agrees_with_python(spark):
     draw = random.Random(0)
-    letters = "aoAΩẠ̊̈́ͤ가𝔄 "
+    letters = "aoAΩÅ\u0308\u0301\u0323\u0364\u1100\u1161𝔄 "
     texts = ["".join(draw.choices(letters, k=4)) for _ in range(300)]
     check(spark, text.nfc, {None: None, **{t: unicodedata.normalize("NFC", t) for t in texts}})
 
@@ -123,7 +125,7 @@ def test_a_record_with_very_many_fields_is_valid(spark):
 
 
 def test_parsing_keeps_a_code_apart_from_a_leading_accent(spark):
-    fields = [field("021A", "äx", "d"), field("209A/100", "aBö M")]
+    fields = [field("021A", "a\u0308x", "d"), field("209A/100", "aBö M")]
     (parsed,) = evaluate(spark, dump_format.parse_fields, [dump_line(fields).decode()])
     assert [item.asDict(recursive=True) for item in parsed] == fields
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import defaultdict
 
@@ -33,6 +34,10 @@ def as_table(spark, edges):
     return stage(spark.createDataFrame(edges, "node string, target string"))
 
 
+def as_nodes(spark, nodes):
+    return stage(spark.createDataFrame(zip(nodes), "node string"))
+
+
 def nearest(edges, sources) -> dict[str, tuple[int, str]]:
     """Breadth-first search against the direction of the edges."""
     incoming = defaultdict(list)
@@ -49,7 +54,8 @@ def nearest(edges, sources) -> dict[str, tuple[int, str]]:
 
 
 def test_pointers_are_followed_through_long_chains_and_cycles(spark, passes):
-    parents = dict([*random_edges(120, 150), *chain("a", 1000), *chain("b", 64), ("b0064", "b0001")])
+    cycle = [*chain("b", 64), ("b0064", "b0001")]
+    parents = dict([*random_edges(120, 150), *chain("a", 1000), *cycle])
     parents["self"] = "self"
 
     def walk(node):
@@ -65,17 +71,30 @@ def test_pointers_are_followed_through_long_chains_and_cycles(spark, passes):
 
 
 def test_the_nearest_source_wins_and_then_the_least(spark, passes):
-    shortcut = [("a0100", "a0900"), ("fork", "a0000"), ("fork", "a0500"), ("tie", "y"), ("tie", "x")]
+    shortcut = [("a0100", "a0900"), ("fork", "a0000"), ("fork", "a0500")]
+    shortcut += [("tie", "y"), ("tie", "x")]
     edges = [*random_edges(60, 90), *chain("a", 1000), *shortcut, *shortcut]
     sources = ["a1000", "r1", "r2", "x", "y", "alone"]
 
-    result = graphs.nearest_source(
-        as_table(spark, edges), stage(spark.createDataFrame(zip(sources), "node string"))
-    )
+    result = graphs.nearest_source(as_table(spark, edges), as_nodes(spark, sources))
+
     assert_same_rows(result, [(node, *route) for node, route in nearest(edges, sources).items()])
     assert len(passes) < 20
 
 
+@pytest.mark.parametrize(("width", "depth"), [(2, 500), (10, 8)])
+def test_layers_in_which_every_node_is_a_fork(spark, passes, width, depth):
+    places = list(itertools.product(range(depth), range(width), range(width)))
+    edges = [(f"{layer + 1}.{one}", f"{layer}.{other}") for layer, one, other in places]
+    edges.append(("1.0", f"{depth}.0"))
+    sources = ["0.0", "0.1"]
+
+    result = graphs.nearest_source(as_table(spark, edges), as_nodes(spark, sources))
+
+    assert_same_rows(result, [(node, *route) for node, route in nearest(edges, sources).items()])
+    assert len(passes) < 30
+
+
 def test_components_of_chains_stars_and_random_edges(spark, passes):
     star = [(f"leaf{n}", "the hub") for n in range(500)]
     edges = [*random_edges(200, 150), *chain("a", 1000), *star, ("self", "self")]

@@ -51,7 +51,8 @@ def test_which_rows_are_to_be_digitised(spark):
 
 
 def test_merging_again_changes_nothing_and_unknown_columns_pass_through(spark):
-    listed = project_list(spark, {"idn": "1", "restoration_hours": "0.5"}, {"idn": "2", "titel": "Old"})
+    rows = {"idn": "1", "restoration_hours": "0.5"}, {"idn": "2", "titel": "Old"}
+    listed = project_list(spark, *rows)
     listed = listed.withColumns({"Mat.\nno.": F.lit("7"), "umfang": F.lit("typed by hand")})
     copies = extract(spark, {"idn": "1", "titel": "A : ", "umfang": "9 S."}, {"idn": "3"})
 
@@ -70,7 +71,8 @@ def test_merging_again_changes_nothing_and_unknown_columns_pass_through(spark):
 
 def test_rows_that_left_the_extract_can_keep_their_catalogue_columns(spark):
     listed = project_list(spark, {"idn": "1", "titel": "Old"}, {"idn": "2", "titel": "Old"})
-    merged = lists.reconcile(listed, extract(spark, {"idn": "1"}), lists.MergePolicy(keep_unmatched=True))
+    policy = lists.MergePolicy(keep_unmatched=True)
+    merged = lists.reconcile(listed, extract(spark, {"idn": "1"}), policy)
     assert_same_rows(merged.select("idn", "titel"), [("1", None), ("2", "Old")])
 
 
@@ -94,20 +96,25 @@ def test_migration_keeps_earlier_versions_and_places_the_year(spark, tmp_path):
     listed, copies = project_list(spark, {"idn": "1"}), extract(spark, {"idn": "1", "jahr": 1700})
     for minute in (30, 31):
         lists.migrate(listed, copies, str(tmp_path), datetime(2024, 4, 8, 9, minute))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["24-04-08-093000", "24-04-08-093100"]
+    assert {path.name for path in tmp_path.iterdir()} == {"24-04-08-093000", "24-04-08-093100"}
     assert pq.read_schema(next(tmp_path.rglob("*.parquet"))).names[14] == "jahr"
 
 
 def test_typos_are_found_among_the_many_copies_of_one_title(spark):
-    numbers = spark.range(20_000).selectExpr("id", "'iv' AS collection", "'1' AS idn", "md5(hex(id)) AS akz")
+    numbers = spark.range(20_000).selectExpr(
+        "id", "'iv' AS collection", "'1' AS idn", "md5(hex(id)) AS akz"
+    )
     listed = numbers.selectExpr(
         "id AS row_no", "collection", "idn", "substr(akz, 2) AS akz", "string(NULL) AS signatur"
     )
     proposals = propose_matches(listed, numbers.withColumn("signatur_a", F.lit("IV 1")))
-    assert_same_rows(proposals.groupBy("reason", F.expr("akz = md5(hex(row_no))")).count(), [("typo", True, 20_000)])
+    found = proposals.groupBy("reason", F.expr("akz = md5(hex(row_no))")).count()
+    assert_same_rows(found, [("typo", True, 20_000)])
 
 
-def test_a_stopped_replay_continues_after_the_last_finished_month(spark, messy_dir, tmp_path, monkeypatch):
+def test_a_stopped_replay_continues_after_the_last_finished_month(
+    spark, messy_dir, tmp_path, monkeypatch
+):
     written = []
 
     def stop_in_third_month(df, path):

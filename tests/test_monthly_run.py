@@ -10,7 +10,10 @@ import pytest
 
 from quire import cli, schemas
 from quire.plans import ingest, monthly
+from quire.plans.blocklist import parse_blocklist
+from quire.plans.exports import read_title_tables
 from quire.plans.store import merge_dump
+from quire.sources.lines import read_blocklist_lines, read_copy_lines
 from quire.sources.lists import read_lists
 from tests.support import assert_same_rows, dump_line, field, record, table
 
@@ -19,12 +22,14 @@ STAGES = ["prepare_subset", "export_collections", "build_extracts", "merge_lists
 
 def book(idn: str, shelfmark: str, place: str = "DBSM/M") -> dict:
     title = [field("002@", "0Aal"), field("021A", f"aBook {idn}"), field("101@", "a1")]
-    return record(idn, *title, field("209A/01", f"f{place}", f"a{shelfmark}"), field("209C/01", f"aL-{idn}"))
+    copy = [field("209A/01", f"f{place}", f"a{shelfmark}"), field("209C/01", f"aL-{idn}")]
+    return record(idn, *title, *copy)
 
 
 @pytest.fixture
 def paths(tmp_path) -> dict[str, str]:
-    books = [book("01", "IV 10"), book("02", "IV 9"), book("03", "Bö M 1"), book("04", "IV 1", "Depot")]
+    held = [book("01", "IV 10"), book("02", "IV 9"), book("03", "Bo\u0308 M 1")]
+    books = [*held, book("04", "IV 1", place="Depot")]
     # The last line is corrupted on purpose.
     dump = [*[dump_line(item["fields"]) for item in books], b"003@ \x1f0\xff\x1e"]
     (tmp_path / "dump.gz").write_bytes(gzip.compress(b"\n".join(dump)))
@@ -36,11 +41,13 @@ def paths(tmp_path) -> dict[str, str]:
 
 
 def test_the_command_line_writes_every_output(spark, paths, tmp_path):
-    cli.main(["monthly", *[f"--{name}={path}" for name, path in paths.items()], "--run-date=2024-04-08"])
+    options = [f"--{name}={path}" for name, path in paths.items()]
+    cli.main(["monthly", *options, "--run-date=2024-04-08"])
 
     output = tmp_path / "output"
+    latest = read_lists(spark, str(output / "lists/latest"))
     assert_same_rows(
-        read_lists(spark, str(output / "lists/latest")).select("gruppe", "position", "titel", "remark"),
+        latest.select("gruppe", "position", "titel", "remark"),
         [("Bö M", 1, "Book 03", None), ("IV", 1, "Book 02", None), ("IV", 2, "Book 01", "fragile")],
     )
     rejects = ingest.read_sorted_lines(spark, str(output / "dump"), ingest.REJECTS)
@@ -48,10 +55,31 @@ def test_the_command_line_writes_every_output(spark, paths, tmp_path):
     for folder in ("exports/titles", "extracts/24-04-08", "extracts/latest"):
         assert len(list((output / folder).glob("collection=*"))) == 6
     (copies,) = (output / "exports/copies/collection=böm").glob("*.txt")
-    assert copies.read_text() == "003@ $0 03\n101@ $a 1\n209A/01 $f DBSM/M $a Bö M 1\n209C/01 $a L-03\n\n"
+    expected = "003@ $0 03\n101@ $a 1\n209A/01 $f DBSM/M $a Bö M 1\n209C/01 $a L-03\n\n"
+    assert copies.read_text(encoding="utf-8") == expected
+
+
+def test_exports_and_sheets_of_a_run_lead_to_the_same_lists_again(spark, paths, tmp_path):
+    output = paths["output"]
+    first = monthly.run_month(spark, run_date=date(2024, 4, 8), **paths).drop("run_stamp")
+    to_sheets = ["sheets", f"--lists={output}/lists/latest", f"--output={tmp_path}/sheets"]
+    cli.main(to_sheets)
+
+    second = monthly.run_from_exports(
+        read_title_tables(spark, f"{output}/exports/titles"),
+        read_copy_lines(spark, f"{output}/exports/copies"),
+        parse_blocklist(read_blocklist_lines(spark, paths["blocklist"])),
+        read_lists(spark, f"{tmp_path}/sheets"),
+        output,
+        date(2024, 5, 6),
+    )
+
+    assert_same_rows(second, first)
+    with pytest.raises(SystemExit, match="edited sheets"):
+        cli.main(to_sheets)
 
 
-def test_only_unfinished_and_outdated_stages_are_redone(spark, paths, tmp_path, caplog, monkeypatch):
+def test_only_unfinished_or_outdated_stages_are_redone(spark, paths, tmp_path, caplog, monkeypatch):
     def run() -> tuple[list[str], set[str]]:
         caplog.clear()
         result = monthly.run_month(spark, run_date=date(2024, 4, 8), **paths)
@@ -95,5 +123,7 @@ def test_the_command_line_lists_and_runs_queries(spark, messy_dir, tmp_path, cap
     cli.main(["list"])
     assert "\nshelf_order: All shelfmarks" in capsys.readouterr().out
 
-    cli.main(["query", "dump_rejects", f"--data={messy_dir}", f"--output={tmp_path}", f"--save={tmp_path}/result"])
-    assert spark.read.parquet(f"{tmp_path}/result").count() == spark.read.parquet(f"{tmp_path}/rejects").count() > 0
+    options = [f"--data={messy_dir}", f"--output={tmp_path}", f"--save={tmp_path}/result"]
+    cli.main(["query", "dump_rejects", *options])
+    result, rejects = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("result", "rejects")]
+    assert result.count() == rejects.count() > 0

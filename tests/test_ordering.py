@@ -28,7 +28,7 @@ def partition_sizes(df) -> list[int]:
 def test_positions_count_the_earlier_rows_of_the_group(spark, groups):
     draw = random.Random(0)
     texts = [None, "", "hot", "hot", "hot", '"\\', "ö", *"abcdef"]
-    rows = [(draw.choice(groups), draw.choice(texts), draw.choice([None, 1, 1, 2])) for _ in range(600)]
+    rows = [tuple(map(draw.choice, (groups, texts, [None, 1, 1, 2]))) for _ in range(600)]
     df = spark.createDataFrame(rows, "g string, text string, n int")
 
     result = with_position(df, ["text", F.col("n") * 2], by=["g"]).collect()
@@ -43,7 +43,8 @@ def test_positions_count_the_earlier_rows_of_the_group(spark, groups):
 def test_identical_rows_are_dealt_over_many_tasks(spark):
     df = spark.range(9_000).select(F.when(F.col("id") % 3 == 0, "id").otherwise("hot").alias("key"))
     ranked = with_position(df, ["key"])
-    assert_same_rows(ranked.groupBy("key", "position").count(), [("hot", 1, 6_000), ("id", 6_001, 3_000)])
+    expected = [("hot", 1, 6_000), ("id", 6_001, 3_000)]
+    assert_same_rows(ranked.groupBy("key", "position").count(), expected)
     sizes = partition_sizes(ranked)
     assert max(sizes) < 2.5 * 9_000 / len(sizes)
     assert len(sizes) >= spark.sparkContext.defaultParallelism
@@ -83,4 +84,5 @@ def test_only_a_lopsided_scan_is_spread(spark):
     even = stage(spark.range(100 * cores, numPartitions=cores))
     assert spread(one_file, "id") is one_file
     assert spread(even, "id", min_task_rows=10) is even
-    assert len(partition_sizes(spread(one_file, "id", min_task_rows=10))) == (cores if cores > 2 else 1)
+    tasks = len(partition_sizes(spread(one_file, "id", min_task_rows=10)))
+    assert tasks == (cores if cores > 2 else 1)
