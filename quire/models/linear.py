@@ -39,7 +39,7 @@ def log_ratio(measure: Column, typical: float, spread: float) -> Column:
 
 
 class _Design:
-    """The rows with their ``label`` and their array of ``inputs``, and facts about the train rows.
+    """The rows with their ``label``, the terms of the model, and facts about the train rows.
 
     A missing number is 0 plus a flag, so numbers should be centred.
     """
@@ -58,17 +58,24 @@ class _Design:
         labels = train.agg(F.count("*"), F.min("label"), F.max("label"))
         self.size, self.low, self.high = labels.first()
 
-        known = F.lit(_frequent_categories(train)).cast("array<string>")
-        inputs = F.concat(
-            F.transform("numbers", lambda number: F.coalesce(number, F.lit(0.0))),
-            F.transform("numbers", lambda number: number.isNull().cast("double")),
-            F.transform(known, lambda value: F.array_contains("categories", value).cast("double")),
-        )
-        self.rows = staged.withColumn("inputs", inputs)
+        known = _frequent_categories(train)
+        vocabulary = F.lit(known).cast("array<string>")
+        codes = F.transform("categories", lambda value: F.array_position(vocabulary, value))
+        self.rows = staged.withColumn("codes", codes)
+        self.terms = [
+            *[f"nvl(numbers[{index}], 0D)" for index in range(len(numbers))],
+            *[f"double(numbers[{index}] IS NULL)" for index in range(len(numbers))],
+            *[f"double(array_contains(codes, {index + 1}L))" for index in range(len(known))],
+        ]
 
     def training_rows(self) -> DataFrame:
-        train = self.rows.where("split = 'train'")
-        return train.withColumn("features", array_to_vector(F.col("inputs")))
+        features = array_to_vector(F.expr(f"array({', '.join(self.terms)})"))
+        return self.rows.where("split = 'train'").withColumn("features", features)
+
+    def score(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+        weights = model.coefficients.toArray().tolist()
+        products = [f"{weight!r}D * {term}" for weight, term in zip(weights, self.terms)]
+        return F.expr(" + ".join(products)) + model.intercept
 
 
 def _frequent_categories(train: DataFrame) -> list[str]:
@@ -77,12 +84,6 @@ def _frequent_categories(train: DataFrame) -> list[str]:
     return [row["value"] for row in frequent.take(_CATEGORY_VALUES)]
 
 
-def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    weights = F.lit(model.coefficients.toArray().tolist())
-    terms = F.zip_with("inputs", weights, lambda value, weight: value * weight)
-    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
-
-
 def predict_quantity(
     rows: DataFrame, known: str, output: str, numbers: Features, categories: Features
 ) -> DataFrame:
@@ -99,7 +100,7 @@ def predict_quantity(
     learner = LinearRegression(solver="normal", regParam=penalty, weightCol="weight")
     weight = F.lit(1.0)
     for _ in range(1 + _REWEIGHTINGS):
-        score = _linear_score(learner.fit(design.training_rows().withColumn("weight", weight)))
+        score = design.score(learner.fit(design.training_rows().withColumn("weight", weight)))
         weight = _OUTLIER_ERROR / F.greatest(F.abs(F.col("label") - score), F.lit(_OUTLIER_ERROR))
     bounded = F.least(F.greatest(score, F.lit(design.low)), F.lit(design.high))
     return design.rows.select(*rows.columns, F.exp(bounded).alias(output))
@@ -114,5 +115,5 @@ def predict_probability(
         probability = F.lit(0.5 if design.low is None else design.low)
     else:
         learner = LogisticRegression(regParam=_PRIOR_ROWS / design.size, maxIter=25, tol=1e-4)
-        probability = 1 / (1 + F.exp(-_linear_score(learner.fit(design.training_rows()))))
+        probability = 1 / (1 + F.exp(-design.score(learner.fit(design.training_rows()))))
     return design.rows.select(*rows.columns, probability.alias(output))

@@ -28,7 +28,7 @@ from quire.sources.tables import read_table
 
 
 def _routed(spark: SparkSession, data_dir: str, tags: frozenset[str] = frozenset()) -> DataFrame:
-    records = read_table(spark, data_dir, "catalog_records")
+    records = inputs.records(spark, data_dir)
     return exports.route(exports.normalized(records, exports.routing_tags() | tags))
 
 
@@ -110,7 +110,7 @@ def adhoc_record_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each tag and subfield of the catalogue is used and repeated."""
-    return catalogue.subfield_usage(read_table(spark, data_dir, "catalog_records"))
+    return catalogue.subfield_usage(inputs.records(spark, data_dir))
 
 
 def former_shelfmarks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,7 @@ def dump_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def dump_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the dump adds to, withdraws from or changes in the stored catalogue."""
-    stored = read_table(spark, data_dir, "catalog_records")
-    return compare_with_dump(stored, inputs.dump(spark, data_dir))
+    return compare_with_dump(inputs.records(spark, data_dir), inputs.dump(spark, data_dir))
 
 
 def merge_dump_into_store(

@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.models import books
+from quire.operators.partitions import spread
 from quire.queries import inputs
 from quire.sources.tables import read_table
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, name), "row_no", min_task_rows=10_000)
+
+
 def estimate_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page counts from the conservators' measurements, also for extents that cannot be counted."""
-    project_list = read_table(spark, data_dir, "project_list")
+    project_list = _table(spark, data_dir, "project_list")
     return books.estimate_pages(project_list, inputs.latest(spark, data_dir))
 
 
 def predict_restoration_need(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score of the need for restoration, also for books without an estimate of hours."""
-    return books.score_restoration_need(read_table(spark, data_dir, "project_list"))
+    return books.score_restoration_need(_table(spark, data_dir, "project_list"))
 
 
 def estimate_copy_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed value for every book of the valuation sheet, learnt from the appraised ones."""
-    return books.estimate_values(read_table(spark, data_dir, "valuation_sheet"))
+    return books.estimate_values(_table(spark, data_dir, "valuation_sheet"))

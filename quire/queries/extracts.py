@@ -71,7 +71,7 @@ def subject_extract(
 
 def extract_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copies to digitise in all six collections, straight from the raw dump."""
-    lines = read_table(spark, data_dir, "dump_lines")
+    lines = inputs.dump(spark, data_dir)
     return extracts.extract_from_lines(lines, inputs.blocklist(spark, data_dir))
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.operators.partitions import spread
 from quire.plans.archive import latest_extract
 from quire.plans.blocklist import parse_blocklist
 from quire.sources.lines import read_dump
@@ -27,6 +28,11 @@ def dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dump(spark, table_path(data_dir, "dump_lines"))
 
 
+def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalogue, spread over all cores for jobs that go through every subfield."""
+    return spread(read_table(spark, data_dir, "catalog_records"), "idn")
+
+
 def blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocked ids."""
     return parse_blocklist(read_table(spark, data_dir, "blocklist_lines"))
