@@ -154,21 +154,22 @@ def with_institutions(fields: Column) -> Column:
     Title fields, whose tags start with 0, belong to none.
     """
 
-    def stamp(block: Column) -> Column:
+    def named(block: Column) -> Column:
         head = F.get(block["items"], 0)
         name = F.get(field_values(head, INSTITUTION_CODE, keep_blank=True), 0)
+        return block.withField("name", F.when(head["tag"] == INSTITUTION_TAG, name))
 
+    def stamped(block: Column) -> Column:
         def placed(field: Column, index: Column) -> Column:
-            is_holding = ~field["tag"].startswith("0") & (head["tag"] == INSTITUTION_TAG)
             return F.struct(
                 (block["start"] + index).alias("pos"),
                 field["tag"].alias("tag"),
                 field["occurrence"].alias("occurrence"),
-                F.when(is_holding, name).alias("institution"),
+                F.when(~field["tag"].startswith("0"), block["name"]).alias("institution"),
                 field["subfields"].alias("subfields"),
             )
 
         return F.transform(block["items"], placed)
 
     blocks = split_before(fields, lambda field, _: field["tag"] == INSTITUTION_TAG)
-    return F.flatten(F.transform(blocks, stamp))
+    return F.flatten(F.transform(F.transform(blocks, named), stamped))

@@ -11,8 +11,7 @@ from quire.functions.text import note_text
 from quire.operators.joins import lookup
 from quire.plans.lists import bootstrap, store_lists
 from quire.presets import DEFAULT_PROJECT, Project
-from quire.sources.scratch import store
-from quire.sources.snapshots import refuse_to_replace
+from quire.sources.outputs import protect_source, store
 
 # Each of these has a column of the same name plus "_note".
 ANNOTATED_COLUMNS = ("binding_type", "opening_angle", "supervised", "test_phase")
@@ -39,7 +38,7 @@ def promote_notes(
 
 def annotate(project_list: DataFrame, cell_notes: DataFrame, path: str) -> DataFrame:
     """Write the lists with their notes promoted as a new table, and return it as stored."""
-    refuse_to_replace(project_list, path)
+    protect_source(project_list, path)
     return store(promote_notes(project_list, cell_notes), path)
 
 
@@ -51,6 +50,6 @@ def onboard(
     project: Project = DEFAULT_PROJECT,
 ) -> DataFrame:
     """Take over the inspection lists: store them with their notes, then do the first merge."""
-    refuse_to_replace(inspected, f"{output}/first_lists")
+    protect_source(inspected, f"{output}/first_lists")
     annotated = annotate(inspected, cell_notes, f"{output}/annotated")
     return store_lists(bootstrap(annotated, extract, project), f"{output}/first_lists")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quire import schemas
 from quire.functions.logic import any_of
 from quire.operators.joins import lookup, matched
+from quire.sources.outputs import replacing
 from quire.sources.scratch import stage
 
 # Up to this many collections, their newest dates become a filter that the scan can apply.
@@ -69,16 +70,18 @@ class ExtractArchive:
 
     def add(self, extract_rows: DataFrame) -> None:
         """Store many dated extracts in one write; each replaces its date and collection."""
-        self._write(extract_rows, "dated", "dynamic", "snapshot_date", "collection")
+        folder = f"{self.root}/dated"
+        writer = replacing(extract_rows, folder).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("snapshot_date", "collection").parquet(folder)
 
     def replace_date(self, extract: DataFrame, day: date) -> None:
         """Make these rows, however few, the whole content of one date."""
         rows = extract.selectExpr(*schemas.EXTRACT.names)
-        self._write(rows, f"dated/snapshot_date={day.isoformat()}", "static", "collection")
+        self._write(rows, f"dated/snapshot_date={day.isoformat()}")
 
     def refresh_latest(self) -> None:
         """Rewrite the latest copy from the dated ones. Call it after adding or replacing dates."""
-        self._write(latest_extract(self.dated()), "latest", "static", "collection")
+        self._write(latest_extract(self.dated()), "latest")
 
     def dated(self) -> DataFrame:
         """All stored extracts."""
@@ -100,6 +103,6 @@ class ExtractArchive:
         latest = self.latest().groupBy(*key).agg(F.count("*").alias("latest_rows"))
         return lookup(dated, latest, key)
 
-    def _write(self, rows: DataFrame, folder: str, overwrite: str, *partitions: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(*partitions).parquet(f"{self.root}/{folder}")
+    def _write(self, rows: DataFrame, name: str) -> None:
+        folder = f"{self.root}/{name}"
+        replacing(rows, folder).partitionBy("collection").parquet(folder)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.dump_format import Mark, parse_fields, record_id, reject_reason
@@ -17,6 +17,7 @@ from quire.functions.records import with_institutions
 from quire.functions.text import nfc
 from quire.operators.columns import compute_once
 from quire.presets import HOLDING_MARKS
+from quire.sources.outputs import replacing
 
 SUBSET, RECORDS, REJECTS = "subset", "records", "rejects"
 _SORTED_LINES = "line_no bigint, idn string, reason string, line binary, destination string"
@@ -84,14 +85,13 @@ def sort_lines(lines: DataFrame, marks: Sequence[Mark] = HOLDING_MARKS) -> DataF
     )
 
 
-def _by_destination(rows: DataFrame) -> DataFrameWriter:
-    options = {"compression": "zstd", "partitionOverwriteMode": "static"}
-    return rows.write.mode("overwrite").options(**options).partitionBy("destination")
+def _write_by_destination(rows: DataFrame, folder: str) -> None:
+    replacing(rows, folder).parquet(folder, partitionBy="destination", compression="zstd")
 
 
 def write_subset(lines: DataFrame, folder: str, marks: Sequence[Mark] = HOLDING_MARKS) -> None:
     """Store the held lines and the rejects of a dump, replacing those of an earlier run."""
-    _by_destination(sort_lines(lines, marks)).parquet(folder)
+    _write_by_destination(sort_lines(lines, marks), folder)
 
 
 def read_sorted_lines(
@@ -125,7 +125,7 @@ def ingest(lines: DataFrame, folder: str) -> DataFrame:
             F.when(valid, RECORDS).otherwise(REJECTS).alias("destination"),
         )
     )
-    _by_destination(rows).parquet(folder)
+    _write_by_destination(rows, folder)
     stored = lines.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.where(F.col("destination") == RECORDS).select("line_no", "idn", "fields")
 

@@ -24,7 +24,8 @@ from quire.operators.ordering import with_position
 from quire.presets import DEFAULT_PROJECT, Project
 from quire.schemas import CATALOGUE_COLUMNS, LIST_KEY
 from quire.sources.lists import read_lists, write_lists
-from quire.sources.snapshots import LATEST, dated_folder, publish, refuse_to_replace, version_stamp
+from quire.sources.outputs import protect_source
+from quire.sources.snapshots import LATEST, dated_folder, publish, version_stamp
 
 RESTORE_MARK = "x"
 
@@ -166,7 +167,7 @@ def publish_lists(merged: DataFrame, source: DataFrame, root: str, run_date: dat
     ``source`` is the list that went into the merge. It must not lie in a folder being replaced.
     """
     dated = dated_folder(root, run_date)
-    refuse_to_replace(source, dated, f"{root}/{LATEST}")
+    protect_source(source, dated, f"{root}/{LATEST}")
     publish(merged, root, run_date, write_lists)
     return read_lists(merged.sparkSession, dated, merged.schema)
 
@@ -186,5 +187,5 @@ def migrate(
 ) -> DataFrame:
     """Refresh the lists, add the year, and save them as a new version beside earlier ones."""
     folder = f"{root}/{version_stamp(run_time)}"
-    refuse_to_replace(project_list, folder)
+    protect_source(project_list, folder)
     return store_lists(reconcile(project_list, extract, MIGRATION, project), folder)

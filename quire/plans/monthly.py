@@ -26,8 +26,8 @@ from quire.presets import DEFAULT_PROJECT, Project
 from quire.sources.files import Location
 from quire.sources.lines import read_blocklist_lines, read_dump, write_plain_records
 from quire.sources.lists import read_lists
-from quire.sources.scratch import store
-from quire.sources.snapshots import dated_folder, run_stamp
+from quire.sources.outputs import protect_inputs, store
+from quire.sources.snapshots import LATEST, dated_folder, run_stamp
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +51,8 @@ def run_month(
     subset_folder, records_folder = f"{output}/dump", f"{output}/exports/records"
     extract_folder = dated_folder(f"{output}/extracts", run_date)
     list_folder = dated_folder(f"{output}/lists", run_date)
+    given = [Location(spark, path).uri() for path in (dump, blocklist, lists)]
+    protect_inputs(spark, given, subset_folder, list_folder, f"{output}/lists/{LATEST}")
 
     def prepare_subset() -> None:
         ingest.write_subset(read_dump(spark, dump), subset_folder, project.holding_marks)

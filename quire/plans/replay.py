@@ -16,7 +16,8 @@ from quire.plans.lists import merged_columns
 from quire.presets import DEFAULT_PROJECT, Project
 from quire.schemas import CATALOGUE_COLUMNS, LIST_KEY
 from quire.sources.files import Location
-from quire.sources.scratch import stage, store
+from quire.sources.outputs import store
+from quire.sources.scratch import stage
 
 # The shelfmark comes first, because it decides between extract rows with the same key.
 _EXTRACT_COLUMNS = ("signatur_a", *[name for name in CATALOGUE_COLUMNS if name != "signatur_a"])

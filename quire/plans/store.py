@@ -10,6 +10,7 @@ from quire.functions.text import nfc
 from quire.operators.columns import compute_once
 from quire.operators.groups import last_per_key
 from quire.plans.ingest import rejected_lines, valid_lines, with_record_id
+from quire.sources.outputs import store
 from quire.sources.versions import VersionedTable
 
 
@@ -68,14 +69,14 @@ def compare_with_dump(stored: DataFrame, dump_lines: DataFrame) -> DataFrame:
     )
 
 
-def upsert_dump(store: DataFrame, dump_lines: DataFrame) -> DataFrame:
+def upsert_dump(stored: DataFrame, dump_lines: DataFrame) -> DataFrame:
     """The store after each id's last valid line has replaced its record or been inserted.
 
     ``outcome`` relates a record to the catalogue that the store began with, so merging the same
     dump again changes nothing. Lines cross the shuffle as text and are parsed after the join.
     """
     winners = last_per_key(with_record_id(valid_lines(dump_lines)), ["idn"], "line_no")
-    both = store.join(winners.withColumnRenamed("line_no", "new_line_no"), "idn", "full")
+    both = stored.join(winners.withColumnRenamed("line_no", "new_line_no"), "idn", "full")
     outcome = F.coalesce("outcome", F.lit("inserted"))
     replaces_original = F.isnotnull("line") & (outcome == "kept")
     return both.select(
@@ -92,7 +93,7 @@ def merge_dump(dump_lines: DataFrame, folder: str, initial: DataFrame) -> DataFr
     The first merge starts from the ``initial`` records. Malformed lines go to ``rejects``. Until
     a merge is complete, readers see the previous store.
     """
-    rejected_lines(dump_lines).write.mode("overwrite").parquet(f"{folder}/rejects")
+    store(rejected_lines(dump_lines), f"{folder}/rejects")
     table = VersionedTable(dump_lines.sparkSession, f"{folder}/records")
     start = initial.selectExpr("idn", "fields", "'kept' AS outcome", "bigint(NULL) AS line_no")
     table.write(upsert_dump(table.read(default=start), dump_lines))

@@ -10,7 +10,7 @@ from quire.plans import ingest
 from quire.plans.store import compare_with_dump, merge_dump
 from quire.queries import inputs
 from quire.reports.catalogue import subfield_cardinality
-from quire.sources.scratch import store
+from quire.sources.outputs import store
 from quire.sources.tables import read_table
 
 

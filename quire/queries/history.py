@@ -9,7 +9,7 @@ from quire.plans.archive import ExtractArchive, newest_dates
 from quire.queries import inputs
 from quire.reports import history
 from quire.reports.shelves import shelfmarks_in_order
-from quire.sources.scratch import store
+from quire.sources.outputs import store
 from quire.sources.tables import read_table
 
 

@@ -10,6 +10,7 @@ from quire.operators.partitions import spread
 from quire.plans.archive import latest_extract
 from quire.plans.blocklist import parse_blocklist
 from quire.sources.lines import read_dump
+from quire.sources.lists import read_lists
 from quire.sources.scratch import scratch_path
 from quire.sources.tables import read_table, table_path
 
@@ -38,6 +39,11 @@ def blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_blocklist(read_table(spark, data_dir, "blocklist_lines"))
 
 
+def project_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept lists, with any columns that people have added."""
+    return read_lists(spark, table_path(data_dir, "project_list"))
+
+
 def latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collection's newest stored extract."""
     return latest_extract(read_table(spark, data_dir, "extract_rows"))

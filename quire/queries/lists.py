@@ -15,7 +15,7 @@ from quire.sources.tables import read_table
 
 
 def _list_and_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "project_list"), inputs.latest(spark, data_dir)
+    return inputs.project_list(spark, data_dir), inputs.latest(spark, data_dir)
 
 
 def reconcile_list(
@@ -47,7 +47,7 @@ def migrate_list(
 def promote_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the lists with the comments on their cells moved into the note columns."""
     return annotations.annotate(
-        read_table(spark, data_dir, "project_list"),
+        inputs.project_list(spark, data_dir),
         read_table(spark, data_dir, "cell_notes"),
         f"{inputs.output_folder(spark, output)}/annotated",
     )
@@ -65,7 +65,7 @@ def replay_monthly_lists(
 ) -> DataFrame:
     """Catch the lists up over all stored months, and tell how each row fared."""
     final = replay_months(
-        read_table(spark, data_dir, "project_list"),
+        inputs.project_list(spark, data_dir),
         read_table(spark, data_dir, "extract_rows"),
         f"{inputs.output_folder(spark, output)}/replay",
     )
@@ -97,7 +97,7 @@ def list_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_cell_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list cells that the merge cannot use as they were meant."""
-    return list_reports.cell_problems(read_table(spark, data_dir, "project_list"))
+    return list_reports.cell_problems(inputs.project_list(spark, data_dir))
 
 
 def rematch_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:

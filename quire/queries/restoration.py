@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.queries import inputs
 from quire.reports import restoration
-from quire.sources.scratch import store
+from quire.sources.outputs import store
 from quire.sources.tables import read_table
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.plans.monthly import run_from_exports, run_month
 from quire.queries import inputs
-from quire.sources.tables import read_table, table_path
+from quire.sources.tables import table_path
 
 
 def monthly_run(
@@ -31,7 +31,7 @@ def extract_and_reconcile(
     """Turn the title and copy exports into six extracts and merge them into the lists."""
     return run_from_exports(
         *inputs.exports(spark, data_dir),
-        project_list=read_table(spark, data_dir, "project_list"),
+        project_list=inputs.project_list(spark, data_dir),
         output=inputs.output_folder(spark, output),
         run_date=run_date,
     )

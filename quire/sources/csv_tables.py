@@ -13,12 +13,13 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.operators.columns import quoted, union_by_name
 from quire.sources.files import Location
+from quire.sources.outputs import replacing
 
 _DIALECT = {
     "header": True,
@@ -38,14 +39,9 @@ _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
-def _writer(df: DataFrame, mode: str) -> DataFrameWriter:
-    options = {**_DIALECT, "emptyValue": "", "partitionOverwriteMode": "static"}
-    return df.write.mode(mode).options(**options)
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write one table, replacing an earlier one. An empty table still gets its header."""
-    _writer(df, "overwrite").csv(path)
+    replacing(df, path).csv(path, emptyValue="", **_DIALECT)
 
 
 def read_csv(
@@ -134,7 +130,8 @@ def write_collection_tables(
     for index, rows in enumerate(tables or [df]):
         if "position" in rows.columns:
             rows = rows.sortWithinPartitions("collection", "position")
-        _writer(rows, "append" if index else "overwrite").partitionBy("collection").csv(folder)
+        writer = rows.write.mode("append") if index else replacing(rows, folder)
+        writer.partitionBy("collection").csv(folder, emptyValue="", **_DIALECT)
 
     root = Location(df.sparkSession, folder)
     written = set(root.names())
@@ -163,7 +160,7 @@ def read_collection_tables(
     # Table folders with the same header share one scan.
     folders: dict[_Header, list[str]] = defaultdict(list)
     scans: list[tuple[DataFrame, _Header]] = []
-    for name in root.names():
+    for name in sorted(root.names()):
         table = root / name
         if name.startswith(_FOLDER_PREFIX):
             folders[_read_header(table)].append(table.path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
+
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._hadoop("fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
@@ -30,27 +34,28 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def _entries(self) -> Iterator:
         system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+        entries = system.listStatusIterator(path)
+        while entries.hasNext():
+            yield entries.next()
+
+    def names(self) -> Iterator[str]:
+        """The names in this folder, listed as they are needed; none if it does not exist."""
+        if self.exists():
+            yield from (entry.getPath().getName() for entry in self._entries())
 
     def matching(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        wanted = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        wanted = self._hadoop("fs.GlobFilter")(pattern)
         return sorted(entry.getPath().getName() for entry in system.listStatus(path, wanted))
 
     def data_file(self) -> Location | None:
         """This file, or any one file with content that Spark would read from this folder."""
-        system, path = self._resolve()
-        entries = system.listStatusIterator(path)
-        while entries.hasNext():
-            entry = entries.next()
+        for entry in self._entries():
             if entry.getPath().getName().startswith(("_", ".")):
                 continue
             found = Location(self.spark, entry.getPath().toString())
@@ -72,7 +77,7 @@ class Location:
     def head(self, size: int) -> bytes:
         """The first bytes of this file, decompressed if its name calls for it."""
         system, path = self._resolve()
-        codecs = self.spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codecs = self._hadoop("io.compress.CompressionCodecFactory")
         codec = codecs(system.getConf()).getCodec(path)
         stream = system.open(path) if codec is None else codec.createInputStream(system.open(path))
         try:

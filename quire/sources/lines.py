@@ -16,6 +16,7 @@ from quire.operators.joins import lookup
 from quire.operators.ordering import with_position
 from quire.operators.partitions import spread
 from quire.sources.files import Location
+from quire.sources.outputs import replacing
 from quire.sources.scratch import stage
 
 
@@ -73,20 +74,14 @@ def _number_lines(text: DataFrame) -> DataFrame:
 def write_dump(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column as gzip files, byte for byte, replacing earlier ones."""
     text = lines.select(F.col("line").cast("string"))
-    text.write.mode("overwrite").text(path, compression="gzip", lineSep="\n")
+    replacing(text, path).text(path, compression="gzip", lineSep="\n")
 
 
 def write_plain_records(records: DataFrame, folder: str) -> None:
     """Write each row's ``lines`` and a blank line into the text files of its ``collection``."""
     text = F.concat(F.array_join("lines", "\n"), F.lit("\n"))
-    (
-        records.where(F.size("lines") > 0)
-        .select("collection", text.alias("text"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("collection")
-        .text(folder, lineSep="\n")
-    )
+    texts = records.where(F.size("lines") > 0).select("collection", text.alias("text"))
+    replacing(texts, folder).partitionBy("collection").text(folder, lineSep="\n")
 
 
 def read_plain_records(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from quire import schemas
 from quire.sources.csv_tables import read_collection_tables, write_collection_tables
 from quire.sources.files import Location
+from quire.sources.outputs import replacing
 
 # The headers under which the sheets show these columns; the others go by their own names.
 SHEET_HEADERS = {
@@ -41,14 +42,9 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_lists(project_list: DataFrame, folder: str) -> None:
     """Write one Parquet table per collection, in the order of ``position``."""
-    (
-        project_list.withColumn(_FOLDER_COLUMN, F.col("collection"))
-        .sortWithinPartitions(_FOLDER_COLUMN, "position")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(_FOLDER_COLUMN)
-        .parquet(folder)
-    )
+    rows = project_list.withColumn(_FOLDER_COLUMN, F.col("collection"))
+    ordered = rows.sortWithinPartitions(_FOLDER_COLUMN, "position")
+    replacing(ordered, folder).partitionBy(_FOLDER_COLUMN).parquet(folder)
     # A partitioned write of no rows leaves no file, and the columns would be lost.
     if Location(project_list.sparkSession, folder).data_file() is None:
         project_list.limit(0).write.mode("append").parquet(folder)

@@ -42,12 +42,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table, replacing an earlier one, and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 

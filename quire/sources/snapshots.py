@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 
@@ -41,17 +40,3 @@ def publish(
     write(rows, dated_folder(root, run_date))
     if run_stamp(run_date) == max(Location(df.sparkSession, root).matching(_DATED_FOLDER)):
         write(rows, f"{root}/{LATEST}")
-
-
-def refuse_to_replace(source: DataFrame, *folders: str) -> None:
-    """Raise if writing to one of the folders would replace files that ``source`` reads."""
-    files = [_comparable(uri) for uri in source.inputFiles()]
-    for folder in folders:
-        prefix = _comparable(Location(source.sparkSession, folder).uri())
-        if any(file.startswith(prefix) for file in files):
-            raise ValueError(f"{folder} holds an input of this job and cannot also be its output")
-
-
-def _comparable(uri: str) -> str:
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"

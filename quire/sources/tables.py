@@ -18,11 +18,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 2_000
 ) -> DataFrame:
     """A table of the data folder as a stream of the files that it has and will get."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only in the form of a glob pattern.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

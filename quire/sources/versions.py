@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.sources.files import Location
+from quire.sources.outputs import replacing
 
 _MARKER = "_version-"
 
@@ -55,5 +56,5 @@ class VersionedTable:
         if version <= newest:
             raise ValueError(f"{self.folder} is already at version {newest}")
         slot = self._slot(index + 1)
-        df.write.mode("overwrite").parquet(slot.path)
+        replacing(df, slot.path).parquet(slot.path)
         (slot / f"{_MARKER}{version}").touch()

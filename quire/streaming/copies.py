@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quire.operators.columns import empty_to_null
 from quire.operators.joins import unmatched
 from quire.schemas import COPY_KEY, COPY_STATE, LIST_KEY
+from quire.sources.outputs import store
 from quire.sources.versions import VersionedTable
 from quire.streaming.batches import first_seen_now, merge_into, start, with_batch_time
 
@@ -80,7 +81,7 @@ def start_announcements(
 
     def announce(batch: DataFrame, batch_id: int) -> None:
         unlisted = unmatched(unmatched(batch, blocklist, ["idn"]), listed, LIST_KEY)
-        unlisted.write.mode("overwrite").parquet(f"{folder}/announced/batch={batch_id}")
+        store(unlisted, f"{folder}/announced/batch={batch_id}")
 
     return start(new_keys.writeStream.outputMode("update").foreachBatch(announce), folder, every)
 

@@ -71,6 +71,13 @@ def test_every_collection_gets_a_title_table_and_a_rerun_replaces_them(spark, tm
     assert {name for name, rows in tables.items() if "jahr" in rows[0]} == {"iv", "schreibmeister"}
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "iv.csv").write_text("edited by hand")
+    with pytest.raises(FileExistsError, match="iv.csv"):
+        csv_tables.write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "iv.csv").exists()
+
+
 def test_any_text_can_name_a_collection(spark, tmp_path):
     rows = [(name, "x") for name in ("", "01", "a/b=c%20", "{*}", "böm")]
     df = spark.createDataFrame(rows, "collection string, idn string")

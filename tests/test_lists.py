@@ -14,7 +14,7 @@ from quire.queries.definitions import defining_sql
 from quire.queries.lists import replay_monthly_lists
 from quire.reports.rematch import propose_matches
 from quire.sources.lists import read_lists
-from quire.sources.scratch import store
+from quire.sources.outputs import store
 from tests.support import assert_matches_sql, assert_same_rows, table
 
 

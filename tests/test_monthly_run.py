@@ -103,6 +103,12 @@ def test_only_unfinished_or_outdated_stages_are_redone(spark, paths, tmp_path, c
     assert run() == (STAGES[3:], {"01", "03", "09"})
 
 
+def test_a_dump_among_the_outputs_is_refused(spark, paths):
+    paths["dump"] = f"{paths['output']}/dump/full.gz"
+    with pytest.raises(ValueError, match="would be replaced"):
+        monthly.run_month(spark, run_date=date(2024, 4, 8), **paths)
+
+
 def test_merging_the_same_dump_twice_gives_the_same_store(spark, tmp_path):
     initial = table(spark, schemas.RECORDS, book("01", "IV 1"), book("02", "IV 2"))
     delivered = [book("02", "IV 20"), book("03", "IV 3"), book("02", "IV 21")]
