@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from quire.operators.ordering import MIN_RANGE_ROWS_SETTING
 from quire.session import build_session
 from tests.messy_tables import write_messy_tables
-from tests.support import settings
+from tests.support import AS_ON_A_CLUSTER, settings
 
 
 @pytest.fixture(scope="session")
@@ -40,7 +39,5 @@ def messy_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small data take the paths of large data: many ranges, and no automatic broadcast."""
-    changed = {MIN_RANGE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, changed):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

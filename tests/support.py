@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from quire.operators.ordering import MIN_RANGE_ROWS_SETTING
 from quire.schemas import TABLES
 
+# Small data then takes the paths of large data: many ranges, and no automatic broadcast.
+AS_ON_A_CLUSTER = {MIN_RANGE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def table(spark: SparkSession, schema: T.StructType, *rows: Mapping) -> DataFrame:
     """A DataFrame from rows that name only the columns they fill."""

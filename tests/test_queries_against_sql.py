@@ -1,20 +1,39 @@
-"""Every query with an exact result equals its SQL definition, run by DuckDB."""
+"""Every query with an exact result equals its SQL definition, run by DuckDB.
+
+On small data a query mostly waits for its many small jobs, so several run at the same time.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quire.queries.definitions import defined_queries, defining_sql
 from quire.queries.index import all_queries
-from tests.support import assert_matches_sql
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql
 
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_on_sample_data(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, defining_sql(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, messy_dir):
+    """The running comparisons of the selected tests."""
+    many_tasks = spark.newSession()
+    for key, value in AS_ON_A_CLUSTER.items():
+        many_tasks.conf.set(key, value)
+    setups = {"sample": (spark, f"{data_root}/sf0.01"), "messy": (many_tasks, messy_dir)}
+
+    def compare(data: str, name: str) -> None:
+        session, data_dir = setups[data]
+        assert_matches_sql(all_queries()[name](session, data_dir), data_dir, defining_sql(name))
+
+    selected = [item.callspec for item in request.session.items if item.module is request.module]
+    cases = [(test.params["data"], test.params["name"]) for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", defined_queries())
-def test_on_messy_data_spread_over_many_tasks(spark, messy_dir, as_on_a_cluster, name):
-    assert_matches_sql(all_queries()[name](spark, messy_dir), messy_dir, defining_sql(name))
+@pytest.mark.parametrize("data", ["sample", "messy"])
+def test_query_equals_its_sql(comparisons, data, name):
+    comparisons[data, name].result()
