@@ -92,7 +92,7 @@ def pivot_copies(lines: DataFrame, record: Sequence[str], order: str) -> DataFra
         for t, code, name in sources
     ]
     joined = [
-        f"if(array_contains(lines.tag, '{t}'), "
+        f"if(exists(lines, line -> line.tag = '{t}'), "
         f"btrim(array_join(lines.{name}, '{_SEPARATOR}'), '{_SEPARATOR}'), NULL) AS {name}"
         for t, _, name in sources
     ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire import schemas
-from quire.functions.numbers import normalize_year
+from quire.functions.numbers import UNKNOWN_YEAR, normalize_year
 from quire.functions.shelfmarks import shelf_key
 from quire.operators.columns import empty_to_null
 from quire.operators.joins import lookup
@@ -47,8 +47,10 @@ def candidates(
     lenient = F.col("collection").isin([c.key for c in collections if c.lenient_years])
     year = F.when(lenient, normalize_year("jahr", lenient=True)).otherwise(normalize_year("jahr"))
     flagged = lookup(copies, blocklist.selectExpr("idn", "true AS blocked"), ["idn"])
-    titled = lookup(flagged, titles.withColumn("has_title", F.lit(True)), TITLE_KEY)
-    return titled.withColumn("jahr", year)
+    dated = titles.withColumns({"jahr": year, "has_title": F.lit(True)})
+    return lookup(flagged, dated, TITLE_KEY).withColumn(
+        "jahr", F.when(F.col("has_title"), F.col("jahr")).otherwise(UNKNOWN_YEAR)
+    )
 
 
 def candidates_from_exports(
@@ -76,6 +78,12 @@ def in_shelf_order(extract: DataFrame) -> DataFrame:
     return ordered.selectExpr(*ORDERED_EXTRACT.names)
 
 
+def narrow_extract(extract: DataFrame, rules: RuleSet) -> DataFrame:
+    """The rows of an earlier extract that also pass other rules, which see ``''`` as null."""
+    tested = {rule.column for own_rules in rules.values() for rule in own_rules} - {"jahr"}
+    return in_shelf_order(apply_rules(empty_to_null(extract, tested), rules))
+
+
 def extract_from_exports(
     title_rows: DataFrame,
     copy_lines: DataFrame,

@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire import schemas
-from quire.operators.partitions import spread
 from quire.plans.archive import latest_extract
 from quire.queries import inputs
 from quire.reports import extents
 from quire.sources.tables import read_table
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(inputs.latest(spark, data_dir), *schemas.COPY_KEY, min_task_rows=20_000)
-
-
 def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page count of every extent statement."""
     return extents.with_pages(extents.distinct_extents(read_table(spark, data_dir, "extract_rows")))
@@ -41,7 +36,7 @@ def misread_numerals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extent_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of every whole book in the latest extracts, smallest first."""
-    return extents.books_by_size(_latest(spark, data_dir))
+    return extents.books_by_size(inputs.latest_spread(spark, data_dir))
 
 
 def unfiltered_extents(
@@ -64,12 +59,12 @@ def scan_batches(spark: SparkSession, data_dir: str, batch_pages: int = 10_000)
 
 def year_cutoff_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copies and pages that each possible cut-off year would admit."""
-    return extents.admitted_by_year(_latest(spark, data_dir))
+    return extents.admitted_by_year(inputs.latest_spread(spark, data_dir))
 
 
 def shared_shelfmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The physical volumes that hold several works, found by their shared shelfmark."""
-    return extents.shared_volumes(_latest(spark, data_dir))
+    return extents.shared_volumes(inputs.latest_spread(spark, data_dir))
 
 
 def approx_page_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

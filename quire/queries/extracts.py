@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quire import presets
-from quire.operators.columns import empty_to_null
 from quire.plans import copies, extracts, titles
 from quire.queries import inputs
 from quire.reports.shelves import short_list
@@ -86,8 +85,7 @@ def analysis_rule_extracts(
     spark: SparkSession, data_dir: str, rules: RuleSet = presets.ANALYSIS_RULES
 ) -> DataFrame:
     """The latest stored extracts without any linked or bound-with title."""
-    rows = empty_to_null(inputs.latest(spark, data_dir))
-    return extracts.in_shelf_order(extracts.apply_rules(rows, rules))
+    return extracts.narrow_extract(inputs.latest_spread(spark, data_dir), rules)
 
 
 def serials_short_extract(

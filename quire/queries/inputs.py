@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quire.operators.partitions import spread
 from quire.plans.archive import latest_extract
 from quire.plans.blocklist import parse_blocklist
+from quire.schemas import COPY_KEY
 from quire.sources.lines import read_dump
 from quire.sources.lists import read_lists
 from quire.sources.scratch import scratch_path
@@ -49,6 +50,11 @@ def latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_extract(read_table(spark, data_dir, "extract_rows"))
 
 
+def latest_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, spread over all cores for jobs that do much with each row before they shuffle."""
+    return spread(latest(spark, data_dir), *COPY_KEY, min_task_rows=20_000)
+
+
 def exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What an extract is built from: title rows, copy text and the blocked ids."""
     title_rows = read_table(spark, data_dir, "title_rows")

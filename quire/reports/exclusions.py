@@ -65,16 +65,13 @@ def funnel(candidates: DataFrame, rules: RuleSet) -> DataFrame:
 
 def compare_rules(candidates: DataFrame, current: RuleSet, proposed: RuleSet) -> DataFrame:
     """The copies that the proposed rules would have ``added`` or ``removed``, in one pass."""
-    shelfmark = null_if_empty("signatur_a")
+    sides = {"removed": current, "added": proposed}
+    admitted_by = names_where({side: covered_by(r) & passes(r) for side, r in sides.items()})
+    only_side = F.when(F.min("side") == F.max("side"), F.min("side"))
     return (
-        candidates.withColumn("now", covered_by(current) & passes(current))
-        .withColumn("then", covered_by(proposed) & passes(proposed))
-        .where("`now` OR `then`")
+        candidates.withColumn("side", F.explode(admitted_by))
         .groupBy("collection", *COPY_KEY)
-        .agg(
-            F.when(~F.bool_or("now"), "added").when(~F.bool_or("then"), "removed").alias("effect"),
-            F.min(shelfmark).alias("signatur_a"),
-        )
+        .agg(only_side.alias("effect"), F.min(null_if_empty("signatur_a")).alias("signatur_a"))
         .where(F.isnotnull("effect"))
     )
 

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM does not compile longer methods, and a large rule set can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every key they have seen, so their state belongs on disk, not on the heap.
