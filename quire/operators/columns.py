@@ -25,12 +25,6 @@ def empty_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFr
     )
 
 
-def project_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Keep the listed columns in the listed order, skipping those that the table lacks."""
-    present = set(df.columns)
-    return df.selectExpr(*[quoted(name) for name in columns if name in present])
-
-
 def move_columns(df: DataFrame, places: Mapping[str, int]) -> DataFrame:
     """Put columns at the given zero-based places; the others keep their order."""
     names = [name for name in df.columns if name not in places]

@@ -65,13 +65,21 @@ def read_csv(
 class _Header:
     """The headers of a table, which may hold line breaks, and the line end that follows them."""
 
-    names: tuple[str, ...] = ()
+    names: tuple[str, ...] = ("",)
     line_end: str = "\n"
 
+    def columns(self) -> list[str]:
+        """A column name for each header: itself, unless Spark could not tell it from another."""
+        columns, taken = [], {"", "collection"}
+        for index, text in enumerate(self.names):
+            columns.append(f"_c{index}" if text.lower() in taken else text)
+            taken.add(text.lower())
+        return columns
+
     def reader(self, spark: SparkSession, *more_columns: str) -> DataFrameReader:
-        """A reader that gives the cells as text in the columns ``_c0``, ``_c1`` and so on."""
-        cells = [f"_c{index}" for index in range(max(1, len(self.names)))]
-        reader = spark.read.schema(", ".join(f"{name} string" for name in (*cells, *more_columns)))
+        """A reader that gives all cells as text."""
+        fields = [T.StructField(name, T.StringType()) for name in (*self.columns(), *more_columns)]
+        reader = spark.read.schema(T.StructType(fields))
         return reader.options(**_DIALECT, multiLine=True, lineSep=self.line_end)
 
 
@@ -82,7 +90,7 @@ def _read_header(table: Location) -> _Header:
     found = _HEADER.match(file.head(_HEADER_BYTES).decode("utf-8-sig", errors="replace"))
     if found is None:
         raise ValueError(f"{file.path} does not start with a CSV header")
-    names = next(csv.reader(io.StringIO(found[1], newline="")), [])
+    names = next(csv.reader(io.StringIO(found[1], newline="")), [""])
     return _Header(tuple(names), found[2] or "\n")
 
 
@@ -93,13 +101,16 @@ def _typed(
     headers: Mapping[str, str],
     keep_others: bool,
 ) -> DataFrame:
-    own_names = {text: name for name, text in headers.items()}
-    sources = {own_names.get(text, text): f"_c{index}" for index, text in enumerate(header.names)}
+    """The text cells under their declared names and types. Of equal headers the first counts."""
+    declared = {text.lower(): n for n in schema.names for text in (n, headers.get(n, n))}
+    sources: dict[str, str] = {}
+    for text, column in zip(header.names, header.columns()):
+        sources.setdefault(declared.pop(text.lower(), column), quoted(column))
     if "collection" in raw.columns:
         sources["collection"] = "collection"
     types = {field.name: field.dataType.simpleString() for field in schema}
     if keep_others:
-        types |= {name: "string" for name in sources if name and name not in types}
+        types |= {name: "string" for name in sources if name not in types}
     return raw.selectExpr(
         *[f"try_cast({sources.get(n, 'NULL')} AS {t}) AS {quoted(n)}" for n, t in types.items()]
     )

@@ -99,6 +99,12 @@ def test_sheets_saved_by_a_spreadsheet_program(spark, tmp_path):
     )
 
 
+def test_blank_and_repeated_headers_lose_no_cell(spark, tmp_path):
+    (tmp_path / "ii.csv").write_bytes(b'Titel,,IDN,idn\r\n"two\r\nlines",b,01,d\r\n')
+    cells = read_lists(spark, str(tmp_path)).select("titel", "_c1", "idn", "_c3")
+    assert_same_rows(cells, [("two\r\nlines", "b", "01", "d")])
+
+
 def test_dump_files_keep_their_bytes_and_line_numbers(spark, tmp_path):
     # Made-up lines; one is deliberately not UTF-8.
     first, second = [b"a\r", b"", b"\xff\x1e"], [b"x" * 5_000, b"last"]
