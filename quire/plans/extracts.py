@@ -5,6 +5,7 @@ All collections run in one plan, with ``collection`` in every key.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
@@ -16,13 +17,20 @@ from pyspark.sql import types as T
 from quire import schemas
 from quire.functions.numbers import UNKNOWN_YEAR, normalize_year
 from quire.functions.shelfmarks import shelf_key
-from quire.operators.columns import empty_to_null
+from quire.operators.columns import empty_to_null, union_by_name
 from quire.operators.joins import lookup
 from quire.operators.ordering import with_position
 from quire.plans import exports, ingest
 from quire.plans.copies import copies_from_lines, copies_from_records
-from quire.plans.titles import TITLE_KEY, first_titles, fold_titles
-from quire.presets import COLLECTIONS, DEFAULT_PROJECT, PRODUCTION_RULES, Collection, Project
+from quire.plans.titles import TITLE_KEY, first_titles, flag_repeated_titles, fold_titles
+from quire.presets import (
+    COLLECTIONS,
+    DEFAULT_PROJECT,
+    NO_PARALLEL_EDITION,
+    PRODUCTION_RULES,
+    Collection,
+    Project,
+)
 from quire.rules import RuleSet, covered_by, passes
 from quire.sources.csv_tables import read_collection_tables, write_collection_tables
 from quire.sources.scratch import stage
@@ -53,6 +61,19 @@ def candidates(
     )
 
 
+def _titles_for(title_rows: DataFrame, rules: RuleSet) -> DataFrame:
+    """The title table, with repeated rows folded only in collections where the fold can matter."""
+    builders = defaultdict(list)
+    for collection, own_rules in rules.items():
+        on_folds = {rule for rule in own_rules if rule.column in ("f4243", "stuecktitel")}
+        build = flag_repeated_titles if on_folds == {NO_PARALLEL_EDITION} else fold_titles
+        builders[build].append(collection)
+    return union_by_name(
+        build(title_rows.where(F.col("collection").isin(collections)))
+        for build, collections in builders.items()
+    )
+
+
 def candidates_from_exports(
     title_rows: DataFrame,
     copy_lines: DataFrame,
@@ -61,9 +82,8 @@ def candidates_from_exports(
     collections: Sequence[Collection] = COLLECTIONS,
 ) -> DataFrame:
     """The candidates in title rows and copy text; only collections with rules are read."""
-    titles = fold_titles(title_rows.where(covered_by(rules)))
     copies = copies_from_lines(copy_lines.where(covered_by(rules)))
-    return candidates(titles, copies, blocklist, collections)
+    return candidates(_titles_for(title_rows, rules), copies, blocklist, collections)
 
 
 def apply_rules(rows: DataFrame, rules: RuleSet) -> DataFrame:

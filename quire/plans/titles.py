@@ -81,6 +81,23 @@ def fold_titles(title_rows: DataFrame) -> DataFrame:
     return _title_table(fold_rows(_with_display_title(title_rows), FOLDED_COLUMNS, _FROM_FIRST_ROW))
 
 
+def flag_repeated_titles(title_rows: DataFrame) -> DataFrame:
+    """The title table for rules that reject every parallel edition, and so every repeated title.
+
+    It equals ``fold_titles`` for titles with one row. A repeated title is not folded, however many
+    rows it has: it keeps the values of its first row, with the bare separator as its link.
+    """
+    head = F.struct(*FOLDED_COLUMNS, *_FROM_FIRST_ROW)
+    titles = (
+        _with_display_title(title_rows)
+        .groupBy(*TITLE_KEY)
+        .agg(F.min_by(head, "row_no").alias("head"), (F.count("*") > 1).alias("repeated"))
+        .select("*", "head.*")
+    )
+    link = F.when(F.col("repeated"), FOLD_SEPARATOR).otherwise(F.col("f4243"))
+    return _title_table(titles.withColumn("f4243", link))
+
+
 def first_titles(title_rows: DataFrame, order: str) -> DataFrame:
     """The title table of an export with whole titles, of which only the first delivery counts."""
     needed = [*TITLE_KEY, order, *FOLDED_COLUMNS, *_FROM_FIRST_ROW]

@@ -69,10 +69,8 @@ def replay_monthly_lists(
         read_table(spark, data_dir, "extract_rows"),
         f"{inputs.output_folder(spark, output)}/replay",
     )
-    return final.select(
-        *("collection", "row_no", "akz", "idn", "signatur", "signatur_a"),
-        *("digi", "added_on", "digi_changes"),
-    )
+    row = ["collection", "row_no", "akz", "idn", "signatur", "signatur_a"]
+    return final.select(*row, "digi", "added_on", "digi_changes")
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from quire.plans import extracts, ingest
-from quire.queries import catalogue, extents, inputs
+from quire.queries import audits, catalogue, extents, inputs
 from quire.queries.extracts import build_copies
 from tests.support import executed_plan, settings
 
@@ -45,6 +45,12 @@ def test_the_context_of_copy_lines_needs_no_window_over_a_collection(
     assert plan.count("Exchange") == 2
 
 
+def test_titles_that_the_rules_reject_for_their_repeats_are_not_folded(spark, data_dir):
+    plan = executed_plan(audits.exclusion_reasons(spark, data_dir))
+    assert "collect_list(struct(line_no" in plan
+    assert "collect_list(struct(row_no" not in plan
+
+
 def test_field_usage_shuffles_only_its_totals(spark, data_dir):
     plan = executed_plan(catalogue.field_usage(spark, data_dir))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["tag"]
