@@ -17,6 +17,7 @@ from quire.sources.scratch import stage
 
 # Jumps per pass. They share one shuffle of the table of paths and multiply its reach by four.
 _JUMPS = 3
+# A search that needs more passes than this doubles its stride, within a budget of rows per edge.
 _SHALLOW_PASSES = 4
 _STRIDES_PER_EDGE = 8
 

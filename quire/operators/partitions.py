@@ -19,8 +19,9 @@ def spread(stored: DataFrame, *keys: str, min_task_rows: int = MIN_TASK_ROWS) ->
     cores = stored.sparkSession.sparkContext.defaultParallelism
     if len(stored.inputFiles()) >= _FILES_PER_CORE * cores:
         return stored
-    sizes = [rows for _, rows in stored.groupBy(F.spark_partition_id()).count().collect()]
-    tasks = min(cores, sum(sizes) // min_task_rows)
-    if tasks < 2 or max(sizes) <= 2 * sum(sizes) / tasks:
+    sizes = stored.groupBy(F.spark_partition_id()).count()
+    rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    tasks = min(cores, (rows or 0) // min_task_rows)
+    if tasks < 2 or largest <= 2 * rows / tasks:
         return stored
     return stored.repartition(tasks, *keys)

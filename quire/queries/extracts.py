@@ -47,10 +47,9 @@ def year_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(
-    spark: SparkSession, data_dir: str, rules: RuleSet, output: str | None, run_date: date
+    spark: SparkSession, data_dir: str, rules: RuleSet, root: str, run_date: date
 ) -> DataFrame:
     extract = extracts.extract_from_exports(*inputs.exports(spark, data_dir), rules)
-    root = f"{inputs.output_folder(spark, output)}/extracts"
     return extracts.publish_extract(extract, root, run_date, rules)
 
 
@@ -58,14 +57,16 @@ def collection_extract(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = inputs.RUN_DATE
 ) -> DataFrame:
     """Publish the copies to digitise in the five shelfmark collections, in shelf order."""
-    return _published(spark, data_dir, presets.SHELFMARK_RULES, output, run_date)
+    root = f"{inputs.output_folder(spark, output)}/shelfmark_extracts"
+    return _published(spark, data_dir, presets.SHELFMARK_RULES, root, run_date)
 
 
 def subject_extract(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = inputs.RUN_DATE
 ) -> DataFrame:
     """Publish the writing-master books to digitise, which are chosen by subject and year."""
-    return _published(spark, data_dir, presets.SUBJECT_RULES, output, run_date)
+    root = f"{inputs.output_folder(spark, output)}/subject_extracts"
+    return _published(spark, data_dir, presets.SUBJECT_RULES, root, run_date)
 
 
 def extract_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,12 @@ def test_identical_rows_are_dealt_over_many_tasks(spark):
     assert len(sizes) >= spark.sparkContext.defaultParallelism
 
 
+def test_recomputing_sends_every_tied_row_to_the_same_task(spark):
+    ranked = with_position(spark.range(2_000).withColumn("key", F.rand() < 0.5), ["key"])
+    once, again = [ranked.withColumn("task", F.spark_partition_id()) for _ in range(2)]
+    assert_same_rows(once, again)
+
+
 def test_totals_sum_the_earlier_rows_of_the_group(spark):
     rows = [(n % 3, n, None if n < 60 or n % 7 == 0 else n) for n in range(300)]
     df = spark.createDataFrame(rows, "g int, n int, amount long")
