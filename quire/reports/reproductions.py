@@ -25,15 +25,23 @@ _WORD = r"[\p{L}\p{N}]+"
 
 def _profiles(records: DataFrame, marks: Sequence[Mark]) -> DataFrame:
     """What each record tells about the copy behind it, and the reproductions it links to."""
-    held = [mark.as_field_test() for mark in marks] + [subfield_equals("247C", "9", PARENT_LIBRARY)]
-    return records.select(
+    in_museum = any_of(mark.as_field_test().on_record() for mark in marks)
+    described = records.select(
         "idn",
         IS_ONLINE.on_record().alias("is_online"),
-        any_of(test.on_record() for test in held).alias("is_ours"),
+        in_museum.alias("in_museum"),
         first_value("021A", "a").alias("title"),
+        values("247C", "9").alias("libraries"),
         values(["209A", "209C"], "a").alias("copy_marks"),
         F.array_distinct(values(REPRODUCTION, TARGET)).alias("reproductions"),
     )
+    # As in the copy rules, a copy that names no library is one of ours.
+    held_by = (
+        F.when(F.col("in_museum") | F.array_contains("libraries", PARENT_LIBRARY), "us")
+        .when(F.size("libraries") > 0, "others")
+        .when(F.size("copy_marks") > 0, "us")
+    )
+    return described.withColumn("held_by", held_by).drop("libraries")
 
 
 def _by_copy_mark(profiles: DataFrame, *kept: Column | str) -> DataFrame:
@@ -59,16 +67,12 @@ def _evidence(records: DataFrame, marks: Sequence[Mark]) -> DataFrame:
         ["reproduction_idn", "mark"],
     )
     pairs = lookup(
-        links.selectExpr(*_LINK, "is_ours AS title_is_ours", "title AS own_title"),
-        targets.select("reproduction_idn", "is_online", "is_ours", "title"),
+        links.selectExpr(*_LINK, "in_museum AS title_is_ours", "title AS own_title"),
+        targets.select("reproduction_idn", "is_online", "held_by", "title"),
         ["reproduction_idn"],
     )
-    compared = (
-        pairs.withColumnRenamed("is_ours", "reproduction_is_ours")
-        .withColumn("title_similarity", _word_overlap("own_title", "title"))
-        .drop("own_title", "title")
-    )
-    return mark_matches(compared, named, _LINK, "names_our_copy")
+    compared = pairs.withColumn("title_similarity", _word_overlap("own_title", "title"))
+    return mark_matches(compared.drop("own_title", "title"), named, _LINK, "names_our_copy")
 
 
 def judge_reproductions(
@@ -77,11 +81,11 @@ def judge_reproductions(
     """One row per title and linked reproduction: the evidence, a ``verdict`` and its ``reason``.
 
     The verdict is ``block`` for an online reproduction that bears one of our copy's shelfmarks or
-    accession numbers, or that we hold under a like title. It is ``keep`` if the title is not ours
-    or the reproduction is not online. Everything else is ``check``, because blocking a title by
-    mistake means that the book is never scanned.
+    accession numbers, or that we hold under a like title. It is ``keep`` if the title is not ours,
+    or the reproduction is not online or another library's. Everything else is ``check``, because
+    blocking a title by mistake means that the book is never scanned.
     """
-    ours, alike = F.col("reproduction_is_ours"), F.col("title_similarity") >= SAME_WORK
+    ours, alike = F.col("held_by") == "us", F.col("title_similarity") >= SAME_WORK
     findings = [
         (~F.col("title_is_ours"), "keep", "title_not_ours"),
         (F.expr("idn = reproduction_idn"), "check", "self_link"),
@@ -90,6 +94,7 @@ def judge_reproductions(
         (F.col("names_our_copy"), "block", "names_our_copy"),
         (ours & alike, "block", "our_edition_of_same_work"),
         (ours, "check", "our_edition_under_other_title"),
+        (~ours, "keep", "held_by_others"),
         (F.lit(True), "check", "source_unknown"),
     ]
     first = F.coalesce(*[F.when(holds, F.lit(finding)) for holds, *finding in findings])

@@ -143,6 +143,7 @@ def test_verdicts_on_reproductions(spark):
         "names_our_copy": ("block", [online, field("209A/01", "aiv 9,2")]),
         "our_edition_of_same_work": ("block", [online, ours, field("021A", "aBu\u0308cher Natur")]),
         "our_edition_under_other_title": ("check", [online, ours, field("021A", "aSammlung")]),
+        "held_by_others": ("keep", [online, titled, field("247C/01", "9111111111")]),
         "source_unknown": ("check", [online, titled]),
         "not_online": ("keep", [ours, titled, shelved]),
     }
