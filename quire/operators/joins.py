@@ -6,7 +6,7 @@ adaptive execution splits oversized partitions, which it can do on two condition
 * Both sides come straight from a shuffle. Null-safe keys ensure this, even for a side that was
   just grouped by the same columns.
 * The hot side is the left one, or the join is an inner join. Outer joins whose two sides can both
-  be hot are therefore built from an inner join and anti-joins.
+  be hot are therefore built from an inner join and anti-joins, and read their inputs repeatedly.
 """
 
 from __future__ import annotations

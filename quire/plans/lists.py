@@ -45,6 +45,11 @@ class MergePolicy:
     keep_unmatched: bool = False
     added_columns: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def extract_columns(self) -> tuple[str, ...]:
+        """All columns that the merge takes from the extract."""
+        return (*CATALOGUE_COLUMNS, *self.added_columns)
+
 
 MONTHLY_MERGE = MergePolicy()
 MIGRATION = MergePolicy(fill_keys=False, trim_titles=False, added_columns={"jahr": 14})
@@ -96,7 +101,7 @@ def merged_columns(
 ) -> dict[str, Column]:
     """The columns that a merge rewrites, as expressions over a row of ``match_lists``."""
     in_extract = F.isnotnull("extract")
-    fresh = {c: F.col(f"extract.{c}") for c in (*CATALOGUE_COLUMNS, *policy.added_columns)}
+    fresh = {c: F.col(f"extract.{c}") for c in policy.extract_columns}
     if policy.trim_titles:
         for name in ("titel", "stuecktitel"):
             fresh[name] = null_if_empty(strip_dangling_separator(fresh[name]))
@@ -130,7 +135,7 @@ def reconcile(
     project: Project = DEFAULT_PROJECT,
 ) -> DataFrame:
     """Add new copies to the lists, refresh the catalogue columns and recompute the flags."""
-    pairs = match_lists(project_list, extract, [*CATALOGUE_COLUMNS, *policy.added_columns])
+    pairs = match_lists(project_list, extract, policy.extract_columns)
     merged = pairs.withColumns(merged_columns(policy, project)).drop("listed", "extract")
     return in_list_order(move_columns(merged, policy.added_columns))
 

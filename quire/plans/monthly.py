@@ -23,10 +23,12 @@ from quire.plans import exports, extracts, ingest
 from quire.plans.blocklist import parse_blocklist
 from quire.plans.lists import MONTHLY_MERGE, MergePolicy, publish_lists, reconcile
 from quire.presets import DEFAULT_PROJECT, Project
+from quire.schemas import LIST_KEY
 from quire.sources.files import Location
 from quire.sources.lines import read_blocklist_lines, read_dump, write_plain_records
 from quire.sources.lists import read_lists
 from quire.sources.outputs import protect_inputs, store
+from quire.sources.scratch import stage
 from quire.sources.snapshots import LATEST, dated_folder, run_stamp
 
 logger = logging.getLogger(__name__)
@@ -71,9 +73,8 @@ def run_month(
         extracts.publish_extract(extract, f"{output}/extracts", run_date, project.rules)
 
     def merge_lists() -> None:
-        source = read_lists(spark, lists)
-        merged = reconcile(source, extracts.read_extract(spark, extract_folder), policy, project)
-        publish_lists(merged, source, f"{output}/lists", run_date)
+        extract = extracts.read_extract(spark, extract_folder)
+        _merge_and_publish(read_lists(spark, lists), extract, output, run_date, project, policy)
 
     state = __version__
     for work, first_output, inputs in (
@@ -123,5 +124,18 @@ def run_from_exports(
         title_rows, copy_lines, blocklist, project.rules, project.collections
     )
     stored = extracts.publish_extract(extract, f"{output}/extracts", run_date, project.rules)
-    merged = reconcile(project_list, stored, policy, project)
+    return _merge_and_publish(project_list, stored, output, run_date, project, policy)
+
+
+def _merge_and_publish(
+    project_list: DataFrame,
+    extract: DataFrame,
+    output: str,
+    run_date: date,
+    project: Project,
+    policy: MergePolicy,
+) -> DataFrame:
+    # The merge reads the extract more than once, and a published one is CSV, which is slow to read.
+    copies = stage(extract.select(*LIST_KEY, *policy.extract_columns))
+    merged = reconcile(project_list, copies, policy, project)
     return publish_lists(merged, project_list, f"{output}/lists", run_date)

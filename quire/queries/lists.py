@@ -85,7 +85,8 @@ def reconcile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books and pages to scan after the monthly merge, per collection and opening angle."""
-    return list_reports.workload(*_list_and_extract(spark, data_dir))
+    extract = inputs.latest_spread(spark, data_dir)
+    return list_reports.workload(inputs.project_list(spark, data_dir), extract)
 
 
 def list_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

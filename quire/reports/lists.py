@@ -15,6 +15,7 @@ from quire.operators.columns import empty_to_null, move_columns
 from quire.operators.joins import full_lookup, lookup
 from quire.plans import lists
 from quire.schemas import LIST_KEY
+from quire.sources.scratch import stage
 
 # A title id: eight or nine digits and a check digit.
 _IDN = r"\A[0-9]{8,9}[0-9X]\z"
@@ -141,7 +142,7 @@ def merge_preview(project_list: DataFrame, extract: DataFrame) -> DataFrame:
 
 def workload(project_list: DataFrame, extract: DataFrame) -> DataFrame:
     """The books and pages to scan after a merge, per collection and opening angle."""
-    per_key = (
+    per_key = stage(
         empty_to_null(extract, LIST_KEY)
         .withColumn("normpages", page_count(F.col("umfang")))
         .groupBy(*LIST_KEY)

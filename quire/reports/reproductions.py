@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.dump_format import Mark
 from quire.functions.logic import any_of
-from quire.functions.records import first_value, subfield_equals, values
+from quire.functions.records import first_value, values
 from quire.functions.text import match_key, nfc
 from quire.operators.joins import lookup, mark_matches, matched
 from quire.presets import HOLDING_MARKS, PARENT_LIBRARY
