@@ -90,6 +90,15 @@ class Location:
         system, path = self._resolve()
         system.create(path).close()
 
+    def create(self, content: bytes) -> None:
+        """Write a small file, which must be new."""
+        system, path = self._resolve()
+        stream = system.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         system, path = self._resolve()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ _STAGE_OPTIONS = {
     "parquet.column.statistics.enabled": False,
     "parquet.size.statistics.enabled": False,
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -42,14 +45,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def stage(
+    df: DataFrame, partition_by: str | None = None, options: Mapping[str, object] | None = None
+) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Unlike a checkpoint, a staged table can be read column by column, and Spark knows its true
-    size when it decides whether a join may broadcast it.
+    size when it decides whether a join may broadcast it. ``options`` go to the Parquet writer.
     """
     path = scratch_path(df.sparkSession, "stage")
-    df.write.options(**_STAGE_OPTIONS).parquet(path, partitionBy=partition_by)
+    with _releasing_shuffles(df.sparkSession):
+        writer = df.write.options(**{**_STAGE_OPTIONS, **(options or {})})
+        writer.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
