@@ -60,3 +60,8 @@ def tally_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.nda
 def list_array(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Ragged values as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return np.exp(-np.logaddexp(0, -values))

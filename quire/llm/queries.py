@@ -2,26 +2,106 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.corpus import read_corpus_table
+from quire.llm.corpus import in_fold, read_corpus_table
+from quire.llm.decontamination import find_contamination
 from quire.llm.exact_dedup import exact_duplicate_groups
+from quire.llm.katz import fit_katz, score_documents
 from quire.llm.licenses import scan_licenses
 from quire.llm.line_dedup import remove_duplicate_lines
+from quire.llm.packing import VectorBestFit, pack_pieces
+from quire.llm.quality import fit_quality, score_quality
 from quire.llm.simhash import near_duplicate_groups
+from quire.llm.site_templates import extract_main_text
+from quire.llm.token_blocks import encode_corpus
+from quire.llm.tokens import token_pieces
+from quire.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
+SEQUENCE_TOKENS = 2048
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 0
+
+# What ``exact_dedup`` returns, stated in DuckDB SQL.
+EXACT_DEDUP_SQL = """
+WITH normalised AS (
+    SELECT doc_id, translate(coalesce(text, ''),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    doc_id = max(doc_id) OVER same AS kept, sha256(text) AS text_sha256
+FROM normalised
+WINDOW same AS (PARTITION BY text)
+"""
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _label_is_held_out() -> Column:
+    return in_fold(0, 5)
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~_label_is_held_out())
+
+
+def _verdicts(scored: DataFrame, threshold: float, *more: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _label_is_held_out().alias("held_out"), "score", predicted, *more)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from a folder's labels, without the fifth that is held out."""
+    return fit_toxicity(_texts(spark, data_dir), _training_labels(spark, data_dir))
+
+
+def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes, with a checksum in place of its ids."""
+    file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = token_pieces(documents, str(file), SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(digests, VectorBestFit(max_tokens=SEQUENCE_TOKENS))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it contains, even in a different order."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(_texts(spark, data_dir), benchmark)
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "template_subtrees")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the least id among its near duplicates."""
     groups = near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the labelled examples that are most like it."""
+    scored = score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir))
+    return _verdicts(scored, TOXIC_FROM, "evidence")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, packed into sequences of at most 2,048 tokens."""
+    return packing_layout(_texts(spark, data_dir))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one, exactly or nearly."""
     return remove_duplicate_lines(_texts(spark, data_dir))
@@ -32,6 +112,28 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(_texts(spark, data_dir)).select("doc_id", "license", "dice", "matches")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good prose, learnt without any example of a bad one."""
+    texts, trusted = _texts(spark, data_dir), _training_labels(spark, data_dir).where("quality = 1")
+    return _verdicts(score_quality(texts, fit_quality(texts, trusted)), GOOD_FROM)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a bigram model of six sevenths of the corpus."""
+    held_out = in_fold(2, 7)
+    corpus = encode_corpus(_texts(spark, data_dir), training=~held_out)
+    model = fit_katz(corpus, order=2)
+    return score_documents(corpus, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.estimator.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all those with the same text."""
     return exact_duplicate_groups(_texts(spark, data_dir)).drop("recipe")

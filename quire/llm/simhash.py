@@ -47,15 +47,15 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
     return [np.fromiter(map(_fingerprint, words, repeat(shingle_words)), np.int64)]
 
 
-def with_fingerprint(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Add the SimHash of ``text`` as the signed 64-bit ``fingerprint``.
+def fingerprinted(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """Replace ``text`` by its SimHash, the signed 64-bit ``fingerprint``.
 
     Words are split at ASCII white space, with A-Z in lower case. A bit is set if over half of the
     shingles' XXH64 values have it. A text with too few words is one shingle; a null or blank text
     has the fingerprint zero.
     """
     fingerprints = partial(_fingerprints, shingle_words=shingle_words)
-    return with_text_columns(documents, fingerprints, "fingerprint long")
+    return with_text_columns(documents, fingerprints, "fingerprint long", keep_text=False)
 
 
 def _mask(*parts: np.ndarray) -> int:
@@ -145,7 +145,7 @@ def fingerprint_classes(
 
 def _document_classes(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     keyed = documents.select(document_key().alias("key"), "text")
-    fingerprints = stage(with_fingerprint(keyed, shingle_words).drop("text"))
+    fingerprints = stage(fingerprinted(keyed, shingle_words))
     return fingerprint_classes(fingerprints, max_distance)
 
 

@@ -81,17 +81,17 @@ def map_texts(
 
 
 def with_text_columns(
-    df: DataFrame, function: Callable[[pa.Array], Columns], schema: str
+    df: DataFrame, function: Callable[[pa.Array], Columns], schema: str, keep_text: bool = True
 ) -> DataFrame:
     """Add the columns that a function derives from ``text``, replacing any of the same name."""
     added = T.StructType.fromDDL(schema)
-    kept = df.drop(*added.names)
+    given, left_out = df.drop(*added.names), [] if keep_text else ["text"]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in text_slices(batches):
-            yield [*rows.columns, *function(rows["text"])]
+            yield [*rows.drop_columns(left_out).columns, *function(rows["text"])]
 
-    return _map_in_arrow(kept, extend, T.StructType([*kept.schema, *added]))
+    return _map_in_arrow(given, extend, T.StructType([*given.drop(*left_out).schema, *added]))
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[list]:
