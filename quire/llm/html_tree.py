@@ -19,6 +19,7 @@ BLOCKS = PROSE | frozenset(
     " hgroup".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_SELF_CLOSING = (" /", '"/', "'/")
 _IMPLIED = frozenset("html head body".split())
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDS_OPEN = {
@@ -83,7 +84,7 @@ def parse(html: str) -> list[Element]:
             element = Element(tag, attributes, current, _nearest_block(current))
             current.children.append(element)
             elements.append(element)
-            if tag not in _VOID and not attributes.endswith("/"):
+            if tag not in _VOID and not f" {attributes}".endswith(_SELF_CLOSING):
                 open_by_tag[tag].append(current := element)
         if text:
             current.children.append(unescape(text))

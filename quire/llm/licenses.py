@@ -105,11 +105,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``matches``, and the ``license`` and ``dice`` of the best of them.
 
-    ``templates`` are pairs of a licence's name and a wording of it. ``matches`` has the closest
-    passage for each licence found, best first; ties go to the name that sorts last. Null and empty
-    texts have no matches, so their ``license`` and ``dice`` are null, and a template of fewer than
-    two words matches nothing. Each row is scanned by itself and passes through with its columns,
-    except that those named like the three added ones are replaced.
+    ``templates`` are pairs of a licence's name and a wording of it. A passage counts for its
+    closest template only, and ties go to the name that sorts last. ``matches`` has the closest
+    passage for each licence found, best first. Null and empty texts have no matches, so their
+    ``license`` and ``dice`` are null, and a template of fewer than two words matches nothing. Each
+    row is scanned by itself and passes through with its columns, except that those named like the
+    three added ones are replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

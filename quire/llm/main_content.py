@@ -32,7 +32,9 @@ _HIDDEN = re.compile(
     r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden=["']?true|display:\s*none""", re.IGNORECASE
 )
 _LINK_LISTS = (BLOCKS - PROSE - CONTENT_TAGS) | {"ul", "ol", "td"}
+_CONTAINERS = (BLOCKS - PROSE) | {"table", "tbody", "tr", "td"}
 _MENU_LINK_SHARE = 0.7
+_WHOLE_ARTICLE_SHARE = 0.9
 
 
 @dataclass(slots=True)
@@ -97,20 +99,25 @@ def _is_furniture(element: Element, own: _Weight, page: _Weight) -> bool:
 
 
 def _unmarked_article(weights: dict[Element, _Weight]) -> Element:
-    """The block with the most text in its own paragraphs, widened to its title and its like."""
-    elements = list(weights)
-    containers = {element.block for element in elements if element.tag in BLOCKS}
-    prose, alike = Counter({elements[0]: 0}), Counter()
-    for element in elements[1:]:
-        if weights[element].chars and element.tag in BLOCKS:
-            alike[element.parent, element.tag, element.attributes] += 1
-            if element.tag in PROSE and element.tag != "table" or element not in containers:
-                prose[element.block] += weights[element].chars
-    chain = ancestors(max(prose, key=prose.get))
+    """The container with the most text of its own, widened to its title and to parts like it."""
+    root, *elements = weights
+    around_blocks = {element.block for element in elements if element.tag in BLOCKS}
+    own_text, alike, container_of = Counter({root: weights[root].chars}), Counter(), {root: root}
+    for element in elements:
+        container_of[element] = outer = container_of[element.parent]
+        if element in around_blocks and element.tag in _CONTAINERS:
+            container_of[element] = element
+            own_text[element] = weights[element].chars
+            own_text[outer] -= weights[element].chars
+            alike[element.parent, element.tag, element.attributes] += weights[element].chars
+
+    def is_whole(element: Element) -> bool:
+        together = alike[element.parent, element.tag, element.attributes]
+        return weights[element].chars >= _WHOLE_ARTICLE_SHARE * together
+
+    chain = ancestors(max(own_text, key=own_text.get))
     titled = [element for element in chain if weights[element].has_title]
-    if titled:
-        return titled[0]
-    return next(e for e in chain if alike[e.parent, e.tag, e.attributes] <= 1)
+    return next(filter(is_whole, titled or chain))
 
 
 def _marked_article(weights: dict[Element, _Weight], page: _Weight) -> Element | None:

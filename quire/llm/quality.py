@@ -31,6 +31,9 @@ _COLUMNS = [f"statistic_{index}" for index in range(STATISTIC_COUNT)]
 _KNOTS = (0.0, 2.0)
 _LEAST_DEVIATION = 1e-3
 _MAX_PASSES, _TOLERANCE = 40, 1e-5
+# A ranker that learnt the positives by heart would make the prior too small, so it is held back by
+# a penalty that weighs as much as this many of them.
+_RANKER_ROWS = 100
 _SCORE_BINS, _PRIOR_CONFIDENCE = 2_000, 0.9
 
 
@@ -163,7 +166,8 @@ def fit_quality(
     training = _Training(marked.coalesce(cores), rows, positives)
     if prior is None:
         positives_against_corpus = np.array([[0.5, 0, 0], [0, 0, 0.5]])
-        prior = training.class_prior(training.minimise(blank, positives_against_corpus, ridge))
+        ranker = training.minimise(blank, positives_against_corpus, ridge + _RANKER_ROWS / positives)
+        prior = training.class_prior(ranker)
     non_negative_risk = np.array([[prior, 0, 0], [0, -prior, 1]])
     return training.minimise(replace(blank, prior=float(prior)), non_negative_risk, ridge)
 

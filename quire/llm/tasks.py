@@ -85,13 +85,19 @@ def with_text_columns(
 ) -> DataFrame:
     """Add the columns that a function derives from ``text``, replacing any of the same name."""
     added = T.StructType.fromDDL(schema)
-    given, left_out = df.drop(*added.names), [] if keep_text else ["text"]
+    given = df.drop(*added.names)
+    text = [name.lower() for name in given.columns].index("text")
+    kept = [place for place in range(len(given.columns)) if keep_text or place != text]
+    # Columns travel under their places, because mapInArrow cannot take every name.
+    numbered = given.toDF(*[f"_{place}" for place in range(len(given.columns))])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in text_slices(batches):
-            yield [*rows.drop_columns(left_out).columns, *function(rows["text"])]
+        for rows in text_slices(batches, column=f"_{text}"):
+            yield [*rows.select(kept).columns, *function(rows[text])]
 
-    return _map_in_arrow(given, extend, T.StructType([*given.drop(*left_out).schema, *added]))
+    fields = [*(numbered.schema[place] for place in kept), *added]
+    names = [*(given.columns[place] for place in kept), *added.names]
+    return _map_in_arrow(numbered, extend, T.StructType(fields)).toDF(*names)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[list]:
