@@ -10,11 +10,12 @@ from tests.support import AS_ON_A_CLUSTER, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
             # Jobs this short never repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": (
@@ -30,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample data at its three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
