@@ -20,11 +20,11 @@ from quire.reports.extents import with_pages
 _PRICE_EPOCHS = (1500, 1550, 1600, 1700, 1800)
 
 
-def _height() -> Column:
+def _height() -> tuple[Column, ...]:
     return log_ratio(F.col("height_cm"), typical=20.0, spread=10.0)
 
 
-def _thickness() -> Column:
+def _thickness() -> tuple[Column, ...]:
     return log_ratio(F.col("thickness_cm"), typical=2.0, spread=40.0)
 
 
@@ -49,7 +49,7 @@ def estimate_pages(project_list: DataFrame, extract: DataFrame) -> DataFrame:
         _labelled(lookup(books, counted, TITLE_KEY), "known_pages", F.col("normpages")),
         known="known_pages",
         output="predicted_pages",
-        numbers=[_thickness(), _thickness() ** 2, _height()],
+        numbers=[*_thickness(), _thickness()[0] ** 2, *_height()],
         categories=[F.col("collection"), _binding()],
     )
     return predicted.select("row_no", "split", "known_pages", "predicted_pages")
@@ -65,7 +65,7 @@ def score_restoration_need(project_list: DataFrame) -> DataFrame:
         _labelled(books, "needs_work", cell_number(F.col("restoration_hours")) > 0),
         known="needs_work",
         output="score",
-        numbers=[_height(), _thickness(), cell_number(F.col("opening_angle")) < 60],
+        numbers=[*_height(), *_thickness(), cell_number(F.col("opening_angle")) < 60],
         categories=[F.col("collection"), match_key(F.col("damage")), _binding()],
     )
     return scored.select("row_no", "split", "needs_work", "score")
@@ -90,7 +90,7 @@ def estimate_values(valuation: DataFrame) -> DataFrame:
         known="known_value",
         output="predicted_value",
         numbers=[
-            log_ratio(F.col("normpages"), typical=200.0, spread=200.0),
+            *log_ratio(F.col("normpages"), typical=200.0, spread=200.0),
             (year - 1650) / 100,
             *[F.abs(year - epoch) / 100 for epoch in _PRICE_EPOCHS],
         ],

@@ -1,24 +1,25 @@
-"""Linear models over hand-typed columns, trained with Spark ML and applied as plain expressions.
+"""Linear models over hand-typed columns, trained with Spark ML.
 
 Fitting sums statistics whose size depends only on the features, so it scales with the scan.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.sources.scratch import stage
 
-# The most frequent category values get a weight of their own; rare and unseen ones get none.
-_CATEGORY_VALUES = 64
-_MIN_CATEGORY_ROWS = 3
-# The strength of the ridge penalty in rows, so that it fades as the training set grows.
+# Every category value has a weight. Values are hashed into this many slots, which bounds the model.
+CATEGORY_SLOTS = 1 << 20
+# The strength of the ridge penalty in rows: it holds back rare values and fades for frequent ones.
 _PRIOR_ROWS = 3.0
 # Errors above this, on the logarithmic scale, count linearly and no longer squared.
 _OUTLIER_ERROR = 0.25
@@ -33,13 +34,20 @@ def split_of(label: Column) -> Column:
     return F.when(label.isNull(), "unknown").when(held_out, "test").otherwise("train")
 
 
-def log_ratio(measure: Column, typical: float, spread: float) -> Column:
-    """The logarithm of a measure over its typical value; null if more than ``spread`` times off."""
-    return F.when(measure.between(typical / spread, typical * spread), F.log(measure / typical))
+def log_ratio(measure: Column, typical: float, spread: float) -> tuple[Column, Column, Column]:
+    """The logarithm of a positive, finite measure over its typical value, as three summands.
+
+    They are the part within ``spread`` times the typical value, and the parts above and below that.
+    With a slope for each, a slipped decimal point cannot tilt the fit of the ordinary measures.
+    """
+    ratio = F.when((measure > 0) & (measure < math.inf), F.log(measure) - math.log(typical))
+    above = F.greatest(ratio - math.log(spread), F.lit(0.0))
+    below = F.least(ratio + math.log(spread), F.lit(0.0))
+    return ratio - above - below, above, below
 
 
 class _Design:
-    """The rows with their ``label``, the terms of the model, and facts about the train rows.
+    """The rows with their ``label`` and sparse ``features``, and facts about the train rows.
 
     A missing number is 0 plus a flag, so numbers should be centred.
     """
@@ -47,41 +55,29 @@ class _Design:
     def __init__(
         self, rows: DataFrame, label: Column, numbers: Features, categories: Features
     ) -> None:
-        tagged = [F.concat(F.lit(f"{index}:"), value) for index, value in enumerate(categories)]
+        slots = [
+            F.when(value.isNotNull(), F.pmod(F.xxhash64(F.lit(index), value), F.lit(CATEGORY_SLOTS)))
+            for index, value in enumerate(categories)
+        ]
+        terms = [F.nvl(number.cast("double"), F.lit(0.0)) for number in numbers]
         prepared = {
             "label": label.cast("double"),
-            "numbers": F.array(*[number.cast("double") for number in numbers]),
-            "categories": F.array_compact(F.array(*tagged)),
+            "numbers": F.array(*terms, *[number.isNull().cast("double") for number in numbers]),
+            "categories": F.array_compact(F.array(*slots)).cast("array<string>"),
         }
-        staged = stage(rows.withColumns(prepared))
-        train = staged.where("split = 'train'")
-        labels = train.agg(F.count("*"), F.min("label"), F.max("label"))
+        self.rows = stage(rows.withColumns(prepared))
+        labels = _train(self.rows).agg(F.count("*"), F.min("label"), F.max("label"))
         self.size, self.low, self.high = labels.first()
 
-        known = _frequent_categories(train)
-        vocabulary = F.lit(known).cast("array<string>")
-        codes = F.transform("categories", lambda value: F.array_position(vocabulary, value))
-        self.rows = staged.withColumn("codes", codes)
-        self.terms = [
-            *[f"nvl(numbers[{index}], 0D)" for index in range(len(numbers))],
-            *[f"double(numbers[{index}] IS NULL)" for index in range(len(numbers))],
-            *[f"double(array_contains(codes, {index + 1}L))" for index in range(len(known))],
-        ]
+    def with_features(self) -> DataFrame:
+        encoder = CountVectorizer(inputCol="categories", outputCol="slots", vocabSize=CATEGORY_SLOTS)
+        encoded = encoder.fit(_train(self.rows)).transform(self.rows)
+        assembler = VectorAssembler(inputCols=["terms", "slots"], outputCol="features")
+        return assembler.transform(encoded.withColumn("terms", array_to_vector("numbers")))
 
-    def training_rows(self) -> DataFrame:
-        features = array_to_vector(F.expr(f"array({', '.join(self.terms)})"))
-        return self.rows.where("split = 'train'").withColumn("features", features)
 
-    def score(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-        weights = model.coefficients.toArray().tolist()
-        products = [f"{weight!r}D * {term}" for weight, term in zip(weights, self.terms)]
-        return F.expr(" + ".join(products)) + model.intercept
-
-
-def _frequent_categories(train: DataFrame) -> list[str]:
-    counts = train.select(F.explode("categories").alias("value")).groupBy("value").count()
-    frequent = counts.where(F.col("count") >= _MIN_CATEGORY_ROWS).orderBy(F.desc("count"), "value")
-    return [row["value"] for row in frequent.take(_CATEGORY_VALUES)]
+def _train(rows: DataFrame) -> DataFrame:
+    return rows.where("split = 'train'")
 
 
 def predict_quantity(
@@ -97,13 +93,14 @@ def predict_quantity(
         return design.rows.select(*rows.columns, F.exp(F.lit(design.low or 0.0)).alias(output))
 
     penalty = _PRIOR_ROWS / design.size
-    learner = LinearRegression(solver="normal", regParam=penalty, weightCol="weight")
-    weight = F.lit(1.0)
+    learner = LinearRegression(regParam=penalty, standardization=False, weightCol="weight")
+    weighted = design.with_features().withColumn("weight", F.lit(1.0))
+    error = F.greatest(F.expr("abs(label - prediction)"), F.lit(_OUTLIER_ERROR))
     for _ in range(1 + _REWEIGHTINGS):
-        score = design.score(learner.fit(design.training_rows().withColumn("weight", weight)))
-        weight = _OUTLIER_ERROR / F.greatest(F.abs(F.col("label") - score), F.lit(_OUTLIER_ERROR))
-    bounded = F.least(F.greatest(score, F.lit(design.low)), F.lit(design.high))
-    return design.rows.select(*rows.columns, F.exp(bounded).alias(output))
+        predicted = learner.fit(_train(weighted)).transform(weighted)
+        weighted = predicted.withColumn("weight", _OUTLIER_ERROR / error).drop("prediction")
+    bounded = F.least(F.greatest("prediction", F.lit(design.low)), F.lit(design.high))
+    return predicted.select(*rows.columns, F.exp(bounded).alias(output))
 
 
 def predict_probability(
@@ -112,8 +109,10 @@ def predict_probability(
     """Learn a boolean from the train rows and add the probability that it is true."""
     design = _Design(rows, F.col(known), numbers, categories)
     if design.low == design.high:
-        probability = F.lit(0.5 if design.low is None else design.low)
-    else:
-        learner = LogisticRegression(regParam=_PRIOR_ROWS / design.size, maxIter=25, tol=1e-4)
-        probability = 1 / (1 + F.exp(-design.score(learner.fit(design.training_rows()))))
-    return design.rows.select(*rows.columns, probability.alias(output))
+        constant = F.lit(0.5 if design.low is None else design.low)
+        return design.rows.select(*rows.columns, constant.alias(output))
+
+    penalty, featured = _PRIOR_ROWS / design.size, design.with_features()
+    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
+    predicted = learner.fit(_train(featured)).transform(featured)
+    return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(output))
