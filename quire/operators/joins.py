@@ -6,7 +6,7 @@ adaptive execution splits oversized partitions, which it can do on two condition
 * Both sides come straight from a shuffle. Null-safe keys ensure this, even for a side that was
   just grouped by the same columns.
 * The hot side is the left one, or the join is an inner join. Outer joins whose two sides can both
-  be hot are therefore built from an inner join and anti-joins, and read their inputs repeatedly.
+  be hot are therefore inner joins, after each key without a partner has been given an empty one.
 """
 
 from __future__ import annotations
@@ -52,11 +52,20 @@ def full_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return union_by_name([lookup(rows, table, keys), unmatched(table, rows, keys)])
 
 
+def _lone_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The keys that only the left side has, and those of the right; both come from one shuffle."""
+    sides = [side.select(*keys, F.lit(n).alias("_side")) for n, side in ((1, left), (2, right))]
+    found = union_by_name(sides).groupBy(*keys).agg(F.bit_or("_side").alias("_side"))
+    return [found.where(F.col("_side") == n).drop("_side") for n in (1, 2)]
+
+
 def left_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left outer join in which keys may repeat on both sides."""
-    return union_by_name([match(left, right, keys), unmatched(left, right, keys)])
+    only_left, _ = _lone_keys(left, right, keys)
+    return match(left, union_by_name([right, only_left]), keys)
 
 
 def full_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A full outer join in which keys may repeat on both sides."""
-    return union_by_name([left_match(left, right, keys), unmatched(right, left, keys)])
+    """A full outer join in which keys may repeat on both sides. Whole rows are shuffled once."""
+    only_left, only_right = _lone_keys(left, right, keys)
+    return match(union_by_name([left, only_right]), union_by_name([right, only_left]), keys)

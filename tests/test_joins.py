@@ -54,5 +54,5 @@ def test_a_full_match_splits_the_hot_key_on_either_side(spark, hot, hot_side):
     sides = (hot, calm) if hot_side == "left" else (calm, hot)
     with settings(spark, SMALL_SKEW_LIMITS):
         plan = executed_plan(joins.full_match(*sides, ["key"]))
-    assert plan.count("skew=true") == 2
+    assert plan.count("Join") == plan.count("Join(skew=true)") == 1
     assert "FullOuter" not in plan
