@@ -14,11 +14,14 @@ CORRECTION = r"[0-9ivxdclmIVXDCLM]+,? \[?(das heißt|i. ?e.)"
 NUMBER_RANGE = r"\[?([0-9]+)\]? ?- ?\[?([0-9]+)\]?"
 PAGE_RANGE = r"S\.? ([0-9]+) ?- ?([0-9]+)"
 
+# What only looks like a numeral: units (cm, mm), abbreviations (m., d., v.), the x in "20 x 30".
+NOT_A_NUMERAL = r"i\. ?e\.|[mdcl]\.|(?-i:[cm]m(?!\p{L})|[iv]\.)|(?<=[0-9] ?)x ?[0-9]"
+
 # Two readings of Roman numerals. The first is the one the lists were planned with: it misses the
 # numeral in "XII, 340 S." and takes the ending of "und" for one. The second reads whole words.
 NUMERAL_BEFORE_SPACE = r"(?i)(?<![ivxlcdm])[ivxlcdm]++(?= )"
 NUMERAL_AS_WORD = (
-    r"(?i)(?<![\p{L}\p{M}])(?!i\. ?e\.)(?=[ivxlcdm])"
+    rf"(?i)(?<![\p{{L}}\p{{M}}])(?=[ivxlcdm])(?!{NOT_A_NUMERAL})"
     r"m*(?:cm|cd|d?c{0,4})(?:xc|xl|l?x{0,4})(?:ix|iv|v?i{0,4})(?![\p{L}\p{M}])"
 )
 

@@ -31,7 +31,7 @@ def roman_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misread_numerals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extent statements whose page count misses a Roman numeral or takes a word for one."""
-    return extents.numeral_misreadings(inputs.latest(spark, data_dir))
+    return extents.numeral_misreadings(read_table(spark, data_dir, "extract_rows"))
 
 
 def extent_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,20 +148,24 @@ def shared_volumes(extract: DataFrame) -> DataFrame:
 def page_quantiles(
     extract_rows: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of the positive page counts per collection and date, within 0.1 % in rank.
+    """Percentiles of the positive page counts per collection and date.
 
-    The same statements return every month, so each is read once and joined back.
+    Rows are counted by statement before anything is joined, and each statement is read once. The
+    windows then run over one row per page count.
     """
-    counted = match(extract_rows, stage(_counted(distinct_extents(extract_rows))), ["umfang"])
-    fractions = [percent / 100 for percent in percents]
-    groups = counted.groupBy("collection", "snapshot_date").agg(
-        F.count("*").alias("row_count"),
-        F.percentile_approx("normpages", fractions, accuracy=1000).alias("quantiles"),
+    group = ["collection", "snapshot_date"]
+    statements = stage(extract_rows.groupBy(*group, "umfang").count())
+    counted = match(statements, _counted(distinct_extents(statements)), ["umfang"])
+    sizes = counted.groupBy(*group, "normpages").agg(F.sum("count").alias("books"))
+    whole = Window.partitionBy(*group)
+    ranked = sizes.withColumns(
+        {
+            "up_to": F.sum("books").over(whole.orderBy("normpages")),
+            "row_count": F.sum("books").over(whole),
+        }
     )
-    return groups.select("*", F.posexplode("quantiles").alias("index", "pages")).select(
-        "collection",
-        "snapshot_date",
-        F.get(F.lit(list(percents)), F.col("index")).alias("percent"),
-        "row_count",
-        "pages",
+    return (
+        ranked.withColumn("percent", F.explode(F.lit(list(percents))))
+        .where("greatest(percent * row_count, 1) BETWEEN 100 * (up_to - books) + 1 AND 100 * up_to")
+        .select(*group, "percent", "row_count", F.col("normpages").alias("pages"))
     )
