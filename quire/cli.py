@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from quire.plans.lists import MergePolicy
-from quire.plans.monthly import run_month
+from quire.plans.monthly import extract_from_files, run_month
 from quire.queries.index import all_queries
 from quire.session import build_session
 from quire.sources.files import Location
@@ -29,6 +29,12 @@ def _monthly(arguments: argparse.Namespace) -> None:
     lists.groupBy("collection", "digi").count().orderBy("collection", "digi").show()
 
 
+def _extract(arguments: argparse.Namespace) -> None:
+    paths = arguments.exports, arguments.blocklist, arguments.output
+    extract = extract_from_files(build_session(arguments.master), *paths, arguments.run_date)
+    extract.groupBy("collection").count().orderBy("collection").show()
+
+
 def _sheets(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     if Location(spark, arguments.output).exists():
@@ -72,6 +78,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     monthly.set_defaults(run=_monthly)
 
+    extract = commands.add_parser("extract", help="build the extracts from flat export files")
+    extract.add_argument("--exports", required=True, help="a folder of title and copy files")
+    extract.add_argument("--blocklist", required=True, help="a text file or a table of lines")
+    extract.add_argument("--output", required=True, help="the folder for all results")
+    extract.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    extract.set_defaults(run=_extract)
+
     sheets = commands.add_parser("sheets", help="write merged lists as CSV sheets for editing")
     sheets.add_argument("--lists", required=True, help="the lists of a run, such as lists/latest")
     sheets.add_argument("--output", required=True, help="a new folder for the sheets")

@@ -14,6 +14,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """The wanted name, with as many underscores after it as tell it from the taken ones."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted += "_"
+    return wanted
+
+
 def empty_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Turn ``''`` into null in the given columns, or in all text columns."""
     chosen = {n for n, kind in df.dtypes if kind == "string"} if columns is None else set(columns)

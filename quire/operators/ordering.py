@@ -20,31 +20,28 @@ from pyspark.sql import types as T
 from quire.functions.logic import any_of
 from quire.sources.scratch import stage
 
-# Session setting: the number of rows below which a range is not worth a task of its own.
-MIN_RANGE_ROWS_SETTING = "spark.quire.minRangeRows"
-MIN_RANGE_ROWS = 30_000
+# Session setting: the least number of ranges. By default there is one for each core.
+MIN_RANGES_SETTING = "spark.quire.minRanges"
 MAX_RANGE_ROWS = 2_000_000
-MAX_RANGES = 20_000
 SAMPLES_PER_RANGE = 60
 
 _ROW_HASH = "hash(_metadata.file_name, _metadata.row_index)"
 
 
 def _range_count(spark: SparkSession, rows: int) -> int:
-    worthwhile = rows // int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(MIN_RANGE_ROWS)))
-    wanted = max(2 * spark.sparkContext.defaultParallelism, math.ceil(rows / MAX_RANGE_ROWS))
-    return max(1, min(worthwhile, wanted, MAX_RANGES))
+    least = int(spark.conf.get(MIN_RANGES_SETTING, str(spark.sparkContext.defaultParallelism)))
+    return max(2, least, math.ceil(rows / MAX_RANGE_ROWS))
 
 
 def _sample_cuts(keys: DataFrame, rows: int, count: int) -> list[str]:
-    """The keys, as JSON, that cut a sample of bounded size into ``count`` equal parts."""
-    sample = keys.sample(fraction=min(1.0, SAMPLES_PER_RANGE * count / rows), seed=0)
+    """The keys, as JSON, that cut a sample into ``count`` equal parts."""
+    sample = keys.sample(fraction=min(1.0, SAMPLES_PER_RANGE * count / max(rows, 1)), seed=0)
     ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
     cuts = F.transform(
         F.sequence(F.lit(1), F.lit(count - 1)),
         lambda i: F.to_json(F.get("keys", (i / count * F.size("keys")).cast("int"))),
     )
-    return ordered.select(cuts).first()[0]
+    return [cut for cut in ordered.select(cuts).first()[0] if cut]
 
 
 def _cut_into_ranges(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
@@ -55,9 +52,6 @@ def _cut_into_ranges(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int
     rows = df.count()
     count = _range_count(df.sparkSession, rows)
     ranged = df.selectExpr("*", "0 AS _first", "0 AS _last")
-    if count == 1:
-        return ranged, count
-
     key_table = df.select(*keys)
     cuts = _sample_cuts(key_table, rows, count)
     key, first, last = F.struct(*keys), F.col("_first"), F.col("_last")
@@ -77,10 +71,6 @@ def _cut_into_ranges(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int
     return ranged, count
 
 
-def _one_partition_per_range(df: DataFrame, count: int) -> DataFrame:
-    return df.coalesce(1) if count == 1 else df.repartitionById(count, "_range")
-
-
 def _carried_in(
     rows: DataFrame,
     by: Sequence[str],
@@ -91,8 +81,7 @@ def _carried_in(
     """For a row, the ``summary`` of its group's earlier parts as a struct; null if there are none.
 
     Groups are contiguous in the sort order, so only the last group of a part can go on in the next.
-    One small row per part is therefore all that is fetched, and there are fewer than
-    ``2 * MAX_RANGES`` parts, whatever the data.
+    One small row per part is therefore all that is fetched: at most two for each task.
     """
     group = F.struct(*by)
     values = F.struct(*[aggregate.alias(name) for name, aggregate in summary.items()])
@@ -124,6 +113,7 @@ def with_position(
     order: Sequence[Column | str],
     by: Sequence[str] = (),
     totals_before: Mapping[str, str] | None = None,
+    keep: Callable[[DataFrame], DataFrame] = stage,
 ) -> DataFrame:
     """Sort the rows and add ``position``: 1 plus the number of earlier rows in the group.
 
@@ -131,12 +121,12 @@ def with_position(
     further columns to the integer column that each sums over the earlier rows; it needs an order
     without ties. Like ``orderBy``, the result is sorted across its partitions.
 
-    The input is staged at once, because it is read more than once.
+    The input is read more than once, so ``keep`` writes it at once, with its sort keys, as Parquet.
     """
     totals = totals_before or {}
     keys = [key if isinstance(key, str) else f"_order{i}" for i, key in enumerate(order)]
     derived = {name: key for name, key in zip(keys, order) if not isinstance(key, str)}
-    ranged, count = _cut_into_ranges(stage(df.withColumns(derived)), [*by, *keys])
+    ranged, count = _cut_into_ranges(keep(df.withColumns(derived)), [*by, *keys])
 
     # A band is either the keys between two cuts or the one key on a cut. The rows of such a key all
     # have the same position, so they are dealt over its ranges by their place in the staged files.
@@ -149,11 +139,10 @@ def with_position(
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     sums = {n: F.coalesce(F.sum(source).over(before), F.lit(0)) for n, source in totals.items()}
     position = F.rank().over(window).cast("long")
-    ranked = _one_partition_per_range(banded, count).withColumns({"position": position, **sums})
-    if count > 1:
-        summary = {"position": F.count("*"), **{n: F.sum(source) for n, source in totals.items()}}
-        earlier = _carried_in(banded, by, "_band", summary, _add_up)
-        ranked = ranked.withColumns({n: F.col(n) + F.nvl(earlier[n], F.lit(0)) for n in summary})
+    ranked = banded.repartitionById(count, "_range").withColumns({"position": position, **sums})
+    summary = {"position": F.count("*"), **{n: F.sum(source) for n, source in totals.items()}}
+    earlier = _carried_in(banded, by, "_band", summary, _add_up)
+    ranked = ranked.withColumns({n: F.col(n) + F.nvl(earlier[n], F.lit(0)) for n in summary})
     return ranked.drop("_band", "_range", *derived)
 
 
@@ -169,12 +158,10 @@ def carry_forward(
     ranged = ranged.withColumnRenamed("_first", "_range").drop("_last")
     window = Window.partitionBy(*by, "_range").orderBy(order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = _one_partition_per_range(ranged, count).withColumns(
+    filled = ranged.repartitionById(count, "_range").withColumns(
         {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
     )
-    if count > 1:
-        valued = ranged.where(any_of(map(F.isnotnull, columns)))
-        summary = {n: F.max_by(n, F.when(F.isnotnull(n), F.col(order))) for n in columns}
-        earlier = _carried_in(valued, by, "_range", summary, operator.or_)
-        filled = filled.withColumns({name: F.coalesce(name, earlier[name]) for name in columns})
-    return filled.drop("_range")
+    valued = ranged.where(any_of(map(F.isnotnull, columns)))
+    summary = {n: F.max_by(n, F.when(F.isnotnull(n), F.col(order))) for n in columns}
+    earlier = _carried_in(valued, by, "_range", summary, operator.or_)
+    return filled.withColumns({n: F.coalesce(n, earlier[n]) for n in columns}).drop("_range")

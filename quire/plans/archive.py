@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.functions.logic import any_of
-from quire.operators.joins import lookup, matched
+from quire.operators.joins import lookup, matched, unmatched
+from quire.sources.files import Location
 from quire.sources.outputs import replacing
 from quire.sources.scratch import stage
 
@@ -69,8 +70,15 @@ class ExtractArchive:
     root: str
 
     def add(self, extract_rows: DataFrame) -> None:
-        """Store many dated extracts in one write; each replaces its date and collection."""
+        """Store many dated extracts in one write, wholly replacing each date that they have."""
         folder = f"{self.root}/dated"
+        if Location(self.spark, folder).exists():
+            # The write replaces only the collections that it has rows for.
+            key = ["snapshot_date", "collection"]
+            given, stored = (rows.select(*key).distinct() for rows in (extract_rows, self.dated()))
+            outdated = unmatched(matched(stored, given, ["snapshot_date"]), given, key)
+            for (day,) in outdated.select("snapshot_date").distinct().collect():
+                self.replace_date(extract_rows.limit(0), day)
         writer = replacing(extract_rows, folder).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("snapshot_date", "collection").parquet(folder)
 

@@ -23,7 +23,8 @@ from quire.functions.records import (
 from quire.operators.selection import Selector, merged_columns
 from quire.plans.copies import COPY_FIELDS
 from quire.presets import COLLECTIONS, FORMER_SHELFMARKS, Collection
-from quire.sources.csv_tables import read_collection_tables, write_collection_tables
+from quire.sources.csv_tables import CsvFormat, layout_without, write_collection_tables
+from quire.sources.lines import read_copy_files
 
 # The subfields of a title export and the columns that they fill.
 TITLE_FIELDS = (
@@ -42,6 +43,8 @@ TITLE_TAGS = frozenset(selector.tag for selector in TITLE_FIELDS)
 COPY_TAGS = frozenset({ID_TAG, INSTITUTION_TAG, *COPY_FIELDS})
 FORMER_SHELFMARK = subfield_equals("209A", "x", *FORMER_SHELFMARKS)
 
+_TITLE_TABLES = CsvFormat(schemas.TITLE_ROWS, row_number="row_no")
+
 
 def routing_tags(collections: Sequence[Collection] = COLLECTIONS) -> frozenset[str]:
     """The tags that the collections' tests look at."""
@@ -113,19 +116,32 @@ def write_title_tables(
     titles: DataFrame, folder: str, collections: Sequence[Collection] = COLLECTIONS
 ) -> None:
     """Write one CSV table per collection; only collections that export the year have its column."""
-    dated = {c.key for c in collections if c.has_year}
-    write_collection_tables(
-        titles,
-        folder,
-        [c.key for c in collections],
-        without=lambda collection: [] if collection in dated else ["jahr"],
-    )
+    dated = {c.key: layout_without(titles) for c in collections if c.has_year}
+    keys = [c.key for c in collections]
+    write_collection_tables(titles, folder, keys, layout_without(titles, "jahr"), dated)
 
 
 def read_title_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Read the title tables of all collections as title rows.
 
-    In a table without ``row_no``, rows are numbered in the order of their file.
+    In a table without ``row_no``, rows are numbered by the name of their file and their place in it.
     """
-    rows = read_collection_tables(spark, folder, schemas.TITLE_ROWS)
-    return rows.withColumn("row_no", F.coalesce("row_no", F.monotonically_increasing_id()))
+    return _TITLE_TABLES.read_folder(spark, folder)
+
+
+def read_export_files(
+    spark: SparkSession,
+    folder: str,
+    collections: Sequence[str],
+    title_file: str = "{}-titel.csv",
+    copy_file: str = "{}-exemplare.dat",
+) -> tuple[DataFrame, DataFrame]:
+    """The title rows and the copy text of flat files that are named after their collection.
+
+    Every collection must have both files, though they may hold no rows.
+    """
+    titles, copies = (
+        {collection: f"{folder}/{name.format(collection)}" for collection in collections}
+        for name in (title_file, copy_file)
+    )
+    return _TITLE_TABLES.read_named(spark, titles), read_copy_files(spark, copies)

@@ -6,7 +6,7 @@ All collections run in one plan, with ``collection`` in every key.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -32,7 +32,7 @@ from quire.presets import (
     Project,
 )
 from quire.rules import RuleSet, covered_by, passes
-from quire.sources.csv_tables import read_collection_tables, write_collection_tables
+from quire.sources.csv_tables import CsvFormat, write_collection_tables
 from quire.sources.scratch import stage
 from quire.sources.snapshots import dated_folder, publish
 
@@ -40,6 +40,9 @@ ORDERED_EXTRACT = T.StructType(
     [schemas.EXTRACT[0], T.StructField("position", T.LongType()), *schemas.EXTRACT[1:]]
 )
 
+# Writes the extract before it is sorted and returns it as stored; see ``with_position``.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def candidates(
     titles: DataFrame,
@@ -92,9 +95,10 @@ def apply_rules(rows: DataFrame, rules: RuleSet) -> DataFrame:
     return empty_to_null(kept.selectExpr(*schemas.EXTRACT.names))
 
 
-def in_shelf_order(extract: DataFrame) -> DataFrame:
+def in_shelf_order(extract: DataFrame, keep: Keep = stage) -> DataFrame:
     """The extract sorted, with each copy's ``position`` on the shelves of its collection."""
-    ordered = with_position(extract, [shelf_key("signatur_a"), *schemas.COPY_KEY], ["collection"])
+    order = [shelf_key("signatur_a"), *schemas.COPY_KEY]
+    ordered = with_position(extract, order, ["collection"], keep=keep)
     return ordered.selectExpr(*ORDERED_EXTRACT.names)
 
 
@@ -110,10 +114,11 @@ def extract_from_exports(
     blocklist: DataFrame,
     rules: RuleSet = PRODUCTION_RULES,
     collections: Sequence[Collection] = COLLECTIONS,
+    keep: Keep = stage,
 ) -> DataFrame:
     """The ordered extract of title rows and copy text."""
     rows = candidates_from_exports(title_rows, copy_lines, blocklist, rules, collections)
-    return in_shelf_order(apply_rules(rows, rules))
+    return in_shelf_order(apply_rules(rows, rules), keep)
 
 
 def export_subset(subset: DataFrame, collections: Sequence[Collection] = COLLECTIONS) -> DataFrame:
@@ -123,7 +128,10 @@ def export_subset(subset: DataFrame, collections: Sequence[Collection] = COLLECT
 
 
 def extract_from_records(
-    exported: DataFrame, blocklist: DataFrame, project: Project = DEFAULT_PROJECT
+    exported: DataFrame,
+    blocklist: DataFrame,
+    project: Project = DEFAULT_PROJECT,
+    keep: Keep = stage,
 ) -> DataFrame:
     """The ordered extract of a stored result of ``export_subset``."""
     titles = first_titles(exported.where("for_titles"), "line_no")
@@ -131,7 +139,7 @@ def extract_from_records(
         exported.where("for_copies").select("line_no", "collection", "lines")
     )
     rows = candidates(titles, copies, blocklist, project.collections)
-    return in_shelf_order(apply_rules(rows, project.rules))
+    return in_shelf_order(apply_rules(rows, project.rules), keep)
 
 
 def extract_from_lines(
@@ -145,12 +153,11 @@ def extract_from_lines(
 
 def publish_extract(
     extract: DataFrame, root: str, run_date: date, collections: Iterable[str]
-) -> DataFrame:
-    """Write one CSV table per collection under the run date and as latest; return it as stored."""
-    publish(extract, root, run_date, partial(write_collection_tables, collections=[*collections]))
-    return read_extract(extract.sparkSession, dated_folder(root, run_date))
+) -> None:
+    """Write one CSV table per collection under the run date and as latest."""
+    publish(extract, run_date, {root: partial(write_collection_tables, collections=[*collections])})
 
 
-def read_extract(spark: SparkSession, folder: str) -> DataFrame:
+def read_extract(spark: SparkSession, root: str, run_date: date) -> DataFrame:
     """A published extract."""
-    return read_collection_tables(spark, folder, ORDERED_EXTRACT)
+    return CsvFormat(ORDERED_EXTRACT).read_folder(spark, dated_folder(root, run_date))

@@ -40,6 +40,11 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return _lines_where(lines, reject_reason(_text()).isNull())
 
 
+def held_or_malformed(marks: Sequence[Mark] = HOLDING_MARKS) -> Column:
+    """Whether ``sort_lines`` has a use for the line."""
+    return _is_held(marks) | reject_reason(_text()).isNotNull()
+
+
 def held_lines(lines: DataFrame, marks: Sequence[Mark] = HOLDING_MARKS) -> DataFrame:
     """The valid lines that have one of the marks. Only lines with a mark are validated."""
     return _lines_where(lines, _is_held(marks) & reject_reason(_text()).isNull())
@@ -50,9 +55,14 @@ def held_records(records: DataFrame, marks: Sequence[Mark] = HOLDING_MARKS) -> D
     return records.where(any_of(mark.as_field_test().on_record() for mark in marks))
 
 
+def with_reject_reason(lines: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a line is malformed; it is null for a record."""
+    return compute_once(lines, reason=reject_reason(_text()))
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines, unchanged, each with its ``reason``."""
-    return compute_once(lines, reason=reject_reason(_text())).where(F.isnotnull("reason"))
+    return with_reject_reason(lines).where(F.isnotnull("reason"))
 
 
 def with_record_id(valid: DataFrame) -> DataFrame:
@@ -73,7 +83,7 @@ def sort_lines(lines: DataFrame, marks: Sequence[Mark] = HOLDING_MARKS) -> DataF
     """
     valid = F.isnull("reason")
     return (
-        compute_once(lines, reason=reject_reason(_text()))
+        with_reject_reason(lines)
         .where(~valid | _is_held(marks))
         .select(
             "line_no",

@@ -7,7 +7,7 @@ columns that the merge does not know pass through.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -18,11 +18,11 @@ from quire.functions.logic import is_true
 from quire.functions.numbers import cell_number
 from quire.functions.shelfmarks import shelf_key
 from quire.functions.text import null_if_empty, portal_link, strip_dangling_separator
-from quire.operators.columns import empty_to_null, move_columns
+from quire.operators.columns import empty_to_null, move_columns, unused_name
 from quire.operators.joins import full_match
 from quire.operators.ordering import with_position
 from quire.presets import DEFAULT_PROJECT, Project
-from quire.schemas import CATALOGUE_COLUMNS, LIST_KEY
+from quire.schemas import CATALOGUE_COLUMNS, LIST_KEY, OWN_POSITION, PROJECT_LIST
 from quire.sources.lists import read_lists, write_lists
 from quire.sources.outputs import protect_source
 from quire.sources.snapshots import LATEST, dated_folder, publish, version_stamp
@@ -55,9 +55,36 @@ MONTHLY_MERGE = MergePolicy()
 MIGRATION = MergePolicy(fill_keys=False, trim_titles=False, added_columns={"jahr": 14})
 
 
+def shield(
+    project_list: DataFrame, known: Iterable[str] = ()
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Give the columns that people added neutral names, which no step of a job can mistake.
+
+    Also returns the function that gives them their names back in the job's result, with an
+    underscore added if the result has such a column itself. The ``position`` of an earlier merge is
+    dropped, while a hand-made one comes back as ``own_position``.
+    """
+    declared = {*PROJECT_LIST.names, *known}
+    names, originals = [], {}
+    for name, kind in project_list.dtypes:
+        if name.lower() in declared or (name, kind) == ("position", "bigint"):
+            names.append(name.lower())
+        else:
+            names.append(f"_added{len(originals)}")
+            originals[names[-1]] = OWN_POSITION if name.lower() == "position" else name
+
+    def restore(result: DataFrame) -> DataFrame:
+        taken = {name: name for name in result.columns if name not in originals}
+        for neutral, name in originals.items():
+            taken[neutral] = unused_name(name, taken.values())
+        return result.toDF(*map(taken.get, result.columns))
+
+    return project_list.toDF(*names).drop("position"), restore
+
+
 def list_side(project_list: DataFrame) -> DataFrame:
     """The list as it enters a match: ``''`` is null, and ``listed`` is true."""
-    return empty_to_null(project_list.drop("position")).withColumn("listed", F.lit(True))
+    return empty_to_null(project_list).withColumn("listed", F.lit(True))
 
 
 def extract_side(extract: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -135,9 +162,10 @@ def reconcile(
     project: Project = DEFAULT_PROJECT,
 ) -> DataFrame:
     """Add new copies to the lists, refresh the catalogue columns and recompute the flags."""
+    project_list, restore = shield(project_list, policy.added_columns)
     pairs = match_lists(project_list, extract, policy.extract_columns)
     merged = pairs.withColumns(merged_columns(policy, project)).drop("listed", "extract")
-    return in_list_order(move_columns(merged, policy.added_columns))
+    return restore(in_list_order(move_columns(merged, policy.added_columns)))
 
 
 def bootstrap(
@@ -148,6 +176,7 @@ def bootstrap(
     Here ``digi`` only says whether a book is in the extract. Of the columns that later merges
     maintain, the lists start with the record type and the second shelfmark.
     """
+    inspected, restore = shield(inspected)
     taken = ["bbg", "signatur_g"]
     not_yet = ["portal_link", *[name for name in CATALOGUE_COLUMNS if name not in taken]]
     merged = (
@@ -163,7 +192,7 @@ def bootstrap(
         .drop("listed", "extract")
     )
     places = {"gruppe": 0, "digi": 1, "bbg": 4, "signatur_g": 7, "collection": len(merged.columns)}
-    return in_list_order(move_columns(merged, places))
+    return restore(in_list_order(move_columns(merged, places)))
 
 
 def publish_lists(merged: DataFrame, source: DataFrame, root: str, run_date: date) -> DataFrame:
@@ -173,7 +202,7 @@ def publish_lists(merged: DataFrame, source: DataFrame, root: str, run_date: dat
     """
     dated = dated_folder(root, run_date)
     protect_source(source, dated, f"{root}/{LATEST}")
-    publish(merged, root, run_date, write_lists)
+    publish(merged, run_date, {root: write_lists})
     return read_lists(merged.sparkSession, dated, merged.schema)
 
 

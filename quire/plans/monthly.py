@@ -4,32 +4,34 @@ Layout of the output folder::
 
     dump/destination=subset, dump/destination=rejects
     exports/records, exports/titles, exports/copies
-    extracts/<run date>, extracts/latest
+    extracts/table, extracts/<run date>, extracts/latest
     lists/<run date>, lists/latest
+    sheets/<run date>, sheets/latest
 """
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire import __version__
+from quire.operators.columns import unused_name
 from quire.plans import exports, extracts, ingest
 from quire.plans.blocklist import parse_blocklist
 from quire.plans.lists import MONTHLY_MERGE, MergePolicy, publish_lists, reconcile
 from quire.presets import DEFAULT_PROJECT, Project
-from quire.schemas import LIST_KEY
+from quire.schemas import EXTRACT
 from quire.sources.files import Location
 from quire.sources.lines import read_blocklist_lines, read_dump, write_plain_records
-from quire.sources.lists import read_lists
+from quire.sources.lists import SHEETS, read_lists, write_lists, write_sheets
+from quire.sources.markers import done_marker, files_digest
 from quire.sources.outputs import protect_inputs, store
-from quire.sources.scratch import stage
-from quire.sources.snapshots import LATEST, dated_folder, run_stamp
+from quire.sources.snapshots import LATEST, dated_folder, publish, run_stamp
 
 logger = logging.getLogger(__name__)
 
@@ -51,13 +53,15 @@ def run_month(
     edited list is merged without reading the dump again.
     """
     subset_folder, records_folder = f"{output}/dump", f"{output}/exports/records"
-    extract_folder = dated_folder(f"{output}/extracts", run_date)
-    list_folder = dated_folder(f"{output}/lists", run_date)
+    extract_table, list_folder = _extract_table(output), dated_folder(f"{output}/lists", run_date)
     given = [Location(spark, path).uri() for path in (dump, blocklist, lists)]
-    protect_inputs(spark, given, subset_folder, list_folder, f"{output}/lists/{LATEST}")
+    versions = (run_stamp(run_date), LATEST)
+    published = [f"{output}/{root}/{name}" for root in ("lists", "sheets") for name in versions]
+    protect_inputs(spark, given, subset_folder, *published)
 
     def prepare_subset() -> None:
-        ingest.write_subset(read_dump(spark, dump), subset_folder, project.holding_marks)
+        lines = read_dump(spark, dump, needed=ingest.held_or_malformed(project.holding_marks))
+        ingest.write_subset(lines, subset_folder, project.holding_marks)
 
     def export_collections() -> None:
         subset = ingest.read_sorted_lines(spark, subset_folder, ingest.SUBSET)
@@ -69,23 +73,36 @@ def run_month(
     def build_extracts() -> None:
         blocked = parse_blocklist(read_blocklist_lines(spark, blocklist))
         exported = spark.read.parquet(records_folder)
-        extract = extracts.extract_from_records(exported, blocked, project)
+        keep = partial(store, path=extract_table)
+        extract = extracts.extract_from_records(exported, blocked, project, keep)
         extracts.publish_extract(extract, f"{output}/extracts", run_date, project.rules)
 
     def merge_lists() -> None:
-        extract = extracts.read_extract(spark, extract_folder)
-        _merge_and_publish(read_lists(spark, lists), extract, output, run_date, project, policy)
+        extract = _stored_extract(spark, output)
+        merged = reconcile(read_lists(spark, lists), extract, policy, project)
+        layouts = None if Location(spark, lists).holds_parquet() else SHEETS.layouts(spark, lists)
+        as_sheets = partial(write_sheets, collections=project.rules, layouts=layouts)
+        publish(merged, run_date, {f"{output}/lists": write_lists, f"{output}/sheets": as_sheets})
 
-    state = __version__
+    state = [__version__]
     for work, first_output, inputs in (
-        (prepare_subset, subset_folder, (_file_state(spark, dump), project.holding_marks)),
+        (prepare_subset, subset_folder, (files_digest(spark, dump), project.holding_marks)),
         (export_collections, records_folder, (project.collections,)),
-        (build_extracts, extract_folder, (_file_state(spark, blocklist), project.rules)),
-        (merge_lists, list_folder, (_file_state(spark, lists), policy, project.portal_search_url)),
+        (build_extracts, extract_table, (files_digest(spark, blocklist), project.rules, run_date)),
+        (merge_lists, list_folder, (files_digest(spark, lists), policy, project.portal_search_url)),
     ):
-        state = hashlib.sha256(repr((state, inputs)).encode()).hexdigest()[:32]
-        _unless_done(Location(spark, first_output) / f"_done-{state}", work)
-    return read_lists(spark, list_folder).withColumn("run_stamp", F.lit(run_stamp(run_date)))
+        state.append(inputs)
+        _unless_done(done_marker(Location(spark, first_output), state), work)
+    stored = read_lists(spark, list_folder)
+    return stored.withColumn(unused_name("run_stamp", stored.columns), F.lit(run_stamp(run_date)))
+
+
+def _extract_table(output: str) -> str:
+    return f"{output}/extracts/table"
+
+
+def _stored_extract(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(EXTRACT).parquet(_extract_table(output))
 
 
 def _unless_done(marker: Location, work: Callable[[], None]) -> None:
@@ -102,11 +119,20 @@ def _unless_done(marker: Location, work: Callable[[], None]) -> None:
     marker.touch()
 
 
-def _file_state(spark: SparkSession, path: str) -> tuple:
-    """A digest of the names, sizes and times of the files under a path; none of them is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return tuple(files.agg(F.count("*"), digest).first())
+def extract_from_files(
+    spark: SparkSession,
+    export_folder: str,
+    blocklist: str,
+    output: str,
+    run_date: date,
+    project: Project = DEFAULT_PROJECT,
+) -> DataFrame:
+    """Publish the extracts of flat export files from another tool, and return them as stored."""
+    exported = exports.read_export_files(spark, export_folder, list(project.rules))
+    blocked = parse_blocklist(read_blocklist_lines(spark, blocklist))
+    extract = extracts.extract_from_exports(*exported, blocked, project.rules, project.collections)
+    extracts.publish_extract(extract, f"{output}/extracts", run_date, project.rules)
+    return extracts.read_extract(spark, f"{output}/extracts", run_date)
 
 
 def run_from_exports(
@@ -120,22 +146,10 @@ def run_from_exports(
     policy: MergePolicy = MONTHLY_MERGE,
 ) -> DataFrame:
     """The last two stages for exports made elsewhere; returns the lists as stored."""
+    spark, keep = project_list.sparkSession, partial(store, path=_extract_table(output))
     extract = extracts.extract_from_exports(
-        title_rows, copy_lines, blocklist, project.rules, project.collections
+        title_rows, copy_lines, blocklist, project.rules, project.collections, keep
     )
-    stored = extracts.publish_extract(extract, f"{output}/extracts", run_date, project.rules)
-    return _merge_and_publish(project_list, stored, output, run_date, project, policy)
-
-
-def _merge_and_publish(
-    project_list: DataFrame,
-    extract: DataFrame,
-    output: str,
-    run_date: date,
-    project: Project,
-    policy: MergePolicy,
-) -> DataFrame:
-    # The merge reads the extract more than once, and a published one is CSV, which is slow to read.
-    copies = stage(extract.select(*LIST_KEY, *policy.extract_columns))
-    merged = reconcile(project_list, copies, policy, project)
+    extracts.publish_extract(extract, f"{output}/extracts", run_date, project.rules)
+    merged = reconcile(project_list, _stored_extract(spark, output), policy, project)
     return publish_lists(merged, project_list, f"{output}/lists", run_date)

@@ -12,16 +12,16 @@ from quire.functions.logic import is_true
 from quire.operators.columns import empty_to_null, union_by_name
 from quire.operators.groups import greatest_per_key
 from quire.operators.joins import lookup, unmatched
-from quire.plans.lists import merged_columns
+from quire.plans.lists import merged_columns, shield
 from quire.presets import DEFAULT_PROJECT, Project
 from quire.schemas import CATALOGUE_COLUMNS, LIST_KEY
 from quire.sources.files import Location
+from quire.sources.markers import done_marker, rows_digest
 from quire.sources.outputs import store
 from quire.sources.scratch import stage
 
 # The shelfmark comes first, because it decides between extract rows with the same key.
 _EXTRACT_COLUMNS = ("signatur_a", *[name for name in CATALOGUE_COLUMNS if name != "signatur_a"])
-_FINISHED = "_finished"
 
 
 def replay_months(
@@ -29,25 +29,33 @@ def replay_months(
 ) -> DataFrame:
     """Merge every dated extract into the lists, oldest first, and return the final lists.
 
-    Each month's lists are written to ``<root>/<date>``, and a later call continues after the last
-    finished month. Only one extract row per key takes part, so no row multiplies from month to
-    month. Rows also tell the date they were ``added_on`` and count their ``digi_changes``.
-    Collections without any extract are left out.
+    Each month's lists are written to ``<root>/<date>``. A later call starts at the first month that
+    is unfinished, or whose extract has changed; an edited list starts it from the beginning. Only
+    one extract row per key takes part, so no row multiplies from month to month. Rows also tell the
+    date they were ``added_on`` and count their ``digi_changes``. Collections without any extract
+    are left out.
     """
     spark = project_list.sparkSession
-    by_date = extract_rows.groupBy("snapshot_date").agg(F.collect_set("collection"))
-    months = dict(sorted(by_date.collect()))
+    by_date = extract_rows.groupBy("snapshot_date").agg(
+        F.collect_set("collection"), rows_digest(*LIST_KEY, *_EXTRACT_COLUMNS)
+    )
+    summaries = sorted(by_date.collect())
+    months = {day: collections for day, collections, _ in summaries}
     extracted = sorted(set().union(*months.values()))
-    lists = empty_to_null(project_list.where(F.col("collection").isin(extracted)).drop("position"))
-    lists = lists.selectExpr("*", "date(NULL) AS added_on", "bigint(NULL) AS digi_changes")
+    lists, restore = shield(project_list.where(F.col("collection").isin(extracted)))
+    history = ["date(NULL) AS added_on", "bigint(NULL) AS digi_changes"]
+    lists = empty_to_null(lists).selectExpr("*", *history)
 
     def folder(day: date) -> Location:
         return Location(spark, root) / day.isoformat()
 
-    finished = list(takewhile(lambda day: (folder(day) / _FINISHED).exists(), months))
+    state, markers = [project, project_list.dtypes, lists.agg(rows_digest("*")).first()[0]], {}
+    for day, _, digest in summaries:
+        state.append((day, digest))
+        markers[day] = done_marker(folder(day), state)
+    finished = list(takewhile(lambda day: markers[day].exists(), months))
     pending = list(months)[len(finished) :]
-    if finished:
-        lists = spark.read.parquet(folder(finished[-1]).path)
+    lists = spark.read.parquet(folder(finished[-1]).path) if finished else restore(lists)
     if not pending:
         return lists
 
@@ -56,14 +64,15 @@ def replay_months(
     newcomers = stage(unmatched(first_dates, lists, LIST_KEY))
     merged = _merge_with_history(project)
     for day in pending:
+        lists, restore = shield(lists, ["added_on", "digi_changes"])
         is_due = is_true(F.col("collection").isin(sorted(months[day])))
         due = union_by_name([lists.where(is_due), newcomers.where(F.col("added_on") == day)])
         extract = copies.where(F.col("snapshot_date") == day).drop("snapshot_date")
         updated = lookup(due, extract, LIST_KEY).withColumns(merged).drop("extract")
         if len(months[day]) < len(extracted):
             updated = union_by_name([updated, lists.where(~is_due)])
-        lists = store(updated, folder(day).path)
-        (folder(day) / _FINISHED).touch()
+        lists = store(restore(updated), folder(day).path)
+        markers[day].touch()
     return lists
 
 

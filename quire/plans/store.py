@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.dump_format import FIELD_END, SUBFIELD_START, parse_fields
+from quire.functions.dump_format import FIELD_END, SUBFIELD_START, parse_fields, record_id
 from quire.functions.text import nfc
 from quire.operators.columns import compute_once
 from quire.operators.groups import last_per_key
-from quire.plans.ingest import rejected_lines, valid_lines, with_record_id
+from quire.plans.ingest import RECORDS, REJECTS, valid_lines, with_record_id, with_reject_reason
 from quire.sources.outputs import store
 from quire.sources.versions import VersionedTable
 
@@ -69,32 +69,52 @@ def compare_with_dump(stored: DataFrame, dump_lines: DataFrame) -> DataFrame:
     )
 
 
-def upsert_dump(stored: DataFrame, dump_lines: DataFrame) -> DataFrame:
-    """The store after each id's last valid line has replaced its record or been inserted.
+def _upsert_dump(stored: DataFrame, dump_lines: DataFrame) -> DataFrame:
+    """The merged records and the malformed lines, told apart by their ``destination``.
 
     ``outcome`` relates a record to the catalogue that the store began with, so merging the same
-    dump again changes nothing. Lines cross the shuffle as text and are parsed after the join.
+    dump again changes nothing. Lines cross the shuffle as text and are parsed after the join. A
+    malformed one travels along under a key that no record can have, so the dump is read only once.
     """
-    winners = last_per_key(with_record_id(valid_lines(dump_lines)), ["idn"], "line_no")
+    text, valid = F.col("line").cast("string"), F.isnull("reason")
+    lines = with_reject_reason(dump_lines).withColumn("idn", F.when(valid, record_id(text)))
+    key = F.coalesce(nfc(F.col("idn")), F.concat(F.lit(FIELD_END), "line_no"))
+    winners = last_per_key(lines.withColumn("idn", key), ["idn"], "line_no")
     both = stored.join(winners.withColumnRenamed("line_no", "new_line_no"), "idn", "full")
     outcome = F.coalesce("outcome", F.lit("inserted"))
     replaces_original = F.isnotnull("line") & (outcome == "kept")
     return both.select(
         "idn",
-        F.coalesce(parse_fields(F.col("line").cast("string")), "fields").alias("fields"),
+        F.when(valid, F.coalesce(parse_fields(text), "fields")).alias("fields"),
         F.when(replaces_original, "replaced").otherwise(outcome).alias("outcome"),
         F.coalesce("new_line_no", "line_no").alias("line_no"),
+        F.when(~valid, F.col("line")).alias("line"),
+        "reason",
+        F.when(valid, RECORDS).otherwise(REJECTS).alias("destination"),
     )
 
 
+def _versions(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/records")
+
+
+def read_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the last complete merge."""
+    records = _versions(spark, folder).read().where(F.col("destination") == RECORDS)
+    return records.select("idn", "fields", "outcome", "line_no")
+
+
 def merge_dump(dump_lines: DataFrame, folder: str, initial: DataFrame) -> DataFrame:
-    """Merge a dump into the store in a folder and return the new store.
+    """Let each id's last valid line replace or insert its record, and return the new store.
 
     The first merge starts from the ``initial`` records. Malformed lines go to ``rejects``. Until
     a merge is complete, readers see the previous store.
     """
-    store(rejected_lines(dump_lines), f"{folder}/rejects")
-    table = VersionedTable(dump_lines.sparkSession, f"{folder}/records")
+    spark = dump_lines.sparkSession
+    versions = _versions(spark, folder)
     start = initial.selectExpr("idn", "fields", "'kept' AS outcome", "bigint(NULL) AS line_no")
-    table.write(upsert_dump(table.read(default=start), dump_lines))
-    return table.read()
+    stored = start if versions.version() < 0 else read_store(spark, folder)
+    versions.write(_upsert_dump(stored, dump_lines), partition_by="destination")
+    rejects = versions.read().where(F.col("destination") == REJECTS)
+    store(rejects.select("line_no", "line", "reason"), f"{folder}/rejects")
+    return read_store(spark, folder)

@@ -23,11 +23,13 @@ from quire.rules import Rule, RuleSet
 # The library ids under which our own copies are catalogued.
 PARENT_LIBRARY = "009030115"
 MUSEUM_LIBRARY = "009033645"
+# How the museum's locations begin.
+MUSEUM_LOCATION = "DBSM"
 
 # A record is held by the museum if it has any of these: a selection code, a location, a library.
 HOLDING_MARKS = (
     Mark("017A", "a", "yy", prefix=True),
-    Mark("209A", "f", "DBSM", prefix=True),
+    Mark("209A", "f", MUSEUM_LOCATION, prefix=True),
     Mark("247C", "9", MUSEUM_LIBRARY),
 )
 

@@ -50,7 +50,8 @@ def _published(
     spark: SparkSession, data_dir: str, rules: RuleSet, root: str, run_date: date
 ) -> DataFrame:
     extract = extracts.extract_from_exports(*inputs.exports(spark, data_dir), rules)
-    return extracts.publish_extract(extract, root, run_date, rules)
+    extracts.publish_extract(extract, root, run_date, rules)
+    return extracts.read_extract(spark, root, run_date)
 
 
 def collection_extract(

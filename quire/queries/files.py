@@ -9,7 +9,7 @@ from quire.plans.exports import read_title_tables, write_title_tables
 from quire.presets import COLLECTIONS
 from quire.queries import inputs
 from quire.reports.lists import typed_cells
-from quire.sources.csv_tables import read_collection_tables, write_collection_tables
+from quire.sources.csv_tables import CsvFormat, layout_without, write_collection_tables
 from quire.sources.lists import read_sheets, write_sheets
 from quire.sources.tables import read_table
 
@@ -21,18 +21,14 @@ def load_title_files(spark: SparkSession, data_dir: str, output: str | None = No
     return read_title_tables(spark, folder)
 
 
-def _not_recorded(collection: str) -> list[str]:
-    """The extract columns that a collection's exchange table does not have."""
-    has_year = any(c.key == collection and c.has_year for c in COLLECTIONS)
-    return ([] if has_year else ["jahr"]) + (["bibliothek"] if collection == "böink" else [])
-
-
 def load_extract_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the latest extracts, each with its own columns, and load the folder as one table."""
     folder = f"{inputs.output_folder(spark, output)}/extract_files"
     extract = inputs.latest(spark, data_dir).selectExpr(*schemas.EXTRACT.names)
-    write_collection_tables(extract, folder, without=_not_recorded)
-    return read_collection_tables(spark, folder, schemas.EXTRACT)
+    own_layouts = {c.key: layout_without(extract) for c in COLLECTIONS if c.has_year}
+    own_layouts["böink"] = layout_without(extract, "jahr", "bibliothek")
+    write_collection_tables(extract, folder, (), layout_without(extract, "jahr"), own_layouts)
+    return CsvFormat(schemas.EXTRACT).read_folder(spark, folder)
 
 
 def load_project_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

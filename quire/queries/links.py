@@ -8,7 +8,7 @@ from quire.presets import COLLECTIONS
 from quire.queries import inputs
 from quire.reports import links
 from quire.reports.reproductions import judge_reproductions
-from quire.sources.csv_tables import read_collection_tables, write_collection_tables, write_csv
+from quire.sources.csv_tables import CsvFormat, write_collection_tables, write_csv
 from quire.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def linked_editions(spark: SparkSession, data_dir: str, output: str | None = Non
     folder = f"{inputs.output_folder(spark, output)}/linked_editions"
     report = links.edition_links(_records(spark, data_dir))
     write_collection_tables(report, folder, [collection.key for collection in COLLECTIONS])
-    return read_collection_tables(spark, folder, report.schema)
+    return CsvFormat(report.schema).read_folder(spark, folder)
 
 
 def bound_with_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,4 +60,6 @@ def blocklist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_reproductions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each linked reproduction, whether it is a digitisation of our own copy."""
-    return judge_reproductions(_records(spark, data_dir), inputs.blocklist(spark, data_dir))
+    sources = read_table(spark, data_dir, "reproduction_sources")
+    blocklist = inputs.blocklist(spark, data_dir)
+    return judge_reproductions(_records(spark, data_dir), sources, blocklist)

@@ -1,6 +1,7 @@
 """Queries that read their table as a stream, handle all that has arrived and return the result.
 
-Called again with the same ``output``, each handles only the files that came since.
+Called again with the same ``output``, each handles only the files that came since. At its
+end, each leaves its table compacted to one stored row per key.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ def stream_collection_counts(
     folder = f"{inputs.output_folder(spark, output)}/collection_counts"
     lines = stream_table(spark, data_dir, "dump_lines")
     dump.start_counts(lines, inputs.blocklist(spark, data_dir), folder).awaitTermination()
+    dump.counts_table(spark, folder).compact()
     return dump.counts_table(spark, folder).read()
 
 
@@ -36,6 +38,7 @@ def stream_copy_state(spark: SparkSession, data_dir: str, output: str | None = N
     folder = f"{inputs.output_folder(spark, output)}/copy_state"
     rows = stream_table(spark, data_dir, "extract_rows")
     copies.start_copy_state(rows, folder).awaitTermination()
+    copies.state_table(spark, folder).compact()
     return copies.read_copy_state(spark, folder)
 
 
@@ -58,4 +61,5 @@ def stream_cell_notes(spark: SparkSession, data_dir: str, output: str | None = N
     folder = f"{inputs.output_folder(spark, output)}/current_notes"
     deliveries = stream_table(spark, data_dir, "cell_notes")
     notes.start_current_notes(deliveries, folder).awaitTermination()
+    notes.cell_table(spark, folder).compact()
     return notes.read_current_notes(spark, folder)

@@ -94,6 +94,7 @@ def side_by_side(project_list: DataFrame, extract: DataFrame) -> DataFrame:
 
     Columns that both have end in ``_excel`` for the list and in ``_df`` for the extract.
     """
+    project_list, restore = lists.shield(project_list, _COVERAGE_COLUMNS)
     shared = [name for name in _COVERAGE_COLUMNS if name in project_list.columns]
     from_extract = {
         f"{name}_df" if name in shared else name: F.col(f"extract.{name}")
@@ -107,7 +108,7 @@ def side_by_side(project_list: DataFrame, extract: DataFrame) -> DataFrame:
     )
     second_shelfmark = "signatur_a_df" if "signatur_a" in shared else "signatur_a"
     ordered = lists.in_list_order(rows, ["signatur", second_shelfmark])
-    return move_columns(ordered, {"collection": 0, "position": 1})
+    return restore(move_columns(ordered, {"collection": 0, "position": 1}))
 
 
 def merge_preview(project_list: DataFrame, extract: DataFrame) -> DataFrame:
@@ -116,6 +117,7 @@ def merge_preview(project_list: DataFrame, extract: DataFrame) -> DataFrame:
     copies = empty_to_null(extract.select(*key_and_shelfmark))
     per_shelfmark = copies.groupBy(*key_and_shelfmark).agg(F.count("*").alias("unchanged"))
     per_key = per_shelfmark.groupBy(*LIST_KEY).agg(F.sum("unchanged").alias("partners"))
+    project_list, _ = lists.shield(project_list)
     listed = lookup(lists.list_side(project_list), per_shelfmark, key_and_shelfmark)
 
     is_new, in_extract = F.isnull("listed"), F.isnotnull("partners")
@@ -142,6 +144,7 @@ def merge_preview(project_list: DataFrame, extract: DataFrame) -> DataFrame:
 
 def workload(project_list: DataFrame, extract: DataFrame) -> DataFrame:
     """The books and pages to scan after a merge, per collection and opening angle."""
+    project_list, _ = lists.shield(project_list)
     per_key = stage(
         empty_to_null(extract, LIST_KEY)
         .withColumn("normpages", page_count(F.col("umfang")))

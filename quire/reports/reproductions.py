@@ -2,52 +2,88 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.dump_format import Mark
-from quire.functions.logic import any_of
-from quire.functions.records import first_value, values
-from quire.functions.text import match_key, nfc
+from quire.functions.logic import all_of, any_of, is_true
+from quire.functions.records import (
+    field_values,
+    first_value,
+    keep_fields,
+    subfield_equals,
+    subfield_exists,
+    subfield_startswith,
+    values,
+    with_institutions,
+)
+from quire.functions.text import match_key, nfc, null_if_empty
+from quire.operators.columns import compute_once
 from quire.operators.joins import lookup, mark_matches, matched
-from quire.presets import HOLDING_MARKS, PARENT_LIBRARY
+from quire.presets import HOLDING_MARKS, MUSEUM_LIBRARY, MUSEUM_LOCATION, PARENT_LIBRARY
 from quire.reports.links import IS_ONLINE, REPRODUCTION, TARGET
 from quire.sources.scratch import stage
 
 # The share of words that two titles need in common to pass as the same work.
 SAME_WORK = 0.5
 
+_OUR_LIBRARIES = (PARENT_LIBRARY, MUSEUM_LIBRARY)
+_MARK_TAGS = ("209A", "209C")
 _LINK = ("idn", "reproduction_idn")
 _WORD = r"[\p{L}\p{N}]+"
 
 
+def _own_copy_marks(placed: Column) -> Column:
+    """The shelfmarks and accession numbers of our copies, from fields that know their institution.
+
+    A copy belongs to the library that it names, or else to those that its institution names for
+    other copies. Where none is named, the copy is ours if it stands in one of our locations.
+    """
+    named_library = subfield_exists("247C", "9").on_field
+    our_library = subfield_equals("247C", "9", *_OUR_LIBRARIES).on_field
+    our_location = subfield_startswith("209A", "f", MUSEUM_LOCATION).on_field
+
+    def is_ours(field: Column) -> Column:
+        def found(test: Callable[[Column], Column], *shared: str) -> Column:
+            return F.exists(placed, lambda f: all_of(f[k].eqNullSafe(field[k]) for k in shared) & test(f))
+
+        copy = ("institution", "occurrence")
+        return (
+            F.when(found(named_library, *copy), found(our_library, *copy))
+            .when(found(named_library, "institution"), found(our_library, "institution"))
+            .otherwise(found(our_location, "institution"))
+        )
+
+    own = F.filter(keep_fields(_MARK_TAGS, placed), is_ours)
+    return F.flatten(F.array_compact(F.transform(own, lambda field: field_values(field, "a"))))
+
+
 def _profiles(records: DataFrame, marks: Sequence[Mark]) -> DataFrame:
     """What each record tells about the copy behind it, and the reproductions it links to."""
     in_museum = any_of(mark.as_field_test().on_record() for mark in marks)
-    described = records.select(
+    reproduced = subfield_exists(REPRODUCTION, TARGET).on_record()
+    placed = keep_fields([*_MARK_TAGS, "247C"], with_institutions(F.col("fields")))
+    described = compute_once(records, placed=F.when(reproduced, placed)).select(
         "idn",
         IS_ONLINE.on_record().alias("is_online"),
         in_museum.alias("in_museum"),
         first_value("021A", "a").alias("title"),
         values("247C", "9").alias("libraries"),
-        values(["209A", "209C"], "a").alias("copy_marks"),
+        values(_MARK_TAGS, "a").alias("copy_marks"),
+        _own_copy_marks(F.col("placed")).alias("own_marks"),
         F.array_distinct(values(REPRODUCTION, TARGET)).alias("reproductions"),
     )
-    # As in the copy rules, a copy that names no library is one of ours.
-    held_by = (
-        F.when(F.col("in_museum") | F.array_contains("libraries", PARENT_LIBRARY), "us")
-        .when(F.size("libraries") > 0, "others")
-        .when(F.size("copy_marks") > 0, "us")
-    )
+    ours = F.col("in_museum") | F.array_contains("libraries", PARENT_LIBRARY)
+    held_by = F.when(ours, "us").when(F.size("libraries") > 0, "others")
     return described.withColumn("held_by", held_by).drop("libraries")
 
 
-def _by_copy_mark(profiles: DataFrame, *kept: Column | str) -> DataFrame:
-    """The rows once for each of their shelfmarks and accession numbers, cleaned."""
-    marks = profiles.select(*kept, F.explode("copy_marks").alias("mark"))
-    return marks.withColumn("mark", match_key(F.col("mark"))).where(F.isnotnull("mark"))
+def _by_mark(rows: DataFrame, marks: Column | str, *kept: str) -> DataFrame:
+    """The rows once for each of these shelfmarks or accession numbers, cleaned."""
+    marked = rows.select(*kept, F.explode(marks).alias("mark"))
+    return marked.withColumn("mark", match_key(F.col("mark"))).where(F.isnotnull("mark"))
 
 
 def _word_overlap(*titles: str) -> Column:
@@ -57,14 +93,14 @@ def _word_overlap(*titles: str) -> Column:
     return F.try_divide(F.array_size(shared), F.array_size(together))
 
 
-def _evidence(records: DataFrame, marks: Sequence[Mark]) -> DataFrame:
+def _evidence(records: DataFrame, sources: DataFrame, marks: Sequence[Mark]) -> DataFrame:
     profiles = stage(_profiles(records, marks))
     links = profiles.withColumn("reproduction_idn", F.explode("reproductions"))
     targets = profiles.withColumnRenamed("idn", "reproduction_idn")
-    named = matched(
-        _by_copy_mark(links, *_LINK),
-        _by_copy_mark(targets.where("is_online"), "reproduction_idn"),
-        ["reproduction_idn", "mark"],
+    from_us = null_if_empty(F.trim("bibliothek")).isin(*_OUR_LIBRARIES)
+    notes = sources.withColumnRenamed("idn", "reproduction_idn").withColumn("from_us", from_us)
+    lenders = notes.groupBy("reproduction_idn").agg(
+        F.bool_and(is_true(~F.col("from_us"))).alias("sources_are_foreign")
     )
     pairs = lookup(
         links.selectExpr(*_LINK, "in_museum AS title_is_ours", "title AS own_title"),
@@ -72,31 +108,50 @@ def _evidence(records: DataFrame, marks: Sequence[Mark]) -> DataFrame:
         ["reproduction_idn"],
     )
     compared = pairs.withColumn("title_similarity", _word_overlap("own_title", "title"))
-    return mark_matches(compared.drop("own_title", "title"), named, _LINK, "names_our_copy")
+    evidence = lookup(compared.drop("own_title", "title"), lenders, ["reproduction_idn"])
+
+    own, noted = _by_mark(links, "own_marks", *_LINK), F.array("signatur")
+    mentions = {
+        "names_our_copy": _by_mark(targets.where("is_online"), "copy_marks", "reproduction_idn"),
+        "made_from_our_copy": _by_mark(notes.where("from_us"), noted, "reproduction_idn"),
+        "source_may_be_ours": _by_mark(notes.where("from_us IS NULL"), noted, "reproduction_idn"),
+    }
+    for flag, mentioned in mentions.items():
+        named = matched(own, mentioned, ["reproduction_idn", "mark"])
+        evidence = mark_matches(evidence, named, _LINK, flag)
+    return evidence
 
 
 def judge_reproductions(
-    records: DataFrame, blocklist: DataFrame, marks: Sequence[Mark] = HOLDING_MARKS
+    records: DataFrame,
+    sources: DataFrame,
+    blocklist: DataFrame,
+    marks: Sequence[Mark] = HOLDING_MARKS,
 ) -> DataFrame:
     """One row per title and linked reproduction: the evidence, a ``verdict`` and its ``reason``.
 
-    The verdict is ``block`` for an online reproduction that bears one of our copy's shelfmarks or
-    accession numbers, or that we hold under a like title. It is ``keep`` if the title is not ours,
-    or the reproduction is not online or another library's. Everything else is ``check``, because
-    blocking a title by mistake means that the book is never scanned.
+    ``sources`` are notes on the library and shelfmark that a reproduction was made from. The
+    verdict is ``block`` for an online reproduction whose source note or record names one of our own
+    copies, or that we hold under a like title. It is ``keep`` if the title is not ours, or the
+    reproduction is not online or another library's. Everything else is ``check``, because blocking
+    a title by mistake means that the book is never scanned.
     """
     ours, alike = F.col("held_by") == "us", F.col("title_similarity") >= SAME_WORK
     findings = [
         (~F.col("title_is_ours"), "keep", "title_not_ours"),
         (F.expr("idn = reproduction_idn"), "check", "self_link"),
-        (F.isnull("is_online"), "check", "no_record"),
         (~F.col("is_online"), "keep", "not_online"),
+        (F.col("sources_are_foreign"), "keep", "made_from_other_copy"),
+        (F.isnull("is_online"), "check", "no_record"),
+        (F.col("made_from_our_copy"), "block", "made_from_our_copy"),
+        (F.col("source_may_be_ours"), "check", "source_may_be_ours"),
+        (~ours, "keep", "held_by_others"),
         (F.col("names_our_copy"), "block", "names_our_copy"),
         (ours & alike, "block", "our_edition_of_same_work"),
         (ours, "check", "our_edition_under_other_title"),
-        (~ours, "keep", "held_by_others"),
         (F.lit(True), "check", "source_unknown"),
     ]
     first = F.coalesce(*[F.when(holds, F.lit(finding)) for holds, *finding in findings])
-    judged = _evidence(records, marks).withColumns({"verdict": first[0], "reason": first[1]})
+    evidence = _evidence(records, sources, marks)
+    judged = evidence.withColumns({"verdict": first[0], "reason": first[1]})
     return mark_matches(judged, blocklist, ["idn"], "already_blocked")

@@ -24,6 +24,9 @@ COPY_STATE = ("signatur_a", "standort", "ausleihcode", "wert")
 # The columns of a project list that mirror the catalogue.
 CATALOGUE_COLUMNS = ("bbg", "signatur_g", "signatur_a", "titel", "stuecktitel", "wert")
 
+# What a hand-made column "Position" is called, since merged lists have a position of their own.
+OWN_POSITION = "own_position"
+
 SUBFIELD = _struct("code", "value")
 FIELD = _struct("tag", "occurrence", ("subfields", T.ArrayType(SUBFIELD)))
 RECORDS = _struct("idn", ("fields", T.ArrayType(FIELD)))
@@ -129,6 +132,8 @@ VALUATION_SHEET = _struct(
     "wert",
 )
 
+REPRODUCTION_SOURCES = _struct(("note_no", T.LongType()), "idn", "bibliothek", "signatur")
+
 # The tables of a data folder, each stored as ``<name>.parquet``.
 TABLES = {
     "dump_lines": DUMP_LINES,
@@ -141,4 +146,5 @@ TABLES = {
     "cell_notes": CELL_NOTES,
     "restoration_list": RESTORATION_LIST,
     "valuation_sheet": VALUATION_SHEET,
+    "reproduction_sources": REPRODUCTION_SOURCES,
 }

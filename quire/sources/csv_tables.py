@@ -10,15 +10,17 @@ import csv
 import io
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.operators.columns import quoted, union_by_name
+from quire.operators.columns import quoted, union_by_name, unused_name
 from quire.sources.files import Location
+from quire.sources.numbering import PLACE, numbered, place_in_file
 from quire.sources.outputs import replacing
 
 _DIALECT = {
@@ -30,90 +32,27 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _CSV_FILE = re.compile(r"([^._].*)\.csv(?:\.gz)?")
-_HEADER_BYTES = 1 << 16
-_HEADER = re.compile(r'((?:[^"\r\n]|"[^"]*")*)(\r\n|\r|\n|\Z)')
+_FIRST_READ_BYTES = 1 << 12
+_HEADER = re.compile(rb'((?:[^"\r\n]++|"[^"]*+")*+)(\r\n|\r|\n|\Z)')
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # How Spark names the folder of a partition value.
 _FOLDER_PREFIX = "collection="
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+# The columns of a table in their order, each with its header.
+Layout = Mapping[str, str]
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write one table, replacing an earlier one. An empty table still gets its header."""
     replacing(df, path).csv(path, emptyValue="", **_DIALECT)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    headers: Mapping[str, str] | None = None,
-    keep_others: bool = False,
-) -> DataFrame:
-    """Read a file or table into the declared schema, finding columns by header and not by place.
-
-    ``headers`` gives the header of each column that is not stored under its own name. A column
-    that the table lacks is null, and so is a cell that does not fit its type. With
-    ``keep_others``, undeclared columns follow as text.
-    """
-    header = _read_header(Location(spark, path))
-    return _typed(header.reader(spark).csv(path), header, schema, headers or {}, keep_others)
-
-
-@dataclass(frozen=True)
-class _Header:
-    """The headers of a table, which may hold line breaks, and the line end that follows them."""
-
-    names: tuple[str, ...] = ("",)
-    line_end: str = "\n"
-
-    def columns(self) -> list[str]:
-        """A column name for each header: itself, unless Spark could not tell it from another."""
-        columns, taken = [], {"", "collection"}
-        for index, text in enumerate(self.names):
-            columns.append(f"_c{index}" if text.lower() in taken else text)
-            taken.add(text.lower())
-        return columns
-
-    def reader(self, spark: SparkSession, *more_columns: str) -> DataFrameReader:
-        """A reader that gives all cells as text."""
-        fields = [T.StructField(name, T.StringType()) for name in (*self.columns(), *more_columns)]
-        reader = spark.read.schema(T.StructType(fields))
-        return reader.options(**_DIALECT, multiLine=True, lineSep=self.line_end)
-
-
-def _read_header(table: Location) -> _Header:
-    file = table.data_file()
-    if file is None:
-        return _Header()
-    found = _HEADER.match(file.head(_HEADER_BYTES).decode("utf-8-sig", errors="replace"))
-    if found is None:
-        raise ValueError(f"{file.path} does not start with a CSV header")
-    names = next(csv.reader(io.StringIO(found[1], newline="")), [""])
-    return _Header(tuple(names), found[2] or "\n")
-
-
-def _typed(
-    raw: DataFrame,
-    header: _Header,
-    schema: T.StructType,
-    headers: Mapping[str, str],
-    keep_others: bool,
-) -> DataFrame:
-    """The text cells under their declared names and types. Of equal headers the first counts."""
-    declared = {text.lower(): n for n in schema.names for text in (n, headers.get(n, n))}
-    sources: dict[str, str] = {}
-    for text, column in zip(header.names, header.columns()):
-        sources.setdefault(declared.pop(text.lower(), column), quoted(column))
-    if "collection" in raw.columns:
-        sources["collection"] = "collection"
-    types = {field.name: field.dataType.simpleString() for field in schema}
-    if keep_others:
-        types |= {name: "string" for name in sources if name not in types}
-    return raw.selectExpr(
-        *[f"try_cast({sources.get(n, 'NULL')} AS {t}) AS {quoted(n)}" for n, t in types.items()]
-    )
+def layout_without(df: DataFrame, *left_out: str) -> Layout:
+    """All other columns, under their own names."""
+    return {name: name for name in df.columns if name not in ("collection", *left_out)}
 
 
 def _folder_name(collection: str) -> str:
@@ -125,22 +64,29 @@ def write_collection_tables(
     df: DataFrame,
     folder: str,
     collections: Iterable[str] = (),
-    without: Callable[[str], Sequence[str]] | None = None,
+    layout: Layout | None = None,
+    own_layouts: Mapping[str, Layout] | None = None,
 ) -> None:
     """Write one table per collection, replacing the folder's earlier tables.
 
     The named ``collections`` get a table even if they have no rows. Rows with a ``position`` are
-    written in that order. ``without`` tells which columns a collection's table leaves out; the
-    rows are then read once per distinct layout, so they should come from a stored table.
+    written in that order. Tables have the ``layout``, by default all columns, unless
+    ``own_layouts`` names one for their collection. The rows are read once per distinct layout.
     """
-    layouts = defaultdict(list)
-    if without:
-        for (collection,) in df.select("collection").distinct().collect():
-            layouts[tuple(without(collection))].append(collection)
-    tables = [df.where(df["collection"].isin(names)).drop(*cut) for cut, names in layouts.items()]
-    for index, rows in enumerate(tables or [df]):
+
+    def cells(chosen: Layout) -> tuple[str, ...]:
+        return tuple(f"{quoted(name)} AS {quoted(header)}" for name, header in chosen.items())
+
+    usual = cells(layout or layout_without(df))
+    special = {name: cells(own) for name, own in (own_layouts or {}).items() if cells(own) != usual}
+    chosen_rows = {usual: ~F.col("collection").isin(list(special)).eqNullSafe(True)}
+    for own in special.values():
+        chosen_rows[own] = F.col("collection").isin([c for c in special if special[c] == own])
+    for index, (columns, condition) in enumerate(chosen_rows.items()):
+        rows = df.where(condition)
         if "position" in rows.columns:
             rows = rows.sortWithinPartitions("collection", "position")
+        rows = rows.selectExpr("collection", *columns)
         writer = rows.write.mode("append") if index else replacing(rows, folder)
         writer.partitionBy("collection").csv(folder, emptyValue="", **_DIALECT)
 
@@ -148,41 +94,142 @@ def write_collection_tables(
     written = set(root.names())
     for collection in collections:
         if _folder_name(collection) not in written:
-            header_only = df.drop("collection", *(without(collection) if without else ())).limit(0)
+            header_only = df.selectExpr(*special.get(collection, usual)).limit(0)
             write_csv(header_only, (root / _folder_name(collection)).path)
 
 
-def read_collection_tables(
-    spark: SparkSession,
-    folder: str,
-    schema: T.StructType,
-    headers: Mapping[str, str] | None = None,
-    keep_others: bool = False,
-) -> DataFrame:
-    """Read all tables in a folder as one, aligned by their headers; see ``read_csv``.
-
-    A table is a folder ``collection=<name>`` or a file ``<name>.csv``, and its name fills the
-    ``collection`` column.
+@dataclass(frozen=True)
+class _Header:
+    """The headers of a file, which may hold line breaks, and the line end that follows them."""
+
+    texts: tuple[str, ...]
+    line_end: str
+
+    @staticmethod
+    def of(file: Location) -> _Header:
+        """Read a file as far as its header goes."""
+        size = _FIRST_READ_BYTES
+        while True:
+            start = file.head(size)
+            found = _HEADER.match(start)
+            if found and found.end() < size:
+                line = io.StringIO(found[1].decode("utf-8-sig", errors="replace"), newline="")
+                return _Header(tuple(next(csv.reader(line), [""])), found[2].decode() or "\n")
+            if len(start) < size:
+                raise ValueError(f"{file.path} does not start with a CSV header")
+            size *= 4
+
+    def layout(self, names: Mapping[str, str]) -> Layout:
+        """Name the columns. One that Spark could not tell from an earlier one goes by its place."""
+        layout = {}
+        for index, text in enumerate(self.texts):
+            name, taken = names.get(text.lower(), text), ["", "collection", *layout]
+            if unused_name(name, taken) != name:
+                name = text = unused_name(f"_c{index}", taken)
+            layout[name] = text
+        return layout
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How CSV files are read into a declared schema: each by its own header, never by place.
+
+    ``headers`` gives the header of each column that is not stored under its own name. A column
+    that a file lacks is null, and so is a cell that does not fit its type. With ``keep_others``,
+    undeclared columns follow as text. If a file lacks the column ``row_number``, rows are counted
+    through the files in the order of their names.
     """
-    root = Location(spark, folder)
-    if not root.exists():
-        raise FileNotFoundError(folder)
 
-    # Table folders with the same header share one scan.
-    folders: dict[_Header, list[str]] = defaultdict(list)
-    scans: list[tuple[DataFrame, _Header]] = []
+    schema: T.StructType
+    headers: Layout | None = None
+    keep_others: bool = False
+    row_number: str | None = None
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """One file, or one folder of files."""
+        return self._read(spark, [(None, Location(spark, path))])
+
+    def read_named(self, spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+        """The file or folder of each collection, as one table."""
+        return self._read(spark, [(name, Location(spark, path)) for name, path in paths.items()])
+
+    def read_folder(self, spark: SparkSession, folder: str) -> DataFrame:
+        """All folders ``collection=<name>`` and files ``<name>.csv`` in a folder, as one table."""
+        return self._read(spark, _tables_in(Location(spark, folder)), folder)
+
+    def layouts(self, spark: SparkSession, folder: str) -> dict[str, Layout]:
+        """The columns and headers that each collection has in ``read_folder``."""
+        layouts = defaultdict(dict)
+        for collection, table in _tables_in(Location(spark, folder)):
+            for header in _paths_by_header(table):
+                layouts[collection] |= self._layout(header)
+        return dict(layouts)
+
+    def _layout(self, header: _Header) -> Layout:
+        names = {name.lower(): name for name in self.schema.names}
+        return header.layout(names | {text.lower(): n for n, text in (self.headers or {}).items()})
+
+    def _reader(self, spark: SparkSession, header: _Header, *more: str) -> DataFrameReader:
+        fields = [T.StructField(name, T.StringType()) for name in (*self._layout(header), *more)]
+        reader = spark.read.schema(T.StructType(fields))
+        return reader.options(**_DIALECT, multiLine=True, lineSep=header.line_end)
+
+    def _cells(self, scan: DataFrame) -> list[str]:
+        given = scan.columns
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        if self.keep_others:
+            types |= {name: "string" for name in given if name not in types}
+        return [
+            f"try_cast({quoted(name) if name in given else 'NULL'} AS {kind}) AS {quoted(name)}"
+            for name, kind in types.items()
+        ]
+
+    def _read(
+        self, spark: SparkSession, tables: list[tuple[str | None, Location]], root: str = ""
+    ) -> DataFrame:
+        # The collection folders under one root share a scan as far as they share a header.
+        scans, partitions = [], defaultdict(list)
+        for collection, table in tables:
+            for header, paths in _paths_by_header(table).items():
+                if root and table.path.rpartition("/")[2].startswith(_FOLDER_PREFIX):
+                    partitions[header] += paths
+                else:
+                    scan = self._reader(spark, header).csv(paths)
+                    scans.append(scan.withColumn("collection", F.lit(collection)) if collection else scan)
+        for header, paths in partitions.items():
+            scan = self._reader(spark, header, "collection").option("basePath", root).csv(paths)
+            scans.append(scan.fillna("", "collection"))
+
+        if not scans:
+            return spark.createDataFrame([], self.schema)
+        if self.row_number is None or all(self.row_number in scan.columns for scan in scans):
+            return union_by_name(scan.selectExpr(*self._cells(scan)) for scan in scans)
+        placed = [scan.select(*map(F.expr, self._cells(scan)), place_in_file()) for scan in scans]
+        rows = numbered(union_by_name(placed), PLACE)
+        return rows.withColumn(self.row_number, F.coalesce(self.row_number, PLACE)).drop(PLACE)
+
+
+def _tables_in(root: Location) -> list[tuple[str, Location]]:
+    if not root.exists():
+        raise FileNotFoundError(root.path)
+    tables = []
     for name in sorted(root.names()):
-        table = root / name
         if name.startswith(_FOLDER_PREFIX):
-            folders[_read_header(table)].append(table.path)
+            value = name.removeprefix(_FOLDER_PREFIX)
+            tables.append(("" if value == _EMPTY_VALUE else unquote(value), root / name))
         elif file_name := _CSV_FILE.fullmatch(name):
-            header = _read_header(table)
-            raw = header.reader(spark).csv(table.path)
-            scans.append((raw.withColumn("collection", F.lit(file_name[1])), header))
-    for header, paths in folders.items():
-        raw = header.reader(spark, "collection").option("basePath", folder).csv(paths)
-        scans.append((raw.fillna("", "collection"), header))
-
-    if not scans:
-        return spark.createDataFrame([], schema)
-    return union_by_name(_typed(*scan, schema, headers or {}, keep_others) for scan in scans)
+            tables.append((file_name[1], root / name))
+    return tables
+
+
+def _paths_by_header(table: Location) -> dict[_Header, list[str]]:
+    """What to hand to Spark for each header in a table: its files, or the table if that is all."""
+    if not table.exists():
+        raise FileNotFoundError(table.path)
+    files = defaultdict(list)
+    for file in sorted(table.data_files(), key=lambda found: found.path):
+        files[_Header.of(file)].append(file)
+    return {
+        header: [_GLOB_CHARACTER.sub(r"\\\g<0>", f.path) for f in (own if len(files) > 1 else [table])]
+        for header, own in files.items()
+    }

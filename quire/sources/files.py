@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop_class(jvm, name: str):
+    return getattr(jvm, f"org.apache.hadoop.{name}")
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -19,7 +25,7 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _hadoop(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
+        return _hadoop_class(self.spark._jvm, name)
 
     def _resolve(self):
         path = self._hadoop("fs.Path")(self.path)
@@ -53,19 +59,34 @@ class Location:
         wanted = self._hadoop("fs.GlobFilter")(pattern)
         return sorted(entry.getPath().getName() for entry in system.listStatus(path, wanted))
 
-    def data_file(self) -> Location | None:
-        """This file, or any one file with content that Spark would read from this folder."""
+    def count(self, pattern: str = "*") -> int:
+        """How many names in this folder match a glob pattern; the names stay in the JVM."""
+        system, path = self._resolve()
+        return len(system.listStatus(path, self._hadoop("fs.GlobFilter")(pattern)))
+
+    def is_file(self) -> bool:
+        system, path = self._resolve()
+        return system.getFileStatus(path).isFile()
+
+    def size(self) -> int:
+        """The bytes in this file or under this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
+    def data_files(self) -> Iterator[Location]:
+        """This file, or the files that Spark would read from this folder; only those with content."""
         for entry in self._entries():
-            if entry.getPath().getName().startswith(("_", ".")):
+            path = entry.getPath().toString()
+            if path.rpartition("/")[2].startswith(("_", ".")):
                 continue
-            found = Location(self.spark, entry.getPath().toString())
             if entry.isDirectory():
-                found = found.data_file()
-            elif entry.getLen() == 0:
-                found = None
-            if found:
-                return found
-        return None
+                yield from Location(self.spark, path).data_files()
+            elif entry.getLen():
+                yield Location(self.spark, path)
+
+    def data_file(self) -> Location | None:
+        """Any one of the ``data_files``."""
+        return next(self.data_files(), None)
 
     def holds_parquet(self) -> bool:
         """Whether this is a Parquet file, or a folder or glob pattern of such files."""

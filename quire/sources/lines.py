@@ -5,24 +5,32 @@ Each is accepted as a Parquet table of lines or as text files, compressed or not
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire import schemas
 from quire.functions import plain_format
 from quire.functions.records import ID_CODE, ID_TAG, first_value
+from quire.operators.columns import union_by_name
 from quire.operators.joins import lookup
-from quire.operators.ordering import with_position
+from quire.operators.ordering import carry_forward
 from quire.operators.partitions import spread
 from quire.sources.files import Location
+from quire.sources.numbering import numbered, place_in_file
 from quire.sources.outputs import replacing
 from quire.sources.scratch import stage
 
 
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """The dump, one record per line. Lines stay bytes, since some are not valid UTF-8."""
-    return spread(_read_lines(spark, path, schemas.DUMP_LINES), "line_no")
+def read_dump(spark: SparkSession, path: str, needed: Column | None = None) -> DataFrame:
+    """The dump, one record per line. Lines stay bytes, since some are not valid UTF-8.
+
+    Text files are staged to be numbered. Lines that are not ``needed`` are spared that and left
+    out; in a table they remain, for the caller's own filter.
+    """
+    return spread(_read_lines(spark, path, schemas.DUMP_LINES, needed), "line_no")
 
 
 def read_blocklist_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,43 +40,38 @@ def read_blocklist_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_copy_lines(spark: SparkSession, path: str) -> DataFrame:
     """The copy text. As text files, it lies in one folder ``collection=<name>`` per collection."""
+    source = Location(spark, path)
+    file = source.data_file() if source.exists() else None
+    if file and not source.holds_parquet() and "/collection=" not in file.path:
+        raise ValueError(f"{file.path} lies in no collection's folder; use read_copy_files")
     return _read_lines(spark, path, schemas.COPY_LINES)
 
 
-def _read_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_copy_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The copy text, from the file that is named for each collection."""
+    files = [
+        _text(spark, path).select("line", F.lit(collection).alias("collection"), place_in_file())
+        for collection, path in paths.items()
+    ]
+    return numbered(union_by_name(files), "line_no").select(*schemas.COPY_LINES.names)
+
+
+def _text(spark: SparkSession, path: str, *from_folders: T.StructField) -> DataFrame:
+    schema = T.StructType([T.StructField("line", T.StringType()), *from_folders])
+    return spark.read.schema(schema).text(path, lineSep="\n")
+
+
+def _read_lines(
+    spark: SparkSession, path: str, schema: T.StructType, needed: Column | None = None
+) -> DataFrame:
     source = Location(spark, path)
     if source.holds_parquet():
         return spark.read.schema(schema).parquet(path)
     if source.exists() and source.data_file() is None:
         return spark.createDataFrame([], schema)
-    from_folders = [field for field in schema if field.name not in ("line_no", "line")]
-    text_schema = T.StructType([T.StructField("line", T.StringType()), *from_folders])
-    text = spark.read.schema(text_schema).text(path, lineSep="\n")
+    text = _text(spark, path, *[field for field in schema if field.name not in ("line_no", "line")])
     typed = text.withColumn("line", F.col("line").cast(schema["line"].dataType))
-    return _number_lines(typed).select(*schema.names)
-
-
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Add ``line_no``, counting from 1 through the files in the order of their names.
-
-    The lines are staged as they are read. That fixes their order within each block of a file, and
-    it turns a gzip file, which only one task can read, into a table that all tasks can. Only the
-    blocks are then sorted, never the lines.
-    """
-    block = ["_file", "_offset"]
-    lines = stage(
-        text.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_offset"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
-    )
-    blocks = lines.groupBy(*block).agg(F.min("_id").alias("first"), F.count("*").alias("size"))
-    shifts = with_position(blocks, block, totals_before={"before": "size"}).selectExpr(
-        *block, "before + 1 - first AS _shift"
-    )
-    return lookup(lines, stage(shifts), block).withColumn("line_no", F.expr("_id + _shift"))
+    return numbered(typed.select("*", place_in_file()), "line_no", needed).select(*schema.names)
 
 
 def write_dump(lines: DataFrame, path: str) -> None:
@@ -85,15 +88,29 @@ def write_plain_records(records: DataFrame, folder: str) -> None:
 
 
 def read_plain_records(spark: SparkSession, path: str) -> DataFrame:
-    """Nested records from plain text in which a blank line follows each record.
+    """Nested records from plain text with either kind of line end.
 
-    This needs no shuffle. For text whose blank lines cannot be trusted, use ``read_copy_lines``.
+    Every id field opens a record, so blank lines may be missing. Fields between a blank line and
+    the next id field belong to the record of that id. Records without an id are left out.
     """
-    lines = F.filter(F.split("value", "\n"), lambda line: plain_format.is_field_line(line))
+    line, line_no = F.col("line"), F.col("line_no")
+    marks = {
+        "opened": F.when(plain_format.is_field_line(line, ID_TAG), line_no),
+        "paragraph": F.when(~line.rlike(r"\S"), line_no),
+    }
+    lines = numbered(_text(spark, path).select("line", place_in_file()), "line_no")
+    placed = carry_forward(lines.withColumns(marks), list(marks), "line_no")
+    runs = stage(
+        placed.where(plain_format.is_field_line(line))
+        .groupBy(*[F.nvl(mark, F.lit(0)).alias(mark) for mark in marks])
+        .agg(F.collect_list(F.struct(line_no, line)).alias("lines"))
+    )
+    ids = runs.where("opened > paragraph").groupBy("paragraph").agg(F.min("opened").alias("first"))
+    whole = F.sort_array(F.flatten(F.collect_list("lines")))["line"]
     return (
-        spark.read.text(path, lineSep="\n\n")
-        .withColumn("fields", F.transform(lines, plain_format.parse_field))
-        .withColumn("idn", first_value(ID_TAG, ID_CODE))
+        lookup(runs, ids, ["paragraph"])
+        .groupBy(F.greatest("opened", "first"))
+        .agg(F.transform(whole, plain_format.parse_field).alias("fields"))
+        .select(first_value(ID_TAG, ID_CODE).alias("idn"), "fields")
         .where(F.isnotnull("idn"))
-        .drop("value")
     )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire import schemas
-from quire.sources.csv_tables import read_collection_tables, write_collection_tables
+from quire.operators.columns import quoted, unused_name
+from quire.sources.csv_tables import CsvFormat, Layout, write_collection_tables
 from quire.sources.files import Location
 from quire.sources.outputs import replacing
 
@@ -22,29 +25,62 @@ SHEET_HEADERS = {
     "opening_angle": "max. Öffnungs-winkel",
     "restoration_hours": "Rest.-\nAufwand gesamt\n(in Std.)",
     "restaurierung": "Restaurierung",
+    "position": "Rang im Regal",
+    schemas.OWN_POSITION: "Position",
 }
 
+# Measures stay as they were typed, such as "23,5" or "ca. 4".
+_SHEET = T.StructType(
+    [
+        T.StructField(field.name, T.StringType()) if field.dataType == T.DoubleType() else field
+        for field in schemas.PROJECT_LIST
+    ]
+)
+SHEETS = CsvFormat(_SHEET, SHEET_HEADERS, keep_others=True)
+
+# What a merge fills in; a sheet that lacks one of these columns gets it.
+_MERGED_COLUMNS = (
+    *("gruppe", "digi", "portal_link", "akz", "idn", "signatur"),
+    *schemas.CATALOGUE_COLUMNS,
+    *("restaurierung", "position"),
+)
+
 # Folders are named by a copy of the collection, so that the files keep every column in its place.
 _FOLDER_COLUMN = "list_of"
 
 
-def write_sheets(project_list: DataFrame, folder: str) -> None:
-    """Write one CSV sheet per collection, under the sheet headers."""
-    write_collection_tables(project_list.withColumnsRenamed(SHEET_HEADERS), folder)
+def write_sheets(
+    project_list: DataFrame,
+    folder: str,
+    collections: Iterable[str] = (),
+    layouts: Mapping[str, Layout] | None = None,
+) -> None:
+    """Write one CSV sheet per collection, also for the named ``collections`` that have no rows.
+
+    ``layouts`` are those of the sheets that the lists came from, whose headers and order are kept.
+    """
+    usual = {n: SHEET_HEADERS.get(n, n) for n in project_list.columns if n != "collection"}
+    own = {
+        collection: {**layout, **{n: usual[n] for n in _MERGED_COLUMNS if n not in layout}}
+        for collection, layout in (layouts or {}).items()
+    }
+    write_collection_tables(project_list, folder, {*collections, *own}, usual, own)
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of CSV sheets. Columns that people added come along as text."""
-    return read_collection_tables(
-        spark, folder, schemas.PROJECT_LIST, SHEET_HEADERS, keep_others=True
-    )
+    sheets = SHEETS.read_folder(spark, folder)
+    if "position" in sheets.columns:
+        return sheets.withColumn("position", F.col("position").try_cast("long"))
+    return sheets
 
 
 def write_lists(project_list: DataFrame, folder: str) -> None:
     """Write one Parquet table per collection, in the order of ``position``."""
-    rows = project_list.withColumn(_FOLDER_COLUMN, F.col("collection"))
-    ordered = rows.sortWithinPartitions(_FOLDER_COLUMN, "position")
-    replacing(ordered, folder).partitionBy(_FOLDER_COLUMN).parquet(folder)
+    by_folder = unused_name(_FOLDER_COLUMN, project_list.columns)
+    rows = project_list.withColumn(by_folder, F.col("collection"))
+    ordered = rows.sortWithinPartitions(by_folder, "position")
+    replacing(ordered, folder).partitionBy(by_folder).parquet(folder)
     # A partitioned write of no rows leaves no file, and the columns would be lost.
     if Location(project_list.sparkSession, folder).data_file() is None:
         project_list.limit(0).write.mode("append").parquet(folder)
@@ -53,10 +89,12 @@ def write_lists(project_list: DataFrame, folder: str) -> None:
 def read_lists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the lists from a Parquet table, from the output of a run, or from CSV sheets.
 
-    Without ``schema``, a Parquet table gives all the columns it has.
+    Without ``schema``, all columns come along that people have added.
     """
     if schema is not None:
-        return spark.read.schema(schema).parquet(path).drop(_FOLDER_COLUMN)
-    if Location(spark, path).holds_parquet():
-        return spark.read.parquet(path).drop(_FOLDER_COLUMN)
-    return read_sheets(spark, path)
+        return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
+    source = Location(spark, path)
+    if not source.holds_parquet():
+        return read_sheets(spark, path)
+    by_folder = {name.partition("=")[0] for name in source.matching(f"{_FOLDER_COLUMN}*=*")}
+    return spark.read.parquet(path).drop(*by_folder)

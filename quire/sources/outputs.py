@@ -2,31 +2,57 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
-from itertools import islice
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from quire.sources.files import Location
 
-# What Spark puts into a table's folder: part files, partition folders and hidden markers.
-_WRITTEN_BY_SPARK = re.compile(r"part-\d+-|\w+=|[._]")
-_NAMES_CHECKED = 200
+# What a table's folder holds besides partition folders: part files, checksums, traces of an
+# unfinished write, and the markers of Spark and of these jobs.
+_WRITTEN_BY_JOBS = (
+    "part-[0-9]*-????????-????-????-????-????????????[-.]c[0-9][0-9][0-9]{,.*}.{parquet,csv,txt,gz}",
+    ".*.crc",
+    "_temporary",
+    ".spark-staging-*",
+    "_SUCCESS",
+    "_done-*",
+    "_version-*",
+)
+_PARTITION = "[!.]*=*"
+_EXPECTED = "{" + ",".join([*_WRITTEN_BY_JOBS, _PARTITION]) + "}"
+
+
+def _foreign_file(folder: Location) -> Location | None:
+    """Something at or under a table's path that no job wrote. Every name is checked."""
+    if folder.is_file():
+        return folder
+    if folder.count() > folder.count(_EXPECTED):
+        return folder / min(set(folder.names()) - set(folder.matching(_EXPECTED)))
+    partitions = (folder / name for name in folder.matching(_PARTITION))
+    return next(filter(None, map(_foreign_file, partitions)), None)
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that wholly replaces the table at a path. It refuses a path with other content."""
-    for name in islice(Location(df.sparkSession, path).names(), _NAMES_CHECKED):
-        if not _WRITTEN_BY_SPARK.match(name):
-            raise FileExistsError(f"{path} holds {name}, which is not part of an earlier result")
+    folder = Location(df.sparkSession, path)
+    if folder.exists() and (foreign := _foreign_file(folder)):
+        raise FileExistsError(f"{foreign.path} is not part of an earlier result")
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a Parquet table, replacing an earlier one."""
+    replacing(df, path).parquet(path, partitionBy=partition_by)
+    # A partitioned write of no rows leaves no file, and the columns would be lost.
+    if partition_by and Location(df.sparkSession, path).data_file() is None:
+        df.limit(0).write.mode("append").parquet(path)
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as stored."""
-    replacing(df, path).parquet(path)
+    write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

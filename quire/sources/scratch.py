@@ -70,11 +70,3 @@ def stage(
         writer = df.write.options(**{**_STAGE_OPTIONS, **(options or {})})
         writer.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute the rows once, keeping their partitions and order, which staging does not."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(scratch_path(df.sparkSession, "checkpoints"))
-    return df.checkpoint()

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from quire.sources.files import Location
-from quire.sources.scratch import checkpoint
 
 LATEST = "latest"
 _DATED_FOLDER = "[0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
@@ -30,13 +29,17 @@ def dated_folder(root: str, run_date: date) -> str:
 
 
 def publish(
-    df: DataFrame, root: str, run_date: date, write: Callable[[DataFrame, str], None]
+    df: DataFrame, run_date: date, writers: Mapping[str, Callable[[DataFrame, str], None]]
 ) -> None:
-    """Write a result under its run date and as ``latest``, replacing both.
+    """Under each root, have its writer replace the folders of the run date and of ``latest``.
 
-    Repeating an older date leaves ``latest`` alone.
+    Repeating an older date leaves ``latest`` alone. The rows are cached between the writes.
     """
-    rows = checkpoint(df)
-    write(rows, dated_folder(root, run_date))
-    if run_stamp(run_date) == max(Location(df.sparkSession, root).matching(_DATED_FOLDER)):
-        write(rows, f"{root}/{LATEST}")
+    df.persist()
+    try:
+        for root, write in writers.items():
+            write(df, dated_folder(root, run_date))
+            if run_stamp(run_date) == max(Location(df.sparkSession, root).matching(_DATED_FOLDER)):
+                write(df, f"{root}/{LATEST}")
+    finally:
+        df.unpersist()

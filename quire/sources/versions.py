@@ -1,13 +1,14 @@
-"""A Parquet table that is replaced as a whole while its previous version stays readable."""
+"""Parquet tables that change while their previous version stays readable."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.sources.files import Location
-from quire.sources.outputs import replacing
+from quire.sources.outputs import write_table
 
 _MARKER = "_version-"
 
@@ -49,12 +50,78 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.folder} holds no complete version")
         return default
 
-    def write(self, df: DataFrame, version: int | None = None) -> None:
+    def size(self) -> int:
+        """The bytes of the newest complete version."""
+        return self._slot(self._newest()[1]).size()
+
+    def write(
+        self, df: DataFrame, version: int | None = None, partition_by: str | None = None
+    ) -> None:
         """Store the rows as the next version. They may be derived from the current one."""
         newest, index = self._newest()
         version = newest + 1 if version is None else version
         if version <= newest:
             raise ValueError(f"{self.folder} is already at version {newest}")
         slot = self._slot(index + 1)
-        replacing(df, slot.path).parquet(slot.path)
+        write_table(df, slot.path, partition_by)
         (slot / f"{_MARKER}{version}").touch()
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table with one row per key, to which numbered changes are applied at their own cost.
+
+    Changes are stored beside the base, and ``combine``, which merges rows by key, applies them on
+    reading. They are folded into the base once they have reached its size, so all rewriting
+    together costs no more than twice the changes. For one writer at a time.
+    """
+
+    spark: SparkSession
+    folder: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    @property
+    def _base(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/base")
+
+    def _change(self, index: int) -> Location:
+        return Location(self.spark, self.folder) / f"changes/{index}"
+
+    def _state(self) -> tuple[int, list[Location]]:
+        """The newest complete version, and the changes that lead to it from the base."""
+        version, changes = self._base.version(), []
+        while (self._change(len(changes)) / f"{_MARKER}{version + 1}").exists():
+            changes.append(self._change(len(changes)))
+            version += 1
+        return version, changes
+
+    def version(self) -> int:
+        """The number of the last change that was applied; -1 if there is none."""
+        return self._state()[0]
+
+    def read(self) -> DataFrame:
+        """One row per key, with all changes applied."""
+        paths, base = [change.path for change in self._state()[1]], self._base.read()
+        if not paths:
+            return base
+        return self.combine(base.unionByName(self.spark.read.schema(base.schema).parquet(*paths)))
+
+    def apply(self, rows: DataFrame, version: int) -> None:
+        """Apply the next change, which has one row per key."""
+        newest, changes = self._state()
+        if version != newest + 1:
+            raise ValueError(f"{self.folder} is at version {newest} and cannot take {version}")
+        if newest < 0:
+            self._base.write(rows, version)
+            return
+        change = self._change(len(changes))
+        write_table(rows, change.path)
+        (change / f"{_MARKER}{version}").touch()
+        if sum(stored.size() for stored in [*changes, change]) >= self._base.size():
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the changes into the base, which is then the whole table."""
+        version, changes = self._state()
+        if changes:
+            self._base.write(self.read(), version)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quire.sources.versions import VersionedTable
+from quire.sources.versions import UpsertTable
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
@@ -35,14 +35,10 @@ def first_seen_now() -> Column:
 
 
 def merge_into(
-    updates: DataFrame,
-    table: VersionedTable,
-    summarize: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
+    updates: DataFrame, table: UpsertTable, summarize: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """A writer that folds each micro-batch into a table.
+    """A writer that applies each micro-batch to a table, as the rows that ``summarize`` makes of it.
 
-    ``summarize`` turns a batch into rows of the table, and ``combine`` merges such rows by key.
     The batch number is the table's version, so a batch that is replayed is not applied again.
     """
 
@@ -51,9 +47,6 @@ def merge_into(
             # The batch still has to run, or its state store would miss this version.
             batch.write.format("noop").mode("append").save()
             return
-        rows = summarize(batch)
-        if table.version() >= 0:
-            rows = combine(rows.unionByName(table.read()))
-        table.write(rows, batch_id)
+        table.apply(summarize(batch), batch_id)
 
     return updates.writeStream.outputMode("update").foreachBatch(apply)

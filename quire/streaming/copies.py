@@ -7,17 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quire.operators.columns import empty_to_null
-from quire.operators.joins import unmatched
+from quire.operators.joins import match
 from quire.schemas import COPY_KEY, COPY_STATE, LIST_KEY
 from quire.sources.outputs import store
-from quire.sources.versions import VersionedTable
+from quire.sources.scratch import stage
+from quire.sources.versions import UpsertTable
 from quire.streaming.batches import first_seen_now, merge_into, start, with_batch_time
 
 _COPY = ("collection", *COPY_KEY)
 
 
-def _state_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/copies")
+def _combine_states(states: DataFrame) -> DataFrame:
+    return states.groupBy(*_COPY).agg(
+        F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
+        F.max("newest").alias("newest"),
+    )
+
+
+def state_table(spark: SparkSession, folder: str) -> UpsertTable:
+    """The table that ``start_copy_state`` keeps up to date."""
+    return UpsertTable(spark, f"{folder}/copies", _combine_states)
 
 
 def start_copy_state(rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -32,21 +41,15 @@ def start_copy_state(rows: DataFrame, folder: str, every: str | None = None) ->
             F.max(F.struct("snapshot_date", *COPY_STATE)).alias("newest"),
         )
 
-    def combine(states: DataFrame) -> DataFrame:
-        return states.groupBy(*_COPY).agg(
-            F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
-            F.max("newest").alias("newest"),
-        )
-
     needed = rows.select(*_COPY, "snapshot_date", *COPY_STATE)
-    table = _state_table(rows.sparkSession, folder)
-    return start(merge_into(needed, table, summarize, combine), folder, every)
+    table = state_table(rows.sparkSession, folder)
+    return start(merge_into(needed, table, summarize), folder, every)
 
 
 def read_copy_state(spark: SparkSession, folder: str) -> DataFrame:
     """What ``start_copy_state`` knows so far."""
     return (
-        _state_table(spark, folder)
+        state_table(spark, folder)
         .read()
         .selectExpr(
             *_COPY,
@@ -67,9 +70,11 @@ def start_announcements(
 ) -> StreamingQuery:
     """Announce each arriving key once, unless the list has it or its title is blocked.
 
-    Every batch has a folder of its own, which a replay of that batch replaces.
+    The keys of both lists are prepared once, when the stream starts. Every batch has a folder of its
+    own, which a replay of that batch replaces.
     """
-    listed = empty_to_null(project_list.select(*LIST_KEY), ["akz", "idn"])
+    listed = stage(empty_to_null(project_list.select(*LIST_KEY), ["akz", "idn"]).distinct())
+    blocked = stage(blocklist.select("idn").distinct())
     new_keys = (
         empty_to_null(rows.select(*LIST_KEY), ["akz", "idn"])
         .transform(with_batch_time)
@@ -80,7 +85,7 @@ def start_announcements(
     )
 
     def announce(batch: DataFrame, batch_id: int) -> None:
-        unlisted = unmatched(unmatched(batch, blocklist, ["idn"]), listed, LIST_KEY)
+        unlisted = match(match(batch, blocked, ["idn"], "left_anti"), listed, LIST_KEY, "left_anti")
         store(unlisted, f"{folder}/announced/batch={batch_id}")
 
     return start(new_keys.writeStream.outputMode("update").foreachBatch(announce), folder, every)

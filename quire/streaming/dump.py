@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quire.operators.joins import mark_matches
 from quire.plans import exports, ingest
 from quire.presets import DEFAULT_PROJECT, Project
-from quire.sources.versions import VersionedTable
+from quire.sources.versions import UpsertTable
 from quire.streaming.batches import first_seen_now, merge_into, start, with_batch_time
 
 
@@ -31,9 +31,17 @@ def read_subset(spark: SparkSession, folder: str, destination: str | None = None
     return ingest.read_sorted_lines(spark, f"{folder}/lines", destination)
 
 
-def counts_table(spark: SparkSession, folder: str) -> VersionedTable:
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("collection").agg(
+        F.max("line_count").alias("line_count"),
+        F.sum("title_count").alias("title_count"),
+        F.sum("blocked_titles").alias("blocked_titles"),
+    )
+
+
+def counts_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The table that ``start_counts`` keeps up to date."""
-    return VersionedTable(spark, f"{folder}/counts")
+    return UpsertTable(spark, f"{folder}/counts", _add_up)
 
 
 def start_counts(
@@ -59,13 +67,6 @@ def start_counts(
         .where("is_new OR idn IS NULL")
     )
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("collection").agg(
-            F.max("line_count").alias("line_count"),
-            F.sum("title_count").alias("title_count"),
-            F.sum("blocked_titles").alias("blocked_titles"),
-        )
-
     def summarize(batch: DataFrame) -> DataFrame:
         rows = mark_matches(batch, blocklist, ["idn"], "blocked").selectExpr(
             "collection",
@@ -73,7 +74,7 @@ def start_counts(
             "int(idn IS NOT NULL) AS title_count",
             "int(blocked) AS blocked_titles",
         )
-        return combine(rows)
+        return _add_up(rows)
 
     table = counts_table(lines.sparkSession, folder)
-    return start(merge_into(updates, table, summarize, combine), folder, every)
+    return start(merge_into(updates, table, summarize), folder, every)

@@ -6,43 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quire import schemas
 from quire.functions.text import note_author, note_text
-from quire.sources.versions import VersionedTable
-from quire.streaming.batches import first_seen_now, merge_into, start, with_batch_time
+from quire.sources.versions import UpsertTable
+from quire.streaming.batches import merge_into, start
 
 _CELL = ("row_no", "column_name")
 
 
-def _cell_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/cells")
+def _combine(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_CELL).agg(
+        F.sum("note_count").alias("note_count"), F.max("newest").alias("newest")
+    )
+
+
+def cell_table(spark: SparkSession, folder: str) -> UpsertTable:
+    """The table that ``start_current_notes`` keeps up to date."""
+    return UpsertTable(spark, f"{folder}/cells", _combine)
 
 
 def start_current_notes(notes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep one row per cell with its newest note and its number of distinct notes."""
+    """Keep one row per cell with its newest note and its number of distinct notes.
+
+    Deliveries with the same ``note_id`` are copies, so the state remembers only the ids.
+    """
     first_deliveries = (
         notes.where(F.isnotnull("note"))
-        .transform(with_batch_time)
-        .groupBy(*schemas.CELL_NOTES.names)
-        .agg(first_seen_now().alias("is_new"))
-        .where("is_new")
+        .dropDuplicates(["note_id"])
         .selectExpr(*_CELL, "1L AS note_count", "struct(noted_at, note_id, note) AS newest")
     )
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_CELL).agg(
-            F.sum("note_count").alias("note_count"), F.max("newest").alias("newest")
-        )
-
-    table = _cell_table(notes.sparkSession, folder)
-    return start(merge_into(first_deliveries, table, combine, combine), folder, every)
+    table = cell_table(notes.sparkSession, folder)
+    return start(merge_into(first_deliveries, table, _combine), folder, every)
 
 
 def read_current_notes(spark: SparkSession, folder: str) -> DataFrame:
     """What ``start_current_notes`` knows so far, with each note split into author and text."""
     note = F.col("newest.note")
     return (
-        _cell_table(spark, folder)
+        cell_table(spark, folder)
         .read()
         .select(
             *_CELL,

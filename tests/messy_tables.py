@@ -236,6 +236,10 @@ class MessyTables:
     def valuation_sheet(self) -> list[dict]:
         return self.numbered(self.books("valuation_sheet", 200), "row_no")
 
+    def reproduction_sources(self) -> list[dict]:
+        notes = [self.row("reproduction_sources", idn=self.random.choice(IDS)) for _ in range(60)]
+        return self.numbered(notes, "note_no")
+
 
 def write_messy_tables(folder: str, seed: int) -> None:
     tables = MessyTables(seed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quire.operators.ordering import MIN_RANGE_ROWS_SETTING
+from quire.operators.ordering import MIN_RANGES_SETTING
 from quire.schemas import TABLES
 
-# Small data then takes the paths of large data: many ranges, and no automatic broadcast.
-AS_ON_A_CLUSTER = {MIN_RANGE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Small data then is treated like large data: many ranges, and no automatic broadcast.
+AS_ON_A_CLUSTER = {MIN_RANGES_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def table(spark: SparkSession, schema: T.StructType, *rows: Mapping) -> DataFrame:
@@ -54,6 +55,15 @@ def dump_line(fields: Iterable[dict]) -> bytes:
     return text.encode()
 
 
+def csv_rows(folder: Path) -> list[list[str]]:
+    """The header and rows of a table, read without Spark from its files in name order."""
+    parts = []
+    for file in sorted(folder.glob("*.csv")):
+        with file.open(newline="", encoding="utf-8") as text:
+            parts.append(list(csv.reader(text)))
+    return [parts[0][0], *[row for part in parts for row in part[1:]]]
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset, with floats cut to a precision that summing order cannot affect."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from bisect import bisect_left, bisect_right
+from datetime import date
 from statistics import mean, median
 
 import pytest
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.models import books
+from quire.models.linear import log_ratio, predict_quantity, split_of
 from quire.queries import dump, estimates, extents, history
 from quire.queries.definitions import defining_sql
-from quire.reports.extents import numeral_misreadings
 from quire.reports.history import estimated_sizes
 from quire.reports.reproductions import judge_reproductions
-from tests.support import assert_same_rows, field, record, run_sql, table
+from tests.support import assert_same_rows, field, record, run_sql, table, write_parquet
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -136,36 +137,67 @@ def test_values_with_next_to_nothing_to_learn_from(spark, appraised):
     assert predicted == pytest.approx([1, 80, 160][len(appraised)])
 
 
+def test_every_one_of_many_category_values_is_learnt(spark):
+    rows = spark.range(30_000).selectExpr("id AS row_no", "string(id % 501) AS kind")
+    rows = rows.withColumn("price", F.expr("exp(int(kind) % 4)")).withColumn("split", split_of(F.col("price")))
+    predicted = predict_quantity(rows, "price", "guess", [F.lit(0)], [F.col("kind")])
+    assert predicted.where("split = 'test'").agg(F.expr("max(abs(ln(guess / price)))")).first()[0] < 0.15
+
+
+def test_unusual_measures_keep_their_value(spark):
+    measures = spark.sql("SELECT explode(array(0.02D, 40D, 20000D, 0D, NULL)) AS measure")
+    totals = measures.select(F.exp(sum(log_ratio(F.col("measure"), typical=20.0, spread=10.0))))
+    assert_same_rows(totals, zip([0.001, 2.0, 1000.0, None, None]))
+
+
 def test_verdicts_on_reproductions(spark):
     ours, online = field("017A", "ayy"), field("002@", "0Oal")
-    shelved, titled = field("209A/01", "aIV 9, 2"), field("021A", "aDie Bücher der Natur")
-    reproductions = {
-        "names_our_copy": ("block", [online, field("209A/01", "aiv 9,2")]),
-        "our_edition_of_same_work": ("block", [online, ours, field("021A", "aBu\u0308cher Natur")]),
-        "our_edition_under_other_title": ("check", [online, ours, field("021A", "aSammlung")]),
-        "held_by_others": ("keep", [online, titled, field("247C/01", "9111111111")]),
-        "source_unknown": ("check", [online, titled]),
-        "not_online": ("keep", [ours, titled, shelved]),
-    }
-    records = [record(f"to {name}", *fields) for name, (_, fields) in reproductions.items()]
-    for name in [*reproductions, "no_record"]:
-        records.append(record(name, ours, titled, shelved, *[field("039I", f"9to {name}")] * 2))
-    records.append(record("title_not_ours", shelved, field("039I", "9to names_our_copy")))
-    records.append(record("self_link", ours, online, field("039I", "9self_link", "9")))
-    blocklist = spark.sql("SELECT 'not_online' AS idn")
-
-    result = judge_reproductions(table(spark, schemas.RECORDS, *records), blocklist)
-
-    verdicts = {name: verdict for name, (verdict, _) in reproductions.items()}
-    verdicts |= {"no_record": "check", "title_not_ours": "keep", "self_link": "check"}
+    titled, foreign = field("021A", "aDie Bücher der Natur"), field("247C/01", "9111111111")
+    copies = [field("101@", "a1"), field("209A/01", "fDBSM/M", "aIV 9, 2")]
+    copies += [field("101@", "a2"), field("209A/01", "aRar. 5"), foreign, field("209A/02", "aRar. 6")]
+    # Per case: the verdict, the reason, the reproduction's fields, and its source note.
+    cases = [
+        ("block", "names_our_copy", [online, field("209A/01", "aiv 9,2")], None),
+        ("block", "our_edition_of_same_work", [online, ours, field("021A", "aBu\u0308cher Natur")], None),
+        ("block", "made_from_our_copy", [online], ("009033645", "IV 9,2")),
+        ("check", "our_edition_under_other_title", [online, ours, field("021A", "aSammlung")], None),
+        ("check", "source_unknown", [online, titled], None),
+        ("check", "source_unknown", [online, field("209A/01", "aRar. 6")], ("009033645", "Rar. 5")),
+        ("check", "source_may_be_ours", [online], ("", "IV 9, 2")),
+        ("check", "no_record", None, None),
+        ("keep", "held_by_others", [online, titled, foreign], None),
+        ("keep", "held_by_others", [online, field("209A/01", "aRar. 5"), foreign], None),
+        ("keep", "made_from_other_copy", [online, ours, titled], ("111111111", "IV 9, 2")),
+        ("keep", "not_online", [ours, titled, *copies], None),
+    ]
+    records = [record("not ours", field("039I", "9to 0"))]
+    records.append(record("itself", ours, online, field("039I", "9itself", "9")))
+    notes, expected = [], [("not ours", "keep", "title_not_ours"), ("itself", "check", "self_link")]
+    for n, (verdict, reason, fields, note) in enumerate(cases):
+        records.append(record(str(n), ours, titled, *[field("039I", f"9to {n}")] * 2, *copies))
+        records += [record(f"to {n}", *fields)] if fields else []
+        notes += [dict(idn=f"to {n}", bibliothek=note[0], signatur=note[1])] if note else []
+        expected.append((str(n), verdict, reason))
+
+    result = judge_reproductions(
+        table(spark, schemas.RECORDS, *records),
+        table(spark, schemas.REPRODUCTION_SOURCES, *notes),
+        blocklist=spark.sql("SELECT '3' AS idn"),
+    )
+
     assert_same_rows(
-        result.select("idn", "reason", "verdict", "already_blocked"),
-        [(name, name, verdict, name == "not_online") for name, verdict in verdicts.items()],
+        result.select("idn", "verdict", "reason", "already_blocked"),
+        [(*row, row[0] == "3") for row in expected],
     )
 
 
-def test_misread_numerals(spark):
+def test_misread_numerals_of_all_dates(spark, tmp_path):
     statements = ["XII, 340 S.", "XII, 340 S.", "12 und 4 Bl.", "XII 340 S.", "", None]
-    rows = table(spark, schemas.EXTRACT, *[{"umfang": statement} for statement in statements])
+    statements += ["m. Ill., 120 S.", "Taf. d. Verf., 24 cm, 8 S.", "20x30, 4 Bl."]
+    rows = [
+        {"collection": "iv", "umfang": statement, "snapshot_date": date(2023, month, 1)}
+        for month, statement in enumerate(statements, start=1)
+    ]
+    write_parquet(tmp_path / "extract_rows.parquet", schemas.EXTRACT_ROWS, rows)
     expected = [("XII, 340 S.", 2, 340, 352), ("12 und 4 Bl.", 1, 1032, 32)]
-    assert_same_rows(numeral_misreadings(rows), expected)
+    assert_same_rows(extents.misread_numerals(spark, str(tmp_path)), expected)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import csv
 import gzip
 import itertools
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,24 +12,17 @@ from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.operators.ordering import with_position
+from quire.plans import ingest
 from quire.plans.archive import ExtractArchive, latest_extract
 from quire.plans.blocklist import parse_blocklist
 from quire.plans.copies import copies_from_lines
-from quire.plans.exports import write_title_tables
+from quire.plans.exports import read_title_tables, write_title_tables
 from quire.sources import csv_tables, lines, snapshots
+from quire.sources.csv_tables import CsvFormat
 from quire.sources.lists import read_lists
 from quire.sources.scratch import scratch_path
-from quire.sources.versions import VersionedTable
-from tests.support import assert_same_rows, settings, table
-
-
-def csv_rows(folder: Path) -> list[list[str]]:
-    """The header and rows of a table, read without Spark from its files in name order."""
-    parts = []
-    for file in sorted(folder.glob("*.csv")):
-        with file.open(newline="", encoding="utf-8") as text:
-            parts.append(list(csv.reader(text)))
-    return [parts[0][0], *[row for part in parts for row in part[1:]]]
+from quire.sources.versions import UpsertTable, VersionedTable
+from tests.support import assert_same_rows, csv_rows, dump_line, field, record, settings, table
 
 
 def test_csv_keeps_every_short_text_of_awkward_characters(spark, tmp_path):
@@ -42,14 +33,15 @@ def test_csv_keeps_every_short_text_of_awkward_characters(spark, tmp_path):
 
     csv_tables.write_csv(df, str(tmp_path / "table"))
 
-    assert_same_rows(csv_tables.read_csv(spark, str(tmp_path / "table"), df.schema), rows)
+    assert_same_rows(CsvFormat(df.schema).read(spark, str(tmp_path / "table")), rows)
     assert [row[0] for row in csv_rows(tmp_path / "table")[1:]] == texts
 
 
 def test_the_files_of_a_sorted_table_continue_one_another(spark, tmp_path, as_on_a_cluster):
     df = spark.range(200).selectExpr("if(id < 150, 'iv', 'böm') AS collection", "hash(id) AS n")
     ordered = with_position(df, ["n"], by=["collection"])
-    snapshots.publish(ordered, str(tmp_path), date(2024, 4, 8), csv_tables.write_collection_tables)
+    writers = {str(tmp_path): csv_tables.write_collection_tables}
+    snapshots.publish(ordered, date(2024, 4, 8), writers)
 
     for version in ("24-04-08", "latest"):
         folder = tmp_path / version / "collection=iv"
@@ -78,12 +70,45 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "iv.csv").exists()
 
 
+@pytest.mark.parametrize(
+    "foreign", ["notes.csv", "collection=iv/notes.csv", "collection=iv/a=b", "_mine", "part-1-b.csv"]
+)
+def test_one_foreign_file_among_many_parts_is_found_at_any_level(spark, tmp_path, foreign):
+    rows = spark.sql("SELECT 'iv' AS collection, 1 AS n")
+    csv_tables.write_collection_tables(rows, str(tmp_path))
+    (part,) = tmp_path.glob("*/*.csv")
+    for number in range(1_200):
+        (tmp_path / foreign).with_name(part.name.replace("00000", f"{number:05d}", 1)).touch()
+    (tmp_path / foreign).write_text("edited by hand")
+    with pytest.raises(FileExistsError, match=foreign):
+        csv_tables.write_collection_tables(rows, str(tmp_path))
+
+
+def test_each_file_is_read_by_its_own_header_however_long(spark, tmp_path):
+    folder = tmp_path / "collection=iv"
+    folder.mkdir()
+    (folder / "a[1].csv").write_text("idn,akz\n01,L-1\n")
+    (folder / "b.csv").write_text("akz,idn\nL-2,02\n")
+    (folder / "c.csv").write_text(f'idn,"{"ü," * 40_000}",akz\n03,,L-3\n', encoding="utf-8")
+    rows = CsvFormat(schemas.RESTORATION_LIST).read_folder(spark, str(tmp_path))
+    assert_same_rows(rows.select("idn", "akz"), [(f"0{n}", f"L-{n}") for n in (1, 2, 3)])
+
+
+def test_title_rows_are_numbered_by_file_name_and_not_by_size(spark, tmp_path):
+    folder = tmp_path / "collection=iv"
+    folder.mkdir()
+    (folder / "1.csv").write_text("idn,tit_a\n01,first\n")
+    (folder / "2.csv").write_text("idn,tit_a\n01,second\n01,third\n")
+    rows = read_title_tables(spark, str(tmp_path)).select("row_no", "tit_a")
+    assert_same_rows(rows, [(1, "first"), (2, "second"), (3, "third")])
+
+
 def test_any_text_can_name_a_collection(spark, tmp_path):
     rows = [(name, "x") for name in ("", "01", "a/b=c%20", "{*}", "böm")]
     df = spark.createDataFrame(rows, "collection string, idn string")
     csv_tables.write_collection_tables(df, str(tmp_path), [name for name, _ in rows])
     assert len(list(tmp_path.glob("collection=*"))) == len(rows)
-    assert_same_rows(csv_tables.read_collection_tables(spark, str(tmp_path), df.schema), rows)
+    assert_same_rows(CsvFormat(df.schema).read_folder(spark, str(tmp_path)), rows)
 
 
 def test_sheets_saved_by_a_spreadsheet_program(spark, tmp_path):
@@ -95,7 +120,7 @@ def test_sheets_saved_by_a_spreadsheet_program(spark, tmp_path):
 
     assert_same_rows(
         sheets.select("collection", "idn", "akz", "restoration_hours", "height_cm", "`Mat. no.`"),
-        [("böm", "0012X", "L-1", "1,5", None, "7"), ("iv", "0034", "L-2", None, None, None)],
+        [("böm", "0012X", "L-1", "1,5", "tall", "7"), ("iv", "0034", "L-2", None, None, None)],
     )
 
 
@@ -114,6 +139,18 @@ def test_dump_files_keep_their_bytes_and_line_numbers(spark, tmp_path):
     assert sorted(read) == list(enumerate(first + second, start=1))
 
 
+def test_dump_lines_that_are_not_needed_are_counted_but_not_staged(spark, tmp_path):
+    foreign, held = record("01"), record("02", field("017A", "ayy"))
+    dump = [dump_line(foreign["fields"]), b"cut", *[dump_line(r["fields"]) for r in (foreign, held)]]
+    (tmp_path / "dump.gz").write_bytes(gzip.compress(b"\n".join(dump)))
+
+    needed = lines.read_dump(spark, str(tmp_path), needed=ingest.held_or_malformed())
+
+    assert_same_rows(needed, [(2, dump[1]), (4, dump[3])])
+    staged = str([spark.read.parquet(file).collect() for file in needed.inputFiles()])
+    assert repr(dump[3]) in staged and repr(dump[0]) not in staged
+
+
 def test_line_numbers_run_through_the_splits_of_a_file(spark, tmp_path):
     path = tmp_path / "blocklist.txt"
     path.write_text("# ids\n" + "".join(f" {n:09d}\t# why\r\n" for n in range(2, 500)))
@@ -155,9 +192,24 @@ def test_copy_text_files_including_a_last_record_without_a_blank_line(spark, tmp
     assert_same_rows(records.select("idn", F.size("fields")), [("00000001X", 9), ("000000028", 3)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_plain_records_open_at_their_id_whatever_the_blank_lines(spark, tmp_path, line_end):
+    text = "003@ $0 1|021A $a A|003@ $0 2|stray||021A $a B||002@ $0 Aal|003@ $0 3|021A $a C"
+    (tmp_path / "records.txt").write_bytes(text.replace("|", line_end).encode())
+    records = lines.read_plain_records(spark, str(tmp_path))
+    values = records.selectExpr("idn", "array_join(flatten(fields.subfields).value, ' ')")
+    assert_same_rows(values, [("1", "1 A"), ("2", "2 B"), ("3", "Aal 3 C")])
+
+
+def test_copy_text_without_a_collection_is_refused(spark, tmp_path):
+    (tmp_path / "iv-exemplare.dat").write_text(COPY_TEXT)
+    with pytest.raises(ValueError, match="no collection"):
+        lines.read_copy_lines(spark, str(tmp_path))
+
+
 def test_repeating_an_older_date_leaves_latest_alone(spark, tmp_path):
     for day, rows in ((date(2024, 4, 8), 1), (date(2024, 5, 6), 2), (date(2024, 4, 8), 3)):
-        snapshots.publish(spark.range(rows), str(tmp_path), day, csv_tables.write_csv)
+        snapshots.publish(spark.range(rows), day, {str(tmp_path): csv_tables.write_csv})
     sizes = {folder.name: len(csv_rows(folder)) - 1 for folder in tmp_path.iterdir()}
     assert sizes == {"24-04-08": 3, "24-05-06": 2, "latest": 2}
 
@@ -178,6 +230,16 @@ def test_replacing_an_archived_date_with_fewer_or_no_rows(spark, tmp_path):
     )
 
 
+def test_adding_a_date_again_removes_the_collections_that_left_it(spark, tmp_path):
+    days = [date(2023, month, 1) for month in (1, 2)]
+    rows = [{"collection": c, "idn": "1", "snapshot_date": d} for d in days for c in ("ii", "iv")]
+    archive = ExtractArchive(spark, str(tmp_path))
+    for given in (rows, rows[1:2]):
+        archive.add(table(spark, schemas.EXTRACT_ROWS, *given))
+    stored = archive.dated().select("collection", "snapshot_date")
+    assert_same_rows(stored, [("iv", days[0]), ("ii", days[1]), ("iv", days[1])])
+
+
 def test_the_latest_extract_of_very_many_collections(spark):
     rows = spark.range(300).selectExpr(
         "string(id DIV 3) AS collection", "date_from_unix_date(int(id)) AS snapshot_date", "id"
@@ -199,7 +261,28 @@ def test_a_failed_write_leaves_the_previous_version_readable(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == versions.slots
 
 
+def test_small_changes_leave_a_large_table_alone_until_they_add_up(spark, tmp_path):
+    def counts(rows: int):
+        return spark.range(rows, numPartitions=1).selectExpr("md5(hex(id)) AS key", "1L AS n")
+
+    def base_files() -> set:
+        return set(tmp_path.glob("base/*/*.parquet"))
+
+    totals = UpsertTable(spark, str(tmp_path), lambda df: df.groupBy("key").agg(F.sum("n").alias("n")))
+    totals.apply(counts(3_000), 0)
+    first_base = base_files()
+    for version in (1, 2):
+        totals.apply(counts(version), version)
+    assert base_files() == first_base
+    assert_same_rows(totals.read().groupBy("n").count(), [(1, 2_998), (2, 1), (3, 1)])
+
+    totals.apply(counts(3_000), 3)
+    assert base_files() != first_base
+    totals.apply(counts(1), 4)
+    assert_same_rows(totals.read().groupBy("n").count(), [(2, 2_998), (3, 1), (5, 1)])
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark):
     path = scratch_path(spark, "probe")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert path.startswith(shared) and path != scratch_path(spark, "probe")
+    assert path.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert path != scratch_path(spark, "probe")

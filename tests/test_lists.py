@@ -69,6 +69,19 @@ def test_merging_again_changes_nothing_and_unknown_columns_pass_through(spark):
     assert_same_rows(lists.reconcile(merged, copies), merged)
 
 
+def test_added_columns_may_be_named_like_the_helpers_of_the_merge(spark, tmp_path):
+    names = ["listed", "extract", "list_of", "_order0", "_right_idn", "Position"]
+    listed = project_list(spark, {"idn": "1"}).withColumns({name: F.lit(name) for name in names})
+
+    for month in (4, 5):
+        merged = lists.reconcile(listed, extract(spark, {"idn": "1"}))
+        lists.publish_lists(merged, listed, str(tmp_path), date(2024, month, 8))
+        listed = read_lists(spark, f"{tmp_path}/24-0{month}-08")
+
+    assert listed.columns == [*schemas.PROJECT_LIST.names, *names[:-1], "own_position", "position"]
+    assert listed.first()[-7:] == (*names, 1)
+
+
 def test_rows_that_left_the_extract_can_keep_their_catalogue_columns(spark):
     listed = project_list(spark, {"idn": "1", "titel": "Old"}, {"idn": "2", "titel": "Old"})
     policy = lists.MergePolicy(keep_unmatched=True)
@@ -131,3 +144,28 @@ def test_a_stopped_replay_continues_after_the_last_finished_month(
 
     assert written == ["01-05", "02-05", "04-05", "04-05", "05-05"]
     assert_matches_sql(result, messy_dir, defining_sql("replay_monthly_lists"))
+
+
+def test_a_replay_into_a_used_folder_redoes_what_has_changed(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(replay, "store", lambda df, path: written.append(path[-4]) or store(df, path))
+    listed = [{"idn": "1"}, {"collection": "ii", "idn": "7"}]
+    copies = [("iv", "1", 1), ("iv", "1", 2)]
+
+    def run() -> tuple[str, dict]:
+        written.clear()
+        rows = [dict(collection=c, idn=n, snapshot_date=date(2023, m, 9)) for c, n, m in copies]
+        extracts = table(spark, schemas.EXTRACT_ROWS, *rows)
+        final = replay.replay_months(project_list(spark, *listed), extracts, str(tmp_path)).collect()
+        return "".join(written), {r.idn: r.added_on.month if r.added_on else r.remark for r in final}
+
+    assert run() == ("12", {"1": None})
+    assert run() == ("", {"1": None})
+    copies.append(("iv", "2", 2))
+    assert run() == ("2", {"1": None, "2": 2})
+    copies.append(("iv", "2", 1))
+    assert run() == ("12", {"1": None, "2": 1})
+    copies.append(("ii", "8", 3))
+    assert run() == ("123", {"1": None, "2": 1, "7": None, "8": 3})
+    listed[0]["remark"] = "edited"
+    assert run() == ("123", {"1": "edited", "2": 1, "7": None, "8": 3})

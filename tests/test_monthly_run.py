@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import logging
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from quire import cli, schemas
 from quire.plans import ingest, monthly
 from quire.plans.blocklist import parse_blocklist
 from quire.plans.exports import read_title_tables
 from quire.plans.store import merge_dump
+from quire.presets import COLLECTIONS
 from quire.sources.lines import read_blocklist_lines, read_copy_lines
 from quire.sources.lists import read_lists
-from tests.support import assert_same_rows, dump_line, field, record, table
+from tests.support import assert_same_rows, csv_rows, dump_line, field, record, table
 
 STAGES = ["prepare_subset", "export_collections", "build_extracts", "merge_lists"]
 
@@ -79,6 +83,45 @@ def test_exports_and_sheets_of_a_run_lead_to_the_same_lists_again(spark, paths,
         cli.main(to_sheets)
 
 
+def test_whatever_was_typed_survives_from_sheet_to_sheet(spark, paths, tmp_path):
+    header = ["Position", "IDN", "height_cm", "listed", "extract", "list_of", "akz", "thickness_cm"]
+    typed = ["007", "01", "23,5", " a ", 'say "b"', "c\nd", "L-01", "ca. 4"]
+    with (tmp_path / "lists" / "iv.csv").open("w", newline="") as sheet:
+        csv.writer(sheet).writerows([header, typed])
+
+    months = []
+    for day in (date(2024, 4, 8), date(2024, 5, 6)):
+        monthly.run_month(spark, run_date=day, **paths)
+        paths["lists"] = f"{paths['output']}/sheets/{day:%y-%m-%d}"
+        months.append(csv_rows(tmp_path / "output/sheets/latest/collection=iv"))
+
+    new_book = ["", "02", "", "", "", "", "L-02", ""]
+    assert [row[: len(header)] for row in months[0]] == [header, new_book, typed]
+    assert [row[-1] for row in months[0]] == ["Rang im Regal", "1", "2"]
+    assert months[1] == months[0]
+    assert len(list((tmp_path / "output/sheets/24-05-06").glob("collection=*"))) == 6
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_extracts_from_flat_export_files(spark, paths, tmp_path, line_end):
+    copy_text = "003@ $0 01\n209A/01 $a IV 10\n003@ $0 02\n209A/01 $a IV 9\n"
+    files = {f"{c.key}-titel.csv": "idn,bbg\n" for c in COLLECTIONS}
+    files |= {f"{c.key}-exemplare.dat": "" for c in COLLECTIONS}
+    files |= {"iv-titel.csv": "idn,bbg,tit_Y\n01,Aal,A\n02,Aal,B\n", "iv-exemplare.dat": copy_text}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.replace("\n", line_end).encode())
+    command = ["extract", f"--exports={tmp_path}", *[f"--{n}={paths[n]}" for n in ("blocklist", "output")]]
+
+    cli.main(command)
+
+    header, *rows = csv_rows(tmp_path / "output/extracts/latest/collection=iv")
+    shown = [[row[header.index(name)] for name in ("signatur_a", "titel")] for row in rows]
+    assert shown == [["IV 9", "B"], ["IV 10", "A"]]
+    (tmp_path / ("ii-titel.csv" if line_end == "\n" else "ii-exemplare.dat")).unlink()
+    with pytest.raises((FileNotFoundError, AnalysisException), match="/ii-"):
+        cli.main(command)
+
+
 def test_only_unfinished_or_outdated_stages_are_redone(spark, paths, tmp_path, caplog, monkeypatch):
     def run() -> tuple[list[str], set[str]]:
         caplog.clear()
@@ -125,6 +168,15 @@ def test_merging_the_same_dump_twice_gives_the_same_store(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 1
 
 
+def test_a_merge_reads_each_line_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    lines = [{"line_no": 1, "line": dump_line(book("01", "IV 1")["fields"])}, {"line_no": 2, "line": b""}]
+    counted = F.udf(lambda line: reads.add(1) or line, "binary")
+    dump = table(spark, schemas.DUMP_LINES, *lines).withColumn("line", counted("line"))
+    assert merge_dump(dump, str(tmp_path), table(spark, schemas.RECORDS)).count() == 1
+    assert reads.value == 2
+
+
 def test_the_command_line_lists_and_runs_queries(spark, messy_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "\nshelf_order: All shelfmarks" in capsys.readouterr().out

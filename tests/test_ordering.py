@@ -50,6 +50,11 @@ def test_identical_rows_are_dealt_over_many_tasks(spark):
     assert len(sizes) >= spark.sparkContext.defaultParallelism
 
 
+def test_few_rows_and_none_are_ranked_like_many(spark):
+    assert len(partition_sizes(with_position(spark.range(4), ["id"]))) == 4
+    assert with_position(spark.range(4).where("false"), ["id"]).collect() == []
+
+
 def test_recomputing_sends_every_tied_row_to_the_same_task(spark):
     ranked = with_position(spark.range(2_000).withColumn("key", F.rand() < 0.5), ["key"])
     once, again = [ranked.withColumn("task", F.spark_partition_id()) for _ in range(2)]
