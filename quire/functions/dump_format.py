@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -110,3 +110,26 @@ def format_record(fields: Column | str = "fields") -> Column:
         return F.when(field["tag"].isNotNull() & (body != ""), whole)
 
     return F.array_join(F.transform(fields, field_text), "")
+
+
+def unwritable_reason(line: Column, fields: Column | str = "fields") -> Column:
+    """Why the ``format_record`` line of these fields would not read back as they are; else null.
+
+    That is ``delimiter`` for a line feed or a separator of the format within them, ``code`` for a
+    subfield code that is not one character, or the ``reject_reason`` of the line.
+    """
+
+    def some_subfield(test: Callable[[Column], Column]) -> Column:
+        return F.exists(fields, lambda f: f["tag"].isNotNull() & F.exists(f["subfields"], test))
+
+    def has_delimiter(subfield: Column) -> Column:
+        return F.concat(subfield["code"], subfield["value"]).rlike(r"[\n\x1e\x1f]")
+
+    def has_bad_code(subfield: Column) -> Column:
+        return subfield["value"].isNotNull() & (F.length(subfield["code"]) != 1)
+
+    return (
+        F.when(some_subfield(has_delimiter), "delimiter")
+        .when(some_subfield(has_bad_code), "code")
+        .otherwise(reject_reason(line))
+    )

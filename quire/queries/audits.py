@@ -18,6 +18,12 @@ def exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclusions.first_reasons(candidates, SHELFMARK_RULES)
 
 
+def explain_list_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed books that the monthly run takes out of the project, and why."""
+    rows = candidates_from_exports(*inputs.exports(spark, data_dir), PRODUCTION_RULES)
+    return exclusions.dropouts(inputs.project_list(spark, data_dir), rows, PRODUCTION_RULES)
+
+
 def rule_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many copies each rule removes, and how many would return without it."""
     candidates = candidates_from_exports(*inputs.exports(spark, data_dir), SHELFMARK_RULES)

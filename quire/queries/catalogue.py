@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.dump_format import format_record
+from quire.functions.dump_format import format_record, unwritable_reason
 from quire.functions.logic import Filled, OneOf, StartsWith
 from quire.functions.records import (
+    FieldTest,
     field_matches,
     subfield_equals,
     subfield_exists,
@@ -23,9 +26,16 @@ from quire.queries import inputs
 from quire.reports import catalogue
 from quire.reports.links import EDITION_TAGS, TARGET
 from quire.sources.lines import write_dump, write_plain_records
+from quire.sources.outputs import write_table
 from quire.sources.scratch import stage
 from quire.sources.tables import read_table
 
+_SHELF_COLUMNS = (
+    Selector("011@", {"a": "jahr"}),
+    Selector("021A", {"a": "tit_a", "d": "tit_d"}),
+    Selector("209A", {"f": "standort", "a": "signatur_a"}, guard=(("a", Filled()),)),
+)
+
 
 def _routed(spark: SparkSession, data_dir: str, tags: frozenset[str] = frozenset()) -> DataFrame:
     records = inputs.records(spark, data_dir)
@@ -60,10 +70,16 @@ def export_collection_copies(
 
 
 def export_held_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the museum's part of the stored catalogue as a gzip dump for other PICA+ tools."""
+    """Write the museum's part of the stored catalogue as a gzip dump for other PICA+ tools.
+
+    Records that the format cannot hold have a ``reason`` and are set aside as a table.
+    """
     held = held_records(read_table(spark, data_dir, "catalog_records"))
-    lines = stage(held.select("idn", format_record().alias("line")))
-    write_dump(lines, f"{inputs.output_folder(spark, output)}/held_records")
+    formatted = held.withColumn("line", format_record())
+    lines = stage(formatted.select("idn", "line", unwritable_reason(F.col("line")).alias("reason")))
+    folder = inputs.output_folder(spark, output)
+    write_dump(lines.where("reason IS NULL"), f"{folder}/held_records")
+    write_table(lines.where("reason IS NOT NULL"), f"{folder}/unwritable_records")
     return lines
 
 
@@ -85,25 +101,24 @@ def search_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.search(read_table(spark, data_dir, "catalog_records"), searches)
 
 
-def adhoc_record_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cataloguer's export: titles and current shelfmarks of what stands in the museum.
+def adhoc_record_query(
+    spark: SparkSession,
+    data_dir: str,
+    select: Sequence[Selector] = _SHELF_COLUMNS,
+    where: Column | None = None,
+    drop: Sequence[FieldTest] = (exports.FORMER_SHELFMARK,),
+) -> DataFrame:
+    """A cataloguer's export; by default the titles and current shelfmarks of the museum's books.
 
     It is given in both layouts: with repeats as ``rows``, and ``merged`` into one row per record.
     """
-    columns = [
-        Selector("011@", {"a": "jahr"}),
-        Selector("021A", {"a": "tit_a", "d": "tit_d"}),
-        Selector("209A", {"f": "standort", "a": "signatur_a"}, guard=(("a", Filled()),)),
-    ]
+    if where is None:
+        where = subfield_startswith("209A", "f", "DBSM").on_record()
+    records, keep = read_table(spark, data_dir, "catalog_records"), [s.tag for s in select]
     return union_by_name(
-        catalogue.query_records(
-            read_table(spark, data_dir, "catalog_records"),
-            select=columns,
-            where=subfield_startswith("209A", "f", "DBSM").on_record(),
-            keep=[selector.tag for selector in columns],
-            drop=[exports.FORMER_SHELFMARK],
-            merge_with=separator,
-        ).withColumn("layout", F.lit(layout))
+        catalogue.RecordExport(select, where, keep, drop, separator)
+        .rows(records)
+        .withColumn("layout", F.lit(layout))
         for layout, separator in (("rows", None), ("merged", "|"))
     )
 

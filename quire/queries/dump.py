@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.records import first_value
+from quire.functions.records import first_value, subfield_equals, subfield_exists
+from quire.operators.columns import union_by_name
+from quire.operators.selection import Selector
 from quire.plans import ingest
+from quire.plans.exports import FORMER_SHELFMARK
 from quire.plans.store import compare_with_dump, merge_dump
 from quire.queries import inputs
-from quire.reports.catalogue import subfield_cardinality
+from quire.reports.catalogue import RecordExport, subfield_cardinality, write_exports
 from quire.sources.outputs import store
 from quire.sources.tables import read_table
 
@@ -61,6 +66,39 @@ def merge_dump_into_store(
     )
 
 
+def _usual_exports() -> dict[str, RecordExport]:
+    headers = [f"value_{number}" for number in range(1, 6)]
+
+    def links(tag: str) -> RecordExport:
+        columns = Selector(tag, dict(zip("9ltxy", headers)))
+        return RecordExport([columns], where=subfield_exists(tag, "9").on_record())
+
+    paths = [("021A", "a"), ("209A", "a"), ("209A", "f"), ("209C", "a"), ("237A", "a")]
+    exhibited = RecordExport(
+        [Selector(tag, {code: header}) for (tag, code), header in zip(paths, headers)],
+        where=subfield_equals("209A", "f", "DBSM/DA").on_record(),
+        drop=[FORMER_SHELFMARK],
+        merge_with="|",
+    )
+    return {"parallel": links("039D"), "reproduction": links("039I"), "exhibited": exhibited}
+
+
+def custom_dump_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    exports: Mapping[str, RecordExport] | None = None,
+) -> DataFrame:
+    """Write a batch of named exports from the museum's part of the raw dump as CSV tables.
+
+    By default they list the parallel editions, the reproductions and the books on exhibition.
+    """
+    records = ingest.parse_records(ingest.held_lines(inputs.dump(spark, data_dir)))
+    folder = f"{inputs.output_folder(spark, output)}/custom_exports"
+    tables = write_exports(records, exports or _usual_exports(), folder)
+    return union_by_name(t.select(F.lit(n).alias("export_name"), "*") for n, t in tables.items())
+
+
 def approx_subfield_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different values each tag and subfield of the dump has."""
     lines = ingest.valid_lines(inputs.dump(spark, data_dir))

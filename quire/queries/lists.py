@@ -19,12 +19,24 @@ def _list_and_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def reconcile_list(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = inputs.RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_date: date = inputs.RUN_DATE,
+    policy: lists.MergePolicy = lists.MONTHLY_MERGE,
 ) -> DataFrame:
     """Merge the latest extracts into the lists, keeping all manual work, and publish them."""
     project_list, extract = _list_and_extract(spark, data_dir)
+    merged = lists.reconcile(project_list, extract, policy)
     root = f"{inputs.output_folder(spark, output)}/lists"
-    return lists.publish_lists(lists.reconcile(project_list, extract), project_list, root, run_date)
+    return lists.publish_lists(merged, project_list, root, run_date)
+
+
+def reconcile_keeping_unmatched(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = inputs.RUN_DATE
+) -> DataFrame:
+    """The monthly merge in which rows that left the extract keep their catalogue columns."""
+    return reconcile_list(spark, data_dir, output, run_date, lists.MergePolicy(keep_unmatched=True))
 
 
 def bootstrap_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.arrays import names_where, split_before
+from quire.functions.logic import all_of, any_of
 from quire.functions.records import (
     FieldTest,
     Tags,
@@ -20,11 +22,13 @@ from quire.functions.records import (
 )
 from quire.functions.sketches import distinct_sketch
 from quire.functions.text import nfc
+from quire.operators.columns import compute_once
 from quire.operators.selection import Selector, select_merged, select_rows
 from quire.plans.exports import FORMER_SHELFMARK
 from quire.plans.ingest import subfield_rows
 from quire.presets import CURRENT_SHELFMARK
-from quire.schemas import COPY_KEY
+from quire.sources.csv_tables import write_csv
+from quire.sources.scratch import stage
 
 
 def search(records: DataFrame, searches: Mapping[str, Column]) -> DataFrame:
@@ -36,28 +40,48 @@ def search(records: DataFrame, searches: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def query_records(
-    records: DataFrame,
-    select: Sequence[Selector],
-    where: Column | None = None,
-    keep: Tags | None = None,
-    drop: Sequence[FieldTest] = (),
-    merge_with: str | None = None,
-) -> DataFrame:
-    """Filter records, keep or drop fields, and export subfields as columns.
+@dataclass(frozen=True, eq=False)
+class RecordExport:
+    """Which records to take, which of their fields, and which subfields as columns.
 
     ``where`` sees the whole record, also the fields that ``keep`` and ``drop`` then remove.
     Repeated values become rows, or one cell if ``merge_with`` gives a separator.
     """
-    if where is not None:
-        records = records.where(where)
-    if keep is not None:
-        records = records.withColumn("fields", keep_fields(keep))
-    for test in drop:
-        records = records.withColumn("fields", drop_fields(test))
-    if merge_with is None:
-        return select_rows(records, select)
-    return select_merged(records, select, merge_with)
+
+    select: Sequence[Selector]
+    where: Column | None = None
+    keep: Tags | None = None
+    drop: Sequence[FieldTest] = ()
+    merge_with: str | None = None
+
+    def takes_record(self) -> Column:
+        return F.lit(True) if self.where is None else self.where
+
+    def rows(self, records: DataFrame) -> DataFrame:
+        """The export's table, with the selected columns in place of ``fields``."""
+        records = records.where(self.takes_record())
+        if self.keep is not None:
+            records = records.withColumn("fields", keep_fields(self.keep))
+        for test in self.drop:
+            records = records.withColumn("fields", drop_fields(test))
+        if self.merge_with is None:
+            return select_rows(records, self.select)
+        return select_merged(records, self.select, self.merge_with)
+
+
+def write_exports(
+    records: DataFrame, exports: Mapping[str, RecordExport], folder: str
+) -> dict[str, DataFrame]:
+    """Write one CSV table per named export, and return their rows.
+
+    The records are read once, however many exports there are.
+    """
+    wanted = any_of(export.takes_record() for export in exports.values())
+    chosen = stage(compute_once(records, _wanted=wanted).where("_wanted").drop("_wanted"))
+    tables = {name: export.rows(chosen) for name, export in exports.items()}
+    for name, rows in tables.items():
+        write_csv(rows, f"{folder}/{name}")
+    return tables
 
 
 def subfield_usage(records: DataFrame) -> DataFrame:
@@ -111,33 +135,35 @@ def subfield_cardinality(records: DataFrame) -> DataFrame:
 
 
 def shelfmark_concordance(records: DataFrame) -> DataFrame:
-    """Each former shelfmark beside the current one of the same copy.
+    """Each former shelfmark beside the current one of the same copy, found within the record."""
 
-    The window holds the shelfmarks of one copy, which all come from a single input row.
-    """
-    field = F.col("field")
-    is_current = subfield_equals("209A", "x", CURRENT_SHELFMARK).on_field(field)
-    placed = keep_fields("209A", with_institutions(F.col("fields")))
-    shelfmarks = (
-        records.where(FORMER_SHELFMARK.on_record())
-        .withColumn("fields", drop_blank_subfields())
-        .select("idn", F.explode(placed).alias("field"))
-        .withColumn("shelfmark", F.get(field_values(field, "a"), 0))
-        .select(
-            "idn",
-            "field.pos",
+    def described(field: Column) -> Column:
+        return F.struct(
+            field["pos"].alias("pos"),
             nfc(field["institution"]).alias("einrichtung"),
             field["occurrence"].alias("exemplar"),
-            nfc(F.col("shelfmark")).alias("shelfmark"),
-            FORMER_SHELFMARK.on_field(field).alias("is_former"),
-            is_current.alias("is_current"),
+            F.get(F.transform(field_values(field, "a"), nfc), 0).alias("shelfmark"),
         )
-        .where("shelfmark IS NOT NULL AND (is_former OR is_current)")
+
+    def shelfmarks(test: FieldTest) -> Column:
+        found = F.transform(F.filter("fields", test.on_field), described)
+        return F.filter(found, lambda mark: mark["shelfmark"].isNotNull())
+
+    def with_current(former: Column) -> Column:
+        def of_same_copy(mark: Column) -> Column:
+            return all_of(mark[key].eqNullSafe(former[key]) for key in ("einrichtung", "exemplar"))
+
+        current = F.get(F.filter("current", of_same_copy), 0)
+        return former.withField("current_shelfmark", current["shelfmark"])
+
+    placed = (
+        records.where(FORMER_SHELFMARK.on_record())
+        .withColumn("fields", drop_blank_subfields())
+        .withColumn("fields", keep_fields("209A", with_institutions(F.col("fields"))))
     )
-    current = F.min_by("shelfmark", F.when(F.col("is_current"), F.col("pos")))
+    is_current = subfield_equals("209A", "x", CURRENT_SHELFMARK)
     return (
-        shelfmarks.withColumn("current_shelfmark", current.over(Window.partitionBy(*COPY_KEY)))
-        .where("is_former")
+        compute_once(placed, current=shelfmarks(is_current))
+        .select("idn", F.inline(F.transform(shelfmarks(FORMER_SHELFMARK), with_current)))
         .withColumnRenamed("shelfmark", "former_shelfmark")
-        .drop("is_former", "is_current")
     )

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.arrays import names_where
+from quire.functions.logic import is_true
 from quire.functions.text import null_if_empty
-from quire.operators.columns import union_by_name
-from quire.operators.joins import lookup, match, matched
+from quire.operators.columns import empty_to_null, union_by_name
+from quire.operators.joins import lookup, mark_matches, match, matched
+from quire.plans.lists import cannot_be_opened, to_be_digitised
 from quire.plans.titles import FOLD_SEPARATOR, TITLE_KEY, fold_rows
 from quire.presets import COPY_REASONS, TITLE_REASONS
 from quire.rules import RuleSet, covered_by, passes
-from quire.schemas import COPY_KEY
+from quire.schemas import COPY_KEY, LIST_KEY
+from quire.sources.scratch import stage
 
 
 def _reasons(rules: RuleSet) -> list[str]:
@@ -36,6 +39,34 @@ def first_reasons(candidates: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
+def dropouts(project_list: DataFrame, candidates: DataFrame, rules: RuleSet) -> DataFrame:
+    """The list rows that are to be digitised now and no longer after a merge, with the ``reason``.
+
+    Where the rules exclude all copies of a row, the reason is that of the first copy.
+    """
+    copies = candidates.where(covered_by(rules)).select(
+        *LIST_KEY,
+        F.struct("record_line", "einrichtung", "exemplar").alias("place"),
+        F.get(_failed_tests(rules), 0).alias("failed"),
+    )
+    per_key = stage(
+        empty_to_null(copies, ["akz"])
+        .groupBy(*LIST_KEY)
+        .agg(F.bool_or(F.isnull("failed")).alias("kept"), F.min_by("failed", "place").alias("first"))
+    )
+    shown = ["row_no", *LIST_KEY, "signatur"]
+    books = empty_to_null(project_list.where("digi").select(*shown, "whitelist", "opening_angle"))
+    dropped = lookup(books, per_key, LIST_KEY).where(~to_be_digitised(is_true("kept")))
+    reason = (
+        F.when(cannot_be_opened(), "opening_angle")
+        .when(~is_true(covered_by(rules)), "no_rules")
+        .when(~F.col("has_copies"), "idn_not_found")
+        .otherwise(F.coalesce("first", F.lit("akz_not_found")))
+    )
+    found = mark_matches(dropped, per_key, TITLE_KEY, "has_copies")
+    return found.select(*shown, reason.alias("reason"))
+
+
 def funnel(candidates: DataFrame, rules: RuleSet) -> DataFrame:
     """Per collection and test, the copies that fail it at all, first and alone, and those left.
 
