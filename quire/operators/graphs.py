@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.operators.columns import union_by_name
 from quire.operators.joins import lookup, match, unmatched
-from quire.sources.scratch import stage
+from quire.sources.scratch import discard, stage
 
 # Jumps per pass. They share one shuffle of the table of paths and multiply its reach by four.
 _JUMPS = 3
@@ -87,11 +87,14 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
     best = sources.selectExpr("node", "struct(0L AS distance, node AS source) AS route")
+    previous = None
     for passes in itertools.count(1):
         offers = union_by_name([best.selectExpr("*", "route AS known"), _step_back(strides, best)])
         improved = F.expr("min(route) IS DISTINCT FROM min(known) AS improved")
         merged = stage(offers.groupBy("node").agg(F.min("route").alias("route"), improved))
-        best = merged.drop("improved")
+        if previous is not None:
+            discard(previous)
+        previous, best = merged, merged.drop("improved")
         if merged.where("improved").isEmpty():
             break
         if passes >= _SHALLOW_PASSES:
@@ -136,7 +139,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(labels)
         target_labels = labels.selectExpr("node AS target", "label AS target_label")
         relabelled = lookup(lookup(edges, labels, ["node"]), target_labels, ["target"])
-        edges = stage(_undirected(relabelled, "label", "target_label"))
+        used, edges = edges, stage(_undirected(relabelled, "label", "target_label"))
+        discard(used)
         if edges.isEmpty():
             break
 

@@ -194,8 +194,8 @@ class CsvFormat:
                 if root and table.path.rpartition("/")[2].startswith(_FOLDER_PREFIX):
                     partitions[header] += paths
                 else:
-                    scan = self._reader(spark, header).csv(paths)
-                    scans.append(scan.withColumn("collection", F.lit(collection)) if collection else scan)
+                    named = {"collection": F.lit(collection)} if collection else {}
+                    scans.append(self._reader(spark, header).csv(paths).withColumns(named))
         for header, paths in partitions.items():
             scan = self._reader(spark, header, "collection").option("basePath", root).csv(paths)
             scans.append(scan.fillna("", "collection"))
@@ -229,7 +229,9 @@ def _paths_by_header(table: Location) -> dict[_Header, list[str]]:
     files = defaultdict(list)
     for file in sorted(table.data_files(), key=lambda found: found.path):
         files[_Header.of(file)].append(file)
+    if len(files) == 1:
+        files = dict.fromkeys(files, [table])
     return {
-        header: [_GLOB_CHARACTER.sub(r"\\\g<0>", f.path) for f in (own if len(files) > 1 else [table])]
+        header: [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in own]
         for header, own in files.items()
     }

@@ -74,7 +74,7 @@ class Location:
         return system.getContentSummary(path).getLength()
 
     def data_files(self) -> Iterator[Location]:
-        """This file, or the files that Spark would read from this folder; only those with content."""
+        """This file, or those that Spark would read from this folder, unless they are empty."""
         for entry in self._entries():
             path = entry.getPath().toString()
             if path.rpartition("/")[2].startswith(("_", ".")):
@@ -127,3 +127,8 @@ class Location:
             raise FileExistsError(self.path)
         system.mkdirs(path)
         system.deleteOnExit(path)
+
+    def remove_temporary_folder(self) -> None:
+        """Remove a scratch folder that this application has made, before the application ends."""
+        system, path = self._resolve()
+        system.delete(path, True)

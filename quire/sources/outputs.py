@@ -12,7 +12,7 @@ from quire.sources.files import Location
 # What a table's folder holds besides partition folders: part files, checksums, traces of an
 # unfinished write, and the markers of Spark and of these jobs.
 _WRITTEN_BY_JOBS = (
-    "part-[0-9]*-????????-????-????-????-????????????[-.]c[0-9][0-9][0-9]{,.*}.{parquet,csv,txt,gz}",
+    "part-[0-9]*-????????-????-????-????-????????????[-.]c[0-9]??{,.*}.{parquet,csv,txt,gz}",
     ".*.crc",
     "_temporary",
     ".spark-staging-*",

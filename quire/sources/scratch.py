@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,8 @@ _STAGE_OPTIONS = {
 }
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -47,7 +50,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -69,4 +72,11 @@ def stage(
     with _releasing_shuffles(df.sparkSession):
         writer = df.write.options(**{**_STAGE_OPTIONS, **(options or {})})
         writer.parquet(path, partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    _staged_paths[staged] = path
+    return staged
+
+
+def discard(staged: DataFrame) -> None:
+    """Free the files of a table that ``stage`` returned and that nothing will read again."""
+    Location(staged.sparkSession, _staged_paths.pop(staged)).remove_temporary_folder()
