@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.llm.arrays import bounds_of, list_array, mix, owners, ranges, tally_pairs
+from quire.llm.arrays import bounds_of, list_array, mix, owners, ranges
 from quire.llm.buckets import linked_classes
 from quire.llm.corpus import document_key
+from quire.llm.jaccard import SetGraph
 from quire.llm.tasks import Columns, map_groups, map_texts
 from quire.llm.union_find import STARS, stars
-from quire.sources.scratch import stage
+from quire.sources.scratch import discard, stage
 
 # Odd multipliers with well-spread bits, for 32-bit hashing.
 _STEP, _SCRAMBLE = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
@@ -98,8 +99,8 @@ class LineSimilarity:
         factors = (mix(np.arange(1, bins + 1)) | 1).reshape(self.bands, self.band_rows)
         return np.einsum("lbr,br->lb", bands, factors).view(np.int64)
 
-    def _shingle_sets(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct shingles of each line, numbered without hashing, and their bounds."""
+    def _shingles(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The line of each shingle, and its number, which no other shingle has."""
         characters, bounds = self._characters(lines)
         letters, alphabet = _numbered(characters)
         codes, limit = letters, alphabet
@@ -109,38 +110,12 @@ class LineSimilarity:
             codes, limit = codes[:-1] * alphabet + letters[offset:], limit * alphabet
         counts = np.diff(bounds) - self.shingle_chars + 1
         codes, _ = _numbered(codes[ranges(bounds[:-1], counts)])
-        line_of, shingles, _ = tally_pairs(owners(bounds_of(counts)), codes)
-        return shingles, np.searchsorted(line_of, np.arange(len(lines) + 1))
+        return owners(bounds_of(counts)), codes
 
     def link_groups(self, rows: pa.RecordBatch, groups: np.ndarray) -> Columns:
-        """The stars of the lines that exact Jaccard similarity connects within each group.
-
-        A search spreads from line to line, and a line once reached is not compared with again, so
-        a group of near copies costs about one comparison per line.
-        """
-        shingles, bounds = self._shingle_sets(rows["line"])
-        sizes, marked = np.diff(bounds), np.zeros(len(shingles), bool)
-
-        def similar(line: int, others: np.ndarray) -> np.ndarray:
-            own = shingles[bounds[line] : bounds[line + 1]]
-            marked[own] = True
-            hits = marked[shingles[ranges(bounds[others], sizes[others])]]
-            marked[own] = False
-            shared = np.add.reduceat(hits, bounds_of(sizes[others])[:-1], dtype=np.int64)
-            return shared / (sizes[line] + sizes[others] - shared) >= self.threshold
-
-        roots = np.arange(len(rows))
-        for start, end in pairwise(groups):
-            reached, waiting = [], np.arange(start, end)
-            while len(waiting):
-                if not reached:
-                    reached, waiting = [waiting[0]], waiting[1:]
-                    continue
-                line = reached.pop()
-                linked = similar(line, waiting)
-                roots[waiting[linked]] = roots[line]
-                reached.extend(waiting[linked])
-                waiting = waiting[~linked]
+        """The stars of the lines that exact Jaccard similarity connects within each group."""
+        graph = SetGraph(*self._shingles(rows["line"]), self.threshold)
+        roots = np.concatenate([graph.components(*group) for group in pairwise(groups.tolist())])
         items = rows["item"].to_numpy()
         return stars(items, items[roots])
 
@@ -218,7 +193,8 @@ def remove_duplicate_lines(
     classes = linked_classes(lines, find_links, block_chars)
     components = lines.join(classes, "item", "left").groupBy(F.coalesce("root", "item"))
     kept = components.agg(F.min("place").alias("place")).groupBy("place.key")
-    kept = kept.agg(F.collect_list("place.line_no").alias("kept"))
+    kept = stage(kept.agg(F.collect_list("place.line_no").alias("kept")))
+    discard(lines)
 
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
     rows = rows.join(kept, "key", "left").withColumn("lines", _lines("row.text"))

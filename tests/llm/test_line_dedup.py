@@ -7,7 +7,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from quire.llm.jaccard import SetGraph
 from quire.llm.line_dedup import LineSimilarity, remove_duplicate_lines
 from tests.llm.corpora import (
     LONG_TEXT,
@@ -41,7 +44,9 @@ def test_the_first_line_of_each_component_stays(spark, block_chars):
     draw = random.Random(0)
     lines = [prose(seed, 25) for seed in range(12)]
     for _ in range(228):
-        lines.append(mistyped(draw.choice([lines[0], draw.choice(lines)]), draw.randint(0, 6), draw))
+        lines.append(
+            mistyped(draw.choice([lines[0], draw.choice(lines)]), draw.randint(0, 6), draw)
+        )
     draw.shuffle(lines)
     least = components([*map(shingles, lines)], lambda a, b: jaccard(a, b) >= 0.8)
     rows = [(n, "\n".join(lines[n : n + 4])) for n in range(0, len(lines), 4)]
@@ -73,6 +78,27 @@ def test_shingles_stay_exact_in_a_very_large_alphabet():
     assert sorted(linked) == [0, 1]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=40),
+    st.sampled_from([0.3, 0.5, 0.8, 1.0]),
+)
+def test_prefixes_hide_no_similar_set(sets, threshold):
+    twice = [*sets, *sets]
+    set_of, elements = np.array([(n, element) for n, one in enumerate(twice) for element in one]).T
+    roots = SetGraph(set_of, elements, threshold).components(len(sets), len(twice)) - len(sets)
+    assert roots.tolist() == components(sets, lambda a, b: jaccard(a, b) >= threshold)
+
+
+def test_filled_in_forms_are_not_compared_in_pairs(monkeypatch):
+    compared, similar = [], SetGraph._similar
+    monkeypatch.setattr(SetGraph, "_similar", lambda *a: compared.extend(a[2]) or similar(*a))
+    lines = [f"Your order has been sent to {prose(n, 2)} today" for n in range(3_000)]
+    rows = pa.record_batch({"item": np.arange(len(lines)), "line": lines})
+    LineSimilarity().link_groups(rows, np.array([0, len(lines)]))
+    assert len(compared) < 3 * len(lines)
+
+
 def test_odd_rows(spark):
     changed = {
         (9, "Ok\n\nok \n\nno\nOk"): ("Ok\n\n\nno", 2),
