@@ -51,7 +51,8 @@ class BlockMaxIndex:
         entry = owners(postings.bounds)
         cells = query_of[entry] * self.block_size + postings.terms
         products = queries.weights[entry] * postings.weights
-        return np.bincount(cells, products, len(queries) * self.block_size).reshape(len(queries), -1)
+        sums = np.bincount(cells, products, len(queries) * self.block_size)
+        return sums.reshape(-1, self.block_size)
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the ``k`` best rows and their scores, best first; then -1 and 0 to fill up.
@@ -60,7 +61,7 @@ class BlockMaxIndex:
         """
         query_of, ceilings = owners(queries.bounds), np.zeros((self.blocks, len(queries)))
         for ceiling, maxima in zip(ceilings, self.maxima):
-            ceiling[:] = np.bincount(query_of, queries.weights * maxima[queries.terms], len(queries))
+            np.add.at(ceiling, query_of, queries.weights * maxima[queries.terms])
         rows, scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))
         active = np.arange(len(queries))
         for next_blocks in np.argsort(-ceilings, axis=0, kind="stable"):

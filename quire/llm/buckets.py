@@ -38,7 +38,7 @@ def _crowded_buckets(items: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _open_block_pairs(members: DataFrame, block_weight: int) -> DataFrame:
-    """Pairs of blocks in which any two members of a bucket meet, unless they share its main root."""
+    """Pairs of blocks in which all members of a bucket meet, but those of its main class."""
     classes = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
     layout = classes.groupBy("bucket").agg(
         F.max(F.struct("weight", "root"))["root"].alias("main"),
@@ -61,8 +61,8 @@ def linked_classes(
 ) -> DataFrame:
     """For each ``item`` that is linked to another, the ``root`` that names its class.
 
-    ``items`` has a unique ``item``, its positive ``weight`` and its ``buckets``, all 64-bit integers,
-    and is read several times. ``find_links`` receives rows of ``bucket``, ``block`` and ``item``; it
+    ``items`` has a unique ``item``, its positive ``weight`` and its ``buckets``, all integers, and
+    is read several times. ``find_links`` receives rows of ``bucket``, ``block`` and ``item``; it
     returns the stars (see ``union_find``) of the similar items within each block.
     """
     crowded = stage(_crowded_buckets(items, block_weight))

@@ -52,7 +52,7 @@ def _free_windows(words: np.ndarray, free: np.ndarray, length: int) -> Iterator[
     return zip(starts.tolist(), window_hashes(words, length)[starts].tolist())
 
 
-def _scan(item_windows: Iterator, text_windows: Iterator, length: int) -> list[tuple[int, int, int]]:
+def _scan(item_windows: Iterator, text_windows: Iterator, length: int) -> list[tuple]:
     """The maximal chains of windows with equal hashes, as a heap of (-length, item at, text at)."""
     starts_by_hash = defaultdict(list)
     for i, hashed in item_windows:
@@ -143,10 +143,9 @@ def _probing_seeds(items: DataFrame, min_match: int) -> DataFrame:
     seeds = items.select("item", "needed", F.posexplode("seeds").alias("start", "seed"))
     shared = lookup(seeds, seeds.groupBy("seed").agg(F.count("*").alias("uses")), ["seed"])
     ordered = F.sort_array(F.collect_list(F.struct("start", "seed", "uses")))
-    word_uses = F.expr(
-        f"""sort_array(transform(sequence(1, size(seeds) + {min_match - 1}), word -> array_max(
-            slice(seeds, greatest(1, word - {min_match - 1}), least(word, {min_match})).uses)), false)"""
-    )
+    covering = f"slice(seeds, greatest(1, word - {min_match - 1}), least(word, {min_match}))"
+    words = f"sequence(1, size(seeds) + {min_match - 1})"
+    word_uses = F.expr(f"sort_array(transform({words}, word -> array_max({covering}.uses)), false)")
     ranked = shared.groupBy("item", "needed").agg(ordered.alias("seeds"))
     ranked = ranked.withColumn("word_uses", word_uses).selectExpr(
         "item",

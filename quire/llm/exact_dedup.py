@@ -53,8 +53,8 @@ def _variants(occurrences: DataFrame) -> DataFrame:
     affected = stage(occurrences.join(ambiguous, "hash", "left_semi"))
     variant = F.row_number().over(Window.partitionBy("hash").orderBy("chunk"))
     numbered = affected.select("hash", "chunk").distinct().withColumn("variant", variant)
-    variants = F.sort_array(F.collect_list(F.struct("place", "variant")))
-    return lookup(affected, numbered, ["hash", "chunk"]).groupBy("row").agg(variants.alias("variants"))
+    variants = F.sort_array(F.collect_list(F.struct("place", "variant"))).alias("variants")
+    return lookup(affected, numbered, ["hash", "chunk"]).groupBy("row").agg(variants)
 
 
 def exact_duplicate_groups(documents: DataFrame, hash_bits: int = 64) -> DataFrame:

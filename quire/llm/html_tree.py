@@ -42,7 +42,7 @@ _MARKUP = re.compile(
 )
 
 
-@dataclass(slots=True, eq=False)
+@dataclass(slots=True, eq=False, repr=False)
 class Element:
     """An element, with the texts and elements in it. ``block`` is the nearest block around it."""
 
@@ -59,7 +59,7 @@ def _nearest_block(element: Element) -> Element:
 
 
 def parse(html: str) -> list[Element]:
-    """All elements in page order, under a root that comes first. Scripts and styles are left out."""
+    """A root and all elements under it, in page order. Scripts and styles are left out."""
     current = Element("div")
     elements, open_by_tag = [current], defaultdict(list)
 
@@ -99,6 +99,15 @@ def ancestors(element: Element) -> list[Element]:
     return chain
 
 
+def subtree(root: Element, elements: list[Element]) -> list[Element]:
+    """The root and what is left of the elements inside it, in page order."""
+    inside = {root: None}
+    for element in elements:
+        if element.parent in inside and not element.deleted:
+            inside[element] = None
+    return list(inside)
+
+
 def text_blocks(root: Element) -> Iterator[str]:
     """The text of each block that is not deleted, in page order, with single spaces."""
     pieces, pending = [], [None, root]

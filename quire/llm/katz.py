@@ -11,27 +11,30 @@ and neither the vocabulary nor any other table is broadcast.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.arrays import tally
-from quire.llm.sharded import MESSAGES, ShardedTable, messages, sum_by_key, values_of
+from quire.llm.sharded import MESSAGES, STORED_ROWS, ShardedTable, messages, sum_by_key, values_of
 from quire.llm.tasks import Columns, map_partitions
 from quire.llm.token_blocks import Block, Gram, TokenCorpus, ranked
+from quire.sources.files import Location
 
 Measures = Callable[[Gram], np.ndarray]
+_DESCRIPTION = "model.json"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def good_turing_discounts(grams_by_count: np.ndarray) -> np.ndarray:
-    """Katz's ratios ``d(r)``, from the number of n-grams seen ``r`` times for ``r`` up to ``k + 1``.
+    """Katz's ratios ``d(r)``, from the number of n-grams seen ``r`` times, up to ``k + 1``.
 
     The last ratio is 1 and holds for all counts above ``k``. Where too few or too uneven counts
     give no ratio between 0 and 1, half an observation is taken off instead.
@@ -45,7 +48,7 @@ def good_turing_discounts(grams_by_count: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Estimator:
-    """The few numbers of a model that every task needs: ``discounts[n - 1]`` are for order ``n``."""
+    """The few numbers that every task needs; ``discounts[n - 1]`` are those of order ``n``."""
 
     discounts: list[np.ndarray]
     tokens: int
@@ -65,10 +68,11 @@ class Estimator:
             total, alpha = measures(Gram(order, context=True))
             unseen *= np.where(total > 0, alpha, 1)
         (counts,) = measures(Gram(order))
-        return np.where(counts > 0, self.ratios(order, counts) * counts / np.maximum(total, 1), unseen)
+        seen = self.ratios(order, counts) * counts / np.maximum(total, 1)
+        return np.where(counts > 0, seen, unseen)
 
     def context_sums(self, block: Block, measures: Measures, order: int, shards: int) -> pa.Table:
-        """Per context: its count, what its discounts free, and what its followers get one order down.
+        """Per context: its count, what its discounts free, and its followers' mass one order down.
 
         An n-gram seen ``c`` times adds a ``c``-th of its part at each occurrence.
         """
@@ -77,7 +81,8 @@ class Estimator:
         counts = measures(Gram(order))[0][learnt]
         keys, places = ranked(block.keys(Gram(order, context=True))[learnt])
         parts = None, 1 - self.ratios(order, counts), lower / counts
-        return messages(block.number, keys, np.stack([np.bincount(places, p) for p in parts]), shards)
+        sums = np.stack([np.bincount(places, part) for part in parts])
+        return messages(block.number, keys, sums, shards)
 
     def score(self, block: Block, measures: Measures) -> pa.Table:
         scores = block.per_document(np.log10(self.probabilities(len(self.discounts), measures)))
@@ -101,6 +106,26 @@ class KatzModel:
     estimator: Estimator
     tables: list[tuple[ShardedTable, Gram]]
 
+    def save(self, folder: str) -> None:
+        """Write the tables, partitioned by shard, and then their description to a new folder."""
+        for number, (table, _) in enumerate(self.tables):
+            table.rows.write.partitionBy("shard").parquet(f"{folder}/table-{number}")
+        layout = [(table.shards, table.width, gram) for table, gram in self.tables]
+        description = json.dumps([astuple(self.estimator), layout], default=np.ndarray.tolist)
+        spark = self.tables[0][0].rows.sparkSession
+        Location(spark, f"{folder}/{_DESCRIPTION}").create(description.encode())
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> KatzModel:
+        file = Location(spark, f"{folder}/{_DESCRIPTION}")
+        (discounts, *totals), layout = json.loads(file.head(file.size()))
+        reader = spark.read.schema(STORED_ROWS)
+        tables = [
+            (ShardedTable(reader.parquet(f"{folder}/table-{number}"), shards, width), Gram(*gram))
+            for number, (shards, width, gram) in enumerate(layout)
+        ]
+        return KatzModel(Estimator([*map(np.array, discounts)], *totals), tables)
+
 
 def _count_grams(block: Block, order: int, shards: int) -> pa.Table:
     keys, counts = tally(block.keys(Gram(order))[block.in_training()])
@@ -137,7 +162,7 @@ def fit_katz(
     """Count the n-grams of all training documents up to ``order``, and derive the backoff weights.
 
     Counts up to ``max_discounted`` are discounted. The tables get as many shards as it takes for
-    each to receive about ``shard_keys`` keys at most, and last as long as the application.
+    each to receive about ``shard_keys`` keys at most. Unless saved, they go with the application.
     """
     if order < 1 or max_discounted < 1:
         raise ValueError("order and max_discounted must be positive")
@@ -147,7 +172,8 @@ def fit_katz(
     counts, spectra = [], []
     for n in range(1, order + 1):
         shards = word_shards if n == 1 else gram_shards
-        counts.append(sum_by_key(corpus.send(partial(_count_grams, order=n, shards=shards)), shards, 1))
+        sent = corpus.send(partial(_count_grams, order=n, shards=shards))
+        counts.append(sum_by_key(sent, shards, 1))
         spectra.append(_counts_of_counts(counts[-1], max_discounted + 2))
     discounts = [good_turing_discounts(grams[:-1]) for grams, _ in spectra]
     unigrams, train_tokens = spectra[0]
@@ -158,7 +184,8 @@ def fit_katz(
     for n in range(2, order + 1):
         tables.append((counts[n - 1], Gram(n)))
         shards = word_shards if n == 2 else gram_shards
-        sums = corpus.join(tables, partial(estimator.context_sums, order=n, shards=shards), MESSAGES)
+        summarise = partial(estimator.context_sums, order=n, shards=shards)
+        sums = corpus.join(tables, summarise, MESSAGES)
         tables.append((sum_by_key(sums, shards, 3, _backoff_weights), Gram(n, context=True)))
     return KatzModel(estimator, tables)
 

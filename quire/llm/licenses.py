@@ -77,7 +77,8 @@ def _best_match(passage: Column, templates: Column, threshold: float) -> Column:
             return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
 
         def size_fits(template: Column) -> Column:
-            return dice(F.least(F.size(bigrams), F.size(template["bigrams"])), template) >= threshold
+            most_shared = F.least(F.size(bigrams), F.size(template["bigrams"]))
+            return dice(most_shared, template) >= threshold
 
         def compared(template: Column) -> Column:
             score = dice(F.size(F.array_intersect(bigrams, template["bigrams"])), template)

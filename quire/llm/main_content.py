@@ -10,11 +10,12 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
-from quire.llm.html_tree import BLOCKS, PROSE, Element, ancestors
+from quire.llm.html_tree import BLOCKS, PROSE, Element, ancestors, subtree
 
 CONTENT_TAGS = frozenset({"article", "main"})
 _FURNITURE_TAGS = frozenset(
-    "nav aside footer menu dialog button select label svg template object video audio canvas".split()
+    "nav aside footer menu dialog button select label svg template object video audio"
+    " canvas".split()
 )
 # Words by which ids, classes and roles name what surrounds an article.
 _FURNITURE_WORDS = frozenset(
@@ -115,7 +116,7 @@ def _unmarked_article(weights: dict[Element, _Weight]) -> Element:
         together = alike[element.parent, element.tag, element.attributes]
         return weights[element].chars >= _WHOLE_ARTICLE_SHARE * together
 
-    chain = ancestors(max(own_text, key=own_text.get))
+    chain = [e for e in ancestors(max(own_text, key=own_text.get)) if e in weights]
     titled = [element for element in chain if weights[element].has_title]
     return next(filter(is_whole, titled or chain))
 
@@ -138,4 +139,9 @@ def find_article(elements: list[Element]) -> Element:
     for element, own in weights.items():
         element.deleted |= _is_furniture(element, own, page)
     weights = _weigh(_remaining(list(weights)))
-    return _marked_article(weights, weights[elements[0]]) or _unmarked_article(weights)
+    marked = _marked_article(weights, weights[elements[0]])
+    if marked is None:
+        return _unmarked_article(weights)
+    if marked.tag == "main" and weights[marked].has_title:
+        return _unmarked_article({e: weights[e] for e in subtree(marked, elements)})
+    return marked

@@ -79,7 +79,8 @@ def pack_pieces(
     capacity by itself gets a sequence of its own. Other columns pass through, except that those
     named like the two added ones are replaced. Larger groups pack tighter and take longer.
     """
-    numbered = stage(pieces.selectExpr("monotonically_increasing_id() AS row", "struct(*) AS piece"))
+    row = F.monotonically_increasing_id().alias("row")
+    numbered = stage(pieces.select(row, F.struct("*").alias("piece")))
     groups = max(1, math.ceil(numbered.count() / group_size))
     dealt = numbered.selectExpr(
         f"pmod(xxhash64(row), {groups}) AS group", "row", "nvl(piece.length, 0L) AS length"
@@ -87,11 +88,12 @@ def pack_pieces(
     schema = "row long, sequence_id long, offset long"
     placed = numbered.join(map_groups(dealt, ["group"], packer.place_groups, schema), "row")
     piece = F.col("piece").withField("sequence_id", F.col("sequence_id"))
-    return placed.select(piece.withField("offset", F.col("offset")).alias("piece")).select("piece.*")
+    piece = piece.withField("offset", F.col("offset"))
+    return placed.select(piece.alias("piece")).select("piece.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed token pieces: its ``ids``, ``doc_ids`` and their ``offsets``."""
+    """One row per sequence of packed token pieces: its ``ids``, ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

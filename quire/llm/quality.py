@@ -66,11 +66,12 @@ def _total(table: DataFrame, summand: Callable[[np.ndarray, np.ndarray], np.ndar
         if np.ndim(total):
             yield [[total.tobytes()]]
 
-    return sum(np.frombuffer(row.sums) for row in map_partitions(table, add_up, "sums binary").collect())
+    per_task = map_partitions(table, add_up, "sums binary").collect()
+    return sum(np.frombuffer(row.sums) for row in per_task)
 
 
 def _loss_expansion(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The summed logistic loss of calling these rows bad, its gradient and its Hessian, in a row."""
+    """The summed logistic loss of calling these rows bad, then its gradient and Hessian."""
     margins = features @ weights
     slopes = sigmoid(margins)
     hessian = features.T * (slopes * (1 - slopes)) @ features
@@ -102,7 +103,7 @@ class _Training:
         least, step, share = np.inf, np.zeros(size), 1.0
         for _ in range(_MAX_PASSES):
             trial = replace(model, weights=model.weights + step)
-            (a, b), gradients, hessians = np.split(mixture @ self.risks(trial), [1, size + 1], axis=1)
+            (a, b), gradients, hessians = np.hsplit(mixture @ self.risks(trial), [1, size + 1])
             risk = a[0] + max(0, b[0]) + ridge * trial.weights @ trial.weights / 2
             if risk > least + _TOLERANCE:
                 step = step / 2
@@ -120,7 +121,7 @@ class _Training:
         return model
 
     def class_prior(self, ranker: QualityModel) -> float:
-        """The corpus's share above a score, over the positives' share, where that is surely least."""
+        """The corpus's share above a score, over the positives', where that is surely least."""
 
         def histograms(statistics: np.ndarray, positive: np.ndarray) -> np.ndarray:
             bins = ((1 - ranker.scores(statistics)) * (_SCORE_BINS - 1)).astype(int)
@@ -166,8 +167,8 @@ def fit_quality(
     training = _Training(marked.coalesce(cores), rows, positives)
     if prior is None:
         positives_against_corpus = np.array([[0.5, 0, 0], [0, 0, 0.5]])
-        ranker = training.minimise(blank, positives_against_corpus, ridge + _RANKER_ROWS / positives)
-        prior = training.class_prior(ranker)
+        penalty = ridge + _RANKER_ROWS / positives
+        prior = training.class_prior(training.minimise(blank, positives_against_corpus, penalty))
     non_negative_risk = np.array([[prior, 0, 0], [0, -prior, 1]])
     return training.minimise(replace(blank, prior=float(prior)), non_negative_risk, ridge)
 
@@ -178,4 +179,6 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     A null text scores as an empty one, whose statistics are all zero. Each row is scored by itself,
     from its text alone, and passes through with its columns; an earlier ``score`` is replaced.
     """
-    return with_text_columns(documents, lambda t: [model.scores(text_statistics(t))], "score double")
+    return with_text_columns(
+        documents, lambda texts: [model.scores(text_statistics(texts))], "score double"
+    )

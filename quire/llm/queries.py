@@ -24,7 +24,7 @@ from quire.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
-SEQUENCE_TOKENS = 2048
+PACKER = VectorBestFit(max_tokens=2048)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 
@@ -56,7 +56,8 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _verdicts(scored: DataFrame, threshold: float, *more: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", _label_is_held_out().alias("held_out"), "score", predicted, *more)
+    held_out = _label_is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted, *more)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -64,12 +65,11 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(_texts(spark, data_dir), _training_labels(spark, data_dir))
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a sequence, each with its ``ids`` and their CRC-32."""
     file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(documents, str(file), SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(digests, VectorBestFit(max_tokens=SEQUENCE_TOKENS))
+    pieces = token_pieces(documents, str(file), PACKER.max_tokens, END_OF_DOCUMENT, by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +98,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, packed into sequences of at most 2,048 tokens."""
-    return packing_layout(_texts(spark, data_dir))
+    """Where each piece of each document goes among sequences of at most 2,048 tokens."""
+    return pack_pieces(checksummed_pieces(_texts(spark, data_dir)).drop("ids"), PACKER)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

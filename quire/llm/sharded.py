@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from quire.llm.arrays import run_bounds
 from quire.sources.scratch import stage
 
-MESSAGES = "block long, shard long, keys binary, values binary"
+STORED_ROWS = "shard long, keys binary, values binary"
+MESSAGES = f"block long, {STORED_ROWS}"
 # The rows are large and already compressed, so a row group may end after any of them.
 _PACKED_ROWS = {
     "compression": "none",
@@ -104,7 +105,7 @@ def sum_by_key(
     width: int,
     finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> ShardedTable:
-    """Add up the ``width`` measures of each key in the messages, and store ``finish`` of the sums."""
+    """Add up the ``width`` measures sent for each key, and store ``finish`` of the sums."""
 
     def add_up(rows: pa.Table) -> pa.Table:
         keys = np.concatenate(list(_keys(rows)))

@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash, with the pigeonring filter of Qin and Xiao (2018).
 
-The 64 bits form a ring of ``m`` segments. If two fingerprints differ in at most ``t`` bits, there is
-a segment from which every chain of ``l`` consecutive segments differs in at most ``l * t / m``.
+The 64 bits form a ring of ``m`` segments. If two fingerprints differ in at most ``t`` bits, there
+is a segment from which every chain of ``l`` consecutive segments differs in at most ``l * t / m``.
 With ``m = t + 1``, the first segment of that chain is equal and the second differs in one bit at
 most, so it has three equal quarters. Those bits are the bucket key; the longer chains prune the
 pairs in a bucket, and the few that remain get the full Hamming check.
@@ -79,7 +79,7 @@ class Pigeonring:
         return [segments[start:] + segments[:start] for start in range(len(segments))]
 
     def buckets(self, fingerprint: Column) -> Column:
-        """The buckets of a fingerprint. Their lowest byte tells at which segment the chain starts."""
+        """The buckets of a fingerprint. Their lowest byte is the first segment of the chain."""
         keys = {}
         for start, chain in enumerate(self._chains()):
             second = chain[1 % len(chain)]

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.html_tree import BLOCKS, PROSE, Element, ancestors, parse, text_blocks
+from quire.llm.html_tree import BLOCKS, PROSE, Element, ancestors, parse, subtree, text_blocks
 from quire.llm.main_content import CONTENT_TAGS, find_article
 from quire.llm.tasks import Columns, map_texts
 from quire.operators.joins import match
@@ -73,11 +73,7 @@ def _page_subtrees(rows: pa.RecordBatch) -> Columns:
     for html in rows["html"].to_pylist():
         elements = parse(html)
         hashes, article = subtree_hashes(elements), find_article(elements)
-        related = {article}
-        for element in elements:
-            if element.parent in related and not element.deleted:
-                related.add(element)
-        related.update(ancestors(article))
+        related = {*ancestors(article), *subtree(article, elements)}
         contents.append(_hash("\n".join(text_blocks(article))))
         subtrees.append(list({(hashed, e not in related) for e, hashed in hashes.items()}))
     return rows["host"], contents, subtrees
@@ -138,5 +134,6 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     templates = stage(site_templates(pages) if templates is None else templates)
     hosted = pages.select("page_id", "url", "html", _host().alias("host"))
+    hosted = hosted.join(templates, "host", "left")
     schema = "page_id long, url string, text string, template_subtrees int"
-    return map_texts(hosted.join(templates, "host", "left"), _without_template, schema, column="html")
+    return map_texts(hosted, _without_template, schema, column="html")

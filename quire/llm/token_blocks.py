@@ -118,7 +118,7 @@ class TokenCorpus:
         schema: str,
     ) -> DataFrame:
         """Call a function on each block and a way to get a table's measures for each token."""
-        answers = [self._ask(*asked).withColumn("table", F.lit(n)) for n, asked in enumerate(tables)]
+        answers = [self._ask(*pair).withColumn("table", F.lit(n)) for n, pair in enumerate(tables)]
         layout = {gram: (n, table.width) for n, (table, gram) in enumerate(tables)}
 
         def apply(stored: pa.Table, answered: pa.Table) -> pa.Table:

@@ -47,7 +47,8 @@ class Encoder:
         return [self._ids(word).tobytes() for word in words]
 
     def by_text(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._ids(text or "").tobytes() for text in texts.to_pylist()], pa.binary())
+        encoded = [self._ids(text or "").tobytes() for text in texts.to_pylist()]
+        return pa.array(encoded, pa.binary())
 
     def by_word(self, texts: pa.Array) -> pa.Array:
         """Like ``by_text``, but a word is encoded only the first time it is met."""
@@ -91,7 +92,7 @@ def token_pieces(
     lack an id are encoded like any other, and further columns are ignored.
 
     ``tokenizer_file`` is a ``tokenizers`` definition, needed only where the job is submitted.
-    ``by_word`` is several times faster, and right for tokenizers that split at and drop white space.
+    ``by_word`` is much faster, and right for tokenizers that split at and drop white space.
     """
     content = Path(tokenizer_file).read_text(encoding="utf-8")
     definition = documents.sparkSession.sparkContext.broadcast(content)

@@ -60,12 +60,12 @@ class TermSpace:
             first_axis += len(terms)
         row, axis, count = tally_pairs(np.concatenate(rows), np.concatenate(axes))
         weights = np.sqrt(count) * self.idf[axis]
-        norms = np.sqrt(np.bincount(row, weights**2))
-        return SparseRows(np.searchsorted(row, np.arange(len(texts) + 1)), axis, weights / norms[row])
+        weights /= np.sqrt(np.bincount(row, weights**2))[row]
+        return SparseRows(np.searchsorted(row, np.arange(len(texts) + 1)), axis, weights)
 
     def vector_columns(self, texts: pa.Array) -> Columns:
         vectors = self.vectors(texts)
-        return list_array(vectors.bounds, vectors.terms), list_array(vectors.bounds, vectors.weights)
+        return [list_array(vectors.bounds, values) for values in (vectors.terms, vectors.weights)]
 
 
 def _sparse_rows(axes: pa.ListArray, weights: pa.ListArray) -> SparseRows:
@@ -159,7 +159,7 @@ def _fit_space(examples: DataFrame, max_terms: int) -> TermSpace:
     return TermSpace(terms, np.array([*idf, _COMMON_AXIS_WEIGHT]))
 
 
-def _platt_scaling(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+def _platt_scaling(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, ...]:
     """Slope and intercept of a logistic fit, drawn slightly towards ``_UNCALIBRATED``."""
     toxic, clean = counts[labels == 1].sum(), counts[labels == 0].sum()
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))

@@ -66,5 +66,6 @@ def union_find(sets: DataFrame) -> DataFrame:
     roots = rounds.pop().withColumnRenamed("parent", "root")
     for settled in reversed(rounds):
         above = roots.withColumnRenamed("node", "parent")
-        roots = settled.join(above, "parent", "left").selectExpr("node", "nvl(root, parent) AS root")
+        joined = settled.join(above, "parent", "left")
+        roots = joined.selectExpr("node", "nvl(root, parent) AS root")
     return roots

@@ -43,7 +43,9 @@ def test_every_stage_takes_effect(spark, folder):
 
     clean = {n for n, _ in LABELLED if n % 4}
     assert {piece.doc_id for piece in pieces} == clean | {1_000, 1_002}
-    (expected,) = corpus_pipeline.pack(spark, corpus(spark, [(0, prose("own line"))]), folder).collect()
+    (expected,) = corpus_pipeline.pack(
+        spark, corpus(spark, [(0, prose("own line"))]), folder
+    ).collect()
     assert [piece.ids_crc32 for piece in pieces if piece.doc_id == 1_002] == [expected.ids_crc32]
 
 

@@ -58,7 +58,9 @@ def test_the_search_finds_every_pair_that_reaches_the_threshold(spark, in_severa
     for n in range(80):
         item = draw.choice(items)
         cuts = sorted(draw.sample(range(len(item)), 2))
-        parts = [item[: cuts[0]], item[cuts[0] : cuts[1]], item[cuts[1] :], prose(-n - 1, 6).split()]
+        parts = [
+            item[: cuts[0]], item[cuts[0] : cuts[1]], item[cuts[1] :], prose(-n - 1, 6).split()
+        ]
         texts.append(sum(draw.sample(parts, draw.randint(2, 4)), []))
     expected = [
         (n, number, sum(tile[2] for tile in tiles) / len(item), *sorted(tiles))
@@ -69,17 +71,23 @@ def test_the_search_finds_every_pair_that_reaches_the_threshold(spark, in_severa
     ]
 
     result = find_contamination(
-        documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+        documents(
+            spark, enumerate(map(" ".join, texts))
+        ), benchmark(spark, enumerate(map(" ".join, items)))
     ).collect()
 
-    found = [(r.doc_id, m.item_id, m.coverage, *map(tuple, m.tiles)) for r in result for m in r.matches]
+    found = [
+        (r.doc_id, m.item_id, m.coverage, *map(tuple, m.tiles)) for r in result for m in r.matches
+    ]
     assert_same_rows(found, expected)
     assert 20 < sum(row.contaminated for row in result) < 75
 
 
 def test_odd_rows_and_items(spark):
     first, second = prose("question", 10), prose("answer", 10)
-    items = [(None, f"{first}? {second}."), (1, None), (2, ""), (3, " ".join(prose("twice").split()[:3]))]
+    items = [
+        (None, f"{first}? {second}."), (1, None), (2, ""), (3, " ".join(prose("twice").split()[:3]))
+    ]
     leaks = [(9, f"{second.upper()}!\n{LONG_TEXT} «{first.replace(' ', ' — ')}»")] * 2
     rows = with_clashing_columns(documents(spark, [*ODD_ROWS, *leaks, (5, first)]))
 

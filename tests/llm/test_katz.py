@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.llm import queries
-from quire.llm.katz import fit_katz, good_turing_discounts, score_documents
+from quire.llm.katz import KatzModel, fit_katz, good_turing_discounts, score_documents
 from quire.llm.token_blocks import encode_corpus
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 
@@ -80,7 +80,7 @@ def test_discounts_worked_by_hand():
 
 
 @pytest.mark.parametrize("order", [1, 3])
-def test_another_corpus_is_scored_as_by_a_model_whose_contexts_sum_to_one(spark, order):
+def test_a_saved_model_scores_as_one_whose_contexts_sum_to_one(spark, order, tmp_path):
     training = [*zipf_texts(0, 150), *["always followed"] * 9]
     texts = [*zipf_texts(1, 40), "always otherwise", "never seen"]
     plain = PlainKatz(training, order)
@@ -89,8 +89,9 @@ def test_another_corpus_is_scored_as_by_a_model_whose_contexts_sum_to_one(spark,
         assert mass == pytest.approx(1, abs=1e-12)
 
     corpus = encode_corpus(documents(spark, enumerate(training)), block_tokens=400)
-    model = fit_katz(corpus, order, shard_keys=150)
-    result = sorted(score_documents(encode_corpus(documents(spark, enumerate(texts))), model).collect())
+    fit_katz(corpus, order, shard_keys=150).save(str(tmp_path))
+    model, other = KatzModel.load(spark, str(tmp_path)), documents(spark, enumerate(texts))
+    result = sorted(score_documents(encode_corpus(other), model).collect())
 
     assert corpus.blocks.count() > 3 and all(table.shards > 1 for table, _ in model.tables)
     assert [row[1:] for row in result] == [pytest.approx(plain.row(t), rel=1e-10) for t in texts]

@@ -33,13 +33,17 @@ def test_the_bounds_prune_no_match(spark, threshold):
 
     result = licenses.scan_licenses(documents(spark, enumerate(texts)), threshold=threshold)
 
-    expected = [(n, *(found if found[0] >= threshold else (None, None))) for n, found in enumerate(best)]
+    expected = [
+        (n, *(found if found[0] >= threshold else (None, None))) for n, found in enumerate(best)
+    ]
     assert 10 < sum(row[1] is None for row in expected) < len(texts) - 10
     assert_same_rows(result.select("doc_id", "dice", "license"), expected)
 
 
 def test_notices_are_found_as_sentences_lines_paragraphs_and_whole_texts(spark):
-    commented = "".join(f"# {line}\n" for line in ["Copyright nobody", "", *MIT_GRANT.split("\n"), ""])
+    commented = "".join(
+        f"# {line}\n" for line in ["Copyright nobody", "", *MIT_GRANT.split("\n"), ""]
+    )
     cases = {
         f"{prose(1)}. Licensed under the Apache License, Version 2.0. {prose(2)}": ["Apache-2.0"],
         f"{LONG_TEXT}\nLICENSED UNDER CC BY-NC 4.0": ["CC-BY-NC-4.0"],

@@ -90,7 +90,9 @@ def test_assembled_sequences_give_back_every_piece(spark, in_several_tasks):
     unpacked = [
         (doc_id, part.tobytes())
         for row in sequences
-        for doc_id, part in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+        for doc_id, part in zip(
+            row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        )
     ]
     assert max(len(row.ids) for row in sequences) == 4 * 100
     assert_same_rows(unpacked, [(piece[0], piece[4]) for piece in plain_pieces(rows, file, 100)])
@@ -105,4 +107,4 @@ def test_odd_pieces(spark):
 
 
 def test_an_empty_table(spark):
-    assert queries.packing_layout(documents(spark, [])).collect() == []
+    assert pack_pieces(queries.checksummed_pieces(documents(spark, []))).collect() == []

@@ -46,7 +46,9 @@ def test_no_nearby_weights_have_a_lower_non_negative_risk(model):
         margins = features @ weights
         as_good, as_bad = np.logaddexp(0, -margins), np.logaddexp(0, margins)
         on_bad = as_bad.mean() - model.prior * as_bad[:TRUSTED].mean()
-        return model.prior * as_good[:TRUSTED].mean() + max(0, on_bad) + 1e-3 * weights @ weights / 2
+        return model.prior * as_good[:TRUSTED].mean() + max(
+            0, on_bad
+        ) + 1e-3 * weights @ weights / 2
 
     steps = np.random.default_rng(0).normal(0, 0.02, (300, len(model.weights)))
     assert risk(model.weights) < min(map(risk, model.weights + steps)) + 1e-4

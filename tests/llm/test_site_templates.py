@@ -17,6 +17,7 @@ from tests.llm.corpora import LONG_TEXT, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 A, B = prose("first paragraph"), prose("second paragraph")
+SOUP = "<p> </p> <li> <td> </div> <div> <b> </b> <h1> <main> <nav> <a < > ' \" = x <!--".split()
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>"
 
 
@@ -32,7 +33,10 @@ def blocks(page: str) -> list[str]:
     ("page", "expected"),
     [
         ("<p>a&amp;b &lt;i&gt;&#233;&#x41;\n\t c</p>", ["a&b <i>éA c"]),
-        ("<P>in<b>line</B> 1 < 2<br>next<p>open<div>div</div>tail", ["inline 1 < 2", "next", "open", "div", "tail"]),
+        (
+            "<P>in<b>line</B> 1 < 2<br>next<p>open<div>div</div>tail",
+            ["inline 1 < 2", "next", "open", "div", "tail"],
+        ),
         ("<title>t</title><style>p{}</style><script>'</p>'</script><!-- <p>c -->x", ["x"]),
         ('<p title="a > b">x<span hidden>y</span><p>z<script>never closed', ["x", "z"]),
         ("<b><p>one</b> block</p>", ["one block"]),
@@ -53,8 +57,9 @@ def test_markup(page, expected):
         f"""<form><div class="has-sidebar"><h1>T</h1><p>{A}<p>{B}</div>
             <div role="dialog">Cookies?</div></form><form>Your e-mail <input></form>""",
         f"""<div class=x1>{LINKS}</div><div class=x2><div class=x3><h1>T</h1><div class=x4>
-            <div>{A}</div><div>{B}</div></div></div><div class=x5><div><b>Kim</b><p>Nice.</div></div>
-            </div><div class=x6>Offer of the day</div>""",
+            <div>{A}</div><div>{B}</div></div></div><div class=x5><div><b>Kim</b><p>Nice.
+            </div></div></div><div class=x6>Offer of the day</div>""",
+        f"<main><div><h1>T</h1><p>{A}<p>{B}</div><div id=k><div><p>Nice.</div></div></main>",
         f"<table><tr><td>{LINKS}<td><h1>T</h1><p>{A}<p>{B}<tr><td>Small print</table>",
         f"<div>{LINKS}</div><div><h1>T</h1>{A}<br><br>{B}</div><div>Small print</div>",
         f"<div><section><h2>T</h2><p>{A}</section><section><p>{B}</section></div><div><p>Ad</div>",
@@ -65,7 +70,7 @@ def test_the_article_is_found_in_different_layouts(page):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> </div> <div> <b> </b> <a < > ' \" = x <!--".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_can_be_read(pieces):
     assert all(block == block.strip() != "" for block in blocks("".join(pieces)))
 
@@ -81,7 +86,9 @@ def test_what_recurs_on_a_host_goes_and_stays_elsewhere(spark):
         return f"<article><h1>{seed}</h1>{''.join(more)}<p>{prose(seed)}</p></article>"
 
     urls = ["https://one.example/a", "http://ONE.example:80/b", "//kim@one.example?c"]
-    rows = [(n, urls[n % 3], page(n, pitch, quote * (n < 4), "<p>Print this.</p>")) for n in range(9)]
+    rows = [
+        (n, urls[n % 3], page(n, pitch, quote * (n < 4), "<p>Print this.</p>")) for n in range(9)
+    ]
     rows += [(9, "https://two.example/", page(9, pitch))]
     rows += [(n, f"https://mirror.example/{n}", page("same", pitch)) for n in range(10, 17)]
 
@@ -97,8 +104,13 @@ def test_what_recurs_on_a_host_goes_and_stays_elsewhere(spark):
 def test_a_rotating_block_is_known_from_the_pages_where_it_stood_aside(spark):
     offer = f"<div><p>{prose('offer', 20)}</p></div>"
     texts = ["Short.", *map(prose, range(39))]
-    rows = [(n, "//one.example", f"<div id=a><p>{t}</div>{offer * (n < 5)}") for n, t in enumerate(texts)]
-    assert_same_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), enumerate(texts))
+    rows = [
+        (n, "//one.example", f"<div id=a><p>{t}</div>{offer * (n < 5)}")
+        for n, t in enumerate(texts)
+    ]
+    assert_same_rows(
+        extract_main_text(pages(spark, rows)).select("page_id", "text"), enumerate(texts)
+    )
 
 
 def test_the_sample_pages(spark, data_root):
@@ -113,7 +125,9 @@ def test_the_sample_pages(spark, data_root):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "//a", None), (2, "//a", ""), (None, None, "x"), (3, "no url", "y"), (3, "no url", "y")]
+    rows = [
+        (1, "//a", None), (2, "//a", ""), (None, None, "x"), (3, "no url", "y"), (3, "no url", "y")
+    ]
     rows.append((4, "//a", LONG_TEXT))
     result = extract_main_text(with_clashing_columns(pages(spark, rows)))
     assert_same_rows(result, [(n, url, page or "", 0) for n, url, page in rows])

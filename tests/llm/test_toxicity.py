@@ -29,7 +29,9 @@ def sparse(matrix: np.ndarray) -> SparseRows:
 @pytest.mark.parametrize(("vectors", "k"), [(500, 7), (5, 7), (0, 2)])
 def test_the_search_is_exact(vectors, k):
     draw = np.random.default_rng(0)
-    indexed, asked = (draw.integers(1, 4, (n, 30)) * (draw.random((n, 30)) < 0.1) for n in (vectors, 90))
+    indexed, asked = (
+        draw.integers(1, 4, (n, 30)) * (draw.random((n, 30)) < 0.1) for n in (vectors, 90)
+    )
 
     rows, scores = BlockMaxIndex(sparse(indexed), 30, block_size=16).search(sparse(asked), k)
 
@@ -42,7 +44,9 @@ def test_the_search_is_exact(vectors, k):
 def test_blocks_that_cannot_matter_are_not_read(monkeypatch):
     index = BlockMaxIndex(sparse(np.linspace(0.1, 1, 640)[:, None]), 1)
     read, scores = [], index._scores
-    monkeypatch.setattr(index, "_scores", lambda q, blocks: read.extend(blocks) or scores(q, blocks))
+    monkeypatch.setattr(
+        index, "_scores", lambda q, blocks: read.extend(blocks) or scores(q, blocks)
+    )
     assert index.search(sparse(np.ones((1, 1))), 2)[0].tolist() == [[639, 638]]
     assert read == [9]
 
@@ -68,7 +72,9 @@ def model(spark):
 
 
 def test_evidence_names_the_nearest_examples(spark, model):
-    toxic, clean = sorted(score_toxicity(documents(spark, [(1, rude(1)), (2, prose(2))]), model).collect())
+    toxic, clean = sorted(
+        score_toxicity(documents(spark, [(1, rude(1)), (2, prose(2))]), model).collect()
+    )
     assert clean.score < 0.1 < 0.9 < toxic.score
     assert [(near.example_id % 4, near.toxic_share) for near in toxic.evidence] == [(0, 1.0)] * 3
     assert clean.evidence[0][1:] == (pytest.approx(1), 0)

@@ -41,7 +41,9 @@ def test_long_chains_of_ascending_ids_take_few_rounds(spark, monkeypatch):
     monkeypatch.setattr(union_find, "stage", lambda df: rounds.append(df) or stage(df))
     links = spark.range(-2_000, 2_000, numPartitions=2).where("id != 0")
 
-    roots = union_find.union_find(links.selectExpr("explode(array(id, id + 1)) AS node", "id AS parent"))
+    roots = union_find.union_find(
+        links.selectExpr("explode(array(id, id + 1)) AS node", "id AS parent")
+    )
 
     assert sets_of(roots.collect()) == {frozenset(range(-2_000, 1)), frozenset(range(1, 2_001))}
     assert len(rounds) < 20
@@ -54,13 +56,19 @@ def test_groups_stay_whole_across_batches(spark):
 
 
 def test_a_crowded_bucket_is_split_and_loses_no_link(spark):
-    items = spark.range(400, numPartitions=2).selectExpr("id AS item", "1 AS weight", "array(7L) AS buckets")
+    items = spark.range(400, numPartitions=2).selectExpr(
+        "id AS item", "1 AS weight", "array(7L) AS buckets"
+    )
     largest_blocks = []
 
     def link_equal_halves(blocks):
-        largest_blocks.append(blocks.groupBy("bucket", "block").count().agg(F.max("count")).first()[0])
+        largest_blocks.append(
+            blocks.groupBy("bucket", "block").count().agg(F.max("count")).first()[0]
+        )
         met = blocks.groupBy("bucket", "block", F.expr("item DIV 2 * 2 AS parent")).count()
-        return met.where("count = 2").selectExpr("explode(array(parent, parent + 1)) AS node", "parent")
+        return met.where("count = 2").selectExpr(
+            "explode(array(parent, parent + 1)) AS node", "parent"
+        )
 
     classes = linked_classes(items, link_equal_halves, block_weight=40)
 
