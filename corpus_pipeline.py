@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from quire.llm.corpus import read_corpus_table
 from quire.llm.decontamination import drop_contaminated
 from quire.llm.line_dedup import remove_duplicate_lines
-from quire.llm.queries import TOXIC_FROM, packing_layout, toxicity_model
+from quire.llm.packing import pack_pieces
+from quire.llm.queries import PACKER, TOXIC_FROM, checksummed_pieces, toxicity_model
 from quire.llm.simhash import drop_near_duplicates
 from quire.llm.toxicity import score_toxicity
 from quire.sources.scratch import stage
@@ -53,8 +54,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences. A null or empty text is its end token alone."""
-    return packing_layout(docs)
+    """The token ids of every row, in pieces, each with its sequence and its offset there.
+
+    A null or empty text is its end token alone.
+    """
+    return pack_pieces(checksummed_pieces(docs), PACKER)
 
 
 STAGES = [
