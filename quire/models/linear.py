@@ -56,23 +56,23 @@ class _Design:
         self, rows: DataFrame, label: Column, numbers: Features, categories: Features
     ) -> None:
         slots = [
-            F.when(value.isNotNull(), F.pmod(F.xxhash64(F.lit(index), value), F.lit(CATEGORY_SLOTS)))
-            for index, value in enumerate(categories)
+            F.when(value.isNotNull(), F.pmod(F.xxhash64(F.lit(n), value), F.lit(CATEGORY_SLOTS)))
+            for n, value in enumerate(categories)
         ]
         terms = [F.nvl(number.cast("double"), F.lit(0.0)) for number in numbers]
         prepared = {
             "label": label.cast("double"),
             "numbers": F.array(*terms, *[number.isNull().cast("double") for number in numbers]),
-            "categories": F.array_compact(F.array(*slots)).cast("array<string>"),
+            "slots": F.array_compact(F.array(*slots)).cast("array<string>"),
         }
         self.rows = stage(rows.withColumns(prepared))
         labels = _train(self.rows).agg(F.count("*"), F.min("label"), F.max("label"))
         self.size, self.low, self.high = labels.first()
 
     def with_features(self) -> DataFrame:
-        encoder = CountVectorizer(inputCol="categories", outputCol="slots", vocabSize=CATEGORY_SLOTS)
+        encoder = CountVectorizer(inputCol="slots", outputCol="one_hot", vocabSize=CATEGORY_SLOTS)
         encoded = encoder.fit(_train(self.rows)).transform(self.rows)
-        assembler = VectorAssembler(inputCols=["terms", "slots"], outputCol="features")
+        assembler = VectorAssembler(inputCols=["terms", "one_hot"], outputCol="features")
         return assembler.transform(encoded.withColumn("terms", array_to_vector("numbers")))
 
 

@@ -124,7 +124,7 @@ def write_title_tables(
 def read_title_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Read the title tables of all collections as title rows.
 
-    In a table without ``row_no``, rows are numbered by the name of their file and their place in it.
+    In a table without ``row_no``, rows are numbered by file name, then by place in the file.
     """
     return _TITLE_TABLES.read_folder(spark, folder)
 

@@ -52,7 +52,7 @@ def dropouts(project_list: DataFrame, candidates: DataFrame, rules: RuleSet) ->
     per_key = stage(
         empty_to_null(copies, ["akz"])
         .groupBy(*LIST_KEY)
-        .agg(F.bool_or(F.isnull("failed")).alias("kept"), F.min_by("failed", "place").alias("first"))
+        .agg(F.expr("bool_or(failed IS NULL) AS kept"), F.min_by("failed", "place").alias("first"))
     )
     shown = ["row_no", *LIST_KEY, "signatur"]
     books = empty_to_null(project_list.where("digi").select(*shown, "whitelist", "opening_angle"))

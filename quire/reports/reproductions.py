@@ -47,7 +47,8 @@ def _own_copy_marks(placed: Column) -> Column:
 
     def is_ours(field: Column) -> Column:
         def found(test: Callable[[Column], Column], *shared: str) -> Column:
-            return F.exists(placed, lambda f: all_of(f[k].eqNullSafe(field[k]) for k in shared) & test(f))
+            beside = F.filter(placed, lambda f: all_of(f[k].eqNullSafe(field[k]) for k in shared))
+            return F.exists(beside, test)
 
         copy = ("institution", "occurrence")
         return (

@@ -37,7 +37,7 @@ def first_seen_now() -> Column:
 def merge_into(
     updates: DataFrame, table: UpsertTable, summarize: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """A writer that applies each micro-batch to a table, as the rows that ``summarize`` makes of it.
+    """A writer that applies each micro-batch to a table, after ``summarize`` has reduced it by key.
 
     The batch number is the table's version, so a batch that is replayed is not applied again.
     """

@@ -70,8 +70,8 @@ def start_announcements(
 ) -> StreamingQuery:
     """Announce each arriving key once, unless the list has it or its title is blocked.
 
-    The keys of both lists are prepared once, when the stream starts. Every batch has a folder of its
-    own, which a replay of that batch replaces.
+    The keys of both lists are prepared once, when the stream starts. Every batch has a folder of
+    its own, which a replay of that batch replaces.
     """
     listed = stage(empty_to_null(project_list.select(*LIST_KEY), ["akz", "idn"]).distinct())
     blocked = stage(blocklist.select("idn").distinct())

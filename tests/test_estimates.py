@@ -139,9 +139,13 @@ def test_values_with_next_to_nothing_to_learn_from(spark, appraised):
 
 def test_every_one_of_many_category_values_is_learnt(spark):
     rows = spark.range(30_000).selectExpr("id AS row_no", "string(id % 501) AS kind")
-    rows = rows.withColumn("price", F.expr("exp(int(kind) % 4)")).withColumn("split", split_of(F.col("price")))
+    rows = rows.withColumn(
+        "price", F.expr("exp(int(kind) % 4)")
+    ).withColumn("split", split_of(F.col("price")))
     predicted = predict_quantity(rows, "price", "guess", [F.lit(0)], [F.col("kind")])
-    assert predicted.where("split = 'test'").agg(F.expr("max(abs(ln(guess / price)))")).first()[0] < 0.15
+    assert predicted.where("split = 'test'").agg(
+        F.expr("max(abs(ln(guess / price)))")
+    ).first()[0] < 0.15
 
 
 def test_unusual_measures_keep_their_value(spark):
@@ -154,13 +158,25 @@ def test_verdicts_on_reproductions(spark):
     ours, online = field("017A", "ayy"), field("002@", "0Oal")
     titled, foreign = field("021A", "aDie Bücher der Natur"), field("247C/01", "9111111111")
     copies = [field("101@", "a1"), field("209A/01", "fDBSM/M", "aIV 9, 2")]
-    copies += [field("101@", "a2"), field("209A/01", "aRar. 5"), foreign, field("209A/02", "aRar. 6")]
+    copies += [
+        field("101@", "a2"), field("209A/01", "aRar. 5"), foreign, field("209A/02", "aRar. 6")
+    ]
     # Per case: the verdict, the reason, the reproduction's fields, and its source note.
     cases = [
         ("block", "names_our_copy", [online, field("209A/01", "aiv 9,2")], None),
-        ("block", "our_edition_of_same_work", [online, ours, field("021A", "aBu\u0308cher Natur")], None),
+        (
+            "block",
+            "our_edition_of_same_work",
+            [online, ours, field("021A", "aBu\u0308cher Natur")],
+            None,
+        ),
         ("block", "made_from_our_copy", [online], ("009033645", "IV 9,2")),
-        ("check", "our_edition_under_other_title", [online, ours, field("021A", "aSammlung")], None),
+        (
+            "check",
+            "our_edition_under_other_title",
+            [online, ours, field("021A", "aSammlung")],
+            None,
+        ),
         ("check", "source_unknown", [online, titled], None),
         ("check", "source_unknown", [online, field("209A/01", "aRar. 6")], ("009033645", "Rar. 5")),
         ("check", "source_may_be_ours", [online], ("", "IV 9, 2")),

@@ -71,7 +71,9 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "foreign", ["notes.csv", "collection=iv/notes.csv", "collection=iv/a=b", "_mine", "part-1-b.csv"]
+    "foreign", [
+        "notes.csv", "collection=iv/notes.csv", "collection=iv/a=b", "_mine", "part-1-b.csv"
+    ]
 )
 def test_one_foreign_file_among_many_parts_is_found_at_any_level(spark, tmp_path, foreign):
     rows = spark.sql("SELECT 'iv' AS collection, 1 AS n")
@@ -141,7 +143,9 @@ def test_dump_files_keep_their_bytes_and_line_numbers(spark, tmp_path):
 
 def test_dump_lines_that_are_not_needed_are_counted_but_not_staged(spark, tmp_path):
     foreign, held = record("01"), record("02", field("017A", "ayy"))
-    dump = [dump_line(foreign["fields"]), b"cut", *[dump_line(r["fields"]) for r in (foreign, held)]]
+    dump = [
+        dump_line(foreign["fields"]), b"cut", *[dump_line(r["fields"]) for r in (foreign, held)]
+    ]
     (tmp_path / "dump.gz").write_bytes(gzip.compress(b"\n".join(dump)))
 
     needed = lines.read_dump(spark, str(tmp_path), needed=ingest.held_or_malformed())
@@ -268,7 +272,9 @@ def test_small_changes_leave_a_large_table_alone_until_they_add_up(spark, tmp_pa
     def base_files() -> set:
         return set(tmp_path.glob("base/*/*.parquet"))
 
-    totals = UpsertTable(spark, str(tmp_path), lambda df: df.groupBy("key").agg(F.sum("n").alias("n")))
+    totals = UpsertTable(
+        spark, str(tmp_path), lambda df: df.groupBy("key").agg(F.sum("n").alias("n"))
+    )
     totals.apply(counts(3_000), 0)
     first_base = base_files()
     for version in (1, 2):

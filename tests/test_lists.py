@@ -148,7 +148,9 @@ def test_a_stopped_replay_continues_after_the_last_finished_month(
 
 def test_a_replay_into_a_used_folder_redoes_what_has_changed(spark, tmp_path, monkeypatch):
     written = []
-    monkeypatch.setattr(replay, "store", lambda df, path: written.append(path[-4]) or store(df, path))
+    monkeypatch.setattr(
+        replay, "store", lambda df, path: written.append(path[-4]) or store(df, path)
+    )
     listed = [{"idn": "1"}, {"collection": "ii", "idn": "7"}]
     copies = [("iv", "1", 1), ("iv", "1", 2)]
 
@@ -156,8 +158,12 @@ def test_a_replay_into_a_used_folder_redoes_what_has_changed(spark, tmp_path, mo
         written.clear()
         rows = [dict(collection=c, idn=n, snapshot_date=date(2023, m, 9)) for c, n, m in copies]
         extracts = table(spark, schemas.EXTRACT_ROWS, *rows)
-        final = replay.replay_months(project_list(spark, *listed), extracts, str(tmp_path)).collect()
-        return "".join(written), {r.idn: r.added_on.month if r.added_on else r.remark for r in final}
+        final = replay.replay_months(
+            project_list(spark, *listed), extracts, str(tmp_path)
+        ).collect()
+        return "".join(written), {
+            r.idn: r.added_on.month if r.added_on else r.remark for r in final
+        }
 
     assert run() == ("12", {"1": None})
     assert run() == ("", {"1": None})

@@ -110,7 +110,9 @@ def test_extracts_from_flat_export_files(spark, paths, tmp_path, line_end):
     files |= {"iv-titel.csv": "idn,bbg,tit_Y\n01,Aal,A\n02,Aal,B\n", "iv-exemplare.dat": copy_text}
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.replace("\n", line_end).encode())
-    command = ["extract", f"--exports={tmp_path}", *[f"--{n}={paths[n]}" for n in ("blocklist", "output")]]
+    command = [
+        "extract", f"--exports={tmp_path}", *[f"--{n}={paths[n]}" for n in ("blocklist", "output")]
+    ]
 
     cli.main(command)
 
@@ -170,7 +172,9 @@ def test_merging_the_same_dump_twice_gives_the_same_store(spark, tmp_path):
 
 def test_a_merge_reads_each_line_once(spark, tmp_path):
     reads = spark.sparkContext.accumulator(0)
-    lines = [{"line_no": 1, "line": dump_line(book("01", "IV 1")["fields"])}, {"line_no": 2, "line": b""}]
+    lines = [
+        {"line_no": 1, "line": dump_line(book("01", "IV 1")["fields"])}, {"line_no": 2, "line": b""}
+    ]
     counted = F.udf(lambda line: reads.add(1) or line, "binary")
     dump = table(spark, schemas.DUMP_LINES, *lines).withColumn("line", counted("line"))
     assert merge_dump(dump, str(tmp_path), table(spark, schemas.RECORDS)).count() == 1

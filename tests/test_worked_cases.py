@@ -57,7 +57,9 @@ FLAWS = [
 ]
 
 
-@pytest.mark.parametrize(("rules", "column"), [(presets.DRAFT_RULES, 1), (presets.ANALYSIS_RULES, 2)])
+@pytest.mark.parametrize(
+    ("rules", "column"), [(presets.DRAFT_RULES, 1), (presets.ANALYSIS_RULES, 2)]
+)
 def test_what_each_rule_profile_excludes(spark, rules, column):
     cases = [(collection, str(n), case) for collection in rules for n, case in enumerate(FLAWS)]
     rows = table(spark, CANDIDATES, *[candidate(c, idn=n, **case[0]) for c, n, case in cases])
@@ -122,7 +124,9 @@ def four_months(spark):
 
 
 def test_changes_between_months(four_months):
-    changes = history.changes_between_dates(four_months).drop("collection", "einrichtung", "exemplar")
+    changes = history.changes_between_dates(four_months).drop(
+        "collection", "einrichtung", "exemplar"
+    )
     assert_same_rows(
         changes,
         [

@@ -20,7 +20,9 @@ def as_cells(rows, header: list[str]) -> list[list[str]]:
 
 
 @pytest.mark.parametrize(
-    ("query", "name"), [(extracts.serials_short_extract, "serials"), (links.bound_with_report, "bound_with")]
+    ("query", "name"), [
+        (extracts.serials_short_extract, "serials"), (links.bound_with_report, "bound_with")
+    ]
 )
 def test_sorted_reports(spark, data_root, tmp_path, query, name):
     result = query(spark, f"{data_root}/sf0.01", str(tmp_path))
@@ -37,7 +39,9 @@ def test_sorted_reports(spark, data_root, tmp_path, query, name):
         (dump.custom_dump_exports, "custom_exports/*", "export_name", 3),
     ],
 )
-def test_one_table_per_collection_or_export(spark, messy_dir, tmp_path, query, pattern, key, tables):
+def test_one_table_per_collection_or_export(
+    spark, messy_dir, tmp_path, query, pattern, key, tables
+):
     result = query(spark, messy_dir, str(tmp_path)).collect()
     folders = list(tmp_path.glob(pattern))
     assert result and len(folders) == tables
@@ -62,7 +66,9 @@ def test_the_exported_dump_reads_back_without_rejects(spark, messy_dir, tmp_path
     result = catalogue.export_held_records(spark, messy_dir, str(tmp_path))
 
     texts = [gzip.decompress(file.read_bytes()).decode() for file in tmp_path.glob("held*/*.gz")]
-    assert_same_rows(zip("".join(texts).split("\n")[:-1]), result.where("reason IS NULL").select("line"))
+    assert_same_rows(
+        zip("".join(texts).split("\n")[:-1]), result.where("reason IS NULL").select("line")
+    )
     assert ingest.rejected_lines(read_dump(spark, f"{tmp_path}/held_records")).isEmpty()
     set_aside = spark.read.parquet(f"{tmp_path}/unwritable_records").collect()
     assert {row.reason for row in set_aside if "\n" in row.line} == {"delimiter"}
