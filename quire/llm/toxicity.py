@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.arrays import bounds_of, list_array, owners, sigmoid, tally_pairs
@@ -28,6 +28,8 @@ from quire.sources.scratch import stage
 _STEM_LENGTHS = (0, 4, 5, 6)
 # A term gets an axis if its G statistic (p < 0.0001) and its odds ratio reach these values.
 _MIN_G, _MIN_ODDS_RATIO = 15.1, 10
+# In that test a text vouches for a stem once for each different word with it, up to this many.
+_MAX_FORMS = 3
 _COMMON_AXIS_WEIGHT = 0.5
 # Keeps the vote of an identical example finite.
 _DISTANCE_FLOOR = 0.05
@@ -129,32 +131,40 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per term: the texts that have it, and how often toxic and clean texts vouch for it."""
     for rows in text_slices(batches, 4 * SLICE_BYTES):
         words, labels = plain_words(rows["text"]), rows["toxic"].to_numpy()
+        text_of, word, _ = tally_pairs(owners(words.bounds), words.codes)
         for length in _STEM_LENGTHS:
             stems = _stems(words, length).dictionary_encode()
-            text, stem, _ = tally_pairs(owners(words.bounds), stems.indices.to_numpy()[words.codes])
-            toxic = np.bincount(stem[labels[text] == 1], minlength=len(stems.dictionary))
-            yield np.full(len(toxic), length), stems.dictionary, toxic, np.bincount(stem) - toxic
+            text, stem, forms = tally_pairs(text_of, stems.indices.to_numpy()[word])
+            forms = np.minimum(forms, _MAX_FORMS)
+            toxic, clean = (np.bincount(stem, forms * (labels[text] == label)) for label in (1, 0))
+            yield np.full(len(toxic), length), stems.dictionary, np.bincount(stem), toxic, clean
+
+
+def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """How far the table with the rows ``a, b`` and ``c, d`` is from independence."""
+    cells = (a, a + b, a + c), (b, a + b, b + d), (c, c + d, a + c), (d, c + d, b + d)
+    return 2 * sum(
+        F.when(count > 0, count * F.log(count * (a + b + c + d) / (row * column))).otherwise(0)
+        for count, row, column in cells
+    )
 
 
 def _fit_space(examples: DataFrame, max_terms: int) -> TermSpace:
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    counts = map_partitions(examples, _count_terms, "stem int, term string, toxic long, clean long")
-    counts = counts.groupBy("stem", "term").agg(*[F.sum(c).alias(c) for c in ("toxic", "clean")])
-    in_toxic, in_clean, clean = F.col("toxic"), F.col("clean"), total - toxic
-    texts = in_toxic + in_clean
-    cells = [
-        (in_toxic, toxic * texts),
-        (in_clean, clean * texts),
-        (toxic - in_toxic, toxic * (total - texts)),
-        (clean - in_clean, clean * (total - texts)),
-    ]
-    g = 2 * sum(F.when(n > 0, n * F.log(n * total / margins)).otherwise(0) for n, margins in cells)
-    leans_toxic = in_toxic * (clean - in_clean) >= _MIN_ODDS_RATIO * in_clean * (toxic - in_toxic)
+    total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    schema = "stem int, term string, texts long, toxic double, clean double"
+    sums = [F.sum(name).alias(name) for name in ("texts", "toxic", "clean")]
+    counts = map_partitions(examples, _count_terms, schema).groupBy("stem", "term").agg(*sums)
+    toxic, clean = F.col("toxic"), F.col("clean")
+    toxic_without = _MAX_FORMS * toxic_total - toxic
+    clean_without = _MAX_FORMS * (total - toxic_total) - clean
+    g = _g_statistic(toxic, clean, toxic_without, clean_without)
+    leans_toxic = toxic * clean_without >= _MIN_ODDS_RATIO * clean * toxic_without
     telling = counts.where(leans_toxic & (g >= _MIN_G)).orderBy(g.desc(), "stem", "term")
     chosen = sorted(telling.limit(max_terms).collect())
-    idf = [np.log((1 + total) / (1 + row.toxic + row.clean)) + 1 for row in chosen]
+    idf = [np.log((1 + total) / (1 + row.texts)) + 1 for row in chosen]
     terms = {n: [row.term for row in chosen if row.stem == n] for n in _STEM_LENGTHS}
     return TermSpace(terms, np.array([*idf, _COMMON_AXIS_WEIGHT]))
 
