@@ -63,7 +63,6 @@ class VectorBestFit:
         return sequences, offsets
 
     def place_groups(self, rows: pa.RecordBatch, bounds: np.ndarray) -> Columns:
-        rows = rows.sort_by([("group", "ascending"), ("row", "ascending")])
         groups, lengths = rows["group"].to_numpy(), rows["length"].to_numpy()
         placed = [self.place(lengths[start:end]) for start, end in pairwise(bounds)]
         sequences, offsets = map(np.concatenate, zip(*placed))

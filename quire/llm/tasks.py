@@ -123,11 +123,13 @@ def map_groups(
     """Call a function on many whole groups at once, with their rows and the groups' bounds.
 
     This suits groups too small to be worth a call each. The keys are integers without nulls, and
-    the caller sees to it that no group is unbounded.
+    the caller sees to it that no group is unbounded. A group's rows are sorted by their other
+    columns, so a task that is run again gives the very same output.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in map(pa.concat_batches, _whole_groups(batches, keys)):
             yield function(rows, run_bounds(*(rows[key].to_numpy() for key in keys)))
 
-    return map_partitions(df.repartition(*keys).sortWithinPartitions(*keys), apply, schema)
+    order = [*keys, *(name for name in df.columns if name not in keys)]
+    return map_partitions(df.repartition(*keys).sortWithinPartitions(*order), apply, schema)
