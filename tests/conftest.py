@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from quire.operators.ordering import MIN_RANGES_SETTING
 from quire.session import build_session
 from tests.messy_tables import write_messy_tables
 from tests.support import AS_ON_A_CLUSTER, settings
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            MIN_RANGES_SETTING: "2",
             "spark.driver.memory": "4g",
             # Jobs this short never repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": (

@@ -19,8 +19,9 @@ from quire.plans.copies import copies_from_lines
 from quire.plans.exports import read_title_tables, write_title_tables
 from quire.sources import csv_tables, lines, snapshots
 from quire.sources.csv_tables import CsvFormat
+from quire.sources.files import Location
 from quire.sources.lists import read_lists
-from quire.sources.scratch import scratch_path
+from quire.sources.scratch import discard, scratch_path, stage
 from quire.sources.versions import UpsertTable, VersionedTable
 from tests.support import assert_same_rows, csv_rows, dump_line, field, record, settings, table
 
@@ -292,3 +293,13 @@ def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark):
     path = scratch_path(spark, "probe")
     assert path.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert path != scratch_path(spark, "probe")
+
+
+def test_only_a_staged_table_can_be_discarded(spark):
+    staged = stage(spark.range(1))
+    file = Location(spark, staged.inputFiles()[0])
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(file.path))
+    assert file.exists()
+    discard(staged)
+    assert not file.exists()
