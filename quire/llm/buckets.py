@@ -37,15 +37,20 @@ def _crowded_buckets(items: DataFrame, block_weight: int) -> DataFrame:
     return _entries(sample).groupBy("bucket").agg(blocks.alias("blocks")).where("blocks > 1")
 
 
-def _open_block_pairs(members: DataFrame, block_weight: int) -> DataFrame:
-    """Pairs of blocks in which all members of a bucket meet, but those of its main class."""
+def _mixed_buckets(members: DataFrame, block_weight: int) -> DataFrame:
+    """The buckets with several classes: the ``main`` one, and the blocks inside and outside it."""
     classes = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
     layout = classes.groupBy("bucket").agg(
         F.max(F.struct("weight", "root"))["root"].alias("main"),
         F.ceil(F.max("weight") / block_weight).alias("inside"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outside"),
     )
-    dealt = match(members, layout.where("outside > 0"), ["bucket"]).selectExpr(
+    return layout.where("outside > 0")
+
+
+def _open_block_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of blocks in which all members of a mixed bucket meet, but those of its main class."""
+    dealt = members.selectExpr(
         "bucket",
         "item",
         """if(root = main, outside + pmod(xxhash64(item), inside),
@@ -73,6 +78,8 @@ def linked_classes(
         members = _entries(items).join(crowded, "bucket", "left_semi")
         members = members.join(roots, F.col("item") == F.col("node"), "left")
         members = stage(members.selectExpr("bucket", "item", "weight", "nvl(root, item) AS root"))
-        links = find_links(_open_block_pairs(members, block_weight))
-        roots = stage(union_find(links.unionByName(roots.withColumnRenamed("root", "parent"))))
+        mixed = stage(_mixed_buckets(members, block_weight))
+        if not mixed.isEmpty():
+            links = find_links(_open_block_pairs(match(members, mixed, ["bucket"])))
+            roots = stage(union_find(links.unionByName(roots.withColumnRenamed("root", "parent"))))
     return roots.withColumnRenamed("node", "item")

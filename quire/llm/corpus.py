@@ -9,7 +9,7 @@ from quire.sources.tables import table_path
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
 }

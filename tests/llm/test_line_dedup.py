@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quire.llm import buckets
 from quire.llm.jaccard import SetGraph
 from quire.llm.line_dedup import LineSimilarity, remove_duplicate_lines
 from tests.llm.corpora import (
@@ -59,6 +60,13 @@ def test_the_first_line_of_each_component_stays(spark, block_chars):
     assert_same_rows(result, [(n, "\n".join(left), 4 - len(left)) for n, left in kept.items()])
 
 
+def test_a_large_group_of_near_copies_needs_no_pairs_of_blocks(spark, monkeypatch):
+    monkeypatch.delattr(buckets, "_open_block_pairs")
+    rows = [(n, f"{prose('copied')} {n}") for n in range(2_000)]
+    result = remove_duplicate_lines(documents(spark, rows), block_chars=20_000)
+    assert result.where("removed_lines = 0").collect() == [(*rows[0], 0)]
+
+
 @pytest.mark.parametrize(("words", "typos"), [(8, 1), (30, 4), (150, 22)])
 def test_default_bands_find_pairs_just_above_the_threshold_and_no_others(words, typos):
     draw = random.Random(0)
