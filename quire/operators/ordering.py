@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.functions.logic import any_of
+from quire.functions.logic import all_of, any_of
 from quire.sources.scratch import stage
 
 # Session setting: the least number of ranges. By default there is one for each core.
@@ -47,7 +47,8 @@ def _sample_cuts(keys: DataFrame, rows: int, count: int) -> list[str]:
 def _cut_into_ranges(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """Add the ``_first`` and ``_last`` range that each row may go to; also give their number.
 
-    The two differ only for a key that lies on a cut, and a frequent key lies on many.
+    The two differ only for a key that lies on a cut, and a frequent key lies on many. ``_cut`` is
+    the first cut that is not below the row.
     """
     rows = df.count()
     count = _range_count(df.sparkSession, rows)
@@ -55,11 +56,14 @@ def _cut_into_ranges(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int
     key_table = df.select(*keys)
     cuts = _sample_cuts(key_table, rows, count)
     key, first, last = F.struct(*keys), F.col("_first"), F.col("_last")
+
+    def literal(some_cuts: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(some_cuts)}]"), T.ArrayType(key_table.schema))
+
     # A binary search with one projection per bit, so that it stays inside generated code.
     for bit in reversed(range(len(cuts).bit_length())):
         step = 1 << bit
-        level = ",".join(cuts[step - 1 :: 2 * step])
-        pivots = F.from_json(F.lit(f"[{level}]"), T.ArrayType(key_table.schema))
+        pivots = literal(cuts[step - 1 :: 2 * step])
         below = F.get(pivots, F.shiftright(first, bit + 1)) < key
         up_to = F.get(pivots, F.shiftright(last, bit + 1)) <= key
         ranged = ranged.withColumns(
@@ -68,7 +72,7 @@ def _cut_into_ranges(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int
                 "_last": last + F.when(up_to, step).otherwise(0),
             }
         )
-    return ranged, count
+    return ranged.withColumn("_cut", F.get(literal(cuts), first)), count
 
 
 def _carried_in(
@@ -80,17 +84,14 @@ def _carried_in(
 ) -> Column:
     """For a row, the ``summary`` of its group's earlier parts as a struct; null if there are none.
 
-    Groups are contiguous in the sort order, so only the last group of a part can go on in the next.
+    Groups are contiguous in the sort order, so only that of the cut can go on in the next part.
     One small row per part is therefore all that is fetched: at most two for each task.
     """
     group = F.struct(*by)
     values = F.struct(*[aggregate.alias(name) for name, aggregate in summary.items()])
-    ends = (
-        rows.groupBy(part, *by)
-        .agg(values.alias("values"))
-        .groupBy(part)
-        .agg(F.max(F.struct(group.alias("group"), "values")).alias("end"))
-    )
+    continuing = rows.where(all_of(F.col(name).eqNullSafe(F.col("_cut")[name]) for name in by))
+    end = F.struct(group.alias("group"), values.alias("values")).alias("end")
+    ends = continuing.groupBy(part, *by).agg(end)
     found = {i: json.loads(text) for i, text in ends.select(part, F.to_json("end")).collect()}
 
     carried = [None]
@@ -143,7 +144,7 @@ def with_position(
     summary = {"position": F.count("*"), **{n: F.sum(source) for n, source in totals.items()}}
     earlier = _carried_in(banded, by, "_band", summary, _add_up)
     ranked = ranked.withColumns({n: F.col(n) + F.nvl(earlier[n], F.lit(0)) for n in summary})
-    return ranked.drop("_band", "_range", *derived)
+    return ranked.drop("_band", "_range", "_cut", *derived)
 
 
 def carry_forward(
@@ -164,4 +165,5 @@ def carry_forward(
     valued = ranged.where(any_of(map(F.isnotnull, columns)))
     summary = {n: F.max_by(n, F.when(F.isnotnull(n), F.col(order))) for n in columns}
     earlier = _carried_in(valued, by, "_range", summary, operator.or_)
-    return filled.withColumns({n: F.coalesce(n, earlier[n]) for n in columns}).drop("_range")
+    filled = filled.withColumns({name: F.coalesce(name, earlier[name]) for name in columns})
+    return filled.drop("_range", "_cut")

@@ -29,7 +29,7 @@ from quire.schemas import EXTRACT
 from quire.sources.files import Location
 from quire.sources.lines import read_blocklist_lines, read_dump, write_plain_records
 from quire.sources.lists import SHEETS, read_lists, write_lists, write_sheets
-from quire.sources.markers import done_marker, files_digest
+from quire.sources.markers import done_marker, files_digests
 from quire.sources.outputs import protect_inputs, store
 from quire.sources.snapshots import LATEST, dated_folder, publish, run_stamp
 
@@ -84,12 +84,12 @@ def run_month(
         as_sheets = partial(write_sheets, collections=project.rules, layouts=layouts)
         publish(merged, run_date, {f"{output}/lists": write_lists, f"{output}/sheets": as_sheets})
 
-    state = [__version__]
+    state, files = [__version__], files_digests(spark, dump, blocklist, lists)
     for work, first_output, inputs in (
-        (prepare_subset, subset_folder, (files_digest(spark, dump), project.holding_marks)),
+        (prepare_subset, subset_folder, (files[dump], project.holding_marks)),
         (export_collections, records_folder, (project.collections,)),
-        (build_extracts, extract_table, (files_digest(spark, blocklist), project.rules, run_date)),
-        (merge_lists, list_folder, (files_digest(spark, lists), policy, project.portal_search_url)),
+        (build_extracts, extract_table, (files[blocklist], project.rules, run_date)),
+        (merge_lists, list_folder, (files[lists], policy, project.portal_search_url)),
     ):
         state.append(inputs)
         _unless_done(done_marker(Location(spark, first_output), state), work)

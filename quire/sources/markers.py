@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from quire.operators.columns import union_by_name
 from quire.sources.files import Location
 
 
@@ -20,7 +21,9 @@ def rows_digest(*columns: str) -> Column:
     return F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(28, 0)"))
 
 
-def files_digest(spark: SparkSession, path: str) -> tuple:
-    """A digest of the names, sizes and times of the files under a path; none of them is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return tuple(files.agg(rows_digest("path", "length", "modificationTime")).first())
+def files_digests(spark: SparkSession, *paths: str) -> dict[str, object]:
+    """For each path, a digest of the names, sizes and times of its files; none of them is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = union_by_name(reader.load(path).withColumn("given", F.lit(path)) for path in paths)
+    digests = files.groupBy("given").agg(rows_digest("path", "length", "modificationTime"))
+    return dict.fromkeys(paths) | dict(digests.collect())
