@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.operators.columns import quoted, union_by_name, unused_name
-from quire.sources.files import Location
+from quire.sources.files import WITHOUT_CHECKSUM_FILES, Location
 from quire.sources.numbering import PLACE, numbered, place_in_file
 from quire.sources.outputs import replacing
 
@@ -31,6 +31,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With a checksum beside it, a file could not be read again once someone has edited it.
+_WRITING = {**_DIALECT, **WITHOUT_CHECKSUM_FILES, "emptyValue": ""}
 _CSV_FILE = re.compile(r"([^._].*)\.csv(?:\.gz)?")
 _FIRST_READ_BYTES = 1 << 12
 _HEADER = re.compile(rb'((?:[^"\r\n]++|"[^"]*+")*+)(\r\n|\r|\n|\Z)')
@@ -47,7 +49,7 @@ Layout = Mapping[str, str]
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write one table, replacing an earlier one. An empty table still gets its header."""
-    replacing(df, path).csv(path, emptyValue="", **_DIALECT)
+    replacing(df, path).options(**_WRITING).csv(path)
 
 
 def layout_without(df: DataFrame, *left_out: str) -> Layout:
@@ -88,7 +90,7 @@ def write_collection_tables(
             rows = rows.sortWithinPartitions("collection", "position")
         rows = rows.selectExpr("collection", *columns)
         writer = rows.write.mode("append") if index else replacing(rows, folder)
-        writer.partitionBy("collection").csv(folder, emptyValue="", **_DIALECT)
+        writer.partitionBy("collection").options(**_WRITING).csv(folder)
 
     root = Location(df.sparkSession, folder)
     written = set(root.names())

@@ -8,6 +8,13 @@ from functools import cache
 
 from pyspark.sql import SparkSession
 
+# Writer options that leave out the hidden checksum file beside each local file. Other file systems
+# keep their own checks.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 @cache
 def _hadoop_class(jvm, name: str):

@@ -6,6 +6,7 @@ import csv
 import gzip
 import logging
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -89,16 +90,20 @@ def test_whatever_was_typed_survives_from_sheet_to_sheet(spark, paths, tmp_path)
     with (tmp_path / "lists" / "iv.csv").open("w", newline="") as sheet:
         csv.writer(sheet).writerows([header, typed])
 
-    months = []
-    for day in (date(2024, 4, 8), date(2024, 5, 6)):
+    def run(day: date) -> list[list[str]]:
         monthly.run_month(spark, run_date=day, **paths)
-        paths["lists"] = f"{paths['output']}/sheets/{day:%y-%m-%d}"
-        months.append(csv_rows(tmp_path / "output/sheets/latest/collection=iv"))
+        return csv_rows(tmp_path / "output/sheets/latest/collection=iv")
+
+    april = run(date(2024, 4, 8))
+    paths["lists"] = str(tmp_path / "output/sheets/24-04-08")
+    for file in Path(paths["lists"]).glob("*/*.csv"):
+        file.write_bytes(file.read_bytes().replace(b"ca. 4", b"4 bis 5"))
+    may = run(date(2024, 5, 6))
 
     new_book = ["", "02", "", "", "", "", "L-02", ""]
-    assert [row[: len(header)] for row in months[0]] == [header, new_book, typed]
-    assert [row[-1] for row in months[0]] == ["Rang im Regal", "1", "2"]
-    assert months[1] == months[0]
+    assert [row[: len(header)] for row in april] == [header, new_book, typed]
+    assert [row[-1] for row in april] == ["Rang im Regal", "1", "2"]
+    assert may == [[cell.replace("ca. 4", "4 bis 5") for cell in row] for row in april]
     assert len(list((tmp_path / "output/sheets/24-05-06").glob("collection=*"))) == 6
 
 
