@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import string
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,13 +15,22 @@ from tokenizers import Tokenizer
 
 from quire.llm.arrays import bounds_of, list_array, owners
 from quire.llm.tasks import SLICE_BYTES, Columns, map_texts
-from quire.llm.words import split_words
+from quire.llm.words import split_words, text_bytes, texts_of
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 750_000
 _WORDS_PER_CALL = 256
-# A word of its own that is put between words, so that one call encodes many.
-_SEPARATOR = "\x01"
+_IS_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
+_IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
+
+
+def _detach_punctuation(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and the punctuation after it, which leaves far fewer words."""
+    data, bounds = text_bytes(texts)
+    letters, marks = (np.frombuffer(data.translate(t), bool) for t in (_IS_LETTER, _IS_PUNCTUATION))
+    gaps = np.flatnonzero(letters[:-1] & marks[1:]) + 1
+    spaced = np.insert(np.frombuffer(data, np.uint8), gaps, ord(" "))
+    return texts_of(spaced, bounds + np.searchsorted(gaps, bounds))
 
 
 class Encoder:
@@ -30,7 +41,11 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._ids(_SEPARATOR)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -38,12 +53,12 @@ class Encoder:
         return np.array(encoding.ids, ID_TYPE)
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
-        if len(self._separator) == 1:
-            ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
-            ends = (np.flatnonzero(ids == self._separator[0]) * ID_TYPE.itemsize).tolist()
-            if len(ends) == len(words):
-                packed, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
-                return [packed[start:end] for start, end in zip(starts, ends)]
+        """The ids of each word: from one call, if the tokenizer marks where each of them ends."""
+        ids = self._ids(" ".join(words))
+        ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize).tolist()
+        if len(ends) == len(words):
+            packed = ids.tobytes()
+            return [packed[start:end] for start, end in pairwise([0, *ends])]
         return [self._ids(word).tobytes() for word in words]
 
     def by_text(self, texts: pa.Array) -> pa.Array:
@@ -52,15 +67,17 @@ class Encoder:
 
     def by_word(self, texts: pa.Array) -> pa.Array:
         """Like ``by_text``, but a word is encoded only the first time it is met."""
-        words = split_words(texts)
+        words = split_words(_detach_punctuation(texts))
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
         new = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            places = new[start : start + _WORDS_PER_CALL]
+        plain = pc.utf8_is_alpha(words.vocabulary).to_numpy(zero_copy_only=False)[new]
+        for places in np.array_split(new[plain], 1 + len(new) // _WORDS_PER_CALL):
             ids[places] = np.fromiter(self._word_ids(vocabulary[places].tolist()), object)
+        for place in new[~plain]:
+            ids[place] = self._ids(vocabulary[place]).tobytes()
         self._known.update(zip(vocabulary[new], ids[new]))
         per_word = pa.array(ids, pa.binary()).take(words.codes)
         return pc.binary_join(list_array(words.bounds, per_word), b"")
@@ -92,7 +109,8 @@ def token_pieces(
     lack an id are encoded like any other, and further columns are ignored.
 
     ``tokenizer_file`` is a ``tokenizers`` definition, needed only where the job is submitted.
-    ``by_word`` is much faster, and right for tokenizers that split at and drop white space.
+    ``by_word`` is much faster, and right for tokenizers that drop white space and split both
+    there and between a letter and punctuation.
     """
     content = Path(tokenizer_file).read_text(encoding="utf-8")
     definition = documents.sparkSession.sparkContext.broadcast(content)

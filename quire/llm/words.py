@@ -38,6 +38,11 @@ def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
 
 
+def texts_of(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of ``text_bytes``."""
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space and change nothing else. Null counts as empty."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
@@ -50,5 +55,4 @@ def split_words(texts: pa.Array) -> Words:
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case. Null counts as empty."""
     data, bounds = text_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SYMBOLS, " "))
-    buffers = pa.py_buffer(bounds), pa.py_buffer(data.translate(_SYMBOLS_TO_SPACES))
-    return split_words(pa.LargeStringArray.from_buffers(len(texts), *buffers))
+    return split_words(texts_of(data.translate(_SYMBOLS_TO_SPACES), bounds))

@@ -6,8 +6,10 @@ import math
 import os
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +17,7 @@ from tokenizers import Tokenizer
 
 from quire.llm import queries
 from quire.llm.packing import VectorBestFit, assemble_sequences, pack_pieces
-from quire.llm.tokens import token_pieces
+from quire.llm.tokens import Encoder, token_pieces
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -81,6 +83,17 @@ def test_odd_rows_are_encoded_word_by_word_as_they_are_whole(spark):
     assert_same_rows(result, plain_pieces(rows, tokenizer_file(), 64))
 
 
+def test_any_mix_of_letters_marks_and_spaces_is_encoded_alike_both_ways():
+    encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+
+    @settings(deadline=None, database=None, max_examples=500)
+    @given(st.lists(st.text("asTlİΣé中'.,=1 \n\x1c\xa0\u0301\u0338", max_size=14), min_size=1))
+    def agrees(texts):
+        assert encoder.by_word(pa.array(texts)) == encoder.by_text(pa.array(texts))
+
+    agrees()
+
+
 def test_assembled_sequences_give_back_every_piece(spark, in_several_tasks):
     rows, file = [(n, prose(n, n)) for n in range(60)], tokenizer_file("byte_bpe_50k.json")
     pieces = token_pieces(documents(spark, rows), file, 100, end_id=0)
