@@ -24,6 +24,7 @@ from quire.llm.corpus import document_key
 from quire.llm.jaccard import SetGraph
 from quire.llm.tasks import Columns, map_groups, map_texts
 from quire.llm.union_find import STARS, stars
+from quire.operators.joins import match
 from quire.sources.scratch import discard, stage
 
 # Odd multipliers with well-spread bits, for 32-bit hashing.
@@ -163,7 +164,7 @@ def _with_line_text(candidates: DataFrame, lines: DataFrame, documents: DataFram
     request = F.struct("pivot", "block", "item", "place.line_no")
     wanted = candidates.join(lines, "item").groupBy("place.key")
     wanted = wanted.agg(F.collect_list(request).alias("requests"))
-    texts = documents.select(document_key().alias("key"), "text").join(wanted, "key")
+    texts = match(documents.select(document_key().alias("key"), "text"), wanted, ["key"])
     split = texts.select("requests", F.explode(F.array(_lines("text"))).alias("lines"))
     answers = F.transform("requests", lambda r: r.withField("line", F.get("lines", r["line_no"])))
     return split.select(F.inline(answers)).drop("line_no").distinct()

@@ -96,6 +96,8 @@ def _is_furniture(element: Element, own: _Weight, page: _Weight) -> bool:
     if marks == {"header"} and element.block.tag in CONTENT_TAGS:
         return not own.has_title
     # Some sites wrap the whole page in a form, or in a block that is named after its sidebar.
+    if marks <= {"form", "sidebar"} and own.chars == page.chars:
+        return False
     return element.tag == "header" or not (own.has_title and 2 * own.chars > page.chars)
 
 

@@ -60,6 +60,7 @@ def test_markup(page, expected):
             <div>{A}</div><div>{B}</div></div></div><div class=x5><div><b>Kim</b><p>Nice.
             </div></div></div><div class=x6>Offer of the day</div>""",
         f"<main><div><h1>T</h1><p>{A}<p>{B}</div><div id=k><div><p>Nice.</div></div></main>",
+        f"<form><h2>T</h2><p>{A}<p>{B}<div class=sidebar>More</div></form>",
         f"<table><tr><td>{LINKS}<td><h1>T</h1><p>{A}<p>{B}<tr><td>Small print</table>",
         f"<div>{LINKS}</div><div><h1>T</h1>{A}<br><br>{B}</div><div>Small print</div>",
         f"<div><section><h2>T</h2><p>{A}</section><section><p>{B}</section></div><div><p>Ad</div>",
