@@ -108,7 +108,7 @@ class ToxicityModel:
             votes = self._vote(similarity, examples - itself, toxic - label * itself)
             yield votes, np.full(len(own), label), count
 
-    def judge(self, texts: pa.Array, evidence: int) -> Columns:
+    def assess(self, texts: pa.Array, evidence: int) -> Columns:
         """Each text's score, and its nearest entries."""
         entries, similarity = self.index.search(self.space.vectors(texts), self.neighbours)
         slope, intercept = self.calibration
@@ -242,4 +242,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, evidence: int = 3
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     schema = f"score double, evidence {_EVIDENCE}"
-    return with_text_columns(documents, lambda texts: shared.value.judge(texts, evidence), schema)
+    return with_text_columns(documents, lambda texts: shared.value.assess(texts, evidence), schema)

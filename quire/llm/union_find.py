@@ -2,8 +2,8 @@
 
 Sets travel as *stars*: one row of ``node`` and ``parent`` for each member, the parent included. A
 task turns all the links it knows into stars, so a node leaves it once, however many links it has.
-Each round brings the rows of a node together and unites its parents. Only united parents go on to
-the next round, and since roots are drawn at random, their number falls geometrically.
+Each pass brings the rows of a node together and unites its parents. Only united parents go on to
+the next pass, and since roots are drawn at random, their number falls geometrically.
 """
 
 from __future__ import annotations
@@ -54,17 +54,17 @@ def _unite_parents(rows: pa.RecordBatch, bounds: np.ndarray, seed: int) -> Colum
 
 def union_find(sets: DataFrame) -> DataFrame:
     """Unite overlapping stars. Gives each ``node`` once, with a ``root`` that names its set."""
-    rounds = []
+    levels = []
     for seed in itertools.count(1):
         unite = partial(_unite_parents, seed=seed)
         result = stage(map_groups(sets, ["node"], unite, f"{STARS}, settled boolean"))
-        rounds.append(result.where("settled").drop("settled"))
+        levels.append(result.where("settled").drop("settled"))
         sets = result.where("NOT settled").drop("settled")
         if sets.isEmpty():
             break
 
-    roots = rounds.pop().withColumnRenamed("parent", "root")
-    for settled in reversed(rounds):
+    roots = levels.pop().withColumnRenamed("parent", "root")
+    for settled in reversed(levels):
         above = roots.withColumnRenamed("node", "parent")
         joined = settled.join(above, "parent", "left")
         roots = joined.selectExpr("node", "nvl(root, parent) AS root")

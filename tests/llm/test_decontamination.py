@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quire.llm import decontamination
+from quire.llm import decontamination, queries
 from quire.llm.decontamination import drop_contaminated, find_contamination, greedy_tiles
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -83,6 +84,18 @@ def test_the_search_finds_every_pair_that_reaches_the_threshold(spark, in_severa
     assert 20 < sum(row.contaminated for row in result) < 75
 
 
+def test_the_sample_corpus(spark, data_root):
+    def plain(name: str) -> dict[int, str]:
+        rows = spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet").collect()
+        return {row[0]: " ".join(re.findall(r"\w+", row.text.lower())) for row in rows}
+
+    texts, items = plain("documents"), plain("benchmark")
+    expected = [(n, number) for n in texts for number in items if items[number] in texts[n]]
+    result = queries.benchmark_contamination(spark, f"{data_root}/sf0.01").collect()
+    assert expected and len(result) == len(texts)
+    assert_same_rows([(row.doc_id, m.item_id) for row in result for m in row.matches], expected)
+
+
 def test_odd_rows_and_items(spark):
     first, second = prose("question", 10), prose("answer", 10)
     items = [

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quire.llm import buckets
+from quire.llm import buckets, queries
 from quire.llm.jaccard import SetGraph
 from quire.llm.line_dedup import LineSimilarity, remove_duplicate_lines
 from tests.llm.corpora import (
@@ -60,6 +60,21 @@ def test_the_first_line_of_each_component_stays(spark, block_chars):
     assert_same_rows(result, [(n, "\n".join(left), 4 - len(left)) for n, left in kept.items()])
 
 
+def test_the_sample_corpus(spark, data_root):
+    rows = sorted(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect())
+    lines = [(row.doc_id, line) for row in rows for line in row.text.split("\n") if line.strip()]
+
+    def linked(one: set, other: set) -> bool:
+        return 0.8 <= len(one) / len(other) <= 1.25 and jaccard(one, other) >= 0.8
+
+    result = queries.line_dedup(spark, f"{data_root}/sf0.001").collect()
+
+    first = set(components([shingles(line) for _, line in lines], linked))
+    kept = [(row.doc_id, line) for row in result for line in row.text.split("\n") if line.strip()]
+    assert len(first) < len({line for _, line in lines})
+    assert_same_rows(kept, [lines[index] for index in first])
+
+
 def test_a_large_group_of_near_copies_needs_no_pairs_of_blocks(spark, monkeypatch):
     monkeypatch.delattr(buckets, "_open_block_pairs")
     rows = [(n, f"{prose('copied')} {n}") for n in range(2_000)]
