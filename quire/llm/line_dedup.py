@@ -189,7 +189,7 @@ def remove_duplicate_lines(
 
     def find_links(blocks: DataFrame) -> DataFrame:
         candidates = _with_line_text(stage(_candidate_groups(blocks)), lines, documents)
-        return map_groups(candidates, ["pivot", "block"], similarity.link_groups, STARS)
+        return map_groups(candidates, ["pivot", "block"], similarity.link_groups, STARS, "line")
 
     classes = linked_classes(lines, find_links, block_chars)
     components = lines.join(classes, "item", "left").groupBy(F.coalesce("root", "item"))

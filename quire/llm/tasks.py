@@ -119,15 +119,19 @@ def map_groups(
     keys: Sequence[str],
     function: Callable[[pa.RecordBatch, np.ndarray], Columns],
     schema: str,
+    text_column: str | None = None,
 ) -> DataFrame:
     """Call a function on many whole groups at once, with their rows and the groups' bounds.
 
     This suits groups too small to be worth a call each. The keys are integers without nulls, and
     the caller sees to it that no group is unbounded. A group's rows are sorted by their other
-    columns, so a task that is run again gives the very same output.
+    columns, so a task that is run again gives the very same output. Name the ``text_column`` if
+    there is one, so that a call gets as few groups as their length calls for.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if text_column:
+            batches = text_slices(batches, SLICE_BYTES // 8, text_column)
         for rows in map(pa.concat_batches, _whole_groups(batches, keys)):
             yield function(rows, run_bounds(*(rows[key].to_numpy() for key in keys)))
 

@@ -55,6 +55,13 @@ def test_groups_stay_whole_across_batches(spark):
     assert sizes.groupBy("size").count().collect() == [(9, 50_000)]
 
 
+def test_groups_of_long_texts_come_a_few_at_a_time(spark):
+    rows = spark.range(900, numPartitions=2).selectExpr("id DIV 3 AS key", "space(20000) AS text")
+    calls = map_groups(rows, ["key"], lambda given, _: [[len(given)]], "size long", "text")
+    sizes = [size for (size,) in calls.collect()]
+    assert sum(sizes) == 900 and max(sizes) < 90 and all(size % 3 == 0 for size in sizes)
+
+
 def test_a_crowded_bucket_is_split_and_loses_no_link(spark):
     items = spark.range(400, numPartitions=2).selectExpr(
         "id AS item", "1 AS weight", "array(7L) AS buckets"
