@@ -59,16 +59,32 @@ def _map_in_arrow(df: DataFrame, function: Callable, schema: T.StructType) -> Da
     return df.mapInArrow(as_batches, schema)
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about ``size`` bytes of text. No text is ever cut."""
+def _readable(texts: pa.Array) -> pa.Array:
+    """The texts with U+FFFD for bytes that are not UTF-8, which Spark lets through unchecked."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        cells = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([cell and cell.decode(errors="replace") for cell in cells], texts.type)
+    return texts
+
+
+def _slices(batches: Iterable[pa.RecordBatch], size: int, column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(np.cumsum(lengths + _ROW_BYTES) // size)):
             yield batch.slice(start, end - start)
 
 
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``size`` bytes of valid text. No text is ever cut."""
+    for rows in _slices(batches, size, column):
+        place = rows.schema.get_field_index(column)
+        yield rows.set_column(place, rows.field(place), _readable(rows[place]))
+
+
 def map_texts(
     df: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
@@ -92,8 +108,8 @@ def with_text_columns(
     numbered = given.toDF(*[f"_{place}" for place in range(len(given.columns))])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in text_slices(batches, column=f"_{text}"):
-            yield [*rows.select(kept).columns, *function(rows[text])]
+        for rows in _slices(batches, SLICE_BYTES, f"_{text}"):
+            yield [*rows.select(kept).columns, *function(_readable(rows[text]))]
 
     fields = [*(numbered.schema[place] for place in kept), *added]
     names = [*(given.columns[place] for place in kept), *added.names]
