@@ -40,6 +40,8 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# Python refuses to convert thousands of digits, and eight already lie beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False, repr=False)
@@ -68,7 +70,7 @@ def parse(html: str) -> list[Element]:
         while current is not element.parent:
             current = open_by_tag[current.tag].pop().parent
 
-    text, *pieces = _MARKUP.split(html)
+    text, *pieces = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html))
     current.children.append(unescape(text))
     for _, closing, name, attributes, text in zip(*[iter(pieces)] * 5):
         tag = name and name.lower()

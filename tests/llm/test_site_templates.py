@@ -114,6 +114,11 @@ def test_a_rotating_block_is_known_from_the_pages_where_it_stood_aside(spark):
     )
 
 
+def test_character_references_of_any_length():
+    page = f"<p>&#{'0' * 5_000}65; &#{'9' * 5_000}; &#x{'f' * 5_000}; &#{'0' * 5_000};"
+    assert blocks(page) == ["A \ufffd \ufffd \ufffd"]
+
+
 def test_the_sample_pages(spark, data_root):
     expected = []
     for page_id, url, page in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").collect():
