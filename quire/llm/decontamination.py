@@ -34,6 +34,9 @@ _FIRST_SEARCH_LENGTH = 32
 _BITS_PER_SEED, _MAX_BITS = 1024, 1 << 28
 _TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
 
+# The hashes of runs of words, by where they start.
+Windows = dict[int, int]
+
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """The Karp-Rabin hash, modulo 2**64, of every run of ``length`` words."""
@@ -45,23 +48,33 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return ((running[length:] - running[:windows]) * inverse_powers).view(np.int64)
 
 
-def _free_windows(words: np.ndarray, free: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
-    """The start and hash of each run of ``length`` words that no tile touches."""
+def _free_windows(words: np.ndarray, free: np.ndarray, length: int) -> Windows:
+    """The runs of ``length`` words that no tile touches."""
     running = bounds_of(free)
     starts = np.flatnonzero(running[length:] - running[:-length] == length)
-    return zip(starts.tolist(), window_hashes(words, length)[starts].tolist())
+    return dict(zip(starts.tolist(), window_hashes(words, length)[starts].tolist()))
+
+
+def _chain_ends(item: Windows, text: Windows, step: int) -> list[tuple[int, int]]:
+    """The equal windows that have no equal ones ``step`` further on, as sorted (shift, item at)."""
+    starts_by_hash = defaultdict(lambda: defaultdict(list))
+    for i, hashed in item.items():
+        starts_by_hash[hashed][item.get(i + step)].append(i)
+    ends = []
+    for t, hashed in text.items():
+        for neighbour, starts in starts_by_hash.get(hashed, {}).items():
+            if neighbour is None or neighbour != text.get(t + step):
+                ends.extend((t - i, i) for i in starts)
+    return sorted(ends)
 
 
-def _scan(item_windows: Iterator, text_windows: Iterator, length: int) -> list[tuple]:
-    """The maximal chains of windows with equal hashes, as a heap of (-length, item at, text at)."""
-    starts_by_hash = defaultdict(list)
-    for i, hashed in item_windows:
-        starts_by_hash[hashed].append(i)
-    chain_ending_at = {}
-    for t, hashed in text_windows:
-        for i in starts_by_hash.get(hashed, ()):
-            chain_ending_at[i, t] = chain_ending_at.pop((i - 1, t - 1), -1) + 1
-    return sorted((-length - more, i - more, t - more) for (i, t), more in chain_ending_at.items())
+def _scan(item: Windows, text: Windows, length: int) -> list[tuple[int, int, int]]:
+    """The maximal chains of windows with equal hashes, as a heap of (-length, item at, text at).
+
+    Only their ends are visited, so a word that both sides repeat many times costs no product.
+    """
+    chains = zip(_chain_ends(item, text, -1), _chain_ends(item, text, 1))
+    return sorted((i - last - length, i, i + shift) for (shift, i), (_, last) in chains)
 
 
 def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
@@ -78,6 +91,8 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tup
         while queue and item_free.any():
             negated, i, t = heapq.heappop(queue)
             here, there = slice(i, i - negated), slice(t, t - negated)
+            if np.count_nonzero(item_free[here]) < search:
+                continue
             fits = item_free[here] & text_free[there] & (item[here] == text[there])
             if fits.all():
                 item_free[here] = text_free[there] = False

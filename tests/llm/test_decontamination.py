@@ -47,6 +47,11 @@ def test_tiles_are_those_of_the_definition(item, filler, min_match, cut):
         assert tiles == plain_tiling(item, text, min_match)
 
 
+def test_a_word_that_item_and_text_both_repeat_very_often():
+    item, text = np.array([*[1] * 5_000, 2, 3]), np.array([*[1] * 100_000, 2])
+    assert greedy_tiles(item, text, 4) == [(0, 95_000, 5_001)]
+
+
 def test_equal_hashes_alone_make_no_tile(monkeypatch):
     monkeypatch.setattr(decontamination, "window_hashes", lambda words, _: np.zeros_like(words))
     assert greedy_tiles(np.array([1, 2, 3, 4]), np.array([9, 2, 3, 4, 9]), 3) == [(1, 1, 3)]
