@@ -12,7 +12,6 @@ and neither the vocabulary nor any other table is broadcast.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -20,7 +19,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quire.llm.arrays import tally
 from quire.llm.sharded import MESSAGES, STORED_ROWS, ShardedTable, messages, sum_by_key, values_of
@@ -29,6 +27,7 @@ from quire.llm.token_blocks import Block, Gram, TokenCorpus, ranked
 from quire.sources.files import Location
 
 Measures = Callable[[Gram], np.ndarray]
+SHARD_KEYS = 2_000_000
 _DESCRIPTION = "model.json"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -142,7 +141,8 @@ def _counts_of_counts(table: ShardedTable, top: int) -> tuple[np.ndarray, int]:
                 times = np.minimum(counts, top).astype(np.int64)
                 yield np.arange(times.max() + 1), np.bincount(times), np.bincount(times, counts)
 
-    parts = map_partitions(table.rows.select("values"), histogram, "times long, n long, sum double")
+    stored = table.rows.select("size", "values")
+    parts = map_partitions(stored, histogram, "times long, n long, sum double")
     grams, total = np.zeros(top + 1, np.int64), 0
     for times, n, occurrences in parts.groupBy("times").sum("n", "sum").collect():
         grams[times], total = n, total + int(occurrences)
@@ -157,7 +157,7 @@ def _backoff_weights(sums: np.ndarray) -> np.ndarray:
 
 
 def fit_katz(
-    corpus: TokenCorpus, order: int = 2, max_discounted: int = 5, shard_keys: int = 2_000_000
+    corpus: TokenCorpus, order: int = 2, max_discounted: int = 5, shard_keys: int = SHARD_KEYS
 ) -> KatzModel:
     """Count the n-grams of all training documents up to ``order``, and derive the backoff weights.
 
@@ -166,12 +166,10 @@ def fit_katz(
     """
     if order < 1 or max_discounted < 1:
         raise ValueError("order and max_discounted must be positive")
-    words, tokens = corpus.blocks.agg(F.sum("words"), F.sum("tokens")).first()
-    word_shards, gram_shards = (max(1, math.ceil((n or 0) / shard_keys)) for n in (words, tokens))
 
     counts, spectra = [], []
     for n in range(1, order + 1):
-        shards = word_shards if n == 1 else gram_shards
+        shards = corpus.groups(Gram(n), shard_keys)
         sent = corpus.send(partial(_count_grams, order=n, shards=shards))
         counts.append(sum_by_key(sent, shards, 1))
         spectra.append(_counts_of_counts(counts[-1], max_discounted + 2))
@@ -183,19 +181,23 @@ def fit_katz(
     tables = [(counts[0], Gram(1))]
     for n in range(2, order + 1):
         tables.append((counts[n - 1], Gram(n)))
-        shards = word_shards if n == 2 else gram_shards
+        shards = corpus.groups(Gram(n, context=True), shard_keys)
         summarise = partial(estimator.context_sums, order=n, shards=shards)
-        sums = corpus.join(tables, summarise, MESSAGES)
+        sums = corpus.join(tables, summarise, MESSAGES, shard_keys)
         tables.append((sum_by_key(sums, shards, 3, _backoff_weights), Gram(n, context=True)))
     return KatzModel(estimator, tables)
 
 
-def score_documents(corpus: TokenCorpus, model: KatzModel) -> DataFrame:
+def score_documents(
+    corpus: TokenCorpus, model: KatzModel, shard_keys: int = SHARD_KEYS
+) -> DataFrame:
     """One row per document of any corpus, with the model's log10 probability of it as ``score``.
 
     ``n_tokens`` counts its words and its end, ``n_known`` those seen in training, and
     ``base_score`` is the log10 probability under add-one unigrams. A null or empty text is its end
     alone. Rows that repeat or lack an id are counted and scored like any other, and further columns
     are ignored. A model without training text knows no token and gives every text the score 0.
+
+    A shard that would be asked for more than ``shard_keys`` keys answers from several tasks.
     """
-    return corpus.join(model.tables, model.estimator.score, _SCORES)
+    return corpus.join(model.tables, model.estimator.score, _SCORES, shard_keys)

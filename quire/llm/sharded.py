@@ -3,24 +3,30 @@
 One Spark row per n-gram would be several times the size of the corpus. Here a row holds a sorted
 run of keys instead: all that one block has for one shard. A block names each key once, so even the
 most frequent key costs its shard one entry per block, and no shard is hot.
+
+The more shards a corpus needs, the shorter the runs get, down to one key. Short runs are therefore
+left uncompressed and are cut from one buffer, so that no row costs a call of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quire.llm.arrays import run_bounds
+from quire.llm.arrays import bounds_of, run_bounds
 from quire.sources.scratch import stage
 
-STORED_ROWS = "shard long, keys binary, values binary"
+STORED_ROWS = "shard long, size long, keys binary, values binary"
 MESSAGES = f"block long, {STORED_ROWS}"
+_ANSWERS = "block long, shard long, size long, values binary"
+_COMPRESSED_FROM_KEYS = 64
 # The rows are large and already compressed, so a row group may end after any of them.
 _PACKED_ROWS = {
     "compression": "none",
@@ -46,30 +52,58 @@ def stage_packed(df: DataFrame) -> DataFrame:
     return stage(df, options=_PACKED_ROWS)
 
 
+def _pack_runs(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """One cell for each run of the columns of ``values``."""
+    long, bounds = sizes >= _COMPRESSED_FROM_KEYS, bounds_of(sizes)
+    offsets = (bounds_of(sizes * ~long) * len(values) * values.itemsize).astype(np.int32)
+    buffers = map(pa.py_buffer, (offsets, values.T[np.repeat(~long, sizes)].tobytes()))
+    plain = pa.Array.from_buffers(pa.binary(), len(sizes), [None, *buffers])
+    packed = [pack(values[:, bounds[run] : bounds[run + 1]]) for run in np.flatnonzero(long)]
+    return pc.replace_with_mask(plain, pa.array(long), pa.array(packed, pa.binary()))
+
+
+def _unpack_runs(cells: pa.Array, sizes: np.ndarray, dtype: type, width: int) -> np.ndarray:
+    """The values that ``_pack_runs`` was given."""
+    long, bounds = sizes >= _COMPRESSED_FROM_KEYS, bounds_of(sizes)
+    values = np.empty((width, bounds[-1]), dtype)
+    plain = b"".join(cells.filter(pa.array(~long)).to_numpy(zero_copy_only=False))
+    values.T[np.repeat(~long, sizes)] = np.frombuffer(plain, dtype).reshape(-1, width)
+    for run in np.flatnonzero(long):
+        unpacked = unpack(cells[run].as_py(), dtype)
+        values[:, bounds[run] : bounds[run + 1]] = unpacked.reshape(width, -1)
+    return values
+
+
 def messages(block: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
     """Cut distinct ascending keys, and one row of ``values`` per measure, into rows by shard."""
     shard_of = ((keys >> 32) * shards >> 32).astype(np.int64)
     bounds = run_bounds(shard_of)
-    runs = [slice(start, end) for start, end in pairwise(bounds)]
-    gaps = [pack(np.diff(keys[run], prepend=np.uint64(0))) for run in runs]
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[starts] = keys[starts]
     return pa.table(
         {
-            "block": np.full(len(runs), block),
-            "shard": shard_of[bounds[:-1]],
-            "keys": pa.array(gaps, pa.binary()),
-            "values": pa.array([pack(values[:, run].astype(float)) for run in runs], pa.binary()),
+            "block": np.full(len(sizes), block),
+            "shard": shard_of[starts],
+            "size": sizes,
+            "keys": _pack_runs(gaps[None], sizes),
+            "values": _pack_runs(values.astype(float, copy=False), sizes),
         }
     )
 
 
-def _keys(rows: pa.Table) -> Iterator[np.ndarray]:
-    return (np.cumsum(unpack(cell.as_py(), np.uint64)) for cell in rows["keys"])
+def keys_of(rows: pa.Table) -> np.ndarray:
+    """The keys of all these rows, one run after the other."""
+    sizes = rows["size"].to_numpy()
+    (gaps,), starts = _unpack_runs(rows["keys"], sizes, np.uint64, 1), bounds_of(sizes)[:-1]
+    last_keys = np.add.reduceat(gaps, starts)
+    gaps[starts[1:]] -= last_keys[:-1]
+    return np.cumsum(gaps, out=gaps)
 
 
 def values_of(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     """The ``width`` measures of all keys in these rows, in their order."""
-    parts = [unpack(cell.as_py(), np.float64).reshape(width, -1) for cell in rows["values"]]
-    return np.hstack([np.zeros((width, 0)), *parts])
+    return _unpack_runs(rows["values"], rows["size"].to_numpy(), np.float64, width)
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,23 +114,27 @@ class ShardedTable:
     shards: int
     width: int
 
-    def lookup(self, requests: DataFrame) -> DataFrame:
-        """Answer messages with the ``values`` of their keys, which are zero for an unknown key."""
-        width = self.width
+    def lookup(self, requests: DataFrame, groups: int) -> DataFrame:
+        """Answer messages with the ``values`` of their keys, which are zero for an unknown key.
+
+        The requests are dealt into at least so many ``groups``. A table with fewer shards is
+        replicated, so a small model can score a corpus of any size.
+        """
+        width, replicas = self.width, -(-groups // self.shards)
 
         def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
             # A last entry of zeros takes the keys that are not found.
-            known = np.concatenate([*_keys(stored), np.zeros(1, np.uint64)])
+            keys, known = keys_of(asked), np.append(keys_of(stored), np.uint64(0))
             values = np.hstack([values_of(stored, width), np.zeros((width, 1))])
-            answers = []
-            for keys in _keys(asked):
-                places = np.searchsorted(known[:-1], keys)
-                answers.append(pack(values[:, np.where(known[places] == keys, places, -1)]))
-            addressed = asked.select(["block", "shard"])
-            return addressed.append_column("values", pa.array(answers, pa.binary()))
+            places = np.searchsorted(known[:-1], keys)
+            places[known[places] != keys] = -1
+            answers = _pack_runs(values[:, places], asked["size"].to_numpy())
+            return asked.select(["block", "shard", "size"]).append_column("values", answers)
 
-        together = requests.groupBy("shard").cogroup(self.rows.groupBy("shard"))
-        return stage_packed(together.applyInArrow(answer, "block long, shard long, values binary"))
+        dealt = requests.withColumn("replica", F.pmod(F.hash("block", "shard"), F.lit(replicas)))
+        copied = self.rows.withColumn("replica", F.expr(f"explode(sequence(0, {replicas - 1}))"))
+        together = dealt.groupBy("shard", "replica").cogroup(copied.groupBy("shard", "replica"))
+        return stage_packed(together.applyInArrow(answer, _ANSWERS))
 
 
 def sum_by_key(
@@ -108,7 +146,7 @@ def sum_by_key(
     """Add up the ``width`` measures sent for each key, and store ``finish`` of the sums."""
 
     def add_up(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate(list(_keys(rows)))
+        keys = keys_of(rows)
         order = np.argsort(keys)
         starts = run_bounds(keys[order])[:-1]
         sums = np.add.reduceat(values_of(rows, width)[:, order], starts, axis=1)

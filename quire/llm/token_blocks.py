@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -90,6 +91,16 @@ class TokenCorpus:
     blocks: DataFrame
     _answers: dict[tuple[ShardedTable, Gram], DataFrame] = field(default_factory=dict)
 
+    @cached_property
+    def _totals(self) -> tuple[int, int]:
+        return self.blocks.selectExpr("nvl(sum(words), 0)", "nvl(sum(tokens), 0)").first()
+
+    def groups(self, gram: Gram, group_keys: int) -> int:
+        """How many groups it takes for each to be sent about ``group_keys`` such grams at most."""
+        words, tokens = self._totals
+        keys = words if gram.order - gram.context == 1 else tokens
+        return max(1, -(-keys // group_keys))
+
     def send(self, compose: Callable[[Block], pa.Table]) -> DataFrame:
         """The messages that a function composes for each block."""
 
@@ -100,7 +111,7 @@ class TokenCorpus:
 
         return map_partitions(self.blocks, each_block, MESSAGES)
 
-    def _ask(self, table: ShardedTable, gram: Gram) -> DataFrame:
+    def _ask(self, table: ShardedTable, gram: Gram, group_keys: int) -> DataFrame:
         shards = table.shards
 
         def request(block: Block) -> pa.Table:
@@ -108,7 +119,8 @@ class TokenCorpus:
             return messages(block.number, keys, np.zeros((0, len(keys))), shards)
 
         if (table, gram) not in self._answers:
-            self._answers[table, gram] = table.lookup(self.send(request))
+            groups = self.groups(gram, group_keys)
+            self._answers[table, gram] = table.lookup(self.send(request), groups)
         return self._answers[table, gram]
 
     def join(
@@ -116,9 +128,13 @@ class TokenCorpus:
         tables: Sequence[tuple[ShardedTable, Gram]],
         function: Callable[[Block, Callable[[Gram], np.ndarray]], pa.Table],
         schema: str,
+        group_keys: int,
     ) -> DataFrame:
         """Call a function on each block and a way to get a table's measures for each token."""
-        answers = [self._ask(*pair).withColumn("table", F.lit(n)) for n, pair in enumerate(tables)]
+        answers = [
+            self._ask(table, gram, group_keys).withColumn("table", F.lit(n))
+            for n, (table, gram) in enumerate(tables)
+        ]
         layout = {gram: (n, table.width) for n, (table, gram) in enumerate(tables)}
 
         def apply(stored: pa.Table, answered: pa.Table) -> pa.Table:

@@ -9,11 +9,13 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quire.llm import queries
 from quire.llm.katz import KatzModel, fit_katz, good_turing_discounts, score_documents
+from quire.llm.sharded import keys_of, messages, values_of
 from quire.llm.token_blocks import encode_corpus
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 
@@ -97,6 +99,29 @@ def test_a_saved_model_scores_as_one_whose_contexts_sum_to_one(spark, order, tmp
     assert [row[1:] for row in result] == [pytest.approx(plain.row(t), rel=1e-10) for t in texts]
 
 
+@pytest.mark.parametrize("shards", [1, 80, 1 << 30])
+@pytest.mark.parametrize("count", [0, 5_000])
+def test_runs_of_any_length_come_back_as_they_were_sent(count, shards):
+    draw = np.random.default_rng(0)
+    keys, values = np.sort(draw.integers(0, 1 << 64, count, np.uint64)), draw.random((3, count))
+    sent = pa.concat_tables([messages(block, keys, values, shards) for block in range(2)])
+    assert np.array_equal(keys_of(sent), np.tile(keys, 2))
+    assert np.array_equal(values_of(sent, 3), np.tile(values, 2))
+
+
+def test_a_small_model_answers_a_large_corpus_from_many_tasks(spark, in_several_tasks):
+    training, texts = zipf_texts(0, 20), zipf_texts(1, 200)
+    model = fit_katz(encode_corpus(documents(spark, enumerate(training))))
+    corpus = encode_corpus(documents(spark, enumerate(texts)), block_tokens=200)
+
+    result = sorted(score_documents(corpus, model, shard_keys=50).collect())
+
+    plain = PlainKatz(training, 2)
+    assert [row[1:] for row in result] == [pytest.approx(plain.row(t), rel=1e-10) for t in texts]
+    assert {table.shards for table, _ in model.tables} == {1}
+    assert all(len(answers.inputFiles()) == 3 for answers in corpus._answers.values())
+
+
 def test_the_sample_corpus(spark, data_root):
     rows = sorted(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect())
     held_out = [zlib.crc32(str(row.doc_id).encode()) % 7 == 2 for row in rows]
