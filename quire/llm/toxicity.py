@@ -18,9 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.arrays import bounds_of, list_array, owners, sigmoid, tally_pairs
+from quire.llm.arrays import bounds_of, list_array, owners, sigmoid, tally, tally_pairs
 from quire.llm.block_max import BlockMaxIndex, SparseRows
-from quire.llm.tasks import SLICE_BYTES, Columns, map_partitions, text_slices, with_text_columns
+from quire.llm.tasks import (
+    SLICE_BYTES,
+    Columns,
+    map_partitions,
+    map_texts,
+    text_slices,
+    with_text_columns,
+)
 from quire.llm.words import Words, plain_words
 from quire.sources.scratch import stage
 
@@ -37,30 +44,39 @@ _DISTANCE_FLOOR = 0.05
 _UNCALIBRATED = (8.0, -4.0)
 _EVIDENCE = "array<struct<example_id: long, similarity: double, toxic_share: double>>"
 
+# The terms under each stem length, in the order of their axes.
+Terms = dict[int, list[str]]
+
 
 def _stems(words: Words, length: int) -> pa.Array:
     return pc.utf8_slice_codeunits(words.vocabulary, 0, length) if length else words.vocabulary
 
 
+def _term_counts(texts: pa.Array, terms: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of a text and an axis that it has words on, with their number."""
+    words = plain_words(texts)
+    text_of = owners(words.bounds)
+    rows, axes, first_axis = [], [], 0
+    for length, stems in terms.items():
+        known = pc.index_in(_stems(words, length), pa.array(stems, words.vocabulary.type))
+        found = known.fill_null(-1).to_numpy()[words.codes]
+        rows.append(text_of[found >= 0])
+        axes.append(found[found >= 0] + first_axis)
+        first_axis += len(stems)
+    common_axis = np.full(len(text_of), first_axis)
+    return tally_pairs(np.concatenate([*rows, text_of]), np.concatenate([*axes, common_axis]))
+
+
 @dataclass(frozen=True)
 class TermSpace:
-    """The terms under each stem length, in the order of the axes; the common axis is the last."""
+    """The terms and the weight of each axis; the common axis is the last."""
 
-    terms: dict[int, list[str]]
+    terms: Terms
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> SparseRows:
         """Unit vectors of the root of each term's count, times its IDF."""
-        words = plain_words(texts)
-        text_of = owners(words.bounds)
-        rows, axes, first_axis = [text_of], [np.full(len(text_of), len(self.idf) - 1)], 0
-        for length, terms in self.terms.items():
-            known = pc.index_in(_stems(words, length), pa.array(terms, words.vocabulary.type))
-            found = known.fill_null(-1).to_numpy()[words.codes]
-            rows.append(text_of[found >= 0])
-            axes.append(found[found >= 0] + first_axis)
-            first_axis += len(terms)
-        row, axis, count = tally_pairs(np.concatenate(rows), np.concatenate(axes))
+        row, axis, count = _term_counts(texts, self.terms)
         weights = np.sqrt(count) * self.idf[axis]
         weights /= np.sqrt(np.bincount(row, weights**2))[row]
         return SparseRows(np.searchsorted(row, np.arange(len(texts) + 1)), axis, weights)
@@ -131,7 +147,7 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Per term: the texts that have it, and how often toxic and clean texts vouch for it."""
+    """Per term, how often toxic and clean texts vouch for it."""
     for rows in text_slices(batches, 4 * SLICE_BYTES):
         words, labels = plain_words(rows["text"]), rows["toxic"].to_numpy()
         text_of, word, _ = tally_pairs(owners(words.bounds), words.codes)
@@ -140,7 +156,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             text, stem, forms = tally_pairs(text_of, stems.indices.to_numpy()[word])
             forms = np.minimum(forms, _MAX_FORMS)
             toxic, clean = (np.bincount(stem, forms * (labels[text] == label)) for label in (1, 0))
-            yield np.full(len(toxic), length), stems.dictionary, np.bincount(stem), toxic, clean
+            yield np.full(len(toxic), length), stems.dictionary, toxic, clean
 
 
 def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
@@ -152,10 +168,10 @@ def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
     )
 
 
-def _fit_space(examples: DataFrame, max_terms: int) -> TermSpace:
+def _telling_terms(examples: DataFrame, max_terms: int) -> Terms:
     total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    schema = "stem int, term string, texts long, toxic double, clean double"
-    sums = [F.sum(name).alias(name) for name in ("texts", "toxic", "clean")]
+    schema = "stem int, term string, toxic double, clean double"
+    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     counts = map_partitions(examples, _count_terms, schema).groupBy("stem", "term").agg(*sums)
     toxic, clean = F.col("toxic"), F.col("clean")
     toxic_without = _MAX_FORMS * toxic_total - toxic
@@ -164,9 +180,21 @@ def _fit_space(examples: DataFrame, max_terms: int) -> TermSpace:
     leans_toxic = toxic * clean_without >= _MIN_ODDS_RATIO * clean * toxic_without
     telling = counts.where(leans_toxic & (g >= _MIN_G)).orderBy(g.desc(), "stem", "term")
     chosen = sorted(telling.limit(max_terms).collect())
-    idf = [np.log((1 + total) / (1 + row.texts)) + 1 for row in chosen]
-    terms = {n: [row.term for row in chosen if row.stem == n] for n in _STEM_LENGTHS}
-    return TermSpace(terms, np.array([*idf, _COMMON_AXIS_WEIGHT]))
+    return {n: [row.term for row in chosen if row.stem == n] for n in _STEM_LENGTHS}
+
+
+def _weigh_terms(documents: DataFrame, terms: Terms) -> TermSpace:
+    """Give each term its smoothed IDF among all documents that have a word."""
+    partial_counts = map_texts(
+        documents.select("text"),
+        lambda rows: tally(_term_counts(rows["text"], terms)[1]),
+        "axis long, texts long",
+    )
+    texts = np.zeros(sum(map(len, terms.values())) + 1)
+    for axis, count in partial_counts.groupBy("axis").sum("texts").collect():
+        texts[axis] = count
+    idf = np.log((1 + texts[-1]) / (1 + texts[:-1])) + 1
+    return TermSpace(terms, np.append(idf, _COMMON_AXIS_WEIGHT))
 
 
 def _platt_scaling(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, ...]:
@@ -194,12 +222,13 @@ def fit_toxicity(
     """Index the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     The model is fitted on at most ``max_examples`` of them, drawn by a hash of the id, and has at
-    most ``max_terms`` axes; these two bound what is collected and broadcast. Labels that are null
-    or have no id or document are ignored. Of an id's several labels or texts the greatest counts.
-    Without any examples, every text scores about 0.02.
+    most ``max_terms`` axes; these two bound what is collected and broadcast. Document frequencies
+    are counted over all documents, labelled or not. Labels that are null or have no id or document
+    are ignored. Of an id's several labels or texts the greatest counts. Without any examples, every
+    text scores about 0.02.
     """
     examples = stage(_sample_examples(documents, labels, max_examples))
-    space = _fit_space(examples, max_terms)
+    space = _weigh_terms(documents, _telling_terms(examples, max_terms))
     vectors = with_text_columns(
         examples, space.vector_columns, "axes array<long>, weights array<double>", keep_text=False
     )

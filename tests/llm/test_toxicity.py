@@ -93,6 +93,14 @@ def test_the_number_of_examples_is_bounded(spark):
     assert fit_toxicity(rows, rows.selectExpr("doc_id", "0 AS toxic"), 10).examples.sum() == 10
 
 
+def test_document_frequencies_cover_the_unlabelled_documents_too(spark):
+    rows = documents(spark, [(n, prose(n) + " muckwit" * (n % 2 or n >= 60)) for n in range(200)])
+    labels = rows.where("doc_id < 60").selectExpr("doc_id", "doc_id % 2 AS toxic")
+    space = fit_toxicity(rows, labels).space
+    assert space.terms[0] == ["muckwit"]
+    assert space.idf[0] == pytest.approx(np.log(201 / 171) + 1)
+
+
 def test_empty_tables(spark, model):
     nothing = documents(spark, [])
     assert score_toxicity(nothing, model).collect() == []
