@@ -24,8 +24,11 @@ from quire.llm.license_templates import TEMPLATES
 MAX_TEMPLATE_CHARS = 5_000_000
 
 _SEPARATOR = r"[^\p{L}\p{N}]++"
-# Paragraphs end at a line without words, which may hold a comment marker; then lines; sentences.
-_PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|[.!?]\s")
+# Spellings that mean the same in a notice, as patterns over lower case with their replacements.
+_SPELLINGS = {"licenc": "licens", r"v(?<![a-z]v)\.? ?(?=[0-9])": "version "}
+# Paragraphs end at a line without words, which may hold a comment marker; then lines; then
+# sentences, which the "v." before a version number does not end.
+_PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|[.!?]\s(?<!\b[vV]\. )")
 _MATCHES = "array<struct<dice: double, license: string, passage: string>>"
 
 
@@ -39,8 +42,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _bigrams(text: Column) -> Column:
-    """The pairs of neighbouring words of a text, in lower case and without punctuation."""
-    words = F.array_remove(F.split(F.lower(text), _SEPARATOR), "")
+    """The pairs of neighbouring words, in lower case, in one spelling and without punctuation."""
+    text = F.lower(text)
+    for variant, usual in _SPELLINGS.items():
+        text = F.regexp_replace(text, variant, usual)
+    words = F.array_remove(F.split(text, _SEPARATOR), "")
 
     def pairs(w: Column) -> Column:
         later = F.slice(w, 2, F.greatest(F.array_size(w) - 1, F.lit(0)))

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, executed_plan
 
 
 def bigrams(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+    spelled_out = re.sub(r"\bv\.? ?(?=\d)", "version ", text.lower())
+    return set(pairwise(re.findall(r"[^\W_]+", spelled_out)))
 
 
 def dice(one: set, other: set) -> float:
@@ -50,6 +51,9 @@ def test_notices_are_found_as_sentences_lines_paragraphs_and_whole_texts(spark):
         f"{commented}{prose(3, 200)}": ["MIT"],
         f"{MIT_GRANT}\n\n{MIT_TERMS}": ["MIT"],
         "Released under the MIT License.\nLicensed under CC BY 4.0": ["MIT", "CC-BY-4.0"],
+        "Released under the MIT Licence": ["MIT"],
+        "Licensed under the Apache License v2.0": ["Apache-2.0"],
+        "Released under the GNU General Public Licence, v. 2": ["GPL-2.0"],
         "They were released under the bridge, with all rights intact.": [],
     }
     result = sorted(licenses.scan_licenses(documents(spark, enumerate(cases))).collect())
