@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -23,6 +24,8 @@ _STAGE_OPTIONS = {
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The tables staged so far by the job that ``stage_result`` is running.
+_interim: ContextVar[list[DataFrame] | None] = ContextVar("interim", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -74,9 +77,26 @@ def stage(
         writer.parquet(path, partitionBy=partition_by)
     staged = df.sparkSession.read.schema(df.schema).parquet(path)
     _staged_paths[staged] = path
+    if (interim := _interim.get()) is not None:
+        interim.append(staged)
     return staged
 
 
 def discard(staged: DataFrame) -> None:
     """Free the files of a table that ``stage`` returned and that nothing will read again."""
     Location(staged.sparkSession, _staged_paths.pop(staged)).remove_temporary_folder()
+
+
+def stage_result(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Stage what a job returns, and free all that it staged on the way, also if it fails."""
+    interim, outer = [], _interim.get()
+    try:
+        _interim.set(interim)
+        result = job(*arguments)
+        _interim.set(outer)
+        return stage(result)
+    finally:
+        _interim.set(outer)
+        for table in interim:
+            if table in _staged_paths:
+                discard(table)

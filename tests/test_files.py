@@ -21,7 +21,7 @@ from quire.sources import csv_tables, lines, snapshots
 from quire.sources.csv_tables import CsvFormat
 from quire.sources.files import Location
 from quire.sources.lists import read_lists
-from quire.sources.scratch import discard, scratch_path, stage
+from quire.sources.scratch import discard, scratch_path, stage, stage_result
 from quire.sources.versions import UpsertTable, VersionedTable
 from tests.support import assert_same_rows, csv_rows, dump_line, field, record, settings, table
 
@@ -303,3 +303,24 @@ def test_only_a_staged_table_can_be_discarded(spark):
     assert file.exists()
     discard(staged)
     assert not file.exists()
+
+
+def test_a_job_leaves_only_its_result_in_scratch_space(spark):
+    given, files = stage(spark.range(3)), []
+
+    def doubled(rows):
+        interim = stage(rows.selectExpr("2 * id AS id"))
+        files.extend(interim.inputFiles())
+        discard(stage(rows))
+        return interim
+
+    def quadrupled(rows):
+        interim = stage_result(doubled, rows)
+        files.extend(interim.inputFiles())
+        return doubled(interim)
+
+    assert_same_rows(stage_result(quadrupled, given), [(0,), (4,), (8,)])
+    with pytest.raises(AttributeError):
+        stage_result(lambda: doubled(given).missing)
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert given.count() == 3
