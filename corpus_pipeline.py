@@ -17,7 +17,7 @@ from quire.llm.packing import pack_pieces
 from quire.llm.queries import PACKER, TOXIC_FROM, checksummed_pieces, toxicity_model
 from quire.llm.simhash import drop_near_duplicates
 from quire.llm.toxicity import score_toxicity
-from quire.sources.scratch import stage
+from quire.sources.scratch import discard, stage_result
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -71,8 +71,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents. Each result is written and read back.
+
+    Once a stage's result is written, its interim tables and the result before it are freed.
+    """
+    docs, written = read_corpus_table(spark, sf_dir, "documents"), None
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+        docs = stage_result(apply_stage, spark, docs, sf_dir)
+        if written is not None:
+            discard(written)
+        written = docs
     return docs

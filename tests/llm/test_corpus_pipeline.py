@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quire.sources.files import Location
+from quire.sources.scratch import scratch_path
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
 ITEM = prose("benchmark item", 30)
@@ -39,8 +41,12 @@ def folder(spark, tmp_path_factory) -> str:
 
 
 def test_every_stage_takes_effect(spark, folder):
+    scratch = Location(spark, scratch_path(spark, "any").rpartition("/")[0])
+    tables = scratch.count("stage-*")
+
     pieces = corpus_pipeline.run(spark, folder).collect()
 
+    assert scratch.count("stage-*") == tables + 1
     clean = {n for n, _ in LABELLED if n % 4}
     assert {piece.doc_id for piece in pieces} == clean | {1_000, 1_002}
     (expected,) = corpus_pipeline.pack(
