@@ -3,7 +3,8 @@
 A text is cut into chunks at places that its content determines, so a shared passage gives the same
 chunks wherever it stands. Chunks are named by a hash, and the names are verified: distinct chunks
 cross the network once, and any that share a hash are told apart by a variant number. Documents
-are then compared by their recipes, the ordered lists of these names, and never move themselves.
+are then compared by their recipes, the ordered lists of these names. The texts are read where they
+lie, and are neither shuffled nor copied to scratch space.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.columns import compute_once
-from quire.operators.joins import lookup
+from quire.operators.joins import lookup, matched
 from quire.sources.scratch import stage
 
 # A unit runs to the next full stop or line feed, or for 1,024 characters if there is none.
@@ -46,15 +47,36 @@ def with_chunks(texts: DataFrame) -> DataFrame:
     return compute_once(units, ends=ends).withColumn("chunks", chunks).drop("units", "ends")
 
 
-def _variants(occurrences: DataFrame) -> DataFrame:
-    """Per ``row``, the places of its chunks whose hash is ambiguous, each with its variant."""
-    contents = occurrences.select("hash", "chunk").distinct()
+def _chunked(documents: DataFrame, hash_bits: int) -> DataFrame:
+    """The ``chunks`` of each normalised text, their hashes as ``recipe``, and its digest."""
+    normalised = documents.select("doc_id", F.nvl("text", F.lit("")).alias("raw"))
+    normalised = compute_once(normalised, text=lower_ascii(F.col("raw")))
+    return with_chunks(normalised).selectExpr(
+        "doc_id",
+        "sha2(text, 256) AS text_sha256",
+        "chunks",
+        f"transform(chunks, c -> shiftrightunsigned(xxhash64(c), {64 - hash_bits})) AS recipe",
+    )
+
+
+def _occurrences(documents: DataFrame, hash_bits: int) -> DataFrame:
+    named = F.posexplode(F.arrays_zip("recipe", "chunks")).alias("place", "named")
+    rows = _chunked(documents, hash_bits).select("text_sha256", named)
+    return rows.selectExpr("text_sha256", "place", "named.recipe AS hash", "named.chunks AS chunk")
+
+
+def _variants(documents: DataFrame, recipes: DataFrame, hash_bits: int) -> DataFrame:
+    """Per text, the places of its chunks whose hash is ambiguous, each with its variant."""
+    contents = _occurrences(documents, hash_bits).select("hash", "chunk").distinct()
     ambiguous = stage(contents.groupBy("hash").count().where("count > 1").select("hash"))
-    affected = stage(occurrences.join(ambiguous, "hash", "left_semi"))
+    uses = recipes.select("doc_id", F.explode("recipe").alias("hash"))
+    users = stage(uses.join(ambiguous, "hash", "left_semi").select("doc_id"))
+    affected = _occurrences(matched(documents, users, ["doc_id"]), hash_bits)
+    affected = stage(affected.join(ambiguous, "hash", "left_semi").distinct())
     variant = F.row_number().over(Window.partitionBy("hash").orderBy("chunk"))
     numbered = affected.select("hash", "chunk").distinct().withColumn("variant", variant)
     variants = F.sort_array(F.collect_list(F.struct("place", "variant"))).alias("variants")
-    return lookup(affected, numbered, ["hash", "chunk"]).groupBy("row").agg(variants)
+    return lookup(affected, numbered, ["hash", "chunk"]).groupBy("text_sha256").agg(variants)
 
 
 def exact_duplicate_groups(documents: DataFrame, hash_bits: int = 64) -> DataFrame:
@@ -64,22 +86,13 @@ def exact_duplicate_groups(documents: DataFrame, hash_bits: int = 64) -> DataFra
     ``group_size``, ``kept``, ``text_sha256`` of the normalised text, and the chunk hashes as
     ``recipe``. Exactly one row of a group is kept, also where ids repeat or are missing. Other
     columns are ignored. Fewer ``hash_bits`` cause more variants, but never a different grouping.
+
+    The input is read twice, and once more if hashes collide, so it should be a stored table.
     """
-    normalised = documents.select("doc_id", F.nvl("text", F.lit("")).alias("raw"))
-    normalised = compute_once(normalised, text=lower_ascii(F.col("raw")))
-    chunked = stage(
-        with_chunks(normalised).selectExpr(
-            "monotonically_increasing_id() AS row",
-            "doc_id",
-            "sha2(text, 256) AS text_sha256",
-            "chunks",
-            f"transform(chunks, c -> shiftrightunsigned(xxhash64(c), {64 - hash_bits})) AS recipe",
-        )
-    )
-    occurrences = chunked.select("row", F.posexplode(F.arrays_zip("recipe", "chunks"))).selectExpr(
-        "row", "pos AS place", "col.recipe AS hash", "col.chunks AS chunk"
-    )
-    recipes = chunked.drop("chunks").join(stage(_variants(occurrences)), "row", "left")
+    texts = documents.select("doc_id", "text")
+    recipes = _chunked(texts, hash_bits).drop("chunks")
+    recipes = stage(recipes.withColumn("row", F.monotonically_increasing_id()))
+    recipes = lookup(recipes, stage(_variants(texts, recipes, hash_bits)), ["text_sha256"])
 
     groups = recipes.groupBy("recipe", "variants").agg(
         F.max(F.struct("doc_id", "row")).alias("keeper"), F.count("*").alias("group_size")

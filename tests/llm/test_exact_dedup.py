@@ -7,8 +7,9 @@ import random
 
 import duckdb
 
-from quire.llm import queries
+from quire.llm import exact_dedup, queries
 from quire.llm.exact_dedup import exact_duplicate_groups, with_chunks
+from quire.sources.scratch import stage
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -45,6 +46,13 @@ def test_chunks_with_equal_hashes_are_told_apart(spark, in_several_tasks):
     assert_same_rows([row[:3] for row in result], expected)
 
 
+def test_no_text_is_copied_to_scratch_space(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(exact_dedup, "stage", lambda df: staged.append(stage(df)) or staged[-1])
+    exact_duplicate_groups(documents(spark, enumerate([SENTENCES, SENTENCES])))
+    assert staged and prose(0, 5) not in str([table.collect() for table in staged])
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9, "Straße É"), (10, "sTRAßE É"), (11, "straße é")]
     result = exact_duplicate_groups(with_clashing_columns(documents(spark, rows))).collect()
