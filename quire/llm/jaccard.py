@@ -8,12 +8,47 @@ rarest few elements of each, and of the smaller one even fewer suffice.
 
 from __future__ import annotations
 
+from functools import cached_property
+from itertools import pairwise
+
 import numpy as np
 
-from quire.llm.arrays import bounds_of, ranges, tally_pairs
+from quire.llm.arrays import ranges, run_bounds, tally_pairs
 
 # Up to this many sets are compared directly, as that is quicker than asking the prefixes.
-_FEW = 4
+_FEW = 24
+
+
+class _Prefixes:
+    """Finds the possible partners of a set within its group. It is built when first asked."""
+
+    def __init__(self, sets: list[np.ndarray], group: range, threshold: float) -> None:
+        self._sets, self._group = sets, group
+        self._shares = threshold, 2 * threshold / (1 + threshold)
+
+    def _prefix(self, one: int, shared: float) -> np.ndarray:
+        """The rarest elements of a set, so many that they include one of any ``shared`` part."""
+        return self._sets[one][: int(len(self._sets[one]) * (1 - shared) + 1e-9) + 1]
+
+    @cached_property
+    def _postings(self) -> list[np.ndarray]:
+        return [
+            np.sort(np.concatenate([self._prefix(one, shared) << 32 | one for one in self._group]))
+            for shared in self._shares
+        ]
+
+    def candidates(self, one: int, waiting: set[int]) -> set[int]:
+        """Of the waiting sets, all that can be similar to ``one``."""
+        spans = []
+        for shared, postings in zip(self._shares, reversed(self._postings)):
+            keys = self._prefix(one, shared) << 32
+            low, high = postings.searchsorted([keys, keys + self._group.stop])
+            spans.append((postings, low, high - low))
+        if sum(sizes.sum() for _, _, sizes in spans) >= len(waiting) * len(self._sets[one]):
+            return waiting
+        found = np.concatenate([postings[ranges(*span)] for postings, *span in spans])
+        members = np.flatnonzero(np.bincount((found & 0xFFFFFFFF) - self._group.start))
+        return waiting.intersection((members + self._group.start).tolist())
 
 
 class SetGraph:
@@ -22,57 +57,34 @@ class SetGraph:
     def __init__(self, set_of: np.ndarray, elements: np.ndarray, threshold: float) -> None:
         """``elements`` are small numbers, which may repeat; ``set_of`` has the set of each."""
         rarity = np.argsort(np.argsort(np.bincount(elements)))
-        set_of, self.elements, _ = tally_pairs(set_of, rarity[elements])
-        self.sizes = np.bincount(set_of)
-        self.starts, self.threshold = bounds_of(self.sizes)[:-1], threshold
-        self._marked = np.zeros(len(rarity), bool)
-        long, short = (
-            self._prefix(share) for share in (threshold, 2 * threshold / (1 + threshold))
-        )
-        self._probes = (long, self._postings(short)), (short, self._postings(long))
-
-    def _prefix(self, shared: float) -> np.ndarray:
-        """How many elements of each set must include one of any ``shared`` part of it."""
-        return np.minimum(self.sizes, (self.sizes * (1 - shared) + 1e-9).astype(np.int64) + 1)
-
-    def _postings(self, prefix: np.ndarray) -> np.ndarray:
-        sets = np.repeat(np.arange(len(prefix)), prefix)
-        return np.sort(self.elements[ranges(self.starts, prefix)] << 32 | sets)
-
-    def _candidates(self, one: int, first: int, waiting: np.ndarray, count: int) -> np.ndarray:
-        """Of the ``count`` waiting sets from ``first`` on, all that can be similar to ``one``."""
-        if count > _FEW:
-            spans = []
-            for prefix, postings in self._probes:
-                keys = self.elements[self.starts[one] :][: prefix[one]] << 32 | first
-                low, high = postings.searchsorted([keys, keys + len(waiting)])
-                spans.append((postings, low, high - low))
-            if sum(sizes.sum() for _, _, sizes in spans) < count * self.sizes[one]:
-                found = np.concatenate([postings[ranges(*span)] for postings, *span in spans])
-                found &= 0xFFFFFFFF
-                return np.unique(found[waiting[found - first]])
-        return first + np.flatnonzero(waiting)
-
-    def _similar(self, one: int, others: np.ndarray) -> np.ndarray:
-        own, sizes = self.elements[self.starts[one] :][: self.sizes[one]], self.sizes[others]
+        set_of, ranks, _ = tally_pairs(set_of, rarity[elements])
+        self._sets = [ranks[start:end] for start, end in pairwise(run_bounds(set_of).tolist())]
+        self._marked, self._threshold = np.zeros(len(rarity), bool), threshold
+
+    def _similar(self, one: int, others: set[int]) -> list[int]:
+        own, linked = self._sets[one], []
         self._marked[own] = True
-        hits = self._marked[self.elements[ranges(self.starts[others], sizes)]]
+        for other in others:
+            theirs = self._sets[other]
+            shared = np.count_nonzero(self._marked.take(theirs))
+            if shared / (len(own) + len(theirs) - shared) >= self._threshold:
+                linked.append(other)
         self._marked[own] = False
-        shared = np.add.reduceat(hits, bounds_of(sizes)[:-1], dtype=np.int64)
-        return others[shared / (len(own) + sizes - shared) >= self.threshold]
+        return linked
 
     def components(self, first: int, end: int) -> np.ndarray:
         """For each set from ``first`` up to ``end``, the first of them that it connects to."""
-        roots, waiting, count = np.arange(first, end), np.ones(end - first, bool), end - first
-        for root in range(first, end - 1):
-            if not waiting[root - first]:
-                continue
-            waiting[root - first], reached, count = False, [root], count - 1
-            while reached and count:
+        group = range(first, end)
+        prefixes = _Prefixes(self._sets, group, self._threshold)
+        roots, waiting = np.arange(first, end), set(group)
+        for root in filter(waiting.__contains__, group):
+            waiting.remove(root)
+            reached = [root]
+            while reached:
                 one = reached.pop()
-                if len(others := self._candidates(one, first, waiting, count)):
+                roots[one - first] = root
+                if others := prefixes.candidates(one, waiting) if len(waiting) > _FEW else waiting:
                     linked = self._similar(one, others)
-                    waiting[linked - first], roots[linked - first] = False, root
-                    reached.extend(linked)
-                    count -= len(linked)
+                    waiting.difference_update(linked)
+                    reached += linked
         return roots

@@ -154,8 +154,10 @@ def _candidate_groups(blocks: DataFrame) -> DataFrame:
     Similar lines share many bands. Blocks with the same pivot are merged, so that their texts are
     fetched and compared only once.
     """
-    pivot = F.min("item").over(Window.partitionBy("bucket", "block"))
-    shared = blocks.select(pivot.alias("pivot"), "block", "item").where("item != pivot")
+    # Spark sorts a single number by radix. Should two blocks get the same, they only share a pivot.
+    cells = blocks.select(F.xxhash64("bucket", "block").alias("cell"), "block", "item")
+    pivot = F.min("item").over(Window.partitionBy("cell"))
+    shared = cells.select(pivot.alias("pivot"), "block", "item").where("item != pivot")
     return shared.selectExpr("pivot", "block", "explode(array(pivot, item)) AS item").distinct()
 
 
