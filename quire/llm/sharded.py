@@ -27,6 +27,7 @@ STORED_ROWS = "shard long, size long, keys binary, values binary"
 MESSAGES = f"block long, {STORED_ROWS}"
 _ANSWERS = "block long, shard long, size long, values binary"
 _COMPRESSED_FROM_KEYS = 64
+_SLICES_PER_GROUP = 16
 # The rows are large and already compressed, so a row group may end after any of them.
 _PACKED_ROWS = {
     "compression": "none",
@@ -124,12 +125,16 @@ class ShardedTable:
 
         def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
             # A last entry of zeros takes the keys that are not found.
-            keys, known = keys_of(asked), np.append(keys_of(stored), np.uint64(0))
+            known = np.append(keys_of(stored), np.uint64(0))
             values = np.hstack([values_of(stored, width), np.zeros((width, 1))])
-            places = np.searchsorted(known[:-1], keys)
-            places[known[places] != keys] = -1
-            answers = _pack_runs(values[:, places], asked["size"].to_numpy())
-            return asked.select(["block", "shard", "size"]).append_column("values", answers)
+            answers = []
+            for rows in asked.to_batches(1 + len(asked) // _SLICES_PER_GROUP):
+                keys = keys_of(rows)
+                places = np.searchsorted(known[:-1], keys)
+                places[known[places] != keys] = -1
+                answers.append(_pack_runs(values[:, places], rows["size"].to_numpy()))
+            addressed = asked.select(["block", "shard", "size"])
+            return addressed.append_column("values", pa.chunked_array(answers, pa.binary()))
 
         dealt = requests.withColumn("replica", F.pmod(F.hash("block", "shard"), F.lit(replicas)))
         copied = self.rows.withColumn("replica", F.expr(f"explode(sequence(0, {replicas - 1}))"))
