@@ -55,6 +55,9 @@ def _map_in_arrow(df: DataFrame, function: Callable, schema: T.StructType) -> Da
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # Workers are reused, and each allocator would keep the most that any task ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return df.mapInArrow(as_batches, schema)
 
