@@ -55,7 +55,7 @@ def _open_block_pairs(members: DataFrame) -> DataFrame:
         "item",
         """if(root = main, outside + pmod(xxhash64(item), inside),
               pmod(xxhash64(item), outside)) AS own""",
-        "explode(sequence(0, outside + if(root = main, inside, 0) - 1)) AS other",
+        "explode(sequence(0, outside + if(root = main, 0, inside) - 1)) AS other",
     )
     pair = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
     return dealt.select("bucket", pair.alias("block"), "item")

@@ -49,6 +49,30 @@ def test_no_link_is_lost_or_invented(spark, distance, block_size):
     assert [roots.index(root) for root in roots] == expected
 
 
+def test_outsiders_find_their_one_partner_in_the_large_class_of_a_crowded_bucket(spark):
+    draw, members = random.Random(0), [0]
+    for _ in range(200):
+        flipped = draw.sample([*range(36, 48), *range(52, 63)], 3)
+        members.append(members[-1] ^ sum(1 << bit for bit in flipped))
+    # One bit in each of three segments leaves a single shared bucket, which holds the whole class.
+    outsiders = [
+        member ^ sum(1 << segment + draw.randrange(4) for segment in (16, 32, 48))
+        for member in members[::5]
+    ]
+    prints = [*members, *outsiders]
+    table = spark.createDataFrame(list(enumerate(prints)), "n int, fingerprint long").coalesce(2)
+
+    result = sorted(simhash.fingerprint_classes(table, block_size=16).collect())
+
+    def linked(one: int, other: int) -> bool:
+        return (one ^ other).bit_count() <= 3
+
+    roots = [row.root for row in result]
+    assert all(sum(linked(one, member) for member in set(members)) == 1 for one in outsiders)
+    assert len(set(roots)) == 1
+    assert [roots.index(root) for root in roots] == components(prints, linked)
+
+
 def test_chains_prune_pairs_that_share_a_segment():
     ring = simhash.Pigeonring(3)
     within_budget, second_too_far, third_too_far = 1 << 16 | 1 << 32, 3 << 16, 1 << 16 | 3 << 32
