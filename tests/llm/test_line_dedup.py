@@ -82,6 +82,25 @@ def test_a_large_group_of_near_copies_needs_no_pairs_of_blocks(spark, monkeypatc
     assert result.where("removed_lines = 0").collect() == [(*rows[0], 0)]
 
 
+def test_thin_links_to_a_large_group_are_found_at_any_block_size(spark):
+    members = [f"{prose('boilerplate')} {prose(n, 1)}" for n in range(200)]
+    # A tail that leaves a line barely similar to its own member, and hardly to any other.
+    outsiders = [
+        f"{line} {prose(line)}"[: len(line) + len(shingles(line)) // 4] for line in members[::5]
+    ]
+    lines = [*members, *outsiders]
+    rows = documents(spark, enumerate(lines))
+
+    small, large = (
+        sorted(remove_duplicate_lines(rows, block_chars=size).where("removed_lines = 0").collect())
+        for size in (4_000, 2_000_000)
+    )
+
+    assert set(components([*map(shingles, lines)], lambda a, b: jaccard(a, b) >= 0.8)) == {0}
+    assert len(small) == len(large)
+    assert small == large == [(0, lines[0], 0)]
+
+
 @pytest.mark.parametrize(("words", "typos"), [(8, 1), (30, 4), (150, 22)])
 def test_default_bands_find_pairs_just_above_the_threshold_and_no_others(words, typos):
     draw = random.Random(0)
