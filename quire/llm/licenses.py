@@ -1,12 +1,14 @@
 """Recognising licences by the Dice coefficient over word bigrams, in built-in expressions only.
 
 A notice is usually a small part of a document, so every sentence, line and paragraph is compared,
-and the whole text too. The templates are constants of the plan: the scan is one pass, without a
-shuffle. Two exact bounds spare nearly all comparisons:
+as are runs of paragraphs and the whole text. The templates are constants of the plan: the scan is
+one pass, without a shuffle. Three exact bounds spare nearly all comparisons:
 
 * Sets of sizes ``a`` and ``b`` have a coefficient of at most ``2 * min(a, b) / (a + b)``.
 * A match lacks only so many of a template's bigrams, so it has one of its longest. A document that
   has none of those, of any template, is not even cut into passages.
+* A run of paragraphs shares no more with a template than its document does, and it comes no closer
+  by a first or last paragraph that adds none of the template's bigrams.
 """
 
 from __future__ import annotations
@@ -28,7 +30,11 @@ _SEPARATOR = r"[^\p{L}\p{N}]++"
 _SPELLINGS = {"licenc": "licens", r"v(?<![a-z]v)\.? ?(?=[0-9])": "version "}
 # Paragraphs end at a line without words, which may hold a comment marker; then lines; then
 # sentences, which the "v." before a version number does not end.
-_PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|[.!?]\s(?<!\b[vV]\. )")
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+_PASSAGE_ENDS = (_PARAGRAPH_END, r"\n", r"\n|[.!?]\s(?<!\b[vV]\. )")
+# Cutting here drops no character, and leaves words in every piece after the first.
+_BEFORE_PARAGRAPH = "(?=" + _PARAGRAPH_END + r"[^\p{L}\p{N}\n]*+[\p{L}\p{N}])"
+_TEMPLATE_SETS = "array<struct<license: string, bigrams: array<string>>>"
 _MATCHES = "array<struct<dice: double, license: string, passage: string>>"
 
 
@@ -41,18 +47,22 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _bigrams(text: Column) -> Column:
-    """The pairs of neighbouring words, in lower case, in one spelling and without punctuation."""
+def _words(text: Column) -> Column:
+    """The words in lower case, in one spelling and without punctuation."""
     text = F.lower(text)
     for variant, usual in _SPELLINGS.items():
         text = F.regexp_replace(text, variant, usual)
-    words = F.array_remove(F.split(text, _SEPARATOR), "")
+    return F.array_remove(F.split(text, _SEPARATOR), "")
+
 
-    def pairs(w: Column) -> Column:
-        later = F.slice(w, 2, F.greatest(F.array_size(w) - 1, F.lit(0)))
-        return F.transform(later, lambda word, i: F.concat(F.get(w, i), F.lit(" "), word))
+def _pairs(words: Column) -> Column:
+    later = F.slice(words, 2, F.greatest(F.array_size(words) - 1, F.lit(0)))
+    return F.transform(later, lambda word, i: F.concat(F.get(words, i), F.lit(" "), word))
 
-    return _let(words, pairs)
+
+def _bigrams(text: Column) -> Column:
+    """The pairs of neighbouring words."""
+    return _let(_words(text), _pairs)
 
 
 def _template_sets(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
@@ -97,6 +107,92 @@ def _best_match(passage: Column, templates: Column, threshold: float) -> Column:
     return _let(F.array_distinct(_bigrams(passage)), among_templates)
 
 
+def _within_reach(text: Column, template_sets: list[dict], threshold: float) -> Column:
+    """The templates of which a text has so many bigrams that a part of it could match."""
+    wording = sorted({bigram for template in template_sets for bigram in template["bigrams"]})
+
+    def reached(present: Column, template: Column) -> Column:
+        shared = F.size(F.array_intersect(template["bigrams"], present))
+        return _let(shared, lambda n: 2 * n / (n + F.size(template["bigrams"]))) >= threshold
+
+    known = _constant(template_sets, _TEMPLATE_SETS)
+    present = F.array_intersect(_bigrams(text), _constant(wording, "array<string>"))
+    return _let(present, lambda own: F.filter(known, lambda template: reached(own, template)))
+
+
+def _paragraph_runs(words: Column, wording: Column, most: Column) -> Column:
+    """The ``first`` and ``last`` paragraph of each run with at ``most`` so many distinct bigrams.
+
+    ``words`` has the words of each paragraph. Both ends of a run add a bigram of ``wording``.
+    """
+
+    def grown(run: Column, last: Column) -> Column:
+        def extended(new: Column) -> Column:
+            fits = F.size(run["seen"]) + F.size(new) <= most
+            ends = F.when(fits & F.arrays_overlap(new, wording), F.array_append(run["ends"], last))
+            seen = F.concat(run["seen"], new)
+            return F.struct(seen.alias("seen"), ends.otherwise(run["ends"]).alias("ends"))
+
+        added = _let(F.concat(F.slice(words[last - 1], -1, 1), words[last]), _pairs)
+        longer = _let(F.array_except(added, run["seen"]), extended)
+        return F.when(F.size(run["seen"]) < most, longer).otherwise(run)
+
+    def runs_from(own: Column, first: Column) -> Column:
+        opening = _let(F.concat(own, F.slice(words[first + 1], 1, 1)), _pairs)
+        none = F.array().cast("array<int>")
+        alone = F.struct(F.array_distinct(_pairs(own)).alias("seen"), none.alias("ends"))
+        ends = F.aggregate(F.sequence(first + 1, F.size(words) - 1), alone, grown)["ends"]
+        ends = F.when(F.arrays_overlap(opening, wording), ends).otherwise(none)
+        return F.transform(ends, lambda last: F.struct(first.alias("first"), last.alias("last")))
+
+    return F.flatten(F.transform(F.slice(words, 1, F.size(words) - 1), runs_from))
+
+
+def _without_parts(runs: Column, templates: Column) -> Column:
+    """The runs, but for those that are only part of a licence that adds clauses to their own."""
+
+    def extensions(short: Column) -> Column:
+        def extends(long: Column) -> Column:
+            repeats = F.size(F.array_except(short["bigrams"], long["bigrams"])) == 0
+            adds = F.size(long["bigrams"]) > F.size(short["bigrams"])
+            return (long["license"] != short["license"]) & adds & repeats
+
+        names = F.filter(templates, extends)["license"]
+        return F.transform(names, lambda name: F.array(short["license"], name))
+
+    def is_part(run: Column, pair: Column) -> Column:
+        def encloses(other: Column) -> Column:
+            around = (other["first"] <= run["first"]) & (run["last"] <= other["last"])
+            return (other["found"]["license"] == pair[1]) & around
+
+        return (run["found"]["license"] == pair[0]) & F.exists(runs, encloses)
+
+    def whole(pairs: Column) -> Column:
+        return F.filter(runs, lambda run: ~F.exists(pairs, lambda pair: is_part(run, pair)))
+
+    return _let(F.array_distinct(F.flatten(F.transform(templates, extensions))), whole)
+
+
+def _run_matches(paragraphs: Column, templates: Column, threshold: float) -> Column:
+    """The matches among the runs of two or more paragraphs."""
+    wording = F.array_distinct(F.flatten(templates["bigrams"]))
+    longest = F.array_max(F.transform(templates, lambda template: F.size(template["bigrams"])))
+    given = F.struct(
+        F.transform(paragraphs, _words).alias("words"),
+        wording.alias("wording"),
+        F.ceil(longest * (2 - threshold) / threshold).alias("most"),
+    )
+    runs = _let(given, lambda g: _paragraph_runs(g["words"], g["wording"], g["most"]))
+
+    def compared(run: Column) -> Column:
+        pieces = F.slice(paragraphs, run["first"] + 1, run["last"] - run["first"] + 1)
+        passage = F.regexp_replace(F.array_join(pieces, ""), f"^{_PARAGRAPH_END}", "")
+        return run.withField("found", _let(passage, lambda p: _best_match(p, templates, threshold)))
+
+    matching = F.filter(F.transform(runs, compared), lambda run: run["found"].isNotNull())
+    return _let(matching, lambda found: _without_parts(found, templates))["found"]
+
+
 def _best_per_license(matches: Column) -> Column:
     def first_of_each(ranked: Column) -> Column:
         return F.transform(
@@ -118,16 +214,27 @@ def scan_licenses(
     ``license`` and ``dice`` are null, and a template of fewer than two words matches nothing. Each
     row is scanned by itself and passes through with its columns, except that those named like the
     three added ones are replaced.
+
+    A run of paragraphs does not count inside a longer run whose licence extends its wording: the
+    first clauses of a BSD-3-Clause licence are no BSD-2-Clause licence.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     template_sets = _template_sets(documents.sparkSession, templates)
-    known = _constant(template_sets, "array<struct<license: string, bigrams: array<string>>>")
+    known = _constant(template_sets, _TEMPLATE_SETS)
     telltale = _telltale_bigrams(template_sets, threshold)
 
     text = F.nvl("text", F.lit(""))
     passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, e) for e in _PASSAGE_ENDS]))
-    matches = _best_per_license(F.transform(passages, lambda p: _best_match(p, known, threshold)))
+
+    def among_runs(paragraphs: Column) -> Column:
+        reachable = _within_reach(text, template_sets, threshold)
+        found = _let(reachable, lambda near: _run_matches(paragraphs, near, threshold))
+        return F.when(F.size(paragraphs) > 1, found).otherwise(_constant([], _MATCHES))
+
+    single = F.transform(passages, lambda p: _best_match(p, known, threshold))
+    several = _let(F.split(text, _BEFORE_PARAGRAPH), among_runs)
+    matches = _best_per_license(F.concat(single, several))
     possible = F.exists(_bigrams(text), lambda bigram: bigram.isin(telltale))
     found = F.when(possible, matches).otherwise(_constant([], _MATCHES))
     best = F.get("matches", 0)

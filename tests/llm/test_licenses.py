@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -61,6 +61,46 @@ def test_notices_are_found_as_sentences_lines_paragraphs_and_whole_texts(spark):
     assert result[1].matches[0].passage == "LICENSED UNDER CC BY-NC 4.0"
 
 
+def spaced_out(name: str) -> str:
+    """The longest wording of a BSD licence, with blank lines between its clauses."""
+    wording = max((text for own, text in TEMPLATES if own == name), key=len)
+    return re.sub(r"\s(?=[123]\. |THIS SOFTWARE IS)", "\n\n", wording)
+
+
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
+    two, three = spaced_out("BSD-2-Clause"), spaced_out("BSD-3-Clause")
+    cases = {
+        two: ["BSD-2-Clause"],
+        "\n#\n\n\n# ".join(two.split()): ["BSD-2-Clause"],
+        two.replace("\n\n", "\n\nla la" * 150 + "\n\n"): ["BSD-2-Clause"],
+        three.replace("the copyright holder nor", "nobody nor"): ["BSD-3-Clause"],
+        f"{two}\n\n{prose(3, 400)}\n\n{three}": ["BSD-3-Clause", "BSD-2-Clause"],
+        two.replace("\n\n", f"\n\n{prose(4, 400)}\n\n"): [],
+    }
+    texts = [f"{prose(1, 200)}\n\n{case}\n\n{prose(2, 200)}" for case in cases]
+    result = sorted(licenses.scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [[match.license for match in row.matches] for row in result] == list(cases.values())
+    assert result[0].matches == [(1.0, "BSD-2-Clause", two)]
+
+
+def test_the_bounds_prune_no_run_of_paragraphs(spark):
+    draw, texts, expected = random.Random(0), [], []
+    known = [bigrams(template) for _, template in TEMPLATES]
+    for n, (_, template) in enumerate(TEMPLATES[::3]):
+        words = [word for word in re.findall(r"\w+", template) if draw.random() > 0.08]
+        words = [*prose(n, 20).split(), *words, *prose(-n, 20).split()]
+        cuts = [0, *sorted(draw.sample(range(1, len(words)), 14)), len(words)]
+        texts.append("\n\n".join(" ".join(words[a:b]) for a, b in pairwise(cuts)))
+        runs = [bigrams(" ".join(words[a:b])) for a, b in combinations(cuts, 2)]
+        best = max(dice(run, template) for run in runs for template in known)
+        expected.append((n, best if best >= 0.8 else None))
+
+    result = licenses.scan_licenses(documents(spark, enumerate(texts)))
+
+    assert 3 < sum(best is None for _, best in expected) < len(texts) - 3
+    assert_same_rows(result.select("doc_id", "dice"), expected)
+
+
 def test_the_scan_of_the_sample_corpus_needs_neither_python_nor_a_shuffle(spark, data_root):
     result = queries.license_scan(spark, f"{data_root}/sf0.001")
     assert not re.search("Exchange|Python|Arrow|Pandas", executed_plan(result))
