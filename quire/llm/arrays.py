@@ -57,6 +57,12 @@ def tally_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.nda
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
+def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in the order that they first come in, and each value's place there."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
 def list_array(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Ragged values as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
