@@ -12,7 +12,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -24,6 +25,7 @@ from quire.sources.scratch import scratch_path
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
+_LARGE_GROUPS_PER_TASK = 3
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -48,6 +50,12 @@ def map_partitions(
     return _map_in_arrow(df, function, T.StructType.fromDDL(schema))
 
 
+def _release_memory() -> None:
+    """Workers are reused, and each allocator would keep the most that any task ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _map_in_arrow(df: DataFrame, function: Callable, schema: T.StructType) -> DataFrame:
     ship_package(df.sparkSession)
     arrow_schema = to_arrow_schema(schema)
@@ -55,9 +63,7 @@ def _map_in_arrow(df: DataFrame, function: Callable, schema: T.StructType) -> Da
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
-        # Workers are reused, and each allocator would keep the most that any task ever needed.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        _release_memory()
 
     return df.mapInArrow(as_batches, schema)
 
@@ -156,3 +162,26 @@ def map_groups(
 
     order = [*keys, *(name for name in df.columns if name not in keys)]
     return map_partitions(df.repartition(*keys).sortWithinPartitions(*order), apply, schema)
+
+
+def map_large_groups(
+    df: DataFrame, number: Column, groups: int, function: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Call a function on each of about so many ``groups``, which are large but bounded.
+
+    A hash would give some tasks many of them and others none. They are dealt in turn instead, by a
+    ``number`` that tells them apart and leaves few gaps.
+    """
+    ship_package(df.sparkSession)
+    arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(groups, cores), groups // _LARGE_GROUPS_PER_TASK)
+
+    def apply(rows: pa.Table) -> pa.Table:
+        result = pa.table(list(function(rows)), schema=arrow_schema)
+        _release_memory()
+        return result
+
+    dealt = df.withColumns({"_group": number, "_task": F.pmod(number, F.lit(tasks)).cast("int")})
+    together = dealt.repartitionById(tasks, "_task").groupBy("_task", "_group")
+    return together.applyInArrow(apply, schema)
