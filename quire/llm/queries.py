@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.llm.collocations import mine_collocations
 from quire.llm.corpus import in_fold, read_corpus_table
 from quire.llm.decontamination import find_contamination
 from quire.llm.exact_dedup import exact_duplicate_groups
+from quire.llm.frequent_phrases import PhraseMiner
+from quire.llm.jaccard_join import similar_groups
 from quire.llm.katz import fit_katz, score_documents
 from quire.llm.licenses import scan_licenses
 from quire.llm.line_dedup import remove_duplicate_lines
 from quire.llm.packing import VectorBestFit, pack_pieces
+from quire.llm.periodic_runs import RunFinder, find_periodic_runs, strongest_run
 from quire.llm.quality import fit_quality, score_quality
+from quire.llm.shingle_sets import Shingling
 from quire.llm.simhash import near_duplicate_groups
 from quire.llm.site_templates import extract_main_text
 from quire.llm.token_blocks import encode_corpus
@@ -27,6 +33,7 @@ GOOD_FROM = 0.3
 PACKER = VectorBestFit(max_tokens=2048)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 # What ``exact_dedup`` returns, stated in DuckDB SQL.
 EXACT_DEDUP_SQL = """
@@ -41,6 +48,49 @@ FROM normalised
 WINDOW same AS (PARTITION BY text)
 """
 
+# What ``top_collocations`` returns, stated in DuckDB SQL.
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+frequent AS (
+    SELECT lang, array_to_string(words[start:start + size - 1], ' ') AS phrase, size, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS start FROM pieces), range(1, 6) sizes(size)
+    WHERE start + size - 1 <= len(words)
+    GROUP BY ALL HAVING f >= 100
+),
+parts AS (
+    SELECT lang, phrase, size, f, first, last,
+        array_to_string(string_split(phrase, ' ')[first:last], ' ') AS part
+    FROM frequent, range(1, 6) firsts(first), range(1, 6) lasts(last)
+    WHERE first <= last AND last <= size AND last - first + 1 < size
+),
+weakest AS (
+    SELECT head.lang, head.phrase, head.f AS a, l.f AS l, r.f AS r, n,
+        (1000::HUGEINT * head.f * n // (l.f::HUGEINT * r.f))::BIGINT AS score
+    FROM parts head
+    JOIN frequent l ON l.lang = head.lang AND l.phrase = head.part
+    JOIN frequent r ON r.lang = head.lang AND r.phrase = head.phrase[length(head.part) + 2:]
+    JOIN totals ON totals.lang = head.lang
+    WHERE head.first = 1 AND NOT EXISTS (
+        FROM parts longer
+        WHERE longer.lang = head.lang AND longer.part = head.phrase AND longer.f >= head.f
+    )
+    QUALIFY row_number() OVER (PARTITION BY head.lang, head.phrase ORDER BY score, head.last) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest
+QUALIFY rank <= 2000
+"""
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -137,3 +187,30 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all those with the same text."""
     return exact_duplicate_groups(_texts(spark, data_dir)).drop("recipe")
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Per document, the number of its runs, the strongest, and digests of runs and shortened text."""
+    finder = RunFinder(min_words=24, min_repeats=3)
+    found = find_periodic_runs(documents.select("doc_id", "text"), finder, keep_text=False)
+    listing = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    return found.withColumn("strongest", strongest_run(F.col("runs"))).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length DIV strongest.period AS exponent_milli",
+        f"sha2(array_join({listing}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    ranked = mine_collocations(documents, PhraseMiner(min_count=100, max_words=5))
+    return ranked.where(F.col("rank") <= COLLOCATIONS_PER_LANGUAGE).drop("cut")
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the least id that a chain of 85% shared four-word shingles leads to."""
+    return similar_groups(_texts(spark, data_dir), Shingling(4, Fraction(85, 100)))

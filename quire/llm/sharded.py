@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.arrays import bounds_of, run_bounds
+from quire.llm.tasks import Columns, map_large_groups
 from quire.sources.scratch import stage
 
 STORED_ROWS = "shard long, size long, keys binary, values binary"
@@ -159,3 +160,17 @@ def sum_by_key(
 
     rows = stage_packed(sent.groupBy("shard").applyInArrow(add_up, MESSAGES).drop("block"))
     return ShardedTable(rows, shards, len(finish(np.zeros((width, 0)))))
+
+
+def answer_with_totals(sent: DataFrame, shards: int) -> DataFrame:
+    """Answer messages of one measure with its sums over all messages, without storing a table."""
+
+    def answer(rows: pa.Table) -> Columns:
+        keys, (values,) = keys_of(rows), values_of(rows, 1)
+        order = np.argsort(keys)
+        bounds = run_bounds(keys[order])
+        values[order] = np.repeat(np.add.reduceat(values[order], bounds[:-1]), np.diff(bounds))
+        totals = _pack_runs(values[None], rows["size"].to_numpy())
+        return rows["block"], rows["shard"], rows["size"], totals
+
+    return stage_packed(map_large_groups(sent, F.col("shard"), shards, answer, _ANSWERS))

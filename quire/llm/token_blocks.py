@@ -24,13 +24,15 @@ from quire.llm.sharded import (
     unpack,
     values_of,
 )
-from quire.llm.tasks import SLICE_BYTES, Columns, map_partitions, text_slices
+from quire.llm.tasks import SLICE_BYTES, Columns, map_large_groups, map_partitions, text_slices
 from quire.llm.words import split_words
 from quire.operators.columns import union_by_name
 
 # The marks before and after a text. No word contains a space, so none can be taken for them.
 _START, _END = xxhash.xxh3_64_intdigest(" start"), xxhash.xxh3_64_intdigest(" end")
 _LAG_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# A block's number is that of its task, shifted by this many bits, plus its turn in the task.
+_TASK_SHIFT = 33
 _BLOCKS = (
     "doc_ids array<long>, training binary, lengths binary, vocabulary binary, codes binary,"
     " tokens long, words long"
@@ -111,6 +113,20 @@ class TokenCorpus:
 
         return map_partitions(self.blocks, each_block, MESSAGES)
 
+    def receive(
+        self, answers: DataFrame, function: Callable[[Block, pa.Table], Columns], schema: str
+    ) -> DataFrame:
+        """Call a function on each block and the rows of ``answers`` that name it."""
+        task, turn = F.shiftright("block", _TASK_SHIFT), F.col("block") % (1 << _TASK_SHIFT)
+        count, tasks = self.blocks.agg(F.count("*"), F.nvl(F.max(task) + 1, F.lit(0))).first()
+
+        def apply(rows: pa.Table) -> Columns:
+            stored = rows["codes"].is_valid()
+            return function(Block.read(rows.filter(stored), 0), rows.filter(pc.invert(stored)))
+
+        together = union_by_name([self.blocks, answers])
+        return map_large_groups(together, task + tasks * turn, count, apply, schema)
+
     def _ask(self, table: ShardedTable, gram: Gram, group_keys: int) -> DataFrame:
         shards = table.shards
 
