@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.functions.logic import any_of
-from quire.operators.joins import lookup, matched, unmatched
+from quire.operators.columns import union_by_name
+from quire.operators.joins import lookup, matched
 from quire.sources.files import Location
-from quire.sources.outputs import replacing
+from quire.sources.manifests import Manifests
 from quire.sources.scratch import stage
 
 # Up to this many collections, their newest dates become a filter that the scan can apply.
 MAX_FILTERED_COLLECTIONS = 64
 
+_DATED, _LATEST = "dated", "latest"
+
 
 def newest_dates(extract_rows: DataFrame) -> DataFrame:
     """Each collection's greatest ``snapshot_date``."""
@@ -62,55 +68,141 @@ def calendar(extract_rows: DataFrame) -> DataFrame:
     )
 
 
+class _Entry(NamedTuple):
+    """One stored extract, by the names of the three folders that lead to it."""
+
+    write: str
+    day: str
+    collection: str
+
+
+def _entries(manifest: dict, kind: str) -> set[_Entry]:
+    return {_Entry(*path.split("/")) for path in manifest.get(kind, ())}
+
+
+def _newest(dated: Iterable[_Entry]) -> set[_Entry]:
+    with_date = sorted((entry for entry in dated if entry.day[-1].isdigit()), key=lambda e: e.day)
+    return set({entry.collection: entry for entry in with_date}.values())
+
+
 @dataclass(frozen=True)
 class ExtractArchive:
-    """Extracts stored by date and collection, plus a copy of each collection's latest one."""
+    """Extracts stored by date and collection, plus a copy of each collection's latest one.
+
+    Every change is a new version, and one manifest switches dated and latest extracts together.
+    Until then nothing is touched, so a change may fail at any point, and may be computed from the
+    archive itself. Earlier versions stay readable, because the archive deletes nothing::
+
+        manifests/00000001.json
+        dated/write=<id>/snapshot_date=2023-01-09/collection=iv
+        latest/write=<id>/snapshot_date=2023-01-09/collection=iv
+    """
 
     spark: SparkSession
     root: str
 
-    def add(self, extract_rows: DataFrame) -> None:
-        """Store many dated extracts in one write, wholly replacing each date that they have."""
-        folder = f"{self.root}/dated"
-        if Location(self.spark, folder).exists():
-            # The write replaces only the collections that it has rows for.
-            key = ["snapshot_date", "collection"]
-            given, stored = (rows.select(*key).distinct() for rows in (extract_rows, self.dated()))
-            outdated = unmatched(matched(stored, given, ["snapshot_date"]), given, key)
-            for (day,) in outdated.select("snapshot_date").distinct().collect():
-                self.replace_date(extract_rows.limit(0), day)
-        writer = replacing(extract_rows, folder).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("snapshot_date", "collection").parquet(folder)
-
-    def replace_date(self, extract: DataFrame, day: date) -> None:
-        """Make these rows, however few, the whole content of one date."""
-        rows = extract.selectExpr(*schemas.EXTRACT.names)
-        self._write(rows, f"dated/snapshot_date={day.isoformat()}")
-
-    def refresh_latest(self) -> None:
-        """Rewrite the latest copy from the dated ones. Call it after adding or replacing dates."""
-        self._write(latest_extract(self.dated()), "latest")
-
-    def dated(self) -> DataFrame:
-        """All stored extracts."""
-        return self.spark.read.schema(schemas.EXTRACT_ROWS).parquet(f"{self.root}/dated")
-
-    def latest(self) -> DataFrame:
-        """The latest copy."""
-        return self.spark.read.schema(schemas.EXTRACT_ROWS).parquet(f"{self.root}/latest")
-
-    def inventory(self) -> DataFrame:
+    @property
+    def _manifests(self) -> Manifests:
+        return Manifests(Location(self.spark, self.root) / "manifests")
+
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._manifests.version()
+
+    def dated(self, version: int | None = None) -> DataFrame:
+        """All stored extracts, now or in an earlier version. Later changes do not reach them."""
+        return self._read(_DATED, _entries(self._manifests.read(version), _DATED))
+
+    def latest(self, version: int | None = None) -> DataFrame:
+        """The copy of each collection's newest extract, now or in an earlier version."""
+        return self._read(_LATEST, _entries(self._manifests.read(version), _LATEST))
+
+    def add(self, extract_rows: DataFrame) -> int:
+        """Store dated extracts, wholly replacing each date that they have. Returns the version."""
+        return self._commit(extract_rows, self.version())
+
+    def replace_date(self, extract: DataFrame, day: date) -> int:
+        """Make these rows, however few, the whole content of one date. Returns the version."""
+        rows = extract.withColumn("snapshot_date", F.lit(day))
+        return self._commit(rows, self.version(), [f"snapshot_date={day.isoformat()}"])
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace all extracts by what a function makes of them. Returns the version."""
+        version = self.version()
+        days = {entry.day for entry in _entries(self._manifests.read(version), _DATED)}
+        return self._commit(change(self.dated(version)), version, days)
+
+    def restore(self, version: int) -> int:
+        """Undo all changes after a version, as a further version. No data is copied."""
+        return self._manifests.commit(self._manifests.read(version), self.version())
+
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """The folders that the last versions do not need: replaced data and unfinished writes.
+
+        They may be deleted while no job writes to the archive.
+        """
+        newest, unused = self.version(), []
+        kept = [*map(self._manifests.read, range(max(newest - kept_versions, 0) + 1, newest + 1))]
+        for kind in (_DATED, _LATEST):
+            used = {entry.write for manifest in kept for entry in _entries(manifest, kind)}
+            folder = Location(self.spark, self.root) / kind
+            unused += [(folder / n).path for n in folder.matching("write=*") if n not in used]
+        return unused
+
+    def inventory(self, version: int | None = None) -> DataFrame:
         """Control totals of what is stored, per collection and date."""
         key = ["collection", "snapshot_date"]
-        dated = self.dated().groupBy(*key).agg(
+        version = self.version() if version is None else version
+        dated = self.dated(version).groupBy(*key).agg(
             F.date_format("snapshot_date", "yy-MM-dd").alias("run_stamp"),
             F.count("*").alias("row_count"),
             F.count_distinct("idn").alias("title_count"),
             F.sum(F.length(F.concat_ws("", "titel", "stuecktitel"))).alias("text_length"),
         )
-        latest = self.latest().groupBy(*key).agg(F.count("*").alias("latest_rows"))
+        latest = self.latest(version).groupBy(*key).agg(F.count("*").alias("latest_rows"))
         return lookup(dated, latest, key)
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        folder = f"{self.root}/{name}"
-        replacing(rows, folder).partitionBy("collection").parquet(folder)
+    def _commit(self, rows: DataFrame, based_on: int, emptied_days: Iterable[str] = ()) -> int:
+        manifest = self._manifests.read(based_on)
+        before, written = _entries(manifest, _DATED), self._write(_DATED, rows)
+        replaced = {*emptied_days, *(entry.day for entry in written)}
+        dated = written | {entry for entry in before if entry.day not in replaced}
+
+        unchanged = {entry.collection for entry in _newest(dated) & _newest(before)}
+        latest = {entry for entry in _entries(manifest, _LATEST) if entry.collection in unchanged}
+        if outdated := _newest(dated) - _newest(before):
+            latest |= self._write(_LATEST, self._read(_DATED, outdated))
+        content = {_DATED: sorted(map("/".join, dated)), _LATEST: sorted(map("/".join, latest))}
+        return self._manifests.commit(content, based_on)
+
+    def _write(self, kind: str, rows: DataFrame) -> set[_Entry]:
+        name = f"write={uuid.uuid4()}"
+        folder = Location(self.spark, self.root) / kind / name
+        writer = rows.selectExpr(*schemas.EXTRACT_ROWS.names).to(schemas.EXTRACT_ROWS).write
+        writer.partitionBy("snapshot_date", "collection").parquet(folder.path)
+        return {
+            _Entry(name, day, collection)
+            for day in folder.matching("snapshot_date=*")
+            for collection in (folder / day).matching("collection=*")
+        }
+
+    def _read(self, kind: str, entries: Collection[_Entry]) -> DataFrame:
+        base = f"{self.root}/{kind}"
+        reader = self.spark.read.schema(schemas.EXTRACT_ROWS)
+        if entries:
+            reader = reader.option("basePath", base)
+        stored = reader.parquet(*("/".join([base, *entry]) for entry in sorted(entries)))
+        return stored.selectExpr(*schemas.EXTRACT_ROWS.names)
+
+
+def size_changes(archive: ExtractArchive, earlier: int, later: int) -> DataFrame:
+    """Per collection and date, the rows of the dated and of the latest extract in two versions."""
+    tables = {
+        "rows_before": archive.dated(earlier),
+        "rows_after": archive.dated(later),
+        "latest_before": archive.latest(earlier),
+        "latest_after": archive.latest(later),
+    }
+    key = ["collection", "snapshot_date"]
+    rows = union_by_name(t.select(*key, F.lit(name).alias("table")) for name, t in tables.items())
+    return rows.groupBy(*key).agg(*[F.count_if(F.col("table") == n).alias(n) for n in tables])

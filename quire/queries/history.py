@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quire.plans.archive import ExtractArchive, newest_dates
+from quire.operators.joins import matched, unmatched
+from quire.plans.archive import ExtractArchive, newest_dates, size_changes
 from quire.queries import inputs
 from quire.reports import history
 from quire.reports.shelves import shelfmarks_in_order
 from quire.sources.outputs import store
+from quire.sources.scratch import stage
 from quire.sources.tables import read_table
 
 
@@ -21,12 +22,19 @@ def publish_snapshots(spark: SparkSession, data_dir: str, output: str | None = N
     rows = read_table(spark, data_dir, "extract_rows")
     archive = ExtractArchive(spark, f"{inputs.output_folder(spark, output)}/archive")
     archive.add(rows)
-    for (day,) in newest_dates(rows).select("snapshot_date").distinct().collect():
-        archive.replace_date(rows.where(F.col("snapshot_date") == day), day)
-    archive.refresh_latest()
+    archive.add(matched(rows, stage(newest_dates(archive.latest())), ["snapshot_date"]))
     return archive.inventory()
 
 
+def purge_blocked_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all extracts, take the blocked titles out of the archive, and compare the versions."""
+    archive = ExtractArchive(spark, f"{inputs.output_folder(spark, output)}/archive")
+    complete = archive.add(read_table(spark, data_dir, "extract_rows"))
+    blocked = inputs.blocklist(spark, data_dir)
+    purged = archive.rewrite(lambda stored: unmatched(stored, blocked, ["idn"]))
+    return size_changes(archive, complete, purged)
+
+
 def shelf_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All shelfmarks ever extracted, in the natural order of each collection."""
     return shelfmarks_in_order(read_table(spark, data_dir, "extract_rows"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cache
 
@@ -14,6 +16,8 @@ WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
+# How the names of files and folders start that are still being written. Readers skip them.
+UNFINISHED_PREFIX = ".quire-"
 
 
 @cache
@@ -43,6 +47,11 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toUri().toString()
 
+    def absolute(self) -> str:
+        """Like ``uri``, but with no character escaped."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -127,6 +136,46 @@ class Location:
         finally:
             stream.close()
 
+    def read(self) -> bytes:
+        """The content of a small file."""
+        system, path = self._resolve()
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write(self, content: bytes, replace: bool = True) -> None:
+        """Write a small file so that it is never seen half written."""
+        with Location(self.spark, self.path.rpartition("/")[0]).workspace() as workspace:
+            (workspace / "content").create(content)
+            (workspace / "content").move_to(self, replace)
+
+    def move_to(self, target: Location, replace: bool = True) -> None:
+        """Rename this file, in one step if the file system can. It never replaces a folder."""
+        (system, path), (_, destination) = self._resolve(), target._resolve()
+        if system.exists(destination) and not (replace and system.isFile(destination)):
+            raise FileExistsError(target.path)
+        system.mkdirs(destination.getParent())
+        if system.getUri().getScheme() == "file":
+            # The layer for checksums would take two steps.
+            system = system.getRawFileSystem()
+        if not system.rename(path, destination):
+            if not replace:
+                raise FileExistsError(target.path)
+            choices = self._hadoop("fs.Options").Rename
+            options = self.spark.sparkContext._gateway.new_array(choices, 1)
+            options[0] = choices.OVERWRITE
+            files = self._hadoop("fs.FileContext").getFileContext(system.getUri(), system.getConf())
+            files.rename(path, destination, options)
+
+    @contextmanager
+    def workspace(self) -> Iterator[Location]:
+        """A new hidden folder in this one. It is removed afterwards, with what is left in it."""
+        folder = self / f"{UNFINISHED_PREFIX}{uuid.uuid4().hex}"
+        folder.make_temporary_folder()
+        try:
+            yield folder
+        finally:
+            folder.remove_temporary_folder()
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         system, path = self._resolve()

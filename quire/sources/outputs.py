@@ -7,16 +7,19 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from quire.sources.files import Location
+from quire.sources.files import UNFINISHED_PREFIX, Location
 
 # What a table's folder holds besides partition folders: part files, checksums, traces of an
 # unfinished write, and the markers of Spark and of these jobs.
 _WRITTEN_BY_JOBS = (
-    "part-[0-9]*-????????-????-????-????-????????????[-.]c[0-9]??{,.*}.{parquet,csv,txt,gz}",
+    "part-[0-9]*-????????-????-????-????-????????????[-.]c[0-9]??{,.*}.{parquet,csv,txt,gz,bz2}",
+    "part-[0-9]*-????????-????-????-????-????????????_[0-9]*.c[0-9]??{,.*}.parquet",
     ".*.crc",
     "_temporary",
     ".spark-staging-*",
+    f"{UNFINISHED_PREFIX}*",
     "_SUCCESS",
+    "_buckets-*",
     "_done-*",
     "_version-*",
 )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from quire import schemas
 from quire.operators.ordering import with_position
 from quire.plans import ingest
-from quire.plans.archive import ExtractArchive, latest_extract
 from quire.plans.blocklist import parse_blocklist
 from quire.plans.copies import copies_from_lines
 from quire.plans.exports import read_title_tables, write_title_tables
@@ -219,39 +218,6 @@ def test_repeating_an_older_date_leaves_latest_alone(spark, tmp_path):
     assert sizes == {"24-04-08": 3, "24-05-06": 2, "latest": 2}
 
 
-def test_replacing_an_archived_date_with_fewer_or_no_rows(spark, tmp_path):
-    days = [date(2023, month, 1) for month in (1, 2, 3)]
-    rows = [{"collection": c, "idn": "1", "snapshot_date": d} for d in days for c in ("ii", "iv")]
-    archive = ExtractArchive(spark, str(tmp_path))
-    archive.add(table(spark, schemas.EXTRACT_ROWS, *rows))
-
-    archive.replace_date(table(spark, schemas.EXTRACT, {"collection": "iv", "idn": "2"}), days[1])
-    archive.replace_date(table(spark, schemas.EXTRACT), days[2])
-    archive.refresh_latest()
-
-    assert_same_rows(
-        archive.inventory().select("collection", "snapshot_date", "row_count", "latest_rows"),
-        [("ii", days[0], 1, 1), ("iv", days[0], 1, None), ("iv", days[1], 1, 1)],
-    )
-
-
-def test_adding_a_date_again_removes_the_collections_that_left_it(spark, tmp_path):
-    days = [date(2023, month, 1) for month in (1, 2)]
-    rows = [{"collection": c, "idn": "1", "snapshot_date": d} for d in days for c in ("ii", "iv")]
-    archive = ExtractArchive(spark, str(tmp_path))
-    for given in (rows, rows[1:2]):
-        archive.add(table(spark, schemas.EXTRACT_ROWS, *given))
-    stored = archive.dated().select("collection", "snapshot_date")
-    assert_same_rows(stored, [("iv", days[0]), ("ii", days[1]), ("iv", days[1])])
-
-
-def test_the_latest_extract_of_very_many_collections(spark):
-    rows = spark.range(300).selectExpr(
-        "string(id DIV 3) AS collection", "date_from_unix_date(int(id)) AS snapshot_date", "id"
-    )
-    assert_same_rows(latest_extract(rows).select("id"), zip(range(2, 300, 3)))
-
-
 def test_a_failed_write_leaves_the_previous_version_readable(spark, tmp_path):
     versions = VersionedTable(spark, str(tmp_path))
     for _ in range(4):
