@@ -1,18 +1,33 @@
-"""The stored catalogue: how a new dump differs from it, and merging that dump in."""
+"""The stored catalogue: how a new dump differs from it, and merging that dump in.
+
+The store is kept in buckets of ``idn``. A merge or a lookup therefore moves only the other side.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire import schemas
 from quire.functions.dump_format import FIELD_END, SUBFIELD_START, parse_fields, record_id
 from quire.functions.text import nfc
 from quire.operators.columns import compute_once
 from quire.operators.groups import last_per_key
 from quire.plans.ingest import RECORDS, REJECTS, valid_lines, with_record_id, with_reject_reason
+from quire.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from quire.sources.files import Location
 from quire.sources.outputs import store
 from quire.sources.versions import VersionedTable
 
+# A store that has outgrown buckets of this size is dealt into twice as many by its next merge.
+MAX_BUCKET_BYTES = 512 << 20
+
+_FIELDS = schemas.RECORDS["fields"].dataType.simpleString()
+_STORED = f"idn string, fields {_FIELDS}, outcome string, line_no bigint"
+_REJECTED = "line_no bigint, line binary, reason string"
+
 
 def _digest(tag: Column, text: Column) -> Column:
     return F.struct(tag.alias("tag"), F.xxhash64(nfc(text)).alias("content"))
@@ -69,7 +84,7 @@ def compare_with_dump(stored: DataFrame, dump_lines: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_dump(stored: DataFrame, dump_lines: DataFrame) -> DataFrame:
+def _upsert_dump(stored: DataFrame, dump_lines: DataFrame, buckets: int) -> DataFrame:
     """The merged records and the malformed lines, told apart by their ``destination``.
 
     ``outcome`` relates a record to the catalogue that the store began with, so merging the same
@@ -80,7 +95,8 @@ def _upsert_dump(stored: DataFrame, dump_lines: DataFrame) -> DataFrame:
     lines = with_reject_reason(dump_lines).withColumn("idn", F.when(valid, record_id(text)))
     key = F.coalesce(nfc(F.col("idn")), F.concat(F.lit(FIELD_END), "line_no"))
     winners = last_per_key(lines.withColumn("idn", key), ["idn"], "line_no")
-    both = stored.join(winners.withColumnRenamed("line_no", "new_line_no"), "idn", "full")
+    delivered = winners.repartition(buckets, "idn").withColumnRenamed("line_no", "new_line_no")
+    both = stored.join(delivered, "idn", "full")
     outcome = F.coalesce("outcome", F.lit("inserted"))
     replaces_original = F.isnotnull("line") & (outcome == "kept")
     return both.select(
@@ -98,23 +114,52 @@ def _versions(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/records")
 
 
+def _sent_to(destination: str, table: Location, schema: str) -> DataFrame:
+    rows = table.spark.read.schema(f"{schema}, destination string").parquet(table.path)
+    return rows.where(F.col("destination") == destination).drop("destination")
+
+
+def _records(table: Location) -> tuple[DataFrame, int | None]:
+    """The records of one version, and the number of their buckets if they have any."""
+    folder, buckets = table / f"destination={RECORDS}", bucket_count(table)
+    if buckets and folder.exists():
+        return read_bucketed(folder, _STORED, "idn", buckets), buckets
+    return _sent_to(RECORDS, table, _STORED), None
+
+
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the last complete merge."""
-    records = _versions(spark, folder).read().where(F.col("destination") == RECORDS)
-    return records.select("idn", "fields", "outcome", "line_no")
+    return _records(_versions(spark, folder).location())[0]
+
+
+def look_up_records(ids: DataFrame, folder: str) -> DataFrame:
+    """Add the stored record to rows with a distinct ``idn`` each; null where there is none."""
+    records, buckets = _records(_versions(ids.sparkSession, folder).location())
+    return (ids.repartition(buckets, "idn") if buckets else ids).join(records, "idn", "left")
+
+
+def _starting_point(versions: VersionedTable, initial: DataFrame) -> tuple[DataFrame, int]:
+    """The records that the next merge starts from, partitioned as the buckets that it writes."""
+    if versions.version() < 0:
+        stored = initial.selectExpr("idn", "fields", "'kept' AS outcome", "bigint(NULL) AS line_no")
+        before, size = None, 0
+    else:
+        (stored, before), size = _records(versions.location()), versions.size()
+    buckets = before or int(versions.spark.conf.get("spark.sql.shuffle.partitions"))
+    while size > buckets * MAX_BUCKET_BYTES:
+        buckets *= 2
+    return stored if buckets == before else stored.repartition(buckets, "idn"), buckets
 
 
 def merge_dump(dump_lines: DataFrame, folder: str, initial: DataFrame) -> DataFrame:
     """Let each id's last valid line replace or insert its record, and return the new store.
 
-    The first merge starts from the ``initial`` records. Malformed lines go to ``rejects``. Until
-    a merge is complete, readers see the previous store.
+    The first merge starts from the ``initial`` records, with one bucket per shuffle partition.
+    Malformed lines go to ``rejects``. Until a merge is complete, readers see the previous store.
     """
-    spark = dump_lines.sparkSession
-    versions = _versions(spark, folder)
-    start = initial.selectExpr("idn", "fields", "'kept' AS outcome", "bigint(NULL) AS line_no")
-    stored = start if versions.version() < 0 else read_store(spark, folder)
-    versions.write(_upsert_dump(stored, dump_lines), partition_by="destination")
-    rejects = versions.read().where(F.col("destination") == REJECTS)
-    store(rejects.select("line_no", "line", "reason"), f"{folder}/rejects")
-    return read_store(spark, folder)
+    versions = _versions(dump_lines.sparkSession, folder)
+    stored, buckets = _starting_point(versions, initial)
+    writer = partial(write_bucketed, key="idn", buckets=buckets, partition_by="destination")
+    versions.write(_upsert_dump(stored, dump_lines, buckets), writer=writer)
+    store(_sent_to(REJECTS, versions.location(), _REJECTED), f"{folder}/rejects")
+    return read_store(versions.spark, folder)

@@ -12,7 +12,7 @@ from quire.operators.columns import union_by_name
 from quire.operators.selection import Selector
 from quire.plans import ingest
 from quire.plans.exports import FORMER_SHELFMARK
-from quire.plans.store import compare_with_dump, merge_dump
+from quire.plans.store import compare_with_dump, look_up_records, merge_dump
 from quire.queries import inputs
 from quire.reports.catalogue import RecordExport, subfield_cardinality, write_exports
 from quire.sources.outputs import store
@@ -66,6 +66,17 @@ def merge_dump_into_store(
     )
 
 
+def listed_title_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Upsert the dump, and tell for each title in the project lists what became of its record."""
+    folder = f"{inputs.output_folder(spark, output)}/store"
+    merge_dump(inputs.dump(spark, data_dir), folder, read_table(spark, data_dir, "catalog_records"))
+    rows = read_table(spark, data_dir, "project_list").where("idn != ''")
+    listed = rows.groupBy("idn").agg(F.count("*").alias("list_rows"))
+    outcome = F.nvl("outcome", F.lit("unknown")).alias("outcome")
+    title = first_value("021A", "a", keep_blank=True).alias("tit_a")
+    return look_up_records(listed, folder).select("idn", "list_rows", outcome, title)
+
+
 def _usual_exports() -> dict[str, RecordExport]:
     headers = [f"value_{number}" for number in range(1, 6)]
 

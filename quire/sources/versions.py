@@ -43,19 +43,26 @@ class VersionedTable:
 
     def read(self, default: DataFrame | None = None) -> DataFrame:
         """The newest complete version, or ``default`` before the first write."""
+        if default is not None and self.version() < 0:
+            return default
+        return self.spark.read.parquet(self.location().path)
+
+    def location(self) -> Location:
+        """The folder of the newest complete version."""
         version, index = self._newest()
-        if version >= 0:
-            return self.spark.read.parquet(self._slot(index).path)
-        if default is None:
+        if version < 0:
             raise FileNotFoundError(f"{self.folder} holds no complete version")
-        return default
+        return self._slot(index)
 
     def size(self) -> int:
         """The bytes of the newest complete version."""
-        return self._slot(self._newest()[1]).size()
+        return self.location().size()
 
     def write(
-        self, df: DataFrame, version: int | None = None, partition_by: str | None = None
+        self,
+        df: DataFrame,
+        version: int | None = None,
+        writer: Callable[[DataFrame, str], None] = write_table,
     ) -> None:
         """Store the rows as the next version. They may be derived from the current one."""
         newest, index = self._newest()
@@ -63,7 +70,7 @@ class VersionedTable:
         if version <= newest:
             raise ValueError(f"{self.folder} is already at version {newest}")
         slot = self._slot(index + 1)
-        write_table(df, slot.path, partition_by)
+        writer(df, slot.path)
         (slot / f"{_MARKER}{version}").touch()
 
 

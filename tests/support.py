@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import csv
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -45,6 +46,13 @@ def record(idn: str, *fields: dict) -> dict:
     return {"idn": idn, "fields": [field("003@", f"0{idn}"), *fields]}
 
 
+def book(idn: str, shelfmark: str, place: str = "DBSM/M") -> dict:
+    """The record of a title with one copy."""
+    title = [field("002@", "0Aal"), field("021A", f"aBook {idn}"), field("101@", "a1")]
+    copy = [field("209A/01", f"f{place}", f"a{shelfmark}"), field("209C/01", f"aL-{idn}")]
+    return record(idn, *title, *copy)
+
+
 def dump_line(fields: Iterable[dict]) -> bytes:
     """Nested fields as a line of the dump."""
     text = ""
@@ -118,3 +126,15 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that a function starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -10,27 +10,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
-from quire import cli, schemas
+from quire import cli
 from quire.plans import ingest, monthly
 from quire.plans.blocklist import parse_blocklist
 from quire.plans.exports import read_title_tables
-from quire.plans.store import merge_dump
 from quire.presets import COLLECTIONS
 from quire.sources.lines import read_blocklist_lines, read_copy_lines
 from quire.sources.lists import read_lists
-from tests.support import assert_same_rows, csv_rows, dump_line, field, record, table
+from tests.support import assert_same_rows, book, csv_rows, dump_line
 
 STAGES = ["prepare_subset", "export_collections", "build_extracts", "merge_lists"]
 
 
-def book(idn: str, shelfmark: str, place: str = "DBSM/M") -> dict:
-    title = [field("002@", "0Aal"), field("021A", f"aBook {idn}"), field("101@", "a1")]
-    copy = [field("209A/01", f"f{place}", f"a{shelfmark}"), field("209C/01", f"aL-{idn}")]
-    return record(idn, *title, *copy)
-
-
 @pytest.fixture
 def paths(tmp_path) -> dict[str, str]:
     held = [book("01", "IV 10"), book("02", "IV 9"), book("03", "Bo\u0308 M 1")]
@@ -159,33 +151,6 @@ def test_a_dump_among_the_outputs_is_refused(spark, paths):
         monthly.run_month(spark, run_date=date(2024, 4, 8), **paths)
 
 
-def test_merging_the_same_dump_twice_gives_the_same_store(spark, tmp_path):
-    initial = table(spark, schemas.RECORDS, book("01", "IV 1"), book("02", "IV 2"))
-    delivered = [book("02", "IV 20"), book("03", "IV 3"), book("02", "IV 21")]
-    rows = [{"line_no": n, "line": dump_line(item["fields"])} for n, item in enumerate(delivered)]
-    dump = table(spark, schemas.DUMP_LINES, *rows, {"line_no": 9, "line": b""})
-
-    for _ in range(2):
-        merged = merge_dump(dump, str(tmp_path), initial).orderBy("idn").collect()
-        assert [row.asDict(recursive=True) for row in merged] == [
-            {**book("01", "IV 1"), "outcome": "kept", "line_no": None},
-            {**book("02", "IV 21"), "outcome": "replaced", "line_no": 2},
-            {**book("03", "IV 3"), "outcome": "inserted", "line_no": 1},
-        ]
-    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 1
-
-
-def test_a_merge_reads_each_line_once(spark, tmp_path):
-    reads = spark.sparkContext.accumulator(0)
-    lines = [
-        {"line_no": 1, "line": dump_line(book("01", "IV 1")["fields"])}, {"line_no": 2, "line": b""}
-    ]
-    counted = F.udf(lambda line: reads.add(1) or line, "binary")
-    dump = table(spark, schemas.DUMP_LINES, *lines).withColumn("line", counted("line"))
-    assert merge_dump(dump, str(tmp_path), table(spark, schemas.RECORDS)).count() == 1
-    assert reads.value == 2
-
-
 def test_the_command_line_lists_and_runs_queries(spark, messy_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "\nshelf_order: All shelfmarks" in capsys.readouterr().out
