@@ -62,8 +62,8 @@ class Shingling:
         ``level`` of those meetings, they also bound the candidates that have to be verified.
         """
         level, overlap = np.arange(1, self.max_level + 1), self.least_overlap(sizes)[:, None]
-        met, ends = bounds_of(frequencies - 1), bounds[1:, None]
-        meetings = met[np.minimum(ends - overlap + level, ends)] - met[bounds[:-1, None]]
+        met, starts, ends = bounds_of(frequencies - 1), bounds[:-1, None], bounds[1:, None]
+        meetings = met[np.clip(ends - overlap + level, starts, ends)] - met[starts]
         cost = meetings + meetings / level * sizes[:, None] / _TOKENS_PER_MEETING
         return 1 + np.where(level <= overlap, cost, np.inf).argmin(axis=1)
 

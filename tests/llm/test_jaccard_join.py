@@ -157,3 +157,8 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_a_word(spark, rows):
     assert_same_rows(similar_groups(documents(spark, rows)), [(n, 0, n) for n, _ in rows])
+
+
+def test_texts_that_have_nothing_in_common(spark):
+    result = similar_groups(documents(spark, [(1, prose(1)), (2, prose(2))]))
+    assert_same_rows(result, [(1, 36, 1), (2, 36, 2)])
