@@ -4,6 +4,10 @@ A window over a whole collection would send it through one task. These operators
 order into ranges of similar size instead, run the window inside each range, and correct it with a
 summary of the ranges before. The cuts come from a sample, but they only affect the balance: results
 are exact, and since the cuts are literals in the plan, a retried task sees the same ranges.
+
+Sample and row count are observed while the rows are written, and cost no job of their own. A task
+does not know how many rows are still to come, so it samples ever more thinly and weights each key by
+the rows that it stands for. Such samples merge by union, whatever the sizes of the tasks.
 """
 
 from __future__ import annotations
@@ -11,9 +15,11 @@ from __future__ import annotations
 import json
 import math
 import operator
+from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +29,9 @@ from quire.sources.scratch import stage
 # Session setting: the least number of ranges. By default there is one for each core.
 MIN_RANGES_SETTING = "spark.quire.minRanges"
 MAX_RANGE_ROWS = 2_000_000
-SAMPLES_PER_RANGE = 60
+SAMPLES_PER_RANGE = 30
+# So many keys of the first task are all taken. Later tasks take fewer, but no less than the second.
+_FIRST_KEYS, _LEAST_FIRST_KEYS = 512, 8
 
 _ROW_HASH = "hash(_metadata.file_name, _metadata.row_index)"
 
@@ -33,28 +41,41 @@ def _range_count(spark: SparkSession, rows: int) -> int:
     return max(2, least, math.ceil(rows / MAX_RANGE_ROWS))
 
 
-def _sample_cuts(keys: DataFrame, rows: int, count: int) -> list[str]:
-    """The keys, as JSON, that cut a sample into ``count`` equal parts."""
-    sample = keys.sample(fraction=min(1.0, SAMPLES_PER_RANGE * count / max(rows, 1)), seed=0)
-    ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
-    cuts = F.transform(
-        F.sequence(F.lit(1), F.lit(count - 1)),
-        lambda i: F.to_json(F.get("keys", (i / count * F.size("keys")).cast("int"))),
-    )
-    return [cut for cut in ordered.select(cuts).first()[0] if cut]
+def _sampled(df: DataFrame, keys: Sequence[str], observation: Observation) -> DataFrame:
+    """The same rows, which report their number and a weighted, sorted sample of their keys."""
+    row_id, task = "monotonically_increasing_id()", "spark_partition_id()"
+    seen = f"{row_id} - shiftleft(bigint({task}), 33) + 1"
+    taken = f"greatest({_FIRST_KEYS} / ({task} + 1), {_LEAST_FIRST_KEYS})"
+    weight = f"least(ceil(({seen}) / {taken}), {MAX_RANGE_ROWS // SAMPLES_PER_RANGE})"
+    weighted = df.selectExpr("*", f"{weight} AS _weight", f"xxhash64({row_id}) AS _draw")
+    entry = F.struct(F.struct(*keys).alias("key"), "_weight")
+    sample = F.sort_array(F.collect_list(F.when(F.expr("_draw % _weight = 0"), entry)))
+    texts = F.transform(sample, lambda drawn: drawn.withField("key", F.to_json(drawn["key"])))
+    metrics = F.count("*").alias("rows"), F.to_json(texts).alias("sample")
+    return weighted.observe(observation, *metrics).drop("_weight", "_draw")
+
+
+def _cuts(sample: list[dict], count: int) -> list[str]:
+    """The keys, as JSON, that cut a sample into ``count`` parts of equal weight."""
+    if not sample:
+        return []
+    ends = list(accumulate(drawn["_weight"] for drawn in sample))
+    return [sample[bisect_right(ends, ends[-1] * i // count)]["key"] for i in range(1, count)]
 
 
-def _cut_into_ranges(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+def _cut_into_ranges(
+    df: DataFrame, keys: Sequence[str], observation: Observation
+) -> tuple[DataFrame, int]:
     """Add the ``_first`` and ``_last`` range that each row may go to; also give their number.
 
     The two differ only for a key that lies on a cut, and a frequent key lies on many. ``_cut`` is
     the first cut that is not below the row.
     """
-    rows = df.count()
-    count = _range_count(df.sparkSession, rows)
+    observed = observation.get
+    count = _range_count(df.sparkSession, observed["rows"])
     ranged = df.selectExpr("*", "0 AS _first", "0 AS _last")
     key_table = df.select(*keys)
-    cuts = _sample_cuts(key_table, rows, count)
+    cuts = _cuts(json.loads(observed["sample"]), count)
     key, first, last = F.struct(*keys), F.col("_first"), F.col("_last")
 
     def literal(some_cuts: list[str]) -> Column:
@@ -122,12 +143,14 @@ def with_position(
     further columns to the integer column that each sums over the earlier rows; it needs an order
     without ties. Like ``orderBy``, the result is sorted across its partitions.
 
-    The input is read more than once, so ``keep`` writes it at once, with its sort keys, as Parquet.
+    The input is read more than once, so ``keep`` must write it, with its sort keys, as Parquet.
     """
     totals = totals_before or {}
     keys = [key if isinstance(key, str) else f"_order{i}" for i, key in enumerate(order)]
     derived = {name: key for name, key in zip(keys, order) if not isinstance(key, str)}
-    ranged, count = _cut_into_ranges(keep(df.withColumns(derived)), [*by, *keys])
+    observation = Observation()
+    stored = keep(_sampled(df.withColumns(derived), [*by, *keys], observation))
+    ranged, count = _cut_into_ranges(stored, [*by, *keys], observation)
 
     # A band is either the keys between two cuts or the one key on a cut. The rows of such a key all
     # have the same position, so they are dealt over its ranges by their place in the staged files.
@@ -155,7 +178,9 @@ def carry_forward(
     ``order`` must be unique within a group. The input is read more than once, so it should be a
     stored table or a cheap projection of one.
     """
-    ranged, count = _cut_into_ranges(df, [*by, order])
+    keys, observation = [*by, order], Observation()
+    _sampled(df.select(*keys), keys, observation).write.format("noop").mode("append").save()
+    ranged, count = _cut_into_ranges(df, keys, observation)
     ranged = ranged.withColumnRenamed("_first", "_range").drop("_last")
     window = Window.partitionBy(*by, "_range").orderBy(order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

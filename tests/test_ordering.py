@@ -8,10 +8,11 @@ from bisect import bisect_left
 import pytest
 from pyspark.sql import functions as F
 
+from quire.operators.columns import union_by_name
 from quire.operators.ordering import carry_forward, with_position
 from quire.operators.partitions import spread
 from quire.sources.scratch import stage
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, jobs_run_by
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -50,6 +51,18 @@ def test_identical_rows_are_dealt_over_many_tasks(spark):
     assert len(sizes) >= spark.sparkContext.defaultParallelism
 
 
+def test_ranges_are_even_although_the_tasks_that_wrote_the_rows_were_not(spark):
+    sizes = [(0, 50_000), (50_000, 50_040), (50_040, 52_000), (52_000, 52_000), (52_000, 64_000)]
+    lopsided = union_by_name(spark.range(start, end, numPartitions=1) for start, end in sizes)
+    ranges = partition_sizes(with_position(lopsided, ["id"]))
+    assert len(ranges) == 16 and max(ranges) < 1.8 * 64_000 / 16
+
+
+def test_sample_and_row_count_cost_no_job(spark):
+    # One job stages the rows, and two sum up the ranges.
+    assert jobs_run_by(spark, lambda: with_position(spark.range(1_000), ["id"])) == 3
+
+
 def test_few_rows_and_none_are_ranked_like_many(spark):
     assert len(partition_sizes(with_position(spark.range(4), ["id"]))) == 4
     assert with_position(spark.range(4).where("false"), ["id"]).collect() == []
