@@ -1,3 +1,3 @@
 """Spark jobs that turn a PICA+ library catalogue into digitisation work lists."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

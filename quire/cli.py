@@ -8,17 +8,21 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from quire.plans.archive import ExtractArchive
 from quire.plans.lists import MergePolicy
-from quire.plans.monthly import extract_from_files, run_month
+from quire.plans.monthly import extract_from_files, run_month, stored_extract
 from quire.queries.index import all_queries
 from quire.session import build_session
 from quire.sources.files import Location
+from quire.sources.lines import read_dump, repack
 from quire.sources.lists import read_lists, write_sheets
+from quire.sources.outputs import protect_inputs
 
 
 def _monthly(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
     lists = run_month(
-        build_session(arguments.master),
+        spark,
         dump=arguments.dump,
         blocklist=arguments.blocklist,
         lists=arguments.lists,
@@ -26,6 +30,9 @@ def _monthly(arguments: argparse.Namespace) -> None:
         run_date=arguments.run_date,
         policy=MergePolicy(keep_unmatched=arguments.keep_unmatched),
     )
+    if arguments.archive:
+        extract = stored_extract(spark, arguments.output)
+        ExtractArchive(spark, arguments.archive).replace_date(extract, arguments.run_date)
     lists.groupBy("collection", "digi").count().orderBy("collection", "digi").show()
 
 
@@ -43,6 +50,22 @@ def _sheets(arguments: argparse.Namespace) -> None:
     write_sheets(lists.orderBy("collection", "position"), arguments.output)
 
 
+def _archive(arguments: argparse.Namespace) -> None:
+    archive = ExtractArchive(build_session(arguments.master), arguments.archive)
+    if arguments.restore is not None:
+        archive.restore(arguments.restore)
+    archive.inventory().orderBy("snapshot_date", "collection", ascending=False).show()
+    print("version", archive.version())
+    for folder in archive.unused_folders():
+        print("not needed by it:", folder)
+
+
+def _repack(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    protect_inputs(spark, [Location(spark, arguments.dump).uri()], arguments.output)
+    print(repack(read_dump(spark, arguments.dump), arguments.output).count(), "lines")
+
+
 def _query(arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
     given = {"output": arguments.output, "run_date": arguments.run_date}
@@ -66,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     monthly = commands.add_parser("monthly", help="go from a dump to extracts and updated lists")
-    monthly.add_argument("--dump", required=True, help="gzip or text files, or a table of lines")
+    monthly.add_argument("--dump", required=True, help="text files or a table of lines")
     monthly.add_argument("--blocklist", required=True, help="a text file or a table of lines")
     monthly.add_argument("--lists", required=True, help="a folder of CSV sheets or a Parquet table")
     monthly.add_argument("--output", required=True, help="the folder for all results")
@@ -76,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="let rows that left the extract keep their catalogue columns",
     )
+    monthly.add_argument("--archive", help="an archive that the extracts are also added to")
     monthly.set_defaults(run=_monthly)
 
     extract = commands.add_parser("extract", help="build the extracts from flat export files")
@@ -90,6 +114,16 @@ def _parser() -> argparse.ArgumentParser:
     sheets.add_argument("--output", required=True, help="a new folder for the sheets")
     sheets.set_defaults(run=_sheets)
 
+    archive = commands.add_parser("archive", help="show or roll back an archive of extracts")
+    archive.add_argument("archive", help="its folder")
+    archive.add_argument("--restore", type=int, help="an earlier version to go back to")
+    archive.set_defaults(run=_archive)
+
+    repacking = commands.add_parser("repack", help="store a dump so that many tasks can read it")
+    repacking.add_argument("--dump", required=True, help="text files or a table of lines")
+    repacking.add_argument("--output", required=True, help="the folder for the bzip2 files")
+    repacking.set_defaults(run=_repack)
+
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.add_argument("name", choices=list(all_queries()), metavar="name")
     query.add_argument("--data", required=True, help="the folder with the Parquet tables")

@@ -21,12 +21,12 @@ def amount(cell: Column) -> Column:
     return F.translate(digits, ",", ".").try_cast("decimal(11,2)")
 
 
-def normalize_year(year: Column | str, lenient: bool = False) -> Column:
+def normalize_year(year: Column | str, lenient: bool = False, unknown_digit: str = "0") -> Column:
     """A catalogued year as a number; a missing year is 0, so that it passes every cut-off.
 
-    Unknown digits are written ``X`` and count as 0. ``lenient`` also accepts a small ``x`` and
-    square brackets.
+    Unknown digits are written ``X`` and count as ``unknown_digit``. ``lenient`` also accepts a
+    small ``x`` and square brackets.
     """
     text = F.coalesce(null_if_empty(year), F.lit(str(UNKNOWN_YEAR)))
-    digits = F.translate(text, "Xx[]", "00") if lenient else F.translate(text, "X", "0")
+    digits = F.translate(text, "Xx[]" if lenient else "X", unknown_digit * 2)
     return F.regexp_extract(digits, r"\A[0-9]{1,9}\z", 0).try_cast("int")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quire.functions.records import TAG
+from quire.functions.records import ID_CODE, ID_TAG, INSTITUTION_CODE, INSTITUTION_TAG, TAG
 from quire.functions.text import null_if_empty
 
 _HEAD = rf"\A({TAG})(?:/([0-9]+))? \$"
@@ -40,6 +40,20 @@ def line_value(line: Column, code: str) -> Column:
     return F.regexp_extract(line, rf"\${code}{_VALUE}", 1)
 
 
+def opened_by(line: Column) -> dict[str, Column]:
+    """The ``idn`` and ``einrichtung`` that a line sets for those below it; null where it does not.
+
+    An opening line without a value gives ``''``, which ends the previous value.
+    """
+    opens_record = is_field_line(line, ID_TAG)
+    return {
+        "idn": F.when(opens_record, line_value(line, ID_CODE)),
+        "einrichtung": F.when(opens_record, "").when(
+            is_field_line(line, INSTITUTION_TAG), line_value(line, INSTITUTION_CODE)
+        ),
+    }
+
+
 def line_subfields(line: Column) -> Column:
     """The line's subfields as an array of ``struct<code, value>``."""
     pattern = F.lit(rf"\$([^$]){_VALUE}")

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import trim_space
+from quire.operators.columns import union_by_name
+from quire.sources.files import Location
+from quire.sources.named_files import NamedFile, write_named_files
+from quire.sources.outputs import protect_source
 
 
 def parse_blocklist(lines: DataFrame) -> DataFrame:
@@ -19,3 +23,19 @@ def parse_blocklist(lines: DataFrame) -> DataFrame:
         .groupBy("idn")
         .agg(F.min("line_no").alias("first_line"), F.count("*").alias("mentions"))
     )
+
+
+def write_extended_blocklist(lines: DataFrame, additions: DataFrame, path: str) -> None:
+    """Write one file: the old lines in order, comments included, then each new ``idn`` once.
+
+    ``additions`` may name a title several times, and the least ``comment`` goes beside it.
+    """
+    protect_source(lines, path)
+    titles = additions.groupBy("idn").agg(F.min("comment").alias("comment"))
+    entry = F.translate(F.concat_ws(" # ", "idn", "comment"), "\r\n", "  ")
+    new = titles.select(entry.alias("line"), "idn")
+    # Old lines have no idn, and nulls sort first.
+    order = ["idn", "line_no"]
+    rows = union_by_name([lines.select("line", "line_no"), new]).repartitionByRange(*order)
+    folder, _, name = Location(lines.sparkSession, path).absolute().rpartition("/")
+    write_named_files(rows, folder, {name: NamedFile([name])}, F.lit(name), F.col("line"), order)

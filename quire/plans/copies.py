@@ -19,6 +19,7 @@ from quire.functions.plain_format import (
     line_tag,
     line_value,
     line_values,
+    opened_by,
 )
 from quire.functions.records import ID_CODE, ID_TAG, INSTITUTION_CODE, INSTITUTION_TAG
 from quire.functions.text import null_if_empty
@@ -46,23 +47,16 @@ _SEPARATOR = "; "
 def lines_in_context(copy_lines: DataFrame) -> DataFrame:
     """Add the ``record_line``, ``idn`` and ``einrichtung`` that each line stands under.
 
-    Lines outside a record, and records without an id, are dropped.
+    Lines outside a record, and records without an id, are dropped. Lines from text files have had
+    the three columns since they were read. Those of a table may lie in any order, and are sorted.
     """
-    line = F.col("line")
-    opens_record = is_field_line(line, ID_TAG)
-    # An opening line without a value gives '', which ends the previous value where null would not.
-    opened = {
-        "record_line": F.when(opens_record, F.col("line_no")),
-        "idn": F.when(opens_record, line_value(line, ID_CODE)),
-        "einrichtung": F.when(opens_record, "").when(
-            is_field_line(line, INSTITUTION_TAG), line_value(line, INSTITUTION_CODE)
-        ),
-    }
-    return (
-        carry_forward(copy_lines.withColumns(opened), list(opened), "line_no", by=["collection"])
-        .where("idn != ''")
-        .withColumn("einrichtung", null_if_empty("einrichtung"))
-    )
+    if "record_line" not in copy_lines.columns:
+        line = F.col("line")
+        opened = {"record_line": F.when(is_field_line(line, ID_TAG), F.col("line_no"))}
+        opened |= opened_by(line)
+        marked = copy_lines.withColumns(opened)
+        copy_lines = carry_forward(marked, list(opened), "line_no", by=["collection"])
+    return copy_lines.where("idn != ''").withColumn("einrichtung", null_if_empty("einrichtung"))
 
 
 def copy_subfields(copy_lines: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from quire.functions.records import (
 from quire.operators.selection import Selector, merged_columns
 from quire.plans.copies import COPY_FIELDS
 from quire.presets import COLLECTIONS, FORMER_SHELFMARKS, Collection
-from quire.sources.csv_tables import CsvFormat, layout_without, write_collection_tables
+from quire.sources.csv_tables import CsvFiles, CsvFormat, layout_without, write_collection_tables
 from quire.sources.lines import read_copy_files
 
 # The subfields of a title export and the columns that they fill.
@@ -140,8 +140,6 @@ def read_export_files(
 
     Every collection must have both files, though they may hold no rows.
     """
-    titles, copies = (
-        {collection: f"{folder}/{name.format(collection)}" for collection in collections}
-        for name in (title_file, copy_file)
-    )
-    return _TITLE_TABLES.read_named(spark, titles), read_copy_files(spark, copies)
+    titles = CsvFiles.named(spark, folder, {title_file.format(key): key for key in collections})
+    copies = {key: f"{folder}/{copy_file.format(key)}" for key in collections}
+    return _TITLE_TABLES.rows(titles), read_copy_files(spark, copies)

@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +31,16 @@ from quire.presets import (
     Project,
 )
 from quire.rules import RuleSet, covered_by, passes
-from quire.sources.csv_tables import CsvFormat, write_collection_tables
+from quire.sources.csv_tables import (
+    CsvFiles,
+    CsvFormat,
+    collection_of,
+    layout_without,
+    write_collection_files,
+)
+from quire.sources.files import Location
 from quire.sources.scratch import stage
-from quire.sources.snapshots import dated_folder, publish
+from quire.sources.snapshots import dated_folder, run_paths, run_stamp
 
 ORDERED_EXTRACT = T.StructType(
     [schemas.EXTRACT[0], T.StructField("position", T.LongType()), *schemas.EXTRACT[1:]]
@@ -52,13 +58,13 @@ def candidates(
 ) -> DataFrame:
     """Every copy with all that a rule can ask about it.
 
-    That is its own columns, those of its title with ``jahr`` as a number, and the flags
-    ``has_title`` and ``blocked``, which are true or null.
+    That is its own columns, those of its title with ``jahr`` as a number and ``jahr_text`` as
+    catalogued, and the flags ``has_title`` and ``blocked``, which are true or null.
     """
     lenient = F.col("collection").isin([c.key for c in collections if c.lenient_years])
     year = F.when(lenient, normalize_year("jahr", lenient=True)).otherwise(normalize_year("jahr"))
     flagged = lookup(copies, blocklist.selectExpr("idn", "true AS blocked"), ["idn"])
-    dated = titles.withColumns({"jahr": year, "has_title": F.lit(True)})
+    dated = titles.withColumns({"jahr_text": F.col("jahr"), "jahr": year, "has_title": F.lit(True)})
     return lookup(flagged, dated, TITLE_KEY).withColumn(
         "jahr", F.when(F.col("has_title"), F.col("jahr")).otherwise(UNKNOWN_YEAR)
     )
@@ -154,10 +160,17 @@ def extract_from_lines(
 def publish_extract(
     extract: DataFrame, root: str, run_date: date, collections: Iterable[str]
 ) -> None:
-    """Write one CSV table per collection under the run date and as latest."""
-    publish(extract, run_date, {root: partial(write_collection_tables, collections=[*collections])})
+    """Write an ordered extract as files like ``latest/iv.csv`` and ``24-04-08/24-04-08-iv.csv``."""
+    paths = run_paths(Location(extract.sparkSession, root), run_date, dated_names=True)
+    write_collection_files(extract, root, dict.fromkeys(collections, layout_without(extract)), paths)
 
 
 def read_extract(spark: SparkSession, root: str, run_date: date) -> DataFrame:
-    """A published extract."""
-    return CsvFormat(ORDERED_EXTRACT).read_folder(spark, dated_folder(root, run_date))
+    """The extract that was published for a date."""
+    start = f"{run_stamp(run_date)}-"
+    opened = CsvFiles.matching(
+        Location(spark, dated_folder(root, run_date)),
+        [f"{start}*.csv"],
+        lambda file: collection_of(F.substr(file, F.lit(len(start) + 1))),
+    )
+    return CsvFormat(ORDERED_EXTRACT).rows(opened)

@@ -25,7 +25,7 @@ from quire.presets import DEFAULT_PROJECT, Project
 from quire.schemas import CATALOGUE_COLUMNS, LIST_KEY, OWN_POSITION, PROJECT_LIST
 from quire.sources.lists import read_lists, write_lists
 from quire.sources.outputs import protect_source
-from quire.sources.snapshots import LATEST, dated_folder, publish, version_stamp
+from quire.sources.snapshots import LATEST, cached, dated_folder, publish, version_stamp
 
 RESTORE_MARK = "x"
 
@@ -202,7 +202,8 @@ def publish_lists(merged: DataFrame, source: DataFrame, root: str, run_date: dat
     """
     dated = dated_folder(root, run_date)
     protect_source(source, dated, f"{root}/{LATEST}")
-    publish(merged, run_date, {root: write_lists})
+    with cached(merged):
+        publish(merged, root, run_date, write_lists)
     return read_lists(merged.sparkSession, dated, merged.schema)
 
 

@@ -4,9 +4,9 @@ Layout of the output folder::
 
     dump/destination=subset, dump/destination=rejects
     exports/records, exports/titles, exports/copies
-    extracts/table, extracts/<run date>, extracts/latest
-    lists/<run date>, lists/latest
-    sheets/<run date>, sheets/latest
+    extracts/table, extracts/<date>/<date>-<collection>.csv, extracts/latest/<collection>.csv
+    lists/<date>, lists/latest
+    sheets/<date>/<collection>.csv, sheets/latest/<collection>.csv
 """
 
 from __future__ import annotations
@@ -28,10 +28,16 @@ from quire.presets import DEFAULT_PROJECT, Project
 from quire.schemas import EXTRACT
 from quire.sources.files import Location
 from quire.sources.lines import read_blocklist_lines, read_dump, write_plain_records
-from quire.sources.lists import SHEETS, read_lists, write_lists, write_sheets
-from quire.sources.markers import done_marker, files_digests
+from quire.sources.lists import (
+    load_sheets,
+    read_lists,
+    stored_collections,
+    write_lists,
+    write_sheets,
+)
+from quire.sources.markers import files_digests, state_digest
 from quire.sources.outputs import protect_inputs, store
-from quire.sources.snapshots import LATEST, dated_folder, publish, run_stamp
+from quire.sources.snapshots import LATEST, cached, dated_folder, publish, run_paths, run_stamp
 
 logger = logging.getLogger(__name__)
 
@@ -78,11 +84,17 @@ def run_month(
         extracts.publish_extract(extract, f"{output}/extracts", run_date, project.rules)
 
     def merge_lists() -> None:
-        extract = _stored_extract(spark, output)
-        merged = reconcile(read_lists(spark, lists), extract, policy, project)
-        layouts = None if Location(spark, lists).holds_parquet() else SHEETS.layouts(spark, lists)
-        as_sheets = partial(write_sheets, collections=project.rules, layouts=layouts)
-        publish(merged, run_date, {f"{output}/lists": write_lists, f"{output}/sheets": as_sheets})
+        if Location(spark, lists).holds_parquet():
+            project_list, layouts = read_lists(spark, lists), None
+        else:
+            project_list, layouts = load_sheets(spark, lists)
+        sheets = Location(spark, f"{output}/sheets")
+        # A collection that an earlier run had a sheet for must not keep its old rows.
+        collections = [*project.rules, *stored_collections(spark, f"{output}/lists/{LATEST}")]
+        merged = reconcile(project_list, stored_extract(spark, output), policy, project)
+        with cached(merged):
+            publish(merged, f"{output}/lists", run_date, write_lists)
+            write_sheets(merged, sheets.path, collections, layouts, run_paths(sheets, run_date))
 
     state, files = [__version__], files_digests(spark, dump, blocklist, lists)
     for work, first_output, inputs in (
@@ -92,7 +104,7 @@ def run_month(
         (merge_lists, list_folder, (files[lists], policy, project.portal_search_url)),
     ):
         state.append(inputs)
-        _unless_done(done_marker(Location(spark, first_output), state), work)
+        _unless_done(Location(spark, first_output), state, work)
     stored = read_lists(spark, list_folder)
     return stored.withColumn(unused_name("run_stamp", stored.columns), F.lit(run_stamp(run_date)))
 
@@ -101,22 +113,25 @@ def _extract_table(output: str) -> str:
     return f"{output}/extracts/table"
 
 
-def _stored_extract(spark: SparkSession, output: str) -> DataFrame:
+def stored_extract(spark: SparkSession, output: str) -> DataFrame:
+    """The extract of the last run into an output folder, in no order."""
     return spark.read.schema(EXTRACT).parquet(_extract_table(output))
 
 
-def _unless_done(marker: Location, work: Callable[[], None]) -> None:
-    """Run a stage unless its marker exists.
+def _unless_done(folder: Location, state: object, work: Callable[[], None]) -> None:
+    """Run a stage unless the marker in its output folder says that it has finished in this state.
 
-    The marker is written last, into the folder that the stage replaces first. It is therefore
-    gone for as long as any of the stage's outputs is incomplete.
+    The marker is blank for as long as any of the stage's outputs may be incomplete.
     """
+    marker, digest = folder / "_done-stage", state_digest(state).encode()
     if marker.exists():
-        logger.info("%s is up to date", work.__name__)
-        return
+        if marker.read() == digest:
+            logger.info("%s is up to date", work.__name__)
+            return
+        marker.write(b"")
     logger.info("running %s", work.__name__)
     work()
-    marker.touch()
+    marker.write(digest)
 
 
 def extract_from_files(
@@ -151,5 +166,5 @@ def run_from_exports(
         title_rows, copy_lines, blocklist, project.rules, project.collections, keep
     )
     extracts.publish_extract(extract, f"{output}/extracts", run_date, project.rules)
-    merged = reconcile(project_list, _stored_extract(spark, output), policy, project)
+    merged = reconcile(project_list, stored_extract(spark, output), policy, project)
     return publish_lists(merged, project_list, f"{output}/lists", run_date)

@@ -43,6 +43,7 @@ FORMER_SHELFMARKS = ("01", "02", "03", "04", "05", "06", "07", "08")
 
 LAST_YEAR_OF_IV = 1785
 LAST_YEAR_OF_WRITING_MASTERS = 1830
+YEAR_CUT_OFFS = {"iv": LAST_YEAR_OF_IV, "schreibmeister": LAST_YEAR_OF_WRITING_MASTERS}
 
 
 @dataclass(frozen=True)

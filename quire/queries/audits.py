@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.plans.copies import copies_from_lines
 from quire.plans.extracts import candidates_from_exports
-from quire.presets import DRAFT_RULES, PRODUCTION_RULES, SHELFMARK_RULES
+from quire.presets import DRAFT_RULES, PRODUCTION_RULES, SHELFMARK_RULES, YEAR_CUT_OFFS
 from quire.queries import inputs
-from quire.reports import exclusions
+from quire.reports import exclusions, years
 from quire.sources.tables import read_table
 
 
@@ -24,6 +26,15 @@ def explain_list_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclusions.dropouts(inputs.project_list(spark, data_dir), rows, PRODUCTION_RULES)
 
 
+def doubtful_years(
+    spark: SparkSession, data_dir: str, cut_offs: Mapping[str, int] = YEAR_CUT_OFFS
+) -> DataFrame:
+    """The copies that a year cut-off admits or drops on a missing, incomplete or unreadable year."""
+    rules = {collection: PRODUCTION_RULES[collection] for collection in cut_offs}
+    candidates = candidates_from_exports(*inputs.exports(spark, data_dir), rules)
+    return years.doubtful_years(candidates, rules, cut_offs)
+
+
 def rule_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many copies each rule removes, and how many would return without it."""
     candidates = candidates_from_exports(*inputs.exports(spark, data_dir), SHELFMARK_RULES)

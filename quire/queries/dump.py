@@ -15,6 +15,7 @@ from quire.plans.exports import FORMER_SHELFMARK
 from quire.plans.store import compare_with_dump, look_up_records, merge_dump
 from quire.queries import inputs
 from quire.reports.catalogue import RecordExport, subfield_cardinality, write_exports
+from quire.sources.lines import holds_line_feed, repack
 from quire.sources.outputs import store
 from quire.sources.tables import read_table
 
@@ -36,6 +37,19 @@ def ingest_dump(spark: SparkSession, data_dir: str, output: str | None = None) -
     )
 
 
+def repack_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the dump as bzip2 files that many tasks can read, and give each line's checksum.
+
+    Lines that a text file cannot hold are set aside as a table, and have no number in the result.
+    """
+    folder, lines = inputs.output_folder(spark, output), read_table(spark, data_dir, "dump_lines")
+    set_aside = store(lines.where(holds_line_feed()), f"{folder}/unwritable_lines")
+    repacked = repack(lines.where(~holds_line_feed()), f"{folder}/repacked_dump")
+    return union_by_name([repacked, set_aside.drop("line_no")]).selectExpr(
+        "line_no", "bigint(octet_length(line)) AS byte_count", "md5(line) AS line_md5"
+    )
+
+
 def dump_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the malformed lines of the dump with their bytes, and tell what is wrong with each."""
     rejects = ingest.rejected_lines(inputs.dump(spark, data_dir))

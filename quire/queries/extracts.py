@@ -51,7 +51,7 @@ def _published(
 ) -> DataFrame:
     extract = extracts.extract_from_exports(*inputs.exports(spark, data_dir), rules)
     extracts.publish_extract(extract, root, run_date, rules)
-    return extracts.read_extract(spark, root, run_date)
+    return extract
 
 
 def collection_extract(

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quire import schemas
+from quire.plans.delivery import deliver, read_delivery
 from quire.plans.exports import read_title_tables, write_title_tables
+from quire.plans.lists import reconcile
 from quire.presets import COLLECTIONS
 from quire.queries import inputs
 from quire.reports.lists import typed_cells
@@ -36,3 +40,13 @@ def load_project_list(spark: SparkSession, data_dir: str, output: str | None = N
     folder = f"{inputs.output_folder(spark, output)}/sheets"
     write_sheets(read_table(spark, data_dir, "project_list"), folder)
     return typed_cells(read_sheets(spark, folder))
+
+
+def deliver_project_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = inputs.RUN_DATE
+) -> DataFrame:
+    """Hand out all extracts and the merged lists as one named file each, and read them back."""
+    folder = inputs.output_folder(spark, output)
+    merged = reconcile(inputs.project_list(spark, data_dir), inputs.latest(spark, data_dir))
+    deliver(read_table(spark, data_dir, "extract_rows"), merged, folder, run_date)
+    return read_delivery(spark, folder)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.plans.blocklist import write_extended_blocklist
 from quire.presets import COLLECTIONS
 from quire.queries import inputs
 from quire.reports import links
-from quire.reports.reproductions import judge_reproductions
-from quire.sources.csv_tables import CsvFormat, write_collection_tables, write_csv
+from quire.reports.reproductions import judge_reproductions, review_by_notes
+from quire.sources.csv_tables import write_collection_tables, write_csv
+from quire.sources.scratch import stage
 from quire.sources.tables import read_table
 
 
@@ -19,9 +21,9 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_editions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write, per collection, the titles linked to a parallel edition or a reproduction."""
     folder = f"{inputs.output_folder(spark, output)}/linked_editions"
-    report = links.edition_links(_records(spark, data_dir))
+    report = stage(links.edition_links(_records(spark, data_dir)))
     write_collection_tables(report, folder, [collection.key for collection in COLLECTIONS])
-    return CsvFormat(report.schema).read_folder(spark, folder)
+    return report
 
 
 def bound_with_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,8 +60,19 @@ def blocklist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_reproductions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each linked reproduction, whether it is a digitisation of our own copy."""
+def review_reproductions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find the online editions made from our own copies, and write a blocklist with their titles."""
+    sources = read_table(spark, data_dir, "reproduction_sources")
+    blocklist = inputs.blocklist(spark, data_dir)
+    reviewed = stage(review_by_notes(_records(spark, data_dir), sources, blocklist))
+    additions = reviewed.where("to_block").selectExpr("idn", "'online as ' || target_idn AS comment")
+    extended = f"{inputs.output_folder(spark, output)}/extended_blocklist.txt"
+    write_extended_blocklist(read_table(spark, data_dir, "blocklist_lines"), additions, extended)
+    return reviewed
+
+
+def reproduction_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each linked reproduction, all signs that it shows our own copy, also without a note."""
     sources = read_table(spark, data_dir, "reproduction_sources")
     blocklist = inputs.blocklist(spark, data_dir)
     return judge_reproductions(_records(spark, data_dir), sources, blocklist)

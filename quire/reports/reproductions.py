@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.dump_format import Mark
-from quire.functions.logic import all_of, any_of, is_true
+from quire.functions.logic import any_of, is_true
 from quire.functions.records import (
+    Tags,
+    drop_blank_subfields,
     field_values,
     first_value,
     keep_fields,
@@ -20,10 +22,9 @@ from quire.functions.records import (
     with_institutions,
 )
 from quire.functions.text import match_key, nfc, null_if_empty
-from quire.operators.columns import compute_once
-from quire.operators.joins import lookup, mark_matches, matched
+from quire.operators.joins import lookup, mark_matches, match, matched
 from quire.presets import HOLDING_MARKS, MUSEUM_LIBRARY, MUSEUM_LOCATION, PARENT_LIBRARY
-from quire.reports.links import IS_ONLINE, REPRODUCTION, TARGET
+from quire.reports.links import EDITION_TAGS, IS_ONLINE, REPRODUCTION, TARGET
 from quire.sources.scratch import stage
 
 # The share of words that two titles need in common to pass as the same work.
@@ -35,45 +36,61 @@ _LINK = ("idn", "reproduction_idn")
 _WORD = r"[\p{L}\p{N}]+"
 
 
-def _own_copy_marks(placed: Column) -> Column:
-    """The shelfmarks and accession numbers of our copies, from fields that know their institution.
+def _copies(records: DataFrame, links: Tags, marked_by: Mapping[str, str]) -> DataFrame:
+    """One row per copy of the records with such links: what tells its owner, and its ``marks``.
 
-    A copy belongs to the library that it names, or else to those that its institution names for
-    other copies. Where none is named, the copy is ours if it stands in one of our locations.
+    ``marked_by`` has the codes of the subfields that hold the marks, under their tags.
     """
-    named_library = subfield_exists("247C", "9").on_field
-    our_library = subfield_equals("247C", "9", *_OUR_LIBRARIES).on_field
-    our_location = subfield_startswith("209A", "f", MUSEUM_LOCATION).on_field
-
-    def is_ours(field: Column) -> Column:
-        def found(test: Callable[[Column], Column], *shared: str) -> Column:
-            beside = F.filter(placed, lambda f: all_of(f[k].eqNullSafe(field[k]) for k in shared))
-            return F.exists(beside, test)
-
-        copy = ("institution", "occurrence")
-        return (
-            F.when(found(named_library, *copy), found(our_library, *copy))
-            .when(found(named_library, "institution"), found(our_library, "institution"))
-            .otherwise(found(our_location, "institution"))
+    linking = records.where(subfield_exists(links, TARGET).on_record())
+    placed = keep_fields([*marked_by, "247C"], with_institutions(F.col("fields")))
+    field = F.col("field")
+    marks = [
+        F.when(field["tag"] == tag, field_values(field, code))
+        for tag, codes in marked_by.items()
+        for code in codes
+    ]
+    facts = {
+        "has_library_field": field["tag"] == "247C",
+        "names_library": subfield_exists("247C", "9").on_field(field),
+        "names_us": subfield_equals("247C", "9", *_OUR_LIBRARIES).on_field(field),
+        "stands_here": subfield_startswith("209A", "f", MUSEUM_LOCATION).on_field(field),
+    }
+    return (
+        linking.select("idn", drop_blank_subfields().alias("fields"))
+        .select("idn", F.explode(placed).alias("field"))
+        .withColumn("institution", nfc(field["institution"]))
+        .groupBy("idn", "institution", "field.occurrence")
+        .agg(
+            F.flatten(F.collect_list(F.flatten(F.array_compact(F.array(marks))))).alias("marks"),
+            *[F.bool_or(is_true(fact)).alias(name) for name, fact in facts.items()],
         )
+    )
 
-    own = F.filter(keep_fields(_MARK_TAGS, placed), is_ours)
-    return F.flatten(F.array_compact(F.transform(own, lambda field: field_values(field, "a"))))
+
+def _likely_own_copies(records: DataFrame) -> DataFrame:
+    """Our copies, with their shelfmarks and accession numbers as ``marks``.
+
+    A copy belongs to the library that it names, or else to those that its institution names for
+    other copies. Where none is named, the copy is ours if it stands in one of our locations.
+    """
+    here = "OVER (PARTITION BY idn, institution)"
+    ours = f"""CASE WHEN names_library THEN names_us
+        WHEN bool_or(names_library) {here} THEN bool_or(names_us) {here}
+        ELSE bool_or(stands_here) {here} END"""
+    copies = _copies(records, REPRODUCTION, dict.fromkeys(_MARK_TAGS, "a"))
+    return copies.withColumn("ours", F.expr(ours)).where("ours")
 
 
 def _profiles(records: DataFrame, marks: Sequence[Mark]) -> DataFrame:
     """What each record tells about the copy behind it, and the reproductions it links to."""
     in_museum = any_of(mark.as_field_test().on_record() for mark in marks)
-    reproduced = subfield_exists(REPRODUCTION, TARGET).on_record()
-    placed = keep_fields([*_MARK_TAGS, "247C"], with_institutions(F.col("fields")))
-    described = compute_once(records, placed=F.when(reproduced, placed)).select(
+    described = records.select(
         "idn",
         IS_ONLINE.on_record().alias("is_online"),
         in_museum.alias("in_museum"),
         first_value("021A", "a").alias("title"),
         values("247C", "9").alias("libraries"),
         values(_MARK_TAGS, "a").alias("copy_marks"),
-        _own_copy_marks(F.col("placed")).alias("own_marks"),
         F.array_distinct(values(REPRODUCTION, TARGET)).alias("reproductions"),
     )
     ours = F.col("in_museum") | F.array_contains("libraries", PARENT_LIBRARY)
@@ -111,7 +128,8 @@ def _evidence(records: DataFrame, sources: DataFrame, marks: Sequence[Mark]) ->
     compared = pairs.withColumn("title_similarity", _word_overlap("own_title", "title"))
     evidence = lookup(compared.drop("own_title", "title"), lenders, ["reproduction_idn"])
 
-    own, noted = _by_mark(links, "own_marks", *_LINK), F.array("signatur")
+    own_marks = _by_mark(_likely_own_copies(records), "marks", "idn")
+    own, noted = stage(match(links.select(*_LINK), own_marks, ["idn"])), F.array("signatur")
     mentions = {
         "names_our_copy": _by_mark(targets.where("is_online"), "copy_marks", "reproduction_idn"),
         "made_from_our_copy": _by_mark(notes.where("from_us"), noted, "reproduction_idn"),
@@ -156,3 +174,42 @@ def judge_reproductions(
     evidence = _evidence(records, sources, marks)
     judged = evidence.withColumns({"verdict": first[0], "reason": first[1]})
     return mark_matches(judged, blocklist, ["idn"], "already_blocked")
+
+
+def review_by_notes(records: DataFrame, sources: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """One row per title and linked edition or reproduction, decided by the source notes alone.
+
+    This is strict enough to act on without a review. A copy is ours unless its library field names
+    none of our libraries. A note matches if it names one of them and any shelfmark of such a copy,
+    former ones included; ``note_no`` is the lowest that does. The ``verdict`` is the first that
+    applies of ``no_record``, ``not_online``, ``own_copy`` (a note matches), ``no_note``,
+    ``other_library`` (all notes name one) and ``unclear``. ``to_block`` marks the rows of own copies
+    whose title is not ``blocked`` yet.
+    """
+    targets = F.explode(F.array_distinct(values(EDITION_TAGS, TARGET))).alias("target_idn")
+    links, link = stage(records.select("idn", targets)), ["idn", "target_idn"]
+    known = records.select(F.col("idn").alias("target_idn"), IS_ONLINE.on_record().alias("online"))
+    from_us = null_if_empty("bibliothek").isin(*_OUR_LIBRARIES)
+    notes = sources.withColumnRenamed("idn", "target_idn").withColumn("from_us", from_us)
+    lenders = notes.groupBy("target_idn").agg(F.expr("bool_and(from_us IS FALSE) AS elsewhere"))
+
+    copies = _copies(records, EDITION_TAGS, {"209A": "ag"})
+    own = _by_mark(copies.where("names_us OR NOT has_library_field"), "marks", "idn").distinct()
+    noted = _by_mark(notes.where("from_us"), F.array("signatur"), "target_idn", "note_no")
+    lowest = F.min("note_no").alias("note_no")
+    by_mark = noted.groupBy("target_idn", "mark").agg(lowest)
+    matches = match(match(links, own, ["idn"]), by_mark, ["target_idn", "mark"])
+
+    facts = lookup(links, matches.groupBy(*link).agg(lowest), link)
+    facts = lookup(lookup(facts, known, ["target_idn"]), lenders, ["target_idn"])
+    verdict = (
+        F.when(F.isnull("online"), "no_record")
+        .when(~F.col("online"), "not_online")
+        .when(F.isnotnull("note_no"), "own_copy")
+        .when(F.isnull("elsewhere"), "no_note")
+        .when(F.col("elsewhere"), "other_library")
+        .otherwise("unclear")
+    )
+    judged = mark_matches(facts, blocklist, ["idn"], "blocked").withColumn("verdict", verdict)
+    to_block = "verdict = 'own_copy' AND NOT blocked AS to_block"
+    return judged.selectExpr(*link, "verdict", "note_no", "blocked", to_block)

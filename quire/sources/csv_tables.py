@@ -1,49 +1,49 @@
 """CSV tables that keep text intact: outer spaces, quotes, backslashes, line breaks, leading zeros.
 
-A table is a folder of part files, each with the header. Taken by name, the files of a sorted
-DataFrame continue one another. Empty cells are null.
+A table is a single file, or a folder of part files that each have the header. Taken by name, the
+parts of a sorted DataFrame continue one another. Empty cells are null.
 """
 
 from __future__ import annotations
 
-import csv
-import io
+import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.operators.columns import quoted, union_by_name, unused_name
+from quire.operators.columns import quoted, unused_name
+from quire.operators.joins import lookup
+from quire.sources.csv_records import csv_line, literal_pattern, read_records
 from quire.sources.files import WITHOUT_CHECKSUM_FILES, Location
-from quire.sources.numbering import PLACE, numbered, place_in_file
+from quire.sources.named_files import NamedFile, csv_header, write_named_files
 from quire.sources.outputs import replacing
+from quire.sources.scratch import stage
 
-_DIALECT = {
+_WRITING = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "emptyValue": "",
+    # With a checksum beside it, a file could not be read again once someone has edited it.
+    **WITHOUT_CHECKSUM_FILES,
 }
-# With a checksum beside it, a file could not be read again once someone has edited it.
-_WRITING = {**_DIALECT, **WITHOUT_CHECKSUM_FILES, "emptyValue": ""}
-_CSV_FILE = re.compile(r"([^._].*)\.csv(?:\.gz)?")
-_FIRST_READ_BYTES = 1 << 12
-_HEADER = re.compile(rb'((?:[^"\r\n]++|"[^"]*+")*+)(\r\n|\r|\n|\Z)')
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-
-# How Spark names the folder of a partition value.
+
+# How Spark names the folder of a partition value. Single files are named in the same way.
 _FOLDER_PREFIX = "collection="
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_HIDING_START = re.compile(r"\A[._]")
+_TABLES = f"{{{_FOLDER_PREFIX}*,[!._]*.csv,[!._]*.csv.gz,[!._]*.csv.bz2}}"
 
-# The columns of a table in their order, each with its header.
+# The columns of a table in their order, each with its header. Headers may repeat or be blank.
 Layout = Mapping[str, str]
 
 
@@ -57,9 +57,37 @@ def layout_without(df: DataFrame, *left_out: str) -> Layout:
     return {name: name for name in df.columns if name not in ("collection", *left_out)}
 
 
+def _escaped(characters: re.Pattern, text: str) -> str:
+    return characters.sub(lambda found: f"%{ord(found[0]):02X}", text)
+
+
 def _folder_name(collection: str) -> str:
-    escaped = _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", collection)
-    return _FOLDER_PREFIX + (escaped or _EMPTY_VALUE)
+    return _FOLDER_PREFIX + (_escaped(_ESCAPED_IN_FOLDERS, collection) or _EMPTY_VALUE)
+
+
+def file_name(collection: str) -> str:
+    """The name of a collection's single file, such as ``iv.csv``."""
+    return f"{_escaped(_HIDING_START, _folder_name(collection).removeprefix(_FOLDER_PREFIX))}.csv"
+
+
+def write_collection_files(
+    df: DataFrame,
+    folder: str,
+    layouts: Mapping[str, Layout],
+    paths: Callable[[str], Sequence[str]] = lambda name: [name],
+    order: Sequence[Column | str] = ("position",),
+) -> None:
+    """Write one single file for each collection of ``layouts``, from rows sorted by ``order``.
+
+    ``paths`` turns the ``file_name`` into the places of its copies. See ``write_named_files``.
+    """
+    collection, users, line = F.nvl("collection", F.lit("")), defaultdict(list), F.lit("")
+    for key, layout in layouts.items():
+        users[tuple(layout)].append(key)
+    for columns, keys in users.items():
+        line = F.when(collection.isin(keys), csv_line(columns)).otherwise(line)
+    files = {k: NamedFile(paths(file_name(k)), csv_header(v.values())) for k, v in layouts.items()}
+    write_named_files(df, folder, files, collection, line, order)
 
 
 def write_collection_tables(
@@ -69,7 +97,7 @@ def write_collection_tables(
     layout: Layout | None = None,
     own_layouts: Mapping[str, Layout] | None = None,
 ) -> None:
-    """Write one table per collection, replacing the folder's earlier tables.
+    """Write one folder of parts per collection, replacing the folder's earlier tables.
 
     The named ``collections`` get a table even if they have no rows. Rows with a ``position`` are
     written in that order. Tables have the ``layout``, by default all columns, unless
@@ -100,46 +128,90 @@ def write_collection_tables(
             write_csv(header_only, (root / _folder_name(collection)).path)
 
 
+def collection_of(file: Column) -> Column:
+    """The collection that a file or its folder is named for."""
+    name = F.regexp_replace(file, rf"(?s)\A{_FOLDER_PREFIX}|/.*|\.csv(\.gz|\.bz2)?\z", "")
+    text = F.nvl(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    return F.when(text == _EMPTY_VALUE, "").otherwise(text)
+
+
 @dataclass(frozen=True)
-class _Header:
-    """The headers of a file, which may hold line breaks, and the line end that follows them."""
+class CsvFiles:
+    """Opened files: their ``records`` as ``read_records`` gives them, and one row on each.
+
+    ``files`` has the ``file``, its ``collection``, its ``header`` and its ``row_count``. All of that
+    is found by Spark's tasks; the driver opens no file.
+    """
 
-    texts: tuple[str, ...]
-    line_end: str
+    records: DataFrame
+    files: DataFrame
 
     @staticmethod
-    def of(file: Location) -> _Header:
-        """Read a file as far as its header goes."""
-        size = _FIRST_READ_BYTES
-        while True:
-            start = file.head(size)
-            found = _HEADER.match(start)
-            if found and found.end() < size:
-                line = io.StringIO(found[1].decode("utf-8-sig", errors="replace"), newline="")
-                return _Header(tuple(next(csv.reader(line), [""])), found[2].decode() or "\n")
-            if len(start) < size:
-                raise ValueError(f"{file.path} does not start with a CSV header")
-            size *= 4
-
-    def layout(self, names: Mapping[str, str]) -> Layout:
-        """Name the columns. One that Spark could not tell from an earlier one goes by its place."""
-        layout = {}
-        for index, text in enumerate(self.texts):
-            name, taken = names.get(text.lower(), text), ["", "collection", *layout]
-            if unused_name(name, taken) != name:
-                name = text = unused_name(f"_c{index}", taken)
-            layout[name] = text
-        return layout
+    def matching(
+        root: Location,
+        patterns: Sequence[str],
+        collection: Callable[[Column], Column] = collection_of,
+        widen: bool = False,
+    ) -> CsvFiles:
+        """The files that glob patterns find in a folder, each in the ``collection`` of its path.
+
+        With ``widen``, cells that are filled beyond the end of the header get blank headers.
+        """
+        if patterns:
+            records = read_records(root, patterns)
+        else:
+            records = root.spark.sql("SELECT '' file, 0L place, array('') cells LIMIT 0")
+        last_filled = "array_max(transform(cells, (cell, i) -> if(cell = '', 0, i + 1)))"
+        found = records.groupBy("file").agg(
+            F.expr("max(if(place = 0, cells, NULL)) AS header"),
+            F.expr(f"max({last_filled if widen else 0}) AS width"),
+            F.max("place").alias("row_count"),
+        )
+        header = F.expr("concat(header, array_repeat('', width - size(header))) AS header")
+        named = collection(F.col("file")).cast("string").alias("collection")
+        return CsvFiles(records, stage(found.select("file", named, header, "row_count")))
+
+    @staticmethod
+    def in_folder(spark: SparkSession, folder: str, widen: bool = False) -> CsvFiles:
+        """All files ``<name>.csv`` and folders ``collection=<name>`` in a folder."""
+        root = Location(spark, folder)
+        if not root.exists():
+            raise FileNotFoundError(folder)
+        return CsvFiles.matching(root, [_TABLES] if root.count(_TABLES) else [], widen=widen)
+
+    @staticmethod
+    def named(spark: SparkSession, folder: str, names: Mapping[str, str | None]) -> CsvFiles:
+        """Some files or folders in a folder, each with its collection. All of them must exist."""
+        root = Location(spark, folder)
+        for name in names:
+            if not (root / name).exists():
+                raise FileNotFoundError((root / name).path)
+        collections = F.from_json(F.lit(json.dumps(names)), "map<string, string>")
+
+        def collection(file: Column) -> Column:
+            return F.try_element_at(collections, F.substring_index(file, "/", 1))
+
+        return CsvFiles.matching(root, [*map(literal_pattern, names)], collection)
+
+    def headers(self, *by: str) -> list[tuple]:
+        """The distinct headers, if need be per collection, in the order of their first files."""
+        firsts = self.files.groupBy(*by, "header").agg(F.min("file")).collect()
+        return [row[:-1] for row in sorted(firsts, key=lambda row: row[-1])]
+
+
+def typed_name(column: str) -> str:
+    """The name under which ``CsvFormat.rows`` keeps the cells of a column as they were typed."""
+    return f"_typed_{column}"
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How CSV files are read into a declared schema: each by its own header, never by place.
+    """How CSV files are read into a declared schema: each by its own header.
 
     ``headers`` gives the header of each column that is not stored under its own name. A column
     that a file lacks is null, and so is a cell that does not fit its type. With ``keep_others``,
     undeclared columns follow as text. If a file lacks the column ``row_number``, rows are counted
-    through the files in the order of their names.
+    through the files in the order of their names. ``collection`` comes from the name of the file.
     """
 
     schema: T.StructType
@@ -149,91 +221,61 @@ class CsvFormat:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """One file, or one folder of files."""
-        return self._read(spark, [(None, Location(spark, path))])
-
-    def read_named(self, spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-        """The file or folder of each collection, as one table."""
-        return self._read(spark, [(name, Location(spark, path)) for name, path in paths.items()])
+        folder, _, name = Location(spark, path).absolute().rpartition("/")
+        return self.rows(CsvFiles.named(spark, f"{folder}/", {name: None}))
 
     def read_folder(self, spark: SparkSession, folder: str) -> DataFrame:
-        """All folders ``collection=<name>`` and files ``<name>.csv`` in a folder, as one table."""
-        return self._read(spark, _tables_in(Location(spark, folder)), folder)
+        """The tables of all collections in a folder, as one table."""
+        return self.rows(CsvFiles.in_folder(spark, folder, widen=self.keep_others))
 
-    def layouts(self, spark: SparkSession, folder: str) -> dict[str, Layout]:
-        """The columns and headers that each collection has in ``read_folder``."""
+    def layout(self, header: Sequence[str]) -> Layout:
+        """Name the columns of a header. One that has no name of its own goes by its place."""
+        names = {name.lower(): name for name in self.schema.names if name != "collection"}
+        names |= {text.lower(): name for name, text in (self.headers or {}).items()}
+        layout = {}
+        for place, text in enumerate(header):
+            name = names.get(text.lower(), text)
+            taken = [*layout, ""] if text == "collection" else [*layout, "", "collection"]
+            is_free = unused_name(name, taken) == name and not name.startswith("_")
+            layout[name if is_free else f"_c{place}"] = text
+        return layout
+
+    def layouts(self, opened: CsvFiles) -> dict[str, Layout]:
+        """The columns and headers that each collection has in ``rows``."""
         layouts = defaultdict(dict)
-        for collection, table in _tables_in(Location(spark, folder)):
-            for header in _paths_by_header(table):
-                layouts[collection] |= self._layout(header)
+        for collection, header in opened.headers("collection"):
+            layouts[collection] |= self.layout(header)
         return dict(layouts)
 
-    def _layout(self, header: _Header) -> Layout:
-        names = {name.lower(): name for name in self.schema.names}
-        return header.layout(names | {text.lower(): n for n, text in (self.headers or {}).items()})
-
-    def _reader(self, spark: SparkSession, header: _Header, *more: str) -> DataFrameReader:
-        fields = [T.StructField(name, T.StringType()) for name in (*self._layout(header), *more)]
-        reader = spark.read.schema(T.StructType(fields))
-        return reader.options(**_DIALECT, multiLine=True, lineSep=header.line_end)
+    def rows(self, opened: CsvFiles, *more: Column, as_typed: Sequence[str] = ()) -> DataFrame:
+        """The rows of all files in one plan, however many different headers they have.
 
-    def _cells(self, scan: DataFrame) -> list[str]:
-        given = scan.columns
+        ``more`` columns may be derived from a row's ``file`` and ``place``. The cells of the
+        columns ``as_typed`` also come unchanged, under their ``typed_name``.
+        """
+        headers = [header for (header,) in opened.headers()]
         types = {field.name: field.dataType.simpleString() for field in self.schema}
-        if self.keep_others:
-            types |= {name: "string" for name in given if name not in types}
-        return [
-            f"try_cast({quoted(name) if name in given else 'NULL'} AS {kind}) AS {quoted(name)}"
-            for name, kind in types.items()
-        ]
-
-    def _read(
-        self, spark: SparkSession, tables: list[tuple[str | None, Location]], root: str = ""
-    ) -> DataFrame:
-        # The collection folders under one root share a scan as far as they share a header.
-        scans, partitions = [], defaultdict(list)
-        for collection, table in tables:
-            for header, paths in _paths_by_header(table).items():
-                if root and table.path.rpartition("/")[2].startswith(_FOLDER_PREFIX):
-                    partitions[header] += paths
-                else:
-                    named = {"collection": F.lit(collection)} if collection else {}
-                    scans.append(self._reader(spark, header).csv(paths).withColumns(named))
-        for header, paths in partitions.items():
-            scan = self._reader(spark, header, "collection").option("basePath", root).csv(paths)
-            scans.append(scan.fillna("", "collection"))
-
-        if not scans:
-            return spark.createDataFrame([], self.schema)
-        if self.row_number is None or all(self.row_number in scan.columns for scan in scans):
-            return union_by_name(scan.selectExpr(*self._cells(scan)) for scan in scans)
-        placed = [scan.select(*map(F.expr, self._cells(scan)), place_in_file()) for scan in scans]
-        rows = numbered(union_by_name(placed), PLACE)
-        return rows.withColumn(self.row_number, F.coalesce(self.row_number, PLACE)).drop(PLACE)
-
-
-def _tables_in(root: Location) -> list[tuple[str, Location]]:
-    if not root.exists():
-        raise FileNotFoundError(root.path)
-    tables = []
-    for name in sorted(root.names()):
-        if name.startswith(_FOLDER_PREFIX):
-            value = name.removeprefix(_FOLDER_PREFIX)
-            tables.append(("" if value == _EMPTY_VALUE else unquote(value), root / name))
-        elif file_name := _CSV_FILE.fullmatch(name):
-            tables.append((file_name[1], root / name))
-    return tables
-
-
-def _paths_by_header(table: Location) -> dict[_Header, list[str]]:
-    """What to hand to Spark for each header in a table: its files, or the table if that is all."""
-    if not table.exists():
-        raise FileNotFoundError(table.path)
-    files = defaultdict(list)
-    for file in sorted(table.data_files(), key=lambda found: found.path):
-        files[_Header.of(file)].append(file)
-    if len(files) == 1:
-        files = dict.fromkeys(files, [table])
-    return {
-        header: [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in own]
-        for header, own in files.items()
-    }
+        found = []
+        for layout in map(self.layout, headers):
+            found.append({name.lower(): place for place, name in enumerate(layout)})
+            if self.keep_others:
+                types |= {name: "string" for name in layout if unused_name(name, types) == name}
+
+        places = [[own.get(name.lower()) for name in types] for own in found]
+        known = F.from_json(F.lit(json.dumps(headers)), "array<array<string>>")
+        own_places = F.element_at(
+            F.from_json(F.lit(json.dumps(places)), "array<array<int>>"),
+            F.array_position(known, F.col("header")).cast("int"),
+        )
+        files = opened.files.withColumn("places", own_places)
+        texts = {name: f"nullif(get(cells, places[{i}]), '')" for i, name in enumerate(types)}
+        values = {name: f"try_cast({texts[name]} AS {kind})" for name, kind in types.items()}
+        if "collection" in values:
+            values["collection"] = "collection"
+        if self.row_number and not all(self.row_number in own for own in found):
+            earlier = F.sum("row_count").over(Window.orderBy("file")) - F.col("row_count")
+            files = files.withColumn("earlier", earlier)
+            values[self.row_number] = f"nvl({values[self.row_number]}, earlier + place)"
+        values |= {typed_name(name): texts[name] for name in as_typed}
+        rows = lookup(opened.records.where("place > 0"), files, ["file"])
+        return rows.select(*more, *[F.expr(f"{sql} AS {quoted(n)}") for n, sql in values.items()])

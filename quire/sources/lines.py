@@ -1,6 +1,6 @@
 """Inputs made of numbered lines: the dump, the copy text and the blocklist.
 
-Each is accepted as a Parquet table of lines or as text files, compressed or not.
+Each is accepted as a Parquet table of lines or as text files: plain, gzip or bzip2.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from quire.functions import plain_format
 from quire.functions.records import ID_CODE, ID_TAG, first_value
 from quire.operators.columns import union_by_name
 from quire.operators.joins import lookup
-from quire.operators.ordering import carry_forward
 from quire.operators.partitions import spread
 from quire.sources.files import Location
-from quire.sources.numbering import numbered, place_in_file
-from quire.sources.outputs import replacing
+from quire.sources.numbering import numbered, numbered_in_context
+from quire.sources.outputs import protect_source, replacing
 from quire.sources.scratch import stage
+from quire.sources.splits import place_in_file
 
 
 def read_dump(spark: SparkSession, path: str, needed: Column | None = None) -> DataFrame:
@@ -39,45 +39,83 @@ def read_blocklist_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_copy_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The copy text. As text files, it lies in one folder ``collection=<name>`` per collection."""
+    """The copy text. As text files, it lies in one folder ``collection=<name>`` per collection.
+
+    Lines from text files come with their context, as those of ``read_copy_files`` do.
+    """
     source = Location(spark, path)
-    file = source.data_file() if source.exists() else None
-    if file and not source.holds_parquet() and "/collection=" not in file.path:
+    if (stored := _as_table(source, schemas.COPY_LINES)) is not None:
+        return stored
+    if source.exists() and "/collection=" not in (file := source.data_file()).path:
         raise ValueError(f"{file.path} lies in no collection's folder; use read_copy_files")
-    return _read_lines(spark, path, schemas.COPY_LINES)
+    return _copy_text(_text(spark, path, schemas.COPY_LINES["collection"]))
 
 
 def read_copy_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The copy text, from the file that is named for each collection."""
-    files = [
-        _text(spark, path).select("line", F.lit(collection).alias("collection"), place_in_file())
-        for collection, path in paths.items()
-    ]
-    return numbered(union_by_name(files), "line_no").select(*schemas.COPY_LINES.names)
+    """The copy text, from the file that is named for each collection.
+
+    Each line also has the ``record_line``, ``idn`` and ``einrichtung`` that it stands under. They
+    are found where the lines are read, so that no job has to sort them.
+    """
+    files = [_text(spark, path).withColumn("collection", F.lit(key)) for key, path in paths.items()]
+    return _copy_text(union_by_name(files))
+
+
+def _copy_text(placed: DataFrame) -> DataFrame:
+    anchors = {"record_line": plain_format.is_field_line(F.col("line"), ID_TAG)}
+    values = plain_format.opened_by(F.col("line"))
+    lines = numbered_in_context(placed, "line_no", anchors, values, by=["collection"])
+    return lines.select(*schemas.COPY_LINES.names, *anchors, *values)
 
 
 def _text(spark: SparkSession, path: str, *from_folders: T.StructField) -> DataFrame:
     schema = T.StructType([T.StructField("line", T.StringType()), *from_folders])
-    return spark.read.schema(schema).text(path, lineSep="\n")
+    return spark.read.schema(schema).text(path, lineSep="\n").select("*", *place_in_file())
+
+
+def _as_table(source: Location, schema: T.StructType) -> DataFrame | None:
+    """The lines of a Parquet table or of an empty folder; none for text files."""
+    if source.holds_parquet():
+        return source.spark.read.schema(schema).parquet(source.path)
+    if source.exists() and source.data_file() is None:
+        return source.spark.createDataFrame([], schema)
+    return None
 
 
 def _read_lines(
     spark: SparkSession, path: str, schema: T.StructType, needed: Column | None = None
 ) -> DataFrame:
-    source = Location(spark, path)
-    if source.holds_parquet():
-        return spark.read.schema(schema).parquet(path)
-    if source.exists() and source.data_file() is None:
-        return spark.createDataFrame([], schema)
-    text = _text(spark, path, *[field for field in schema if field.name not in ("line_no", "line")])
-    typed = text.withColumn("line", F.col("line").cast(schema["line"].dataType))
-    return numbered(typed.select("*", place_in_file()), "line_no", needed).select(*schema.names)
+    if (stored := _as_table(Location(spark, path), schema)) is not None:
+        return stored
+    typed = _text(spark, path).withColumn("line", F.col("line").cast(schema["line"].dataType))
+    return numbered(typed, "line_no", needed).select(*schema.names)
+
 
+def write_dump(lines: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write the ``line`` column as compressed files, byte for byte, replacing earlier ones.
 
-def write_dump(lines: DataFrame, path: str) -> None:
-    """Write the ``line`` column as gzip files, byte for byte, replacing earlier ones."""
+    A ``gzip`` file can be read by one task only. A ``bzip2`` file is smaller and slower to write,
+    and is read by as many tasks as its size calls for, also after the files were joined by ``cat``.
+    """
     text = lines.select(F.col("line").cast("string"))
-    replacing(text, path).text(path, compression="gzip", lineSep="\n")
+    replacing(text, path).text(path, compression=compression, lineSep="\n")
+
+
+def holds_line_feed() -> Column:
+    """Whether a ``line`` has a byte that only a table, and no text file, can keep inside it."""
+    return F.col("line").cast("string").contains("\n")
+
+
+def repack(dump_lines: DataFrame, path: str) -> DataFrame:
+    """Write a dump in its order as bzip2 files, and return its lines as they are read from there.
+
+    A line of a table that ``holds_line_feed`` would come back as two, and is an error.
+    """
+    protect_source(dump_lines, path)
+    complaint = F.raise_error(F.format_string("line %d holds a line feed", "line_no"))
+    line = F.when(holds_line_feed(), complaint).otherwise(F.col("line"))
+    write_dump(dump_lines.withColumn("line", line).orderBy("line_no"), path, "bzip2")
+    return _read_lines(dump_lines.sparkSession, path, schemas.DUMP_LINES)
 
 
 def write_plain_records(records: DataFrame, folder: str) -> None:
@@ -94,12 +132,8 @@ def read_plain_records(spark: SparkSession, path: str) -> DataFrame:
     the next id field belong to the record of that id. Records without an id are left out.
     """
     line, line_no = F.col("line"), F.col("line_no")
-    marks = {
-        "opened": F.when(plain_format.is_field_line(line, ID_TAG), line_no),
-        "paragraph": F.when(~line.rlike(r"\S"), line_no),
-    }
-    lines = numbered(_text(spark, path).select("line", place_in_file()), "line_no")
-    placed = carry_forward(lines.withColumns(marks), list(marks), "line_no")
+    marks = {"opened": plain_format.is_field_line(line, ID_TAG), "paragraph": ~line.rlike(r"\S")}
+    placed = numbered_in_context(_text(spark, path), "line_no", marks)
     runs = stage(
         placed.where(plain_format.is_field_line(line))
         .groupBy(*[F.nvl(mark, F.lit(0)).alias(mark) for mark in marks])

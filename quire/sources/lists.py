@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import types as T
 
 from quire import schemas
 from quire.operators.columns import quoted, unused_name
-from quire.sources.csv_tables import CsvFormat, Layout, write_collection_tables
+from quire.sources.csv_tables import CsvFiles, CsvFormat, Layout, typed_name, write_collection_files
 from quire.sources.files import Location
-from quire.sources.outputs import replacing
+from quire.sources.outputs import switch_partitions
 
 # The headers under which the sheets show these columns; the others go by their own names.
 SHEET_HEADERS = {
@@ -45,45 +46,87 @@ _MERGED_COLUMNS = (
     *("restaurierung", "position"),
 )
 
+# What a merge leaves alone, but the jobs do not read as plain text.
+_INTERPRETED = ("row_no", "collection")
+
 # Folders are named by a copy of the collection, so that the files keep every column in its place.
 _FOLDER_COLUMN = "list_of"
 
 
+def _unchanged_cells(project_list: DataFrame) -> DataFrame:
+    """Fill the cells that ``load_sheets`` has kept as typed where nothing was, as on new rows."""
+    kept = {typed_name(n): n for n in _INTERPRETED if typed_name(n) in project_list.columns}
+    return project_list.withColumns({k: F.nvl(k, F.col(n).cast("string")) for k, n in kept.items()})
+
+
 def write_sheets(
     project_list: DataFrame,
     folder: str,
     collections: Iterable[str] = (),
     layouts: Mapping[str, Layout] | None = None,
+    paths: Callable[[str], Sequence[str]] = lambda name: [name],
 ) -> None:
-    """Write one CSV sheet per collection, also for the named ``collections`` that have no rows.
+    """Write one CSV file per collection, also for the named ``collections`` that have no rows.
 
+    Merged lists are written as they are sorted, by ``position``, and others by ``row_no``.
     ``layouts`` are those of the sheets that the lists came from, whose headers and order are kept.
+    ``paths`` turns the name of a file into the places of its copies.
     """
-    usual = {n: SHEET_HEADERS.get(n, n) for n in project_list.columns if n != "collection"}
-    own = {
-        collection: {**layout, **{n: usual[n] for n in _MERGED_COLUMNS if n not in layout}}
-        for collection, layout in (layouts or {}).items()
-    }
-    write_collection_tables(project_list, folder, {*collections, *own}, usual, own)
+    columns = without_typed_cells(project_list).drop("collection").columns
+    usual = {name: SHEET_HEADERS.get(name, name) for name in columns}
+    present = [name or "" for (name,) in project_list.select("collection").distinct().collect()]
+    chosen = dict.fromkeys([*collections, *present], usual)
+    for collection, layout in (layouts or {}).items():
+        own = {typed_name(n) if n in _INTERPRETED else n: text for n, text in layout.items()}
+        chosen[collection] = own | {n: usual[n] for n in _MERGED_COLUMNS if n in usual.keys() - own}
 
+    rows, order = _unchanged_cells(project_list), "position"
+    if ("position", "bigint") not in rows.dtypes:
+        rows, order = rows.repartitionByRange("collection", "row_no"), "row_no"
+    write_collection_files(rows, folder, chosen, paths, [order])
 
-def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of CSV sheets. Columns that people added come along as text."""
-    sheets = SHEETS.read_folder(spark, folder)
+
+def _with_position(sheets: DataFrame) -> DataFrame:
     if "position" in sheets.columns:
         return sheets.withColumn("position", F.col("position").try_cast("long"))
     return sheets
 
 
+def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of CSV sheets. Columns that people added come along as text."""
+    return _with_position(SHEETS.read_folder(spark, folder))
+
+
+def load_sheets(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, Layout]]:
+    """Read sheets that are to be written again: their rows, and the layouts for ``write_sheets``.
+
+    A column is known by its place, and its header is only data, so headers may repeat, be blank or
+    clash with the job's own names. A ``row_no`` such as ``12a`` or ``007`` is kept as it was typed,
+    beside the number that the jobs use.
+    """
+    opened = CsvFiles.in_folder(spark, folder, widen=True)
+    return _with_position(SHEETS.rows(opened, as_typed=_INTERPRETED)), SHEETS.layouts(opened)
+
+
+def without_typed_cells(project_list: DataFrame) -> DataFrame:
+    """The lists without the columns that ``load_sheets`` adds for ``write_sheets`` alone."""
+    return project_list.drop(*map(typed_name, _INTERPRETED))
+
+
+def stored_collections(spark: SparkSession, folder: str) -> list[str]:
+    """The named collections that ``write_lists`` has ever written into a folder."""
+    names = Location(spark, folder).matching(f"{_FOLDER_COLUMN}*=[!_]*")
+    return [unquote(name.partition("=")[2]) for name in names]
+
+
 def write_lists(project_list: DataFrame, folder: str) -> None:
-    """Write one Parquet table per collection, in the order of ``position``."""
+    """Write one Parquet table per collection, in the order of ``position``.
+
+    Earlier lists in the folder stay as they are until all the new ones are written.
+    """
     by_folder = unused_name(_FOLDER_COLUMN, project_list.columns)
-    rows = project_list.withColumn(by_folder, F.col("collection"))
-    ordered = rows.sortWithinPartitions(by_folder, "position")
-    replacing(ordered, folder).partitionBy(by_folder).parquet(folder)
-    # A partitioned write of no rows leaves no file, and the columns would be lost.
-    if Location(project_list.sparkSession, folder).data_file() is None:
-        project_list.limit(0).write.mode("append").parquet(folder)
+    rows = without_typed_cells(project_list).withColumn(by_folder, F.col("collection"))
+    switch_partitions(rows.sortWithinPartitions(by_folder, "position"), folder, by_folder)
 
 
 def read_lists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

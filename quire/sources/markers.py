@@ -11,9 +11,14 @@ from quire.operators.columns import union_by_name
 from quire.sources.files import Location
 
 
+def state_digest(state: object) -> str:
+    """A digest of a step's state, whose ``repr`` says all that the step depends on."""
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:32]
+
+
 def done_marker(folder: Location, state: object) -> Location:
-    """The marker in a step's output for a state, whose ``repr`` says all that it depends on."""
-    return folder / f"_done-{hashlib.sha256(repr(state).encode()).hexdigest()[:32]}"
+    """The marker for a state, in an output folder that the step replaces as a whole."""
+    return folder / f"_done-{state_digest(state)}"
 
 
 def rows_digest(*columns: str) -> Column:

@@ -1,43 +1,73 @@
-"""Numbering the rows of files without sorting them."""
+"""Numbering the lines of files and giving them their context, without sorting or moving them."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.columns import quoted
 from quire.operators.joins import lookup
 from quire.sources.scratch import stage
+from quire.sources.splits import SPLIT, scanned, stage_splits
 
-PLACE = "_place"
-_BLOCK = ["file", "offset"]
+_PLACE = (*SPLIT, "_id")
 
 
-def place_in_file() -> Column:
-    """The column ``PLACE``, to be selected straight from the scan of some files."""
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("id"),
-    ).alias(PLACE)
+def _borders(rows: DataFrame, *at_end: str) -> DataFrame:
+    """Per split, the ``_shift`` from ids to numbers, and some columns of its last row."""
+    last = F.max_by(F.struct("_id", *at_end), "_id") if at_end else F.struct(F.max("_id").alias("_id"))
+    ends = rows.groupBy(*SPLIT).agg(last.alias("last"), F.count("*").alias("size"))
+    up_to_end = F.sum("size").over(Window.orderBy(*SPLIT))
+    return ends.select(*SPLIT, "last.*", (up_to_end - F.col("last._id")).alias("_shift")).drop("_id")
 
 
 def numbered(placed: DataFrame, name: str, keep: Column | None = None) -> DataFrame:
-    """Replace ``PLACE`` by a number that counts from 1 through the files, taken by their names.
+    """Replace ``place_in_file`` by a number that counts from 1 through the files, taken by name.
 
-    The rows are staged as they are read. That fixes their order within each block of a file, and it
-    turns a gzip file, which only one task can read, into a table that all tasks can. Only the
-    blocks are then sorted, one row per input split. Rows that fail ``keep`` are counted, but only
-    their place is staged.
+    The rows are staged as they are read, which also turns a gzip file, that only one task can read,
+    into a table that all tasks can. Rows that fail ``keep`` are counted, but only their place is
+    staged.
     """
-    row = F.struct(*[quoted(column) for column in placed.columns if column != PLACE])
+    row = F.struct(*[quoted(column) for column in placed.columns if column not in _PLACE])
     content = row if keep is None else F.when(keep, row)
-    rows = stage(
-        placed.select(f"{PLACE}.*", content.alias("row")),
-        options={"parquet.enable.dictionary#file": True},
-    )
-    blocks = rows.groupBy(*_BLOCK).agg(F.max("id").alias("last"), F.count("*").alias("size"))
-    up_to_end = F.sum("size").over(Window.orderBy(*_BLOCK))
-    shifts = blocks.select(*_BLOCK, (up_to_end - F.col("last")).alias("shift"))
-    shifted = lookup(rows.where(F.isnotnull("row")), stage(shifts), _BLOCK)
-    return shifted.select("row.*", F.expr("id + shift").alias(name))
+    rows = stage_splits(placed.select(*_PLACE, content.alias("row")))
+    shifted = lookup(rows.where(F.isnotnull("row")), stage(_borders(rows)), SPLIT)
+    return shifted.select("row.*", F.expr("_id + _shift").alias(name))
+
+
+def _fill_forward(
+    names: Sequence[str], rows: pa.RecordBatch, before: Mapping[str, pa.Scalar]
+) -> dict[str, pa.Array]:
+    filled = {name: pc.fill_null_forward(rows[name]) for name in names}
+    return {name: pc.coalesce(filled[name], before[name]) for name in names} if before else filled
+
+
+def numbered_in_context(
+    placed: DataFrame,
+    name: str,
+    anchors: Mapping[str, Column],
+    values: Mapping[str, Column] | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``numbered``, and add to each row what it stands under, in however early a file.
+
+    Each of the ``anchors`` becomes the number of the latest row that met its condition, and each of
+    the ``values`` its latest value that was not null. Nothing is carried between files that differ
+    in the columns ``by``, which must be the same throughout a file.
+    """
+    marks = {**{n: F.when(meets, F.col("_id")) for n, meets in anchors.items()}, **(values or {})}
+    rows = stage_splits(scanned(placed.withColumns(marks), partial(_fill_forward, list(marks))))
+    as_numbers = {anchor: F.col(anchor) + F.col("_shift") for anchor in anchors}
+
+    earlier = Window.partitionBy(*by).orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*[F.last(mark, ignorenulls=True).over(earlier).alias(mark) for mark in marks])
+    borders = _borders(rows, *by, *marks).withColumns(as_numbers)
+    joined = lookup(rows, stage(borders.select(*SPLIT, "_shift", carried.alias("_carried"))), SPLIT)
+    context = {mark: F.coalesce(as_numbers.get(mark, mark), f"_carried.{mark}") for mark in marks}
+    in_context = joined.withColumns({**context, name: F.expr("_id + _shift")})
+    return in_context.drop(*_PLACE, "_shift", "_carried")

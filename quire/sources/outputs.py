@@ -53,6 +53,22 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
         df.limit(0).write.mode("append").parquet(path)
 
 
+def switch_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace a partitioned Parquet table, but touch nothing of it before all rows are written.
+
+    A write that fails leaves the earlier table. A partition that has no rows any more is emptied.
+    """
+    folder = Location(df.sparkSession, path)
+    before = {name: (folder / name).matching("part-*") for name in folder.matching(f"{column}=*")}
+    if not before:
+        write_table(df, path, column)
+        return
+    replacing(df, path).option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=column)
+    for name, files in before.items():
+        if (folder / name).matching("part-*") == files:
+            write_table(df.drop(column).limit(0), (folder / name).path)
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as stored."""
     write_table(df, path)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -24,22 +25,41 @@ def version_stamp(run_time: datetime) -> str:
 
 
 def dated_folder(root: str, run_date: date) -> str:
-    """Where ``publish`` keeps the copy of a run date."""
+    """The folder with the copies of a run date."""
     return f"{root}/{run_stamp(run_date)}"
 
 
-def publish(
-    df: DataFrame, run_date: date, writers: Mapping[str, Callable[[DataFrame, str], None]]
-) -> None:
-    """Under each root, have its writer replace the folders of the run date and of ``latest``.
+def run_folders(root: Location, run_date: date) -> list[str]:
+    """The folders that a run writes: that of its date, and ``latest`` unless there is a newer one."""
+    stamp = run_stamp(run_date)
+    return [stamp, LATEST] if all(stamp >= day for day in root.matching(_DATED_FOLDER)) else [stamp]
+
 
-    Repeating an older date leaves ``latest`` alone. The rows are cached between the writes.
+def run_paths(
+    root: Location, run_date: date, dated_names: bool = False
+) -> Callable[[str], list[str]]:
+    """The function that gives a file's paths in the ``run_folders``.
+
+    With ``dated_names`` the dated copy starts with its date, as in ``24-04-08/24-04-08-iv.csv``, so
+    that it still tells its date after it has been passed on.
     """
-    df.persist()
+    stamp, *others = run_folders(root, run_date)
+    starts = [f"{stamp}/{stamp}-" if dated_names else f"{stamp}/", *(f"{name}/" for name in others)]
+    return lambda name: [start + name for start in starts]
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are about to be written several times."""
     try:
-        for root, write in writers.items():
-            write(df, dated_folder(root, run_date))
-            if run_stamp(run_date) == max(Location(df.sparkSession, root).matching(_DATED_FOLDER)):
-                write(df, f"{root}/{LATEST}")
+        yield df.persist()
     finally:
         df.unpersist()
+
+
+def publish(
+    df: DataFrame, root: str, run_date: date, write: Callable[[DataFrame, str], None]
+) -> None:
+    """Have a writer replace the table in each of the ``run_folders``."""
+    for name in run_folders(Location(df.sparkSession, root), run_date):
+        write(df, f"{root}/{name}")

@@ -63,10 +63,10 @@ def dump_line(fields: Iterable[dict]) -> bytes:
     return text.encode()
 
 
-def csv_rows(folder: Path) -> list[list[str]]:
-    """The header and rows of a table, read without Spark from its files in name order."""
+def csv_rows(table: Path) -> list[list[str]]:
+    """The header and rows of a table, read without Spark from its file or its parts in order."""
     parts = []
-    for file in sorted(folder.glob("*.csv")):
+    for file in [table] if table.is_file() else sorted(table.glob("*.csv")):
         with file.open(newline="", encoding="utf-8") as text:
             parts.append(list(csv.reader(text)))
     return [parts[0][0], *[row for part in parts for row in part[1:]]]

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 
 from quire import cli
 from quire.plans import ingest, monthly
+from quire.plans.archive import ExtractArchive
 from quire.plans.blocklist import parse_blocklist
 from quire.plans.exports import read_title_tables
 from quire.presets import COLLECTIONS
@@ -39,7 +40,7 @@ def paths(tmp_path) -> dict[str, str]:
 
 def test_the_command_line_writes_every_output(spark, paths, tmp_path):
     options = [f"--{name}={path}" for name, path in paths.items()]
-    cli.main(["monthly", *options, "--run-date=2024-04-08"])
+    cli.main(["monthly", *options, "--run-date=2024-04-08", f"--archive={tmp_path}/archive"])
 
     output = tmp_path / "output"
     latest = read_lists(spark, str(output / "lists/latest"))
@@ -49,8 +50,11 @@ def test_the_command_line_writes_every_output(spark, paths, tmp_path):
     )
     rejects = ingest.read_sorted_lines(spark, str(output / "dump"), ingest.REJECTS)
     assert_same_rows(rejects.select("line_no", "reason"), [(5, "encoding")])
-    for folder in ("exports/titles", "extracts/24-04-08", "extracts/latest"):
-        assert len(list((output / folder).glob("collection=*"))) == 6
+    assert len(list((output / "exports/titles").glob("collection=*"))) == 6
+    for folder, start in {"24-04-08": "24-04-08-", "latest": ""}.items():
+        names = {file.name for file in (output / "extracts" / folder).iterdir()}
+        assert names == {f"{start}{collection.key}.csv" for collection in COLLECTIONS}
+    assert ExtractArchive(spark, f"{tmp_path}/archive").latest().count() == 3
     (copies,) = (output / "exports/copies/collection=böm").glob("*.txt")
     expected = "003@ $0 03\n101@ $a 1\n209A/01 $f DBSM/M $a Bö M 1\n209C/01 $a L-03\n\n"
     assert copies.read_text(encoding="utf-8") == expected
@@ -79,24 +83,26 @@ def test_exports_and_sheets_of_a_run_lead_to_the_same_lists_again(spark, paths,
 def test_whatever_was_typed_survives_from_sheet_to_sheet(spark, paths, tmp_path):
     header = ["Position", "IDN", "height_cm", "listed", "extract", "list_of", "akz", "thickness_cm"]
     typed = ["007", "01", "23,5", " a ", 'say "b"', "c\nd", "L-01", "ca. 4"]
+    header += ["Notiz", "Notiz", "Collection", "", "row_no", "_c1", "idn"]
+    typed += ["first", "second", "mine", "unnamed", "12a", "x", "y"]
     with (tmp_path / "lists" / "iv.csv").open("w", newline="") as sheet:
         csv.writer(sheet).writerows([header, typed])
 
     def run(day: date) -> list[list[str]]:
         monthly.run_month(spark, run_date=day, **paths)
-        return csv_rows(tmp_path / "output/sheets/latest/collection=iv")
+        return csv_rows(tmp_path / "output/sheets/latest/iv.csv")
 
     april = run(date(2024, 4, 8))
     paths["lists"] = str(tmp_path / "output/sheets/24-04-08")
-    for file in Path(paths["lists"]).glob("*/*.csv"):
+    for file in Path(paths["lists"]).glob("*.csv"):
         file.write_bytes(file.read_bytes().replace(b"ca. 4", b"4 bis 5"))
     may = run(date(2024, 5, 6))
 
-    new_book = ["", "02", "", "", "", "", "L-02", ""]
+    new_book = ["", "02", "", "", "", "", "L-02", *[""] * 8]
     assert [row[: len(header)] for row in april] == [header, new_book, typed]
     assert [row[-1] for row in april] == ["Rang im Regal", "1", "2"]
     assert may == [[cell.replace("ca. 4", "4 bis 5") for cell in row] for row in april]
-    assert len(list((tmp_path / "output/sheets/24-05-06").glob("collection=*"))) == 6
+    assert len(list((tmp_path / "output/sheets/24-05-06").glob("*.csv"))) == 6
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -113,7 +119,7 @@ def test_extracts_from_flat_export_files(spark, paths, tmp_path, line_end):
 
     cli.main(command)
 
-    header, *rows = csv_rows(tmp_path / "output/extracts/latest/collection=iv")
+    header, *rows = csv_rows(tmp_path / "output/extracts/latest/iv.csv")
     shown = [[row[header.index(name)] for name in ("signatur_a", "titel")] for row in rows]
     assert shown == [["IV 9", "B"], ["IV 10", "A"]]
     (tmp_path / ("ii-titel.csv" if line_end == "\n" else "ii-exemplare.dat")).unlink()

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import types as T
 
 from quire import presets, schemas
-from quire.plans.extracts import apply_rules
+from quire.plans.extracts import apply_rules, candidates_from_exports
+from quire.queries.links import review_reproductions
 from quire.reports import exclusions, history, restoration
-from tests.support import assert_same_rows, table
+from quire.reports.years import doubtful_years
+from tests.support import assert_same_rows, field, record, table, write_parquet
 
 CANDIDATES = T.StructType(
     [*schemas.EXTRACT, T.StructField("record_line", T.LongType())]
@@ -175,3 +177,70 @@ def test_the_restoration_budget(spark):
         table(spark, schemas.PROJECT_LIST, *books), table(spark, schemas.VALUATION_SHEET, *sheet)
     )
     assert_same_rows(result, [("iv", 4, 15.5, 2, Decimal("701.00"))])
+
+
+def test_doubtful_years(spark):
+    years = ["178X", "16XX", "[178x]", "", "179X", "1785", "18XX", "[18xx]"]
+    titles, lines = [], []
+    for collection in ("iv", "schreibmeister"):
+        for n, year in enumerate([*years, "178X"]):
+            titles.append(dict(row_no=n, collection=collection, idn=str(n), bbg="Aal", jahr=year))
+            for line in (f"003@ $0 {n}", "209A/01 $a IV 1"):
+                lines.append(dict(line_no=len(lines), collection=collection, line=line))
+    candidates = candidates_from_exports(
+        table(spark, schemas.TITLE_ROWS, *titles),
+        table(spark, schemas.COPY_LINES, *lines),
+        blocklist=spark.sql(f"SELECT '{len(years)}' AS idn"),
+    )
+
+    result = doubtful_years(candidates, presets.PRODUCTION_RULES, presets.YEAR_CUT_OFFS)
+
+    assert_same_rows(
+        result.select("collection", "jahr_text", "jahr", "latest_year", "doubt", "in_extract"),
+        [
+            ("iv", "178X", 1780, 1789, "straddles", True),
+            ("iv", "[178x]", None, None, "unreadable", False),
+            ("iv", "[18xx]", None, None, "unreadable", False),
+            ("iv", None, 0, None, "missing", True),
+            ("schreibmeister", None, 0, None, "missing", True),
+            ("schreibmeister", "18XX", 1800, 1899, "straddles", True),
+            ("schreibmeister", "[18xx]", 1800, 1899, "straddles", True),
+        ],
+    )
+
+
+def test_reproductions_by_their_source_notes(spark, tmp_path):
+    copies = [field("101@", "a1"), field("209A/01", "aIV 9, 2"), field("209A/01", "gOld 7", "x01")]
+    copies += [field("101@", "a2"), field("209A/01", "aRar. 5"), field("247C/01", "9111111111")]
+    copies += [field(f"209A/{n}", f"aSer. {n}") for n in range(10, 8_000)]
+    us, online = "009033645", field("002@", "0Oal")
+    # Per title: the verdict, the fields of its reproduction, and the notes on that.
+    cases = {
+        "1": ("own_copy", [online], [("111111111", "IV 9, 2"), (us, "old7"), (us, "IV 9,2")]),
+        "2": ("own_copy", [online], [(us, "IV 9, 2")]),
+        "3": ("no_record", None, [(us, "IV 9, 2")]),
+        "4": ("not_online", [], []),
+        "5": ("no_note", [online], []),
+        "6": ("other_library", [online], [("111111111", "IV 9, 2")]),
+        "7": ("unclear", [online], [(us, "Rar. 5"), ("", "IV 9, 2")]),
+    }
+    records, notes = [], []
+    for idn, (_, fields, noted) in cases.items():
+        records.append(record(idn, field("039I", f"9r{idn}"), field("039D", f"9r{idn}"), *copies))
+        records += [] if fields is None else [record(f"r{idn}", *fields)]
+        for library, mark in noted:
+            notes.append(dict(note_no=len(notes), idn=f"r{idn}", bibliothek=library, signatur=mark))
+    old = [dict(line_no=7, line="2 # known"), dict(line_no=3, line="# ids"), dict(line_no=5, line="")]
+    tables = {"catalog_records": records, "reproduction_sources": notes, "blocklist_lines": old}
+    for name, rows in tables.items():
+        write_parquet(tmp_path / f"{name}.parquet", schemas.TABLES[name], rows)
+
+    result = review_reproductions(spark, str(tmp_path), str(tmp_path / "out"))
+
+    matching = {"1": 1, "2": 3, "3": 4}
+    assert_same_rows(
+        result,
+        [(n, f"r{n}", case[0], matching.get(n), n == "2", n == "1") for n, case in cases.items()],
+    )
+    extended = (tmp_path / "out/extended_blocklist.txt").read_text()
+    assert extended == "# ids\n\n2 # known\n1 # online as r1\n"
