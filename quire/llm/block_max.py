@@ -1,8 +1,8 @@
 """Exact top-k dot products through a block-max inverted index (Ding and Suel 2011).
 
-The indexed vectors are cut into blocks, and each term records its greatest weight in each block.
-That gives a query a ceiling for every block. It reads the postings of the most promising blocks
-first, and stops at the first ceiling that cannot beat its k-th best.
+The indexed vectors are cut into blocks, and each term records its greatest weight in each block
+that has it. That gives a query a ceiling for every block. It reads the postings of its most
+promising block first, and then skips all blocks whose ceiling is below its k-th best.
 """
 
 from __future__ import annotations
@@ -11,7 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from quire.llm.arrays import bounds_of, owners, ranges
+from quire.llm.arrays import bounds_of, owners, ranges, run_bounds
+
+# A term that one in so many vectors of a block has keeps its postings there as a row of a matrix.
+_DENSE_FROM = 24
 
 
 @dataclass(frozen=True)
@@ -31,47 +34,81 @@ class SparseRows:
         return SparseRows(bounds_of(sizes), self.terms[entries], self.weights[entries])
 
 
+class _Block:
+    """The inverted index of some vectors: their ``terms``, with ``maxima`` and postings."""
+
+    def __init__(self, rows: np.ndarray, vectors: SparseRows) -> None:
+        order = np.argsort(vectors.terms, kind="stable")
+        slots, weights = owners(vectors.bounds)[order], vectors.weights[order]
+        bounds = run_bounds(vectors.terms[order])
+        self.rows, self.terms = rows, vectors.terms[order[bounds[:-1]]]
+        self.maxima = np.maximum.reduceat(weights, bounds[:-1])
+
+        sizes, term = np.diff(bounds), owners(bounds)
+        dense = (sizes > 1) & (sizes * _DENSE_FROM >= len(rows))
+        self._matrix_row = np.where(dense, np.cumsum(dense), 0)
+        self._matrix = np.zeros((dense.sum() + 1, len(rows)))
+        self._matrix[self._matrix_row[term], slots] = weights
+        self._matrix[0] = 0
+        listed = ~dense[term]
+        self._postings = SparseRows(bounds_of(sizes * ~dense), slots[listed], weights[listed])
+
+    def products(self, queries: SparseRows) -> np.ndarray:
+        """The dot products with queries whose terms are given as places in ``terms``, or as -1."""
+        known = queries.terms >= 0
+        query, term = owners(queries.bounds)[known], queries.terms[known]
+        weight = queries.weights[known]
+        asked = np.zeros((len(queries), len(self._matrix)))
+        asked[query, self._matrix_row[term]] = weight
+        sums = asked @ self._matrix
+        postings = self._postings.take(term)
+        sizes = np.diff(postings.bounds)
+        cells = np.repeat(query * len(self.rows), sizes) + postings.terms
+        listed = np.bincount(cells, np.repeat(weight, sizes) * postings.weights, sums.size)
+        return sums + listed.reshape(sums.shape)
+
+
+def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best in each line of at least so many, by score and then by the lower row."""
+    line, place = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, -k, None])
+    rows, scores = rows[line, place], scores[line, place]
+    chosen = np.lexsort((rows, -scores, line))[run_bounds(line)[:-1, None] + np.arange(k)]
+    return rows[chosen], scores[chosen]
+
+
 class BlockMaxIndex:
-    """Postings by term and block. It prunes best if similar vectors are next to each other."""
-
-    def __init__(self, vectors: SparseRows, term_count: int, block_size: int = 64) -> None:
-        self.block_size, self.blocks = block_size, -(-len(vectors) // block_size)
-        block, slot = np.divmod(owners(vectors.bounds), block_size)
-        lists = block * term_count + vectors.terms
-        order = np.argsort(lists, kind="stable")
-        bounds = bounds_of(np.bincount(lists, minlength=self.blocks * term_count))
-        self.postings = SparseRows(bounds, slot[order], vectors.weights[order])
-        self.maxima = np.zeros((self.blocks, term_count))
-        np.maximum.at(self.maxima.reshape(-1), lists, vectors.weights)
-
-    def _scores(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
-        """The dot products of each query with the vectors of its block."""
-        query_of = owners(queries.bounds)
-        postings = self.postings.take(blocks[query_of] * self.maxima.shape[1] + queries.terms)
-        entry = owners(postings.bounds)
-        cells = query_of[entry] * self.block_size + postings.terms
-        products = queries.weights[entry] * postings.weights
-        sums = np.bincount(cells, products, len(queries) * self.block_size)
-        return sums.reshape(-1, self.block_size)
+    """Its size follows the postings. It prunes best if similar vectors are next to each other."""
+
+    def __init__(self, vectors: SparseRows, term_count: int, block_size: int = 256) -> None:
+        rows, self._term_count = np.arange(len(vectors)), term_count
+        parts = (rows[start : start + block_size] for start in rows[::block_size])
+        self.blocks = [_Block(part, vectors.take(part)) for part in parts]
+
+    def _by_term(self, block: _Block, values: np.ndarray, otherwise: float) -> np.ndarray:
+        spread = np.full(self._term_count, otherwise, values.dtype)
+        spread[block.terms] = values
+        return spread
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the ``k`` best rows and their scores, best first; then -1 and 0 to fill up.
 
-        Of equal scores the one found first wins, which depends on nothing but query and index.
+        Of equal scores the lower row wins.
         """
-        query_of, ceilings = owners(queries.bounds), np.zeros((self.blocks, len(queries)))
-        for ceiling, maxima in zip(ceilings, self.maxima):
-            np.add.at(ceiling, query_of, queries.weights * maxima[queries.terms])
         rows, scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        active = np.arange(len(queries))
-        for next_blocks in np.argsort(-ceilings, axis=0, kind="stable"):
-            active = active[ceilings[next_blocks[active], active] > scores[active, -1]]
-            if not len(active):
-                break
-            blocks = next_blocks[active]
-            block_rows = blocks[:, None] * self.block_size + np.arange(self.block_size)
-            offered = np.hstack([scores[active], self._scores(queries.take(active), blocks)])
-            best = np.argsort(-offered, axis=1, kind="stable")[:, :k]
-            scores[active] = np.take_along_axis(offered, best, 1)
-            rows[active] = np.take_along_axis(np.hstack([rows[active], block_rows]), best, 1)
+        query, ceilings = owners(queries.bounds), np.zeros((len(self.blocks), len(queries)))
+        for block, ceiling in zip(self.blocks, ceilings):
+            most = self._by_term(block, block.maxima, 0)[queries.terms]
+            ceiling[:] = np.bincount(query, queries.weights * most, len(queries))
+        most_promising = ceilings == ceilings.max(axis=0, initial=0)
+        for turn in (most_promising, ~most_promising):
+            for block, ceiling, due in zip(self.blocks, ceilings, turn):
+                asking = np.flatnonzero(due & (ceiling > 0) & (ceiling >= scores[:, -1]))
+                if not len(asking):
+                    continue
+                own = queries.take(asking)
+                places = self._by_term(block, np.arange(len(block.terms), dtype=np.int32), -1)
+                products = block.products(SparseRows(own.bounds, places[own.terms], own.weights))
+                offered = np.hstack([rows[asking], np.broadcast_to(block.rows, products.shape)])
+                products = np.hstack([scores[asking], products])
+                rows[asking], scores[asking] = _best(offered, products, k)
         return rows, scores

@@ -1,10 +1,7 @@
 """Toxicity scores from the votes of the nearest labelled examples.
 
-A few words make a long text toxic, so over all words its nearest neighbours would share its topic
-and not its tone. The TF-IDF space therefore has one axis for each word or word stem that the labels
-tie to toxicity, and one more on which all words count alike. The angle to that axis says how dense
-the telling words are. Neighbours in this space are exact, and Platt scaling of the examples' own
-leave-one-out votes turns a vote into a probability.
+The neighbours are exact, by the cosine in the space of ``term_space``. Closer ones have more say,
+and Platt scaling of the examples' own leave-one-out votes turns a vote into a probability.
 """
 
 from __future__ import annotations
@@ -15,85 +12,41 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.llm.arrays import bounds_of, list_array, owners, sigmoid, tally, tally_pairs
+from quire.llm.arrays import bounds_of, list_array, owners, sigmoid
 from quire.llm.block_max import BlockMaxIndex, SparseRows
-from quire.llm.tasks import (
-    SLICE_BYTES,
-    Columns,
-    map_partitions,
-    map_texts,
-    text_slices,
-    with_text_columns,
-)
-from quire.llm.words import Words, plain_words
+from quire.llm.tasks import Columns, map_partitions, text_slices, with_text_columns
+from quire.llm.term_space import TermSpace, fit_term_space
 from quire.sources.scratch import stage
 
-# Each word counts under its first four, five and six letters, and whole (0).
-_STEM_LENGTHS = (0, 4, 5, 6)
-# A term gets an axis if its G statistic (p < 0.0001) and its odds ratio reach these values.
-_MIN_G, _MIN_ODDS_RATIO = 15.1, 10
-# In that test a text vouches for a stem once for each different word with it, up to this many.
-_MAX_FORMS = 3
-_COMMON_AXIS_WEIGHT = 0.5
 # Keeps the vote of an identical example finite.
 _DISTANCE_FLOOR = 0.05
+# A clean vote of this weight is always cast, so that distant neighbours alone do not decide.
+_BENEFIT_OF_DOUBT = 15.0
 # Slope and intercept of the calibration before any example has been seen.
-_UNCALIBRATED = (8.0, -4.0)
+_UNCALIBRATED = (16.0, -4.0)
 _EVIDENCE = "array<struct<example_id: long, similarity: double, toxic_share: double>>"
 
-# The terms under each stem length, in the order of their axes.
-Terms = dict[int, list[str]]
-
-
-def _stems(words: Words, length: int) -> pa.Array:
-    return pc.utf8_slice_codeunits(words.vocabulary, 0, length) if length else words.vocabulary
-
-
-def _term_counts(texts: pa.Array, terms: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pair of a text and an axis that it has words on, with their number."""
-    words = plain_words(texts)
-    text_of = owners(words.bounds)
-    rows, axes, first_axis = [], [], 0
-    for length, stems in terms.items():
-        known = pc.index_in(_stems(words, length), pa.array(stems, words.vocabulary.type))
-        found = known.fill_null(-1).to_numpy()[words.codes]
-        rows.append(text_of[found >= 0])
-        axes.append(found[found >= 0] + first_axis)
-        first_axis += len(stems)
-    common_axis = np.full(len(text_of), first_axis)
-    return tally_pairs(np.concatenate([*rows, text_of]), np.concatenate([*axes, common_axis]))
-
 
 @dataclass(frozen=True)
-class TermSpace:
-    """The terms and the weight of each axis; the common axis is the last."""
-
-    terms: Terms
-    idf: np.ndarray
-
-    def vectors(self, texts: pa.Array) -> SparseRows:
-        """Unit vectors of the root of each term's count, times its IDF."""
-        row, axis, count = _term_counts(texts, self.terms)
-        weights = np.sqrt(count) * self.idf[axis]
-        weights /= np.sqrt(np.bincount(row, weights**2))[row]
-        return SparseRows(np.searchsorted(row, np.arange(len(texts) + 1)), axis, weights)
-
-    def vector_columns(self, texts: pa.Array) -> Columns:
-        vectors = self.vectors(texts)
-        return [list_array(vectors.bounds, values) for values in (vectors.terms, vectors.weights)]
+class Sampling:
+    """Bounds on the labelled rows that are used, and so on all that is collected and broadcast.
 
+    Telling terms are learnt from ``max_labelled`` rows, drawn by a hash of their id. The first of
+    those become the examples, up to ``max_examples`` and ``max_example_bytes`` of whole texts. Each
+    label has half of both to itself, since toxic texts are rare.
+    """
 
-def _sparse_rows(axes: pa.ListArray, weights: pa.ListArray) -> SparseRows:
-    bounds = bounds_of(pc.list_value_length(axes).to_numpy())
-    return SparseRows(bounds, axes.flatten().to_numpy(), weights.flatten().to_numpy())
+    max_labelled: int = 20_000
+    max_examples: int = 4_000
+    max_example_bytes: int = 16 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples. Those with the same vector are one entry and share their places."""
+    """The indexed examples. Those with the same text are one entry and share their places."""
 
     space: TermSpace
     index: BlockMaxIndex
@@ -112,12 +65,12 @@ class ToxicityModel:
         places = np.diff(np.minimum(examples.cumsum(axis=1), self.neighbours), axis=1, prepend=0)
         weights = places * similarity / (1 - similarity + _DISTANCE_FLOOR)
         in_favour = (weights * toxic / np.maximum(examples, 1)).sum(axis=1)
-        return in_favour / np.maximum(weights.sum(axis=1), np.finfo(float).tiny)
+        return in_favour / (weights.sum(axis=1) + _BENEFIT_OF_DOUBT)
 
     def left_out_votes(self, rows: pa.RecordBatch) -> Iterator[Columns]:
         """The vote that the examples of these entries get from all the others, by their label."""
-        own = rows["entry"].to_numpy()
-        vectors = _sparse_rows(rows["axes"], rows["weights"])
+        own = pc.index_in(rows["id"], pa.array(self.example_ids)).to_numpy()
+        vectors = self.space.vectors(rows["text"])
         entries, similarity = self.index.search(vectors, self.neighbours + 1)
         (examples, toxic), itself = self._members(entries), entries == own[:, None]
         for label, count in enumerate([self.examples[own] - self.toxic[own], self.toxic[own]]):
@@ -138,63 +91,42 @@ class ToxicityModel:
         return scores, list_array(bounds_of(shown.sum(axis=1)), cited)
 
 
-def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _sample(documents: DataFrame, labels: DataFrame, sampling: Sampling) -> DataFrame:
+    """The labelled texts to learn from; those that are ``indexed`` are the examples."""
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = stage(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Per term, how often toxic and clean texts vouch for it."""
-    for rows in text_slices(batches, 4 * SLICE_BYTES):
-        words, labels = plain_words(rows["text"]), rows["toxic"].to_numpy()
-        text_of, word, _ = tally_pairs(owners(words.bounds), words.codes)
-        for length in _STEM_LENGTHS:
-            stems = _stems(words, length).dictionary_encode()
-            text, stem, forms = tally_pairs(text_of, stems.indices.to_numpy()[word])
-            forms = np.minimum(forms, _MAX_FORMS)
-            toxic, clean = (np.bincount(stem, forms * (labels[text] == label)) for label in (1, 0))
-            yield np.full(len(toxic), length), stems.dictionary, toxic, clean
-
-
-def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
-    """How far the table with the rows ``a, b`` and ``c, d`` is from independence."""
-    cells = (a, a + b, a + c), (b, a + b, b + d), (c, c + d, a + c), (d, c + d, b + d)
-    return 2 * sum(
-        F.when(count > 0, count * F.log(count * (a + b + c + d) / (row * column))).otherwise(0)
-        for count, row, column in cells
+    drawn = stage(known.orderBy(F.xxhash64("doc_id")).limit(sampling.max_labelled))
+    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    labelled = stage(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+
+    so_far = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
+    size, room = F.nvl(F.octet_length("text"), F.lit(0)), sampling.max_example_bytes // 2
+    fits = (F.count("*").over(so_far) <= sampling.max_examples // 2) & (
+        F.sum("size").over(so_far) <= room
     )
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> Terms:
-    total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    schema = "stem int, term string, toxic double, clean double"
-    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    counts = map_partitions(examples, _count_terms, schema).groupBy("stem", "term").agg(*sums)
-    toxic, clean = F.col("toxic"), F.col("clean")
-    toxic_without = _MAX_FORMS * toxic_total - toxic
-    clean_without = _MAX_FORMS * (total - toxic_total) - clean
-    g = _g_statistic(toxic, clean, toxic_without, clean_without)
-    leans_toxic = toxic * clean_without >= _MIN_ODDS_RATIO * clean * toxic_without
-    telling = counts.where(leans_toxic & (g >= _MIN_G)).orderBy(g.desc(), "stem", "term")
-    chosen = sorted(telling.limit(max_terms).collect())
-    return {n: [row.term for row in chosen if row.stem == n] for n in _STEM_LENGTHS}
-
-
-def _weigh_terms(documents: DataFrame, terms: Terms) -> TermSpace:
-    """Give each term its smoothed IDF among all documents that have a word."""
-    partial_counts = map_texts(
-        documents.select("text"),
-        lambda rows: tally(_term_counts(rows["text"], terms)[1]),
-        "axis long, texts long",
-    )
-    texts = np.zeros(sum(map(len, terms.values())) + 1)
-    for axis, count in partial_counts.groupBy("axis").sum("texts").collect():
-        texts[axis] = count
-    idf = np.log((1 + texts[-1]) / (1 + texts[:-1])) + 1
-    return TermSpace(terms, np.append(idf, _COMMON_AXIS_WEIGHT))
+    sizes = labelled.select("doc_id", "toxic", size.alias("size")).where(F.col("size") <= room)
+    chosen = stage(sizes.select("doc_id", fits.alias("indexed")))
+    return labelled.join(F.broadcast(chosen), "doc_id", "left").fillna(False, "indexed")
+
+
+def _indexed(entries: DataFrame, space: TermSpace, neighbours: int) -> ToxicityModel:
+    def vector_columns(texts: pa.Array) -> Columns:
+        vectors = space.vectors(texts)
+        by_count = np.argsort(vectors.weights / space.weights[vectors.terms], kind="stable")
+        commonest = np.zeros(len(vectors), np.int32)
+        commonest[owners(vectors.bounds)[by_count]] = vectors.terms[by_count]
+        parts = vectors.terms.astype(np.int32), vectors.weights
+        return commonest, *(list_array(vectors.bounds, part) for part in parts)
+
+    schema = "commonest int, axes array<int>, weights array<double>"
+    table = with_text_columns(entries, vector_columns, schema, keep_text=False).toArrow()
+    # Blocks of one label and, by their commonest word, one language have low ceilings for others.
+    table = table.sort_by([(name, "ascending") for name in ("toxic", "commonest", "id")])
+    bounds = bounds_of(pc.list_value_length(table["axes"]).to_numpy())
+    axes, weights = (pc.list_flatten(table[name]).to_numpy() for name in ("axes", "weights"))
+    index = BlockMaxIndex(SparseRows(bounds, axes, weights), len(space.weights))
+    members = [table[name].to_numpy().astype(np.int64) for name in ("id", "examples", "toxic")]
+    return ToxicityModel(space, index, *members, neighbours)
 
 
 def _platt_scaling(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, ...]:
@@ -212,62 +144,58 @@ def _platt_scaling(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
     return float(fitted[0]), float(fitted[1])
 
 
+def _calibration(
+    model: ToxicityModel, entries: DataFrame, labelled: DataFrame
+) -> tuple[float, ...]:
+    """Fit the scaling with each example standing for its share of the texts with its label."""
+    shared = entries.sparkSession.sparkContext.broadcast(model)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in text_slices(batches):
+            yield from shared.value.left_out_votes(rows)
+
+    table = map_partitions(entries, vote, "vote double, label int, count long").toArrow()
+    shared.destroy()
+    table = table.sort_by([(name, "ascending") for name in table.column_names])
+    votes, labels, counts = (column.to_numpy() for column in table)
+    totals = np.array(labelled.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first())
+    shares = totals / np.maximum(np.bincount(labels, counts, 2), 1)
+    return _platt_scaling(votes, labels, counts * shares[labels])
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    max_examples: int = 20_000,
-    max_terms: int = 4_096,
+    sampling: Sampling = Sampling(),
     neighbours: int = 15,
+    emphasis: float = 5.0,
 ) -> ToxicityModel:
-    """Index the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
+    """Index a bounded sample of the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    The model is fitted on at most ``max_examples`` of them, drawn by a hash of the id, and has at
-    most ``max_terms`` axes; these two bound what is collected and broadcast. Document frequencies
-    are counted over all documents, labelled or not. Labels that are null or have no id or document
-    are ignored. Of an id's several labels or texts the greatest counts. Without any examples, every
-    text scores about 0.02.
+    Telling terms weigh up to ``emphasis`` times their IDF; at 1 the labels shape no weight.
+    Document frequencies are counted over all documents, labelled or not. Labels that are null or
+    have no id or document are ignored. Of an id's several labels or texts the greatest counts.
+    Without any examples, every text scores about 0.02.
     """
-    examples = stage(_sample_examples(documents, labels, max_examples))
-    space = _weigh_terms(documents, _telling_terms(examples, max_terms))
-    vectors = with_text_columns(
-        examples, space.vector_columns, "axes array<long>, weights array<double>", keep_text=False
-    )
-    merged = vectors.groupBy("axes", "weights").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("examples"), F.sum("toxic").alias("toxic")
+    labelled = _sample(documents, labels, sampling)
+    entries = stage(
+        labelled.where("indexed")
+        .groupBy("text")
+        .agg(F.min("doc_id").cast("long"), F.count("*"), F.sum("toxic"))
+        .toDF("text", "id", "examples", "toxic")
     )
-    # Entries with the same strongest axis go into the same blocks, which keeps the ceilings low.
-    entries = merged.selectExpr(
-        "*",
-        "array_max(weights) AS peak",
-        "axes[array_position(weights, array_max(weights)) - 1] AS peak_axis",
-        "xxhash64(axes, weights) AS shape",
-    ).toArrow()
-    entries = entries.sort_by([(name, "ascending") for name in ("peak_axis", "peak", "shape")])
-    axes, weights = entries["axes"].combine_chunks(), entries["weights"].combine_chunks()
-    index = BlockMaxIndex(_sparse_rows(axes, weights), len(space.idf))
-    members = [entries[name].to_numpy().astype(np.int64) for name in ("id", "examples", "toxic")]
-    model = ToxicityModel(space, index, *members, neighbours)
-    if not len(entries):
-        return model
-
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    numbered = pa.table({"entry": np.arange(len(entries)), "axes": axes, "weights": weights})
-    votes = map_partitions(
-        spark.createDataFrame(numbered),
-        lambda batches: (votes for rows in batches for votes in shared.value.left_out_votes(rows)),
-        "vote double, label int, count long",
-    ).toArrow()
-    votes = votes.sort_by([(name, "ascending") for name in votes.column_names])
-    return replace(model, calibration=_platt_scaling(*(c.to_numpy() for c in votes.columns)))
+    model = _indexed(entries, fit_term_space(documents, labelled, emphasis), neighbours)
+    return replace(model, calibration=_calibration(model, entries, labelled))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, evidence: int = 3) -> DataFrame:
     """Add the ``score`` of each whole text, from 0 to 1, and its nearest examples as ``evidence``.
 
-    A null text or one without words has no neighbours and scores as a unanimous clean vote does.
-    Each row is scored by itself, from its text alone, and passes through with its columns, except
-    that those named like the two added ones are replaced.
+    A null text, or one that shares no term with an example, has no neighbours and scores as a
+    unanimous clean vote does. Of equally near examples the clean ones come first. A very long text
+    counts with all its words. Each row is scored by itself, from its text alone, and passes through
+    with its columns, except that those named like the two added ones are replaced. An empty table
+    stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     schema = f"score double, evidence {_EVIDENCE}"

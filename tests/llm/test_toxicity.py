@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
-from statistics import mean
+from collections import Counter
+from statistics import mean, median
 
 import numpy as np
 import pytest
 
 from quire.llm import queries
 from quire.llm.block_max import BlockMaxIndex, SparseRows
-from quire.llm.toxicity import fit_toxicity, score_toxicity
+from quire.llm.toxicity import Sampling, fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
 # Insults made up for the tests.
@@ -39,16 +41,14 @@ def test_the_search_is_exact(vectors, k):
     assert np.array_equal(scores, -np.sort(-products)[:, :k])
     assert np.array_equal(scores, np.take_along_axis(products, rows, 1))
     assert np.array_equal(rows == -1, scores == 0)
+    assert np.array_equal(rows[scores > 0], np.argsort(-products, kind="stable")[:, :k][scores > 0])
 
 
 def test_blocks_that_cannot_matter_are_not_read(monkeypatch):
-    index = BlockMaxIndex(sparse(np.linspace(0.1, 1, 640)[:, None]), 1)
-    read, scores = [], index._scores
-    monkeypatch.setattr(
-        index, "_scores", lambda q, blocks: read.extend(blocks) or scores(q, blocks)
-    )
+    index = BlockMaxIndex(sparse(np.linspace(0.1, 1, 640)[:, None]), 1, block_size=64)
+    for block in index.blocks[:9]:
+        monkeypatch.setattr(block, "products", None)
     assert index.search(sparse(np.ones((1, 1))), 2)[0].tolist() == [[639, 638]]
-    assert read == [9]
 
 
 def test_accuracy_and_calibration_on_held_out_labels(spark, data_root):
@@ -77,7 +77,42 @@ def test_evidence_names_the_nearest_examples(spark, model):
     )
     assert clean.score < 0.1 < 0.9 < toxic.score
     assert [(near.example_id % 4, near.toxic_share) for near in toxic.evidence] == [(0, 1.0)] * 3
-    assert clean.evidence[0][1:] == (pytest.approx(1), 0)
+    assert 0 < clean.evidence[0].similarity < 0.2
+
+
+def test_a_copy_of_an_example_cites_it_whatever_its_words(spark):
+    rows = documents(spark, [(n, rude(n) if n < 20 else prose(n)) for n in range(80)])
+    model = fit_toxicity(rows, rows.selectExpr("doc_id", "int(doc_id <= 20) AS toxic"))
+    copy = score_toxicity(documents(spark, [(99, prose(20).upper())]), model).first()
+    assert copy.evidence[0] == (20, pytest.approx(1), 1) and copy.score > 0.9
+
+
+def test_neighbours_and_scores_are_those_of_plain_tf_idf(spark):
+    draw, words = random.Random(0), prose("vocabulary", 400).split()
+    ranks = [1 / rank for rank in range(1, 401)]
+    texts = [" ".join(draw.choices(words, ranks, k=draw.randint(20, 90))) for _ in range(640)]
+    texts[-1] += " unheard of"
+    rows = documents(spark, enumerate(texts))
+    labels = rows.where("doc_id < 600").selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
+
+    model = fit_toxicity(rows, labels, emphasis=1)
+    result = score_toxicity(rows.where("doc_id >= 590"), model, evidence=15).collect()
+
+    frequencies = Counter(word for text in texts for word in set(text.split()))
+    known = {word for text in texts[:600] for word in text.split()}
+    idf = {word: math.log(641 / (1 + frequencies[word])) + 1 for word in known}
+    idf = dict.fromkeys(frequencies, median(idf.values())) | idf
+    counts = [Counter(text.split()) for text in texts]
+    vectors = np.array([[own[word] ** 0.5 * idf[word] for word in idf] for own in counts])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for row in result:
+        cosines = vectors[:600] @ vectors[row.doc_id]
+        nearest = np.argsort(-cosines)[:15]
+        say = cosines[nearest] / (1.05 - cosines[nearest])
+        margin = np.polyval(model.calibration, say[nearest % 3 == 0].sum() / (say.sum() + 15))
+        assert [near.example_id for near in row.evidence] == nearest.tolist()
+        assert [near.similarity for near in row.evidence] == pytest.approx(cosines[nearest])
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)), rel=1e-4)
 
 
 def test_odd_rows(spark, model):
@@ -88,17 +123,22 @@ def test_odd_rows(spark, model):
     assert all((row.score > 0.9 if row.text == late else 0 < row.score < 0.1) for row in result)
 
 
-def test_the_number_of_examples_is_bounded(spark):
-    rows = documents(spark, [(n, prose(n)) for n in range(30)])
-    assert fit_toxicity(rows, rows.selectExpr("doc_id", "0 AS toxic"), 10).examples.sum() == 10
+@pytest.mark.parametrize(
+    ("sampling", "examples"),
+    [(Sampling(max_labelled=10), 10), (Sampling(max_examples=10), 8), (Sampling(30, 30, 450), 4)],
+)
+def test_the_number_of_examples_is_bounded(spark, sampling, examples):
+    rows = documents(spark, [(n, f"{n:100d}") for n in range(30)])
+    labels = rows.selectExpr("doc_id", "int(doc_id < 3) AS toxic")
+    assert fit_toxicity(rows, labels, sampling).examples.sum() == examples
 
 
 def test_document_frequencies_cover_the_unlabelled_documents_too(spark):
     rows = documents(spark, [(n, prose(n) + " muckwit" * (n % 2 or n >= 60)) for n in range(200)])
     labels = rows.where("doc_id < 60").selectExpr("doc_id", "doc_id % 2 AS toxic")
-    space = fit_toxicity(rows, labels).space
-    assert space.terms[0] == ["muckwit"]
-    assert space.idf[0] == pytest.approx(np.log(201 / 171) + 1)
+    space = fit_toxicity(rows, labels, emphasis=1).space
+    axis = space.terms[0].to_pylist().index("muckwit")
+    assert space.weights[axis] == pytest.approx(np.log(201 / 171) + 1)
 
 
 def test_empty_tables(spark, model):
