@@ -40,6 +40,7 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 # Python refuses to convert thousands of digits, and eight already lie beyond the last code point.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -56,6 +57,12 @@ class Element:
     deleted: bool = False
 
 
+def attributes_of(element: Element) -> dict[str, str]:
+    """The attributes by their names in lower case. Of repeated ones the first counts."""
+    found = reversed(_ATTRIBUTE.findall(element.attributes))
+    return {name.lower(): "".join(value) for name, *value in found}
+
+
 def _nearest_block(element: Element) -> Element:
     return element if element.tag in BLOCKS else element.block
 

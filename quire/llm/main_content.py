@@ -2,6 +2,9 @@
 
 Adverts, comments and teasers differ from page to page, so no count can expose them. They are
 recognised by how the page itself marks them, and by lying outside the element of the article.
+
+Inside an ``<article>`` a name proves little: ``discussion`` may be a section, and ``widget`` the
+whole body. Only marks that can mean nothing else count there, and the rest is left to the counts.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
-from quire.llm.html_tree import BLOCKS, PROSE, Element, ancestors, subtree
+from quire.llm.html_tree import BLOCKS, HEADINGS, PROSE, Element, ancestors, attributes_of, subtree
 
 CONTENT_TAGS = frozenset({"article", "main"})
 _FURNITURE_TAGS = frozenset(
@@ -25,13 +28,20 @@ _FURNITURE_WORDS = frozenset(
     " social comment comments reply replies discussion cookie cookies consent gdpr notice alert"
     " popup modal dialog newsletter subscribe signup login search copyright".split()
 )
-_NAMES = re.compile(r"""(?:^|\s)(?:id|class|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Whole class names and roles that no part of an article has, and words that only adverts have.
+_SURE_NAMES = frozenset(
+    "navigation banner complementary contentinfo dialog search breadcrumb breadcrumbs pagination"
+    " sidebar comments comment-list comments-area comment-form related-posts related-articles"
+    " share-buttons social-share newsletter cookie-banner cookie-notice".split()
+)
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement adsbygoogle sponsored".split())
 # A class such as "has-sidebar" or "tag-cookies" describes an article and does not name a part.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![\w-])(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(
-    r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden=["']?true|display:\s*none""", re.IGNORECASE
-)
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# The names of these elements, and of all inside the first three, are about their content.
+_LITERAL_TAGS = frozenset({"pre", "code", "blockquote"})
+_SELF_NAMED_TAGS = HEADINGS | {"thead", "tr", "th"}
 _LINK_LISTS = (BLOCKS - PROSE - CONTENT_TAGS) | {"ul", "ol", "td"}
 _CONTAINERS = (BLOCKS - PROSE) | {"table", "tbody", "tr", "td"}
 _MENU_LINK_SHARE = 0.7
@@ -46,6 +56,7 @@ class _Weight:
     link_chars: int = 0
     links: int = 0
     has_title: bool = False
+    has_heading: bool = False
     has_main: bool = False
 
 
@@ -59,9 +70,9 @@ def _weigh(elements: list[Element]) -> dict[Element, _Weight]:
                 own.chars += len(child.strip())
         if tag == "a":
             own.link_chars, own.links = own.chars, 1
-        elif tag == "h1":
-            own.has_title = True
-        elif tag == "main":
+        elif tag in HEADINGS:
+            own.has_heading, own.has_title = True, own.has_title or tag == "h1"
+        elif tag == "main" or tag == "article" and own.has_title:
             own.has_main = True
         elif own.links > 1 and tag in _LINK_LISTS and not own.has_title:
             element.deleted |= own.link_chars >= _MENU_LINK_SHARE * own.chars
@@ -71,6 +82,7 @@ def _weigh(elements: list[Element]) -> dict[Element, _Weight]:
             above.link_chars += own.link_chars
             above.links += own.links
             above.has_title |= own.has_title
+            above.has_heading |= own.has_heading
             above.has_main |= own.has_main
     return weights
 
@@ -82,23 +94,61 @@ def _remaining(elements: list[Element]) -> list[Element]:
     return [elements[0], *(element for element in elements[1:] if not element.deleted)]
 
 
-def _is_furniture(element: Element, own: _Weight, page: _Weight) -> bool:
-    if element.tag in _FURNITURE_TAGS:
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    if "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true":
         return True
-    marks = {element.tag} & {"header", "form"}
-    if element.attributes:
-        if _HIDDEN.search(element.attributes):
-            return True
-        names = _DESCRIPTIVE_CLASS.sub("", " ".join(_NAMES.findall(element.attributes)))
-        marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+    return "style" in attributes and bool(_NOT_DISPLAYED.search(attributes["style"]))
+
+
+def _words(names: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))
+
+
+def _interrupts_article(element: Element, own: _Weight, attributes: dict[str, str]) -> bool:
+    if element.tag == "header":
+        return not own.has_heading
+    names = f"{attributes.get('class', '')} {attributes.get('role', '')}"
+    named = _SURE_NAMES.intersection(names.lower().split()) or _ADVERT_WORDS & _words(names)
+    return element.tag == "form" or bool(named) or attributes.get("id") == "comments"
+
+
+def _surrounds_article(
+    element: Element, own: _Weight, page: _Weight, attributes: dict[str, str]
+) -> bool:
+    names = " ".join(attributes.get(name, "") for name in ("id", "class", "role"))
+    marks = _FURNITURE_WORDS & _words(names) | {element.tag} & {"header", "form"}
     if not marks or own.has_main:
         return False
-    if marks == {"header"} and element.block.tag in CONTENT_TAGS:
-        return not own.has_title
+    if marks == {"header"} and element.block.tag in {*CONTENT_TAGS, "section"}:
+        return not own.has_heading
+    most_of_page = 2 * own.chars > page.chars
     # Some sites wrap the whole page in a form, or in a block that is named after its sidebar.
-    if marks <= {"form", "sidebar"} and own.chars == page.chars:
+    if marks <= {"form", "sidebar"} and most_of_page and own.has_title == page.has_title:
         return False
-    return element.tag == "header" or not (own.has_title and 2 * own.chars > page.chars)
+    return element.tag == "header" or not (own.has_title and most_of_page)
+
+
+def _delete_furniture(weights: dict[Element, _Weight]) -> None:
+    (_, page), *elements = weights.items()
+    in_article, literal = set(), set()
+    for element, own in elements:
+        tag, parent = element.tag, element.parent
+        if tag == "article" or parent in in_article:
+            in_article.add(element)
+        if tag in _LITERAL_TAGS or parent in literal:
+            literal.add(element)
+        if tag in _FURNITURE_TAGS:
+            element.deleted |= tag != "footer" or element not in literal
+        elif element.attributes or tag in ("header", "form"):
+            attributes = attributes_of(element)
+            if _is_hidden(attributes):
+                element.deleted = True
+            elif element in literal or tag in _SELF_NAMED_TAGS:
+                continue
+            elif parent in in_article:
+                element.deleted |= _interrupts_article(element, own, attributes)
+            else:
+                element.deleted |= _surrounds_article(element, own, page, attributes)
 
 
 def _unmarked_article(weights: dict[Element, _Weight]) -> Element:
@@ -137,9 +187,7 @@ def _marked_article(weights: dict[Element, _Weight], page: _Weight) -> Element |
 def find_article(elements: list[Element]) -> Element:
     """Delete the page's furniture from the tree, and give the element that holds the article."""
     weights = _weigh(_remaining(elements))
-    page = weights[elements[0]]
-    for element, own in weights.items():
-        element.deleted |= _is_furniture(element, own, page)
+    _delete_furniture(weights)
     weights = _weigh(_remaining(list(weights)))
     marked = _marked_article(weights, weights[elements[0]])
     if marked is None:

@@ -130,7 +130,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     ``text`` has one line per block of the article, and ``template_subtrees`` counts the subtrees
     deleted as recurring. ``templates`` defaults to the ``site_templates`` of these pages. Null or
     empty ``html`` gives an empty text, broken markup is read as far as it goes, and a page without
-    a host has no template. Repeated rows give repeated results; further columns are ignored.
+    a host has no template. Of equally good articles on a page the first counts, and a very long
+    page is read whole. Repeated rows give repeated results, further columns are ignored, and an
+    empty table stays empty.
     """
     templates = stage(site_templates(pages) if templates is None else templates)
     hosted = pages.select("page_id", "url", "html", _host().alias("host"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -70,6 +72,26 @@ def test_the_article_is_found_in_different_layouts(page):
     assert blocks(page) == ["T", A, B]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"""<article><h2 id="binary-search">T</h2><section id="discussion">{A}</section>
+            <section id="related-work">{B}</section><div class="x comments">Hi</div></article>""",
+        f'<article><h1>T</h1><div class="elementor-widget-container"><p>{A}<p>{B}</div></article>',
+        f"""<article><table><tr class="header"><th>T<tr><td>{A}</table>
+            <pre><span class="token comment">{B}</span></pre></article>""",
+        f'<article><p><a title="the hidden cost" data-x=\'class="ad"\'>T</a><p>{A}<p>{B}</article>',
+        f"""<article><div><header><h1>T</h1></header></div>
+            <section><header><h2>{A}</h2></header>{B}</section></article>""",
+        f"<a href=#c>Skip</a><form><article><h2>T</h2><p>{A}<p>{B}</article></form>",
+        f"<div class=widget><article><h1>T</h1><blockquote>{A}<footer>{B}</div><p>{prose(1, 300)}",
+        f"<article><p>T<p>{A}<p>{B}</article><article><p>U<p>{A}<p>{B}</article>",
+    ],
+)
+def test_names_that_only_sound_like_furniture_cost_an_article_nothing(page):
+    assert blocks(page) == ["T", A, B]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_can_be_read(pieces):
@@ -102,6 +124,27 @@ def test_what_recurs_on_a_host_goes_and_stays_elsewhere(spark):
     assert_same_rows(result, expected)
 
 
+def test_sites_without_any_mark_against_a_plain_count_of_their_blocks(spark):
+    draw, sites = random.Random(0), {}
+    for host, size in {"a.example": 2, "b.example": 9, "c.example": 40}.items():
+        shares = {prose((host, share), 5): share for share in (0.1, 0.2, 0.3, 0.4, 0.6, 1)}
+        for n in range(size):
+            parts = [text for text, share in shares.items() if draw.random() < share]
+            parts += [prose((host, n, part)) for part in range(3)]
+            sites[host, n] = draw.sample(parts, len(parts))
+    rows = [(n, f"//{host}", "<div>" + "</div><div>".join(p)) for (host, n), p in sites.items()]
+
+    result = extract_main_text(pages(spark, rows)).drop("template_subtrees")
+
+    counts = Counter((host, part) for (host, _), parts in sites.items() for part in parts)
+    least = {host: max(3, 0.3 * size) for host, size in Counter(h for h, _ in sites).items()}
+    expected = [
+        (n, f"//{host}", "\n".join(part for part in parts if counts[host, part] < least[host]))
+        for (host, n), parts in sites.items()
+    ]
+    assert_same_rows(result, expected)
+
+
 def test_a_rotating_block_is_known_from_the_pages_where_it_stood_aside(spark):
     offer = f"<div><p>{prose('offer', 20)}</p></div>"
     texts = ["Short.", *map(prose, range(39))]
