@@ -1,8 +1,9 @@
 """Packing pieces of documents into training sequences by vector best-fit (Panigrahy et al. 2011).
 
 A sequence has three capacities: tokens, documents, and attention cost, which is the sum of the
-squared lengths since attention stays within a document. The pieces are dealt at random into groups
-of some thousands, each a fair sample of all lengths, and every group is packed by itself.
+squared lengths since attention stays within a document. The pieces are dealt by length into groups
+of some thousands, so that all groups have the same mix of lengths, and each is packed by itself.
+That costs about one sequence per group.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.tasks import Columns, map_groups
+from quire.operators.ordering import with_position
 from quire.sources.scratch import stage
 
 
@@ -77,13 +79,18 @@ def pack_pieces(
     Every row is placed, repeated ones too. A null length counts as 0, and a piece that exceeds a
     capacity by itself gets a sequence of its own. Other columns pass through, except that those
     named like the two added ones are replaced. Larger groups pack tighter and take longer.
+
+    Pieces of equal length go by ``doc_id`` and ``piece``, if there are such columns, so the result
+    does not depend on how the table is split. An empty table stays empty.
     """
     row = F.monotonically_increasing_id().alias("row")
     numbered = stage(pieces.select(row, F.struct("*").alias("piece")))
     groups = max(1, math.ceil(numbered.count() / group_size))
-    dealt = numbered.selectExpr(
-        f"pmod(xxhash64(row), {groups}) AS group", "row", "nvl(piece.length, 0L) AS length"
-    )
+    names = [name for name in ("doc_id", "piece") if name in pieces.columns]
+    keys = [f"piece.{name}" for name in names]
+    sized = numbered.selectExpr("row", "nvl(piece.length, 0L) AS length", *keys)
+    ranked = with_position(sized, [-F.col("length"), *names, "row"])
+    dealt = ranked.selectExpr(f"position % {groups} AS group", "position", "row", "length")
     schema = "row long, sequence_id long, offset long"
     placed = numbered.join(map_groups(dealt, ["group"], packer.place_groups, schema), "row")
     piece = F.col("piece").withField("sequence_id", F.col("sequence_id"))

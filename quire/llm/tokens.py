@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from functools import lru_cache
 from itertools import pairwise
@@ -34,11 +35,10 @@ def _detach_punctuation(texts: pa.Array) -> pa.Array:
 
 
 class Encoder:
-    """Encodes texts to packed ids. Special tokens spelled out in a text are ordinary text."""
+    """Encodes texts to packed ids, as the tokenizer does: a spelled-out special token is one id."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
@@ -46,6 +46,8 @@ class Encoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix:
             self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_token = "|".join(re.escape(token.content) for token in added)
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -67,6 +69,13 @@ class Encoder:
 
     def by_word(self, texts: pa.Array) -> pa.Array:
         """Like ``by_text``, but a word is encoded only the first time it is met."""
+        if not self._added_token:
+            return self._by_word(texts)
+        # Cutting a text into words could cut one of the tokenizer's added tokens apart.
+        whole = pc.match_substring_regex(texts, f"(?i){self._added_token}").fill_null(False)
+        return pc.replace_with_mask(self._by_word(texts), whole, self.by_text(texts.filter(whole)))
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
         words = split_words(_detach_punctuation(texts))
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
@@ -106,7 +115,8 @@ def token_pieces(
 
     Gives ``doc_id``, ``piece``, ``start``, ``length`` and the ``ids`` as little-endian unsigned
     32-bit integers. A null or empty text is one piece, of ``end_id`` alone. Rows that repeat or
-    lack an id are encoded like any other, and further columns are ignored.
+    lack an id are encoded like any other, and further columns are ignored. A very long text is
+    encoded whole, and an empty table gives no pieces.
 
     ``tokenizer_file`` is a ``tokenizers`` definition, needed only where the job is submitted.
     ``by_word`` is much faster, and right for tokenizers that drop white space and split both

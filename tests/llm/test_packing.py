@@ -28,7 +28,6 @@ def tokenizer_file(name: str = queries.TOKENIZER_FILE) -> str:
 
 def plain_pieces(rows, file: str, size: int) -> list[tuple]:
     tokenizer, pieces = Tokenizer.from_file(file), []
-    tokenizer.encode_special_tokens = True
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         for piece, start in enumerate(range(0, len(ids), size)):
@@ -78,6 +77,7 @@ def test_the_sample_corpus_is_packed_almost_perfectly(spark, data_root):
 def test_odd_rows_are_encoded_word_by_word_as_they_are_whole(spark):
     awkward = "It's<|endoftext|> ΟΔΟΣ e ́ é x \x01   12,5\x1f"
     rows = [*ODD_ROWS, (9, awkward), (10, "a " * 63), (11, "a " * 64)]
+    rows += [(12, "a <|endoftext|> b"), (13, "a<|StartOfText|>b")]
     table = with_clashing_columns(documents(spark, rows))
     result = token_pieces(table, tokenizer_file(), 64, end_id=0, by_word=True)
     assert_same_rows(result, plain_pieces(rows, tokenizer_file(), 64))
@@ -111,6 +111,42 @@ def test_assembled_sequences_give_back_every_piece(spark, in_several_tasks):
     assert_same_rows(unpacked, [(piece[0], piece[4]) for piece in plain_pieces(rows, file, 100)])
 
 
+def plain_best_fit(lengths: list[int], packer: VectorBestFit) -> list[list[int]]:
+    capacity, sequences = (packer.max_tokens, packer.max_documents, packer.max_attention), []
+
+    def left(sequence: list[int]) -> list[float]:
+        used = sum(sequence), len(sequence), sum(n * n for n in sequence)
+        return [1 - amount / limit for amount, limit in zip(used, capacity)]
+
+    for length in sorted(lengths, reverse=True):
+        rooms = [(left([*sequence, length]), sequence) for sequence in sequences]
+        norms = [(np.dot(packer.weights, np.square(r)), s) for r, s in rooms if min(r) >= 0]
+        if norms:
+            min(norms, key=lambda option: option[0])[1].append(length)
+        else:
+            sequences.append([length])
+    return sequences
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 16), max_size=60))
+def test_placements_are_those_of_a_plain_best_fit(lengths):
+    packer = VectorBestFit(32, max_documents=4, max_attention=256, weights=(1, 0.5, 0.25))
+    placed = gapless_sequences(zip(*packer.place(np.array(lengths, int)), lengths))
+    assert placed == plain_best_fit(lengths, packer)
+
+
+def test_many_groups_cost_a_sequence_each_however_the_table_is_split(spark):
+    def packed(tasks: int) -> list:
+        pieces = spark.range(8_000, numPartitions=tasks).toDF("doc_id")
+        sized = pieces.selectExpr("doc_id", "1 + pmod(xxhash64(doc_id), 700) AS length")
+        return sorted(pack_pieces(sized, group_size=1_000).collect())
+
+    rows = packed(1)
+    assert rows == packed(3)
+    assert len({row.sequence_id for row in rows}) <= sum(row.length for row in rows) / 2048 + 8
+
+
 def test_odd_pieces(spark):
     pieces = with_clashing_columns(spark.sql("SELECT explode(array(5, 5, 5, NULL, 12)) AS length"))
     result = pack_pieces(pieces, VectorBestFit(10))
