@@ -10,6 +10,33 @@ _ANNOUNCEMENTS = (
     "This work is licensed under {}",
 )
 
+# The conditions that Creative Commons licences combine, and what each version is called.
+_CC_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+}
+_CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# The GNU licences: their kind, version and date.
+_GNU = {
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+}
+
+
+def _cc_names(kind: str, version: str) -> tuple[str, str]:
+    conditions = "-".join(_CC_CONDITIONS[code] for code in kind.split("-"))
+    edition = f"{version} {_CC_VERSIONS[version]}"
+    return f"CC {kind} {version}", f"a Creative Commons {conditions} {edition} License"
+
+
 # The names by which such a sentence calls each licence.
 _NAMES = {
     "MIT": ("the MIT License",),
@@ -17,25 +44,14 @@ _NAMES = {
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "Apache-2.0": ("the Apache License, Version 2.0",),
+    "MPL-1.1": ("the Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    **{
+        license_id: (f"the GNU {kind} Public License, version {version}",)
+        for license_id, (kind, version, _) in _GNU.items()
+    },
     "CC0-1.0": ("CC0 1.0",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": (
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
+    **{f"CC-{kind}-{v}": _cc_names(kind, v) for kind in _CC_KINDS for v in _CC_VERSIONS},
 }
 
 # Paragraphs of the licences and of their standard file headers.
@@ -101,10 +117,11 @@ _PASSAGES = (
     ("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}"),
     ("Apache-2.0", _APACHE_HEADER),
     ("MPL-2.0", _MPL_HEADER),
-    ("GPL-2.0", _GNU_HEADER.format("General", 2)),
-    ("GPL-3.0", _GNU_HEADER.format("General", 3)),
-    ("LGPL-3.0", _GNU_HEADER.format("Lesser General", 3)),
-    ("AGPL-3.0", _GNU_HEADER.format("Affero General", 3)),
+    *((name, _GNU_HEADER.format(kind, version)) for name, (kind, version, _) in _GNU.items()),
+    # The titles with which the full texts begin.
+    *((name, "GNU {} Public License, Version {}, {}".format(*gnu)) for name, gnu in _GNU.items()),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
+    ("CC0-1.0", "Creative Commons Legal Code: CC0 1.0 Universal"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )
 

@@ -1,14 +1,17 @@
 """Recognising licences by the Dice coefficient over word bigrams, in built-in expressions only.
 
 A notice is usually a small part of a document, so every sentence, line and paragraph is compared,
-as are runs of paragraphs and the whole text. The templates are constants of the plan: the scan is
+as are runs of lines and the whole text. The templates are constants of the plan: the scan is
 one pass, without a shuffle. Three exact bounds spare nearly all comparisons:
 
 * Sets of sizes ``a`` and ``b`` have a coefficient of at most ``2 * min(a, b) / (a + b)``.
 * A match lacks only so many of a template's bigrams, so it has one of its longest. A document that
   has none of those, of any template, is not even cut into passages.
-* A run of paragraphs shares no more with a template than its document does, and it comes no closer
-  by a first or last paragraph that adds none of the template's bigrams.
+* A run of lines shares no more with a template than its document does, and it comes no closer by a
+  first or last line that adds none of the template's bigrams.
+
+Runs are found by a window that slides over the lines. It holds the most recent distinct bigrams, as
+many as the size bound allows, so the time is linear in the text however often a notice repeats.
 """
 
 from __future__ import annotations
@@ -27,15 +30,35 @@ MAX_TEMPLATE_CHARS = 5_000_000
 
 _SEPARATOR = r"[^\p{L}\p{N}]++"
 # Spellings that mean the same in a notice, as patterns over lower case with their replacements.
-_SPELLINGS = {"licenc": "licens", r"v(?<![a-z]v)\.? ?(?=[0-9])": "version "}
+_SPELLINGS = {
+    "licenc": "licens",
+    r"v(?<![a-z]v)\.? ?(?=[0-9])": "version ",
+    "non[- ]commercial": "noncommercial",
+    r"no[- ]?deriv(?:s|atives|ative works)": "noderivatives",
+    "share[- ]alike": "sharealike",
+}
+# Words and version numbers that change what a licence allows, however few they are.
+_CONDITIONS = "nc noncommercial commercial nd noderivatives sa sharealike lesser affero".split()
+_VERSION = r"\A(version|[0-9]) [0-9]\z"
+# A passage that has one of them beyond its template is reported under this prefix.
+VARIANT_OF = "LicenseRef-Variant-Of-"
 # Paragraphs end at a line without words, which may hold a comment marker; then lines; then
 # sentences, which the "v." before a version number does not end.
-_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
-_PASSAGE_ENDS = (_PARAGRAPH_END, r"\n", r"\n|[.!?]\s(?<!\b[vV]\. )")
-# Cutting here drops no character, and leaves words in every piece after the first.
-_BEFORE_PARAGRAPH = "(?=" + _PARAGRAPH_END + r"[^\p{L}\p{N}\n]*+[\p{L}\p{N}])"
+# A copyright statement ends a sentence too.
+_PASSAGE_ENDS = (
+    r"\n[^\p{L}\p{N}\n]*+\n",
+    r"\n",
+    r"\n|[.!?]\s(?<!\b[vV]\. )|(?i:copyright|©|\(c\))\W{0,9}[0-9]{4}[^\n.]{0,200}?\p{L}\.?[,;]\s",
+)
 _TEMPLATE_SETS = "array<struct<license: string, bigrams: array<string>>>"
 _MATCHES = "array<struct<dice: double, license: string, passage: string>>"
+_RUNS = "array<struct<dice: double, license: string, first: int, last: int>>"
+# The last word so far and its line; the latest distinct bigrams, each with the line where it last
+# began, the newest first; and the matches that may still be the best of their licence.
+_WINDOW = (
+    "struct<word: array<string>, line: int, recent: array<struct<bigram: string, line: int,"
+    f" known: boolean>>, runs: {_RUNS}>"
+)
 
 
 def _constant(value: object, schema: str) -> Column:
@@ -85,26 +108,36 @@ def _telltale_bigrams(template_sets: list[dict], threshold: float) -> list[str]:
     return sorted(telltale)
 
 
-def _best_match(passage: Column, templates: Column, threshold: float) -> Column:
-    """The closest template to a passage; null if none reaches the threshold."""
+def _departs(bigrams: Column, template: Column) -> Column:
+    """Whether a passage has a condition or a version that a template lacks."""
+
+    def terms(pairs: Column) -> Column:
+        words = F.array_intersect(F.lit(_CONDITIONS), F.split(F.array_join(pairs, " "), " "))
+        return F.concat(words, F.filter(pairs, lambda pair: pair.rlike(_VERSION)))
+
+    return F.size(F.array_except(terms(bigrams), terms(template))) > 0
 
-    def among_templates(bigrams: Column) -> Column:
-        def dice(shared: Column, template: Column) -> Column:
-            return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
 
-        def size_fits(template: Column) -> Column:
-            most_shared = F.least(F.size(bigrams), F.size(template["bigrams"]))
-            return dice(most_shared, template) >= threshold
+def _best_match(bigrams: Column, templates: Column, threshold: float, **place: Column) -> Column:
+    """The ``dice`` and ``license`` of the closest template, and a place; null if none is near."""
 
-        def compared(template: Column) -> Column:
-            score = dice(F.size(F.array_intersect(bigrams, template["bigrams"])), template)
-            name = template["license"].alias("license")
-            return F.struct(score.alias("dice"), name, passage.alias("passage"))
+    def dice(shared: Column, template: Column) -> Column:
+        return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
 
-        scored = F.transform(F.filter(templates, size_fits), compared)
-        return F.array_max(F.filter(scored, lambda found: found["dice"] >= threshold))
+    def size_fits(template: Column) -> Column:
+        return dice(F.least(F.size(bigrams), F.size(template["bigrams"])), template) >= threshold
 
-    return _let(F.array_distinct(_bigrams(passage)), among_templates)
+    def compared(template: Column) -> Column:
+        score = dice(F.size(F.array_intersect(bigrams, template["bigrams"])), template)
+        return F.struct(score.alias("dice"), template.alias("template"))
+
+    def named(best: Column) -> Column:
+        prefix = F.when(_departs(bigrams, best["template"]["bigrams"]), VARIANT_OF).otherwise("")
+        fields = {"dice": best["dice"], "license": F.concat(prefix, best["template"]["license"])}
+        found = F.struct(*[value.alias(name) for name, value in (fields | place).items()])
+        return F.when(best["dice"] >= threshold, found)
+
+    return _let(F.array_max(F.transform(F.filter(templates, size_fits), compared)), named)
 
 
 def _within_reach(text: Column, template_sets: list[dict], threshold: float) -> Column:
@@ -120,77 +153,99 @@ def _within_reach(text: Column, template_sets: list[dict], threshold: float) ->
     return _let(present, lambda own: F.filter(known, lambda template: reached(own, template)))
 
 
-def _paragraph_runs(words: Column, wording: Column, most: Column) -> Column:
-    """The ``first`` and ``last`` paragraph of each run with at ``most`` so many distinct bigrams.
+def _extensions(template_sets: list[dict]) -> list[str]:
+    """The pairs of licences, joined by a space, of which the second adds clauses to the first."""
+    sets = [(template["license"], set(template["bigrams"])) for template in template_sets]
+    return sorted({f"{a} {b}" for a, short in sets for b, long in sets if a != b and short < long})
 
-    ``words`` has the words of each paragraph. Both ends of a run add a bigram of ``wording``.
-    """
 
-    def grown(run: Column, last: Column) -> Column:
-        def extended(new: Column) -> Column:
-            fits = F.size(run["seen"]) + F.size(new) <= most
-            ends = F.when(fits & F.arrays_overlap(new, wording), F.array_append(run["ends"], last))
-            seen = F.concat(run["seen"], new)
-            return F.struct(seen.alias("seen"), ends.otherwise(run["ends"]).alias("ends"))
+def _with_runs(runs: Column, new: Column, extensions: list[str]) -> Column:
+    """Add the matches that end on the current line, and keep only those that can still count."""
 
-        added = _let(F.concat(F.slice(words[last - 1], -1, 1), words[last]), _pairs)
-        longer = _let(F.array_except(added, run["seen"]), extended)
-        return F.when(F.size(run["seen"]) < most, longer).otherwise(run)
+    def is_part(run: Column) -> Column:
+        def encloses(other: Column) -> Column:
+            extends = F.concat_ws(" ", run["license"], other["license"]).isin(extensions)
+            beats = F.struct(other["dice"], other["last"]) > F.struct(run["dice"], run["last"])
+            return (other["first"] <= run["first"]) & (beats | extends)
 
-    def runs_from(own: Column, first: Column) -> Column:
-        opening = _let(F.concat(own, F.slice(words[first + 1], 1, 1)), _pairs)
-        none = F.array().cast("array<int>")
-        alone = F.struct(F.array_distinct(_pairs(own)).alias("seen"), none.alias("ends"))
-        ends = F.aggregate(F.sequence(first + 1, F.size(words) - 1), alone, grown)["ends"]
-        ends = F.when(F.arrays_overlap(opening, wording), ends).otherwise(none)
-        return F.transform(ends, lambda last: F.struct(first.alias("first"), last.alias("last")))
+        return F.exists(new, encloses)
 
-    return F.flatten(F.transform(F.slice(words, 1, F.size(words) - 1), runs_from))
+    def improves(run: Column) -> Column:
+        def as_good(old: Column) -> Column:
+            earlier = (old["license"] == run["license"]) & (old["first"] <= run["first"])
+            outgrown = (old["first"] == run["first"]) & (old["dice"] == run["dice"])
+            return earlier & (old["dice"] >= run["dice"]) & ~outgrown
 
+        return ~F.exists(runs, as_good)
 
-def _without_parts(runs: Column, templates: Column) -> Column:
-    """The runs, but for those that are only part of a licence that adds clauses to their own."""
+    return F.filter(F.concat(runs, F.filter(new, improves)), lambda run: ~is_part(run))
 
-    def extensions(short: Column) -> Column:
-        def extends(long: Column) -> Column:
-            repeats = F.size(F.array_except(short["bigrams"], long["bigrams"])) == 0
-            adds = F.size(long["bigrams"]) > F.size(short["bigrams"])
-            return (long["license"] != short["license"]) & adds & repeats
 
-        names = F.filter(templates, extends)["license"]
-        return F.transform(names, lambda name: F.array(short["license"], name))
+def _slid(window: Column, line: Column, given: Column) -> Column:
+    """The recent bigrams of a window after one more line."""
 
-    def is_part(run: Column, pair: Column) -> Column:
-        def encloses(other: Column) -> Column:
-            around = (other["first"] <= run["first"]) & (run["last"] <= other["last"])
-            return (other["found"]["license"] == pair[1]) & around
+    def entries(bigrams: Column, number: Column) -> Column:
+        def entry(bigram: Column) -> Column:
+            known = F.array_contains(given["wording"], bigram).alias("known")
+            return F.struct(bigram.alias("bigram"), number.alias("line"), known)
 
-        return (run["found"]["license"] == pair[0]) & F.exists(runs, encloses)
+        return F.transform(bigrams, entry)
 
-    def whole(pairs: Column) -> Column:
-        return F.filter(runs, lambda run: ~F.exists(pairs, lambda pair: is_part(run, pair)))
+    def with_own(own: Column) -> Column:
+        def with_new(new: Column) -> Column:
+            older = F.filter(window["recent"], lambda old: ~F.array_contains(new, old["bigram"]))
+            across = entries(F.array_except(new, own), window["line"])
+            return F.slice(F.concat(entries(own, line["number"]), across, older), 1, given["room"])
 
-    return _let(F.array_distinct(F.flatten(F.transform(templates, extensions))), whole)
+        seam = _let(F.concat(window["word"], F.slice(line["words"], 1, 1)), _pairs)
+        return _let(F.concat(own, seam), with_new)
 
+    return _let(F.slice(F.array_distinct(_pairs(line["words"])), 1, given["room"]), with_own)
 
-def _run_matches(paragraphs: Column, templates: Column, threshold: float) -> Column:
-    """The matches among the runs of two or more paragraphs."""
-    wording = F.array_distinct(F.flatten(templates["bigrams"]))
-    longest = F.array_max(F.transform(templates, lambda template: F.size(template["bigrams"])))
-    given = F.struct(
-        F.transform(paragraphs, _words).alias("words"),
-        wording.alias("wording"),
-        F.ceil(longest * (2 - threshold) / threshold).alias("most"),
-    )
-    runs = _let(given, lambda g: _paragraph_runs(g["words"], g["wording"], g["most"]))
 
-    def compared(run: Column) -> Column:
-        pieces = F.slice(paragraphs, run["first"] + 1, run["last"] - run["first"] + 1)
-        passage = F.regexp_replace(F.array_join(pieces, ""), f"^{_PARAGRAPH_END}", "")
-        return run.withField("found", _let(passage, lambda p: _best_match(p, templates, threshold)))
+def _run_matches(
+    lines: Column, templates: Column, threshold: float, extensions: list[str]
+) -> Column:
+    """The matches among the runs of two or more lines."""
 
-    matching = F.filter(F.transform(runs, compared), lambda run: run["found"].isNotNull())
-    return _let(matching, lambda found: _without_parts(found, templates))["found"]
+    def advanced(window: Column, line: Column, recent: Column) -> Column:
+        def run_from(first: Column) -> Column:
+            bigrams = F.filter(recent, lambda entry: entry["line"] >= first)["bigram"]
+            place = {"first": first, "last": line["number"]}
+            return _let(bigrams, lambda own: _best_match(own, templates, threshold, **place))
+
+        known = F.filter(recent, lambda entry: entry["known"])["line"]
+        firsts = F.array_remove(F.array_distinct(known), line["number"])
+        found = F.array_compact(F.transform(firsts, run_from))
+        runs = _let(found, lambda new: _with_runs(window["runs"], new, extensions))
+        return F.struct(
+            F.slice(line["words"], -1, 1).alias("word"),
+            line["number"].alias("line"),
+            recent.alias("recent"),
+            F.when(F.get(known, 0) >= window["line"], runs).otherwise(window["runs"]).alias("runs"),
+        )
+
+    def slide(given: Column) -> Column:
+        def step(window: Column, line: Column) -> Column:
+            return _let(_slid(window, line, given), lambda recent: advanced(window, line, recent))
+
+        def read(text: Column, number: Column) -> Column:
+            return F.struct(_words(text).alias("words"), number.alias("number"))
+
+        numbered = F.transform(lines, read)
+        empty = _constant({"word": [], "line": 0, "recent": [], "runs": []}, _WINDOW)
+        return F.aggregate(F.filter(numbered, lambda line: F.size(line["words"]) > 0), empty, step)
+
+    def spelled(run: Column) -> Column:
+        passage = F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1)
+        return run.withField("passage", F.array_join(passage, "\n")).dropFields("first", "last")
+
+    longest = F.array_max(F.transform(templates, lambda template: F.size(template["bigrams"])))
+    # One bigram more than any match has, so that a run that does not fit is seen not to.
+    room = F.ceil(longest * (2 - threshold) / threshold).cast("int") + 1
+    wording = F.array_distinct(F.flatten(templates["bigrams"]))
+    window = _let(F.struct(wording.alias("wording"), room.alias("room")), slide)
+    return F.transform(window["runs"], spelled)
 
 
 def _best_per_license(matches: Column) -> Column:
@@ -215,28 +270,32 @@ def scan_licenses(
     row is scanned by itself and passes through with its columns, except that those named like the
     three added ones are replaced.
 
-    A run of paragraphs does not count inside a longer run whose licence extends its wording: the
-    first clauses of a BSD-3-Clause licence are no BSD-2-Clause licence.
+    A match is reported as a ``VARIANT_OF`` its licence if the passage has a condition or a version
+    that the template lacks, so that no filter takes a restricted licence for the free one that it
+    resembles. A run of lines does not count inside a longer run that matches as well, or whose
+    licence extends its wording: the first clauses of a BSD-3-Clause licence are no BSD-2-Clause
+    licence. A very long text is scanned whole, and an empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     template_sets = _template_sets(documents.sparkSession, templates)
-    known = _constant(template_sets, _TEMPLATE_SETS)
     telltale = _telltale_bigrams(template_sets, threshold)
-
-    text = F.nvl("text", F.lit(""))
+    text, none = F.nvl("text", F.lit("")), _constant([], _MATCHES)
     passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, e) for e in _PASSAGE_ENDS]))
 
-    def among_runs(paragraphs: Column) -> Column:
-        reachable = _within_reach(text, template_sets, threshold)
-        found = _let(reachable, lambda near: _run_matches(paragraphs, near, threshold))
-        return F.when(F.size(paragraphs) > 1, found).otherwise(_constant([], _MATCHES))
+    def among(near: Column) -> Column:
+        def compared(passage: Column) -> Column:
+            own = F.array_distinct(_bigrams(passage))
+            return _let(own, lambda bigrams: _best_match(bigrams, near, threshold, passage=passage))
+
+        extensions, lines = _extensions(template_sets), F.split(text, r"\n")
+        runs = _let(lines, lambda own: _run_matches(own, near, threshold, extensions))
+        matches = _best_per_license(F.concat(F.transform(passages, compared), runs))
+        return F.when(F.size(near) > 0, matches).otherwise(none)
 
-    single = F.transform(passages, lambda p: _best_match(p, known, threshold))
-    several = _let(F.split(text, _BEFORE_PARAGRAPH), among_runs)
-    matches = _best_per_license(F.concat(single, several))
     possible = F.exists(_bigrams(text), lambda bigram: bigram.isin(telltale))
-    found = F.when(possible, matches).otherwise(_constant([], _MATCHES))
+    found = F.when(possible, _let(_within_reach(text, template_sets, threshold), among))
+    found = found.otherwise(none)
     best = F.get("matches", 0)
     return documents.withColumn("matches", found).withColumns(
         {"license": best["license"], "dice": best["dice"]}

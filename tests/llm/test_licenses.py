@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from quire.llm import licenses, queries
 from quire.llm.license_templates import MIT_GRANT, MIT_TERMS, TEMPLATES
@@ -38,7 +40,8 @@ def test_the_bounds_prune_no_match(spark, threshold):
         (n, *(found if found[0] >= threshold else (None, None))) for n, found in enumerate(best)
     ]
     assert 10 < sum(row[1] is None for row in expected) < len(texts) - 10
-    assert_same_rows(result.select("doc_id", "dice", "license"), expected)
+    closest = F.replace("license", F.lit(licenses.VARIANT_OF))
+    assert_same_rows(result.select("doc_id", "dice", closest), expected)
 
 
 def test_notices_are_found_as_sentences_lines_paragraphs_and_whole_texts(spark):
@@ -61,6 +64,34 @@ def test_notices_are_found_as_sentences_lines_paragraphs_and_whole_texts(spark):
     assert result[1].matches[0].passage == "LICENSED UNDER CC BY-NC 4.0"
 
 
+def test_no_licence_is_taken_for_its_sibling(spark):
+    long_form = "This work is licensed under a Creative Commons Attribution-{} License."
+    (lesser, *_) = (text for name, text in TEMPLATES if name == "LGPL-2.1")
+    cases = {
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0",
+        long_form.format("NonCommercial-ShareAlike 4.0 International"): "CC-BY-NC-SA-4.0",
+        long_form.format("Non-Commercial-NoDerivs 3.0 Unported"): "CC-BY-NC-ND-3.0",
+        f"{prose(1)}\n{lesser.replace('program', 'library')}\n{prose(2)}": "LGPL-2.1",
+        f"GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n{prose(3)}": "LGPL-3.0",
+        f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(4)}": "CC0-1.0",
+        "Copyright 2021 Example Press Ltd, all rights reserved": "LicenseRef-All-Rights-Reserved",
+        MIT_GRANT.replace("free of charge", "for non-commercial use"): "LicenseRef-Variant-Of-MIT",
+        "Licensed under the Apache License, Version 2.1": "LicenseRef-Variant-Of-Apache-2.0",
+    }
+    result = sorted(licenses.scan_licenses(documents(spark, enumerate(cases))).collect())
+    assert [" ".join(match.license for match in row.matches) for row in result] == [*cases.values()]
+
+
+def test_wrapped_and_endlessly_repeated_licences(spark):
+    wrapped = textwrap.fill(f"{MIT_GRANT} {MIT_TERMS}", 60)
+    repeated = "".join(f"Released under\n\nthe MIT License\n\nitem {n}\n\n" for n in range(30_000))
+    texts = [f"{prose(1, 200)}\n{wrapped}\n{prose(2, 200)}", repeated]
+    result = sorted(licenses.scan_licenses(documents(spark, enumerate(texts))).collect())
+    passages = [wrapped, "Released under\n\nthe MIT License"]
+    assert [row.matches for row in result] == [[(1.0, "MIT", passage)] for passage in passages]
+
+
 def spaced_out(name: str) -> str:
     """The longest wording of a BSD licence, with blank lines between its clauses."""
     wording = max((text for own, text in TEMPLATES if own == name), key=len)
@@ -83,16 +114,18 @@ def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
     assert result[0].matches == [(1.0, "BSD-2-Clause", two)]
 
 
-def test_the_bounds_prune_no_run_of_paragraphs(spark):
+def test_the_bounds_prune_no_run_of_lines(spark):
     draw, texts, expected = random.Random(0), [], []
     known = [bigrams(template) for _, template in TEMPLATES]
     for n, (_, template) in enumerate(TEMPLATES[::3]):
         words = [word for word in re.findall(r"\w+", template) if draw.random() > 0.08]
         words = [*prose(n, 20).split(), *words, *prose(-n, 20).split()]
         cuts = [0, *sorted(draw.sample(range(1, len(words)), 14)), len(words)]
-        texts.append("\n\n".join(" ".join(words[a:b]) for a, b in pairwise(cuts)))
+        line_end = draw.choice(["\n", "\n\n"])
+        texts.append(line_end.join(" ".join(words[a:b]) for a, b in pairwise(cuts)))
         runs = [bigrams(" ".join(words[a:b])) for a, b in combinations(cuts, 2)]
-        best = max(dice(run, template) for run in runs for template in known)
+        near = [template for template in known if 2 * len(template & runs[14]) > len(template)]
+        best = max((dice(run, template) for run in runs for template in near), default=0)
         expected.append((n, best if best >= 0.8 else None))
 
     result = licenses.scan_licenses(documents(spark, enumerate(texts)))
