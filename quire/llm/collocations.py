@@ -56,8 +56,8 @@ def mine_collocations(
 ) -> DataFrame:
     """All collocations of each ``lang`` as ``score_phrases`` gives them, with a ``rank`` from 1.
 
-    The greatest score comes first. Ties go to the more frequent phrase, then by its UTF-8 bytes.
-    A null ``lang`` is ``und``, and a null or blank ``text`` adds nothing. Every row counts, repeated
+    The greatest score comes first. Ties go to the more frequent phrase, then by its UTF-8 bytes. A
+    null ``lang`` is ``und``, and a null or blank ``text`` adds nothing. Every row counts, repeated
     ones too, and very long texts count whole. Other columns are ignored. An empty table, or one
     without a frequent phrase, gives no rows.
     """

@@ -167,8 +167,8 @@ def similar_groups(documents: DataFrame, shingling: Shingling = Shingling()) ->
     Words are split at ASCII white space, with A-Z in lower case. A text's set is its distinct
     shingles, or its whole sequence of words if that is shorter; very long texts count whole.
     Shingles are told apart by 64-bit hashes. Sets link if their Jaccard coefficient reaches the
-    threshold, also exactly, and ``component_id`` is the least ``doc_id`` that links lead to, or null
-    if none of those rows has an id.
+    threshold, also exactly, and ``component_id`` is the least ``doc_id`` that links lead to, or
+    null if none of those rows has an id.
 
     A null or blank text has an empty set and links with nothing. Repeated rows are repeated in the
     result, rows that share an id are still separate, and other columns are ignored. An empty table

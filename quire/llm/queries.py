@@ -190,7 +190,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def periodic_run_report(documents: DataFrame) -> DataFrame:
-    """Per document, the number of its runs, the strongest, and digests of runs and shortened text."""
+    """Per document, how many runs it has, the strongest, and digests of runs and collapsed text."""
     finder = RunFinder(min_words=24, min_repeats=3)
     found = find_periodic_runs(documents.select("doc_id", "text"), finder, keep_text=False)
     listing = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"

@@ -1,8 +1,8 @@
 """Documents as sets of word shingles, ordered rarest first, with prefixes of adaptive length.
 
 Two sets that have ``o`` tokens in common share ``l`` of them among the first ``size - o + l`` of
-each, in any fixed order (Wang, Li and Feng 2012). A higher *level* ``l`` makes the prefix longer but
-the candidates fewer, and each set takes the level at which the two costs add up to the least.
+each, in any fixed order (Wang, Li and Feng 2012). A higher *level* ``l`` makes the prefix longer
+but the candidates fewer, and each set takes the level at which the two costs add up to the least.
 
 The order is by exact document frequency. The blocks of the corpus send each of their shingles once
 to be counted, so a frequent one makes no hot key. A shingle of a single document can match nothing

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import pytest
 
+from quire.llm.collocations import mine_collocations
 from quire.llm.decontamination import find_contamination
 from quire.llm.exact_dedup import exact_duplicate_groups
+from quire.llm.frequent_phrases import PhraseMiner
+from quire.llm.jaccard_join import similar_groups
 from quire.llm.katz import fit_katz, score_documents
 from quire.llm.licenses import scan_licenses
 from quire.llm.line_dedup import remove_duplicate_lines
+from quire.llm.periodic_runs import find_periodic_runs
 from quire.llm.quality import fit_quality, score_quality
 from quire.llm.queries import checksummed_pieces
 from quire.llm.simhash import fingerprinted
@@ -27,8 +31,12 @@ def language_model(rows):
 
 
 OPERATORS = {
+    "collocations": lambda rows: mine_collocations(
+        rows.selectExpr("text", "'en' AS lang"), PhraseMiner(min_count=2)
+    ),
     "contamination": lambda rows: find_contamination(rows, rows.toDF("item_id", "text")),
     "exact": exact_duplicate_groups,
+    "jaccard": similar_groups,
     "language model": language_model,
     "licences": scan_licenses,
     "lines": remove_duplicate_lines,
@@ -36,6 +44,7 @@ OPERATORS = {
         rows.selectExpr("doc_id AS page_id", "'//one.example' AS url", "text AS html")
     ),
     "quality": lambda rows: score_quality(rows, fit_quality(rows, rows.limit(0))),
+    "runs": find_periodic_runs,
     "simhash": fingerprinted,
     "tokens": checksummed_pieces,
     "toxicity": lambda rows: score_toxicity(
