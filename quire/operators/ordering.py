@@ -6,8 +6,8 @@ summary of the ranges before. The cuts come from a sample, but they only affect
 are exact, and since the cuts are literals in the plan, a retried task sees the same ranges.
 
 Sample and row count are observed while the rows are written, and cost no job of their own. A task
-does not know how many rows are still to come, so it samples ever more thinly and weights each key by
-the rows that it stands for. Such samples merge by union, whatever the sizes of the tasks.
+does not know how many rows are still to come, so it samples ever more thinly and weights each key
+by the rows that it stands for. Such samples merge by union, whatever the sizes of the tasks.
 """
 
 from __future__ import annotations

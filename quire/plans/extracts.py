@@ -162,7 +162,8 @@ def publish_extract(
 ) -> None:
     """Write an ordered extract as files like ``latest/iv.csv`` and ``24-04-08/24-04-08-iv.csv``."""
     paths = run_paths(Location(extract.sparkSession, root), run_date, dated_names=True)
-    write_collection_files(extract, root, dict.fromkeys(collections, layout_without(extract)), paths)
+    layouts = dict.fromkeys(collections, layout_without(extract))
+    write_collection_files(extract, root, layouts, paths)
 
 
 def read_extract(spark: SparkSession, root: str, run_date: date) -> DataFrame:

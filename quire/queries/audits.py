@@ -29,7 +29,7 @@ def explain_list_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def doubtful_years(
     spark: SparkSession, data_dir: str, cut_offs: Mapping[str, int] = YEAR_CUT_OFFS
 ) -> DataFrame:
-    """The copies that a year cut-off admits or drops on a missing, incomplete or unreadable year."""
+    """Copies that a year cut-off admits or drops on a missing, incomplete or unreadable year."""
     rules = {collection: PRODUCTION_RULES[collection] for collection in cut_offs}
     candidates = candidates_from_exports(*inputs.exports(spark, data_dir), rules)
     return years.doubtful_years(candidates, rules, cut_offs)

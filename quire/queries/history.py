@@ -26,8 +26,10 @@ def publish_snapshots(spark: SparkSession, data_dir: str, output: str | None = N
     return archive.inventory()
 
 
-def purge_blocked_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive all extracts, take the blocked titles out of the archive, and compare the versions."""
+def purge_blocked_titles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Archive all extracts, take the blocked titles out of the archive, and compare versions."""
     archive = ExtractArchive(spark, f"{inputs.output_folder(spark, output)}/archive")
     complete = archive.add(read_table(spark, data_dir, "extract_rows"))
     blocked = inputs.blocklist(spark, data_dir)

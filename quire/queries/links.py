@@ -60,12 +60,15 @@ def blocklist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_reproductions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find the online editions made from our own copies, and write a blocklist with their titles."""
+def review_reproductions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Find the online editions made from our own copies, and write a blocklist that has them."""
     sources = read_table(spark, data_dir, "reproduction_sources")
     blocklist = inputs.blocklist(spark, data_dir)
     reviewed = stage(review_by_notes(_records(spark, data_dir), sources, blocklist))
-    additions = reviewed.where("to_block").selectExpr("idn", "'online as ' || target_idn AS comment")
+    comment = "'online as ' || target_idn AS comment"
+    additions = reviewed.where("to_block").selectExpr("idn", comment)
     extended = f"{inputs.output_folder(spark, output)}/extended_blocklist.txt"
     write_extended_blocklist(read_table(spark, data_dir, "blocklist_lines"), additions, extended)
     return reviewed

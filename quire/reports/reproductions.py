@@ -183,8 +183,8 @@ def review_by_notes(records: DataFrame, sources: DataFrame, blocklist: DataFrame
     none of our libraries. A note matches if it names one of them and any shelfmark of such a copy,
     former ones included; ``note_no`` is the lowest that does. The ``verdict`` is the first that
     applies of ``no_record``, ``not_online``, ``own_copy`` (a note matches), ``no_note``,
-    ``other_library`` (all notes name one) and ``unclear``. ``to_block`` marks the rows of own copies
-    whose title is not ``blocked`` yet.
+    ``other_library`` (all notes name one) and ``unclear``. ``to_block`` marks the rows of own
+    copies whose title is not ``blocked`` yet.
     """
     targets = F.explode(F.array_distinct(values(EDITION_TAGS, TARGET))).alias("target_idn")
     links, link = stage(records.select("idn", targets)), ["idn", "target_idn"]

@@ -17,9 +17,9 @@ from quire.schemas import COPY_KEY
 def doubtful_years(candidates: DataFrame, rules: RuleSet, cut_offs: Mapping[str, int]) -> DataFrame:
     """The copies whose place in the extract hangs on a doubtful year, for cataloguers to check.
 
-    Only copies that pass all other rules of a collection with a cut-off are looked at. The ``doubt``
-    is ``missing`` (such a copy is admitted), ``unreadable`` (it is dropped), or ``straddles`` if
-    unknown digits allow years on both sides of the cut-off, up to ``latest_year``.
+    Only copies that pass all other rules of a collection with a cut-off are looked at. The
+    ``doubt`` is ``missing`` (such a copy is admitted), ``unreadable`` (it is dropped), or
+    ``straddles`` if unknown digits allow years on both sides of the cut-off, up to ``latest_year``.
     """
     others = {key: [rule for rule in rules[key] if rule.column != "jahr"] for key in cut_offs}
     by_collection = F.create_map(*[F.lit(item) for pair in cut_offs.items() for item in pair])

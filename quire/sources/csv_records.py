@@ -1,7 +1,7 @@
 r"""CSV files as numbered records of cells, read by many tasks although cells hold line breaks.
 
-Spark's own reader needs one task per such file, since a split cannot know whether it starts inside a
-quoted cell. Here each split is scanned for both cases, and the borders then tell which one holds
+Spark's own reader needs one task per such file, since a split cannot know whether it starts inside
+a quoted cell. Here each split is scanned for both cases, and the borders then tell which one holds
 (see ``splits``). Only the records that span lines are shuffled, to be put together.
 
 A quote opens a cell only at the cell's start, so ``5" disk`` is plain text. Records end at LF, CRLF
@@ -86,7 +86,8 @@ def _scanned_lines(root: Location, patterns: Iterable[str]) -> DataFrame:
     paths = [f"{literal_pattern(root.path)}/{pattern}" for pattern in patterns]
     files = root.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     ended, line = F.concat("value", F.lit("\n")), F.col("line")
-    pieces = F.when(ended.contains("\r"), F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
+    after_lone_returns = F.split(ended, r"(?<=\r)(?!\n)")
+    pieces = F.when(ended.contains("\r"), after_lone_returns).otherwise(F.array(ended))
     lines = files.select("value", *place_in_file()).select(
         *SPLIT, "_id", F.posexplode(pieces).alias("piece", "line")
     )

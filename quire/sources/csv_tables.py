@@ -139,8 +139,8 @@ def collection_of(file: Column) -> Column:
 class CsvFiles:
     """Opened files: their ``records`` as ``read_records`` gives them, and one row on each.
 
-    ``files`` has the ``file``, its ``collection``, its ``header`` and its ``row_count``. All of that
-    is found by Spark's tasks; the driver opens no file.
+    ``files`` has the ``file``, its ``collection``, its ``header`` and its ``row_count``. All of
+    that is found by Spark's tasks; the driver opens no file.
     """
 
     records: DataFrame

@@ -43,7 +43,7 @@ def _literal(value: object, schema: str) -> Column:
 
 
 def _parts(rows: DataFrame, file: Column, line: Column, order: Sequence[Column | str]) -> DataFrame:
-    """Consecutive lines of a file as one ``text``, under a ``part`` number that ascends with them."""
+    """Consecutive lines of a file as one ``text``, under an ascending ``part`` number."""
     lines = rows.select(file.alias("file"), F.struct(*order).alias("order"), line.alias("line"))
     # With the line as the last key, a task that is run again numbers its lines the same.
     ordered = lines.sortWithinPartitions("file", "order", "line")

@@ -20,10 +20,10 @@ _PLACE = (*SPLIT, "_id")
 
 def _borders(rows: DataFrame, *at_end: str) -> DataFrame:
     """Per split, the ``_shift`` from ids to numbers, and some columns of its last row."""
-    last = F.max_by(F.struct("_id", *at_end), "_id") if at_end else F.struct(F.max("_id").alias("_id"))
-    ends = rows.groupBy(*SPLIT).agg(last.alias("last"), F.count("*").alias("size"))
-    up_to_end = F.sum("size").over(Window.orderBy(*SPLIT))
-    return ends.select(*SPLIT, "last.*", (up_to_end - F.col("last._id")).alias("_shift")).drop("_id")
+    ends = [F.max_by(name, "_id").alias(name) for name in at_end]
+    splits = rows.groupBy(*SPLIT).agg(F.max("_id").alias("_id"), F.count("*").alias("_rows"), *ends)
+    up_to_end = F.sum("_rows").over(Window.orderBy(*SPLIT))
+    return splits.select(*SPLIT, *at_end, (up_to_end - F.col("_id")).alias("_shift"))
 
 
 def numbered(placed: DataFrame, name: str, keep: Column | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def numbered_in_context(
     as_numbers = {anchor: F.col(anchor) + F.col("_shift") for anchor in anchors}
 
     earlier = Window.partitionBy(*by).orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*[F.last(mark, ignorenulls=True).over(earlier).alias(mark) for mark in marks])
+    carried = F.struct(*[F.last(n, ignorenulls=True).over(earlier).alias(n) for n in marks])
     borders = _borders(rows, *by, *marks).withColumns(as_numbers)
     joined = lookup(rows, stage(borders.select(*SPLIT, "_shift", carried.alias("_carried"))), SPLIT)
     context = {mark: F.coalesce(as_numbers.get(mark, mark), f"_carried.{mark}") for mark in marks}

@@ -63,7 +63,8 @@ def switch_partitions(df: DataFrame, path: str, column: str) -> None:
     if not before:
         write_table(df, path, column)
         return
-    replacing(df, path).option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=column)
+    writer = replacing(df, path).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=column)
     for name, files in before.items():
         if (folder / name).matching("part-*") == files:
             write_table(df.drop(column).limit(0), (folder / name).path)

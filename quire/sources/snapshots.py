@@ -30,7 +30,7 @@ def dated_folder(root: str, run_date: date) -> str:
 
 
 def run_folders(root: Location, run_date: date) -> list[str]:
-    """The folders that a run writes: that of its date, and ``latest`` unless there is a newer one."""
+    """The folders that a run writes: that of its date, and ``latest`` if none is newer."""
     stamp = run_stamp(run_date)
     return [stamp, LATEST] if all(stamp >= day for day in root.matching(_DATED_FOLDER)) else [stamp]
 

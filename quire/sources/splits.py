@@ -1,8 +1,8 @@
 """Work that depends on all earlier lines of a file, done split by split and without a shuffle.
 
 It is a segmented scan. The first pass runs through each split as if nothing came before it, and
-stages the rows. How each split ends is one small row, its *border*, and only the borders are brought
-into order. The second pass corrects the staged rows by what the borders before them imply.
+stages the rows. How each split ends is one small row, its *border*, and only the borders are
+brought into order. The second pass corrects the staged rows by what the borders before them imply.
 
 Staging also fixes the splits, which Spark may otherwise choose anew for each job.
 """

@@ -88,7 +88,7 @@ def test_rows_that_fail_while_they_are_written_change_nothing(spark, archive):
 @pytest.mark.parametrize(
     ("owner", "step"), [(ExtractArchive, "_read"), (Location, "create"), (Location, "move_to")]
 )
-def test_a_stop_after_the_rows_are_written_changes_nothing(spark, archive, monkeypatch, owner, step):
+def test_a_stop_before_the_commit_changes_nothing(spark, archive, monkeypatch, owner, step):
     def stop(*_):
         raise InterruptedError
 

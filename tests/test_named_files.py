@@ -9,7 +9,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.operators.ordering import with_position
@@ -97,9 +96,10 @@ def test_stored_lists_outlast_a_failed_write_and_lose_emptied_collections(spark,
 
 
 def test_odd_headers_and_typed_row_numbers_come_back_unchanged(spark, tmp_path):
+    headers = ["row_no", "Notiz", "Notiz", "Collection", ""], ["collection", "NOTIZ", "a.b`c"]
     sheets = {
-        "ii.csv": [["row_no", "Notiz", "Notiz", "Collection", ""], ["12a", *"abcd"], ["007", *"efgh"]],
-        "iv.csv": [["collection", "NOTIZ", "a.b`c"], ["4", "i", "j"], ["iv", "k", "l", "", "beyond"]],
+        "ii.csv": [headers[0], ["12a", *"abcd"], ["007", *"efgh"]],
+        "iv.csv": [headers[1], ["4", "i", "j"], ["iv", "k", "l", "", "beyond the header"]],
     }
     for name, rows in sheets.items():
         with (tmp_path / name).open("w", newline="") as file:
@@ -119,8 +119,8 @@ def test_a_delivery_has_named_files_and_its_lists_are_next_months_sheets(spark,
         shelved = {"collection": collection, "idn": f"0{number}", "signatur_a": f"IV {number}"}
         return shelved | {"snapshot_date": date(2023, month, 9)}
 
-    copies = [copy("iv", 1, 1), copy("iv", 2, 10), copy("iv", 2, 9), copy("ii", 1, 2), copy("v", 3, 3)]
-    extracts = table(spark, schemas.EXTRACT_ROWS, *copies)
+    copies = [copy("iv", 1, 1), copy("iv", 2, 10), copy("iv", 2, 9), copy("ii", 1, 2)]
+    extracts = table(spark, schemas.EXTRACT_ROWS, *copies, copy("other", 3, 3))
     listed = {"row_no": 5, "collection": "iv", "idn": "09", "remark": ' "a"\nb '}
     merged = reconcile(table(spark, schemas.PROJECT_LIST, listed), extracts)
 

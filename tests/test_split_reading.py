@@ -9,7 +9,6 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from quire import cli, schemas
 from quire.plans.copies import lines_in_context
@@ -65,7 +64,7 @@ def test_the_driver_opens_none_of_many_files_with_different_headers(spark, tmp_p
         cells = {name: f"{name} {number}" for name in header}
         expected.append([*map(cells.get, schemas.RESTORATION_LIST.names)])
     resolve = Location._resolve
-    monkeypatch.setattr(Location, "_resolve", lambda self: opened.append(self.path) or resolve(self))
+    monkeypatch.setattr(Location, "_resolve", lambda at: opened.append(at.path) or resolve(at))
 
     rows = CsvFormat(schemas.RESTORATION_LIST).read_folder(spark, str(tmp_path))
 
@@ -91,7 +90,8 @@ def test_copy_text_gets_its_context_across_splits_and_files_without_a_shuffle(sp
             for place in range(100):
                 line_no, value = line_no + 1, draw.choice([f"v{line_no}"] * 5 + [""])
                 opens = place > 5 and draw.random() < openers
-                text.append(f"{draw.choice(['003@ $0', '101@ $a']) if opens else '209A $a'} {value}")
+                head = draw.choice(["003@ $0", "101@ $a"]) if opens else "209A $a"
+                text.append(f"{head} {value}")
                 if text[-1].startswith("003@"):
                     opened, idn, institution = line_no, value, None
                 elif opens:

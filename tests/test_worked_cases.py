@@ -230,7 +230,7 @@ def test_reproductions_by_their_source_notes(spark, tmp_path):
         records += [] if fields is None else [record(f"r{idn}", *fields)]
         for library, mark in noted:
             notes.append(dict(note_no=len(notes), idn=f"r{idn}", bibliothek=library, signatur=mark))
-    old = [dict(line_no=7, line="2 # known"), dict(line_no=3, line="# ids"), dict(line_no=5, line="")]
+    old = [dict(line_no=n, line=line) for n, line in ((7, "2 # known"), (3, "# ids"), (5, ""))]
     tables = {"catalog_records": records, "reproduction_sources": notes, "blocklist_lines": old}
     for name, rows in tables.items():
         write_parquet(tmp_path / f"{name}.parquet", schemas.TABLES[name], rows)
