@@ -5,9 +5,10 @@ order into ranges of similar size instead, run the window inside each range, and
 summary of the ranges before. The cuts come from a sample, but they only affect the balance: results
 are exact, and since the cuts are literals in the plan, a retried task sees the same ranges.
 
-Sample and row count are observed while the rows are written, and cost no job of their own. A task
-does not know how many rows are still to come, so it samples ever more thinly and weights each key
-by the rows that it stands for. Such samples merge by union, whatever the sizes of the tasks.
+One job without a shuffle gives both the sample and the number of rows. A task does not know how
+many rows are still to come, so it samples ever more thinly, and weights each key by the rows that
+it stands for. Such samples merge by union, whatever the sizes of the tasks, and come to some dozens
+of keys for each.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +32,7 @@ MIN_RANGES_SETTING = "spark.quire.minRanges"
 MAX_RANGE_ROWS = 2_000_000
 SAMPLES_PER_RANGE = 30
 # So many keys of the first task are all taken. Later tasks take fewer, but no less than the second.
-_FIRST_KEYS, _LEAST_FIRST_KEYS = 512, 8
+_FIRST_KEYS, _LEAST_FIRST_KEYS = 256, 8
 
 _ROW_HASH = "hash(_metadata.file_name, _metadata.row_index)"
 
@@ -41,50 +42,58 @@ def _range_count(spark: SparkSession, rows: int) -> int:
     return max(2, least, math.ceil(rows / MAX_RANGE_ROWS))
 
 
-def _sampled(df: DataFrame, keys: Sequence[str], observation: Observation) -> DataFrame:
-    """The same rows, which report their number and a weighted, sorted sample of their keys."""
+def _sample(keys: DataFrame) -> list[Row]:
+    """Some keys, each with its ``text`` as JSON and its ``weight``.
+
+    An ``Observation`` of the write before would save this job, but in Spark 4.1 it leaves the
+    session unfit to be serialised, and with it every classifier that is trained there.
+    """
     row_id, task = "monotonically_increasing_id()", "spark_partition_id()"
     seen = f"{row_id} - shiftleft(bigint({task}), 33) + 1"
     taken = f"greatest({_FIRST_KEYS} / ({task} + 1), {_LEAST_FIRST_KEYS})"
     weight = f"least(ceil(({seen}) / {taken}), {MAX_RANGE_ROWS // SAMPLES_PER_RANGE})"
-    weighted = df.selectExpr("*", f"{weight} AS _weight", f"xxhash64({row_id}) AS _draw")
-    entry = F.struct(F.struct(*keys).alias("key"), "_weight")
-    sample = F.sort_array(F.collect_list(F.when(F.expr("_draw % _weight = 0"), entry)))
-    texts = F.transform(sample, lambda drawn: drawn.withField("key", F.to_json(drawn["key"])))
-    metrics = F.count("*").alias("rows"), F.to_json(texts).alias("sample")
-    return weighted.observe(observation, *metrics).drop("_weight", "_draw")
+    drawn = keys.selectExpr("struct(*) AS key", f"{weight} AS weight", f"xxhash64({row_id}) AS lot")
+    return drawn.where("lot % weight = 0").selectExpr("to_json(key) AS text", "weight").collect()
+
+
+def _cuts(sample: list[Row], count: int, keys: DataFrame) -> list[str]:
+    """The keys, as JSON and in Spark's order, that cut a sample into parts of like weight."""
+
+    def rough_order(drawn: Row) -> list[tuple]:
+        cells = map(json.loads(drawn.text).get, names)
+        return [(1, c) if isinstance(c, int | float) else (2, str(c)) if c else (0,) for c in cells]
 
+    names = keys.columns
+    ordered = sorted(sample, key=rough_order)
+    ends = list(accumulate(drawn.weight for drawn in ordered))
+    places = [bisect_right(ends, ends[-1] * i // count) for i in range(1, count)] if ends else []
+    cuts = [ordered[place].text for place in places]
+    # Only Spark knows the exact order of every type. A query on constants takes no job.
+    exact = F.transform(F.sort_array(_literal(cuts, keys)), lambda key: F.to_json(key))
+    return keys.sparkSession.sql("VALUES 0").select(exact).collect()[0][0]
 
-def _cuts(sample: list[dict], count: int) -> list[str]:
-    """The keys, as JSON, that cut a sample into ``count`` parts of equal weight."""
-    if not sample:
-        return []
-    ends = list(accumulate(drawn["_weight"] for drawn in sample))
-    return [sample[bisect_right(ends, ends[-1] * i // count)]["key"] for i in range(1, count)]
 
+def _literal(texts: list[str], keys: DataFrame) -> Column:
+    return F.from_json(F.lit(f"[{','.join(texts)}]"), T.ArrayType(keys.schema))
 
-def _cut_into_ranges(
-    df: DataFrame, keys: Sequence[str], observation: Observation
-) -> tuple[DataFrame, int]:
+
+def _cut_into_ranges(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """Add the ``_first`` and ``_last`` range that each row may go to; also give their number.
 
     The two differ only for a key that lies on a cut, and a frequent key lies on many. ``_cut`` is
     the first cut that is not below the row.
     """
-    observed = observation.get
-    count = _range_count(df.sparkSession, observed["rows"])
-    ranged = df.selectExpr("*", "0 AS _first", "0 AS _last")
     key_table = df.select(*keys)
-    cuts = _cuts(json.loads(observed["sample"]), count)
+    sample = _sample(key_table)
+    count = _range_count(df.sparkSession, sum(drawn.weight for drawn in sample))
+    cuts = _cuts(sample, count, key_table)
+    ranged = df.selectExpr("*", "0 AS _first", "0 AS _last")
     key, first, last = F.struct(*keys), F.col("_first"), F.col("_last")
 
-    def literal(some_cuts: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(some_cuts)}]"), T.ArrayType(key_table.schema))
-
     # A binary search with one projection per bit, so that it stays inside generated code.
     for bit in reversed(range(len(cuts).bit_length())):
         step = 1 << bit
-        pivots = literal(cuts[step - 1 :: 2 * step])
+        pivots = _literal(cuts[step - 1 :: 2 * step], key_table)
         below = F.get(pivots, F.shiftright(first, bit + 1)) < key
         up_to = F.get(pivots, F.shiftright(last, bit + 1)) <= key
         ranged = ranged.withColumns(
@@ -93,7 +102,7 @@ def _cut_into_ranges(
                 "_last": last + F.when(up_to, step).otherwise(0),
             }
         )
-    return ranged.withColumn("_cut", F.get(literal(cuts), first)), count
+    return ranged.withColumn("_cut", F.get(_literal(cuts, key_table), first)), count
 
 
 def _carried_in(
@@ -143,14 +152,12 @@ def with_position(
     further columns to the integer column that each sums over the earlier rows; it needs an order
     without ties. Like ``orderBy``, the result is sorted across its partitions.
 
-    The input is read more than once, so ``keep`` must write it, with its sort keys, as Parquet.
+    The input is read more than once, so ``keep`` writes it at once, with its sort keys, as Parquet.
     """
     totals = totals_before or {}
     keys = [key if isinstance(key, str) else f"_order{i}" for i, key in enumerate(order)]
     derived = {name: key for name, key in zip(keys, order) if not isinstance(key, str)}
-    observation = Observation()
-    stored = keep(_sampled(df.withColumns(derived), [*by, *keys], observation))
-    ranged, count = _cut_into_ranges(stored, [*by, *keys], observation)
+    ranged, count = _cut_into_ranges(keep(df.withColumns(derived)), [*by, *keys])
 
     # A band is either the keys between two cuts or the one key on a cut. The rows of such a key all
     # have the same position, so they are dealt over its ranges by their place in the staged files.
@@ -178,9 +185,7 @@ def carry_forward(
     ``order`` must be unique within a group. The input is read more than once, so it should be a
     stored table or a cheap projection of one.
     """
-    keys, observation = [*by, order], Observation()
-    _sampled(df.select(*keys), keys, observation).write.format("noop").mode("append").save()
-    ranged, count = _cut_into_ranges(df, keys, observation)
+    ranged, count = _cut_into_ranges(df, [*by, order])
     ranged = ranged.withColumnRenamed("_first", "_range").drop("_last")
     window = Window.partitionBy(*by, "_range").orderBy(order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -58,9 +58,16 @@ def test_ranges_are_even_although_the_tasks_that_wrote_the_rows_were_not(spark):
     assert len(ranges) == 16 and max(ranges) < 1.8 * 64_000 / 16
 
 
-def test_sample_and_row_count_cost_no_job(spark):
-    # One job stages the rows, and two sum up the ranges.
-    assert jobs_run_by(spark, lambda: with_position(spark.range(1_000), ["id"])) == 3
+def test_sample_and_row_count_take_one_job(spark):
+    # Besides it, one job stages the rows and two sum up the ranges.
+    assert jobs_run_by(spark, lambda: with_position(spark.range(1_000), ["id"])) == 4
+
+
+def test_keys_that_only_spark_can_order(spark):
+    odd = "if(id % 50 = 0, double('NaN'), sin(id))"
+    df = spark.range(400).selectExpr(f"array({odd}, NULL) AS pair", "id")
+    expected = df.selectExpr("id", "rank() OVER (ORDER BY pair)")
+    assert_same_rows(with_position(df, ["pair"]).drop("pair"), expected)
 
 
 def test_few_rows_and_none_are_ranked_like_many(spark):
