@@ -94,7 +94,7 @@ def predict_quantity(
 
     penalty = _PRIOR_ROWS / design.size
     learner = LinearRegression(regParam=penalty, standardization=False, weightCol="weight")
-    weighted = design.with_features().withColumn("weight", F.lit(1.0))
+    weighted = stage(design.with_features()).withColumn("weight", F.lit(1.0))
     error = F.greatest(F.expr("abs(label - prediction)"), F.lit(_OUTLIER_ERROR))
     for _ in range(1 + _REWEIGHTINGS):
         predicted = learner.fit(_train(weighted)).transform(weighted)
