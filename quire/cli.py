@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from quire.plans.archive import ExtractArchive
+from quire.plans.delivery import read_dated_extracts
 from quire.plans.lists import MergePolicy
 from quire.plans.monthly import extract_from_files, run_month, stored_extract
 from quire.queries.index import all_queries
@@ -54,6 +55,8 @@ def _archive(arguments: argparse.Namespace) -> None:
     archive = ExtractArchive(build_session(arguments.master), arguments.archive)
     if arguments.restore is not None:
         archive.restore(arguments.restore)
+    if arguments.add_delivered:
+        archive.add(read_dated_extracts(archive.spark, arguments.add_delivered))
     archive.inventory().orderBy("snapshot_date", "collection", ascending=False).show()
     print("version", archive.version())
     for folder in archive.unused_folders():
@@ -114,9 +117,10 @@ def _parser() -> argparse.ArgumentParser:
     sheets.add_argument("--output", required=True, help="a new folder for the sheets")
     sheets.set_defaults(run=_sheets)
 
-    archive = commands.add_parser("archive", help="show or roll back an archive of extracts")
+    archive = commands.add_parser("archive", help="show, fill or roll back an archive of extracts")
     archive.add_argument("archive", help="its folder")
     archive.add_argument("--restore", type=int, help="an earlier version to go back to")
+    archive.add_argument("--add-delivered", help="a delivery folder whose dated extracts to add")
     archive.set_defaults(run=_archive)
 
     repacking = commands.add_parser("repack", help="store a dump so that many tasks can read it")

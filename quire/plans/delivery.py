@@ -20,7 +20,7 @@ from quire.operators.columns import empty_to_null
 from quire.presets import COLLECTIONS, Collection
 from quire.schemas import COPY_KEY, EXTRACT, EXTRACT_COLUMNS, PROJECT_LIST
 from quire.sources.csv_records import csv_line
-from quire.sources.csv_tables import CsvFiles, CsvFormat, file_name
+from quire.sources.csv_tables import CsvFiles, CsvFormat, collection_of, file_name
 from quire.sources.files import Location
 from quire.sources.lists import SHEET_HEADERS, without_typed_cells
 from quire.sources.named_files import NamedFile, csv_header, write_named_files
@@ -95,14 +95,25 @@ def deliver(
     return [path for file in (*extract_files.values(), *list_files.values()) for path in file.paths]
 
 
-def open_delivery(spark: SparkSession, output: str) -> CsvFiles:
-    """All CSV files in the folders that ``deliver`` writes to, also those of earlier runs."""
+def read_delivery(spark: SparkSession, output: str) -> DataFrame:
+    """Every row of the delivered files, with its ``file_path`` and its ``place`` there, from 1."""
     folders = f"{{{EXTRACT_FOLDER},{LIST_FOLDER}}}"
     patterns = [f"{folders}/*.csv", f"{folders}/[0-9]*/*.csv"]
-    return CsvFiles.matching(Location(spark, output), patterns, lambda _: F.lit(None))
+    opened = CsvFiles.matching(Location(spark, output), patterns)
+    where = F.col("file").alias("file_path"), F.col("place")
+    return CsvFormat(_SHOWN, SHEET_HEADERS).rows(opened, *where)
 
 
-def read_delivery(spark: SparkSession, output: str) -> DataFrame:
-    """Every row of the delivered files, with its ``file_path`` and its ``place`` there, from 1."""
-    where = F.col("file").alias("file_path"), F.col("place")
-    return CsvFormat(_SHOWN, SHEET_HEADERS).rows(open_delivery(spark, output), *where)
+def read_dated_extracts(spark: SparkSession, output: str) -> DataFrame:
+    """The dated extract files of all past deliveries as one table, fit for ``ExtractArchive.add``.
+
+    Collection and date come from a file's name, and its columns may have changed over the years.
+    """
+    stamp = "[0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+    opened = CsvFiles.matching(
+        Location(spark, output) / EXTRACT_FOLDER,
+        [f"{stamp}/{stamp}-*.csv"],
+        lambda file: collection_of(F.regexp_replace(file, f"^{stamp}/{stamp}-", "")),
+    )
+    day = F.to_date(F.substring_index("file", "/", 1), "yy-MM-dd").alias("snapshot_date")
+    return CsvFormat(EXTRACT).rows(opened, day)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from quire import schemas
+from quire import cli, schemas
 from quire.plans.archive import ExtractArchive, latest_extract
 from quire.sources.files import Location
 from quire.sources.manifests import ConcurrentChange
@@ -140,3 +140,22 @@ def test_any_text_can_name_an_archived_collection(spark, tmp_path):
     assert_holds(archive, [], [])
     archive.add(extract_rows(spark, rows))
     assert_holds(archive, rows, rows)
+
+
+def test_the_command_line_archives_delivered_files_and_rolls_back(archive, tmp_path, capsys):
+    files = {
+        "22-12-05/22-12-05-böm.csv": "akz,idn\nL-7,07\n",
+        "23-02-06/23-02-06-iv.csv": "idn,jahr\n08,1700\n",
+        "iv.csv": "idn\nnot dated\n",
+    }
+    for name, text in files.items():
+        (tmp_path / "abzug" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "abzug" / name).write_text(text)
+
+    cli.main(["archive", archive.root, f"--add-delivered={tmp_path}"])
+    cli.main(["archive", archive.root, "--restore=1"])
+
+    added = [("böm", date(2022, 12, 5), "07"), ("iv", FEBRUARY, "08")]
+    assert_holds(archive, [*STORED[:2], *added], [STORED[0], *added], version=2)
+    assert_holds(archive, STORED, STORED[2:])
+    assert "version 3" in capsys.readouterr().out
