@@ -8,6 +8,10 @@ is the non-negative risk ``p * P+ + max(0, U- - p * P-)``.
 Under the logistic loss this is the greater of two smooth convex functions, which a Newton method
 minimises in a dozen steps. Every step is one pass over the statistics of all documents; nothing is
 sampled. The share ``p`` comes from best-bin estimation (Garg et al. 2021).
+
+A text is described by its shape and by how familiar its words and spellings are. The risk can say
+nothing about gibberish of a kind that the corpus lacks, so the penalty on the weights is centred on
+the presumption that a text is bad whose words are far stranger than those of the positives.
 """
 
 from __future__ import annotations
@@ -21,14 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.arrays import sigmoid
-from quire.llm.tasks import Columns, map_partitions, with_text_columns
+from quire.llm.lexicon import KINDS, Lexicon
+from quire.llm.tasks import sum_vectors, with_text_columns
 from quire.llm.text_statistics import STATISTIC_COUNT, text_statistics
 from quire.operators.joins import mark_matches
 from quire.sources.scratch import stage
 
-_COLUMNS = [f"statistic_{index}" for index in range(STATISTIC_COUNT)]
+_COLUMNS = [f"statistic_{index}" for index in range(STATISTIC_COUNT + len(KINDS))]
 # A statistic counts by how far it lies beyond these many standard deviations, on either side.
 _KNOTS = (0.0, 2.0)
+# Familiarity counts once more from so many below the mean, at first with this weight.
+_STRANGE_FROM, _PRESUMED_WEIGHT = 3.0, -8.0
 _LEAST_DEVIATION = 1e-3
 _MAX_PASSES, _TOLERANCE = 40, 1e-5
 # A ranker that learnt the positives by heart would make the prior too small, so it is held back by
@@ -37,10 +44,21 @@ _RANKER_ROWS = 100
 _SCORE_BINS, _PRIOR_CONFIDENCE = 2_000, 0.9
 
 
+def measure(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
+    """One row of statistics per text."""
+    return np.hstack([text_statistics(texts), lexicon.measure(texts)])
+
+
+def presumed_weights() -> np.ndarray:
+    """The weights before anything is learnt."""
+    return np.append(np.zeros(2 * len(_KNOTS) * len(_COLUMNS) + 1), [_PRESUMED_WEIGHT] * len(KINDS))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """A linear model over how far a text's statistics lie from those of the positives."""
 
+    lexicon: Lexicon | None
     centre: np.ndarray
     deviation: np.ndarray
     weights: np.ndarray
@@ -49,25 +67,24 @@ class QualityModel:
     def features(self, statistics: np.ndarray) -> np.ndarray:
         standard = (statistics - self.centre) / self.deviation
         beyond = [np.maximum(side * standard - knot, 0) for knot in _KNOTS for side in (1, -1)]
-        return np.hstack([np.log1p(np.hstack(beyond)), np.ones((len(statistics), 1))])
+        strange = np.log1p(np.maximum(-standard[:, STATISTIC_COUNT:] - _STRANGE_FROM, 0))
+        return np.hstack([np.log1p(np.hstack(beyond)), np.ones((len(statistics), 1)), strange])
 
     def scores(self, statistics: np.ndarray) -> np.ndarray:
         return sigmoid((self.features(statistics) * self.weights).sum(axis=1))
 
 
-def _total(table: DataFrame, summand: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum a function of (statistics, is positive) over all rows. One vector per task is fetched."""
+def _total(
+    table: DataFrame, summand: Callable[[np.ndarray, np.ndarray], np.ndarray], *shape: int
+) -> np.ndarray:
+    """Sum a function of (statistics, is positive) over all rows."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        total = 0.0
+    def summands(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for rows in batches:
             statistics = np.column_stack([rows[name].to_numpy() for name in _COLUMNS])
-            total = total + summand(statistics, rows["positive"].to_numpy(zero_copy_only=False))
-        if np.ndim(total):
-            yield [[total.tobytes()]]
+            yield summand(statistics, rows["positive"].to_numpy(zero_copy_only=False))
 
-    per_task = map_partitions(table, add_up, "sums binary").collect()
-    return sum(np.frombuffer(row.sums) for row in per_task)
+    return sum_vectors(table, summands, shape)
 
 
 def _loss_expansion(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -95,7 +112,8 @@ class _Training:
             return np.stack([_loss_expansion(part, model.weights) for part in parts])
 
         sizes = np.array([[self.positives], [self.positives], [self.rows]])
-        return _total(self.table, expansions).reshape(3, -1) / sizes
+        count = len(model.weights)
+        return _total(self.table, expansions, 3, 1 + count + count**2) / sizes
 
     def minimise(self, model: QualityModel, mixture: np.ndarray, ridge: float) -> QualityModel:
         """Minimise ``a + max(0, b)``, where the rows of ``mixture`` make both from the risks."""
@@ -104,14 +122,15 @@ class _Training:
         for _ in range(_MAX_PASSES):
             trial = replace(model, weights=model.weights + step)
             (a, b), gradients, hessians = np.hsplit(mixture @ self.risks(trial), [1, size + 1])
-            risk = a[0] + max(0, b[0]) + ridge * trial.weights @ trial.weights / 2
+            learnt = trial.weights - presumed_weights()
+            risk = a[0] + max(0, b[0]) + ridge * learnt @ learnt / 2
             if risk > least + _TOLERANCE:
                 step = step / 2
                 continue
             model, gain, least = trial, least - risk, risk
             if gain < _TOLERANCE:
                 break
-            gradients[0] += ridge * model.weights
+            gradients[0] += ridge * learnt
             hessian = (hessians[0] + share * hessians[1]).reshape(size, size) + ridge * np.eye(size)
             along_a, along_b = np.linalg.solve(hessian, gradients.T).T
             # The share of b that lands the step on the kink at b = 0, as far as it is from 0 to 1.
@@ -127,17 +146,20 @@ class _Training:
             bins = ((1 - ranker.scores(statistics)) * (_SCORE_BINS - 1)).astype(int)
             return np.stack([np.bincount(b, minlength=_SCORE_BINS) for b in (bins[positive], bins)])
 
-        above = _total(self.table, histograms).reshape(2, -1).cumsum(axis=1)
+        above = _total(self.table, histograms, 2, _SCORE_BINS).cumsum(axis=1)
         positives, corpus = (above / above[:, -1:])[:, above[0] > 0]
         noise = np.sqrt(np.log(4 / (1 - _PRIOR_CONFIDENCE)) / (2 * above[:, -1])).sum()
         best = np.argmin((corpus + noise) / positives)
         return min(1.0, corpus[best] / positives[best])
 
 
-def _measured(documents: DataFrame) -> DataFrame:
+def _measured(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(lexicon)
     schema = ", ".join(f"{name} double" for name in _COLUMNS)
     texts = documents.select("doc_id", "text")
-    return with_text_columns(texts, lambda t: text_statistics(t).T.copy(), schema, keep_text=False)
+    return with_text_columns(
+        texts, lambda own: measure(own, shared.value).T.copy(), schema, keep_text=False
+    )
 
 
 def fit_quality(
@@ -149,8 +171,9 @@ def fit_quality(
     documents, is estimated unless given. Null ids are never trusted, a repeated document counts as
     often as it occurs, and without any trusted document every text scores 0.5.
     """
-    known = trusted.where("doc_id IS NOT NULL")
-    marked = stage(mark_matches(_measured(documents), known, ["doc_id"], "positive").drop("doc_id"))
+    known, lexicon = trusted.where("doc_id IS NOT NULL"), Lexicon.of(documents)
+    measured = _measured(documents, lexicon)
+    marked = stage(mark_matches(measured, known, ["doc_id"], "positive").drop("doc_id"))
     of_positives = [F.when(F.col("positive"), F.col(name)) for name in _COLUMNS]
     rows, positives, centre, deviation = marked.agg(
         F.count("*"),
@@ -158,27 +181,31 @@ def fit_quality(
         F.array(*[F.nvl(F.avg(column), F.lit(0.0)) for column in of_positives]),
         F.array(*[F.greatest(F.stddev_pop(c), F.lit(_LEAST_DEVIATION)) for c in of_positives]),
     ).first()
-    weights = np.zeros(2 * len(_KNOTS) * STATISTIC_COUNT + 1)
-    blank = QualityModel(np.array(centre), np.array(deviation), weights)
+    # The lexicon is added last, so that it does not travel with every step.
+    blank = QualityModel(None, np.array(centre), np.array(deviation), presumed_weights())
     if not positives:
-        return blank
+        return replace(blank, lexicon=lexicon, weights=0 * blank.weights)
 
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    training = _Training(marked.coalesce(cores), rows, positives)
+    training = _Training(marked, rows, positives)
     if prior is None:
         positives_against_corpus = np.array([[0.5, 0, 0], [0, 0, 0.5]])
         penalty = ridge + _RANKER_ROWS / positives
         prior = training.class_prior(training.minimise(blank, positives_against_corpus, penalty))
     non_negative_risk = np.array([[prior, 0, 0], [0, -prior, 1]])
-    return training.minimise(replace(blank, prior=float(prior)), non_negative_risk, ridge)
+    fitted = training.minimise(blank, non_negative_risk, ridge)
+    return replace(fitted, lexicon=lexicon, prior=float(prior))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add the ``score`` of each whole text: the probability, from 0 to 1, that it is good.
 
-    A null text scores as an empty one, whose statistics are all zero. Each row is scored by itself,
-    from its text alone, and passes through with its columns; an earlier ``score`` is replaced.
+    A null text scores as an empty one, and a very long text counts whole. Each row is scored by
+    itself, from its text alone, and passes through with its columns; an earlier ``score`` is
+    replaced. An empty table stays empty.
     """
-    return with_text_columns(
-        documents, lambda texts: [model.scores(text_statistics(texts))], "score double"
-    )
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def scores(texts: pa.Array) -> list[np.ndarray]:
+        return [shared.value.scores(measure(texts, shared.value.lexicon))]
+
+    return with_text_columns(documents, scores, "score double")

@@ -50,6 +50,22 @@ def _map_in_arrow(df: DataFrame, function: Callable, schema: T.StructType) -> Da
     return df.mapInArrow(as_batches, schema)
 
 
+def sum_vectors(
+    df: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
+    shape: tuple[int, ...],
+) -> np.ndarray:
+    """Add up the arrays that a function yields in all tasks. Only their sum reaches the driver."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        total = sum(function(batches), np.zeros(shape)).ravel()
+        yield np.flatnonzero(total), total[total != 0]
+
+    sums = map_partitions(df, add_up, "place long, value double").groupBy("place").sum("value")
+    places, values = (column.to_numpy() for column in sums.toArrow())
+    return np.bincount(places, values, np.prod(shape)).reshape(shape)
+
+
 def _readable(texts: pa.Array) -> pa.Array:
     """The texts with U+FFFD for bytes that are not UTF-8, which Spark lets through unchecked."""
     try:

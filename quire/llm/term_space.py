@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.arrays import owners, tally_pairs
 from quire.llm.block_max import SparseRows
-from quire.llm.tasks import SLICE_BYTES, Columns, map_partitions, text_slices
+from quire.llm.tasks import SLICE_BYTES, Columns, map_partitions, sum_vectors, text_slices
 from quire.llm.words import Words, plain_words
 
 # A word counts whole (0), and under its first four, five and six letters if those are telling.
@@ -117,17 +117,13 @@ def _document_frequencies(documents: DataFrame, terms: Terms) -> np.ndarray:
     shared = documents.sparkSession.sparkContext.broadcast(terms)
     size = sum(map(len, terms.values()))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        texts = np.zeros(size + 1, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for rows in text_slices(batches, 2 * SLICE_BYTES):
             row, axis, _ = _term_counts(rows["text"], shared.value)
-            texts[:-1] += np.bincount(axis[axis < size], minlength=size)
-            texts[-1] += np.count_nonzero(np.bincount(row))
-        yield np.flatnonzero(texts), texts[texts > 0]
+            with_words = np.count_nonzero(np.bincount(row))
+            yield np.append(np.bincount(axis[axis < size], minlength=size), with_words)
 
-    partial_counts = map_partitions(documents.select("text"), count, "axis long, texts long")
-    axis, texts = (c.to_numpy() for c in partial_counts.groupBy("axis").sum("texts").toArrow())
-    return np.bincount(axis, texts, size + 1)
+    return sum_vectors(documents.select("text"), count, (size + 1,))
 
 
 def fit_term_space(documents: DataFrame, labelled: DataFrame, emphasis: float) -> TermSpace:

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import random
+import string
 from statistics import mean
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quire.llm import queries
-from quire.llm.quality import fit_quality, score_quality
+from quire.llm.quality import fit_quality, measure, presumed_weights, score_quality
 from quire.llm.text_statistics import text_statistics
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
 
 def junk(seed: int) -> str:
     """Text that is corrupted on purpose, in one of three ways."""
-    text = prose(seed, 60)
+    text = prose(("junk", seed), 60)
     return [text.upper(), text.replace(" ", " ### "), f"{text.split()[0]} " * 60][seed % 3]
 
 
@@ -33,34 +35,52 @@ def model(spark):
 
 
 def test_the_share_of_good_text_is_estimated_and_junk_is_told_without_labels(model):
-    scores = model.scores(text_statistics(pa.array(TEXTS)))
+    scores = model.scores(measure(pa.array(TEXTS), model.lexicon))
     assert model.prior == pytest.approx(0.7, abs=0.03)
     assert (scores[TRUSTED : len(GOOD)] > 0.5).mean() > 0.99
     assert scores[len(GOOD) :].max() < 0.1
 
 
-def test_no_nearby_weights_have_a_lower_non_negative_risk(model):
-    features = model.features(text_statistics(pa.array(TEXTS)))
+def test_the_weights_are_those_of_a_plain_minimisation_of_the_non_negative_risk(model):
+    features, presumed = model.features(measure(pa.array(TEXTS), model.lexicon)), presumed_weights()
 
     def risk(weights):
         margins = features @ weights
         as_good, as_bad = np.logaddexp(0, -margins), np.logaddexp(0, margins)
         on_bad = as_bad.mean() - model.prior * as_bad[:TRUSTED].mean()
-        return model.prior * as_good[:TRUSTED].mean() + max(
-            0, on_bad
-        ) + 1e-3 * weights @ weights / 2
+        penalty = 1e-3 * np.square(weights - presumed).sum() / 2
+        return model.prior * as_good[:TRUSTED].mean() + max(0, on_bad) + penalty, on_bad
 
-    steps = np.random.default_rng(0).normal(0, 0.02, (300, len(model.weights)))
-    assert risk(model.weights) < min(map(risk, model.weights + steps)) + 1e-4
+    weights, trusted = presumed, model.prior * (np.arange(len(TEXTS)) < TRUSTED) / TRUSTED
+    for rate in np.geomspace(0.5, 0.001, 20_000):
+        slopes = 1 / (1 + np.exp(-features @ weights))
+        pull = trusted * (slopes - 1) + (risk(weights)[1] > 0) * (1 / len(TEXTS) - trusted) * slopes
+        weights = weights - rate * (pull @ features + 1e-3 * (weights - presumed))
 
+    steps = np.random.default_rng(0).normal(0, 0.02, (300, len(weights)))
+    assert risk(model.weights)[0] < min(map(risk, [weights, *model.weights + steps]))[0] + 1e-4
+    assert model.weights == pytest.approx(weights, abs=0.1)
 
-def test_accuracy_on_held_out_labels(spark, data_root):
+
+def test_accuracy_on_held_out_labels_and_on_gibberish(spark, data_root, monkeypatch):
+    def fit_and_keep(*arguments):
+        fitted.append(fit_quality(*arguments))
+        return fitted[0]
+
+    fitted = []
+    monkeypatch.setattr(queries, "fit_quality", fit_and_keep)
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     scores = queries.quality_scores(spark, f"{data_root}/sf0.1")
     rows = scores.where("held_out").join(labels, "doc_id").collect()
     assert mean(row.predicted for row in rows if row.quality) > 0.99
     assert mean(row.predicted for row in rows if not row.quality) < 0.05
 
+    # Enciphered on purpose: the texts keep their shape and lose their words.
+    letters = "".join(random.Random(0).sample(string.ascii_lowercase, 26))
+    gibberish = F.translate("text", string.ascii_letters, letters + letters.upper()).alias("text")
+    texts = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("n_chars > 200")
+    assert score_quality(texts.select(gibberish), fitted[0]).agg(F.max("score")).first()[0] < 0.3
+
 
 def test_statistics_do_not_depend_on_the_neighbouring_texts():
     texts = ["a b a b", None, "b b", "", "B 1 #"]
