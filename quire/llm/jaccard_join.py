@@ -14,10 +14,10 @@ from fractions import Fraction
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.llm.shingle_sets import Shingling
+from quire.llm.shingle_sets import Shingling, candidate_cost
 from quire.llm.tasks import Columns, map_partitions
 from quire.llm.union_find import STARS, stars, union_find
 from quire.operators.columns import compute_once
@@ -26,6 +26,8 @@ from quire.sources.scratch import discard, stage
 
 # The most sets on either side of a tile.
 _TILE_SIDE = 512
+# The sizes in a band differ by less than one in so many.
+_BANDS_PER_LOG = 256
 # Lists are crowded while their open pairs outnumber their entries by this factor.
 _CROWDED = 8
 
@@ -45,7 +47,7 @@ def _entries(sets: DataFrame, members: DataFrame) -> DataFrame:
     distinct = prefixes.join(members.where("item = first"), "item", "left_semi")
     listed = distinct.select("*", F.posexplode("prefix").alias("place", "token"))
     return listed.selectExpr(
-        "token", "item", "size", "level", "shared", "shared - place AS remaining", "item AS root"
+        "token", "item", "size", "level", "shared - place AS remaining", "item AS root"
     )
 
 
@@ -54,37 +56,94 @@ def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
 
 
+def _level_to_reach(size: Column, threshold: Fraction) -> Column:
+    """The least level at which an entry lies in its set's prefix for a partner of some size."""
+    whole = threshold.numerator + threshold.denominator
+    scaled = threshold.numerator * (F.col("size") + size) + whole - 1
+    least_overlap = F.call_function("div", scaled, F.lit(whole))
+    return F.greatest(least_overlap - F.col("remaining") + 1, F.lit(1))
+
+
+def _with_revised_levels(entries: DataFrame) -> DataFrame:
+    """Lower a set's level where the lists show that to be cheaper.
+
+    An entry meets the bulk of its list only ``from_level`` on. A set that just misses a large group
+    has that group's tokens in nothing but the lengthened part of its prefix.
+    """
+    own, size = Window.partitionBy("item"), F.col("size")
+    below = own.orderBy("from_level").rangeBetween(Window.unboundedPreceding, -1)
+    meetings = F.sum(F.expr("if(outsider, members, outsiders)"))
+
+    def option(level: Column, met: Column) -> Column:
+        return F.struct(candidate_cost(met, level, size).alias("cost"), level.alias("level"))
+
+    lower = F.expr("least(from_level - 1, level)")
+    shortened = F.when(lower > 0, option(lower, F.coalesce(meetings.over(below), F.lit(0))))
+    unchanged = option(F.col("level"), meetings.over(own))
+    options = entries.withColumn("option", F.least(shortened, unchanged))
+    return options.withColumn("level", F.min("option").over(own)["level"])
+
+
 def _open_entries(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The entries that may still meet another class, with the counts of their lists.
+    """The entries that may still meet another class, with the ``members`` of their lists.
 
     An ``outsider`` is not of the largest class in its list, and every open pair has one.
     """
     classes = entries.groupBy("token", "root").agg(
-        F.count("*").alias("members"), F.min("size").alias("smallest")
+        F.count("*").alias("members"), F.min("size").alias("smallest"), F.sum("size").alias("sizes")
     )
     lists = classes.groupBy("token").agg(
         F.sum("members").alias("members"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
         F.max(F.struct("members", "root"))["root"].alias("main"),
         F.min("smallest").alias("smallest"),
+        F.round(F.sum("sizes") / F.sum("members")).cast("long").alias("usual"),
     )
-    reach, sizes = F.expr("remaining + level - 1"), F.expr("size + smallest")
     listed = match(entries, lists.where("outsiders > 0"), ["token"])
-    in_reach = listed.where(_suffices(reach, sizes, threshold))
-    return in_reach.withColumn("outsider", F.expr("root != main")).drop("main", "smallest")
+    listed = listed.withColumn("outsider", F.expr("root != main"))
+    listed = listed.withColumn("from_level", _level_to_reach(F.col("usual"), threshold))
+    in_reach = _level_to_reach(F.col("smallest"), threshold) <= F.col("level")
+    revised = _with_revised_levels(listed.where(in_reach)).where(in_reach)
+    return revised.select(*entries.columns, "members", "outsider")
 
 
 def _all_outsiders(entries: DataFrame) -> DataFrame:
-    return entries.withColumns({"probing": F.col("outsider"), "probes": F.col("outsiders")})
+    return entries.withColumn("probing", F.col("outsider"))
 
 
 def _one_outsider(entries: DataFrame, attempt: int) -> DataFrame:
     """Let one outsider of each list probe: at first the most ordinary set, later any."""
-    oddity = F.lit(0) if attempt else F.expr("1 - shared / size")
+    oddity = F.lit(0) if attempt else F.expr("1 - remaining / size")
     leader = F.min(F.struct(oddity, F.xxhash64("item", F.lit(attempt)), "item"))["item"]
     leaders = entries.where("outsider").groupBy("token").agg(leader.alias("leader"))
-    led = match(entries, leaders, ["token"])
-    return led.withColumns({"probing": F.expr("item = leader"), "probes": F.lit(1)})
+    return match(entries, leaders, ["token"]).withColumn("probing", F.expr("item = leader"))
+
+
+def _meetings(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``probing`` entry as ``a``, with each entry ``b`` of its list that is not too large.
+
+    A list is divided into bands of like sizes. A probe goes only to the bands that it can reach,
+    and there both sides are dealt into tiles.
+    """
+    cell, band = ["token", "band"], F.floor(_BANDS_PER_LOG * F.log("size"))
+    entry = F.struct("item", "size", "level", "remaining", "root", "probing").alias("entry")
+    listed = entries.select("token", band.alias("band"), entry)
+    bands = listed.groupBy(*cell).agg(F.count("*").alias("b"), F.min("entry.size").alias("least"))
+    offered = match(entries.where("probing"), bands, ["token"])
+    sent = offered.where(_level_to_reach(F.col("least"), threshold) <= F.col("level"))
+    loads = sent.groupBy(*cell, "b").agg(F.count("*").alias("a"))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        parts = {name: F.ceil(F.col(name) / _TILE_SIDE) for name in (own, other)}
+        return match(side, loads, cell).select(
+            *cell,
+            F.pmod(F.xxhash64("entry.item"), parts[own]).alias(f"{own}_part"),
+            F.explode(F.sequence(F.lit(0), parts[other] - 1)).alias(f"{other}_part"),
+            F.col("entry").alias(own),
+        )
+
+    probes = tiled(sent.select(*cell, entry), "a", "b")
+    return probes.join(tiled(listed, "b", "a"), [*cell, "a_part", "b_part"])
 
 
 def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
@@ -92,22 +151,11 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
     The sizes of a pair fix the overlap that it needs, and so shorten both its prefixes.
     """
-
-    def tiled(side: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        parts = {total: F.ceil(F.col(total) / _TILE_SIDE) for total in (own, other)}
-        return side.select(
-            "token",
-            F.pmod(F.xxhash64("item"), parts[own]).alias(own),
-            F.explode(F.sequence(F.lit(0), parts[other] - 1)).alias(other),
-            F.struct("item", "size", "level", "remaining", "root", "probing").alias(name),
-        )
-
-    probes = tiled(entries.where("probing"), "a", "probes", "members")
-    met = probes.join(tiled(entries, "b", "members", "probes"), ["token", "probes", "members"])
     level = F.least("a.level", "b.level")
     reach = F.least("a.remaining", "b.remaining") + level - 1
     return (
-        met.where("a.root != b.root AND (a.item < b.item OR NOT b.probing)")
+        _meetings(entries, threshold)
+        .where("a.root != b.root AND (a.item < b.item OR NOT b.probing)")
         .where(_suffices(reach, F.expr("a.size + b.size"), threshold))
         .where(_suffices(F.least("a.size", "b.size"), F.expr("a.size + b.size"), threshold))
         .groupBy(

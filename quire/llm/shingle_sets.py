@@ -14,11 +14,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.arrays import bounds_of, list_array, owners, ranges, tally_pairs
@@ -34,6 +35,16 @@ _SETS = (
 # Verifying this many tokens of a candidate costs about as much as meeting it in one token's list.
 _TOKENS_PER_MEETING = 16
 
+Numbers = TypeVar("Numbers", np.ndarray, Column)
+
+
+def candidate_cost(meetings: Numbers, level: Numbers, size: Numbers) -> Numbers:
+    """The estimated work for a set whose prefix meets other sets so often in its tokens' lists.
+
+    As a candidate takes ``level`` meetings, they also bound the candidates that must be verified.
+    """
+    return meetings + meetings / level * size / _TOKENS_PER_MEETING
+
 
 @dataclass(frozen=True)
 class Shingling:
@@ -56,15 +67,11 @@ class Shingling:
         return -(-sizes * self.threshold.numerator // self.threshold.denominator)
 
     def levels(self, frequencies: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The cheapest level for each set, given the ascending frequencies of its shared tokens.
-
-        The prefix meets one other set for each entry in its tokens' lists. As a candidate takes
-        ``level`` of those meetings, they also bound the candidates that have to be verified.
-        """
+        """The cheapest level for each set, given the ascending frequencies of its shared tokens."""
         level, overlap = np.arange(1, self.max_level + 1), self.least_overlap(sizes)[:, None]
         met, starts, ends = bounds_of(frequencies - 1), bounds[:-1, None], bounds[1:, None]
         meetings = met[np.clip(ends - overlap + level, starts, ends)] - met[starts]
-        cost = meetings + meetings / level * sizes[:, None] / _TOKENS_PER_MEETING
+        cost = candidate_cost(meetings, level, sizes[:, None])
         return 1 + np.where(level <= overlap, cost, np.inf).argmin(axis=1)
 
     def _members(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

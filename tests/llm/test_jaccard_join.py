@@ -114,6 +114,20 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sum(counts) < 5 * len(rows)
 
 
+def test_sets_that_just_miss_a_large_group_stay_out_of_its_lists(spark):
+    words = prose("original", 150).split()
+
+    def with_edits(n: int, edits: int) -> str:
+        places = {5 + n % 40 + 45 * edit for edit in range(edits)}
+        return " ".join(f"w{n}" if place in places else word for place, word in enumerate(words))
+
+    rows = [(n, with_edits(n, 1 if n < 100 else 3)) for n in range(300)]
+    sets = STRICT.sets(documents(spark, rows))
+    entries = jaccard_join._entries(sets, jaccard_join._with_representatives(sets))
+    listed = jaccard_join._open_entries(entries, STRICT.threshold)
+    assert_same_rows(sets.join(listed, "item", "left_semi").select("doc_id"), zip(range(100)))
+
+
 def test_higher_levels_leave_fewer_candidates(spark, monkeypatch):
     draw, counts = random.Random(0), verified_pairs(monkeypatch)
     rows = [(n, " ".join(map(str, draw.sample(range(400), 100)))) for n in range(80)]
