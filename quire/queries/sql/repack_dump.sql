@@ -1,3 +1,3 @@
-SELECT row_number() OVER (ORDER BY line_no) AS line_no, octet_length(line) AS byte_count,
-    md5(line) AS line_md5
-FROM dump_lines
+SELECT CASE WHEN writable THEN row_number() OVER (PARTITION BY writable ORDER BY line_no) END AS line_no,
+    octet_length(line) AS byte_count, md5(line) AS line_md5
+FROM (SELECT *, NOT regexp_matches(hex(line), '^(..)*0A') AS writable FROM dump_lines)
