@@ -235,7 +235,9 @@ def find_contamination(
     more cover at least ``threshold`` of its words; case and punctuation do not count. ``matches``
     lists those items, best first, with their tiles as word offsets. Without any, ``coverage`` is 0.
     Texts and items that are null or shorter than ``min_match`` match nothing. Repeated rows and
-    rows without an id are judged like any other, and further columns are ignored.
+    rows without an id are judged like any other, and further columns are ignored. Of items with
+    equal coverage the greater id comes first. Very long texts are searched whole, and an empty
+    table gives no rows.
     """
     return _contamination(documents, benchmark, min_match, threshold).selectExpr(
         "key.doc_id",

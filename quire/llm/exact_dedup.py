@@ -86,6 +86,7 @@ def exact_duplicate_groups(documents: DataFrame, hash_bits: int = 64) -> DataFra
     ``group_size``, ``kept``, ``text_sha256`` of the normalised text, and the chunk hashes as
     ``recipe``. Exactly one row of a group is kept, also where ids repeat or are missing. Other
     columns are ignored. Fewer ``hash_bits`` cause more variants, but never a different grouping.
+    Very long texts are compared whole, and an empty table gives no rows.
 
     The input is read twice, and once more if hashes collide, so it should be a stored table.
     """

@@ -197,6 +197,7 @@ def score_documents(
     ``base_score`` is the log10 probability under add-one unigrams. A null or empty text is its end
     alone. Rows that repeat or lack an id are counted and scored like any other, and further columns
     are ignored. A model without training text knows no token and gives every text the score 0.
+    A very long text is scored whole, and an empty table gives no rows.
 
     A shard that would be asked for more than ``shard_keys`` keys answers from several tasks.
     """

@@ -183,7 +183,8 @@ def remove_duplicate_lines(
     id counts as least. Lines end at line feeds, blank lines always stay, and equal lines are
     recognised by a 64-bit hash. Every row stays, even if its text becomes empty; a null text stays
     null. Rows that agree in id and text are one document and get the same result. Other columns
-    pass through, except for one named ``removed_lines``, which is replaced.
+    pass through, except for one named ``removed_lines``, which is replaced. Very long texts and
+    lines count whole, and an empty table stays empty.
 
     ``block_chars`` bounds how much text of one bucket a task compares at once.
     """

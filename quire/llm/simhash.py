@@ -156,7 +156,8 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the least
     ``doc_id`` that links lead to, or null if none of those rows has an id. Null and blank texts
-    link like any other. Repeated rows are repeated in the result; other columns are ignored.
+    link like any other. Repeated rows are repeated in the result; other columns are ignored. Very
+    long texts count whole, and an empty table gives no rows.
     """
     classes = _document_classes(documents, shingle_words, max_distance)
     least = classes.groupBy("root").agg(F.min("key.doc_id").alias("component_id"))

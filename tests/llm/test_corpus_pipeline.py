@@ -9,6 +9,7 @@ import corpus_pipeline
 from quire.sources.files import Location
 from quire.sources.scratch import scratch_path
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.support import assert_same_rows
 
 ITEM = prose("benchmark item", 30)
 ORIGINAL = prose("original", 300)
@@ -74,3 +75,12 @@ def test_packing_takes_odd_rows(spark, folder):
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_every_stage_takes_an_empty_table(spark, folder, stage):
     assert stage(spark, corpus(spark, []), folder).collect() == []
+
+
+@pytest.mark.parametrize(("rows", "kept"), [([], []), (ODD_ROWS, [1, 4, 5, 5, None, 6, 7, 8])])
+def test_the_whole_pipeline_takes_empty_and_odd_tables(spark, folder, tmp_path, rows, kept):
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels.parquet", "benchmark.parquet"):
+        (tmp_path / name).symlink_to(f"{folder}/{name}")
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert_same_rows(pieces.where("piece = 0").select("doc_id"), zip(kept))

@@ -117,6 +117,13 @@ def test_odd_rows_and_items(spark):
     assert_same_rows(drop_contaminated(rows, benchmark(spark, items)), clean)
 
 
+def test_items_of_equal_coverage_are_listed_by_descending_id(spark):
+    items = [(n, prose(n)) for n in (2, 9, 5)]
+    text = " ".join(item for _, item in items)
+    found = find_contamination(documents(spark, [(1, text)]), benchmark(spark, items)).first()
+    assert [(match.item_id, match.coverage) for match in found.matches] == [(9, 1), (5, 1), (2, 1)]
+
+
 def test_empty_tables(spark):
     some = [(1, prose(1))]
     assert find_contamination(documents(spark, []), benchmark(spark, some)).collect() == []
