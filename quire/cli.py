@@ -47,8 +47,7 @@ def _sheets(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     if Location(spark, arguments.output).exists():
         raise SystemExit(f"{arguments.output} exists and may hold edited sheets; name a new folder")
-    lists = read_lists(spark, arguments.lists)
-    write_sheets(lists.orderBy("collection", "position"), arguments.output)
+    write_sheets(read_lists(spark, arguments.lists), arguments.output)
 
 
 def _archive(arguments: argparse.Namespace) -> None:

@@ -94,7 +94,8 @@ def run_month(
         merged = reconcile(project_list, stored_extract(spark, output), policy, project)
         with cached(merged):
             publish(merged, f"{output}/lists", run_date, write_lists)
-            write_sheets(merged, sheets.path, collections, layouts, run_paths(sheets, run_date))
+            paths = run_paths(sheets, run_date)
+            write_sheets(merged, sheets.path, collections, layouts, paths, is_sorted=True)
 
     state, files = [__version__], files_digests(spark, dump, blocklist, lists)
     for work, first_output, inputs in (

@@ -155,16 +155,22 @@ class Location:
             raise FileExistsError(target.path)
         system.mkdirs(destination.getParent())
         if system.getUri().getScheme() == "file":
-            # The layer for checksums would take two steps.
-            system = system.getRawFileSystem()
+            # The usual layer for checksums would take two steps.
+            plain = self._hadoop("fs.RawLocalFileSystem")()
+            plain.initialize(system.getUri(), system.getConf())
+            system = plain
         if not system.rename(path, destination):
             if not replace:
                 raise FileExistsError(target.path)
-            choices = self._hadoop("fs.Options").Rename
-            options = self.spark.sparkContext._gateway.new_array(choices, 1)
-            options[0] = choices.OVERWRITE
-            files = self._hadoop("fs.FileContext").getFileContext(system.getUri(), system.getConf())
-            files.rename(path, destination, options)
+            self._rename_over(target)
+
+    def _rename_over(self, target: Location) -> None:
+        """Rename on a file system that, like HDFS, replaces a file only when asked to."""
+        (system, path), choices = self._resolve(), self._hadoop("fs.Options").Rename
+        options = self.spark.sparkContext._gateway.new_array(choices, 1)
+        options[0] = choices.OVERWRITE
+        files = self._hadoop("fs.FileContext").getFileContext(system.getUri(), system.getConf())
+        files.rename(path, target._resolve()[1], options)
 
     @contextmanager
     def workspace(self) -> Iterator[Location]:

@@ -54,9 +54,12 @@ _FOLDER_COLUMN = "list_of"
 
 
 def _unchanged_cells(project_list: DataFrame) -> DataFrame:
-    """Fill the cells that ``load_sheets`` has kept as typed where nothing was, as on new rows."""
-    kept = {typed_name(n): n for n in _INTERPRETED if typed_name(n) in project_list.columns}
-    return project_list.withColumns({k: F.nvl(k, F.col(n).cast("string")) for k, n in kept.items()})
+    """The cells to write for the interpreted columns: what was typed, or else their value."""
+    present, cells = set(project_list.columns), {}
+    for name in present.intersection(_INTERPRETED):
+        sources = [source for source in (typed_name(name), name) if source in present]
+        cells[typed_name(name)] = F.coalesce(*[F.col(source).cast("string") for source in sources])
+    return project_list.withColumns(cells)
 
 
 def write_sheets(
@@ -65,12 +68,13 @@ def write_sheets(
     collections: Iterable[str] = (),
     layouts: Mapping[str, Layout] | None = None,
     paths: Callable[[str], Sequence[str]] = lambda name: [name],
+    is_sorted: bool = False,
 ) -> None:
     """Write one CSV file per collection, also for the named ``collections`` that have no rows.
 
-    Merged lists are written as they are sorted, by ``position``, and others by ``row_no``.
-    ``layouts`` are those of the sheets that the lists came from, whose headers and order are kept.
-    ``paths`` turns the name of a file into the places of its copies.
+    Merged lists stand by ``position``, and others by ``row_no``. A list that comes straight from a
+    merge ``is_sorted`` already. ``layouts`` are those of the sheets that the lists came from, whose
+    headers and order are kept. ``paths`` turns the name of a file into the places of its copies.
     """
     columns = without_typed_cells(project_list).drop("collection").columns
     usual = {name: SHEET_HEADERS.get(name, name) for name in columns}
@@ -80,9 +84,10 @@ def write_sheets(
         own = {typed_name(n) if n in _INTERPRETED else n: text for n, text in layout.items()}
         chosen[collection] = own | {n: usual[n] for n in _MERGED_COLUMNS if n in usual.keys() - own}
 
-    rows, order = _unchanged_cells(project_list), "position"
-    if ("position", "bigint") not in rows.dtypes:
-        rows, order = rows.repartitionByRange("collection", "row_no"), "row_no"
+    rows = _unchanged_cells(project_list)
+    order = "position" if ("position", "bigint") in rows.dtypes else "row_no"
+    if not is_sorted:
+        rows = rows.repartitionByRange("collection", order)
     write_collection_files(rows, folder, chosen, paths, [order])
 
 

@@ -79,6 +79,23 @@ def test_a_failed_run_leaves_every_file_whole_and_no_other_is_touched(spark, tmp
     assert contents(tmp_path) == old | {"0.csv": "c\nnew\n"}
 
 
+def test_moving_replaces_a_file_only_on_request_and_never_a_folder(spark, tmp_path):
+    root = Location(spark, str(tmp_path))
+    for name in ("a", "b", "folder/c"):
+        (root / name).write(name.encode())
+    for target, replace in (("b", False), ("folder", True)):
+        with pytest.raises(FileExistsError):
+            (root / "a").move_to(root / target, replace)
+    (root / "a")._rename_over(root / "b")
+    assert contents(tmp_path) == {"b": "a", "folder/c": "folder/c"}
+
+
+def test_stored_lists_become_sheets_in_the_order_of_their_positions(spark, tmp_path):
+    lists = spark.range(3_000, 0, -1, 3).selectExpr("'iv' AS collection", "id AS position")
+    write_sheets(lists, str(tmp_path))
+    assert csv_rows(tmp_path / "iv.csv")[1:] == [[str(n)] for n in range(1, 3_001)]
+
+
 def test_a_row_without_a_file_is_not_dropped_in_silence(spark, tmp_path):
     rows = spark.range(1).selectExpr("'v' AS collection", "id AS position")
     with pytest.raises(PySparkException, match="no file is named for v"):
