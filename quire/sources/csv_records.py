@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -25,9 +26,18 @@ from quire.sources.files import Location
 from quire.sources.scratch import stage
 from quire.sources.splits import SPLIT, place_in_file, scanned, stage_splits
 
+# Options for Spark's CSV code under which quotes are doubled and no space is trimmed.
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 _QUOTED = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
 _ENDS_INSIDE = rf'\A(?:{_CELL},)*+"{_QUOTED}\z'
+_LINE_ENDS = ("\n", "\r", "\r\n")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # For a split that starts outside a cell and one that starts inside: whether a line ``continues`` a
@@ -51,17 +61,26 @@ def csv_line(cells: Iterable[str]) -> Column:
     return F.expr(line if len(texts) > 1 else f"""nvl(nullif({line}, ''), '""')""")
 
 
-def _cells(record: Column) -> Column:
+def first_cells(record: Column, count: int) -> Column:
+    """So many cells of a record as the fields ``_0``, ``_1``, ...; empty and missing ones are null.
+
+    This is Spark's own parser, and fastest if the record has just that number of cells.
+    """
+    # The parser would take U+FEFF at the very start for a byte order mark, so a cell is put first.
+    schema = ", ".join(["lead string", *(f"_{place} string" for place in range(count))])
+    return F.from_csv(F.concat(F.lit(","), record), schema, {**DIALECT, "lineSep": "\n"})
+
+
+def all_cells(record: Column) -> Column:
+    """The cells of a record, however many they are."""
+
     def unquoted(cell: Column) -> Column:
         inner = F.replace(F.regexp_extract(cell, f'"({_QUOTED})"', 1), F.lit('""'), F.lit('"'))
         rest = F.regexp_replace(cell, rf'\A"{_QUOTED}"', "")
         return F.when(cell.startswith('"'), F.concat(inner, rest)).otherwise(cell)
 
-    text = F.rtrim(record, F.lit("\r\n"))
-    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(record.contains('"'), F.transform(with_quotes, unquoted)).otherwise(
-        F.split(text, ",")
-    )
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    return F.transform(cells, unquoted)
 
 
 def _follow_quotes(lines: pa.RecordBatch, before: Mapping[str, pa.Scalar]) -> dict[str, pa.Array]:
@@ -84,17 +103,19 @@ def _follow_quotes(lines: pa.RecordBatch, before: Mapping[str, pa.Scalar]) -> di
 def _scanned_lines(root: Location, patterns: Iterable[str]) -> DataFrame:
     """Each line with its line end, and its state in both ``_CASES``."""
     paths = [f"{literal_pattern(root.path)}/{pattern}" for pattern in patterns]
-    files = root.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    reader = root.spark.read.schema("value string")
+    files = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
     ended, line = F.concat("value", F.lit("\n")), F.col("line")
     after_lone_returns = F.split(ended, r"(?<=\r)(?!\n)")
-    pieces = F.when(ended.contains("\r"), after_lone_returns).otherwise(F.array(ended))
+    has_lone_return = F.replace(ended, F.lit("\r\n")).contains("\r")
+    pieces = F.when(has_lone_return, after_lone_returns).otherwise(F.array(ended))
     lines = files.select("value", *place_in_file()).select(
         *SPLIT, "_id", F.posexplode(pieces).alias("piece", "line")
     )
     effects = {
         "opens": line.contains('"') & line.rlike(_ENDS_INSIDE),
         "stays": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE),
-        "blank": line.isin("\n", "\r", "\r\n"),
+        "blank": line.isin(*_LINE_ENDS),
     }
     states = ", ".join(f"{case} {_STATE}" for case in _CASES)
     return stage_splits(scanned(lines.withColumns(effects), _follow_quotes, states).drop(*effects))
@@ -107,7 +128,7 @@ def _relative_path(root: Location) -> Column:
 
 
 def _borders(lines: DataFrame, root: Location) -> DataFrame:
-    """Per split, its ``file``, whether it ``starts_inside`` a cell, and the ``earlier`` records.
+    """Per split, its ``file``, whether it ``starts_inside`` a cell, its and ``earlier`` records.
 
     A whole split acts on the state as a single line does, so this is ``_follow_quotes`` again.
     """
@@ -119,7 +140,8 @@ def _borders(lines: DataFrame, root: Location) -> DataFrame:
     unclosed = F.col("ends_inside") & F.lead("_offset").over(splits).isNull()
     complaint = F.raise_error(F.concat("_file", F.lit(" ends inside a quoted cell")))
     return stage(
-        lines.groupBy(*SPLIT)
+        lines.where("_may_end")
+        .groupBy(*SPLIT)
         .agg(last)
         .withColumn("swaps", F.count_if(opens & ~stays).over(splits))
         .withColumn("ends_inside", (F.nvl(last_set, F.lit(0)) + F.col("swaps")) % 2 == 1)
@@ -128,27 +150,40 @@ def _borders(lines: DataFrame, root: Location) -> DataFrame:
             *SPLIT,
             F.when(unclosed, complaint).otherwise(_relative_path(root)).alias("file"),
             "starts_inside",
+            records.alias("records"),
             (F.sum(records).over(splits) - records).alias("earlier"),
         )
     )
 
 
-def read_records(root: Location, patterns: Iterable[str]) -> DataFrame:
+class Records(NamedTuple):
+    """``records`` has ``file``, ``place`` and ``record``; ``sizes`` each file's ``row_count``."""
+
+    records: DataFrame
+    sizes: DataFrame
+
+
+def read_records(root: Location, patterns: Iterable[str]) -> Records:
     """The records of the files that some glob patterns find in a folder, or in folders found there.
 
-    Gives the ``file`` as a path from the root, the record's ``place`` in it, 0 for the header, and
-    its ``cells``. Files may be compressed; plain and bzip2 files are split. A file that ends inside
-    a quoted cell is an error, because it was cut off or a quote has swallowed its rows.
+    A ``file`` is a path from the root, and a record's ``place`` in it is 0 for the header. Files
+    may be compressed; plain and bzip2 files are split. A file that ends inside a quoted cell is an
+    error, because it was cut off or a quote has swallowed its rows.
     """
     lines = _scanned_lines(root, patterns)
-    placed = (
-        lookup(lines, _borders(lines, root), SPLIT)
-        .withColumn("state", F.expr("if(starts_inside, if_inside, if_outside)"))
-        .withColumn("place", F.expr("earlier + state.records - 1"))
-    )
-    spans_lines = F.expr("state.continues OR state.ends_inside")
-    whole = placed.where(~spans_lines & ~F.col("line").isin("\n", "\r", "\r\n"))
+    borders = _borders(lines, root)
+    state = {
+        name: F.expr(f"if(starts_inside, if_inside.{name}, if_outside.{name})")
+        for name in ("continues", "ends_inside", "records")
+    }
+    place = F.col("earlier") + state["records"] - 1
+    placed = lookup(lines, borders, SPLIT).withColumn("place", place)
+    spans_lines = state["continues"] | state["ends_inside"]
+    whole = placed.where(~spans_lines & ~F.col("line").isin(*_LINE_ENDS))
     in_order = F.sort_array(F.collect_list(F.struct("_offset", "_id", "piece", "line")))["line"]
     joined = placed.where(spans_lines).groupBy("file", "place").agg(F.array_join(in_order, ""))
     records = whole.select("file", "place", "line").union(joined)
-    return records.select("file", "place", _cells(F.col("line")).alias("cells"))
+    return Records(
+        records.select("file", "place", F.rtrim("line", F.lit("\r\n")).alias("record")),
+        borders.groupBy("file").agg(F.expr("sum(records) - 1 AS row_count")),
+    )

@@ -16,21 +16,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.operators.columns import quoted, unused_name
-from quire.operators.joins import lookup
-from quire.sources.csv_records import csv_line, literal_pattern, read_records
+from quire.operators.columns import compute_once, quoted, unused_name
+from quire.operators.joins import lookup, match
+from quire.sources.csv_records import (
+    DIALECT,
+    all_cells,
+    csv_line,
+    first_cells,
+    literal_pattern,
+    read_records,
+)
 from quire.sources.files import WITHOUT_CHECKSUM_FILES, Location
 from quire.sources.named_files import NamedFile, csv_header, write_named_files
 from quire.sources.outputs import replacing
 from quire.sources.scratch import stage
 
 _WRITING = {
+    **DIALECT,
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
     # With a checksum beside it, a file could not be read again once someone has edited it.
     **WITHOUT_CHECKSUM_FILES,
@@ -157,19 +161,17 @@ class CsvFiles:
 
         With ``widen``, cells that are filled beyond the end of the header get blank headers.
         """
-        if patterns:
-            records = read_records(root, patterns)
-        else:
-            records = root.spark.sql("SELECT '' file, 0L place, array('') cells LIMIT 0")
-        last_filled = "array_max(transform(cells, (cell, i) -> if(cell = '', 0, i + 1)))"
-        found = records.groupBy("file").agg(
-            F.expr("max(if(place = 0, cells, NULL)) AS header"),
-            F.expr(f"max({last_filled if widen else 0}) AS width"),
-            F.max("place").alias("row_count"),
-        )
-        header = F.expr("concat(header, array_repeat('', width - size(header))) AS header")
+        records, sizes = read_records(root, patterns)
+        parsed = records.select("file", "place", all_cells(F.col("record")).alias("cells"))
+        files = match(parsed.where("place = 0"), sizes, ["file"])
+        if widen:
+            last_filled = "array_max(transform(cells, (cell, i) -> if(cell = '', 0, i + 1)))"
+            widths = parsed.groupBy("file").agg(F.expr(f"max({last_filled}) AS width"))
+            padded = F.expr("concat(cells, array_repeat('', width - size(cells)))")
+            files = match(files, widths, ["file"]).withColumn("cells", padded)
         named = collection(F.col("file")).cast("string").alias("collection")
-        return CsvFiles(records, stage(found.select("file", named, header, "row_count")))
+        header = F.col("cells").alias("header")
+        return CsvFiles(records, stage(files.select("file", named, header, "row_count")))
 
     @staticmethod
     def in_folder(spark: SparkSession, folder: str, widen: bool = False) -> CsvFiles:
@@ -199,6 +201,15 @@ class CsvFiles:
         return [row[:-1] for row in sorted(firsts, key=lambda row: row[-1])]
 
 
+def _cell(places: Sequence[int | None]) -> str:
+    """SQL for a column's text, from its place under each ``kind`` of header, counted from 1."""
+    kinds = defaultdict(list)
+    for kind, place in enumerate(places, start=1):
+        kinds["string(NULL)" if place is None else f"cells._{place}"].append(str(kind))
+    cases = [f"WHEN kind IN ({', '.join(own)}) THEN {cell}" for cell, own in kinds.items()]
+    return f"CASE {' '.join(cases)} END" if len(kinds) > 1 else next(iter(kinds), "string(NULL)")
+
+
 def typed_name(column: str) -> str:
     """The name under which ``CsvFormat.rows`` keeps the cells of a column as they were typed."""
     return f"_typed_{column}"
@@ -261,14 +272,9 @@ class CsvFormat:
             if self.keep_others:
                 types |= {name: "string" for name in layout if unused_name(name, types) == name}
 
-        places = [[own.get(name.lower()) for name in types] for own in found]
         known = F.from_json(F.lit(json.dumps(headers)), "array<array<string>>")
-        own_places = F.element_at(
-            F.from_json(F.lit(json.dumps(places)), "array<array<int>>"),
-            F.array_position(known, F.col("header")).cast("int"),
-        )
-        files = opened.files.withColumn("places", own_places)
-        texts = {name: f"nullif(get(cells, places[{i}]), '')" for i, name in enumerate(types)}
+        files = opened.files.withColumn("kind", F.array_position(known, F.col("header")))
+        texts = {name: _cell([own.get(name.lower()) for own in found]) for name in types}
         values = {name: f"try_cast({texts[name]} AS {kind})" for name, kind in types.items()}
         if "collection" in values:
             values["collection"] = "collection"
@@ -277,5 +283,8 @@ class CsvFormat:
             files = files.withColumn("earlier", earlier)
             values[self.row_number] = f"nvl({values[self.row_number]}, earlier + place)"
         values |= {typed_name(name): texts[name] for name in as_typed}
+        width = max(map(len, headers), default=0)
+        files = files.withColumn("padding", F.repeat(F.lit(","), width - F.size("header")))
         rows = lookup(opened.records.where("place > 0"), files, ["file"])
+        rows = compute_once(rows, cells=first_cells(F.concat("record", "padding"), width))
         return rows.select(*more, *[F.expr(f"{sql} AS {quoted(n)}") for n, sql in values.items()])

@@ -11,19 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.columns import quoted
-from quire.operators.joins import lookup
+from quire.operators.joins import lookup, match
 from quire.sources.scratch import stage
 from quire.sources.splits import SPLIT, scanned, stage_splits
 
 _PLACE = (*SPLIT, "_id")
 
 
-def _borders(rows: DataFrame, *at_end: str) -> DataFrame:
-    """Per split, the ``_shift`` from ids to numbers, and some columns of its last row."""
-    ends = [F.max_by(name, "_id").alias(name) for name in at_end]
-    splits = rows.groupBy(*SPLIT).agg(F.max("_id").alias("_id"), F.count("*").alias("_rows"), *ends)
+def _shifts(rows: DataFrame) -> DataFrame:
+    """Per split, the ``_id`` of its last row, and the ``_shift`` from ids to numbers."""
+    splits = rows.groupBy(*SPLIT).agg(F.max("_id").alias("_id"), F.count("*").alias("_rows"))
     up_to_end = F.sum("_rows").over(Window.orderBy(*SPLIT))
-    return splits.select(*SPLIT, *at_end, (up_to_end - F.col("_id")).alias("_shift"))
+    return splits.select(*_PLACE, (up_to_end - F.col("_id")).alias("_shift"))
 
 
 def numbered(placed: DataFrame, name: str, keep: Column | None = None) -> DataFrame:
@@ -36,7 +35,7 @@ def numbered(placed: DataFrame, name: str, keep: Column | None = None) -> DataFr
     row = F.struct(*[quoted(column) for column in placed.columns if column not in _PLACE])
     content = row if keep is None else F.when(keep, row)
     rows = stage_splits(placed.select(*_PLACE, content.alias("row")))
-    shifted = lookup(rows.where(F.isnotnull("row")), stage(_borders(rows)), SPLIT)
+    shifted = lookup(rows.where(F.isnotnull("row")), stage(_shifts(rows).drop("_id")), SPLIT)
     return shifted.select("row.*", F.expr("_id + _shift").alias(name))
 
 
@@ -66,8 +65,8 @@ def numbered_in_context(
 
     earlier = Window.partitionBy(*by).orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*[F.last(n, ignorenulls=True).over(earlier).alias(n) for n in marks])
-    borders = _borders(rows, *by, *marks).withColumns(as_numbers)
+    borders = match(rows.where("_may_end"), _shifts(rows), _PLACE).withColumns(as_numbers)
     joined = lookup(rows, stage(borders.select(*SPLIT, "_shift", carried.alias("_carried"))), SPLIT)
     context = {mark: F.coalesce(as_numbers.get(mark, mark), f"_carried.{mark}") for mark in marks}
     in_context = joined.withColumns({**context, name: F.expr("_id + _shift")})
-    return in_context.drop(*_PLACE, "_shift", "_carried")
+    return in_context.drop(*_PLACE, "_may_end", "_shift", "_carried")

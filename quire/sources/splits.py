@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -48,10 +49,12 @@ def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def scanned(placed: DataFrame, scan: Scan, added: str | None = None) -> DataFrame:
     """Run a scan through each split of rows that come straight from their files.
 
-    The scan may replace columns, and add those of the schema ``added``.
+    The scan may replace columns, and add those of the schema ``added``. A few rows of each split,
+    the last among them, are marked by ``_may_end``, so that its border is found without a sort.
     """
     ship_package(placed.sparkSession)
     schema = T.StructType([*placed.schema, *(T.StructType.fromDDL(added) if added else [])])
+    schema.add("_may_end", T.BooleanType())
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,6 +63,7 @@ def scanned(placed: DataFrame, scan: Scan, added: str | None = None) -> DataFram
             same_split = all(before.get(name) == rows[name][0] for name in SPLIT)
             columns = dict(zip(rows.schema.names, rows.columns))
             columns |= scan(rows, before if same_split else {})
+            columns["_may_end"] = np.arange(len(rows)) == len(rows) - 1
             result = pa.record_batch(columns, schema=arrow_schema)
             before = {name: result[name][-1] for name in columns}
             yield result

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from quire import cli, schemas
 from quire.plans.copies import lines_in_context
 from quire.sources import lines
-from quire.sources.csv_records import read_records
+from quire.sources.csv_records import all_cells, read_records
 from quire.sources.csv_tables import CsvFiles, CsvFormat
 from quire.sources.files import Location
 from tests.support import assert_same_rows, executed_plan, settings
@@ -40,13 +40,24 @@ def test_csv_records_are_those_of_a_sequential_parser(spark, tmp_path):
     (tmp_path / "a+b ö.csv").write_bytes(text.encode())
 
     with settings(spark, splits_of(600)):
-        records = read_records(Location(spark, str(tmp_path)), ["*.csv"])
+        records, sizes = read_records(Location(spark, str(tmp_path)), ["*.csv"])
 
     expected = filter(None, csv.reader(io.StringIO(text, newline="")))
-    assert sorted(records.collect()) == [("a+b ö.csv", *record) for record in enumerate(expected)]
+    cells = records.withColumn("record", all_cells(records["record"]))
+    assert sorted(cells.collect()) == [("a+b ö.csv", *record) for record in enumerate(expected)]
+    assert sizes.collect() == [("a+b ö.csv", records.count() - 1)]
     assert splits_read(spark, records) > 12
 
 
+def test_stray_quotes_and_rows_of_other_lengths_move_no_cell(spark, tmp_path):
+    text = 'akz,idn,signatur\r\n5" disk,01,a""b\r\nL-2\r\n"",03,"IV\r\n3",more\r\n,,\r\n'
+    (tmp_path / "iv.csv").write_bytes(text.encode())
+    assert_same_rows(
+        CsvFormat(schemas.RESTORATION_LIST).read_folder(spark, str(tmp_path)),
+        [('5" disk', "01", 'a""b'), ("L-2", None, None), (None, "03", "IV\r\n3"), [None] * 3],
+    )
+
+
 def test_a_csv_file_that_was_cut_inside_a_cell_is_refused(spark, tmp_path):
     (tmp_path / "iv.csv").write_text('idn,akz\n01,"L-\n02,L-2\n')
     with pytest.raises(PySparkException, match="iv.csv ends inside a quoted cell"):
