@@ -8,10 +8,12 @@ promising block first, and then skips all blocks whose ceiling is below its k-th
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from quire.llm.arrays import bounds_of, owners, ranges, run_bounds
+from quire.llm.sharded import pack, unpack
 
 # A term that one in so many vectors of a block has keeps its postings there as a row of a matrix.
 _DENSE_FROM = 24
@@ -80,9 +82,19 @@ class BlockMaxIndex:
     """Its size follows the postings. It prunes best if similar vectors are next to each other."""
 
     def __init__(self, vectors: SparseRows, term_count: int, block_size: int = 256) -> None:
-        rows, self._term_count = np.arange(len(vectors)), term_count
-        parts = (rows[start : start + block_size] for start in rows[::block_size])
-        self.blocks = [_Block(part, vectors.take(part)) for part in parts]
+        self._bounds, self._term_count, self._block_size = vectors.bounds, term_count, block_size
+        self._packed = pack(vectors.terms.astype(np.int32)), pack(vectors.weights.astype(float))
+
+    def __getstate__(self) -> dict:
+        """Only the packed vectors travel; they are a tenth the size of the blocks."""
+        return {name: value for name, value in vars(self).items() if name != "blocks"}
+
+    @cached_property
+    def blocks(self) -> list[_Block]:
+        vectors = SparseRows(self._bounds, *map(unpack, self._packed, (np.int32, float)))
+        rows, size = np.arange(len(vectors)), self._block_size
+        parts = (rows[start : start + size] for start in rows[::size])
+        return [_Block(part, vectors.take(part)) for part in parts]
 
     def _by_term(self, block: _Block, values: np.ndarray, otherwise: float) -> np.ndarray:
         spread = np.full(self._term_count, otherwise, values.dtype)
