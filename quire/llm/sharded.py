@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.arrays import bounds_of, run_bounds
 from quire.llm.tasks import Columns, map_large_groups
+from quire.operators.columns import union_by_name
 from quire.sources.scratch import stage
 
 STORED_ROWS = "shard long, size long, keys binary, values binary"
@@ -124,7 +125,9 @@ class ShardedTable:
         """
         width, replicas = self.width, -(-groups // self.shards)
 
-        def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        def answer(together: pa.Table) -> Columns:
+            is_request = together["block"].is_valid()
+            asked, stored = together.filter(is_request), together.filter(pc.invert(is_request))
             # A last entry of zeros takes the keys that are not found.
             known = np.append(keys_of(stored), np.uint64(0))
             values = np.hstack([values_of(stored, width), np.zeros((width, 1))])
@@ -134,13 +137,13 @@ class ShardedTable:
                 places = np.searchsorted(known[:-1], keys)
                 places[known[places] != keys] = -1
                 answers.append(_pack_runs(values[:, places], rows["size"].to_numpy()))
-            addressed = asked.select(["block", "shard", "size"])
-            return addressed.append_column("values", pa.chunked_array(answers, pa.binary()))
+            return *asked.select(["block", "shard", "size"]), pa.chunked_array(answers, pa.binary())
 
         dealt = requests.withColumn("replica", F.pmod(F.hash("block", "shard"), F.lit(replicas)))
         copied = self.rows.withColumn("replica", F.expr(f"explode(sequence(0, {replicas - 1}))"))
-        together = dealt.groupBy("shard", "replica").cogroup(copied.groupBy("shard", "replica"))
-        return stage_packed(together.applyInArrow(answer, _ANSWERS))
+        rows, number = union_by_name([dealt, copied]), F.col("shard") * replicas + F.col("replica")
+        answered = map_large_groups(rows, number, self.shards * replicas, answer, _ANSWERS)
+        return stage_packed(answered)
 
 
 def sum_by_key(
@@ -151,14 +154,15 @@ def sum_by_key(
 ) -> ShardedTable:
     """Add up the ``width`` measures sent for each key, and store ``finish`` of the sums."""
 
-    def add_up(rows: pa.Table) -> pa.Table:
+    def add_up(rows: pa.Table) -> Columns:
         keys = keys_of(rows)
         order = np.argsort(keys)
         starts = run_bounds(keys[order])[:-1]
         sums = np.add.reduceat(values_of(rows, width)[:, order], starts, axis=1)
-        return messages(0, keys[order[starts]], finish(sums), shards)
+        return messages(0, keys[order[starts]], finish(sums), shards).columns
 
-    rows = stage_packed(sent.groupBy("shard").applyInArrow(add_up, MESSAGES).drop("block"))
+    summed = map_large_groups(sent, F.col("shard"), shards, add_up, MESSAGES)
+    rows = stage_packed(summed.drop("block"))
     return ShardedTable(rows, shards, len(finish(np.zeros((width, 0)))))
 
 

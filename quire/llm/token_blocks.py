@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quire.llm.arrays import bounds_of, list_array, owners, ranges, run_bounds, tally
@@ -94,13 +94,17 @@ class TokenCorpus:
     _answers: dict[tuple[ShardedTable, Gram], DataFrame] = field(default_factory=dict)
 
     @cached_property
-    def _totals(self) -> tuple[int, int]:
-        return self.blocks.selectExpr("nvl(sum(words), 0)", "nvl(sum(tokens), 0)").first()
+    def _totals(self) -> Row:
+        return self.blocks.selectExpr(
+            "nvl(sum(words), 0) AS words",
+            "nvl(sum(tokens), 0) AS tokens",
+            "count(*) AS blocks",
+            f"nvl(max(block >> {_TASK_SHIFT}) + 1, 0) AS tasks",
+        ).first()
 
     def groups(self, gram: Gram, group_keys: int) -> int:
         """How many groups it takes for each to be sent about ``group_keys`` such grams at most."""
-        words, tokens = self._totals
-        keys = words if gram.order - gram.context == 1 else tokens
+        keys = self._totals.words if gram.order - gram.context == 1 else self._totals.tokens
         return max(1, -(-keys // group_keys))
 
     def send(self, compose: Callable[[Block], pa.Table]) -> DataFrame:
@@ -118,7 +122,7 @@ class TokenCorpus:
     ) -> DataFrame:
         """Call a function on each block and the rows of ``answers`` that name it."""
         task, turn = F.shiftright("block", _TASK_SHIFT), F.col("block") % (1 << _TASK_SHIFT)
-        count, tasks = self.blocks.agg(F.count("*"), F.nvl(F.max(task) + 1, F.lit(0))).first()
+        count, tasks = self._totals.blocks, self._totals.tasks
 
         def apply(rows: pa.Table) -> Columns:
             stored = rows["codes"].is_valid()
@@ -153,18 +157,15 @@ class TokenCorpus:
         ]
         layout = {gram: (n, table.width) for n, (table, gram) in enumerate(tables)}
 
-        def apply(stored: pa.Table, answered: pa.Table) -> pa.Table:
-            block = Block.read(stored, 0)
-
+        def apply(block: Block, answered: pa.Table) -> Columns:
             def measures(gram: Gram) -> np.ndarray:
                 number, width = layout[gram]
                 rows = answered.filter(pc.equal(answered["table"], number)).sort_by("shard")
                 return values_of(rows, width)[:, ranked(block.keys(gram))[1]]
 
-            return function(block, measures)
+            return function(block, measures).columns
 
-        together = self.blocks.groupBy("block").cogroup(union_by_name(answers).groupBy("block"))
-        return together.applyInArrow(apply, schema)
+        return self.receive(union_by_name(answers), apply, schema)
 
 
 def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

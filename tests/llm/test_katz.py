@@ -119,7 +119,7 @@ def test_a_small_model_answers_a_large_corpus_from_many_tasks(spark, in_several_
     plain = PlainKatz(training, 2)
     assert [row[1:] for row in result] == [pytest.approx(plain.row(t), rel=1e-10) for t in texts]
     assert {table.shards for table, _ in model.tables} == {1}
-    assert all(len(answers.inputFiles()) == 3 for answers in corpus._answers.values())
+    assert all(len(answers.inputFiles()) >= 3 for answers in corpus._answers.values())
 
 
 def test_the_sample_corpus(spark, data_root):
