@@ -18,6 +18,7 @@ from quire.sources.files import Location
 from quire.sources.lines import read_dump, repack
 from quire.sources.lists import read_lists, write_sheets
 from quire.sources.outputs import protect_inputs
+from quire.sources.scratch import stage
 
 
 def _monthly(arguments: argparse.Namespace) -> None:
@@ -56,6 +57,13 @@ def _archive(arguments: argparse.Namespace) -> None:
         archive.restore(arguments.restore)
     if arguments.add_delivered:
         archive.add(read_dated_extracts(archive.spark, arguments.add_delivered))
+    if arguments.compact:
+        archive.compact()
+    if arguments.audit:
+        faults = stage(archive.audit().where("status IN ('damaged', 'lost')"))
+        if not faults.isEmpty():
+            faults.orderBy("snapshot_date", "collection", "copy").show()
+            raise SystemExit(f"{faults.count()} stored extracts are not as they were written")
     archive.inventory().orderBy("snapshot_date", "collection", ascending=False).show()
     print("version", archive.version())
     for folder in archive.unused_folders():
@@ -120,6 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("archive", help="its folder")
     archive.add_argument("--restore", type=int, help="an earlier version to go back to")
     archive.add_argument("--add-delivered", help="a delivery folder whose dated extracts to add")
+    archive.add_argument("--compact", action="store_true", help="join small files")
+    archive.add_argument("--audit", action="store_true", help="fail if an extract is damaged")
     archive.set_defaults(run=_archive)
 
     repacking = commands.add_parser("repack", help="store a dump so that many tasks can read it")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,13 +18,20 @@ from quire.functions.logic import any_of
 from quire.operators.columns import union_by_name
 from quire.operators.joins import lookup, matched
 from quire.sources.files import Location
-from quire.sources.manifests import Manifests
+from quire.sources.manifests import ConcurrentChange, Manifests
+from quire.sources.markers import rows_digest
 from quire.sources.scratch import stage
 
 # Up to this many collections, their newest dates become a filter that the scan can apply.
 MAX_FILTERED_COLLECTIONS = 64
 
-_DATED, _LATEST = "dated", "latest"
+# An extract whose files are smaller than this on average is worth compacting.
+SMALL_FILE_BYTES = 4 << 20
+
+_DATED, _LATEST, _TOTALS = "dated", "latest", "totals"
+_KEY = ["collection", "snapshot_date"]
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_EXPECTED = "copy string, collection string, day string, totals struct<size: long, digest: string>"
 
 
 def newest_dates(extract_rows: DataFrame) -> DataFrame:
@@ -75,6 +84,16 @@ class _Entry(NamedTuple):
     day: str
     collection: str
 
+    @property
+    def path(self) -> str:
+        return "/".join(self)
+
+    @property
+    def key(self) -> tuple[str | None, ...]:
+        """The collection and the date that its rows have, as text."""
+        values = (unquote(name.partition("=")[2]) for name in (self.collection, self.day))
+        return tuple(None if value == _NULL_FOLDER else value for value in values)
+
 
 def _entries(manifest: dict, kind: str) -> set[_Entry]:
     return {_Entry(*path.split("/")) for path in manifest.get(kind, ())}
@@ -85,6 +104,13 @@ def _newest(dated: Iterable[_Entry]) -> set[_Entry]:
     return set({entry.collection: entry for entry in with_date}.values())
 
 
+def _control_totals(stored: DataFrame) -> DataFrame:
+    """Per ``collection`` and ``day``, the ``size`` in rows and a ``digest`` of all their cells."""
+    digest = rows_digest(*schemas.EXTRACT_COLUMNS).cast("string").alias("digest")
+    extracts = stored.groupBy("collection", F.col("snapshot_date").cast("string").alias("day"))
+    return extracts.agg(F.count("*").alias("size"), digest)
+
+
 @dataclass(frozen=True)
 class ExtractArchive:
     """Extracts stored by date and collection, plus a copy of each collection's latest one.
@@ -96,6 +122,9 @@ class ExtractArchive:
         manifests/00000001.json
         dated/write=<id>/snapshot_date=2023-01-09/collection=iv
         latest/write=<id>/snapshot_date=2023-01-09/collection=iv
+
+    Several writers may store different dates at once. Of two that store the same date, the slower
+    one gets a ``ConcurrentChange``. The manifest also holds each extract's control totals.
     """
 
     spark: SparkSession
@@ -111,7 +140,7 @@ class ExtractArchive:
 
     def dated(self, version: int | None = None) -> DataFrame:
         """All stored extracts, now or in an earlier version. Later changes do not reach them."""
-        return self._read(_DATED, _entries(self._manifests.read(version), _DATED))
+        return self._read(_DATED, self._dated_entries(version))
 
     def latest(self, version: int | None = None) -> DataFrame:
         """The copy of each collection's newest extract, now or in an earlier version."""
@@ -127,14 +156,93 @@ class ExtractArchive:
         return self._commit(rows, self.version(), [f"snapshot_date={day.isoformat()}"])
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace all extracts by what a function makes of them. Returns the version."""
+        """Replace all extracts by what a function makes of them. Returns the version.
+
+        It is refused if another writer has changed any date in the meantime.
+        """
         version = self.version()
-        days = {entry.day for entry in _entries(self._manifests.read(version), _DATED)}
-        return self._commit(change(self.dated(version)), version, days)
+        days = {entry.day for entry in self._dated_entries(version)}
+        return self._commit(change(self.dated(version)), version, days, alone=True)
+
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
+        """Store the dates that lie in many small files in a few. Returns the version.
+
+        Each task of a write leaves a file for every extract that it has rows of. Here a small
+        extract goes to one task and a large one to as many as its size calls for. Nothing is
+        committed unless all control totals stay the same, so damage is never made permanent.
+        """
+        version = self.version()
+        manifest = self._manifests.read(version)
+
+        def is_scattered(entry: _Entry) -> bool:
+            folder = self._folder(_DATED, entry.path)
+            return folder.count("part-*") > 1 + folder.size() // small_file_bytes
+
+        dated = _entries(manifest, _DATED)
+        if not (days := {entry.day for entry in dated if is_scattered(entry)}):
+            return version
+        scattered = {entry for entry in dated if entry.day in days}
+        written = self._write_dated(self._read(_DATED, scattered).hint("rebalance", *_KEY))
+        found = {entry.key: totals for entry, totals in written.items()}
+        for entry in scattered:
+            if manifest.get(_TOTALS, {}).get(entry.path) not in (None, found.get(entry.key)):
+                raise OSError(f"{self._folder(_DATED, entry.path).path} is damaged")
+        return self._switch(written, version, days)
 
     def restore(self, version: int) -> int:
-        """Undo all changes after a version, as a further version. No data is copied."""
-        return self._manifests.commit(self._manifests.read(version), self.version())
+        """Undo all changes after a version, as a further version. No data is copied.
+
+        A version whose folders have been removed since is refused.
+        """
+        manifest = self._manifests.read(version)
+        for kind in (_DATED, _LATEST):
+            if gone := _entries(manifest, kind) - self._remaining(manifest, kind):
+                raise FileNotFoundError(self._folder(kind, min(gone).path).path)
+        return self._manifests.commit(manifest, self.version())
+
+    def changes(self, earlier: int, later: int | None = None) -> DataFrame:
+        """The rows in which two versions differ, with the ``change`` in how often each is stored.
+
+        Extracts that both versions share are not read.
+        """
+        before, after = self._dated_entries(earlier), self._dated_entries(later)
+        signed = union_by_name(
+            self._read(_DATED, entries).withColumn("change", F.lit(sign))
+            for entries, sign in ((before - after, -1), (after - before, 1))
+        )
+        net = signed.groupBy(*schemas.EXTRACT_ROWS.names).agg(F.sum("change").alias("change"))
+        return net.where("change != 0")
+
+    def audit(self, version: int | None = None) -> DataFrame:
+        """Read every ``copy`` of every extract and compare it with the totals of its commit.
+
+        The ``status`` is ``intact``, ``damaged`` if a row or a cell differs, or ``lost`` if no row
+        can be read. It is ``unknown`` if the manifest has no totals.
+        """
+        manifest = self._manifests.read(version)
+        dated, totals = _entries(manifest, _DATED), manifest.get(_TOTALS, {})
+        listed = [
+            dict(zip(("collection", "day"), entry.key), copy=kind, totals=totals.get(entry.path))
+            for kind, entries in ((_DATED, dated), (_LATEST, _newest(dated)))
+            for entry in entries
+        ]
+        literal = F.from_json(F.lit(json.dumps(listed)), f"array<struct<{_EXPECTED}>>")
+        found = union_by_name(
+            _control_totals(
+                self._read(kind, self._remaining(manifest, kind), ignoreCorruptFiles=True)
+            ).withColumn("copy", F.lit(kind))
+            for kind in (_DATED, _LATEST)
+        )
+        expected = self.spark.range(1, numPartitions=1).select(F.inline(literal))
+        return lookup(expected, found, ["copy", "collection", "day"]).selectExpr(
+            "copy",
+            "collection",
+            "date(day) AS snapshot_date",
+            "totals.size AS expected_rows",
+            "nvl(size, 0) AS found_rows",
+            """CASE WHEN size IS NULL THEN 'lost' WHEN totals IS NULL THEN 'unknown'
+                WHEN totals = struct(size, digest) THEN 'intact' ELSE 'damaged' END AS status""",
+        )
 
     def unused_folders(self, kept_versions: int = 1) -> list[str]:
         """The folders that the last versions do not need: replaced data and unfinished writes.
@@ -151,33 +259,72 @@ class ExtractArchive:
 
     def inventory(self, version: int | None = None) -> DataFrame:
         """Control totals of what is stored, per collection and date."""
-        key = ["collection", "snapshot_date"]
         version = self.version() if version is None else version
-        dated = self.dated(version).groupBy(*key).agg(
+        dated = self.dated(version).groupBy(*_KEY).agg(
             F.date_format("snapshot_date", "yy-MM-dd").alias("run_stamp"),
             F.count("*").alias("row_count"),
             F.count_distinct("idn").alias("title_count"),
             F.sum(F.length(F.concat_ws("", "titel", "stuecktitel"))).alias("text_length"),
         )
-        latest = self.latest(version).groupBy(*key).agg(F.count("*").alias("latest_rows"))
-        return lookup(dated, latest, key)
-
-    def _commit(self, rows: DataFrame, based_on: int, emptied_days: Iterable[str] = ()) -> int:
-        manifest = self._manifests.read(based_on)
-        before, written = _entries(manifest, _DATED), self._write(_DATED, rows)
-        replaced = {*emptied_days, *(entry.day for entry in written)}
-        dated = written | {entry for entry in before if entry.day not in replaced}
+        latest = self.latest(version).groupBy(*_KEY).agg(F.count("*").alias("latest_rows"))
+        return lookup(dated, latest, _KEY)
+
+    def _folder(self, kind: str, path: str) -> Location:
+        return Location(self.spark, self.root) / kind / path
+
+    def _dated_entries(self, version: int | None) -> set[_Entry]:
+        return _entries(self._manifests.read(version), _DATED)
+
+    def _remaining(self, manifest: dict, kind: str) -> set[_Entry]:
+        return {e for e in _entries(manifest, kind) if self._folder(kind, e.path).exists()}
+
+    def _commit(
+        self, rows: DataFrame, based_on: int, emptied_days: Iterable[str] = (), alone: bool = False
+    ) -> int:
+        written = self._write_dated(rows)
+        days = {*emptied_days, *(entry.day for entry in written)}
+        return self._switch(written, based_on, days, alone)
+
+    def _switch(
+        self, written: dict[_Entry, dict], based_on: int, days: set[str], alone: bool = False
+    ) -> int:
+        """Commit written extracts as the content of some days, after any change to other days."""
+        seen = self._dated_entries(based_on)
+        while True:
+            content = self._next_manifest(self._manifests.read(based_on), written, days)
+            try:
+                return self._manifests.commit(content, based_on)
+            except ConcurrentChange:
+                tried, based_on = based_on, self.version()
+                changed_days = {entry.day for entry in seen ^ self._dated_entries(based_on)}
+                if alone or based_on == tried or changed_days & days:
+                    raise
+
+    def _next_manifest(self, manifest: dict, written: dict[_Entry, dict], days: set[str]) -> dict:
+        """The manifest with some days replaced. The latest copies that it needs are written."""
+        before, known = _entries(manifest, _DATED), manifest.get(_TOTALS, {})
+        dated = {e: known.get(e.path) for e in before if e.day not in days} | written
 
         unchanged = {entry.collection for entry in _newest(dated) & _newest(before)}
         latest = {entry for entry in _entries(manifest, _LATEST) if entry.collection in unchanged}
         if outdated := _newest(dated) - _newest(before):
             latest |= self._write(_LATEST, self._read(_DATED, outdated))
-        content = {_DATED: sorted(map("/".join, dated)), _LATEST: sorted(map("/".join, latest))}
-        return self._manifests.commit(content, based_on)
+        return {
+            _DATED: sorted(entry.path for entry in dated),
+            _LATEST: sorted(entry.path for entry in latest),
+            _TOTALS: {entry.path: dated[entry] for entry in sorted(dated)},
+        }
+
+    def _write_dated(self, rows: DataFrame) -> dict[_Entry, dict]:
+        """Write extracts, and give the control totals of each as it is read back."""
+        written = self._write(_DATED, rows)
+        totals = _control_totals(self._read(_DATED, written)).collect()
+        found = {(t.collection, t.day): {"size": t.size, "digest": t.digest} for t in totals}
+        return {entry: found[entry.key] for entry in written}
 
     def _write(self, kind: str, rows: DataFrame) -> set[_Entry]:
         name = f"write={uuid.uuid4()}"
-        folder = Location(self.spark, self.root) / kind / name
+        folder = self._folder(kind, name)
         writer = rows.selectExpr(*schemas.EXTRACT_ROWS.names).to(schemas.EXTRACT_ROWS).write
         writer.partitionBy("snapshot_date", "collection").parquet(folder.path)
         return {
@@ -186,9 +333,9 @@ class ExtractArchive:
             for collection in (folder / day).matching("collection=*")
         }
 
-    def _read(self, kind: str, entries: Collection[_Entry]) -> DataFrame:
+    def _read(self, kind: str, entries: Collection[_Entry], **options: bool) -> DataFrame:
         base = f"{self.root}/{kind}"
-        reader = self.spark.read.schema(schemas.EXTRACT_ROWS)
+        reader = self.spark.read.schema(schemas.EXTRACT_ROWS).options(**options)
         if entries:
             reader = reader.option("basePath", base)
         stored = reader.parquet(*("/".join([base, *entry]) for entry in sorted(entries)))
@@ -203,6 +350,5 @@ def size_changes(archive: ExtractArchive, earlier: int, later: int) -> DataFrame
         "latest_before": archive.latest(earlier),
         "latest_after": archive.latest(later),
     }
-    key = ["collection", "snapshot_date"]
-    rows = union_by_name(t.select(*key, F.lit(name).alias("table")) for name, t in tables.items())
-    return rows.groupBy(*key).agg(*[F.count_if(F.col("table") == n).alias(n) for n in tables])
+    rows = union_by_name(t.select(*_KEY, F.lit(name).alias("table")) for name, t in tables.items())
+    return rows.groupBy(*_KEY).agg(*[F.count_if(F.col("table") == n).alias(n) for n in tables])

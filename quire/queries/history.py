@@ -37,6 +37,23 @@ def purge_blocked_titles(
     return size_changes(archive, complete, purged)
 
 
+def drop_archived_repeats(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Archive all extracts, store the newest dates without repeated rows, and list what changed."""
+    archive = ExtractArchive(spark, f"{inputs.output_folder(spark, output)}/archive")
+    complete = archive.add(read_table(spark, data_dir, "extract_rows"))
+    newest = matched(archive.dated(), stage(newest_dates(archive.latest())), ["snapshot_date"])
+    return archive.changes(complete, archive.add(newest.distinct()))
+
+
+def audit_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all extracts, compact their files, and check each against its control totals."""
+    archive = ExtractArchive(spark, f"{inputs.output_folder(spark, output)}/archive")
+    archive.add(read_table(spark, data_dir, "extract_rows"))
+    return archive.audit(archive.compact())
+
+
 def shelf_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All shelfmarks ever extracted, in the natural order of each collection."""
     return shelfmarks_in_order(read_table(spark, data_dir, "extract_rows"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -145,8 +146,26 @@ class Location:
     def write(self, content: bytes, replace: bool = True) -> None:
         """Write a small file so that it is never seen half written."""
         with Location(self.spark, self.path.rpartition("/")[0]).workspace() as workspace:
-            (workspace / "content").create(content)
-            (workspace / "content").move_to(self, replace)
+            finished = workspace / "content"
+            finished.create(content)
+            if replace or not finished._link_to(self):
+                finished.move_to(self, replace)
+
+    def _link_to(self, target: Location) -> bool:
+        """Give a local file a second, new name; false where the file system has no links.
+
+        A local rename replaces whatever is there, but of several links to one name only one works.
+        """
+        (system, path), (_, link) = self._resolve(), target._resolve()
+        if system.getUri().getScheme() != "file":
+            return False
+        try:
+            os.link(*(system.makeQualified(end).toUri().getPath() for end in (path, link)))
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
 
     def move_to(self, target: Location, replace: bool = True) -> None:
         """Rename this file, in one step if the file system can. It never replaces a folder."""

@@ -21,7 +21,10 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Manifests:
-    """The manifests in a folder. Version 0 is the empty state before the first."""
+    """The manifests in a folder. Version 0 is the empty state before the first.
+
+    All but the newest may be removed.
+    """
 
     folder: Location
 
@@ -30,7 +33,8 @@ class Manifests:
 
     def version(self) -> int:
         """The number of the newest version."""
-        return self.folder.count("[0-9]*.json") if self.folder.exists() else 0
+        names = self.folder.matching(f"{'[0-9]' * _DIGITS}.json")
+        return int(names[-1][:_DIGITS]) if names else 0
 
     def read(self, version: int | None = None) -> dict:
         """The content of a version, by default of the newest."""
@@ -41,8 +45,11 @@ class Manifests:
 
     def commit(self, content: dict, based_on: int) -> int:
         """Make this the version after ``based_on`` and return its number, unless that is taken."""
+        overtaken = ConcurrentChange(f"{self.folder.path} has left version {based_on}")
+        if self.version() != based_on:
+            raise overtaken
         try:
             self._file(based_on + 1).write(json.dumps(content, indent=1).encode(), replace=False)
         except FileExistsError as taken:
-            raise ConcurrentChange(f"{self.folder.path} has left version {based_on}") from taken
+            raise overtaken from taken
         return based_on + 1

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from quire import cli, schemas
 from quire.plans.archive import ExtractArchive, latest_extract
 from quire.sources.files import Location
-from quire.sources.manifests import ConcurrentChange
+from quire.sources.manifests import ConcurrentChange, Manifests
 from tests.support import assert_same_rows, executed_plan, table
 
 JANUARY, FEBRUARY = date(2023, 1, 9), date(2023, 2, 6)
@@ -159,3 +162,123 @@ def test_the_command_line_archives_delivered_files_and_rolls_back(archive, tmp_p
     assert_holds(archive, [*STORED[:2], *added], [STORED[0], *added], version=2)
     assert_holds(archive, STORED, STORED[2:])
     assert "version 3" in capsys.readouterr().out
+
+
+def stored_files(archive: ExtractArchive, copy: str, day: date, collection: str) -> list[Path]:
+    pattern = f"{copy}/*/snapshot_date={day}/collection={collection}/part-*"
+    return sorted(Path(archive.root).glob(pattern))
+
+
+def before_the_next_commit(monkeypatch, action) -> None:
+    def interrupted(*arguments):
+        monkeypatch.undo()
+        action()
+        return Manifests.commit(*arguments)
+
+    monkeypatch.setattr(Manifests, "commit", interrupted)
+
+
+@pytest.mark.parametrize("slower", [0, 1])
+def test_writers_of_different_dates_both_succeed(spark, archive, monkeypatch, slower):
+    added = [("iv", date(2023, 3, 6), "5"), ("iv", date(2023, 4, 3), "6")]
+    slow, fast = (extract_rows(spark, [added[index]]) for index in (slower, 1 - slower))
+    before_the_next_commit(monkeypatch, lambda: archive.add(fast))
+
+    assert archive.add(slow) == 3
+    assert_holds(archive, [*STORED, *added], [STORED[2], added[1]])
+    assert len(list(Path(archive.root).glob("dated/write=*"))) == 3
+
+
+def test_the_slower_writer_of_the_same_date_is_refused(spark, archive, monkeypatch):
+    faster = [("ii", FEBRUARY, "5")]
+    before_the_next_commit(monkeypatch, lambda: archive.add(extract_rows(spark, faster)))
+    with pytest.raises(ConcurrentChange):
+        archive.add(extract_rows(spark, [("iv", FEBRUARY, "6")]))
+    assert_holds(archive, [*STORED[:2], *faster], [STORED[1], *faster])
+
+
+def test_of_simultaneous_commits_exactly_one_wins(spark, tmp_path, monkeypatch):
+    manifests, writers = Manifests(Location(spark, str(tmp_path))), 8
+    ready, create = Barrier(writers, timeout=60), Location.create
+    monkeypatch.setattr(Location, "create", lambda *given: (create(*given), ready.wait()))
+    with ThreadPoolExecutor(writers) as pool:
+        for version in range(10):
+            tries = [pool.submit(manifests.commit, {"by": n}, version) for n in range(writers)]
+            lost = [isinstance(attempt.exception(), ConcurrentChange) for attempt in tries]
+            assert lost.count(False) == 1
+            assert manifests.read() == {"by": lost.index(False)}
+
+
+def test_an_archive_that_was_tidied_up_goes_on_and_cannot_go_back(spark, archive):
+    for idn in "56":
+        archive.add(extract_rows(spark, [("ii", JANUARY, idn), ("iv", FEBRUARY, idn)]))
+    for folder in archive.unused_folders():
+        shutil.rmtree(folder)
+    Path(archive.root, "manifests/00000001.json").unlink()
+
+    assert archive.version() == 3
+    with pytest.raises(FileNotFoundError, match="dated/write="):
+        archive.restore(2)
+    with pytest.raises(ConcurrentChange):
+        Manifests(Location(spark, archive.root) / "manifests").commit({}, based_on=0)
+    assert archive.replace_date(extract_rows(spark, []), JANUARY) == 4
+    assert_holds(archive, [("iv", FEBRUARY, "6")], [("iv", FEBRUARY, "6")])
+
+
+def test_changes_count_repeats_and_read_only_the_dates_that_differ(spark, archive):
+    archive.add(extract_rows(spark, [*[STORED[2]] * 3, ("iv", FEBRUARY, "5")]))
+    changes = archive.changes(1)
+    assert_same_rows(changes.select("idn", "change"), [("3", 2), ("4", -1), ("5", 1)])
+    assert all(str(FEBRUARY) in file for file in changes.inputFiles())
+    assert_same_rows(archive.changes(0, 1).select("idn", "change"), zip("1234", [1] * 4))
+    assert archive.changes(2, 2).isEmpty()
+
+
+def test_an_audit_finds_changed_cells_and_lost_files(archive):
+    assert_same_rows(archive.audit().select("status"), [("intact",)] * 6)
+    # The files are corrupted on purpose: one holds another row, one is cut off, one folder is gone.
+    (swapped,), (other,) = (stored_files(archive, "dated", JANUARY, c) for c in ("ii", "iv"))
+    swapped.unlink()
+    shutil.copy(other, swapped.with_name("part-other.parquet"))
+    (cut,) = stored_files(archive, "latest", FEBRUARY, "ii")
+    cut.write_bytes(cut.read_bytes()[:100])
+    shutil.rmtree(stored_files(archive, "dated", FEBRUARY, "iv")[0].parent)
+
+    assert_same_rows(
+        archive.audit(),
+        [
+            ("dated", "ii", JANUARY, 1, 1, "damaged"),
+            ("dated", "iv", JANUARY, 1, 1, "intact"),
+            ("dated", "ii", FEBRUARY, 1, 1, "intact"),
+            ("dated", "iv", FEBRUARY, 1, 0, "lost"),
+            ("latest", "ii", FEBRUARY, 1, 0, "lost"),
+            ("latest", "iv", FEBRUARY, 1, 1, "intact"),
+        ],
+    )
+    with pytest.raises(SystemExit, match="3 stored extracts"):
+        cli.main(["archive", archive.root, "--audit"])
+
+
+@pytest.fixture
+def scattered(spark, archive) -> ExtractArchive:
+    rows = [("iv", FEBRUARY, str(number)) for number in range(40)]
+    archive.add(extract_rows(spark, [STORED[2], *rows]).repartition(8))
+    return archive
+
+
+def test_compacting_joins_small_files_and_changes_no_row(scattered):
+    january = {file for file in scattered.dated().inputFiles() if str(JANUARY) in file}
+    assert scattered.compact() == 3
+    files = set(scattered.dated().inputFiles())
+    assert len(files) == 4 and january < files
+    assert len(scattered.latest().inputFiles()) == 2
+    assert scattered.changes(2).isEmpty()
+    assert scattered.compact() == 3
+
+
+def test_a_damaged_extract_is_not_compacted(scattered):
+    lost = max(f for f in scattered.dated().inputFiles() if f"{FEBRUARY}/collection=iv" in f)
+    next(Path(scattered.root).glob(f"dated/*/*/collection=iv/{Path(lost).name}")).unlink()
+    with pytest.raises(OSError, match="collection=iv is damaged"):
+        scattered.compact()
+    assert scattered.version() == 2
