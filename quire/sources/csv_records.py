@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.operators.columns import quoted
+from quire.operators.columns import quoted, union_by_name
 from quire.operators.joins import lookup
+from quire.sources.csv_dialects import STANDARD, Dialect, unusual_files
 from quire.sources.files import Location
 from quire.sources.scratch import stage
 from quire.sources.splits import SPLIT, place_in_file, scanned, stage_splits
@@ -35,8 +36,6 @@ DIALECT = {
 }
 
 _QUOTED = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
-_ENDS_INSIDE = rf'\A(?:{_CELL},)*+"{_QUOTED}\z'
 _LINE_ENDS = ("\n", "\r", "\r\n")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -51,13 +50,18 @@ def literal_pattern(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
-def csv_line(cells: Iterable[str]) -> Column:
+def _cell_pattern(separator: str) -> str:
+    return rf'(?:"{_QUOTED}"|(?!"))[^{separator}]*+'
+
+
+def csv_line(cells: Iterable[str], separator: str = ",") -> Column:
     """Some columns as one record, without a line end. Null and ``''`` are both an empty cell."""
+    special = f"""'["{separator}\\\\r\\\\n]'"""
     texts = [
-        f"""if(rlike({text}, '[",\\\\r\\\\n]'), '"' || replace({text}, '"', '""') || '"', {text})"""
+        f"""if(rlike({text}, {special}), '"' || replace({text}, '"', '""') || '"', {text})"""
         for text in (f"nvl(string({quoted(name)}), '')" for name in cells)
     ]
-    line = f"concat_ws(',', {', '.join(texts)})"
+    line = f"concat_ws('{separator}', {', '.join(texts)})"
     return F.expr(line if len(texts) > 1 else f"""nvl(nullif({line}, ''), '""')""")
 
 
@@ -71,7 +75,7 @@ def first_cells(record: Column, count: int) -> Column:
     return F.from_csv(F.concat(F.lit(","), record), schema, {**DIALECT, "lineSep": "\n"})
 
 
-def all_cells(record: Column) -> Column:
+def all_cells(record: Column, separator: str = ",") -> Column:
     """The cells of a record, however many they are."""
 
     def unquoted(cell: Column) -> Column:
@@ -79,8 +83,17 @@ def all_cells(record: Column) -> Column:
         rest = F.regexp_replace(cell, rf'\A"{_QUOTED}"', "")
         return F.when(cell.startswith('"'), F.concat(inner, rest)).otherwise(cell)
 
-    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.transform(cells, unquoted)
+    ended, cell = F.concat(record, F.lit(separator)), f"({_cell_pattern(separator)}){separator}"
+    return F.transform(F.regexp_extract_all(ended, F.lit(cell), 1), unquoted)
+
+
+def _with_commas(record: Column, separator: str) -> Column:
+    """A record with the same cells in the standard dialect."""
+    if separator == STANDARD.separator:
+        return record
+    quote, cells = F.lit('"'), all_cells(record, separator)
+    escaped = F.transform(cells, lambda cell: F.replace(cell, quote, F.lit('""')))
+    return F.concat(quote, F.array_join(escaped, '","'), quote)
 
 
 def _follow_quotes(lines: pa.RecordBatch, before: Mapping[str, pa.Scalar]) -> dict[str, pa.Array]:
@@ -100,21 +113,25 @@ def _follow_quotes(lines: pa.RecordBatch, before: Mapping[str, pa.Scalar]) -> di
     return states
 
 
-def _scanned_lines(root: Location, patterns: Iterable[str]) -> DataFrame:
-    """Each line with its line end, and its state in both ``_CASES``."""
+def _file_lines(root: Location, patterns: Iterable[str]) -> DataFrame:
+    """The ``value`` up to each line feed, with its place."""
     paths = [f"{literal_pattern(root.path)}/{pattern}" for pattern in patterns]
     reader = root.spark.read.schema("value string")
     files = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
-    ended, line = F.concat("value", F.lit("\n")), F.col("line")
+    return files.select("value", *place_in_file())
+
+
+def _scanned_lines(file_lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Each line with its line end, and its state in both ``_CASES``."""
+    ended, line = F.concat(dialect.decoded(F.col("value")), F.lit("\n")), F.col("line")
     after_lone_returns = F.split(ended, r"(?<=\r)(?!\n)")
     has_lone_return = F.replace(ended, F.lit("\r\n")).contains("\r")
     pieces = F.when(has_lone_return, after_lone_returns).otherwise(F.array(ended))
-    lines = files.select("value", *place_in_file()).select(
-        *SPLIT, "_id", F.posexplode(pieces).alias("piece", "line")
-    )
+    lines = file_lines.select(*SPLIT, "_id", F.posexplode(pieces).alias("piece", "line"))
+    ends_inside = rf'\A(?:{_cell_pattern(dialect.separator)}{dialect.separator})*+"{_QUOTED}\z'
     effects = {
-        "opens": line.contains('"') & line.rlike(_ENDS_INSIDE),
-        "stays": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE),
+        "opens": line.contains('"') & line.rlike(ends_inside),
+        "stays": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(ends_inside),
         "blank": line.isin(*_LINE_ENDS),
     }
     states = ", ".join(f"{case} {_STATE}" for case in _CASES)
@@ -170,7 +187,28 @@ def read_records(root: Location, patterns: Iterable[str]) -> Records:
     may be compressed; plain and bzip2 files are split. A file that ends inside a quoted cell is an
     error, because it was cut off or a quote has swallowed its rows.
     """
-    lines = _scanned_lines(root, patterns)
+    return _records(_file_lines(root, patterns), root, STANDARD)
+
+
+def read_saved_records(root: Location, patterns: Iterable[str]) -> Records:
+    """``read_records`` for files in any ``Dialect``, whose fields are added to the ``sizes``.
+
+    All records come in the standard dialect. Finding the dialects takes two more scans.
+    """
+    lines, file = _file_lines(root, patterns), F.col("_file")
+    unusual = unusual_files(lines)
+    chosen = {dialect: file.isin(uris) for dialect, uris in unusual.items()}
+    chosen[STANDARD] = ~file.isin([uri for uris in unusual.values() for uri in uris])
+    parts = []
+    for dialect, is_own in chosen.items():
+        records, sizes = _records(lines.where(is_own), root, dialect)
+        described = {name: F.lit(value) for name, value in dialect._asdict().items()}
+        parts.append((records, sizes.withColumns(described)))
+    return Records(*map(union_by_name, zip(*parts)))
+
+
+def _records(file_lines: DataFrame, root: Location, dialect: Dialect) -> Records:
+    lines = _scanned_lines(file_lines, dialect)
     borders = _borders(lines, root)
     state = {
         name: F.expr(f"if(starts_inside, if_inside.{name}, if_outside.{name})")
@@ -183,7 +221,8 @@ def read_records(root: Location, patterns: Iterable[str]) -> Records:
     in_order = F.sort_array(F.collect_list(F.struct("_offset", "_id", "piece", "line")))["line"]
     joined = placed.where(spans_lines).groupBy("file", "place").agg(F.array_join(in_order, ""))
     records = whole.select("file", "place", "line").union(joined)
+    record = _with_commas(F.rtrim("line", F.lit("\r\n")), dialect.separator)
     return Records(
-        records.select("file", "place", F.rtrim("line", F.lit("\r\n")).alias("record")),
+        records.select("file", "place", record.alias("record")),
         borders.groupBy("file").agg(F.expr("sum(records) - 1 AS row_count")),
     )

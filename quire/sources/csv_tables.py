@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from quire.operators.columns import compute_once, quoted, unused_name
 from quire.operators.joins import lookup, match
+from quire.sources.csv_dialects import STANDARD, Dialect
 from quire.sources.csv_records import (
     DIALECT,
     all_cells,
@@ -25,6 +26,7 @@ from quire.sources.csv_records import (
     first_cells,
     literal_pattern,
     read_records,
+    read_saved_records,
 )
 from quire.sources.files import WITHOUT_CHECKSUM_FILES, Location
 from quire.sources.named_files import NamedFile, csv_header, write_named_files
@@ -80,17 +82,20 @@ def write_collection_files(
     layouts: Mapping[str, Layout],
     paths: Callable[[str], Sequence[str]] = lambda name: [name],
     order: Sequence[Column | str] = ("position",),
+    dialects: Mapping[str, Dialect] | None = None,
 ) -> None:
     """Write one single file for each collection of ``layouts``, from rows sorted by ``order``.
 
     ``paths`` turns the ``file_name`` into the places of its copies. See ``write_named_files``.
     """
     collection, users, line = F.nvl("collection", F.lit("")), defaultdict(list), F.lit("")
+    files = {}
     for key, layout in layouts.items():
-        users[tuple(layout)].append(key)
-    for columns, keys in users.items():
-        line = F.when(collection.isin(keys), csv_line(columns)).otherwise(line)
-    files = {k: NamedFile(paths(file_name(k)), csv_header(v.values())) for k, v in layouts.items()}
+        dialect = (dialects or {}).get(key, STANDARD)
+        files[key] = NamedFile(paths(file_name(key)), csv_header(layout.values(), dialect))
+        users[tuple(layout), dialect.separator].append(key)
+    for (columns, separator), keys in users.items():
+        line = F.when(collection.isin(keys), csv_line(columns, separator)).otherwise(line)
     write_named_files(df, folder, files, collection, line, order)
 
 
@@ -155,31 +160,32 @@ class CsvFiles:
         root: Location,
         patterns: Sequence[str],
         collection: Callable[[Column], Column] = collection_of,
-        widen: bool = False,
+        edited: bool = False,
     ) -> CsvFiles:
         """The files that glob patterns find in a folder, each in the ``collection`` of its path.
 
-        With ``widen``, cells that are filled beyond the end of the header get blank headers.
+        Files that people have ``edited`` may be in any ``Dialect``, and cells that are filled
+        beyond the end of the header get blank headers.
         """
-        records, sizes = read_records(root, patterns)
+        records, sizes = (read_saved_records if edited else read_records)(root, patterns)
         parsed = records.select("file", "place", all_cells(F.col("record")).alias("cells"))
         files = match(parsed.where("place = 0"), sizes, ["file"])
-        if widen:
+        if edited:
             last_filled = "array_max(transform(cells, (cell, i) -> if(cell = '', 0, i + 1)))"
             widths = parsed.groupBy("file").agg(F.expr(f"max({last_filled}) AS width"))
             padded = F.expr("concat(cells, array_repeat('', width - size(cells)))")
             files = match(files, widths, ["file"]).withColumn("cells", padded)
         named = collection(F.col("file")).cast("string").alias("collection")
         header = F.col("cells").alias("header")
-        return CsvFiles(records, stage(files.select("file", named, header, "row_count")))
+        return CsvFiles(records, stage(files.select("file", named, header, *sizes.columns[1:])))
 
     @staticmethod
-    def in_folder(spark: SparkSession, folder: str, widen: bool = False) -> CsvFiles:
+    def in_folder(spark: SparkSession, folder: str, edited: bool = False) -> CsvFiles:
         """All files ``<name>.csv`` and folders ``collection=<name>`` in a folder."""
         root = Location(spark, folder)
         if not root.exists():
             raise FileNotFoundError(folder)
-        return CsvFiles.matching(root, [_TABLES] if root.count(_TABLES) else [], widen=widen)
+        return CsvFiles.matching(root, [_TABLES] if root.count(_TABLES) else [], edited=edited)
 
     @staticmethod
     def named(spark: SparkSession, folder: str, names: Mapping[str, str | None]) -> CsvFiles:
@@ -200,6 +206,20 @@ class CsvFiles:
         firsts = self.files.groupBy(*by, "header").agg(F.min("file")).collect()
         return [row[:-1] for row in sorted(firsts, key=lambda row: row[-1])]
 
+    def dialects(self) -> dict[str, Dialect]:
+        """The dialect of each collection's first edited file."""
+        first = F.min_by(F.struct(*Dialect._fields), "file")
+        found = self.files.groupBy("collection").agg(first).collect()
+        return {collection: Dialect(*dialect) for collection, dialect in found}
+
+
+def _value(text: str, kind: str) -> str:
+    """SQL for a cell as a type, or null. A German spreadsheet program translates truth values."""
+    value = f"try_cast({text} AS {kind})"
+    if kind != "boolean":
+        return value
+    return f"CASE upper({text}) WHEN 'WAHR' THEN true WHEN 'FALSCH' THEN false ELSE {value} END"
+
 
 def _cell(places: Sequence[int | None]) -> str:
     """SQL for a column's text, from its place under each ``kind`` of header, counted from 1."""
@@ -237,7 +257,7 @@ class CsvFormat:
 
     def read_folder(self, spark: SparkSession, folder: str) -> DataFrame:
         """The tables of all collections in a folder, as one table."""
-        return self.rows(CsvFiles.in_folder(spark, folder, widen=self.keep_others))
+        return self.rows(CsvFiles.in_folder(spark, folder, edited=self.keep_others))
 
     def layout(self, header: Sequence[str]) -> Layout:
         """Name the columns of a header. One that has no name of its own goes by its place."""
@@ -275,7 +295,7 @@ class CsvFormat:
         known = F.from_json(F.lit(json.dumps(headers)), "array<array<string>>")
         files = opened.files.withColumn("kind", F.array_position(known, F.col("header")))
         texts = {name: _cell([own.get(name.lower()) for own in found]) for name in types}
-        values = {name: f"try_cast({texts[name]} AS {kind})" for name, kind in types.items()}
+        values = {name: _value(texts[name], kind) for name, kind in types.items()}
         if "collection" in values:
             values["collection"] = "collection"
         if self.row_number and not all(self.row_number in own for own in found):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 
 from quire import schemas
 from quire.operators.columns import quoted, unused_name
+from quire.sources.csv_dialects import Dialect
 from quire.sources.csv_tables import CsvFiles, CsvFormat, Layout, typed_name, write_collection_files
 from quire.sources.files import Location
 from quire.sources.outputs import switch_partitions
@@ -53,6 +55,13 @@ _INTERPRETED = ("row_no", "collection")
 _FOLDER_COLUMN = "list_of"
 
 
+class SheetLayout(NamedTuple):
+    """How a sheet was saved: its ``columns`` with their headers, and its ``dialect``."""
+
+    columns: Layout
+    dialect: Dialect
+
+
 def _unchanged_cells(project_list: DataFrame) -> DataFrame:
     """The cells to write for the interpreted columns: what was typed, or else their value."""
     present, cells = set(project_list.columns), {}
@@ -66,29 +75,33 @@ def write_sheets(
     project_list: DataFrame,
     folder: str,
     collections: Iterable[str] = (),
-    layouts: Mapping[str, Layout] | None = None,
+    layouts: Mapping[str, SheetLayout] | None = None,
     paths: Callable[[str], Sequence[str]] = lambda name: [name],
     is_sorted: bool = False,
+    complete: bool = True,
 ) -> None:
     """Write one CSV file per collection, also for the named ``collections`` that have no rows.
 
     Merged lists stand by ``position``, and others by ``row_no``. A list that comes straight from a
     merge ``is_sorted`` already. ``layouts`` are those of the sheets that the lists came from, whose
-    headers and order are kept. ``paths`` turns the name of a file into the places of its copies.
+    headers, order and separator are kept; ``complete`` adds the columns that a merge fills in.
+    ``paths`` turns the name of a file into the places of its copies.
     """
     columns = without_typed_cells(project_list).drop("collection").columns
     usual = {name: SHEET_HEADERS.get(name, name) for name in columns}
     present = [name or "" for (name,) in project_list.select("collection").distinct().collect()]
     chosen = dict.fromkeys([*collections, *present], usual)
+    filled_in = _MERGED_COLUMNS if complete else ()
     for collection, layout in (layouts or {}).items():
-        own = {typed_name(n) if n in _INTERPRETED else n: text for n, text in layout.items()}
-        chosen[collection] = own | {n: usual[n] for n in _MERGED_COLUMNS if n in usual.keys() - own}
+        own = {typed_name(n) if n in _INTERPRETED else n: h for n, h in layout.columns.items()}
+        chosen[collection] = own | {n: usual[n] for n in filled_in if n in usual.keys() - own}
 
     rows = _unchanged_cells(project_list)
     order = "position" if ("position", "bigint") in rows.dtypes else "row_no"
     if not is_sorted:
         rows = rows.repartitionByRange("collection", order)
-    write_collection_files(rows, folder, chosen, paths, [order])
+    dialects = {collection: layout.dialect for collection, layout in (layouts or {}).items()}
+    write_collection_files(rows, folder, chosen, paths, [order], dialects)
 
 
 def _with_position(sheets: DataFrame) -> DataFrame:
@@ -102,15 +115,22 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return _with_position(SHEETS.read_folder(spark, folder))
 
 
-def load_sheets(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, Layout]]:
+def load_sheets(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, SheetLayout]]:
     """Read sheets that are to be written again: their rows, and the layouts for ``write_sheets``.
 
     A column is known by its place, and its header is only data, so headers may repeat, be blank or
     clash with the job's own names. A ``row_no`` such as ``12a`` or ``007`` is kept as it was typed,
-    beside the number that the jobs use.
+    beside the number that the jobs use. Each sheet may be in its own ``Dialect``.
+
+    A sheet in UTF-16 is refused, since none of its headers and keys would be recognised.
     """
-    opened = CsvFiles.in_folder(spark, folder, widen=True)
-    return _with_position(SHEETS.rows(opened, as_typed=_INTERPRETED)), SHEETS.layouts(opened)
+    opened = CsvFiles.in_folder(spark, folder, edited=True)
+    dialects, layouts = opened.dialects(), {}
+    for collection, columns in SHEETS.layouts(opened).items():
+        if "\0" in "".join(columns.values()):
+            raise ValueError(f"the sheet of {collection} in {folder} must be saved as UTF-8")
+        layouts[collection] = SheetLayout(columns, dialects[collection])
+    return _with_position(SHEETS.rows(opened, as_typed=_INTERPRETED)), layouts
 
 
 def without_typed_cells(project_list: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.sources.csv_dialects import STANDARD, Dialect
 from quire.sources.files import WITHOUT_CHECKSUM_FILES, Location
 
 # A part has up to two to this power lines.
@@ -31,11 +32,11 @@ class NamedFile:
     header: str | None = None
 
 
-def csv_header(texts: Iterable[str]) -> str:
+def csv_header(texts: Iterable[str], dialect: Dialect = STANDARD) -> str:
     """Any texts, blank and repeated ones too, as the first record of a CSV file."""
     line = io.StringIO()
-    csv.writer(line).writerow(texts)
-    return line.getvalue().removesuffix("\r\n")
+    csv.writer(line, delimiter=dialect.separator).writerow(texts)
+    return dialect.file_start + line.getvalue().removesuffix("\r\n")
 
 
 def _literal(value: object, schema: str) -> Column:
