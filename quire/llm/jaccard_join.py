@@ -232,6 +232,11 @@ def similar_groups(documents: DataFrame, shingling: Shingling = Shingling()) ->
     return linkable.unionByName(lone).withColumnRenamed("size", "n_shingles")
 
 
+def _all_links(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    listed = stage(_open_entries(_entries(sets, members), threshold))
+    return _verified(stage(_candidates(_all_outsiders(listed), threshold)), sets, threshold)
+
+
 def similar_pairs(
     documents: DataFrame, shingling: Shingling = Shingling()
 ) -> tuple[DataFrame, DataFrame]:
@@ -241,8 +246,28 @@ def similar_pairs(
     ``union``; there are quadratically many in a group of near copies. The documents have their
     ``doc_id`` and ``set``, and include all that have a copy or a link.
     """
-    sets, threshold = shingling.sets(documents), shingling.threshold
+    sets = shingling.sets(documents)
     members = _with_representatives(sets)
-    listed = stage(_open_entries(_entries(sets, members), threshold))
-    links = _verified(stage(_candidates(_all_outsiders(listed), threshold)), sets, threshold)
+    links = _all_links(sets, members, shingling.threshold)
     return links, members.selectExpr("doc_id", "first AS set")
+
+
+def link_counts(documents: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
+    """One row per input row: ``doc_id``, and with how many other rows it links, as ``n_links``.
+
+    ``n_copies`` of those have the very same set. They are counted and never paired, so a group of
+    exact copies costs linear work; different sets cost what they do in ``similar_pairs``. Nulls,
+    repeated rows, long texts, other columns and empty tables fare as in ``similar_groups``.
+    """
+    sets = shingling.sets(documents)
+    members = _with_representatives(sets)
+    sizes = stage(members.groupBy("first").agg(F.count("*").alias("rows")))
+    links = _all_links(sets, members, shingling.threshold)
+    both_ways = links.selectExpr("stack(2, one, other, other, one) AS (own, first)")
+    near = match(both_ways, sizes, ["first"]).groupBy("own").agg(F.sum("rows").alias("near"))
+    counts = lookup(sizes, near.withColumnRenamed("own", "first"), ["first"])
+    linkable = lookup(members, counts, ["first"]).selectExpr(
+        "doc_id", "rows - 1 + nvl(near, 0) AS n_links", "rows - 1 AS n_copies"
+    )
+    lone = sets.where("shared = 0").selectExpr("doc_id", "0L AS n_links", "0L AS n_copies")
+    return linkable.unionByName(lone)

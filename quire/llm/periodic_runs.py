@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from quire.llm.arrays import bounds_of, coded, list_array, owners, ranges, run_bounds
 from quire.llm.grammar import Grammar, re_pair
 from quire.llm.tasks import Columns, with_text_columns
-from quire.llm.words import Words, split_words
+from quire.llm.words import Words, split_words, text_bytes, texts_of
+from quire.operators.columns import unused_name
 
 _ADDED = "runs array<struct<start: long, length: long, period: long>>, collapsed string"
+_REMOVED = "removed array<struct<start: long, length: long>>"
 _PERIODS_AT_ONCE = 1 << 19
+_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 
 
 class _Intervals(NamedTuple):
@@ -77,6 +80,20 @@ def _merged(parts: _Intervals) -> _Intervals:
     return _Intervals(start[first], np.maximum.reduceat(end, first), period[first])
 
 
+def _unrepeated(runs: _Intervals, words: int) -> np.ndarray:
+    """For each word, whether no run contains it after its first period."""
+    entered = np.bincount(runs.start + runs.period, minlength=words + 1)
+    return np.cumsum(entered - np.bincount(runs.end, minlength=words + 1))[:-1] == 0
+
+
+def _word_ends(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """The place after the last byte of each word of some texts."""
+    in_word = np.frombuffer(data.translate(_IN_WORD), bool)
+    goes_on = np.append(in_word, False)
+    goes_on[bounds] = False
+    return np.flatnonzero(in_word & ~goes_on[1:]) + 1
+
+
 @dataclass(frozen=True)
 class RunFinder:
     """Finds the runs that have ``min_words`` words and ``min_repeats`` times their period."""
@@ -151,20 +168,36 @@ class RunFinder:
     def columns(self, texts: pa.Array) -> Columns:
         """The runs of each text, and the text without their repeats."""
         words = split_words(texts)
-        start, end, period = self._runs(words)
+        start, end, period = found = self._runs(words)
         bounds = np.searchsorted(start, words.bounds)
         runs = pa.StructArray.from_arrays(
             [start - words.bounds[owners(bounds)], end - start, period],
             ["start", "length", "period"],
         )
-        edges = len(words.codes) + 1
-        repeating = np.bincount(start + period, minlength=edges) - np.bincount(end, minlength=edges)
-        kept = np.cumsum(repeating)[:-1] == 0
+        kept = _unrepeated(found, len(words.codes))
         remaining = list_array(
             bounds_of(kept)[words.bounds], words.vocabulary.take(words.codes[kept])
         )
         return list_array(bounds, runs), pc.binary_join(remaining, pa.scalar(" ", texts.type))
 
+    def cleaned(self, texts: pa.Array) -> Columns:
+        """Each text with its repeats cut out and all else untouched, and the spans that went."""
+        words, (data, bounds) = split_words(texts), text_bytes(texts)
+        kept = _unrepeated(self._runs(words), len(words.codes))
+        # A text's first word always stays, so every cut starts at the end of a word of that text.
+        first, after = np.flatnonzero(np.diff(kept, prepend=True, append=True)).reshape(-1, 2).T
+        start, end = _word_ends(data, bounds)[[first - 1, after - 1]]
+        cuts = np.searchsorted(first, words.bounds)
+        rest = b"".join(data[low:high] for low, high in zip([0, *end], [*start, len(data)]))
+        cleaned = texts_of(rest, bounds - bounds_of(end - start)[cuts]).cast(texts.type)
+
+        characters = bounds_of(np.frombuffer(data, np.uint8) >> 6 != 0b10)
+        origin = characters[bounds[owners(cuts)]]
+        spans = pa.StructArray.from_arrays(
+            [characters[start] - origin, characters[end] - characters[start]], ["start", "length"]
+        )
+        return pc.if_else(texts.is_null(), texts, cleaned), list_array(cuts, spans)
+
 
 def find_periodic_runs(
     documents: DataFrame, finder: RunFinder = RunFinder(), keep_text: bool = True
@@ -183,6 +216,22 @@ def find_periodic_runs(
     return with_text_columns(documents, finder.columns, _ADDED, keep_text)
 
 
+def remove_repeats(documents: DataFrame, finder: RunFinder = RunFinder()) -> DataFrame:
+    """Cut the repeats of all runs out of ``text``, keeping its lines, paragraphs and spacing.
+
+    The words go that ``find_periodic_runs`` leaves out of ``collapsed``, each with the white space
+    before it. ``removed`` has the ``start`` and ``length`` of each cut, in code points of the given
+    text. A text without runs comes back unchanged, and a null stays null.
+
+    Every row is treated by itself, repeated and very long ones too. Other columns pass through,
+    before ``text``; one named ``removed`` is replaced. An empty table stays empty.
+    """
+    cleaned = unused_name("cleaned", documents.columns)
+    added = f"{cleaned} string, {_REMOVED}"
+    result = with_text_columns(documents, finder.cleaned, added, keep_text=False)
+    return result.withColumnRenamed(cleaned, "text")
+
+
 def strongest_run(runs: Column) -> Column:
     """The run with the greatest exact length per period, the first of equals; null without runs."""
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.llm import jaccard_join, queries
-from quire.llm.jaccard_join import similar_groups, similar_pairs
+from quire.llm.jaccard_join import link_counts, similar_groups, similar_pairs
 from quire.llm.shingle_sets import Shingling
 from tests.llm.corpora import (
     LONG_TEXT,
@@ -176,3 +176,16 @@ def test_tables_without_a_word(spark, rows):
 def test_texts_that_have_nothing_in_common(spark):
     result = similar_groups(documents(spark, [(1, prose(1)), (2, prose(2))]))
     assert_same_rows(result, [(1, 36, 1), (2, 36, 2)])
+
+
+def test_links_are_counted_as_all_pairs_of_rows_would_give_them(spark):
+    rows = [*lineages(3, 150), *ODD_ROWS, *[(200, prose("copied"))] * 40]
+    sets, expected = [shingles(text, STRICT.words) for _, text in rows], []
+    for index, one in enumerate(sets):
+        others = [other for n, other in enumerate(sets) if n != index and one & other]
+        linked = [o for o in others if len(one & o) >= STRICT.threshold * len(one | o)]
+        expected.append((rows[index][0], len(linked), linked.count(one)))
+
+    assert any(links > copies > 0 for _, links, copies in expected)
+    assert_same_rows(link_counts(with_clashing_columns(documents(spark, rows)), STRICT), expected)
+    assert link_counts(documents(spark, [])).collect() == []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.llm import periodic_runs
 from quire.llm.grammar import Grammar, re_pair
-from quire.llm.periodic_runs import RunFinder, find_periodic_runs, strongest_run
+from quire.llm.periodic_runs import RunFinder, find_periodic_runs, remove_repeats, strongest_run
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, executed_plan
 
@@ -152,3 +152,43 @@ def test_tables_with_next_to_nothing(spark, rows):
 def test_a_single_period_is_no_run():
     with pytest.raises(ValueError, match="twice"):
         RunFinder(min_repeats=1)
+
+
+def cut_word_by_word(text: str, finder: RunFinder) -> str:
+    runs = runs_by_trying(words_of(text), finder)
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    pieces = re.findall("[ \t-\r]*[^ \t-\r]+|[ \t-\r]+", text)
+    return "".join(piece for i, piece in enumerate(pieces) if i not in dropped)
+
+
+@pytest.mark.parametrize("finder", [RunFinder(), RunFinder(1, 2)])
+def test_removing_repeats_leaves_all_other_characters(finder):
+    draw, spelling = random.Random(0), {"a": "é", "b": "𝔄\xa0x", "c": "\x1c"}
+
+    def spaced(words: list[str]) -> str:
+        text = "".join(draw.choice([" ", "\n", "\t ", "\r\n\f"]) + spelling[w] for w in words)
+        return draw.choice([text, f"{text}\n", text.lstrip(" \t\r\n\f")])
+
+    texts = ["", " ", *(spaced(nested_repeats(draw, draw.randint(0, 3))) for _ in range(200)), ""]
+    cleaned, removed = finder.cleaned(pa.array(["not in the slice", *texts])[1:])
+
+    assert cleaned.to_pylist() == [cut_word_by_word(text, finder) for text in texts]
+    for text, rest, spans in zip(texts, cleaned.to_pylist(), removed.to_pylist()):
+        for span in reversed(spans):
+            text = text[: span["start"]] + text[span["start"] + span["length"] :]
+        assert text == rest
+
+
+def test_a_looping_line_goes_and_odd_rows_stay_as_they_are(spark):
+    looping = (9, "Title\n\n" + "  the same line\n" * 10 + "\nThe end")
+    given = with_clashing_columns(documents(spark, [*ODD_ROWS, looping]))
+    given = given.withColumn("cleaned", F.lit("mine"))
+
+    result = remove_repeats(given.withColumn("removed", F.lit(1)))
+
+    assert_same_rows(result.drop("text", "removed"), given.drop("text"))
+    assert_same_rows(
+        result.select("doc_id", "text", F.size("removed")),
+        [*[(*row, 0) for row in ODD_ROWS], (9, "Title\n\n  the same line\n\nThe end", 1)],
+    )
+    assert remove_repeats(documents(spark, [])).collect() == []
