@@ -10,6 +10,7 @@ from datetime import date
 
 from quire.plans.archive import ExtractArchive
 from quire.plans.delivery import read_dated_extracts
+from quire.plans.edits import merge_sheets
 from quire.plans.lists import MergePolicy
 from quire.plans.monthly import extract_from_files, run_month, stored_extract
 from quire.queries.index import all_queries
@@ -51,6 +52,15 @@ def _sheets(arguments: argparse.Namespace) -> None:
     write_sheets(read_lists(spark, arguments.lists), arguments.output)
 
 
+def _merge_sheets(arguments: argparse.Namespace) -> None:
+    folders = arguments.base, arguments.edited, arguments.current, arguments.output
+    report = merge_sheets(build_session(arguments.master), *folders)
+    if arguments.report:
+        report.write.parquet(arguments.report)
+    report.groupBy("outcome").count().orderBy("outcome").show()
+    report.where("outcome NOT IN ('applied', 'added', 'already')").show(truncate=40)
+
+
 def _archive(arguments: argparse.Namespace) -> None:
     archive = ExtractArchive(build_session(arguments.master), arguments.archive)
     if arguments.restore is not None:
@@ -124,6 +134,14 @@ def _parser() -> argparse.ArgumentParser:
     sheets.add_argument("--output", required=True, help="a new folder for the sheets")
     sheets.set_defaults(run=_sheets)
 
+    merging = commands.add_parser("merge-sheets", help="carry edits from a copy into the sheets")
+    merging.add_argument("--base", required=True, help="the sheets that both copies started from")
+    merging.add_argument("--edited", required=True, help="the copy whose edits are carried over")
+    merging.add_argument("--current", required=True, help="the copy that wins a conflict")
+    merging.add_argument("--output", required=True, help="a new folder for the merged sheets")
+    merging.add_argument("--report", help="a new path for the table of all edited cells")
+    merging.set_defaults(run=_merge_sheets)
+
     archive = commands.add_parser("archive", help="show, fill or roll back an archive of extracts")
     archive.add_argument("archive", help="its folder")
     archive.add_argument("--restore", type=int, help="an earlier version to go back to")

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.plans import annotations, lists
+from quire.plans.edits import merge_edits
 from quire.plans.replay import replay_months
 from quire.queries import inputs
 from quire.reports import lists as list_reports
@@ -65,6 +66,18 @@ def promote_annotations(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def carry_late_annotations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Carry comments promoted in last month's lists into the merged ones, cell by cell."""
+    project_list, extract = _list_and_extract(spark, data_dir)
+    folder = inputs.output_folder(spark, output)
+    annotated = promote_annotations(spark, data_dir, folder)
+    merged = merge_edits(project_list, annotated, lists.reconcile(project_list, extract))
+    lists.store_lists(merged.lists, f"{folder}/with_late_edits")
+    return merged.report.drop("akz", "idn")
+
+
 def onboard_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take over the inspection lists in one job: promote their comments, then merge them."""
     project_list, extract = _list_and_extract(spark, data_dir)
