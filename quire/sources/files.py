@@ -146,10 +146,8 @@ class Location:
     def write(self, content: bytes, replace: bool = True) -> None:
         """Write a small file so that it is never seen half written."""
         with Location(self.spark, self.path.rpartition("/")[0]).workspace() as workspace:
-            finished = workspace / "content"
-            finished.create(content)
-            if replace or not finished._link_to(self):
-                finished.move_to(self, replace)
+            (workspace / "content").create(content)
+            (workspace / "content").move_to(self, replace)
 
     def _link_to(self, target: Location) -> bool:
         """Give a local file a second, new name; false where the file system has no links.
@@ -168,11 +166,17 @@ class Location:
         return True
 
     def move_to(self, target: Location, replace: bool = True) -> None:
-        """Rename this file, in one step if the file system can. It never replaces a folder."""
+        """Rename this file, in one step if the file system can. It never replaces a folder.
+
+        A local file that must not ``replace`` another keeps its old name too, until its workspace
+        is removed.
+        """
         (system, path), (_, destination) = self._resolve(), target._resolve()
         if system.exists(destination) and not (replace and system.isFile(destination)):
             raise FileExistsError(target.path)
         system.mkdirs(destination.getParent())
+        if not replace and self._link_to(target):
+            return
         if system.getUri().getScheme() == "file":
             # The usual layer for checksums would take two steps.
             plain = self._hadoop("fs.RawLocalFileSystem")()
