quality_scores: score the corpus from the statistics it was trained on

Symptom: Scoring 0.10 GB of documents took 58.0 CPU seconds, 41.6 of them in Python.
Evidence: Every text was read and measured for training and again for scoring; that last pass was the costliest stage, a third of all task time.
Fix: measure_corpus stages the statistics once, and both fit_quality and score_quality take its result in place of the texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 903 -> 699 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.90 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 4482 -> 2903 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 24.23 -> 18.96 GB, longest task 41 -> 31 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 436 -> 537 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.86 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.arrays import sigmoid
 from quire.llm.lexicon import KINDS, Lexicon
-from quire.llm.tasks import sum_vectors, with_text_columns
+from quire.llm.tasks import map_partitions, sum_vectors, with_text_columns
 from quire.llm.text_statistics import STATISTIC_COUNT, text_statistics
 from quire.operators.joins import mark_matches
 from quire.sources.scratch import stage
@@ -74,6 +74,10 @@ class QualityModel:
         return sigmoid((self.features(statistics) * self.weights).sum(axis=1))
 
 
+def _statistics(rows: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in _COLUMNS])
+
+
 def _total(
     table: DataFrame, summand: Callable[[np.ndarray, np.ndarray], np.ndarray], *shape: int
 ) -> np.ndarray:
@@ -81,8 +85,7 @@ def _total(
 
     def summands(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for rows in batches:
-            statistics = np.column_stack([rows[name].to_numpy() for name in _COLUMNS])
-            yield summand(statistics, rows["positive"].to_numpy(zero_copy_only=False))
+            yield summand(_statistics(rows), rows["positive"].to_numpy(zero_copy_only=False))
 
     return sum_vectors(table, summands, shape)
 
@@ -162,8 +165,25 @@ def _measured(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class MeasuredCorpus:
+    """The lexicon of a corpus, and a table of each document's ``doc_id`` and statistics."""
+
+    lexicon: Lexicon
+    table: DataFrame
+
+
+def measure_corpus(documents: DataFrame) -> MeasuredCorpus:
+    """Measure all texts once, for a corpus that is to be both learnt from and scored."""
+    lexicon = Lexicon.of(documents)
+    return MeasuredCorpus(lexicon, stage(_measured(documents, lexicon)))
+
+
 def fit_quality(
-    documents: DataFrame, trusted: DataFrame, prior: float | None = None, ridge: float = 1e-3
+    documents: DataFrame | MeasuredCorpus,
+    trusted: DataFrame,
+    prior: float | None = None,
+    ridge: float = 1e-3,
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, and from all as unlabelled.
 
@@ -171,8 +191,12 @@ def fit_quality(
     documents, is estimated unless given. Null ids are never trusted, a repeated document counts as
     often as it occurs, and without any trusted document every text scores 0.5.
     """
-    known, lexicon = trusted.where("doc_id IS NOT NULL"), Lexicon.of(documents)
-    measured = _measured(documents, lexicon)
+    if isinstance(documents, MeasuredCorpus):
+        lexicon, measured = documents.lexicon, documents.table
+    else:
+        lexicon = Lexicon.of(documents)
+        measured = _measured(documents, lexicon)
+    known = trusted.where("doc_id IS NOT NULL")
     marked = stage(mark_matches(measured, known, ["doc_id"], "positive").drop("doc_id"))
     of_positives = [F.when(F.col("positive"), F.col(name)) for name in _COLUMNS]
     rows, positives, centre, deviation = marked.agg(
@@ -196,13 +220,31 @@ def fit_quality(
     return replace(fitted, lexicon=lexicon, prior=float(prior))
 
 
-def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
+def _score_measured(corpus: MeasuredCorpus, model: QualityModel) -> DataFrame:
+    if corpus.lexicon is not model.lexicon:
+        raise ValueError("the model was learnt from another corpus; score the texts instead")
+    scorer = replace(model, lexicon=None)
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows in batches:
+            yield [rows["doc_id"], scorer.scores(_statistics(rows))]
+
+    id_field = corpus.table.select("doc_id").schema.toDDL()
+    return map_partitions(corpus.table, scores, f"{id_field}, score double")
+
+
+def score_quality(documents: DataFrame | MeasuredCorpus, model: QualityModel) -> DataFrame:
     """Add the ``score`` of each whole text: the probability, from 0 to 1, that it is good.
 
     A null text scores as an empty one, and a very long text counts whole. Each row is scored by
     itself, from its text alone, and passes through with its columns; an earlier ``score`` is
     replaced. An empty table stays empty.
+
+    The ``MeasuredCorpus`` that the model was learnt from gives the same scores, each beside its
+    ``doc_id``, without reading any text again.
     """
+    if isinstance(documents, MeasuredCorpus):
+        return _score_measured(documents, model)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scores(texts: pa.Array) -> list[np.ndarray]:

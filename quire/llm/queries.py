@@ -20,7 +20,7 @@ from quire.llm.licenses import scan_licenses
 from quire.llm.line_dedup import remove_duplicate_lines
 from quire.llm.packing import VectorBestFit, pack_pieces
 from quire.llm.periodic_runs import RunFinder, find_periodic_runs, strongest_run
-from quire.llm.quality import fit_quality, score_quality
+from quire.llm.quality import fit_quality, measure_corpus, score_quality
 from quire.llm.shingle_sets import Shingling
 from quire.llm.simhash import near_duplicate_groups
 from quire.llm.site_templates import extract_main_text
@@ -165,7 +165,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good prose, learnt without any example of a bad one."""
     texts, trusted = _texts(spark, data_dir), _training_labels(spark, data_dir).where("quality = 1")
-    return _verdicts(score_quality(texts, fit_quality(texts, trusted)), GOOD_FROM)
+    corpus = measure_corpus(texts)
+    return _verdicts(score_quality(corpus, fit_quality(corpus, trusted)), GOOD_FROM)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

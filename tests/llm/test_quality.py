@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.llm import queries
-from quire.llm.quality import fit_quality, measure, presumed_weights, score_quality
+from quire.llm.quality import fit_quality, measure, measure_corpus, presumed_weights, score_quality
 from quire.llm.text_statistics import text_statistics
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.support import assert_same_rows
 
 
 def junk(seed: int) -> str:
@@ -98,6 +99,25 @@ def test_odd_rows(spark):
     assert 0 <= scores[None] == scores[""] < scores[prose("twice")] <= 1
 
 
+def test_the_corpus_that_was_learnt_from_is_scored_without_its_texts(spark, data_root):
+    files = queries.quality_scores(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not [file for file in files if "documents.parquet" in file]
+
+
+@pytest.mark.parametrize("given", [ODD_ROWS, []], ids=["odd rows", "no rows"])
+def test_a_measured_corpus_gets_the_scores_of_its_texts(spark, given):
+    rows = documents(spark, given)
+    trusted = documents(spark, [(4, None), (4, None), (None, None), (5, None)])
+    corpus = measure_corpus(rows)
+    expected = score_quality(rows, fit_quality(rows, trusted, 0.6)).select("doc_id", "score")
+    assert_same_rows(score_quality(corpus, fit_quality(corpus, trusted, 0.6)), expected)
+
+
+def test_statistics_under_another_lexicon_are_refused(spark, model):
+    with pytest.raises(ValueError, match="another corpus"):
+        score_quality(measure_corpus(documents(spark, [(1, prose(1))])), model)
+
+
 def test_empty_tables(spark, model):
     nothing, one = documents(spark, []), documents(spark, [(1, prose(1))])
     assert score_quality(nothing, model).collect() == []
