quality_scores: go through a text's bytes less often when measuring it

Symptom: On 0.51 GB of documents, measuring took 71 and 85 task seconds in two runs, and counting terms 51 and 43.
Evidence: A profile showed each text being split into words twice, and several 64-bit index arrays with one entry per byte being built for trigrams and byte shares.
Fix: Split once for all statistics, hash trigrams in place, and index only the bytes that are counted; the statistics stay the same to the bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 903 -> 699 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.90 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 4482 -> 2903 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 24.23 -> 18.96 GB, longest task 41 -> 31 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 436 -> 537 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.86 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -8,7 +8,7 @@ not reach together, so they mean the same in a corpus of any size.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from quire.llm.arrays import bounds_of, ranges
 from quire.llm.tasks import sum_vectors, text_slices
-from quire.llm.words import split_words, text_bytes
+from quire.llm.words import Words, split_words, text_bytes
 
 KINDS = ("words", "byte trigrams")
 _SLOT_BITS = 19
@@ -27,15 +27,29 @@ _FLOOR = 2e-5
 _USUAL_TERMS = (4, 24)
 
 
-def _slots(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _trigram_slots(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """The slot of every run of three bytes that lies within one text."""
+    byte = np.frombuffer(data, np.uint8)
+    hashed = byte[:-2].astype(np.uint32)
+    for following in (byte[1:-1], byte[2:]):
+        hashed <<= 8
+        hashed |= following
+    hashed *= 0x9E3779B1
+    hashed >>= 32 - _SLOT_BITS
+    crossing = ranges(bounds - 2, np.full_like(bounds, 2))
+    return np.delete(hashed, crossing[(crossing >= 0) & (crossing < len(hashed))])
+
+
+def _slots(texts: pa.Array, words: Words | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each of the ``KINDS``, the slot of every term, and the bounds of the texts among them."""
     lowered = pc.ascii_lower(texts)
-    words = split_words(lowered)
+    if words is None:
+        words = split_words(lowered)
+    else:
+        words = replace(words, vocabulary=pc.ascii_lower(words.vocabulary))
     yield (words.vocabulary_hashes() >> 64 - _SLOT_BITS).view(np.int64)[words.codes], words.bounds
     data, bounds = text_bytes(lowered)
-    byte, sizes = np.frombuffer(data, np.uint8).astype(np.uint32), (np.diff(bounds) - 2).clip(0)
-    hashed = (byte[:-2] << 16 | byte[1:-1] << 8 | byte[2:]) * 0x9E3779B1 >> 32 - _SLOT_BITS
-    yield hashed[ranges(bounds[:-1], sizes)], bounds_of(sizes)
+    yield _trigram_slots(data, bounds), bounds_of((np.diff(bounds) - 2).clip(0))
 
 
 @dataclass(frozen=True)
@@ -59,11 +73,14 @@ class Lexicon:
         familiarity = np.log(np.maximum((total - 1) / terms / _FLOOR, 1))
         return Lexicon(familiarity.astype(np.float32), (familiarity * total / terms).sum(axis=1))
 
-    def measure(self, texts: pa.Array) -> np.ndarray:
-        """One row per text: the mean familiarity of its terms of each kind."""
+    def measure(self, texts: pa.Array, words: Words | None = None) -> np.ndarray:
+        """One row per text: the mean familiarity of its terms of each kind.
+
+        Give the texts' ``words`` if they are split already.
+        """
         means = []
-        for kind, (slots, bounds) in enumerate(_slots(texts)):
-            sums = np.add.reduceat(np.append(self.familiarity[kind][slots], 0.0), bounds[:-1])
+        for kind, (slots, bounds) in enumerate(_slots(texts, words)):
+            sums = np.add.reduceat(np.append(self.familiarity[kind].take(slots), 0.0), bounds[:-1])
             sizes, added = np.diff(bounds), _USUAL_TERMS[kind]
             means.append((sums * (sizes > 0) + added * self.usual[kind]) / (sizes + added))
         return np.column_stack(means)

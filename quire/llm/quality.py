@@ -28,6 +28,7 @@ from quire.llm.arrays import sigmoid
 from quire.llm.lexicon import KINDS, Lexicon
 from quire.llm.tasks import map_partitions, sum_vectors, with_text_columns
 from quire.llm.text_statistics import STATISTIC_COUNT, text_statistics
+from quire.llm.words import split_words
 from quire.operators.joins import mark_matches
 from quire.sources.scratch import stage
 
@@ -46,7 +47,8 @@ _SCORE_BINS, _PRIOR_CONFIDENCE = 2_000, 0.9
 
 def measure(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """One row of statistics per text."""
-    return np.hstack([text_statistics(texts), lexicon.measure(texts)])
+    words = split_words(texts)
+    return np.hstack([text_statistics(texts, words), lexicon.measure(texts, words)])
 
 
 def presumed_weights() -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from quire.llm.arrays import mix, owners, tally_pairs
-from quire.llm.words import split_words, text_bytes
+from quire.llm.words import Words, split_words, text_bytes
 
 # Kinds of bytes whose shares are measured; letters in lower case and beyond ASCII are the rest.
 _BYTE_KINDS = (
@@ -31,16 +31,19 @@ _SHORT_WORD, _LONG_WORD = 3, 15
 
 def _byte_shares(texts: pa.Array) -> np.ndarray:
     data, bounds = text_bytes(texts)
-    kinds, sizes = len(_BYTE_KINDS) + 1, np.diff(bounds)
-    cells = np.repeat(np.arange(len(texts)) * kinds, sizes)
-    cells += np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
+    kinds, kind = len(_BYTE_KINDS), np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
+    counted = np.flatnonzero(kind < kinds)
+    cells = owners(np.searchsorted(counted, bounds)) * kinds + kind[counted]
     counts = np.bincount(cells, minlength=len(texts) * kinds).reshape(-1, kinds)
-    return counts[:, :-1] / np.maximum(sizes, 1)[:, None]
+    return counts / np.maximum(np.diff(bounds), 1)[:, None]
 
 
-def text_statistics(texts: pa.Array) -> np.ndarray:
-    """One row per text: its length, the kinds of its bytes and words, and how much it repeats."""
-    words = split_words(texts)
+def text_statistics(texts: pa.Array, words: Words | None = None) -> np.ndarray:
+    """One row per text: its length, the kinds of its bytes and words, and how much it repeats.
+
+    Give the texts' ``words`` if they are split already.
+    """
+    words = words or split_words(texts)
     text_of, sizes = owners(words.bounds), np.diff(words.bounds)
 
     def per_word(rows: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:

@@ -8,10 +8,13 @@ from statistics import mean
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from quire.llm import queries
+from quire.llm.lexicon import Lexicon
 from quire.llm.quality import fit_quality, measure, measure_corpus, presumed_weights, score_quality
 from quire.llm.text_statistics import text_statistics
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
@@ -90,6 +93,30 @@ def test_statistics_do_not_depend_on_the_neighbouring_texts():
     assert not alone[[1, 3]].any()
 
 
+def test_texts_are_split_once_for_all_their_statistics(monkeypatch):
+    split, calls = pc.ascii_split_whitespace, []
+    monkeypatch.setattr(pc, "ascii_split_whitespace", lambda own: calls.append(own) or split(own))
+    measure(pa.array(["One two", "Three"]), Lexicon(np.zeros((2, 1 << 19)), np.zeros(2)))
+    assert len(calls) == 1
+
+
+@pytest.mark.parametrize(
+    "texts", [[None], ["A"], ["a", "", "Bc", None, "The THE the", "Ä ä\t1.\n", " ", "xyZ", "9"]]
+)
+def test_familiarity_and_byte_shares_are_those_of_plain_loops(texts):
+    values = np.random.default_rng(0).random((2, 1 << 19))
+    measured = measure(pa.array(texts, pa.string()), Lexicon(values, np.zeros(2)))
+    for text, row in zip(texts, measured, strict=True):
+        data = (text or "").encode()
+        words = [xxhash.xxh3_64_intdigest(word) >> 45 for word in data.lower().split()]
+        runs = [int.from_bytes(data[at : at + 3].lower()) for at in range(len(data) - 2)]
+        trigrams = [run * 0x9E3779B1 % 2**32 >> 13 for run in runs]
+        assert row[-2] == pytest.approx(values[0, words].sum() / (len(words) + 4))
+        assert row[-1] == pytest.approx(values[1, trigrams].sum() / (len(trigrams) + 24))
+        for share, kind in zip(row[1:], [string.ascii_uppercase, string.digits, "\n", "."]):
+            assert share == sum(chr(byte) in kind for byte in data) / max(len(data), 1)
+
+
 def test_odd_rows(spark):
     rows = with_clashing_columns(documents(spark, ODD_ROWS))
     trusted = documents(spark, [(4, None), (4, None), (None, None), (5, None), (99, None)])
